@@ -1,0 +1,50 @@
+"""Small DataFrame helpers that the other operators build on."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedfold.functions.text import column
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that each is evaluated once per row.
+
+    With ``withColumn`` Spark copies the expression into every filter that it pushes down, and into lambdas,
+    where it then runs once per array element. It does not look through a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equally named ``keys`` so that null matches null. The left side's key columns are kept."""
+    twins = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
+    matches = [column(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """Append DataFrames by column name, with null in the columns that one of them lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return an empty table that the optimiser knows to be empty, so that work on it is planned away."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def partition_count(scan: DataFrame) -> int:
+    """Return the number of tasks that read a file scan or a checkpoint. No data is read for this."""
+    return scan.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits than that. A large input is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if partition_count(scan) >= cores else scan.repartition(cores)

@@ -1,0 +1,48 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark is set up for."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from feedfold.session import using_settings
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at exactly ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name what lies directly in ``folder``. An absent folder is empty; any other failure is raised."""
+    system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears in one step on every kind of storage."""
+    system, location = _resolve(spark, path)
+    system.create(location, False).close()
+
+
+def load(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Open exactly ``paths``, without reading brackets or stars in them as patterns.
+
+    Folders are listed with one task per core rather than one task per folder.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
