@@ -136,7 +136,8 @@ class MergeRun:
         types = checkpointed(types)
         respelled = F.zip_with("cells", "column_types", values.spelled_as)
         rows = masters.rows.join(types, _ON_MASTER).withColumn("cells", respelled).drop("column_types")
-        return Masters(masters.headers.join(types, _ON_MASTER, "left"), rows)
+        one_per_column = F.transform("columns", lambda _, slot: F.get("column_types", slot))
+        return Masters(masters.headers.join(types, _ON_MASTER, "left").withColumn("column_types", one_per_column), rows)
 
 
 class _Stretch:
