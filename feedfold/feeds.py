@@ -6,13 +6,17 @@ A *feed* is a kind of file: a name pattern, a CSV dialect, a key column and the
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, fields
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold.functions.csv_text import Dialect
 from feedfold.functions.globs import matches_glob
+from feedfold.functions.sql import Sql, literal
 from feedfold.functions.text import without_prefix
 from feedfold.operators.frames import computed_once
 
@@ -20,16 +24,14 @@ from feedfold.operators.frames import computed_once
 OBJECT = ("bucket_name", "object_key")
 MASTER = ("bucket_name", "master_key")
 
-# The dialect of all masters and of the uploads of default feeds.
-COMMA = ","
-DOUBLE_QUOTE = '"'
-
 FEED_SCHEMA = (
     "priority bigint, feed_name string, key_pattern string, master_key string, primary_key string, "
     "field_delimiter string, text_qualifier string"
 )
 MAX_FEEDS = 10_000
 
+_FEEDS_TYPE = f"array<struct<{FEED_SCHEMA}>>"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,19 +64,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class Feed:
-    """One entry of the registry. Where several patterns match a key, the lowest priority wins."""
+    """One entry of the registry. Where several patterns match a key, the lowest priority wins.
+
+    A default feed, which is derived from a key rather than registered, has no priority.
+    """
 
-    priority: int
+    priority: int | None
     feed_name: str
     key_pattern: str
     master_key: str
     primary_key: str
-    field_delimiter: str = COMMA
-    text_qualifier: str = DOUBLE_QUOTE
+    field_delimiter: str = Dialect.delimiter
+    text_qualifier: str = Dialect.quote
 
-    def __post_init__(self) -> None:
-        if len(self.field_delimiter) != 1 or len(self.text_qualifier) != 1:
-            raise ValueError(f"feed {self.feed_name!r}: the delimiter and the quote must be one character each")
+    @property
+    def dialect(self) -> Dialect:
+        """The dialect of the feed's uploads."""
+        return Dialect(self.field_delimiter, self.text_qualifier)
 
 
 class FeedRegistry:
@@ -96,11 +102,22 @@ class FeedRegistry:
         rows = feeds.select(*[field.name for field in fields(Feed)]).take(MAX_FEEDS + 1)
         if len(rows) > MAX_FEEDS:
             raise ValueError(f"a registry holds at most {MAX_FEEDS} feeds")
-        return cls([Feed(*row) for row in rows], layout)
+        return cls([Feed(**{name: value for name, value in row.asDict().items() if value is not None}) for row in rows], layout)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Return the registry as a table."""
-        return spark.range(1, numPartitions=1).select(F.inline(self._entries()))
+        return spark.range(1, numPartitions=1).selectExpr(f"inline({self._entries()})")
+
+    def dialects(self) -> list[Dialect]:
+        """List the dialects that a stored file can have, the default first."""
+        return list(dict.fromkeys([Dialect(), *(feed.dialect for feed in self.feeds)]))
+
+    def feed_for(self, key: str) -> Feed | None:
+        """Return the feed of a single object key, by the rules of :meth:`route`."""
+        layout, name = self.layout, key.removeprefix(self.layout.landing_folder)
+        default = Feed(None, name, key, layout.master_folder + name, layout.default_key)
+        registered = (feed for feed in self.feeds if fnmatchcase(key, feed.key_pattern))
+        return next(registered, default if key.startswith(layout.landing_folder) else None)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the feed of each row's ``object_key``.
@@ -109,36 +126,40 @@ class FeedRegistry:
         feed, with a master of its own under the same name. The remaining keys have ``none`` and null in the
         feed's columns. ``priority`` is null unless the feed is registered.
         """
-        key, layout = F.col("object_key"), self.layout
-        winner = F.when(F.lit(False), 0)
-        for index, feed in enumerate(self.feeds):
-            winner = winner.when(matches_glob(key, feed.key_pattern), index)
-        name = without_prefix(key, layout.landing_folder)
-        default = F.struct(
-            F.lit(None).cast("bigint").alias("priority"),
-            name.alias("feed_name"),
-            key.alias("key_pattern"),
-            F.concat(F.lit(layout.master_folder), name).alias("master_key"),
-            F.lit(layout.default_key).alias("primary_key"),
-            F.lit(COMMA).alias("field_delimiter"),
-            F.lit(DOUBLE_QUOTE).alias("text_qualifier"),
+        layout = self.layout
+        name = f"substr(object_key, {len(layout.landing_folder) + 1})"
+        default = f"""struct(
+            bigint(NULL) AS priority, {name} AS feed_name, object_key AS key_pattern,
+            {literal(layout.master_folder)} || {name} AS master_key, {literal(layout.default_key)} AS primary_key,
+            {literal(Dialect.delimiter)} AS field_delimiter, {literal(Dialect.quote)} AS text_qualifier)"""
+        cases = [f"WHEN {matches_glob('object_key', feed.key_pattern)} THEN {index}" for index, feed in enumerate(self.feeds)]
+        registered = f"get({self._entries()}, CASE {' '.join(cases)} END)" if cases else "NULL"
+        feed = f"coalesce({registered}, IF(startswith(object_key, {literal(layout.landing_folder)}), {default}, NULL))"
+        return computed_once(rows, _feed=feed).selectExpr(
+            "* EXCEPT (_feed)",
+            "CASE WHEN _feed IS NULL THEN 'none' WHEN _feed.priority IS NULL THEN 'default' ELSE 'registered' END AS route",
+            "_feed.* EXCEPT (key_pattern)",
         )
-        feed = F.coalesce(F.get(self._entries(), winner), F.when(layout.is_upload(), default))
-        route = F.expr("CASE WHEN _feed IS NULL THEN 'none' WHEN _feed.priority IS NULL THEN 'default' ELSE 'registered' END")
-        return computed_once(rows, _feed=feed).select("*", route.alias("route"), "_feed.*").drop("_feed", "key_pattern")
 
-    def matching_priorities(self, key: Column) -> Column:
+    def matching_priorities(self, key: Sql) -> Sql:
         """List the priorities of all feeds whose pattern matches ``key``, the winner first."""
-        matches = [F.when(matches_glob(key, feed.key_pattern), feed.priority) for feed in self.feeds]
-        return F.array_compact(F.array(*matches).cast("array<bigint>"))
+        matches = [f"IF({matches_glob(key, feed.key_pattern)}, {feed.priority}, NULL)" for feed in self.feeds]
+        return f"array_compact(CAST(array({', '.join(matches)}) AS array<bigint>))"
 
-    def feeds_of_master(self, master_key: Column) -> Column:
+    def feeds_of_master(self, master_key: Sql) -> Sql:
         """List the feeds that are merged into a master, by priority."""
-        return F.filter(self._entries(), lambda feed: feed["master_key"] == master_key)
+        by_master = defaultdict(list)
+        for feed in self.feeds:
+            by_master[feed.master_key].append(asdict(feed))
+        return f"coalesce(try_element_at({_constant(by_master, f'map<string, {_FEEDS_TYPE}>')}, {master_key}), array())"
 
-    def key_of_master(self, master_key: Column) -> Column:
+    def key_of_master(self, master_key: Sql) -> Sql:
         """Name a master's key column: that of its first feed, or the default key if it has no feed."""
-        return F.coalesce(F.get(self.feeds_of_master(master_key), 0)["primary_key"], F.lit(self.layout.default_key))
+        return f"coalesce(get({self.feeds_of_master(master_key)}, 0).primary_key, {literal(self.layout.default_key)})"
+
+    def _entries(self) -> Sql:
+        return _constant([asdict(feed) for feed in self.feeds], _FEEDS_TYPE)
+
 
-    def _entries(self) -> Column:
-        return F.from_json(F.lit(json.dumps([asdict(feed) for feed in self.feeds])), f"array<struct<{FEED_SCHEMA}>>")
+def _constant(value: object, type_name: str) -> Sql:
+    return f"from_json({literal(json.dumps(value), type_name)})"

@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM unless their docstring says otherwise."""
+"""Expressions. All of them run inside the JVM."""

@@ -1,109 +1,106 @@
-"""CSV text as column expressions, for data whose header and dialect differ from row to row.
+"""CSV text as SQL expressions, for data whose header differs from row to row.
 
-Spark's CSV reader needs one schema and one dialect per scan. Here every file brings its own, so the format
-is stated as regular expressions that take the dialect from a column:
+Spark's CSV reader needs one schema per scan. Here every file brings its own, so the format is stated as
+regular expressions that give arrays of fields:
 
 * records end at LF, CRLF or CR outside quotes, and empty lines are no records;
 * a field that starts with the quote is quoted up to the closing quote, and a doubled quote in it is one;
 * other quotes, backslashes and spaces are text.
 
-All repetitions are possessive, so matching takes linear time and no stack, however long a field is.
+Repeated groups are possessive, so matching takes linear time and no stack, however long a field is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
+from feedfold.functions.sql import Sql, literal
+from feedfold.functions.text import regex_literal
 from feedfold.functions.values import value_or_null
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# In these patterns <D> stands for the delimiter and <Q> for the quote.
-_QUOTED = "<Q>(?:[^<Q>]++|<Q><Q>)*+<Q>?"
-_AT_FIELD_START = r"(?<![^<D>\r\n])"
-_PATTERNS = {
-    "record": rf"(?:[^<Q>\r\n]++|{_AT_FIELD_START}{_QUOTED}|<Q>)++",
-    "quoted_part": f"(?=<Q>){_AT_FIELD_START}{_QUOTED}",
-    "field": f"((?:{_QUOTED})?+[^<D>]*+)<D>",
-    "inner_quote": "(?s)<Q>(<Q>|.*)",
-    "separator": "<D>",
-}
+# In these patterns {D} stands for the delimiter and {Q} for the quote.
+_QUOTED = "{Q}(?:[^{Q}]+|{Q}{Q})*+{Q}?"
+_RECORD = r"(?:[^{Q}\r\n]+|(?<![^{D}\r\n])" + _QUOTED + "|{Q})++"
+_FIELD = "((?:" + _QUOTED + ")?+[^{D}]*){D}"
+_INNER_QUOTE = "(?s){Q}({Q}|.*)"
 
 
-def csv_syntax(delimiter: Column, quote: Column) -> Column:
-    """Describe a dialect for the other functions here. Compute it once per file, not once per record."""
-    escaped = [F.regexp_replace(character, "[^A-Za-z0-9]", r"\\$0") for character in (delimiter, quote)]
-    templates = [pattern.replace("<D>", "%1$s").replace("<Q>", "%2$s") for pattern in _PATTERNS.values()]
-    return F.array(delimiter, quote, *[F.format_string(template, *escaped) for template in templates])
+@dataclass(frozen=True)
+class Dialect:
+    """A delimiter and a quote character. The default is the dialect of all masters."""
 
+    delimiter: str = ","
+    quote: str = '"'
 
-def syntax_part(syntax: Column, name: str) -> Column:
-    """Return the ``delimiter``, the ``quote`` or one of the patterns of a :func:`csv_syntax`."""
-    return syntax[["delimiter", "quote", *_PATTERNS].index(name)]
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or len(self.quote) != 1:
+            raise ValueError(f"the delimiter and the quote must be one character each: {self}")
 
+    def split_records(self, text: Sql) -> Sql:
+        """Cut a text into its records, without their terminators."""
+        return rf"regexp_extract_all({text} || '\n', {self._pattern(_RECORD)}, 0)"
 
-def split_records(text: Column, syntax: Column) -> Column:
-    """Cut a text into its records, without their terminators."""
-    return F.regexp_extract_all(F.concat(text, F.lit("\n")), syntax_part(syntax, "record"), 0)
+    def split_fields(self, records: Sql) -> Sql:
+        """Cut each record of an array into the unquoted texts of its fields."""
+        quote = literal(self.quote)
+        fields = f"regexp_extract_all(_record || {literal(self.delimiter)}, {self._pattern(_FIELD)})"
+        unquoted = f"regexp_replace(substr(_field, 2), {self._pattern(_INNER_QUOTE)}, '$1')"
+        return f"""transform({records}, _record -> IF(
+            contains(_record, {quote}),
+            transform({fields}, _field -> IF(startswith(_field, {quote}), {unquoted}, _field)),
+            split(_record, {self._pattern("{D}")})))"""
 
+    def _pattern(self, template: str) -> Sql:
+        return literal(template.format(D=regex_literal(self.delimiter), Q=regex_literal(self.quote)))
 
-def ends_in_open_quote(records: Column) -> Column:
-    """Tell whether the last of :func:`split_records` has an open quote, which swallows the final line feed."""
-    return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
 
+def without_byte_order_mark(text: Sql) -> Sql:
+    """Drop the mark that some programs put at the start of a UTF-8 file."""
+    return f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
 
-def count_fields(record: Column, syntax: Column) -> Column:
-    """Count the fields of a record without cutting it up."""
-    bare = F.when(record.contains(syntax_part(syntax, "quote")), F.regexp_replace(record, syntax_part(syntax, "quoted_part"), "")).otherwise(record)
-    return F.size(F.split(bare, syntax_part(syntax, "separator")))
 
+def ends_in_open_quote(records: Sql) -> Sql:
+    """Tell whether the last of the split records has an open quote, which swallows the final line feed."""
+    return rf"(endswith(try_element_at({records}, -1), '\n') IS TRUE)"
 
-def split_fields(record: Column, syntax: Column) -> Column:
-    """Cut a record into the unquoted texts of its fields."""
-    quote = syntax_part(syntax, "quote")
 
-    def unquoted(field: Column) -> Column:
-        inside = F.regexp_replace(F.substr(field, F.lit(2)), syntax_part(syntax, "inner_quote"), "$1")
-        return F.when(field.startswith(quote), inside).otherwise(field)
+def widest(rows: Sql) -> Sql:
+    """Return the greatest number of fields in an array of split records."""
+    return f"array_max(transform({rows}, _fields -> size(_fields)))"
 
-    fields = F.regexp_extract_all(F.concat(record, syntax_part(syntax, "delimiter")), syntax_part(syntax, "field"), 1)
-    return F.when(record.contains(quote), F.transform(fields, unquoted)).otherwise(F.split(record, syntax_part(syntax, "separator")))
 
-
-def cell_at(fields: Column, index: Column) -> Column:
+def cell_at(fields: Sql, index: Sql | int) -> Sql:
     """Return the value at ``index`` (from 0), or null if it is missing or the row has no such field."""
-    return value_or_null(F.get(fields, index))
+    return value_or_null(f"get({fields}, {index})")
 
 
-def index_of(names: Column, name: Column) -> Column:
+def index_of(names: Sql, name: Sql) -> Sql:
     """Return the index (from 0) of ``name`` in a header, or null if it is not there."""
-    return (F.nullif(F.array_position(names, name), F.lit(0)) - 1).cast("int")
+    return f"int(nullifzero(array_position({names}, {name})) - 1)"
 
 
-def column_names(header_fields: Column) -> Column:
+def column_names(header_fields: Sql) -> Sql:
     """Make the fields of a header usable as names.
 
     An empty one at index i reads ``Unnamed: i``, and an ``x`` that is taken reads as the first free one of
     ``x.1``, ``x.2`` and so on.
     """
-
-    def add_name(taken: Column, name: Column) -> Column:
-        numbered = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda number: F.concat_ws(".", name, number))
-        free = F.when(F.array_contains(taken, name), F.get(F.array_except(numbered, taken), 0)).otherwise(name)
-        return F.concat(taken, F.array(free))
-
-    named = F.transform(header_fields, lambda name, i: F.when(name == "", F.format_string("Unnamed: %d", i)).otherwise(name))
-    return F.aggregate(named, F.array().cast("array<string>"), add_name)
+    first_free = "get(array_except(transform(sequence(1, size(_taken)), _number -> _name || '.' || _number), _taken), 0)"
+    return f"""aggregate(
+        transform({header_fields}, (_name, _index) -> IF(_name = '', 'Unnamed: ' || _index, _name)),
+        CAST(array() AS array<string>),
+        (_taken, _name) -> concat(_taken, array(IF(array_contains(_taken, _name), {first_free}, _name))))"""
 
 
-def format_record(cells: Column) -> Column:
-    """Join cells into one comma-separated record, quoting only where that is needed. Null is an empty field."""
+def format_record(cells: Sql) -> Sql:
+    """Join cells into one comma-separated record, quoting only where that is needed. Null is an empty field.
 
-    def field(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.isNull(), "").when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
-
-    # A lone empty field is quoted, since an empty line would be no record.
-    is_blank = (F.size(cells) == 1) & (F.coalesce(F.get(cells, 0), F.lit("")) == "")
-    return F.when(is_blank, '""').otherwise(F.array_join(F.transform(cells, field), ","))
+    A lone empty field is quoted, since an empty line would be no record.
+    """
+    field = r"""IF(_cell RLIKE r'[,"\r\n]', '"' || replace(_cell, '"', '""') || '"', _cell)"""
+    return rf"""CASE WHEN array_join({cells}, '') RLIKE r'[,"\r\n]'
+                         THEN array_join(transform({cells}, _cell -> {field}), ',', '')
+                     WHEN size({cells}) = 1 AND array_join({cells}, '') = '' THEN '""'
+                     ELSE array_join({cells}, ',', '') END"""

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from feedfold.functions.sql import Sql, literal
+from feedfold.functions.text import regex_literal
 
 _TOKEN = re.compile(r"\[(?P<negated>!?+)(?P<members>.[^\]]*)\]|.", re.DOTALL)
 _MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 
 
-def matches_glob(text: Column, pattern: str) -> Column:
+def matches_glob(text: Sql, pattern: str) -> Sql:
     """Tell whether the whole text matches ``pattern``, case-sensitively.
 
     ``*`` is any text, slashes included, ``?`` is one character, ``[a-m]`` one of a set and ``[!a-m]`` one
     outside it. Everything else, an unclosed ``[`` too, stands for itself.
     """
-    return text.rlike(glob_regex(pattern))
+    return f"({text} RLIKE {literal(glob_regex(pattern))})"
 
 
 def glob_regex(pattern: str) -> str:
@@ -28,7 +29,7 @@ def glob_regex(pattern: str) -> str:
         elif token["members"]:
             stretches[-1] += _one_of(token["members"], negated=bool(token["negated"]))
         else:
-            stretches[-1] += "." if token[0] == "?" else _literal(token[0])
+            stretches[-1] += "." if token[0] == "?" else regex_literal(token[0])
     head, *others = stretches
     # The earliest match of an inner stretch is always the best, so it is never retried.
     inner = "".join(f"(?>.*?{stretch})" for stretch in others[:-1])
@@ -36,13 +37,9 @@ def glob_regex(pattern: str) -> str:
     return rf"(?s)\A{head}{inner}{tail}\z"
 
 
-def _literal(character: str) -> str:
-    return character if character.isalnum() or character in "/_" else f"\\x{{{ord(character):x}}}"
-
-
 def _one_of(members: str, negated: bool) -> str:
     spans = [(low, high or low) for low, high in _MEMBER.findall(members)]
-    ranges = "".join(f"{_literal(low)}-{_literal(high)}" for low, high in spans if low <= high)
+    ranges = "".join(f"{regex_literal(low)}-{regex_literal(high)}" for low, high in spans if low <= high)
     if not ranges:
         return "." if negated else "(?!)"
     return f"[^{ranges}]" if negated else f"[{ranges}]"

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import string
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedfold.functions.sql import identifier
+
 
 def column(name: str) -> Column:
     """Refer to a column by its exact name, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(identifier(name))
+
+
+def regex_literal(character: str) -> str:
+    """Spell a character so that it stands for itself in a Java regular expression, inside a set or outside."""
+    return character if character.isalnum() or not character.isascii() else "\\" + character
 
 
 def without_prefix(text: Column, prefix: str) -> Column:
@@ -60,13 +65,10 @@ def form_decoded(text: Column) -> Column:
 def normal_spelling(text: Column) -> Column:
     """Return the text in Unicode NFC form and lower case, without outer spaces.
 
-    Spark has no normalisation function, so texts outside ASCII pass through a pandas UDF.
+    Spark has no function for the first, and its ``lower`` follows the machine's locale. Texts outside ASCII are
+    therefore given to two Java libraries that come with Spark.
     """
-
-    @F.pandas_udf("string")
-    def composed_lower(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: unicodedata.normalize("NFC", value).lower(), na_action="ignore")
-
     trimmed = F.trim(text)
-    beyond_ascii = F.when(F.octet_length(text) != F.length(text), trimmed)
-    return F.coalesce(composed_lower(beyond_ascii), ascii_lower(trimmed))
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(False))
+    lowered = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), composed)
+    return F.when(F.octet_length(text) != F.length(text), lowered).otherwise(ascii_lower(trimmed))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from feedfold.functions.sql import Sql, let, literal
 
 # Cell texts that stand for a missing value.
 MISSING_TEXTS = (
@@ -13,107 +12,103 @@ MISSING_TEXTS = (
 TRUE_TEXTS = ("True", "TRUE", "true")
 FALSE_TEXTS = ("False", "FALSE", "false")
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
 # The kinds of key column. A column without values has neither and goes with both.
 NUMERIC = "numeric"
 TEXTUAL = "textual"
 
+_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+_NUMBER_PATTERN = r"\A[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
 # One bit for each class of value. The bitwise OR over any number of cells or files gives their common type.
 _INTEGER, _HUGE_INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 
-def value_or_null(text: Column) -> Column:
+def value_or_null(text: Sql) -> Sql:
     """Return the text of a cell, or null if it stands for a missing value."""
-    return F.when(~text.isin(*MISSING_TEXTS), text)
+    return f"IF({text} IN ({literal(*MISSING_TEXTS)}), NULL, {text})"
 
 
-def integer_or_null(text: Column) -> Column:
+def integer_or_null(text: Sql) -> Sql:
     """Read a plain decimal integer within 64 bits; anything else gives null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return f"try_cast(regexp_extract({text}, r'{_INTEGER_PATTERN}', 0) AS BIGINT)"
 
 
-def is_number(text: Column) -> Column:
-    """Tell whether the text is a decimal number, with an optional sign and exponent and no padding."""
-    return text.rlike(NUMBER_PATTERN)
+def is_number(text: Sql) -> Sql:
+    """Tell whether the text is a decimal number, with an optional sign and exponent and no spaces."""
+    return f"({text} RLIKE r'{_NUMBER_PATTERN}')"
 
 
-def number_identity(number: Column) -> Column:
+def number_identity(number: Sql) -> Sql:
     """Return a text that two numbers share exactly if their values are equal, such as 007, 7.0 and 0.7e1.
 
-    It consists of the significant digits and the place of the decimal point, so no digit is ever lost.
+    A whole number of up to 18 digits is spelled plainly, as most keys are already. Any other number is given as
+    its significant digits and the place of the decimal point, so no digit is ever lost.
     """
-    mantissa = F.regexp_extract(number, "[0-9.]+", 0)
-    exponent = F.regexp_extract(number, "[eE](.+)", 1)
-    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-    decimals = F.greatest(F.length(mantissa) - F.length(F.substring_index(mantissa, ".", 1)) - 1, F.lit(0))
-    point = F.length(digits) - decimals
-    shifted = F.try_add(exponent.try_cast("decimal(37,0)"), point).cast("string")
-    place = F.when(exponent == "", point.cast("string")).otherwise(F.coalesce(shifted, F.concat_ws("e", point, exponent)))
-    sign = F.when(number.startswith("-"), "-").otherwise("")
-    return F.when(digits == "", "0").otherwise(F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), place))
-
-
-def key_kind(all_numbers: Column) -> Column:
+    steps = {
+        "_sign": f"IF({number} LIKE '-%', '-', '')",
+        "_mantissa": f"regexp_extract({number}, '[0-9.]+', 0)",
+        "_exponent": f"IF({number} RLIKE '[eE]', regexp_extract({number}, '[eE](.+)'), '0')",
+        "_digits": "trim(BOTH '0' FROM replace(_mantissa, '.'))",
+        "_shift": "instr(_mantissa || '.', '.') - instr(replace(_mantissa, '.'), _digits)",
+        "_point": "try_cast(_exponent AS DECIMAL(37)) + _shift",
+    }
+    spelling = """CASE WHEN _digits = '' THEN '0'
+                       WHEN _point >= length(_digits) AND _point <= 18 THEN _sign || rpad(_digits, int(_point), '0')
+                       ELSE _sign || _digits || 'e' || coalesce(string(_point), _shift || 'e' || _exponent) END"""
+    return rf"IF({number} RLIKE r'\A-?[1-9][0-9]{{0,17}}\z', {number}, {let(steps, spelling)})"
+
+
+def key_kind(all_numbers: Sql) -> Sql:
     """Name the kind of a key column, given whether all its values are numbers (null if it has none)."""
-    return F.when(all_numbers, NUMERIC).when(~all_numbers, TEXTUAL)
+    return f"elt(int({all_numbers}) + 1, '{TEXTUAL}', '{NUMERIC}')"
 
 
-def key_identity(text: Column, kind: Column) -> Column:
+def key_identity(text: Sql, kind: Sql) -> Sql:
     """Return what a key is compared by: its value in a numeric column, else its exact text."""
-    return F.when(kind == NUMERIC, number_identity(text)).otherwise(text)
+    return f"IF({kind} = '{NUMERIC}', {number_identity(text)}, {text})"
 
 
-def value_class(value: Column) -> Column:
+def value_class(value: Sql) -> Sql:
     """Return the bit of the value's class, or 0 for null. See :func:`common_type`."""
-    fits = value.try_cast("bigint").isNotNull()
-    return (
-        F.when(value.isNull(), 0)
-        .when(value.rlike(INTEGER_PATTERN), F.when(fits, _INTEGER).otherwise(_HUGE_INTEGER))
-        .when(is_number(value), _FRACTION)
-        .when(value.isin(*TRUE_TEXTS, *FALSE_TEXTS), _BOOLEAN)
-        .otherwise(_TEXT)
-    )
+    fits = f"try_cast({value} AS DECIMAL(19)) >= {-(2**63)} AND try_cast({value} AS DECIMAL(19)) < {2**63}"
+    return f"""CASE WHEN {value} IS NULL THEN 0
+                    WHEN {value} RLIKE r'{_INTEGER_PATTERN}'
+                        THEN IF(octet_length({value}) < 19 OR {fits}, {_INTEGER}, {_HUGE_INTEGER})
+                    WHEN {is_number(value)} THEN {_FRACTION}
+                    WHEN {value} IN ({literal(*TRUE_TEXTS, *FALSE_TEXTS)}) THEN {_BOOLEAN}
+                    ELSE {_TEXT} END"""
 
 
-def value_classes(values: Column) -> Column:
+def value_classes(values: Sql) -> Sql:
     """Return the bitwise OR of :func:`value_class` over an array. Nothing is examined after the first text."""
-    return F.aggregate(
-        values, F.lit(0), lambda seen, value: F.when(seen >= _TEXT, seen).otherwise(seen.bitwiseOR(value_class(value)))
-    )
+    return f"aggregate({values}, 0, (_seen, _value) -> IF(_seen >= {_TEXT}, _seen, _seen | {value_class('_value')}))"
 
 
-def common_type(classes: Column) -> Column:
+def common_type(classes: Sql) -> Sql:
     """Name the narrowest type that holds values of the given classes, or null if there are none.
 
     Integers beyond 64 bits are identifiers rather than quantities, so a column of them stays text.
     """
-    return (
-        F.when(classes == _INTEGER, "bigint")
-        .when(classes.between(_FRACTION, _FRACTION | _HUGE_INTEGER | _INTEGER), "double")
-        .when(classes == _BOOLEAN, "boolean")
-        .when(classes > 0, "string")
-    )
+    return f"""CASE WHEN {classes} = {_INTEGER} THEN 'bigint'
+                    WHEN {classes} & ~{_INTEGER | _HUGE_INTEGER} = {_FRACTION} THEN 'double'
+                    WHEN {classes} = {_BOOLEAN} THEN 'boolean'
+                    WHEN {classes} > 0 THEN 'string' END"""
 
 
-def spelled_as(value: Column, type_name: Column) -> Column:
+def spelled_as(value: Sql, type_name: Sql) -> Sql:
     """Rewrite a value in the standard spelling of its column's type: ``007`` as ``7``, ``TRUE`` as ``True``.
 
     A number that a double might not hold exactly keeps its spelling, so distinct keys stay distinct.
     """
-    number = value.try_cast("double")
-    plain = F.regexp_replace(number.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*\z", "$1")
-    is_moderate = (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16)
-    is_exact = ~value.rlike(r"(?:[0-9]\.?){16}|[eE][+-]?[0-9]{3}")
-    return (
-        F.when(type_name == "bigint", value.try_cast("bigint").cast("string"))
-        .when((type_name == "double") & is_exact, F.when(is_moderate, plain).otherwise(number.cast("string")))
-        .when(type_name == "boolean", boolean_text(value.isin(*TRUE_TEXTS)))
-        .otherwise(value)
-    )
-
-
-def boolean_text(flag: Column) -> Column:
+    number = f"try_cast({value} AS DOUBLE)"
+    plain = rf"regexp_replace(string(try_cast({value} AS DECIMAL(38, 20))), r'(\.[0-9]+?)0*\z', '$1')"
+    is_exact = rf"{value} NOT RLIKE r'(?:[0-9]\.?){{16}}|[eE][+-]?[0-9]{{3}}' AND abs({number}) < 1e15"
+    return f"""CASE WHEN {type_name} = 'bigint' THEN string(try_cast({value} AS BIGINT))
+                    WHEN {type_name} = 'double' AND {is_exact} THEN IF(abs({number}) < 1e-4, string({number}), {plain})
+                    WHEN {type_name} = 'boolean' THEN {boolean_text(f"{value} IN ({literal(*TRUE_TEXTS)})")}
+                    ELSE {value} END"""
+
+
+def boolean_text(flag: Sql) -> Sql:
     """Spell a boolean the way masters hold it."""
-    return F.when(flag, "True").when(~flag, "False")
+    return f"elt(int({flag}) + 1, 'False', 'True')"

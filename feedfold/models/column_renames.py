@@ -28,7 +28,7 @@ def suggest_renames(objects: DataFrame, registry: FeedRegistry, min_score: float
     parts of the score are returned too, so that a person can judge the suggestion.
     """
     parsed = well_formed(parse_objects(objects, registry))
-    files = stored(parsed.select(*OBJECT, "master_key", "is_upload", "columns", "syntax", "records"), "parsed-files")
+    files = stored(parsed.select(*OBJECT, "master_key", "is_upload", "columns", "rows"), "parsed-files")
     masters = files.where("NOT is_upload")
     drifted = (
         files.where("is_upload")

@@ -16,7 +16,7 @@ from feedfold.functions.clock import later_by, period_start, seconds_between, ut
 from feedfold.functions.text import form_decoded, hex_order
 from feedfold.operators.frames import computed_once
 from feedfold.operators.ordered import first_after, greatest_before, with_running
-from feedfold.sources.notifications import is_creation, parse_notifications, record_bucket, record_key
+from feedfold.sources.notifications import is_creation, named_objects, parse_notifications
 
 
 def routes(events: DataFrame, registry: FeedRegistry) -> DataFrame:
@@ -88,11 +88,9 @@ def missed_uploads(events: DataFrame, listing: DataFrame, layout: Layout = Layou
     """
     # The ways in which an upload can be named, the best first. The first leads to a merge.
     ways = ("verbatim", "encoded_key", "later_record", "unannounced")
-    records = events.select(F.posexplode("records").alias("place", "record"))
-    named = computed_once(records, bucket_name=record_bucket(F.col("record")), key=record_key(F.col("record")))
     spellings = F.posexplode(F.array_distinct(F.array("key", form_decoded(F.col("key"))))).alias("spelling", "object_key")
     way = F.when(F.col("place") == 0, F.col("spelling")).otherwise(ways.index("later_record"))
-    mentions = named.select("bucket_name", "place", spellings).where(layout.is_upload()).groupBy(*OBJECT).agg(F.min(way).alias("way"))
+    mentions = named_objects(events).select("bucket_name", "place", spellings).where(layout.is_upload()).groupBy(*OBJECT).agg(F.min(way).alias("way"))
     uploads = listing.where(layout.is_upload()).select(*OBJECT).join(mentions, list(OBJECT), "left")
     missed = uploads.fillna(ways.index("unannounced"), ["way"]).where(F.col("way") != ways.index("verbatim"))
     return missed.select(*OBJECT, F.get(F.lit(list(ways)), "way").alias("reason"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
 from feedfold.functions import csv_text
-from feedfold.functions.text import ascii_lower, without_prefix
+from feedfold.functions.sql import Sql, literal
+from feedfold.functions.text import ascii_lower
 from feedfold.operators.frames import computed_once, join_null_safe
 from feedfold.sources.csv_objects import csv_objects, parse_objects, well_formed, with_keys
 from feedfold.status import ERROR, KEY_ERROR, SUCCESS
@@ -23,42 +24,33 @@ USUAL_DELIMITERS = (",", ";", "\t", "|")
 def csv_faults(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Give one row per reason why a file cannot be read, with the record it is found in (the header is 0).
 
-    A file has ``no_header``, an ``open_quote`` or is ``not_utf8``; failing those, each row with more fields
-    than the header is a ``long_row``.
+    A file has ``no_header`` or an ``open_quote``; failing those, each row with more fields than the header is a
+    ``long_row``.
     """
-
-    def fault(name: str, row_no: Column, surplus: Column | None = None) -> Column:
-        return F.struct(
-            row_no.cast("bigint").alias("row_no"), F.lit(name).alias("fault"), F.lit(surplus).cast("int").alias("surplus_fields")
-        )
-
-    def measured(record: Column, index: Column) -> Column:
-        return fault("long_row", index + 1, csv_text.count_fields(record, F.col("syntax")) - F.size("columns"))
-
-    faults = (
-        F.when(F.col("columns").isNull(), F.array(fault("no_header", F.lit(0))))
-        .when(F.col("has_open_quote"), F.array(fault("open_quote", F.col("row_count"))))
-        .when(~F.col("is_utf8"), F.array(fault("not_utf8", F.lit(0))))
-        .otherwise(F.filter(F.transform("records", measured), lambda row: row["surplus_fields"] > 0))
-    )
-    return parse_objects(objects, registry).where("is_malformed").select(*OBJECT, F.inline(faults))
+    faults = """CASE
+        WHEN columns IS NULL THEN array(struct(0L AS row_no, 'no_header' AS fault, int(NULL) AS surplus_fields))
+        WHEN has_open_quote THEN array(struct(row_count AS row_no, 'open_quote' AS fault, int(NULL) AS surplus_fields))
+        ELSE transform(rows, (fields, index) ->
+            struct(index + 1L AS row_no, 'long_row' AS fault, size(fields) - size(columns) AS surplus_fields))
+    END"""
+    malformed = parse_objects(objects, registry).where("is_malformed")
+    return malformed.selectExpr(*OBJECT, f"inline({faults})").where("surplus_fields IS NULL OR surplus_fields > 0")
 
 
 def dialect_mismatches(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Find uploads whose first line holds another usual delimiter more often than their feed's."""
-    text = without_prefix(F.col("file_text"), csv_text.BYTE_ORDER_MARK)
-    uploads = computed_once(csv_objects(objects, registry).where("is_upload"), line=F.regexp_extract(text, r"[^\r\n]+", 0))
 
-    def occurrences(delimiter: Column) -> Column:
-        return F.length("line") - F.length(F.replace("line", delimiter))
+    def occurrences(delimiter: Sql) -> Sql:
+        return f"length(line) - length(replace(line, {delimiter}))"
 
-    usual = F.lit(list(USUAL_DELIMITERS))
-    most = F.array_max("counts")
-    counted = computed_once(uploads, counts=F.transform(usual, occurrences))
-    return counted.where(most > occurrences(F.col("field_delimiter"))).select(
+    usual = f"array({literal(*USUAL_DELIMITERS)})"
+    uploads = csv_objects(objects, registry).where("is_upload")
+    lines = computed_once(uploads, line=rf"regexp_extract({csv_text.without_byte_order_mark('file_text')}, '[^\r\n]+', 0)")
+    counted = computed_once(lines, counts=f"transform({usual}, delimiter -> {occurrences('delimiter')})")
+    return counted.where(f"array_max(counts) > {occurrences('field_delimiter')}").selectExpr(
         *OBJECT,
-        F.col("field_delimiter").alias("expected_delimiter"),
-        F.get(usual, csv_text.index_of(F.col("counts"), most)).alias("likely_delimiter"),
+        "field_delimiter AS expected_delimiter",
+        f"get({usual}, {csv_text.index_of('counts', 'array_max(counts)')}) AS likely_delimiter",
     )
 
 
@@ -129,9 +121,8 @@ def master_key_health(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
 def merge_previews(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Try each upload alone against its stored master: its status and, on success, its row counts."""
     # A master is tried under the key column of each feed that can lead to it, the default feed included.
-    feed_keys = F.transform(registry.feeds_of_master(F.col("master_key")), lambda feed: feed["primary_key"])
-    master_keys = F.array_union(feed_keys, F.array(F.lit(registry.layout.default_key)))
-    key_names = F.when(F.col("is_upload"), F.array("primary_key")).otherwise(master_keys)
+    master_keys = f"array_union({registry.feeds_of_master('master_key')}.primary_key, array({literal(registry.layout.default_key)}))"
+    key_names = F.expr(f"IF(is_upload, array(primary_key), {master_keys})")
     keyed = with_keys(parse_objects(objects, registry).withColumn("primary_key", F.explode(key_names)))
     target = [*MASTER, "primary_key"]
     facts = F.struct("is_malformed", "key_index", "key_kind", "row_count", F.array_size(F.array_distinct("keys")).alias("key_count"))

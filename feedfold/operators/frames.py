@@ -9,16 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedfold.functions.sql import Sql
 from feedfold.functions.text import column
+from feedfold.workspace import checkpointed
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_HASHED_ROW = 64
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+
+def computed_once(rows: DataFrame, **columns: Column | Sql) -> DataFrame:
     """Add costly columns in such a way that each is evaluated once per row.
 
     With ``withColumn`` Spark copies the expression into every filter that it pushes down, and into lambdas,
     where it then runs once per array element. It does not look through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    fields = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +34,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Measure, generously, the memory that ``rows`` would take as the hash table of a join."""
+    return rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, and mark it for broadcast only if it is small enough.
+
+    Left to itself, Spark finds out that a derived side is small only after it has shuffled the other side. A
+    side that is too large is joined through a shuffle as usual.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """Append DataFrames by column name, with null in the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

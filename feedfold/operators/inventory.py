@@ -45,7 +45,7 @@ def repeated_uploads(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
 
 def feed_overlap(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Count for each feed the objects that its pattern matches and wins, and name the feeds that win the rest."""
-    contests = objects.groupBy(registry.matching_priorities(F.col("object_key")).alias("rivals")).agg(F.count("*").alias("objects"))
+    contests = objects.groupBy(F.expr(registry.matching_priorities("object_key")).alias("rivals")).agg(F.count("*").alias("objects"))
     matches = contests.select("objects", F.get("rivals", 0).alias("winner"), F.explode("rivals").alias("priority"))
     wins = F.col("winner") == F.col("priority")
     return registry.to_table(objects.sparkSession).join(matches, "priority", "left").groupBy("priority", "feed_name").agg(
@@ -76,7 +76,7 @@ def feed_freshness(objects: DataFrame, registry: FeedRegistry, stale_after: time
     feed = ["bucket_name", "priority"]
     uploads = with_running(routed.select(*feed, "modified_at"), feed, ["modified_at"], previous_at=last_before(F.col("modified_at")))
     masters = objects.where(F.col("object_key").isin([entry.master_key for entry in registry.feeds])).select(
-        "bucket_name", F.explode(registry.feeds_of_master(F.col("object_key"))["priority"]).alias("priority")
+        "bucket_name", F.explode(F.expr(registry.feeds_of_master("object_key"))["priority"]).alias("priority")
     )
     report = stack([uploads, masters]).groupBy(*feed).agg(
         F.count("modified_at").alias("upload_count"),

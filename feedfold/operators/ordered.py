@@ -36,11 +36,11 @@ class Running:
     """Joins the result within the slice to the result carried in from other slices."""
     looks_ahead: bool = False
 
-    def over(self, name: str, groups: Sequence[Column], order: Sequence[Column]) -> Column:
-        """Evaluate the aggregate on column ``name`` as a window function."""
+    def over(self, value: Column, groups: Sequence[Column], order: Sequence[Column]) -> Column:
+        """Evaluate the aggregate on ``value`` as a window function."""
         direction = [place.desc() for place in order] if self.looks_ahead else order
         frame = Window.partitionBy(*groups).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
-        return self.over_rows(F.col(name)).over(frame)
+        return self.over_rows(value).over(frame)
 
 
 def total_before(value: Column) -> Running:
@@ -68,31 +68,18 @@ def first_after(value: Column) -> Running:
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
     """Add running values, computed per group ``by`` along ``order``. Rows that tie come in no fixed order."""
     groups, places = [column(name) for name in by], [column(name) for name in order]
-    valued = rows.withColumns({name: running.value for name, running in wanted.items()})
-    sliced = checkpointed(valued.repartitionByRange(*groups, *places).withColumn(_SLICE, F.spark_partition_id()))
-    carried = {name: f"_carried_{name}" for name in wanted}
-
-    if partition_count(sliced) > 1:
-        summaries = sliced.groupBy(*groups, _SLICE).agg(
-            *[running.of_slice(F.col(name), F.struct(*places)).alias(name) for name, running in wanted.items()]
-        )
-        inherited = summaries.select(
-            *groups,
-            _SLICE,
-            F.count("*").over(Window.partitionBy(*groups)).alias("_slice_count"),
-            *[running.over(name, groups, [F.col(_SLICE)]).alias(carried[name]) for name, running in wanted.items()],
-        )
-        # Only the first and the last group of a slice can go on elsewhere: two rows per partition at most.
-        spanning = F.broadcast(inherited.where("_slice_count > 1").drop("_slice_count"))
-        sliced = join_null_safe(sliced, spanning, [*by, _SLICE], "left")
-    else:
-        sliced = sliced.withColumns({name: F.lit(None) for name in carried.values()})
-
+    sliced = checkpointed(rows.repartitionByRange(*groups, *places).withColumn(_SLICE, F.spark_partition_id()))
+    carried = dict.fromkeys(wanted, F.lit(None))
+    if (slice_count := partition_count(sliced)) > 1:
+        # Each slice gets a task of its own again; hashing would give some tasks several.
+        inherited = F.broadcast(_carried_in(sliced, by, places, wanted))
+        sliced = join_null_safe(sliced.repartitionById(slice_count, _SLICE), inherited, [*by, _SLICE], "left")
+        carried = {name: F.col("_carried")[name] for name in wanted}
     results = {
-        name: running.combine(running.over(name, [*groups, F.col(_SLICE)], places), F.col(carried[name]))
+        name: running.combine(running.over(running.value, [*groups, F.col(_SLICE)], places), carried[name])
         for name, running in wanted.items()
     }
-    return sliced.withColumns(results).drop(_SLICE, *carried.values())
+    return sliced.withColumns(results).drop(_SLICE, "_carried")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -111,5 +98,20 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return numbered.drop(_SLICE, "_place", "_offset")
 
 
+def _carried_in(sliced: DataFrame, by: Sequence[str], places: Sequence[Column], wanted: dict[str, Running]) -> DataFrame:
+    """Give what each slice inherits from the others, as the struct ``_carried``.
+
+    Only the first and the last group of a slice can go on elsewhere, so there are two rows per partition at most.
+    """
+    groups = [column(name) for name in by]
+    edge = F.struct(*groups, _SLICE)
+    edges = sliced.groupBy(_SLICE).agg(F.array(F.min(edge), F.max(edge)).alias("edges")).select(F.inline("edges"))
+    summaries = join_null_safe(sliced, F.broadcast(edges), [*by, _SLICE], "left_semi").groupBy(*groups, _SLICE).agg(
+        *[running.of_slice(running.value, F.struct(*places)).alias(name) for name, running in wanted.items()]
+    )
+    inherited = [running.over(F.col(name), groups, [F.col(_SLICE)]).alias(name) for name, running in wanted.items()]
+    return summaries.select(*groups, _SLICE, F.struct(*inherited).alias("_carried"))
+
+
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

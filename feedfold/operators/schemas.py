@@ -26,7 +26,7 @@ def column_types(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
         *OBJECT,
         "column_no",
         "column_name",
-        F.coalesce(common_type(F.col("classes")), without_values).alias("inferred_type"),
+        F.coalesce(F.expr(common_type("classes")), without_values).alias("inferred_type"),
         value_count.alias("value_count"),
         (F.col("row_count") - value_count).alias("null_count"),
     )
@@ -75,7 +75,7 @@ def evolved_schemas(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
         F.row_number().over(header.orderBy(F.desc("leads"), "debut")).alias("column_no"),
         F.col("debut.file.object_key").alias("first_object_key"),
         "file_count",
-        common_type(F.col("classes")).alias("widened_type"),
+        F.expr(common_type("classes")).alias("widened_type"),
     )
 
 
@@ -86,11 +86,14 @@ def inference_damage(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     spellings that fall together with another, as 007 and 7.0 do with 7.
     """
     columns = file_columns(well_formed(parse_objects(objects, registry)).where("is_upload"))
-    numeric = computed_once(columns.where(F.forall("values", is_number)), spellings=F.array_distinct("values"))
+    numeric = computed_once(columns.where(f"forall(values, value -> {is_number('value')})"), spellings="array_distinct(values)")
+    numbers = f"array_distinct(transform(spellings, value -> {number_identity('value')}))"
+    # Equal numbers are equal as doubles too, which is much quicker to rule out.
+    may_collapse = "size(array_distinct(transform(spellings, value -> double(value) + 0))) < size(spellings)"
     counted = computed_once(
         numeric,
-        padded_count=F.size(F.filter("values", lambda value: value.rlike(r"\A(?:\+|-?0[0-9])"))).cast("bigint"),
-        collapsed_count=(F.size("spellings") - F.size(F.array_distinct(F.transform("spellings", number_identity)))).cast("bigint"),
+        padded_count=r"bigint(size(filter(values, value -> value RLIKE r'\A(?:\+|-?0[0-9])')))",
+        collapsed_count=f"IF({may_collapse}, size(spellings) - size({numbers}), 0L)",
     )
     return counted.where("padded_count > 0 OR collapsed_count > 0").select(
         *OBJECT, "column_name", F.expr("column_name = primary_key AS is_key"), "padded_count", "collapsed_count"
@@ -98,4 +101,4 @@ def inference_damage(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
 
 
 def _classified_columns(files: DataFrame) -> DataFrame:
-    return computed_once(file_columns(files), classes=value_classes(F.col("values")))
+    return computed_once(file_columns(files), classes=value_classes("values"))

@@ -23,10 +23,10 @@ from pyspark.sql.types import DataType
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
 from feedfold.functions import csv_text, values
-from feedfold.operators.frames import computed_once, stack
+from feedfold.operators.frames import stack
 from feedfold.operators.merge_counts import counts_in_turn
 from feedfold.operators.upsert import keep_last
-from feedfold.sources.csv_files import numbered_records
+from feedfold.sources.csv_files import numbered_rows
 from feedfold.sources.csv_objects import parse_objects, with_keys
 from feedfold.status import ERROR, KEY_ERROR, SUCCESS
 from feedfold.workspace import checkpointed, stored
@@ -61,7 +61,7 @@ def stage_files(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Parse uploads and stored masters once, into a table that the merge reads its facts and records from."""
     files = with_keys(parse_objects(objects, registry)).select(
         *OBJECT, "is_upload", "master_key", "primary_key", "size_bytes", "is_malformed", "columns", "row_count",
-        "key_index", "key_kind", "syntax", "records",
+        "key_index", "key_kind", "keys", "rows",
         F.array_size(F.array_distinct("keys")).cast("bigint").alias("key_count"),
         F.lit(1).cast("bigint").alias("first_row"),
     )
@@ -72,12 +72,11 @@ def stored_masters(files: DataFrame, turn_type: DataType | str) -> Masters:
     """Return the masters among the staged files."""
     masters = files.where("NOT is_upload")
     headers = masters.where("first_row = 1").select(*MASTER, "columns", "is_malformed", "size_bytes", "primary_key", "key_kind")
-    fields = csv_text.split_fields(F.col("record"), F.col("syntax"))
-    rows = numbered_records(masters.where("NOT is_malformed"), *MASTER, "syntax").select(
+    rows = numbered_rows(masters.where("NOT is_malformed"), *MASTER).select(
         *MASTER,
         F.lit(None).cast(turn_type).alias("source_turn"),
         F.col("row_no").alias("source_row"),
-        F.transform(fields, values.value_or_null).alias("cells"),
+        F.expr(f"transform(fields, text -> {values.value_or_null('text')}) AS cells"),
     )
     return Masters(headers, rows)
 
@@ -94,16 +93,16 @@ class MergeRun:
 
     def __init__(self, masters: Masters, files: DataFrame, requests: DataFrame) -> None:
         uploads = files.where("is_upload")
-        facts = uploads.where("first_row = 1").drop("is_upload", "syntax", "records", "first_row")
+        facts = uploads.where("first_row = 1").drop("is_upload", "keys", "rows", "first_row")
         pending = requests.select("turn", *OBJECT).join(facts, _ON_OBJECT)
         self._stretches: list[_Stretch] = []
-        while _has_rival_keys(masters, pending):
+        while (stretch := _Stretch(masters, uploads, pending)).has_rival_keys():
             masters, due, pending = _split_at_key_change(masters, pending)
             self._stretches.append(_Stretch(masters, uploads, due))
-            merged = self._stretches[-1].merged
+            merged = self._stretches[-1].merged()
             unfinished = merged.plus(masters.without(merged.headers)).only(pending.select(*MASTER).distinct())
             masters = Masters(checkpointed(unfinished.headers), checkpointed(unfinished.rows))
-        self._stretches.append(_Stretch(masters, uploads, pending))
+        self._stretches.append(stretch)
 
     def outcomes(self) -> DataFrame:
         """Return the ``status`` of every merge and, for a failed one, the ``reason``."""
@@ -116,8 +115,8 @@ class MergeRun:
     def merged(self) -> Masters:
         """Return the final state of the masters with a successful merge. Rows also have their ``key_text``."""
         if len(self._stretches) == 1:
-            return self._stretches[0].merged
-        states = [(F.lit(number), stretch.merged) for number, stretch in enumerate(self._stretches)]
+            return self._stretches[0].merged()
+        states = [(F.lit(number), stretch.merged()) for number, stretch in enumerate(self._stretches)]
         headers = keep_last(stack(state.headers.withColumn("stretch", number) for number, state in states), MASTER, ["stretch"])
         rows = stack(state.rows.withColumn("stretch", number) for number, state in states)
         return Masters(headers.drop("stretch"), rows.join(headers, [*MASTER, "stretch"], "left_semi").drop("stretch"))
@@ -129,12 +128,12 @@ class MergeRun:
         """
         masters = self.merged()
         cells = stack(stretch.inputs.select(*MASTER, F.posexplode("cells").alias("slot", "cell")) for stretch in self._stretches)
-        classes = cells.groupBy(*MASTER, "slot").agg(F.bit_or(values.value_class(F.col("cell"))).alias("classes"))
+        classes = cells.groupBy(*MASTER, "slot").agg(F.bit_or(F.expr(values.value_class("cell"))).alias("classes"))
         types = classes.groupBy(*MASTER).agg(
-            F.sort_array(F.collect_list(F.struct("slot", values.common_type(F.col("classes")).alias("name"))))["name"].alias("column_types")
+            F.sort_array(F.collect_list(F.struct("slot", F.expr(values.common_type("classes")).alias("name"))))["name"].alias("column_types")
         )
         types = checkpointed(types)
-        respelled = F.zip_with("cells", "column_types", values.spelled_as)
+        respelled = F.expr(f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')})")
         rows = masters.rows.join(types, _ON_MASTER).withColumn("cells", respelled).drop("column_types")
         one_per_column = F.transform("columns", lambda _, slot: F.get("column_types", slot))
         return Masters(masters.headers.join(types, _ON_MASTER, "left").withColumn("column_types", one_per_column), rows)
@@ -149,58 +148,29 @@ class _Stretch:
         self.outcomes = checkpointed(_judge(masters, due))
         self._successes = self.outcomes.where(F.col("status") == SUCCESS)
 
-    @cached_property
-    def _debuts(self) -> DataFrame:
-        """Where each new column first appears. A row without a name stands for the merges that bring none."""
-        new_names = F.posexplode_outer(F.array_except("columns", "opening_columns")).alias("place", "name")
-        per_master = [*MASTER, "opening_columns", "primary_key", "master_kind"]
-        return self._successes.select(*per_master, "turn", new_names).groupBy(*per_master, "name").agg(
-            F.min(F.struct("turn", "place")).alias("debut"), F.max("turn").alias("last_turn")
-        )
-
-    @cached_property
-    def _headers(self) -> DataFrame:
-        added = F.array_compact(F.sort_array(F.collect_list(F.struct("debut", "name")))["name"])
-        headers = self._debuts.groupBy(*MASTER, "opening_columns", "primary_key", F.col("master_kind").alias("key_kind")).agg(
-            F.concat("opening_columns", added).alias("columns"),
-            F.max("last_turn").alias("last_turn"),
-            F.lit(False).alias("is_malformed"),
-            F.lit(None).cast("bigint").alias("size_bytes"),
-        )
-        return stored(headers.drop("opening_columns"), "merged-headers")
+    def has_rival_keys(self) -> bool:
+        """Tell whether some master is claimed under two key columns, so that these merges need splitting up."""
+        return not self.outcomes.where("has_rival_keys").isEmpty()
 
     @cached_property
     def inputs(self) -> DataFrame:
         """All master and upload rows that take part, under the new header and with a comparable ``key``."""
-        targets = self._headers.select(
+        slots = f"transform(target, name -> {csv_text.index_of('columns', 'name')}) AS slots"
+        plans = self._merged_files().join(self._targets(), _ON_MASTER).selectExpr(*OBJECT, "last_turn AS source_turn", slots)
+        pieces = self._uploads.join(plans, _ON_OBJECT)
+        rows = pieces.selectExpr(*MASTER, "source_turn", "first_row", "key_index", "slots", "posexplode(arrays_zip(rows, keys))")
+        uploaded = rows.select("*", "col.*").selectExpr(
             *MASTER,
-            "key_kind",
-            F.col("columns").alias("target"),
-            csv_text.index_of(F.col("columns"), F.col("primary_key")).alias("key_slot"),
+            "keys AS key",
+            "source_turn",
+            "first_row + pos AS source_row",
+            f"{csv_text.cell_at('rows', 'key_index')} AS key_text",
+            f"transform(slots, slot -> {csv_text.cell_at('rows', 'slot')}) AS cells",
         )
-        merged_files = self._successes.groupBy(*OBJECT, "master_key", "columns").agg(
-            F.min("turn").alias("first_turn"), F.max("turn").alias("source_turn")
-        )
-        slots = F.transform("target", lambda name: csv_text.index_of(F.col("columns"), name))
-        plans = merged_files.join(targets, _ON_MASTER).withColumn("slots", slots).drop("columns", "target")
-        pieces = self._uploads.select(*OBJECT, "syntax", "first_row", "records").join(plans, _ON_OBJECT)
-        kept = [*MASTER, "key_kind", "key_slot", "first_turn", "source_turn"]
-        split = computed_once(
-            numbered_records(pieces, *kept, "slots", "syntax"), fields=csv_text.split_fields(F.col("record"), F.col("syntax"))
-        )
-        uploaded = split.select(
-            *kept,
-            F.col("row_no").alias("source_row"),
-            F.transform("slots", lambda slot: csv_text.cell_at(F.col("fields"), slot)).alias("cells"),
-        )
-        padded = F.zip_with("cells", "target", lambda cell, _: cell)
-        held = self._masters.rows.join(targets, _ON_MASTER).withColumn("cells", padded).drop("target", "key_text")
-        rows = computed_once(stack([uploaded, held]), key_text=F.get("cells", "key_slot"))
-        return rows.withColumn("key", values.key_identity(F.col("key_text"), F.col("key_kind"))).drop("key_kind", "key_slot")
+        return stack([uploaded, self._held()])
 
-    @cached_property
     def merged(self) -> Masters:
-        rows = keep_last(self.inputs.drop("first_turn"), [*MASTER, "key"], ["source_turn", "source_row"])
+        rows = keep_last(self.inputs, [*MASTER, "key"], ["source_turn", "source_row"])
         return Masters(self._headers, rows.drop("key"))
 
     def statistics(self) -> DataFrame:
@@ -215,8 +185,9 @@ class _Stretch:
             "CAST(size(columns) AS BIGINT) AS stg_column_count",
             "size_bytes AS stg_file_size",
         )
-        widenings = self._debuts.groupBy(*MASTER, F.col("debut.turn").alias("turn")).agg(F.count("name").alias("added"))
-        keys = self.inputs.select(*MASTER, "key", F.col("first_turn").alias("turn"))
+        widenings = self._debuts().groupBy(*MASTER, F.col("debut.turn").alias("turn")).agg(F.count("name").alias("added"))
+        pieces = self._uploads.join(self._merged_files().select(*OBJECT, "first_turn"), _ON_OBJECT)
+        keys = stack([pieces.selectExpr(*MASTER, "first_turn AS turn", "explode(keys) AS key"), self._held().select(*MASTER, "key")])
         counts = counts_in_turn(keys, stack([merges, widenings]), [*MASTER, "key"], "turn", cumulative=["added"])
         shapes = {
             "mstr_prev_column_count": F.expr("opening_width + added_before"),
@@ -225,17 +196,59 @@ class _Stretch:
         }
         return counts.withColumns(shapes).drop("opening_bytes", "opening_width", "added", "added_before", "is_first_merge")
 
+    def _merged_files(self) -> DataFrame:
+        """Of the merges of one file, the first decides which keys are new and the last where its rows stand."""
+        return self._successes.groupBy(*OBJECT, "master_key", "columns").agg(
+            F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn")
+        )
+
+    def _debuts(self) -> DataFrame:
+        """Find where each new column first appears. A row without a name stands for the merges that bring none."""
+        per_master = [*MASTER, "opening_columns", "primary_key", "master_kind"]
+        new_names = "posexplode_outer(array_except(columns, opening_columns)) AS (place, name)"
+        return self._successes.selectExpr(*per_master, "turn", new_names).groupBy(*per_master, "name").agg(
+            F.expr("min(struct(turn, place)) AS debut"), F.expr("max(turn) AS last_turn")
+        )
+
+    @cached_property
+    def _headers(self) -> DataFrame:
+        added = "array_compact(sort_array(collect_list(struct(debut, name))).name)"
+        headers = self._debuts().groupBy(*MASTER, "opening_columns", "primary_key", "master_kind").agg(
+            F.expr(f"concat(opening_columns, {added}) AS columns"), F.expr("max(last_turn) AS last_turn")
+        )
+        described = headers.selectExpr(
+            *MASTER, "columns", "primary_key", "last_turn", "master_kind AS key_kind", "false AS is_malformed",
+            "bigint(NULL) AS size_bytes",
+        )
+        return stored(described, "merged-headers")
+
+    def _targets(self) -> DataFrame:
+        key_slot = csv_text.index_of("columns", "primary_key")
+        return self._headers.selectExpr(*MASTER, "key_kind", "columns AS target", f"{key_slot} AS key_slot")
+
+    def _held(self) -> DataFrame:
+        return self._masters.rows.join(self._targets(), _ON_MASTER).selectExpr(
+            *MASTER,
+            f"{values.key_identity('get(cells, key_slot)', 'key_kind')} AS key",
+            "source_turn",
+            "source_row",
+            "get(cells, key_slot) AS key_text",
+            "zip_with(cells, target, (cell, _) -> cell) AS cells",
+        )
+
 
 def _judge(masters: Masters, due: DataFrame) -> DataFrame:
     """Give each merge its status, and the state in which the stretch finds its master."""
-    opening = masters.headers.select(*MASTER, F.struct("columns", "is_malformed", "size_bytes", "key_kind").alias("master"))
+    opening = masters.headers.select(*MASTER, F.struct("columns", "is_malformed", "size_bytes", "primary_key", "key_kind").alias("master"))
     paired = due.join(opening, _ON_MASTER, "left").withColumns({
         "opening_columns": F.expr("coalesce(master.columns, array(primary_key))"),
         "opening_bytes": F.expr("IF(master IS NULL, 0, master.size_bytes)"),
     })
     has_key = "array_contains(opening_columns, primary_key)"
-    kinds = paired.where(f"{_IS_MERGEABLE} AND {has_key}").groupBy(*MASTER).agg(
-        F.expr("coalesce(max(master.key_kind), min_by(key_kind, IF(key_kind IS NULL, NULL, turn))) AS master_kind")
+    first_kind = f"min_by(key_kind, IF(key_kind IS NOT NULL AND {has_key}, turn, NULL))"
+    kinds = paired.where(_IS_MERGEABLE).groupBy(*MASTER).agg(
+        F.expr(f"coalesce(max(master.key_kind), {first_kind}) AS master_kind"),
+        F.expr("min(least(primary_key, master.primary_key)) != max(greatest(primary_key, master.primary_key)) AS has_rival_keys"),
     )
     failures = [
         ("is_malformed", ERROR, "the upload is malformed"),
@@ -249,11 +262,6 @@ def _judge(masters: Masters, due: DataFrame) -> DataFrame:
     return paired.join(kinds, _ON_MASTER, "left").withColumns(verdict).drop("master")
 
 
-def _has_rival_keys(masters: Masters, pending: DataFrame) -> bool:
-    claims = stack(part.select(*MASTER, "primary_key") for part in (pending.where(_IS_MERGEABLE), masters.headers))
-    return not claims.groupBy(*MASTER).agg(F.expr("min(primary_key) != max(primary_key) AS rivals")).where("rivals").isEmpty()
-
-
 def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters, DataFrame, DataFrame]:
     """Return the masters keyed for the next stretch, the merges due in it, and the merges left for later.
 
@@ -279,9 +287,9 @@ def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters,
         "false AS is_malformed",
         "lead_key AS primary_key",
     )
-    key_text = F.get("cells", csv_text.index_of(F.col("columns"), F.col("primary_key")))
+    key_text = f"get(cells, {csv_text.index_of('columns', 'primary_key')})"
     kinds = masters.rows.join(rekeyed, _ON_MASTER).groupBy(*MASTER).agg(
-        values.key_kind(F.bool_and(values.is_number(key_text))).alias("key_kind")
+        F.expr(values.key_kind(f"bool_and({values.is_number(key_text)})")).alias("key_kind")
     )
     headers = stack([rekeyed.join(kinds, _ON_MASTER, "left"), masters.without(leads).headers])
     return (

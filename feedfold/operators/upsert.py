@@ -12,21 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NullType, NumericType, StringType
 
 from feedfold.functions.text import column
-from feedfold.operators.frames import join_null_safe, stack
+from feedfold.operators.frames import BROADCAST_BYTES, estimated_bytes, join_null_safe, stack
 from feedfold.workspace import checkpointed
 
 UPLOAD_ID = "upload_id"
 LINE_NO = "line_no"
 ARRIVAL = (UPLOAD_ID, LINE_NO)
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_HASHED_KEY = 64
-
 
 class MissingKeyError(ValueError):
     """A table lacks the column that it is to be merged on."""
@@ -85,14 +82,12 @@ def union_by_name(master: DataFrame, uploads: DataFrame) -> DataFrame:
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Keep, whole, the row of each key that is last in ``order``.
 
-    Every task first reduces its own rows to one per key, so a key that floods the input costs the shuffle
-    one row per task.
+    Spark applies the limit of one row per key before the shuffle as well as after it, so a key that floods the
+    input costs one row per task, and the window never holds more than that.
     """
     require_keys(rows, keys, "input")
-    others = F.struct(*[column(name) for name in rows.columns if name not in keys])
-    last = F.max_by(others, F.struct(*[column(name) for name in order])).alias("_last")
-    key_columns = [column(key) for key in keys]
-    return rows.groupBy(*key_columns).agg(last).select(*key_columns, "_last.*").select(*map(column, rows.columns))
+    latest_first = Window.partitionBy(*map(column, keys)).orderBy(*[F.desc(column(name)) for name in order])
+    return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
 
 def upsert(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,9 +114,9 @@ def upsert_into_unique(
     require_keys(uploads, keys, "upload")
     master, uploads = union_by_name(master, uploads.limit(0)), union_by_name(master.limit(0), uploads)
     staged = checkpointed(keep_last(uploads, keys))
-    key_text = F.concat_ws("", *[column(key).cast("string") for key in keys])
-    if (staged.agg(F.sum(F.octet_length(key_text) + _BYTES_PER_HASHED_KEY)).first()[0] or 0) > broadcast_bytes:
+    uploaded = staged.select(*map(column, keys))
+    if estimated_bytes(uploaded) > broadcast_bytes:
         return upsert(master, staged, keys)
-    uploaded = F.broadcast(staged.select(*map(column, keys)))
+    uploaded = F.broadcast(uploaded)
     untouched = join_null_safe(master, uploaded, keys, "left_anti")
     return stack([untouched, upsert(join_null_safe(master, uploaded, keys, "left_semi"), staged, keys)])

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from feedfold import status
 from feedfold.feeds import Feed, Layout
 from feedfold.functions import values
-from feedfold.operators.frames import computed_once, stack
+from feedfold.functions.sql import literal
+from feedfold.operators.frames import stack
 from feedfold.operators.merge_counts import total
 from feedfold.operators.upsert import MissingKeyError
+from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
 from feedfold.sinks.csv_files import write_csv
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources import filesystem
-from feedfold.sources.csv_files import CsvTable, MalformedCsvError, read_csv, read_csv_or_empty
+from feedfold.sources.csv_files import CsvTable, MalformedCsvError, inferred_types, read_csv, read_csv_or_empty
 from feedfold.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -80,8 +82,11 @@ def merge_file(
         return MergeResult(status.OUTSIDE_LANDING, f"{upload_key} does not lie under {layout.landing_folder}")
     try:
         with master.folder.commit() as version:
-            upload = read_csv(spark, upload_path, feed.field_delimiter, feed.text_qualifier)
-            earlier = read_csv_or_empty(spark, master.current_path(), feed.primary_key)
+            upload, earlier = concurrently(
+                spark,
+                lambda: read_csv(spark, upload_path, feed.dialect),
+                lambda: read_csv_or_empty(spark, master.current_path(), feed.primary_key),
+            )
             found = _merge(earlier, upload, feed.primary_key, master.folder.path("master", version), infer_types)
             found["stg_file_name"] = upload_key.removeprefix(layout.landing_folder)
             found["mstr_file_name"] = feed.master_key.removeprefix(layout.master_folder)
@@ -103,24 +108,25 @@ def _merge(master: CsvTable, upload: CsvTable, key: str, target: str, infer_type
     for role, table in {"upload": upload, "master": master}.items():
         if key not in table.columns:
             raise MissingKeyError(f"the {role} has no key column {key!r}; its columns are {table.columns}")
-    rows = stack([_aligned(master, columns, is_upload=False), _aligned(upload, columns, is_upload=True)])
-    rows = computed_once(rows, key_text=F.get("cells", columns.index(key)))
-
-    all_numbers = [F.bool_and(F.when(F.col("is_upload") == side, values.is_number(F.col("key_text")))) for side in (False, True)]
-    kinds = set(rows.agg(*map(values.key_kind, all_numbers)).first()) - {None}
+    rows = stack(
+        table.rows.selectExpr("*", f"{is_upload} AS is_upload", f"{table.values(key)} AS key_text")
+        for is_upload, table in {False: master, True: upload}.items()
+    )
+    all_numbers = [f"bool_and({values.is_number('key_text')}) FILTER (WHERE is_upload = {side})" for side in (False, True)]
+    kinds = set(rows.selectExpr(*map(values.key_kind, all_numbers)).first()) - {None}
     if len(kinds) > 1:
         raise KeyKindError(f"the key column {key!r} is numeric in one file and textual in the other")
 
     per_key = checkpointed(
-        rows.groupBy(values.key_identity(F.col("key_text"), F.lit(min(kinds, default=values.TEXTUAL)))).agg(
-            F.expr("max_by(struct(is_upload, line_no, cells), struct(is_upload, line_no)) AS kept"),
+        rows.groupBy(F.expr(values.key_identity("key_text", literal(min(kinds, default=values.TEXTUAL))))).agg(
+            F.expr("max_by(struct(is_upload, line_no, fields), struct(is_upload, line_no)) AS kept"),
             F.expr("count_if(is_upload) AS upload_rows"),
             F.expr("count_if(NOT is_upload) AS master_rows"),
         ).select("kept.*", "upload_rows", "master_rows")
     )
-    cells = [F.get("cells", index) for index in range(len(columns))]
+    cells = [f"IF(is_upload, {upload.values(name)}, {master.values(name)})" for name in columns]
     if infer_types:
-        cells = [values.spelled_as(cell, F.lit(name)) for cell, name in zip(cells, CsvTable(columns, rows).inferred_types())]
+        cells = [values.spelled_as(cell, literal(name)) for cell, name in zip(cells, inferred_types(rows, cells))]
     write_csv(per_key, target, ["is_upload", "line_no"], dict(zip(columns, cells)))
 
     counts = per_key.agg(
@@ -143,11 +149,6 @@ def _merge(master: CsvTable, upload: CsvTable, key: str, target: str, infer_type
     }
 
 
-def _aligned(table: CsvTable, columns: list[str], is_upload: bool) -> DataFrame:
-    cells = [f"cells[{table.columns.index(name)}]" if name in table.columns else "NULL" for name in columns]
-    return table.rows.selectExpr(f"{is_upload} AS is_upload", "line_no", f"array({', '.join(cells)}) AS cells")
-
-
 def _audit_record(spark: SparkSession, statistics: dict[str, int | str]) -> DataFrame:
     fields = [F.lit(value).cast("string" if isinstance(value, str) else "bigint").alias(name) for name, value in statistics.items()]
     return with_report(spark.range(1, numPartitions=1).select(*fields))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold import status
-from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
 from feedfold.operators.frames import stack
 from feedfold.operators.text_merge import MergeRun, stage_files, stored_masters
+from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import VersionedFolder
@@ -80,19 +81,9 @@ class Backlog:
             F.when(is_invalid, F.col("verdict")).otherwise(F.col("reason")).alias("reason"),
         )
 
-    def audit(self, catalog: DataFrame | None = None) -> DataFrame:
-        """Return the statistics record of every successful merge, as columns and as a ``report`` text.
-
-        A master is written once per backlog, so the states in between have no size. The last one has if the
-        ``catalog`` of the written masters is given.
-        """
-        records = self.merges.statistics().withColumns(self._registry.layout.display_names())
-        if catalog is None:
-            records = records.withColumn("mstr_new_file_size", F.lit(None).cast("bigint"))
-        else:
-            sizes = catalog.selectExpr(*MASTER, "last_turn AS turn", "size_bytes AS mstr_new_file_size")
-            records = records.join(sizes, [*MASTER, "turn"], "left")
-        return with_report(records.select(F.col("turn").alias("seq"), "bucket_name", *status.STATISTICS))
+    def audit(self) -> DataFrame:
+        """Return the statistics record of every successful merge. The merged masters have no size as yet."""
+        return _audit_records(self.merges.statistics(), None, self._registry.layout)
 
 
 class MergeService:
@@ -133,10 +124,15 @@ class MergeService:
                 return
         with self.folder.commit(progress=last) as version:
             backlog = Backlog(notifications, self.registry, self.store, self.masters if version.number > 1 else None)
-            self.masters.publish(version, backlog.merges.merged_with_types() if self.infer_types else backlog.merges.merged())
-            self.folder.write("audit", version, backlog.audit(self.masters.catalog(version)))
-            self.folder.write("rejected", version, backlog.rejected())
-            self.folder.write("results", version, backlog.results())
+            merged = backlog.merges.merged_with_types() if self.infer_types else backlog.merges.merged()
+            statistics, *_ = concurrently(
+                notifications.sparkSession,
+                backlog.merges.statistics,
+                lambda: self.masters.publish(version, merged),
+                lambda: self.folder.write("results", version, backlog.results()),
+                lambda: self.folder.write("rejected", version, backlog.rejected()),
+            )
+            self.folder.write("audit", version, _audit_records(statistics, self.masters.catalog(version), self.registry.layout))
 
     def results(self) -> DataFrame:
         """Return how every notification so far has ended."""
@@ -149,3 +145,14 @@ class MergeService:
     def rejected(self) -> DataFrame:
         """Return the invalid notifications that were set aside."""
         return self.folder.read("rejected", REJECTED_SCHEMA)
+
+
+def _audit_records(statistics: DataFrame, catalog: DataFrame | None, layout: Layout) -> DataFrame:
+    """Complete the statistics. A master is written once per backlog, so only its last state has a size."""
+    records = statistics.withColumns(layout.display_names())
+    if catalog is None:
+        records = records.selectExpr("*", "bigint(NULL) AS mstr_new_file_size")
+    else:
+        sizes = catalog.selectExpr(*MASTER, "last_turn AS turn", "size_bytes AS mstr_new_file_size")
+        records = records.join(sizes, [*MASTER, "turn"], "left")
+    return with_report(records.selectExpr("turn AS seq", "bucket_name", *status.STATISTICS))

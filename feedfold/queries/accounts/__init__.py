@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedfold.operators import changes, merge_counts, sketches
 from feedfold.operators import upsert as merging
@@ -29,7 +28,7 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each key's place in the merged master: untouched rows first, then uploaded ones as they last came."""
-    merged = merging.upsert(*(table.drop(*data_columns(table, KEY)) for table in _feed(spark, data_dir)), KEYS)
+    merged = merging.upsert(*_feed(spark, data_dir), KEYS)
     return number_rows(merged, [], ARRIVAL, "row_no").select("row_no", KEY, origin(), *ARRIVAL)
 
 

@@ -22,7 +22,7 @@ def event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the valid notification bodies into a typed table of object events."""
     return _events(spark, data_dir).select(
         "seq", *OBJECT, Layout().path().alias("object_path"), "event_name", "event_time", "object_size", "sequencer",
-        F.size("records").alias("record_count"),
+        "record_count",
     )
 
 

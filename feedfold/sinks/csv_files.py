@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from feedfold.functions.csv_text import format_record
-from feedfold.functions.text import column
+from feedfold.functions.sql import Sql, identifier
 from feedfold.functions.values import boolean_text
 from feedfold.session import using_settings
 
@@ -23,13 +23,13 @@ FOLDER = "master_folder"
 USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[str, Column]) -> None:
+def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[str, Sql]) -> None:
     """Write rows sorted by the ``order`` columns. ``cells`` maps each name in the header to its text.
 
     If the rows have the column :data:`FOLDER`, each value of that gets a subfolder.
     """
     folders = [FOLDER] if FOLDER in rows.columns else []
-    data = [F.coalesce(text, F.lit("")).alias(name) for name, text in cells.items()]
+    data = [F.expr(f"coalesce({text}, '')").alias(name) for name, text in cells.items()]
     with using_settings(rows.sparkSession, {**USE_ALL_CORES, "spark.sql.caseSensitive": "true"}):
         ordered = rows.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
         writer = ordered.select(*folders, *data).write.partitionBy(*folders)
@@ -58,13 +58,13 @@ def write_ragged_csv(lines: DataFrame, path: str) -> None:
         F.max(F.when(F.col("is_header"), F.col("cells"))).alias("header"), F.count("*").alias("parts")
     )
     # At most one master per partition goes on from the partition before.
-    continued = F.broadcast(marks.where("parts > 1").select(FOLDER, format_record(F.col("header")).alias("header")))
-    text = F.concat_ws("\n", F.when(continues_master, F.col("header")), format_record(F.col("cells")))
+    continued = F.broadcast(marks.where("parts > 1").select(FOLDER, F.expr(format_record("header")).alias("header")))
+    text = F.concat_ws("\n", F.when(continues_master, F.col("header")), F.expr(format_record("cells")))
     records = placed.join(continued, FOLDER, "left").select(FOLDER, "place", text.alias("text"))
     records.sortWithinPartitions(FOLDER, "place").drop("place").write.partitionBy(FOLDER).text(path, lineSep="\n")
 
 
-def cell_text(field: StructField) -> Column:
+def cell_text(field: StructField) -> Sql:
     """Spell the values of a typed column the way masters hold them."""
-    value = column(field.name)
-    return boolean_text(value) if isinstance(field.dataType, BooleanType) else value.cast("string")
+    value = identifier(field.name)
+    return boolean_text(value) if isinstance(field.dataType, BooleanType) else f"string({value})"

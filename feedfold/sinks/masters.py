@@ -17,19 +17,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.feeds import COMMA, DOUBLE_QUOTE, MASTER
-from feedfold.functions import csv_text
+from feedfold.feeds import MASTER
+from feedfold.functions.csv_text import Dialect, format_record
 from feedfold.functions.text import column
 from feedfold.functions.values import value_or_null
-from feedfold.operators.frames import computed_once, no_rows, stack
+from feedfold.operators.frames import stack
 from feedfold.operators.ordered import number_rows
 from feedfold.operators.text_merge import Masters
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, union_by_name
-from feedfold.session import using_settings
+from feedfold.session import concurrently, using_settings
 from feedfold.sinks.csv_files import FOLDER, USE_ALL_CORES, cell_text, write_csv, write_ragged_csv
 from feedfold.sinks.versioned import Version, VersionedFolder
 from feedfold.sources import filesystem
-from feedfold.sources.csv_files import numbered_records, read_pieces
+from feedfold.sources.csv_files import numbered_rows, read_pieces
 from feedfold.workspace import checkpointed
 
 MAX_NAMED_FILES = 10_000
@@ -104,25 +104,26 @@ class CsvMasters(MasterCatalog):
 
     def records(self) -> DataFrame:
         """Read the current files back as ``record_text``, with the header at ``row_no`` 0."""
+        return self._read_back(split_fields=False).withColumnRenamed("fields", "record_text")
+
+    def cells(self) -> DataFrame:
+        """Read the current files back as ``cells``: the names at ``row_no`` 0, then values, null if missing."""
+        cells = f"IF(row_no = 0, fields, transform(fields, text -> {value_or_null('text')})) AS cells"
+        return self._read_back(split_fields=True).selectExpr(*self.names, "row_no", cells)
+
+    def _read_back(self, split_fields: bool) -> DataFrame:
         catalog = self.catalog()
         paths = [self.folder.path("masters", version) for version in self._holding_versions(catalog)]
-        if not paths:
-            return stack([catalog.select(*self.names).limit(0), no_rows(self.spark, "row_no bigint, record_text string")])
-        folder_of_file = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        folder_of_file = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$')"
         current = catalog.select(*self.names, F.format_string(f"version=%s/{FOLDER}=%s", "held_in", FOLDER).alias("table"))
-        pieces = read_pieces(self.spark, paths, _master_syntax(), folder_of_file).join(current, "table")
+        pieces = read_pieces(self.spark, paths, Dialect(), folder_of_file, split_fields).join(current, "table")
         # Every part holds a row, so only a master's first part can begin at row 1.
-        with_header = pieces.withColumns({
-            "records": F.expr("IF(first_row = 1 AND header IS NOT NULL, array_prepend(records, header), records)"),
-            "first_row": F.expr("IF(first_row = 1 AND header IS NOT NULL, 0, first_row)"),
-        })
-        return numbered_records(with_header, *self.names).withColumnRenamed("record", "record_text")
-
-    def cells(self) -> DataFrame:
-        """Read the current files back as ``cells``: the names at ``row_no`` 0, then values, null if missing."""
-        split = computed_once(self.records(), fields=csv_text.split_fields(F.col("record_text"), _master_syntax()))
-        cells = F.when(F.col("row_no") == 0, F.col("fields")).otherwise(F.transform("fields", value_or_null))
-        return split.select(*self.names, "row_no", cells.alias("cells"))
+        opens_master = "first_row = 1 AND header IS NOT NULL"
+        with_header = {
+            "rows": F.expr(f"IF({opens_master}, concat(array(header), rows), rows)"),
+            "first_row": F.expr(f"IF({opens_master}, 0, first_row)"),
+        }
+        return numbered_rows(pieces.withColumns(with_header), *self.names)
 
 
 class MergedMasters(CsvMasters):
@@ -150,14 +151,11 @@ class MergedMasters(CsvMasters):
         lines = stack([masters.rows, header_lines]).withColumns(marks)
         with using_settings(lines.sparkSession, USE_ALL_CORES):
             lines = checkpointed(lines.repartitionByRange(*order).sortWithinPartitions(*order))
-        write_ragged_csv(lines, self.folder.path("masters", version))
-
-        line_bytes = F.octet_length(csv_text.format_record(F.col("cells"))) + 1
-        self.folder.write("rows", version, lines.drop(FOLDER).withColumn("line_bytes", line_bytes))
-        written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version]).groupBy(*MASTER).agg(
-            F.sum("line_bytes").alias("size_bytes"), F.collect_set("_metadata.file_name").alias("row_files")
+        concurrently(
+            lines.sparkSession,
+            lambda: write_ragged_csv(lines, self.folder.path("masters", version)),
+            lambda: self._keep_rows(version, lines, masters.headers),
         )
-        self._register(version, masters.headers.drop("size_bytes").join(written, list(MASTER)))
 
     def open(self, wanted: DataFrame | None = None) -> Masters:
         """Return the current state of the ``wanted`` masters that have been published, by default of all.
@@ -176,6 +174,10 @@ class MergedMasters(CsvMasters):
         current = rows.where("NOT is_header").withColumnRenamed("version", "held_in").join(entries, [*MASTER, "held_in"], "left_semi")
         return Masters(entries.drop(FOLDER, "held_in", "row_files"), current.drop("held_in", "is_header"))
 
-
-def _master_syntax() -> Column:
-    return csv_text.csv_syntax(F.lit(COMMA), F.lit(DOUBLE_QUOTE))
+    def _keep_rows(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
+        measured = lines.selectExpr(f"* EXCEPT ({FOLDER})", f"octet_length({format_record('cells')}) + 1 AS line_bytes")
+        self.folder.write("rows", version, measured)
+        written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version]).groupBy(*MASTER).agg(
+            F.expr("sum(line_bytes) AS size_bytes"), F.expr("collect_set(_metadata.file_name) AS row_files")
+        )
+        self._register(version, headers.drop("size_bytes").join(written, list(MASTER)))

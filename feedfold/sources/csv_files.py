@@ -9,16 +9,18 @@ A *table* is one file, or a folder of part files in name order that each start w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedfold.feeds import COMMA, DOUBLE_QUOTE
 from feedfold.functions import csv_text
-from feedfold.functions.text import natural_order, without_prefix
+from feedfold.functions.csv_text import Dialect
+from feedfold.functions.sql import Sql, literal
+from feedfold.functions.text import natural_order
 from feedfold.functions.values import common_type, value_class
-from feedfold.operators.frames import computed_once, no_rows, partition_count
+from feedfold.operators.frames import broadcast_if_small, computed_once, no_rows, partition_count
 from feedfold.sources import filesystem
 from feedfold.workspace import checkpointed
 
@@ -32,34 +34,37 @@ class MalformedCsvError(ValueError):
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A well-formed table. ``rows`` has the ``line_no`` of each row, from 1, and its text ``cells``."""
+    """A well-formed table. ``rows`` has the ``line_no`` of each row, from 1, and its ``fields``."""
 
     columns: list[str]
     rows: DataFrame
     size_bytes: int = 0
 
-    def inferred_types(self) -> list[str]:
-        """Name the narrowest type of each column that holds all its values, text if it has none."""
-        classes = [F.bit_or(value_class(F.get("cells", index))) for index in range(len(self.columns))]
-        return [name or "string" for name in self.rows.agg(F.array(*map(common_type, classes))).first()[0]]
+    def values(self, name: str) -> Sql:
+        """Return a column's texts, null where they are missing. A column that the table lacks is all null."""
+        return csv_text.cell_at("fields", self.columns.index(name)) if name in self.columns else "string(NULL)"
 
     def to_frame(self, infer_types: bool = False) -> DataFrame:
         """Return ``line_no`` and the named columns, ready for :func:`feedfold.operators.upsert.upsert`."""
-        types = self.inferred_types() if infer_types else ["string"] * len(self.columns)
-        named = [F.get("cells", index).cast(types[index]).alias(name) for index, name in enumerate(self.columns)]
-        return self.rows.select("line_no", *named)
+        cells = [self.values(name) for name in self.columns]
+        if infer_types:
+            cells = [f"CAST({cell} AS {type_name})" for cell, type_name in zip(cells, inferred_types(self.rows, cells))]
+        return self.rows.selectExpr("line_no", *cells).toDF("line_no", *self.columns)
 
 
-def read_csv(spark: SparkSession, path: str, delimiter: str = COMMA, quote: str = DOUBLE_QUOTE) -> CsvTable:
+def inferred_types(rows: DataFrame, cells: Sequence[Sql]) -> list[str]:
+    """Name for each text column the narrowest type that holds all its values, ``string`` if it has none."""
+    types = rows.selectExpr(*[common_type(f"bit_or({value_class(cell)})") for cell in cells]).first()
+    return [name or "string" for name in types]
+
+
+def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvTable:
     """Read and check the table at ``path``. Raises :class:`MalformedCsvError` if any part of it is broken."""
-    syntax = csv_text.csv_syntax(F.lit(delimiter), F.lit(quote))
-    pieces = read_pieces(spark, [path], syntax, table=F.lit(""))
-    names = csv_text.column_names(csv_text.split_fields(F.col("header"), syntax))
-    widths = F.transform("records", lambda record: csv_text.count_fields(record, syntax))
-    shape = pieces.withColumns({"names": names, "width": F.array_max(widths)}).selectExpr(
+    pieces = read_pieces(spark, [path], dialect, table=literal(""))
+    shape = pieces.withColumn("names", F.expr(csv_text.column_names("header"))).selectExpr(
         "min(names) AS names",
         "min(names) != max(names) AS headers_differ",
-        "max(width) > size(min(names)) AS has_long_row",
+        f"max({csv_text.widest('rows')}) > size(min(names)) AS has_long_row",
         "bool_or(has_open_quote) AS has_open_quote",
         "bool_and(is_utf8) AS is_utf8",
         "sum(size_bytes) AS size_bytes",
@@ -74,33 +79,33 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = COMMA, quote: str
     for fault, applies in faults.items():
         if applies:
             raise MalformedCsvError(f"{path} {fault}")
-    split = computed_once(numbered_records(pieces), fields=csv_text.split_fields(F.col("record"), syntax))
-    cells = F.transform(F.array_repeat(F.lit(0), len(shape.names)), lambda _, index: csv_text.cell_at(F.col("fields"), index))
-    return CsvTable(shape.names, split.select(F.col("row_no").alias("line_no"), cells.alias("cells")), shape.size_bytes)
+    return CsvTable(shape.names, numbered_rows(pieces).toDF("line_no", "fields"), shape.size_bytes)
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, key: str) -> CsvTable:
     """Read a master. An absent one has no rows and just the key column; a broken one never passes as empty."""
     if filesystem.exists(spark, path):
         return read_csv(spark, path)
-    return CsvTable([key], no_rows(spark, "line_no bigint, cells array<string>"))
+    return CsvTable([key], no_rows(spark, "line_no bigint, fields array<string>"))
 
 
 def read_pieces(
     spark: SparkSession,
     paths: list[str],
-    syntax: Column,
-    table: Column,
+    dialect: Dialect,
+    table: Sql,
+    split_fields: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
     """Read all files under ``paths`` as one row per piece.
 
-    ``records`` are the piece's rows and ``first_row`` is the number of the first within its ``table``.
+    ``rows`` are the piece's rows and ``first_row`` is the number of the first within its ``table``.
     ``header`` and ``size_bytes`` are set on the first piece of each file only. ``has_open_quote`` and
     ``is_utf8`` report faults.
 
     :param table: says from the column ``file_path`` which table a file belongs to.
+    :param split_fields: give the header and the rows as arrays of fields rather than as their raw text.
     """
     file_facts = ["_metadata.file_path", "_metadata.file_size"]
     is_large = F.col("_metadata.file_size") > whole_file_bytes
@@ -109,17 +114,22 @@ def read_pieces(
         return filesystem.load(spark, spark.read.format("text").options(recursiveFileLookup=True, **options), paths)
 
     files = scan(wholetext="true")
-    texts = files.where(~is_large).select(
-        *file_facts, F.lit(0).alias("piece_no"), without_prefix(F.col("value"), csv_text.BYTE_ORDER_MARK).alias("text")
-    )
+    texts = files.where(~is_large).selectExpr(*file_facts, "0 AS piece_no", f"{csv_text.without_byte_order_mark('value')} AS text")
     if partition_count(files.where(is_large)):
         lines = scan(lineSep="\n").where(is_large).select(
             *file_facts, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"), "value"
         )
-        texts = texts.unionByName(_recut(_chunks(lines, chunk_lines), syntax))
-
-    split = computed_once(texts, records=csv_text.split_records(F.col("text"), syntax), is_utf8=F.is_valid_utf8("text"))
-    pieces = checkpointed(split.where("size(records) > 0").drop("text").withColumn("table", table))
+        texts = texts.unionByName(_recut(_chunks(lines, chunk_lines), dialect))
+
+    pieces = checkpointed(
+        computed_once(texts, records=dialect.split_records("text")).where("size(records) > 0").selectExpr(
+            "* EXCEPT (text, records)",
+            f"{table} AS table",
+            "is_valid_utf8(text) AS is_utf8",
+            f"{csv_text.ends_in_open_quote('records')} AS has_open_quote",
+            f"{dialect.split_fields('records') if split_fields else 'records'} AS records",
+        )
+    )
     opens_file = F.col("piece_no") == F.min("piece_no").over(Window.partitionBy("table", "file_path"))
     earlier = Window.partitionBy("table").orderBy(natural_order(F.col("file_path")), "file_path", "piece_no")
     row_count = F.col("record_count") - F.col("opens_file").cast("int")
@@ -130,21 +140,21 @@ def read_pieces(
         .withColumn("opens_file", opens_file)
         .select("file_path", "piece_no", "opens_file", (F.sum(row_count).over(earlier) - row_count + 1).alias("first_row"))
     )
-    return pieces.join(places, ["file_path", "piece_no"]).select(
+    return pieces.join(broadcast_if_small(places), ["file_path", "piece_no"]).selectExpr(
         "table",
         "first_row",
         "is_utf8",
-        F.expr("IF(opens_file, records[0], NULL) AS header"),
-        F.expr("IF(opens_file, file_size, NULL) AS size_bytes"),
-        F.expr("IF(opens_file, slice(records, 2, size(records)), records) AS records"),
-        csv_text.ends_in_open_quote(F.col("records")).alias("has_open_quote"),
+        "has_open_quote",
+        "IF(opens_file, records[0], NULL) AS header",
+        "IF(opens_file, file_size, NULL) AS size_bytes",
+        "IF(opens_file, slice(records, 2, size(records)), records) AS rows",
     )
 
 
-def numbered_records(pieces: DataFrame, *kept: str) -> DataFrame:
-    """Give one row per record of the pieces, with its ``row_no`` and the ``kept`` columns."""
-    records = pieces.select(*kept, "first_row", F.posexplode("records").alias("offset", "record"))
-    return records.select(*kept, F.expr("first_row + offset AS row_no"), "record")
+def numbered_rows(pieces: DataFrame, *kept: str) -> DataFrame:
+    """Give the ``kept`` columns, the ``row_no`` and the ``fields`` of every row of the pieces."""
+    rows = pieces.selectExpr(*kept, "first_row", "posexplode(rows) AS (place, fields)")
+    return rows.selectExpr(*kept, "first_row + place AS row_no", "fields")
 
 
 def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -155,26 +165,27 @@ def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     return lines.groupBy("file_path", "file_size", "file_block_start", run).agg(text)
 
 
-def _recut(chunks: DataFrame, syntax: Column) -> DataFrame:
+def _recut(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Move the rest of every record that crosses a chunk boundary to the chunk in which it begins.
 
     Each chunk is read both ways, as if it began outside and inside quotes. It then either fixes the state at
     its end, keeps the state or flips it. Following these few bits along the file tells how each chunk begins.
     """
-    text, chunk = F.col("text"), ["file_path", "file_block_start", "run"]
-    resumed = computed_once(chunks, resumed=csv_text.split_records(F.concat(csv_text.syntax_part(syntax, "quote"), text), syntax))
-    both_ways = {
-        "open_from_outside": csv_text.ends_in_open_quote(csv_text.split_records(text, syntax)),
-        "open_from_inside": csv_text.ends_in_open_quote(F.col("resumed")),
-        "rest_length": F.length(F.get("resumed", 0)) - 1,
-    }
-    chunks = checkpointed(resumed.withColumns(both_ways).drop("resumed"))
+    chunk = ["file_path", "file_block_start", "run"]
+    chunks = checkpointed(
+        computed_once(chunks, resumed=dialect.split_records(f"{literal(dialect.quote)} || text")).selectExpr(
+            "* EXCEPT (resumed)",
+            f"{csv_text.ends_in_open_quote(dialect.split_records('text'))} AS open_from_outside",
+            f"{csv_text.ends_in_open_quote('resumed')} AS open_from_inside",
+            "length(resumed[0]) - 1 AS rest_length",
+        )
+    )
 
     along = Window.partitionBy("file_path").orderBy("file_block_start", "run")
     is_flipped = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(along) % 2 == 1
     last_fixed = F.last(F.expr("IF(open_from_outside = open_from_inside, open_from_inside != is_flipped, NULL)"), True)
     states = (
-        chunks.withColumn("is_all_rest", F.col("rest_length") >= F.length(text))
+        chunks.withColumn("is_all_rest", F.col("rest_length") >= F.length("text"))
         .drop("text")
         .withColumns({"piece_no": F.row_number().over(along), "is_flipped": is_flipped})
         .withColumn("ends_open", F.coalesce(last_fixed.over(along), F.lit(False)) != F.col("is_flipped"))
@@ -183,7 +194,7 @@ def _recut(chunks: DataFrame, syntax: Column) -> DataFrame:
         .withColumn("ending", F.max(F.struct("piece_no", "ends_open", "owner")).over(Window.partitionBy("file_path")))
         .select(*chunk, "piece_no", "starts_open", "ending", F.lag("owner").over(along).alias("rest_owner"))
     )
-    placed = chunks.join(checkpointed(states), chunk)
+    placed = chunks.join(broadcast_if_small(states), chunk)
     # Behind a quote that never closes the rest of the file would be one record. It is not gathered: the file
     # is malformed, and the piece in which that quote opens still shows it.
     rests = (
@@ -193,6 +204,6 @@ def _recut(chunks: DataFrame, syntax: Column) -> DataFrame:
         .withColumnRenamed("rest_owner", "piece_no")
     )
     own_text = F.expr("IF(starts_open, substr(text, rest_length + 1), text)")
-    return placed.join(rests, ["file_path", "piece_no"], "left").select(
+    return placed.join(broadcast_if_small(rests), ["file_path", "piece_no"], "left").select(
         "file_path", "file_size", "piece_no", F.concat_ws("", own_text, "rest").alias("text")
     )

@@ -6,12 +6,15 @@ number of files is read without a shuffle, and a broken file cannot affect anoth
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.feeds import COMMA, DOUBLE_QUOTE, OBJECT, FeedRegistry
+from feedfold.feeds import OBJECT, FeedRegistry
 from feedfold.functions import csv_text
-from feedfold.functions.text import without_prefix
+from feedfold.functions.csv_text import Dialect, cell_at
+from feedfold.functions.sql import Sql, literal
 from feedfold.functions.values import is_number, key_identity, key_kind
 from feedfold.operators.frames import computed_once
 
@@ -19,48 +22,51 @@ from feedfold.operators.frames import computed_once
 def csv_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Keep the uploads and the stored masters, and say how each is read.
 
-    Adds ``is_upload``, ``size_bytes`` and the columns of :meth:`FeedRegistry.route`. A master has its own key
-    as ``master_key``, the key column of its first feed, and always comma and double quote.
+    Adds ``is_upload`` and the columns of :meth:`FeedRegistry.route`. A master has its own key as
+    ``master_key``, the key column of its first feed, and always the default dialect.
     """
-    layout, key = registry.layout, F.col("object_key")
-    is_upload = layout.is_upload()
+    layout = registry.layout
     of_master = {
-        "master_key": key,
-        "primary_key": registry.key_of_master(key),
-        "field_delimiter": F.lit(COMMA),
-        "text_qualifier": F.lit(DOUBLE_QUOTE),
+        "master_key": "object_key",
+        "primary_key": registry.key_of_master("object_key"),
+        "field_delimiter": literal(Dialect.delimiter),
+        "text_qualifier": literal(Dialect.quote),
     }
-    reading = {name: F.when(is_upload, F.col(name)).otherwise(value) for name, value in of_master.items()}
-    routed = registry.route(objects.where(is_upload | layout.is_master()))
-    return routed.withColumns({**reading, "is_upload": is_upload, "size_bytes": size_bytes()})
+    files = with_sizes(objects).withColumn("is_upload", layout.is_upload()).where(F.col("is_upload") | layout.is_master())
+    return registry.route(files).withColumns({name: F.expr(f"IF(is_upload, {name}, {value})") for name, value in of_master.items()})
 
 
-def size_bytes() -> Column:
-    """Return the size of the row's object."""
-    return F.octet_length("file_text").cast("bigint")
+def with_sizes(objects: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` from the text, unless the objects come from a listing that has it."""
+    if "size_bytes" in objects.columns:
+        return objects
+    return objects.selectExpr("*", "CAST(octet_length(file_text) AS BIGINT) AS size_bytes")
 
 
 def parse_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Replace the text of each of the :func:`csv_objects` by its structure.
 
-    Adds ``columns`` (null without a header), ``records`` (the unsplit rows), ``row_count``, ``syntax``,
-    ``has_open_quote``, ``is_utf8`` and ``is_malformed``. A file is malformed if it has no header, a quote that
-    never closes, a row with more fields than the header, or bytes that are not UTF-8.
+    Adds ``columns`` (null without a header), ``rows`` (each an array of fields), ``row_count``,
+    ``has_open_quote`` and ``is_malformed``. A file is malformed if it has no header, a quote that never
+    closes, or a row with more fields than the header.
     """
-    syntax, everything, columns = F.col("syntax"), F.col("_everything"), F.col("columns")
-    text = without_prefix(F.col("file_text"), csv_text.BYTE_ORDER_MARK)
+
+    def in_own_dialect(split: Callable[[Dialect, Sql], Sql], source: Sql) -> Sql:
+        cases = [f"WHEN {literal(each.delimiter + each.quote)} THEN {split(each, source)}" for each in registry.dialects()]
+        return f"CASE field_delimiter || text_qualifier {' '.join(cases)} END"
+
     files = csv_objects(objects, registry)
-    files = computed_once(files, syntax=csv_text.csv_syntax(F.col("field_delimiter"), F.col("text_qualifier")))
-    files = computed_once(files, _everything=csv_text.split_records(text, syntax), is_utf8=F.is_valid_utf8("file_text"))
+    files = computed_once(files, _records=in_own_dialect(Dialect.split_records, csv_text.without_byte_order_mark("file_text")))
     files = computed_once(
-        files.drop("file_text"),
-        columns=csv_text.column_names(csv_text.split_fields(F.get(everything, 0), syntax)),
-        records=F.slice(everything, 2, F.size(everything)),
-        has_open_quote=csv_text.ends_in_open_quote(everything),
-    ).drop("_everything")
-    has_long_row = F.exists("records", lambda record: csv_text.count_fields(record, syntax) > F.size(columns))
-    is_malformed = F.expr("columns IS NULL OR has_open_quote OR NOT is_utf8") | has_long_row
-    return computed_once(files, is_malformed=is_malformed, row_count=F.size("records").cast("bigint"))
+        files, _table=in_own_dialect(Dialect.split_fields, "_records"), has_open_quote=csv_text.ends_in_open_quote("_records")
+    )
+    files = computed_once(
+        files,
+        columns=csv_text.column_names("get(_table, 0)"),
+        is_malformed=f"size(_table) = 0 OR has_open_quote OR {csv_text.widest('_table')} > size(get(_table, 0))",
+        row_count="greatest(size(_table) - 1, 0L)",
+    )
+    return files.selectExpr("* EXCEPT (file_text, _records, _table)", "slice(_table, 2, size(_table)) AS rows")
 
 
 def well_formed(files: DataFrame) -> DataFrame:
@@ -70,37 +76,26 @@ def well_formed(files: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """Give one row per record of parsed files: the names at ``row_no`` 0, then each row's values."""
-    header_first = F.concat(F.array(F.lit("")), "records")
-    records = files.select(*OBJECT, "columns", "syntax", F.posexplode(header_first).alias("row_no", "record"))
-    split = computed_once(records, fields=csv_text.split_fields(F.col("record"), F.col("syntax")))
-    values = F.transform("columns", lambda _, index: csv_text.cell_at(F.col("fields"), index))
-    cells = F.when(F.col("row_no") == 0, F.col("columns")).otherwise(values)
-    return split.select(*OBJECT, F.col("row_no").cast("bigint"), cells.alias("cells"))
+    values = f"transform(rows, fields -> transform(columns, (_, index) -> {cell_at('fields', 'index')}))"
+    records = files.selectExpr(*OBJECT, f"posexplode(concat(array(columns), {values})) AS (place, cells)")
+    return records.selectExpr(*OBJECT, "bigint(place) AS row_no", "cells")
 
 
 def file_columns(files: DataFrame) -> DataFrame:
     """Give one row per column of parsed files: ``column_no`` from 1, ``column_name`` and its ``values``."""
-
-    def column_entry(name: Column, index: Column) -> Column:
-        values = F.array_compact(F.transform("_table", lambda fields: csv_text.cell_at(fields, index)))
-        return F.struct((index + 1).alias("column_no"), name.alias("column_name"), values.alias("values"))
-
-    table = F.transform("records", lambda record: csv_text.split_fields(record, F.col("syntax")))
-    turned = computed_once(files, _table=table).select("*", F.inline(F.transform("columns", column_entry)))
-    return turned.drop("_table", "records", "columns", "syntax")
+    values = f"array_compact(transform(rows, fields -> {cell_at('fields', 'index')}))"
+    entries = f"transform(columns, (name, index) -> struct(index + 1 AS column_no, name AS column_name, {values} AS values))"
+    return files.selectExpr("* EXCEPT (rows, columns)", f"inline({entries})")
 
 
 def with_keys(files: DataFrame) -> DataFrame:
     """Add what a merge needs to know about the ``primary_key`` column of parsed files.
 
     ``key_index`` is null if there is no such column. ``key_kind`` is numeric, textual or, without values,
-    null. ``keys`` holds what each row's key is compared by.
+    null. ``keys`` holds what each row's key is compared by, and is null if the file cannot be merged.
     """
-    indexed = computed_once(files, key_index=csv_text.index_of(F.col("columns"), F.col("primary_key")))
-    records = F.expr("IF(key_index IS NULL OR is_malformed, NULL, records)")
-    fields = F.transform(records, lambda record: csv_text.split_fields(record, F.col("syntax")))
-    texts = computed_once(indexed, _texts=F.transform(fields, lambda row: csv_text.cell_at(row, F.col("key_index"))))
-    judged = computed_once(texts, _all_numbers=F.array_min(F.transform("_texts", is_number)))
-    kinds = computed_once(judged, key_kind=key_kind(F.col("_all_numbers")))
-    keys = F.transform("_texts", lambda text: key_identity(text, F.col("key_kind")))
-    return computed_once(kinds, keys=keys).drop("_texts", "_all_numbers")
+    files = computed_once(files, key_index=csv_text.index_of("columns", "primary_key"))
+    mergeable_rows = "IF(key_index IS NULL OR is_malformed, NULL, rows)"
+    files = computed_once(files, _texts=f"transform({mergeable_rows}, fields -> {cell_at('fields', 'key_index')})")
+    files = computed_once(files, key_kind=key_kind(f"array_min(transform(_texts, text -> {is_number('text')}))"))
+    return computed_once(files, keys=f"transform(_texts, text -> {key_identity('text', 'key_kind')})").drop("_texts")

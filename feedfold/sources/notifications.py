@@ -9,6 +9,8 @@ from feedfold.operators.frames import computed_once
 
 VALID = "valid"
 
+_BUCKET_PATH = ".s3.bucket.name"
+_KEY_PATH = ".s3.object.key"
 _EVENT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
@@ -20,44 +22,42 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
 
     ``bucket_name`` and ``object_key`` are taken verbatim and are null unless the body is valid.
     ``event_name``, ``event_time``, ``object_size`` and ``sequencer`` are null where they are absent or of the
-    wrong type. ``records`` holds all records, as variants.
+    wrong type. ``records`` holds all records, as variants, and ``record_count`` is their number.
 
     Bodies are parsed as variants because a fixed schema would turn numbers into strings and let a misshapen
     later record spoil the first. The session is switched to accept repeated JSON names; the last one counts.
     """
     notifications.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, records, record = F.col("body"), F.col("records"), F.col("_record")
-
-    # The parser stops after the first value. A mark behind the body shows whether that was all of it.
-    mark = F.xxhash64(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    is_json = F.try_variant_get("_wrapped", "$[1]", "bigint").eqNullSafe(mark)
-    parsed = computed_once(
+    # The parser stops after the first value. A mark behind the body shows whether that value was all of it.
+    wrapped = F.expr("try_parse_json('[' || body || ',' || xxhash64(body) || ']')")
+    is_json = "try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64(body)"
+    records, first = "$[0].Records", "$[0].Records[0]"
+    names = {"_bucket": _BUCKET_PATH, "_key": _KEY_PATH}
+    named = computed_once(
         computed_once(notifications, _wrapped=wrapped),
-        _is_json=is_json,
-        records=F.try_variant_get("_wrapped", "$[0].Records", "array<variant>"),
-    ).withColumn("_record", F.when(F.col("_is_json"), F.get(records, 0)))
-    named = computed_once(parsed, _bucket=record_bucket(record), _key=record_key(record))
-
-    is_valid = F.expr("_bucket IS NOT NULL AND _key IS NOT NULL")
-    verdict = (
-        F.when(is_valid, VALID)
-        .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "blank")
-        .when(~F.col("_is_json"), "not_json")
-        .when(F.array_size(records) > 0, "no_object")
-        .otherwise("no_records")
+        _is_json=F.expr(is_json),
+        **{name: F.expr(_typed_value("_wrapped", first + path)) for name, path in names.items()},
+    )
+    is_valid = "_is_json AND _bucket IS NOT NULL AND _key IS NOT NULL"
+    # Asking for booleans counts the records without copying them.
+    record_count = f"array_size(try_variant_get(_wrapped, '{records}', 'array<boolean>'))"
+    time_text = f"regexp_extract(try_variant_get(_wrapped, '{first}.eventTime', 'string'), r'{_EVENT_TIME}', 0)"
+    return named.selectExpr(
+        "* EXCEPT (_wrapped, _is_json, _bucket, _key)",
+        rf"""CASE WHEN {is_valid} THEN '{VALID}'
+                  WHEN body IS NULL OR body NOT RLIKE r'[^ \t\r\n]' THEN 'blank'
+                  WHEN _is_json IS NOT TRUE THEN 'not_json'
+                  WHEN {record_count} > 0 THEN 'no_object'
+                  ELSE 'no_records' END AS verdict""",
+        f"IF({is_valid}, _bucket, NULL) AS bucket_name",
+        f"IF({is_valid}, _key, NULL) AS object_key",
+        _typed_value("_wrapped", f"{first}.eventName") + " AS event_name",
+        f"try_cast({time_text} AS TIMESTAMP) AS event_time",
+        _typed_value("_wrapped", f"{first}.s3.object.size", "BIGINT") + " AS object_size",
+        _typed_value("_wrapped", f"{first}.s3.object.sequencer") + " AS sequencer",
+        f"try_variant_get(_wrapped, '{records}', 'array<variant>') AS records",
+        f"{record_count} AS record_count",
     )
-    time_text = F.try_variant_get(record, "$.eventTime", "string")
-    fields = {
-        "verdict": verdict,
-        "bucket_name": F.when(is_valid, F.col("_bucket")),
-        "object_key": F.when(is_valid, F.col("_key")),
-        "event_name": _strictly(record, "$.eventName", "STRING"),
-        "event_time": F.when(time_text.rlike(_EVENT_TIME), time_text.try_cast("timestamp")),
-        "object_size": _strictly(record, "$.s3.object.size", "BIGINT"),
-        "sequencer": _strictly(record, "$.s3.object.sequencer", "STRING"),
-    }
-    return named.withColumns(fields).drop("_wrapped", "_is_json", "_record", "_bucket", "_key")
 
 
 def object_events(notifications: DataFrame) -> DataFrame:
@@ -70,17 +70,14 @@ def is_creation() -> Column:
     return F.col("event_name").startswith("ObjectCreated:")
 
 
-def record_bucket(record: Column) -> Column:
-    """Return the bucket that a record names, or null."""
-    return _strictly(record, "$.s3.bucket.name", "STRING")
-
-
-def record_key(record: Column) -> Column:
-    """Return the object key that a record names, or null."""
-    return _strictly(record, "$.s3.object.key", "STRING")
+def named_objects(events: DataFrame) -> DataFrame:
+    """Give the ``bucket_name`` and ``key`` of every record of the events, with its ``place`` from 0."""
+    return events.selectExpr("posexplode(records) AS (place, record)").selectExpr(
+        "place", _typed_value("record", f"${_BUCKET_PATH}") + " AS bucket_name", _typed_value("record", f"${_KEY_PATH}") + " AS key"
+    )
 
 
-def _strictly(record: Column, path: str, type_name: str) -> Column:
-    """Return the value at ``path`` only if it has the type already, without converting it."""
-    has_type = F.schema_of_variant(F.try_variant_get(record, path, "variant")) == type_name
-    return F.when(has_type, F.try_variant_get(record, path, type_name))
+def _typed_value(variant: str, path: str, type_name: str = "STRING") -> str:
+    """Return SQL for the value at ``path`` if it has the type already, and for null otherwise."""
+    found_type = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
+    return f"IF({found_type} = '{type_name}', try_variant_get({variant}, '{path}', '{type_name}'), NULL)"

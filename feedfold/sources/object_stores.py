@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import Protocol
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,11 +14,9 @@ from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT
 from feedfold.operators.frames import stack
-from feedfold.sources.csv_objects import size_bytes
+from feedfold.sources.csv_objects import with_sizes
 from feedfold.workspace import checkpointed
 
-LISTING_SCHEMA = "bucket_name string, object_key string, modified_at timestamp, size_bytes bigint"
-
 
 class ObjectStore(Protocol):
     """What the jobs need of a store. ``wanted`` has a ``bucket_name`` and an ``object_key`` per row."""
@@ -45,7 +45,7 @@ class TableStore:
         self.objects = objects
 
     def listing(self) -> DataFrame:
-        return self.objects.select(*OBJECT, "modified_at", size_bytes().alias("size_bytes"))
+        return with_sizes(self.objects).select(*OBJECT, "modified_at", "size_bytes")
 
     def existing(self, wanted: DataFrame) -> DataFrame:
         return self.fetch(wanted).select(*OBJECT)
@@ -58,13 +58,13 @@ class FolderStore:
     """Objects as the files ``<root>/<bucket_name>/<object_key>``, listed and read by the executors.
 
     Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which are
-    legitimate objects. So this store uses Arrow's file systems, and ``root`` is an absolute path or a URI
+    legitimate objects. So this store uses Arrow's file systems, and ``root`` is a path or a URI
     that they know (``s3://``, ``gs://``, ``hdfs://``).
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
 
     def listing(self) -> DataFrame:
         """Walk the folders level by level, with one job per level."""
@@ -98,7 +98,9 @@ class FolderStore:
         return self._visit(wanted, read_content=False).select(*OBJECT)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self._visit(wanted, read_content=True).select(*OBJECT, F.col("content").cast("string").alias("file_text"))
+        """Read the files. One that is not UTF-8 has no text, so that it counts as malformed."""
+        text = "coalesce(try_validate_utf8(string(content)), '') AS file_text"
+        return self._visit(wanted, read_content=True).selectExpr(*OBJECT, text)
 
     def _visit(self, wanted: DataFrame, read_content: bool) -> DataFrame:
         root = self.root

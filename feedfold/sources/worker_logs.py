@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.functions.sql import literal
 from feedfold.functions.text import without_prefix
 from feedfold.functions.values import integer_or_null
 from feedfold.operators.ordered import last_before, with_running
@@ -39,7 +40,7 @@ def merge_attempts(logs: DataFrame, *statistics: str) -> DataFrame:
     )
     parts = {"opening": (text.rlike(OPENING_PATTERN), opening), "result": (text.startswith(RESULT_PREFIX), result)}
     if statistics:
-        parts["statistics"] = (text.startswith(STATISTICS_PREFIX), F.struct(*[_statistic(text, name) for name in statistics]))
+        parts["statistics"] = (text.startswith(STATISTICS_PREFIX), F.struct(*[_statistic(name) for name in statistics]))
 
     is_wanted = F.greatest(*[condition for condition, _ in parts.values()])
     entries = logs.where(is_wanted).select(
@@ -56,6 +57,8 @@ def merge_attempts(logs: DataFrame, *statistics: str) -> DataFrame:
     )
 
 
-def _statistic(text: Column, name: str) -> Column:
-    value = F.rtrim(F.get(F.regexp_extract_all(text, F.lit(f"(?dm)^{name}: (.*)")), 0))
-    return (integer_or_null(value) if name in STATISTIC_COUNTS else value).alias(name)
+def _statistic(name: str) -> Column:
+    label = f"\n{name}: "
+    line = f"regexp_substr(chr(10) || entry_text, {literal(f'(?d){label}.*')})"
+    value = f"rtrim(substr({line}, {len(label) + 1}))"
+    return F.expr(f"{integer_or_null(value) if name in STATISTIC_COUNTS else value} AS {name}")
