@@ -2,7 +2,7 @@
 
 Merging such an upload erases the old column for its keys and adds a second one for good. A column that the
 upload adds is compared with those that it omits, on four kinds of evidence. Each kind describes a column as a
-distribution over *traits*, and two columns agree by the share that their distributions have in common.
+set of weighted *traits*, and two columns agree as far as the traits of one are found in the other.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
 from feedfold.functions.text import ascii_lower, text_shape
-from feedfold.operators.frames import computed_once
+from feedfold.operators.frames import aggregated, computed_once
 from feedfold.sources.csv_objects import file_columns, parse_objects, well_formed
 from feedfold.workspace import stored
 
@@ -29,24 +29,23 @@ def suggest_renames(objects: DataFrame, registry: FeedRegistry, min_score: float
     """
     parsed = well_formed(parse_objects(objects, registry))
     files = stored(parsed.select(*OBJECT, "master_key", "is_upload", "columns", "rows"), "parsed-files")
-    masters = files.where("NOT is_upload")
-    drifted = (
-        files.where("is_upload")
-        .join(masters.select(*MASTER, F.col("columns").alias("held")), list(MASTER))
-        .withColumns({"added": F.array_except("columns", "held"), "omitted": F.array_except("held", "columns")})
-        .where("size(added) > 0 AND size(omitted) > 0")
+    uploads, masters = files.where("is_upload"), files.where("NOT is_upload")
+    compared = uploads.join(masters.selectExpr(*MASTER, "columns AS held"), list(MASTER)).selectExpr(
+        *OBJECT, "master_key", "array_except(columns, held) AS added", "array_except(held, columns) AS omitted"
     )
-    missed = drifted.select(*MASTER, F.explode("omitted").alias("name")).groupBy(*MASTER).agg(F.collect_set("name").alias("missed"))
-    new = _traits(file_columns(drifted).where("array_contains(added, column_name)"), "object_key", "omitted")
-    old = _traits(file_columns(masters.join(missed, list(MASTER))).where("array_contains(missed, column_name)"))
+    drifted = stored(compared.where("size(added) > 0 AND size(omitted) > 0"), "drifted-headers")
+    missed = aggregated(drifted.selectExpr(*MASTER, "explode(omitted) AS name"), MASTER, missed="collect_set(name)")
+    added = file_columns(uploads.join(drifted, [*OBJECT, "master_key"])).where("array_contains(added, column_name)")
+    omitted = file_columns(masters.join(missed, list(MASTER))).where("array_contains(missed, column_name)")
 
-    shared = new.withColumnRenamed("column_name", "upload_column").join(
-        old.withColumnsRenamed({"column_name": "master_column", "share": "master_share"}), [*MASTER, "kind", "trait"]
-    )
-    in_common = F.least("share", "master_share")
-    pairs = shared.where("array_contains(omitted, master_column)").groupBy(*OBJECT, "master_key", "upload_column", "master_column").agg(
-        *[F.round(F.sum(F.when(F.col("kind") == kind, in_common).otherwise(0.0)), 6).alias(kind) for kind in WEIGHTS]
-    )
+    new = _traits(added, "object_key", "omitted").withColumnRenamed("column_name", "upload_column")
+    old = _traits(omitted).withColumnsRenamed({"column_name": "master_column", "share": "master_share"})
+    shared = new.join(old, [*MASTER, "kind", "trait"]).where("array_contains(omitted, master_column)")
+    agreements = {
+        kind: f"round(greatest(sum(IF(kind = '{kind}', share, 0)), sum(IF(kind = '{kind}', master_share, 0))), 6)"
+        for kind in WEIGHTS
+    }
+    pairs = aggregated(shared, [*OBJECT, "master_key", "upload_column", "master_column"], **agreements)
     scored = pairs.withColumn("score", F.round(sum(F.col(kind) * weight for kind, weight in WEIGHTS.items()), 6))
 
     def is_best_for(side: str, other: str) -> Column:

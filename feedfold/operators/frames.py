@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedfold.functions.sql import Sql
+from feedfold.functions.sql import Sql, identifier
 from feedfold.functions.text import column
 from feedfold.workspace import checkpointed
 
@@ -27,6 +27,11 @@ def computed_once(rows: DataFrame, **columns: Column | Sql) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def aggregated(rows: DataFrame, by: Sequence[str], **aggregates: Sql) -> DataFrame:
+    """Group by the columns ``by`` and compute the named SQL aggregates."""
+    return rows.groupBy(*map(identifier, by)).agg(*[F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys`` so that null matches null. The left side's key columns are kept."""
     twins = {key: f"_right_key_{index}" for index, key in enumerate(keys)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedfold.functions.clock import MICROS_PER_SECOND, micros_between, utc_date
 from feedfold.operators.frames import stack
 from feedfold.operators.merge_counts import total
-from feedfold.operators.ordered import last_before, total_before, with_running
+from feedfold.operators.ordered import last_before, total_after, total_before, with_running
 from feedfold.sources.worker_logs import COMPLETED, merge_attempts
 from feedfold.status import SUCCESS
 from feedfold.workspace import checkpointed
@@ -75,9 +75,9 @@ def volume_outliers(logs: DataFrame, factor: int = 10, min_merges: int = 5) -> D
     successes = merge_attempts(logs, *needed).where(F.col("status") == SUCCESS).dropna(subset=needed)
     merges = checkpointed(successes.select(*_ATTEMPT, "bucket_name", *needed))
     sizes = merges.groupBy(*_LOGGED_MASTER, "stg_row_count").agg(F.count("*").alias("ties"))
-    ranked = with_running(sizes, _LOGGED_MASTER, ["stg_row_count"], smaller=total_before(F.col("ties")))
-    masters = merges.groupBy(*_LOGGED_MASTER).agg(F.count("*").alias("merges")).where(F.col("merges") >= min_merges)
-    middle = ranked.join(masters, _LOGGED_MASTER).where("merges BETWEEN 2 * smaller AND 2 * (smaller + ties)")
+    ties = F.col("ties")
+    ranked = with_running(sizes, _LOGGED_MASTER, ["stg_row_count"], below=total_before(ties), above=total_after(ties))
+    middle = ranked.where(f"abs(below - above) <= ties AND below + ties + above >= {min_merges:d}")
     rows = F.col("stg_row_count").cast("decimal(20,0)")
     medians = middle.groupBy(*_LOGGED_MASTER).agg(((F.min(rows) + F.max(rows)) / 2).alias("median"))
     median = F.col("median")

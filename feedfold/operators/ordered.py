@@ -11,7 +11,7 @@ The slices are checkpointed, because range boundaries come from a sample and bot
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def total_before(value: Column) -> Running:
     return Running(value, F.sum, lambda own, _: F.sum(own), lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
+def total_after(value: Column) -> Running:
+    """The sum over the later rows, 0 if there are none."""
+    return replace(total_before(value), looks_ahead=True)
+
+
 def greatest_before(value: Column) -> Running:
     """The greatest value among the earlier rows."""
     return Running(value, F.max, lambda own, _: F.max(own), F.greatest)
@@ -84,18 +89,8 @@ def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **wan
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group ``by`` from 1 along ``order``, in the bigint column ``name``."""
-    groups = [column(group) for group in by]
-    sort_key = [*groups, *[column(place) for place in order]]
-    placed = checkpointed(
-        rows.repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    spans = placed.groupBy(*groups, _SLICE).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-    last_number = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(_SLICE))
-    offsets = spans.select(*groups, _SLICE, (last_number - F.col("_last_place")).alias("_offset"))
-    numbered = join_null_safe(placed, offsets, [*by, _SLICE]).withColumn(name, F.col("_place") + F.col("_offset"))
-    return numbered.drop(_SLICE, "_place", "_offset")
+    counted = with_running(rows, by, order, **{name: total_before(F.lit(1))})
+    return counted.withColumn(name, column(name) + 1)
 
 
 def _carried_in(sliced: DataFrame, by: Sequence[str], places: Sequence[Column], wanted: dict[str, Running]) -> DataFrame:

@@ -41,7 +41,10 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     partial = dealt.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    whole = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
+    # Grouping by a constant gives no row for no input, where a combined sketch could not be built.
+    whole = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows")
+    )
     frequent = whole.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     is_hot = F.col("count") / F.col("rows") >= share
     return frequent.where(is_hot).select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))

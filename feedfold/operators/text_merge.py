@@ -8,8 +8,8 @@ one at a time, because each outcome follows from a few facts about the files:
 * a column stands where the first successful upload that has it put it;
 * a key's row is the one with the greatest turn and row number.
 
-So statuses and headers are aggregations over one row per merge, and the data is shuffled once, by key. A
-file that is announced many times is still read once.
+So statuses and headers are aggregations over one row per merge, and the rows are matched in a single shuffle
+by key. A file that is announced many times is still read once.
 """
 
 from __future__ import annotations
@@ -19,21 +19,31 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from feedfold.feeds import MASTER, OBJECT, FeedRegistry
-from feedfold.functions import csv_text, values
-from feedfold.operators.frames import stack
+from feedfold.feeds import MASTER, OBJECT
+from feedfold.functions import values
+from feedfold.functions.csv_text import cell_at, index_of
+from feedfold.functions.sql import literal
+from feedfold.operators.frames import aggregated, stack
 from feedfold.operators.merge_counts import counts_in_turn
 from feedfold.operators.upsert import keep_last
-from feedfold.sources.csv_files import numbered_rows
-from feedfold.sources.csv_objects import parse_objects, with_keys
+from feedfold.sources.csv_pieces import numbered_rows
+from feedfold.sources.staging import FILE_FACTS
 from feedfold.status import ERROR, KEY_ERROR, SUCCESS
 from feedfold.workspace import checkpointed, stored
 
 _ON_MASTER, _ON_OBJECT = list(MASTER), list(OBJECT)
 _IS_MERGEABLE = "NOT is_malformed AND key_index IS NOT NULL"
 
+# Why a merge fails, in the order in which this is checked.
+_FAILURES = (
+    ("is_malformed", ERROR, "the upload is malformed"),
+    ("master_is_malformed", ERROR, "the master is malformed"),
+    ("key_index IS NULL", KEY_ERROR, "the upload lacks the key column"),
+    ("NOT array_contains(opening_columns, primary_key)", KEY_ERROR, "the master lacks the key column"),
+    ("key_kind != master_kind", ERROR, "one key column is numeric and the other textual"),
+)
+
 
 @dataclass(frozen=True)
 class Masters:
@@ -44,6 +54,19 @@ class Masters:
     rows: DataFrame
     """Their rows: ``cells`` in header order, ``source_turn`` (null if never uploaded) and ``source_row``."""
 
+    @classmethod
+    def staged(cls, files: DataFrame, turn_type: str) -> Masters:
+        """Return the stored masters among the staged files."""
+        masters = files.where("NOT is_upload")
+        facts = ["columns", "is_malformed", "size_bytes", "primary_key", "key_kind"]
+        rows = numbered_rows(masters.where("NOT is_malformed"), *MASTER).selectExpr(
+            *MASTER,
+            f"CAST(NULL AS {turn_type}) AS source_turn",
+            "row_no AS source_row",
+            f"transform(fields, text -> {values.value_or_null('text')}) AS cells",
+        )
+        return cls(masters.where("is_first_piece").select(*MASTER, *facts), rows)
+
     def plus(self, others: Masters) -> Masters:
         """Add masters that are not among these."""
         return Masters(stack([self.headers, others.headers]), stack([self.rows, others.rows]))
@@ -57,35 +80,11 @@ class Masters:
         return Masters(*(part.join(names, _ON_MASTER, "left_anti") for part in (self.headers, self.rows)))
 
 
-def stage_files(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
-    """Parse uploads and stored masters once, into a table that the merge reads its facts and records from."""
-    files = with_keys(parse_objects(objects, registry)).select(
-        *OBJECT, "is_upload", "master_key", "primary_key", "size_bytes", "is_malformed", "columns", "row_count",
-        "key_index", "key_kind", "keys", "rows",
-        F.array_size(F.array_distinct("keys")).cast("bigint").alias("key_count"),
-        F.lit(1).cast("bigint").alias("first_row"),
-    )
-    return stored(files, "staged-files")
-
-
-def stored_masters(files: DataFrame, turn_type: DataType | str) -> Masters:
-    """Return the masters among the staged files."""
-    masters = files.where("NOT is_upload")
-    headers = masters.where("first_row = 1").select(*MASTER, "columns", "is_malformed", "size_bytes", "primary_key", "key_kind")
-    rows = numbered_rows(masters.where("NOT is_malformed"), *MASTER).select(
-        *MASTER,
-        F.lit(None).cast(turn_type).alias("source_turn"),
-        F.col("row_no").alias("source_row"),
-        F.expr(f"transform(fields, text -> {values.value_or_null('text')}) AS cells"),
-    )
-    return Masters(headers, rows)
-
-
 class MergeRun:
     """The outcome of merging staged uploads into their masters.
 
-    Two feeds with different key columns can share a master. Its merges are then done in *stretches*, each
-    under one key column. Without such a master there is a single stretch.
+    Two feeds with different key columns can share a master. The merges of such a master are done in
+    *stretches*, each under one key column. All other masters are done together in the first stretch.
 
     :param requests: one row per merge, with ``bucket_name``, ``object_key`` and a ``turn`` of any sortable
         type that is unique per master. Requests for files that were not staged are passed over.
@@ -93,20 +92,23 @@ class MergeRun:
 
     def __init__(self, masters: Masters, files: DataFrame, requests: DataFrame) -> None:
         uploads = files.where("is_upload")
-        facts = uploads.where("first_row = 1").drop("is_upload", "keys", "rows", "first_row")
-        pending = requests.select("turn", *OBJECT).join(facts, _ON_OBJECT)
-        self._stretches: list[_Stretch] = []
-        while (stretch := _Stretch(masters, uploads, pending)).has_rival_keys():
+        merges = requests.select("turn", *OBJECT).join(uploads.where("is_first_piece").select(*FILE_FACTS), _ON_OBJECT)
+        judged = _judge(masters, merges)
+        self._stretches = [_Stretch(masters, uploads, judged.where("NOT has_rival_keys"))]
+
+        pending = judged.where("has_rival_keys").select(*merges.columns)
+        while not pending.isEmpty():
+            masters = masters.only(pending.select(*MASTER).distinct())
+            masters = Masters(checkpointed(masters.headers), checkpointed(masters.rows))
             masters, due, pending = _split_at_key_change(masters, pending)
-            self._stretches.append(_Stretch(masters, uploads, due))
+            self._stretches.append(_Stretch(masters, uploads, _judge(masters, due)))
             merged = self._stretches[-1].merged()
-            unfinished = merged.plus(masters.without(merged.headers)).only(pending.select(*MASTER).distinct())
-            masters = Masters(checkpointed(unfinished.headers), checkpointed(unfinished.rows))
-        self._stretches.append(stretch)
+            masters = merged.plus(masters.without(merged.headers))
 
     def outcomes(self) -> DataFrame:
         """Return the ``status`` of every merge and, for a failed one, the ``reason``."""
-        return stack(stretch.outcomes.select("turn", *OBJECT, "master_key", "status", "reason") for stretch in self._stretches)
+        outcomes = stack(stretch.outcomes for stretch in self._stretches)
+        return outcomes.select("turn", *OBJECT, "master_key", "status", "reason")
 
     def statistics(self) -> DataFrame:
         """Return the counts of every successful merge. A size is known only for a master that was on file."""
@@ -114,12 +116,14 @@ class MergeRun:
 
     def merged(self) -> Masters:
         """Return the final state of the masters with a successful merge. Rows also have their ``key_text``."""
-        if len(self._stretches) == 1:
-            return self._stretches[0].merged()
-        states = [(F.lit(number), stretch.merged()) for number, stretch in enumerate(self._stretches)]
-        headers = keep_last(stack(state.headers.withColumn("stretch", number) for number, state in states), MASTER, ["stretch"])
-        rows = stack(state.rows.withColumn("stretch", number) for number, state in states)
-        return Masters(headers.drop("stretch"), rows.join(headers, [*MASTER, "stretch"], "left_semi").drop("stretch"))
+        first, *later = [stretch.merged() for stretch in self._stretches]
+        if not later:
+            return first
+        headers = stack(state.headers.withColumn("stretch", F.lit(number)) for number, state in enumerate(later))
+        rows = stack(state.rows.withColumn("stretch", F.lit(number)) for number, state in enumerate(later))
+        final_headers = keep_last(headers, MASTER, ["stretch"])
+        final_rows = rows.join(final_headers, [*MASTER, "stretch"], "left_semi")
+        return first.plus(Masters(final_headers.drop("stretch"), final_rows.drop("stretch")))
 
     def merged_with_types(self) -> Masters:
         """Return :meth:`merged` with each value respelled in its column's type, given in ``column_types``.
@@ -127,45 +131,43 @@ class MergeRun:
         A column's type is the narrowest that holds every value that went into the merges, replaced ones too.
         """
         masters = self.merged()
-        cells = stack(stretch.inputs.select(*MASTER, F.posexplode("cells").alias("slot", "cell")) for stretch in self._stretches)
-        classes = cells.groupBy(*MASTER, "slot").agg(F.bit_or(F.expr(values.value_class("cell"))).alias("classes"))
-        types = classes.groupBy(*MASTER).agg(
-            F.sort_array(F.collect_list(F.struct("slot", F.expr(values.common_type("classes")).alias("name"))))["name"].alias("column_types")
-        )
-        types = checkpointed(types)
-        respelled = F.expr(f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')})")
-        rows = masters.rows.join(types, _ON_MASTER).withColumn("cells", respelled).drop("column_types")
-        one_per_column = F.transform("columns", lambda _, slot: F.get("column_types", slot))
-        return Masters(masters.headers.join(types, _ON_MASTER, "left").withColumn("column_types", one_per_column), rows)
+        inputs = stack(stretch.inputs for stretch in self._stretches)
+        cells = inputs.selectExpr(*MASTER, "posexplode(cells) AS (slot, cell)")
+        columns = aggregated(cells, [*MASTER, "slot"], classes=f"bit_or({values.value_class('cell')})")
+        by_slot = f"sort_array(collect_list(struct(slot, {values.common_type('classes')} AS name))).name"
+        typed = masters.headers.join(aggregated(columns, MASTER, types=by_slot), _ON_MASTER, "left")
+        column_types = "transform(columns, (_, slot) -> get(types, slot)) AS column_types"
+        headers = stored(typed.selectExpr("* EXCEPT (types)", column_types), "typed-headers")
+
+        respelled = f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')}) AS cells"
+        rows = masters.rows.join(headers.select(*MASTER, "column_types"), _ON_MASTER)
+        return Masters(headers, rows.selectExpr("* EXCEPT (cells, column_types)", respelled))
 
 
 class _Stretch:
-    """Merges in which every master is matched on one key column throughout."""
+    """Judged merges in which every master is matched on one key column throughout."""
 
-    def __init__(self, masters: Masters, uploads: DataFrame, due: DataFrame) -> None:
+    def __init__(self, masters: Masters, uploads: DataFrame, outcomes: DataFrame) -> None:
+        self.outcomes = outcomes
         self._masters = masters
         self._uploads = uploads
-        self.outcomes = checkpointed(_judge(masters, due))
-        self._successes = self.outcomes.where(F.col("status") == SUCCESS)
-
-    def has_rival_keys(self) -> bool:
-        """Tell whether some master is claimed under two key columns, so that these merges need splitting up."""
-        return not self.outcomes.where("has_rival_keys").isEmpty()
+        self._successes = outcomes.where(F.col("status") == SUCCESS)
 
     @cached_property
     def inputs(self) -> DataFrame:
         """All master and upload rows that take part, under the new header and with a comparable ``key``."""
-        slots = f"transform(target, name -> {csv_text.index_of('columns', 'name')}) AS slots"
-        plans = self._merged_files().join(self._targets(), _ON_MASTER).selectExpr(*OBJECT, "last_turn AS source_turn", slots)
-        pieces = self._uploads.join(plans, _ON_OBJECT)
-        rows = pieces.selectExpr(*MASTER, "source_turn", "first_row", "key_index", "slots", "posexplode(arrays_zip(rows, keys))")
-        uploaded = rows.select("*", "col.*").selectExpr(
+        slots = f"transform(target, name -> {index_of('columns', 'name')}) AS slots"
+        plans = self._merged_files().join(self._targets(), _ON_MASTER).selectExpr(*OBJECT, "last_turn", slots)
+        rows = self._uploads.join(plans, _ON_OBJECT).selectExpr(
+            *MASTER, "last_turn", "first_row", "key_index", "slots", "posexplode(arrays_zip(rows, keys)) AS (place, row)"
+        )
+        uploaded = rows.selectExpr("*", "row.rows AS fields").selectExpr(
             *MASTER,
-            "keys AS key",
-            "source_turn",
-            "first_row + pos AS source_row",
-            f"{csv_text.cell_at('rows', 'key_index')} AS key_text",
-            f"transform(slots, slot -> {csv_text.cell_at('rows', 'slot')}) AS cells",
+            "row.keys AS key",
+            "last_turn AS source_turn",
+            "first_row + place AS source_row",
+            f"{cell_at('fields', 'key_index')} AS key_text",
+            f"transform(slots, slot -> {cell_at('fields', 'slot')}) AS cells",
         )
         return stack([uploaded, self._held()])
 
@@ -182,48 +184,47 @@ class _Stretch:
             "size(opening_columns) AS opening_width",
             "row_count AS stg_row_count",
             "key_count AS stg_distinct_row_count",
-            "CAST(size(columns) AS BIGINT) AS stg_column_count",
+            "bigint(size(columns)) AS stg_column_count",
             "size_bytes AS stg_file_size",
         )
-        widenings = self._debuts().groupBy(*MASTER, F.col("debut.turn").alias("turn")).agg(F.count("name").alias("added"))
+        widenings = aggregated(self._debuts().selectExpr("*", "debut.turn"), [*MASTER, "turn"], added="count(name)")
         pieces = self._uploads.join(self._merged_files().select(*OBJECT, "first_turn"), _ON_OBJECT)
-        keys = stack([pieces.selectExpr(*MASTER, "first_turn AS turn", "explode(keys) AS key"), self._held().select(*MASTER, "key")])
+        uploaded = pieces.selectExpr(*MASTER, "first_turn AS turn", "explode(keys) AS key")
+        keys = stack([uploaded, self._held().select(*MASTER, "key")])
         counts = counts_in_turn(keys, stack([merges, widenings]), [*MASTER, "key"], "turn", cumulative=["added"])
-        shapes = {
-            "mstr_prev_column_count": F.expr("opening_width + added_before"),
-            "mstr_new_column_count": F.expr("opening_width + added_before + zeroifnull(added)"),
-            "mstr_prev_file_size": F.expr("IF(is_first_merge, opening_bytes, NULL)"),
-        }
-        return counts.withColumns(shapes).drop("opening_bytes", "opening_width", "added", "added_before", "is_first_merge")
+        return counts.selectExpr(
+            "* EXCEPT (opening_bytes, opening_width, added, added_before, is_first_merge)",
+            "opening_width + added_before AS mstr_prev_column_count",
+            "opening_width + added_before + zeroifnull(added) AS mstr_new_column_count",
+            "IF(is_first_merge, opening_bytes, NULL) AS mstr_prev_file_size",
+        )
 
     def _merged_files(self) -> DataFrame:
         """Of the merges of one file, the first decides which keys are new and the last where its rows stand."""
-        return self._successes.groupBy(*OBJECT, "master_key", "columns").agg(
-            F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn")
-        )
+        file = [*OBJECT, "master_key", "columns"]
+        return aggregated(self._successes, file, first_turn="min(turn)", last_turn="max(turn)")
 
     def _debuts(self) -> DataFrame:
         """Find where each new column first appears. A row without a name stands for the merges that bring none."""
-        per_master = [*MASTER, "opening_columns", "primary_key", "master_kind"]
+        master = [*MASTER, "opening_columns", "primary_key", "master_kind"]
         new_names = "posexplode_outer(array_except(columns, opening_columns)) AS (place, name)"
-        return self._successes.selectExpr(*per_master, "turn", new_names).groupBy(*per_master, "name").agg(
-            F.expr("min(struct(turn, place)) AS debut"), F.expr("max(turn) AS last_turn")
-        )
+        names = self._successes.selectExpr(*master, "turn", new_names)
+        return aggregated(names, [*master, "name"], debut="min(struct(turn, place))", last_turn="max(turn)")
 
     @cached_property
     def _headers(self) -> DataFrame:
-        added = "array_compact(sort_array(collect_list(struct(debut, name))).name)"
-        headers = self._debuts().groupBy(*MASTER, "opening_columns", "primary_key", "master_kind").agg(
-            F.expr(f"concat(opening_columns, {added}) AS columns"), F.expr("max(last_turn) AS last_turn")
-        )
-        described = headers.selectExpr(
-            *MASTER, "columns", "primary_key", "last_turn", "master_kind AS key_kind", "false AS is_malformed",
-            "bigint(NULL) AS size_bytes",
+        headers = aggregated(
+            self._debuts().withColumnRenamed("master_kind", "key_kind"),
+            [*MASTER, "opening_columns", "primary_key", "key_kind"],
+            columns="concat(opening_columns, array_compact(sort_array(collect_list(struct(debut, name))).name))",
+            last_turn="max(last_turn)",
+            is_malformed="false",
+            size_bytes="bigint(NULL)",
         )
-        return stored(described, "merged-headers")
+        return stored(headers.drop("opening_columns"), "merged-headers")
 
     def _targets(self) -> DataFrame:
-        key_slot = csv_text.index_of("columns", "primary_key")
+        key_slot = index_of("columns", "primary_key")
         return self._headers.selectExpr(*MASTER, "key_kind", "columns AS target", f"{key_slot} AS key_slot")
 
     def _held(self) -> DataFrame:
@@ -237,29 +238,32 @@ class _Stretch:
         )
 
 
-def _judge(masters: Masters, due: DataFrame) -> DataFrame:
-    """Give each merge its status, and the state in which the stretch finds its master."""
-    opening = masters.headers.select(*MASTER, F.struct("columns", "is_malformed", "size_bytes", "primary_key", "key_kind").alias("master"))
-    paired = due.join(opening, _ON_MASTER, "left").withColumns({
-        "opening_columns": F.expr("coalesce(master.columns, array(primary_key))"),
-        "opening_bytes": F.expr("IF(master IS NULL, 0, master.size_bytes)"),
-    })
-    has_key = "array_contains(opening_columns, primary_key)"
-    first_kind = f"min_by(key_kind, IF(key_kind IS NOT NULL AND {has_key}, turn, NULL))"
-    kinds = paired.where(_IS_MERGEABLE).groupBy(*MASTER).agg(
-        F.expr(f"coalesce(max(master.key_kind), {first_kind}) AS master_kind"),
-        F.expr("min(least(primary_key, master.primary_key)) != max(greatest(primary_key, master.primary_key)) AS has_rival_keys"),
+def _judge(masters: Masters, merges: DataFrame) -> DataFrame:
+    """Give each merge its status, and the state in which the stretch finds its master.
+
+    The status holds only if the master is not claimed under two key columns, which ``has_rival_keys`` tells.
+    """
+    claims = aggregated(
+        merges,
+        [*MASTER, "primary_key"],
+        is_serious=f"bool_or({_IS_MERGEABLE})",
+        first_kind=f"min_by(key_kind, turn) FILTER (WHERE {_IS_MERGEABLE} AND key_kind IS NOT NULL)",
+    )
+    held = masters.headers.selectExpr(*MASTER, "struct(columns, is_malformed, size_bytes, primary_key, key_kind) AS held")
+    claimed_keys = f"collect_set(IF(is_serious, primary_key, NULL)) OVER (PARTITION BY {', '.join(MASTER)})"
+    openings = claims.join(held, _ON_MASTER, "left").selectExpr(
+        *MASTER,
+        "primary_key",
+        "held.is_malformed AS master_is_malformed",
+        "coalesce(held.columns, array(primary_key)) AS opening_columns",
+        "IF(held IS NULL, 0, held.size_bytes) AS opening_bytes",
+        "coalesce(held.key_kind, first_kind) AS master_kind",
+        f"size(array_compact(array_union({claimed_keys}, array(held.primary_key)))) > 1 AS has_rival_keys",
     )
-    failures = [
-        ("is_malformed", ERROR, "the upload is malformed"),
-        ("master.is_malformed", ERROR, "the master is malformed"),
-        ("key_index IS NULL", KEY_ERROR, "the upload lacks the key column"),
-        (f"NOT {has_key}", KEY_ERROR, "the master lacks the key column"),
-        ("key_kind != master_kind", ERROR, "one key column is numeric and the other textual"),
-    ]
-    failure = F.coalesce(*[F.when(F.expr(test), F.array(F.lit(status), F.lit(reason))) for test, status, reason in failures])
-    verdict = {"status": F.coalesce(failure[0], F.lit(SUCCESS)), "reason": failure[1]}
-    return paired.join(kinds, _ON_MASTER, "left").withColumns(verdict).drop("master")
+    statuses = " ".join(f"WHEN {test} THEN {literal(status)}" for test, status, _ in _FAILURES)
+    reasons = " ".join(f"WHEN {test} THEN {literal(reason)}" for test, _, reason in _FAILURES)
+    verdict = [f"CASE {statuses} ELSE {literal(SUCCESS)} END AS status", f"CASE {reasons} END AS reason"]
+    return checkpointed(merges.join(openings, [*MASTER, "primary_key"]).selectExpr("*", *verdict))
 
 
 def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters, DataFrame, DataFrame]:
@@ -268,32 +272,34 @@ def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters,
     A master's stretch takes the key column of the first merge that can succeed. It ends at the first merge on
     another column that the master may have by then. One on a column that it cannot have just fails.
     """
-    held = masters.headers.select(*MASTER, F.col("columns").alias("held"), F.col("is_malformed").alias("is_broken"))
-    candidates = pending.where(_IS_MERGEABLE).join(held, _ON_MASTER, "left").where("is_broken IS NOT TRUE")
-    possible = candidates.where("held IS NULL OR array_contains(held, primary_key)")
-    leads = checkpointed(possible.groupBy(*MASTER).agg(F.min_by("primary_key", "turn").alias("lead_key")))
-
-    led = candidates.join(leads, _ON_MASTER)
-    names = F.explode(F.expr("array_union(columns, coalesce(held, columns))")).alias("primary_key")
-    offers = led.where("primary_key = lead_key").select(*MASTER, "turn", names)
-    offered = offers.groupBy(*MASTER, "primary_key").agg(F.min("turn").alias("offered_at"))
-    rivals = led.where("primary_key != lead_key").join(offered, [*MASTER, "primary_key"]).where("turn > offered_at")
-    marked = checkpointed(pending.join(rivals.groupBy(*MASTER).agg(F.min("turn").alias("ends_at")), _ON_MASTER, "left"))
-
-    rekeyed = leads.join(masters.headers, _ON_MASTER, "left").selectExpr(
+    mergeable = pending.where(_IS_MERGEABLE)
+    held = masters.headers.selectExpr(*MASTER, "columns AS held", "is_malformed")
+    claims = aggregated(mergeable, [*MASTER, "primary_key"], since="min(turn)").join(held, _ON_MASTER, "left")
+    possible = claims.where("is_malformed IS NULL OR (NOT is_malformed AND array_contains(held, primary_key))")
+    leads = checkpointed(aggregated(possible, [*MASTER, "held"], primary_key="min_by(primary_key, since)"))
+
+    names = mergeable.selectExpr(*MASTER, "primary_key", "turn", "explode(columns) AS name")
+    brought = aggregated(names, [*MASTER, "primary_key", "name"], since="min(turn)")
+    brought = brought.join(leads, [*MASTER, "primary_key"]).where("NOT array_contains(coalesce(held, array()), name)")
+    reachable = stack([brought, leads.selectExpr("*", "explode(held) AS name")]).where("name != primary_key")
+    rivals = mergeable.join(reachable.selectExpr(*MASTER, "name AS primary_key", "since"), [*MASTER, "primary_key"])
+    ends = aggregated(rivals.where("since IS NULL OR turn > since"), MASTER, ends_at="min(turn)")
+    marked = checkpointed(pending.join(ends, _ON_MASTER, "left"))
+    due, later = (marked.where(test).drop("ends_at") for test in ("ends_at IS NULL OR turn < ends_at", "turn >= ends_at"))
+    return _rekeyed(masters, leads.drop("held")), due, later
+
+
+def _rekeyed(masters: Masters, leads: DataFrame) -> Masters:
+    """Give the masters in ``leads`` that ``primary_key`` and its kind. An absent one gets it as its only column."""
+    headers = leads.join(masters.headers.select(*MASTER, "columns", "size_bytes"), _ON_MASTER, "left").selectExpr(
         *MASTER,
-        "coalesce(columns, array(lead_key)) AS columns",
+        "primary_key",
+        f"{index_of('columns', 'primary_key')} AS slot",
         "IF(columns IS NULL, 0, size_bytes) AS size_bytes",
+        "coalesce(columns, array(primary_key)) AS columns",
         "false AS is_malformed",
-        "lead_key AS primary_key",
-    )
-    key_text = f"get(cells, {csv_text.index_of('columns', 'primary_key')})"
-    kinds = masters.rows.join(rekeyed, _ON_MASTER).groupBy(*MASTER).agg(
-        F.expr(values.key_kind(f"bool_and({values.is_number(key_text)})")).alias("key_kind")
-    )
-    headers = stack([rekeyed.join(kinds, _ON_MASTER, "left"), masters.without(leads).headers])
-    return (
-        Masters(checkpointed(headers), masters.rows),
-        marked.where("ends_at IS NULL OR turn < ends_at").drop("ends_at"),
-        marked.where("turn >= ends_at").drop("ends_at"),
     )
+    cells = masters.rows.selectExpr(*MASTER, "posexplode(cells) AS (slot, cell)")
+    kinds = aggregated(cells, [*MASTER, "slot"], key_kind=values.key_kind(f"bool_and({values.is_number('cell')})"))
+    rekeyed = headers.join(kinds, [*MASTER, "slot"], "left").drop("slot")
+    return Masters(checkpointed(stack([rekeyed, masters.without(leads).headers])), masters.rows)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
-from feedfold.operators.text_merge import MergeRun, stage_files, stored_masters
+from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.object_stores import ObjectStore, open_store
+from feedfold.sources.staging import stage_files
 from feedfold.status import SUCCESS
 from feedfold.workspace import stored
 
@@ -30,7 +31,7 @@ class MasterRebuild:
         uploads = self.store.listing().where(self.registry.layout.is_upload())
         requests = stored(uploads.select(*OBJECT, F.struct("modified_at", "object_key").alias("turn")), "landed")
         files = stage_files(self.store.fetch(requests), self.registry)
-        merges = MergeRun(stored_masters(files.limit(0), _TURN_TYPE), files, requests)
+        merges = MergeRun(Masters.staged(files.limit(0), _TURN_TYPE), files, requests)
         with self.folder.commit() as version:
             self.masters.publish(version, merges.merged())
             self.folder.write("left_out", version, merges.outcomes().where(F.col("status") != SUCCESS).drop("turn"))

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from feedfold import status
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
 from feedfold.operators.frames import stack
-from feedfold.operators.text_merge import MergeRun, stage_files, stored_masters
+from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.notifications import VALID, parse_notifications
 from feedfold.sources.object_stores import ObjectStore, open_store
+from feedfold.sources.staging import stage_files
 from feedfold.workspace import stored
 
 RESULT_SCHEMA = "seq bigint, bucket_name string, object_key string, status string, reason string"
@@ -49,13 +50,13 @@ class Backlog:
     def merges(self) -> MergeRun:
         """The merges of the announced uploads that exist. Only they and their masters are read."""
         requests = self._announced.where(self._registry.layout.is_upload())
-        targets = requests.select(*MASTER)
+        targets = requests.select(*MASTER).distinct()
         current = self._published.open(targets) if self._published else None
         if current:
             targets = targets.join(current.headers, list(MASTER), "left_anti")
         wanted = stack([requests.select(*OBJECT), targets.toDF(*OBJECT)]).distinct()
         files = stage_files(self._store.fetch(wanted), self._registry)
-        masters = stored_masters(files, "bigint")
+        masters = Masters.staged(files, "bigint")
         return MergeRun(masters.plus(current) if current else masters, files, requests.withColumnRenamed("seq", "turn"))
 
     def rejected(self) -> DataFrame:

@@ -29,7 +29,8 @@ from feedfold.session import concurrently, using_settings
 from feedfold.sinks.csv_files import FOLDER, USE_ALL_CORES, cell_text, write_csv, write_ragged_csv
 from feedfold.sinks.versioned import Version, VersionedFolder
 from feedfold.sources import filesystem
-from feedfold.sources.csv_files import numbered_rows, read_pieces
+from feedfold.sources.csv_files import read_texts
+from feedfold.sources.csv_pieces import numbered_rows, to_pieces
 from feedfold.workspace import checkpointed
 
 MAX_NAMED_FILES = 10_000
@@ -116,7 +117,8 @@ class CsvMasters(MasterCatalog):
         paths = [self.folder.path("masters", version) for version in self._holding_versions(catalog)]
         folder_of_file = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$')"
         current = catalog.select(*self.names, F.format_string(f"version=%s/{FOLDER}=%s", "held_in", FOLDER).alias("table"))
-        pieces = read_pieces(self.spark, paths, Dialect(), folder_of_file, split_fields).join(current, "table")
+        texts = read_texts(self.spark, paths, Dialect())
+        pieces = to_pieces(texts, Dialect(), folder_of_file, split_fields).join(current, "table")
         # Every part holds a row, so only a master's first part can begin at row 1.
         opens_master = "first_row = 1 AND header IS NOT NULL"
         with_header = {

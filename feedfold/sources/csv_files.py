@@ -1,8 +1,7 @@
-"""Reading real CSV files of any size, in parallel and in row order, with fields that span lines.
+"""Reading real CSV files of any size, in row order, in parallel and with fields that span lines.
 
 Spark's own reader can do only one of the last two: with ``multiLine`` a whole file goes to one task. Here a
-file is read as *pieces*, runs of whole records. A small file is one piece. A large one is read in splits,
-cut into chunks of lines, and then re-cut wherever a chunk begins inside a quoted field.
+large file is read in splits as plain lines, and :mod:`feedfold.sources.csv_pieces` mends the records.
 
 A *table* is one file, or a folder of part files in name order that each start with the header.
 """
@@ -12,19 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedfold.functions import csv_text
-from feedfold.functions.csv_text import Dialect
+from feedfold.functions.csv_text import Dialect, cell_at, without_byte_order_mark
 from feedfold.functions.sql import Sql, literal
-from feedfold.functions.text import natural_order
 from feedfold.functions.values import common_type, value_class
-from feedfold.operators.frames import broadcast_if_small, computed_once, no_rows, partition_count
+from feedfold.operators.frames import no_rows, partition_count
 from feedfold.sources import filesystem
-from feedfold.workspace import checkpointed
+from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_shapes, to_pieces, whole_records
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 CHUNK_LINES = 32_768
 
 
@@ -42,44 +38,23 @@ class CsvTable:
 
     def values(self, name: str) -> Sql:
         """Return a column's texts, null where they are missing. A column that the table lacks is all null."""
-        return csv_text.cell_at("fields", self.columns.index(name)) if name in self.columns else "string(NULL)"
+        return cell_at("fields", self.columns.index(name)) if name in self.columns else "string(NULL)"
 
     def to_frame(self, infer_types: bool = False) -> DataFrame:
         """Return ``line_no`` and the named columns, ready for :func:`feedfold.operators.upsert.upsert`."""
         cells = [self.values(name) for name in self.columns]
         if infer_types:
-            cells = [f"CAST({cell} AS {type_name})" for cell, type_name in zip(cells, inferred_types(self.rows, cells))]
+            cells = [f"CAST({cell} AS {name})" for cell, name in zip(cells, inferred_types(self.rows, cells))]
         return self.rows.selectExpr("line_no", *cells).toDF("line_no", *self.columns)
 
 
-def inferred_types(rows: DataFrame, cells: Sequence[Sql]) -> list[str]:
-    """Name for each text column the narrowest type that holds all its values, ``string`` if it has none."""
-    types = rows.selectExpr(*[common_type(f"bit_or({value_class(cell)})") for cell in cells]).first()
-    return [name or "string" for name in types]
-
-
 def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvTable:
     """Read and check the table at ``path``. Raises :class:`MalformedCsvError` if any part of it is broken."""
-    pieces = read_pieces(spark, [path], dialect, table=literal(""))
-    shape = pieces.withColumn("names", F.expr(csv_text.column_names("header"))).selectExpr(
-        "min(names) AS names",
-        "min(names) != max(names) AS headers_differ",
-        f"max({csv_text.widest('rows')}) > size(min(names)) AS has_long_row",
-        "bool_or(has_open_quote) AS has_open_quote",
-        "bool_and(is_utf8) AS is_utf8",
-        "sum(size_bytes) AS size_bytes",
-    ).first()
-    faults = {
-        "has a quote that never closes": shape.has_open_quote,
-        "has no header": shape.names is None,
-        "is not UTF-8": not shape.is_utf8,
-        "has parts with different headers": shape.headers_differ,
-        "has a row with more fields than the header": shape.has_long_row,
-    }
-    for fault, applies in faults.items():
-        if applies:
-            raise MalformedCsvError(f"{path} {fault}")
-    return CsvTable(shape.names, numbered_rows(pieces).toDF("line_no", "fields"), shape.size_bytes)
+    pieces = to_pieces(read_texts(spark, [path], dialect), dialect, table=literal(path))
+    shape = table_shapes(pieces).first()
+    if shape is None or shape.fault:
+        raise MalformedCsvError(f"{path} {shape.fault if shape else 'has no header'}")
+    return CsvTable(shape.columns, numbered_rows(pieces).toDF("line_no", "fields"), shape.size_bytes)
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, key: str) -> CsvTable:
@@ -89,121 +64,35 @@ def read_csv_or_empty(spark: SparkSession, path: str, key: str) -> CsvTable:
     return CsvTable([key], no_rows(spark, "line_no bigint, fields array<string>"))
 
 
-def read_pieces(
+def inferred_types(rows: DataFrame, cells: Sequence[Sql]) -> list[str]:
+    """Name for each text column the narrowest type that holds all its values, ``string`` if it has none."""
+    types = rows.selectExpr(*[common_type(f"bit_or({value_class(cell)})") for cell in cells]).first()
+    return [name or "string" for name in types]
+
+
+def read_texts(
     spark: SparkSession,
     paths: list[str],
     dialect: Dialect,
-    table: Sql,
-    split_fields: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
-    """Read all files under ``paths`` as one row per piece.
-
-    ``rows`` are the piece's rows and ``first_row`` is the number of the first within its ``table``.
-    ``header`` and ``size_bytes`` are set on the first piece of each file only. ``has_open_quote`` and
-    ``is_utf8`` report faults.
-
-    :param table: says from the column ``file_path`` which table a file belongs to.
-    :param split_fields: give the header and the rows as arrays of fields rather than as their raw text.
-    """
+    """Read all files under ``paths`` as texts of whole records: one for a small file, many for a large one."""
     file_facts = ["_metadata.file_path", "_metadata.file_size"]
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    is_large = f"_metadata.file_size > {whole_file_bytes}"
 
     def scan(**options: str) -> DataFrame:
         return filesystem.load(spark, spark.read.format("text").options(recursiveFileLookup=True, **options), paths)
 
     files = scan(wholetext="true")
-    texts = files.where(~is_large).selectExpr(*file_facts, "0 AS piece_no", f"{csv_text.without_byte_order_mark('value')} AS text")
-    if partition_count(files.where(is_large)):
-        lines = scan(lineSep="\n").where(is_large).select(
-            *file_facts, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"), "value"
-        )
-        texts = texts.unionByName(_recut(_chunks(lines, chunk_lines), dialect))
-
-    pieces = checkpointed(
-        computed_once(texts, records=dialect.split_records("text")).where("size(records) > 0").selectExpr(
-            "* EXCEPT (text, records)",
-            f"{table} AS table",
-            "is_valid_utf8(text) AS is_utf8",
-            f"{csv_text.ends_in_open_quote('records')} AS has_open_quote",
-            f"{dialect.split_fields('records') if split_fields else 'records'} AS records",
-        )
-    )
-    opens_file = F.col("piece_no") == F.min("piece_no").over(Window.partitionBy("table", "file_path"))
-    earlier = Window.partitionBy("table").orderBy(natural_order(F.col("file_path")), "file_path", "piece_no")
-    row_count = F.col("record_count") - F.col("opens_file").cast("int")
-    # These windows see one short row per piece, not the records.
-    places = (
-        pieces.select("table", "file_path", "piece_no", F.size("records").alias("record_count"))
-        .repartition("table")
-        .withColumn("opens_file", opens_file)
-        .select("file_path", "piece_no", "opens_file", (F.sum(row_count).over(earlier) - row_count + 1).alias("first_row"))
-    )
-    return pieces.join(broadcast_if_small(places), ["file_path", "piece_no"]).selectExpr(
-        "table",
-        "first_row",
-        "is_utf8",
-        "has_open_quote",
-        "IF(opens_file, records[0], NULL) AS header",
-        "IF(opens_file, file_size, NULL) AS size_bytes",
-        "IF(opens_file, slice(records, 2, size(records)), records) AS rows",
-    )
-
-
-def numbered_rows(pieces: DataFrame, *kept: str) -> DataFrame:
-    """Give the ``kept`` columns, the ``row_no`` and the ``fields`` of every row of the pieces."""
-    rows = pieces.selectExpr(*kept, "first_row", "posexplode(rows) AS (place, fields)")
-    return rows.selectExpr(*kept, "first_row + place AS row_no", "fields")
-
-
-def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Put runs of at most ``chunk_lines`` lines of one split back together, line feeds included."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
-    run = F.expr(f"line_id DIV {chunk_lines} AS run")
-    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
-    return lines.groupBy("file_path", "file_size", "file_block_start", run).agg(text)
-
-
-def _recut(chunks: DataFrame, dialect: Dialect) -> DataFrame:
-    """Move the rest of every record that crosses a chunk boundary to the chunk in which it begins.
-
-    Each chunk is read both ways, as if it began outside and inside quotes. It then either fixes the state at
-    its end, keeps the state or flips it. Following these few bits along the file tells how each chunk begins.
-    """
-    chunk = ["file_path", "file_block_start", "run"]
-    chunks = checkpointed(
-        computed_once(chunks, resumed=dialect.split_records(f"{literal(dialect.quote)} || text")).selectExpr(
-            "* EXCEPT (resumed)",
-            f"{csv_text.ends_in_open_quote(dialect.split_records('text'))} AS open_from_outside",
-            f"{csv_text.ends_in_open_quote('resumed')} AS open_from_inside",
-            "length(resumed[0]) - 1 AS rest_length",
-        )
-    )
-
-    along = Window.partitionBy("file_path").orderBy("file_block_start", "run")
-    is_flipped = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(along) % 2 == 1
-    last_fixed = F.last(F.expr("IF(open_from_outside = open_from_inside, open_from_inside != is_flipped, NULL)"), True)
-    states = (
-        chunks.withColumn("is_all_rest", F.col("rest_length") >= F.length("text"))
-        .drop("text")
-        .withColumns({"piece_no": F.row_number().over(along), "is_flipped": is_flipped})
-        .withColumn("ends_open", F.coalesce(last_fixed.over(along), F.lit(False)) != F.col("is_flipped"))
-        .withColumn("starts_open", F.lag("ends_open", 1, False).over(along))
-        .withColumn("owner", F.max(F.expr("IF(starts_open AND is_all_rest, NULL, piece_no)")).over(along))
-        .withColumn("ending", F.max(F.struct("piece_no", "ends_open", "owner")).over(Window.partitionBy("file_path")))
-        .select(*chunk, "piece_no", "starts_open", "ending", F.lag("owner").over(along).alias("rest_owner"))
-    )
-    placed = chunks.join(broadcast_if_small(states), chunk)
-    # Behind a quote that never closes the rest of the file would be one record. It is not gathered: the file
-    # is malformed, and the piece in which that quote opens still shows it.
-    rests = (
-        placed.where("starts_open AND NOT (ending.ends_open AND ending.owner = rest_owner)")
-        .groupBy("file_path", F.col("rest_owner"))
-        .agg(F.expr("array_join(sort_array(collect_list(struct(piece_no, left(text, rest_length) AS rest))).rest, '') AS rest"))
-        .withColumnRenamed("rest_owner", "piece_no")
-    )
-    own_text = F.expr("IF(starts_open, substr(text, rest_length + 1), text)")
-    return placed.join(broadcast_if_small(rests), ["file_path", "piece_no"], "left").select(
-        "file_path", "file_size", "piece_no", F.concat_ws("", own_text, "rest").alias("text")
-    )
+    text = f"{without_byte_order_mark('value')} AS text"
+    small = files.where(f"NOT {is_large}").selectExpr(*file_facts, "1 AS piece_no", text)
+    if not partition_count(files.where(is_large)):
+        return small
+
+    # Ids rise along the lines of a split, but splits are dealt to tasks in any order.
+    place = ["_metadata.file_block_start", "monotonically_increasing_id() AS line_id"]
+    lines = scan(lineSep="\n").where(is_large).selectExpr(*file_facts, *place, "value")
+    position = F.expr(f"struct(file_block_start, line_id DIV {chunk_lines}) AS position")
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_id, value))).value, chr(10)) || chr(10) AS text")
+    return small.unionByName(whole_records(lines.groupBy("file_path", "file_size", position).agg(joined), dialect))

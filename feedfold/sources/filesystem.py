@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from feedfold.session import using_settings
 
+_LISTING = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at exactly ``path``."""
@@ -39,7 +42,7 @@ def load(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> Data
     Folders are listed with one task per core rather than one task per folder.
     """
     tasks = str(spark.sparkContext.defaultParallelism)
-    with using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with _LISTING, using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 

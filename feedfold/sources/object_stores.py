@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -15,20 +16,33 @@ from pyspark.sql import functions as F
 from feedfold.feeds import OBJECT
 from feedfold.operators.frames import stack
 from feedfold.sources.csv_objects import with_sizes
+from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES
 from feedfold.workspace import checkpointed
 
+CHUNK_BYTES = 4 * 1024 * 1024
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
+
+class Contents(NamedTuple):
+    """The texts of some objects, each under its ``bucket_name`` and ``object_key``."""
+
+    whole: DataFrame
+    """One row per object, with its ``file_text``."""
+    chunks: DataFrame | None = None
+    """The objects too large for that, if there are any: ``file_size``, and whole lines as ``text`` by ``position``."""
+
 
 class ObjectStore(Protocol):
-    """What the jobs need of a store. ``wanted`` has a ``bucket_name`` and an ``object_key`` per row."""
+    """What the jobs need of a store. ``wanted`` has one row per object, with ``bucket_name`` and ``object_key``."""
 
     def listing(self) -> DataFrame:
         """Return the name, ``modified_at`` and ``size_bytes`` of every object."""
 
     def existing(self, wanted: DataFrame) -> DataFrame:
-        """Return the names of the wanted objects that exist under exactly that key, once each."""
+        """Return the names of the wanted objects that exist under exactly that key."""
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Return the name and the ``file_text`` of the wanted objects that exist, once each."""
+    def fetch(self, wanted: DataFrame) -> Contents:
+        """Return the contents of the wanted objects that exist."""
 
 
 def open_store(spark: SparkSession, store: ObjectStore | DataFrame | str) -> ObjectStore:
@@ -48,23 +62,27 @@ class TableStore:
         return with_sizes(self.objects).select(*OBJECT, "modified_at", "size_bytes")
 
     def existing(self, wanted: DataFrame) -> DataFrame:
-        return self.fetch(wanted).select(*OBJECT)
+        return self.fetch(wanted).whole.select(*OBJECT)
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self.objects.join(wanted, list(OBJECT), "left_semi").select(*OBJECT, "file_text")
+    def fetch(self, wanted: DataFrame) -> Contents:
+        return Contents(self.objects.join(wanted, list(OBJECT), "left_semi").select(*OBJECT, "file_text"))
 
 
 class FolderStore:
     """Objects as the files ``<root>/<bucket_name>/<object_key>``, listed and read by the executors.
 
     Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which are
-    legitimate objects. So this store uses Arrow's file systems, and ``root`` is a path or a URI
-    that they know (``s3://``, ``gs://``, ``hdfs://``).
+    legitimate objects. So this store uses Arrow's file systems, and ``root`` is a path or a URI that they know
+    (``s3://``, ``gs://``, ``hdfs://``). A file beyond ``whole_file_bytes`` is read in chunks, by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES, chunk_bytes: int = CHUNK_BYTES
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        self.whole_file_bytes = whole_file_bytes
+        self.chunk_bytes = chunk_bytes
 
     def listing(self) -> DataFrame:
         """Walk the folders level by level, with one job per level."""
@@ -73,58 +91,95 @@ class FolderStore:
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = fs.FileSystem.from_uri(root)
             for folder in (name for batch in batches for name in batch["path"].to_pylist()):
-                entries = system.get_file_info(fs.FileSelector(base + folder, allow_not_found=bool(folder)))
-                yield pa.record_batch({
+                entries = system.get_file_info(fs.FileSelector(base + folder))
+                columns = {
                     "path": pa.array([f"{folder}/{entry.base_name}" for entry in entries], pa.string()),
                     "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
                     "modified_nanos": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
                     "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                })
+                }
+                yield pa.record_batch(columns)
 
         schema = "path string, is_file boolean, modified_nanos bigint, size_bytes bigint"
-        levels, folders = [], self.spark.range(1).select(F.lit("").alias("path"))
+        levels, folders = [], self.spark.sql("SELECT '' AS path")
         while not folders.isEmpty():
             levels.append(checkpointed(self._dealt(folders).mapInArrow(list_folders, schema)))
             folders = levels[-1].where("NOT is_file").select("path")
-        parts = F.split("path", "/", 3)
-        return stack(levels).where(F.col("is_file") & (F.size(parts) == 3)).select(
-            F.get(parts, 1).alias("bucket_name"),
-            F.get(parts, 2).alias("object_key"),
-            F.expr("timestamp_micros(modified_nanos DIV 1000) AS modified_at"),
+        files = stack(levels).withColumn("parts", F.split("path", "/", 3)).where("is_file AND size(parts) = 3")
+        return files.selectExpr(
+            "parts[1] AS bucket_name",
+            "parts[2] AS object_key",
+            "timestamp_micros(modified_nanos DIV 1000) AS modified_at",
             "size_bytes",
         )
 
     def existing(self, wanted: DataFrame) -> DataFrame:
-        return self._visit(wanted, read_content=False).select(*OBJECT)
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Read the files. One that is not UTF-8 has no text, so that it counts as malformed."""
-        text = "coalesce(try_validate_utf8(string(content)), '') AS file_text"
-        return self._visit(wanted, read_content=True).selectExpr(*OBJECT, text)
+        return self._sizes(wanted).select(*OBJECT)
+
+    def fetch(self, wanted: DataFrame) -> Contents:
+        """Read the files. A small one that is not UTF-8 is given no text, so that it counts as malformed."""
+        found = checkpointed(self._sizes(wanted))
+        is_large = f"file_size > {self.whole_file_bytes}"
+        total_bytes, any_large = found.selectExpr("zeroifnull(sum(file_size))", f"bool_or({is_large})").first()
+
+        def read(files: DataFrame, span: int) -> DataFrame:
+            ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(file_size - 1, 0), {span}L)) AS position")
+            return self._read(self._dealt(ranges, total_bytes // _BYTES_PER_TASK), span)
+
+        whole = read(found.where(f"NOT {is_large}"), self.whole_file_bytes)
+        return Contents(
+            whole.selectExpr(*OBJECT, "coalesce(try_validate_utf8(text), '') AS file_text"),
+            read(found.where(is_large), self.chunk_bytes) if any_large else None,
+        )
 
-    def _visit(self, wanted: DataFrame, read_content: bool) -> DataFrame:
+    def _sizes(self, wanted: DataFrame) -> DataFrame:
         root = self.root
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = fs.FileSystem.from_uri(root)
-            for name in (name for batch in batches for name in batch.to_pylist()):
-                path = f"{base}/{name['bucket_name']}/{name['object_key']}"
-                entry, content = system.get_file_info(path.rstrip("/")), b""
+            if system.get_file_info(base).type != fs.FileType.Directory:
+                raise FileNotFoundError(f"the store {root} cannot be reached")
+
+            def size(bucket_name: str, object_key: str) -> int | None:
+                entry = system.get_file_info(f"{base}/{bucket_name}/{object_key.rstrip('/')}")
                 # A key that ends in a slash is a folder marker, an object without content.
-                if entry.type != (fs.FileType.Directory if path.endswith("/") else fs.FileType.File):
-                    continue
-                if read_content and entry.is_file:
-                    with system.open_input_file(path) as source:
-                        content = source.read()
-                yield pa.RecordBatch.from_pylist([{**name, "content": content}])
+                if object_key.endswith("/"):
+                    return 0 if entry.type == fs.FileType.Directory else None
+                return entry.size if entry.is_file else None
+
+            for batch in batches:
+                yield batch.append_column("file_size", pa.array([size(**row) for row in batch.to_pylist()], pa.int64()))
 
         # Keys come from messages. One that would lead out of its bucket, or that no file can have, names nothing.
-        bucket, path = F.col("bucket_name"), F.concat_ws("/", F.lit(""), *OBJECT)
-        is_too_long = F.exists(F.split(path, "/"), lambda segment: F.octet_length(segment) > 255) | (F.octet_length(path) > 2048)
-        is_possible = ~(bucket.contains("/") | path.rlike(r"//|/\.\.?(?:/|\z)|\x00") | is_too_long)
-        names = self._dealt(wanted.where(is_possible).select(*OBJECT).distinct())
-        return names.mapInArrow(visit, "bucket_name string, object_key string, content binary")
+        path = "concat_ws('/', '', bucket_name, object_key)"
+        is_impossible = rf"""
+            contains(bucket_name, '/') OR {path} RLIKE r'//|/\.\.?(?:/|\z)|\x00'
+            OR octet_length({path}) > 2048 OR exists(split({path}, '/'), name -> octet_length(name) > 255)"""
+        names = self._dealt(wanted.where(f"NOT ({is_impossible})").select(*OBJECT))
+        sizes = names.mapInArrow(look_up, "bucket_name string, object_key string, file_size bigint")
+        return sizes.where("file_size IS NOT NULL")
+
+    def _read(self, ranges: DataFrame, span: int) -> DataFrame:
+        """Add as ``text`` the lines that begin within ``span`` bytes of each ``position``."""
+        root = self.root
+
+        def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = fs.FileSystem.from_uri(root)
+
+            def lines(bucket_name: str, object_key: str, file_size: int, position: int) -> bytes:
+                with io.BufferedReader(system.open_input_file(f"{base}/{bucket_name}/{object_key}")) as source:
+                    if position:
+                        source.seek(position - 1)
+                        source.readline(span + 1)
+                    content = source.read(max(min(position + span, file_size) - source.tell(), 0))
+                    return content if content[-1:] in (b"", b"\n") else content + source.readline()
+
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                yield pa.RecordBatch.from_pylist([{**row, "content": lines(**row) if row["file_size"] else b""}])
+
+        schema = "bucket_name string, object_key string, file_size bigint, position bigint, content binary"
+        return ranges.mapInArrow(read_lines, schema).selectExpr("* EXCEPT (content)", "string(content) AS text")
 
-    def _dealt(self, names: DataFrame) -> DataFrame:
+    def _dealt(self, names: DataFrame, tasks: int = 0) -> DataFrame:
         """Spread names over all cores. They are small, so Spark would otherwise give them all to one task."""
-        return names.repartition(self.spark.sparkContext.defaultParallelism)
+        return names.repartition(max(tasks, self.spark.sparkContext.defaultParallelism))

@@ -1,16 +1,42 @@
 """Reading tables and comparing results without regard to row order."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedfold.sources.tables import SCHEMAS
 
 
+def frame(spark, schema, rows):
+    """Make a DataFrame from tuples."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+def evaluate(spark, expression, texts):
+    """Return the value of an expression on the column ``text`` for each of the texts."""
+    rows = frame(spark, "place int, text string", enumerate(texts)).repartition(2)
+    computed = rows.withColumn("value", F.expr(expression) if isinstance(expression, str) else expression)
+    return [row.value for row in computed.orderBy("place").collect()]
+
+
+def plan_of(rows):
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def load(data_dir, name):
     """Return a table as a list of dictionaries."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
