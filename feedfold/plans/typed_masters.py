@@ -15,6 +15,7 @@ from feedfold.functions.text import column
 from feedfold.operators.changes import around_latest_upload
 from feedfold.operators.merge_counts import counts_per_upload
 from feedfold.operators.upsert import LINE_NO, UPLOAD_ID, data_columns, require_keys, union_by_name, upsert
+from feedfold.session import concurrently
 from feedfold.sinks.masters import CsvMasters, TableMasters
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.workspace import checkpointed
@@ -56,8 +57,11 @@ class TypedMasters:
         """
         with self.folder.commit() as version:
             touched = self._touched(stored, uploads)
-            results = counts_per_upload(touched, uploads, self.keys)
-            self._store.publish(version, upsert(touched, uploads, self.keys), uploads)
+            results, _ = concurrently(
+                self.folder.spark,
+                lambda: counts_per_upload(touched, uploads, self.keys),
+                lambda: self._store.publish(version, upsert(touched, uploads, self.keys), uploads),
+            )
             self.folder.write("results", version, results)
         return self.folder.read("results", results.schema, [version])
 

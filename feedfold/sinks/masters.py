@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER
 from feedfold.functions.csv_text import Dialect, format_record
+from feedfold.functions.sql import literal
 from feedfold.functions.text import column
 from feedfold.functions.values import value_or_null
 from feedfold.operators.frames import stack
@@ -46,8 +47,10 @@ class MasterCatalog:
         self._schema = ", ".join([*(f"{name} string" for name in (*names, FOLDER, "held_in")), *facts])
 
     def catalog(self, version: Version | None = None) -> DataFrame:
-        """Return one row per master, with its folder and the version it is ``held_in``."""
-        return self.folder.read("catalog", self._schema, [version] if version else self.folder.versions()[-1:])
+        """Return one row per master, with the version that it is ``held_in`` and the ``path`` of its folder."""
+        entries = self.folder.read("catalog", self._schema, [version] if version else self.folder.versions()[-1:])
+        masters = literal(f"{self.folder.root}/masters")
+        return entries.selectExpr("*", f"{masters} || '/version=' || held_in || '/{FOLDER}=' || {FOLDER} AS path")
 
     def _label(self) -> Column:
         """Name a master's folder. Object keys can be too long or too odd for that, so a digest tells them apart."""
@@ -56,7 +59,7 @@ class MasterCatalog:
         return F.concat_ws("~", readable, F.substring(digest, 1, 24))
 
     def _register(self, version: Version, written: DataFrame) -> None:
-        unchanged = self.catalog().join(written, self.names, "left_anti")
+        unchanged = self.catalog().drop("path").join(written, self.names, "left_anti")
         entries = written.withColumns({FOLDER: self._label(), "held_in": F.lit(version.name)})
         self.folder.write("catalog", version, stack([unchanged, entries]))
 
@@ -116,7 +119,7 @@ class CsvMasters(MasterCatalog):
         catalog = self.catalog()
         paths = [self.folder.path("masters", version) for version in self._holding_versions(catalog)]
         folder_of_file = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$')"
-        current = catalog.select(*self.names, F.format_string(f"version=%s/{FOLDER}=%s", "held_in", FOLDER).alias("table"))
+        current = catalog.selectExpr(*self.names, "substring_index(path, '/', -2) AS table")
         texts = read_texts(self.spark, paths, Dialect())
         pieces = to_pieces(texts, Dialect(), folder_of_file, split_fields).join(current, "table")
         # Every part holds a row, so only a master's first part can begin at row 1.
@@ -174,7 +177,7 @@ class MergedMasters(CsvMasters):
         else:
             rows = self.folder.read("rows", self._row_schema, self._holding_versions(entries))
         current = rows.where("NOT is_header").withColumnRenamed("version", "held_in").join(entries, [*MASTER, "held_in"], "left_semi")
-        return Masters(entries.drop(FOLDER, "held_in", "row_files"), current.drop("held_in", "is_header"))
+        return Masters(entries.drop(FOLDER, "path", "held_in", "row_files"), current.drop("held_in", "is_header"))
 
     def _keep_rows(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
         measured = lines.selectExpr(f"* EXCEPT ({FOLDER})", f"octet_length({format_record('cells')}) + 1 AS line_bytes")

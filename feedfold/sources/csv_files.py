@@ -8,6 +8,7 @@ A *table* is one file, or a folder of part files in name order that each start w
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,9 +21,13 @@ from feedfold.functions.values import common_type, value_class
 from feedfold.operators.frames import no_rows, partition_count
 from feedfold.sources import filesystem
 from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_shapes, to_pieces, whole_records
+from feedfold.sources.object_stores import FolderStore
 
 CHUNK_LINES = 32_768
 
+# File names that Spark's sources pass over or cannot open.
+_SHUNNED_NAME = re.compile(r"/(?:[_.]|[^/]*:)[^/]*$")
+
 
 class MalformedCsvError(ValueError):
     """A file cannot be read as CSV."""
@@ -50,7 +55,9 @@ class CsvTable:
 
 def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvTable:
     """Read and check the table at ``path``. Raises :class:`MalformedCsvError` if any part of it is broken."""
-    pieces = to_pieces(read_texts(spark, [path], dialect), dialect, table=literal(path))
+    is_shunned = _SHUNNED_NAME.search(path) and filesystem.is_file(spark, path)
+    texts = _read_as_object(spark, path, dialect) if is_shunned else read_texts(spark, [path], dialect)
+    pieces = to_pieces(texts, dialect, table=literal(path))
     shape = table_shapes(pieces).first()
     if shape is None or shape.fault:
         raise MalformedCsvError(f"{path} {shape.fault if shape else 'has no header'}")
@@ -96,3 +103,12 @@ def read_texts(
     position = F.expr(f"struct(file_block_start, line_id DIV {chunk_lines}) AS position")
     joined = F.expr("array_join(sort_array(collect_list(struct(line_id, value))).value, chr(10)) || chr(10) AS text")
     return small.unionByName(whole_records(lines.groupBy("file_path", "file_size", position).agg(joined), dialect))
+
+
+def _read_as_object(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    root, folder, name = filesystem.qualified(spark, path).rsplit("/", 2)
+    wanted = spark.sql(f"SELECT {literal(folder)} AS bucket_name, {literal(name)} AS object_key")
+    chunks = FolderStore(spark, root, whole_file_bytes=0).fetch(wanted).chunks
+    if chunks is None:
+        raise MalformedCsvError(f"{path} has no header")
+    return whole_records(chunks.selectExpr("object_key AS file_path", "file_size", "position", "text"), dialect)

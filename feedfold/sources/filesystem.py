@@ -18,10 +18,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is a file rather than a folder or nothing."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as an absolute URI."""
+    system, location = _resolve(spark, path)
+    return str(system.makeQualified(location))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in ``folder``. An absent folder is empty; any other failure is raised."""
     system, location = _resolve(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # All paths are fetched as one text, "{a,b}", since a call into the JVM for each would take too long.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT
+from feedfold.functions.csv_text import without_byte_order_mark
+from feedfold.functions.sql import literal
 from feedfold.operators.frames import stack
 from feedfold.sources.csv_objects import with_sizes
 from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES
 from feedfold.workspace import checkpointed
 
+MAX_NAMED_OBJECTS = 1_000
 CHUNK_BYTES = 4 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -62,10 +66,18 @@ class TableStore:
         return with_sizes(self.objects).select(*OBJECT, "modified_at", "size_bytes")
 
     def existing(self, wanted: DataFrame) -> DataFrame:
-        return self.fetch(wanted).whole.select(*OBJECT)
+        return self.objects.select(*OBJECT).join(wanted, list(OBJECT), "left_semi")
 
     def fetch(self, wanted: DataFrame) -> Contents:
-        return Contents(self.objects.join(wanted, list(OBJECT), "left_semi").select(*OBJECT, "file_text"))
+        """Pick the wanted rows. A few, as in one batch of a stream, are named to the scan so that it can skip."""
+        objects = self.objects.select(*OBJECT, "file_text")
+        few = wanted.select(*OBJECT).take(MAX_NAMED_OBJECTS + 1)
+        if not few:
+            return Contents(objects.limit(0))
+        if len(few) <= MAX_NAMED_OBJECTS:
+            buckets, keys = (literal(*set(names)) for names in zip(*few))
+            objects = objects.where(f"bucket_name IN ({buckets}) AND object_key IN ({keys})")
+        return Contents(objects.join(wanted, list(OBJECT), "left_semi"))
 
 
 class FolderStore:
@@ -80,7 +92,8 @@ class FolderStore:
         self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES, chunk_bytes: int = CHUNK_BYTES
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        uri = root if urlparse(root).scheme else f"file://{os.path.abspath(root)}"
+        self.root = quote(re.sub("^s3a:", "s3:", uri.rstrip("/")), safe="/:@")
         self.whole_file_bytes = whole_file_bytes
         self.chunk_bytes = chunk_bytes
 
@@ -126,10 +139,12 @@ class FolderStore:
             ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(file_size - 1, 0), {span}L)) AS position")
             return self._read(self._dealt(ranges, total_bytes // _BYTES_PER_TASK), span)
 
-        whole = read(found.where(f"NOT {is_large}"), self.whole_file_bytes)
+        whole = read(found.where(f"NOT {is_large}"), self.whole_file_bytes + 1)
+        chunks = read(found.where(is_large), self.chunk_bytes)
+        text = F.expr(f"IF(position = 0, {without_byte_order_mark('text')}, text)")
         return Contents(
             whole.selectExpr(*OBJECT, "coalesce(try_validate_utf8(text), '') AS file_text"),
-            read(found.where(is_large), self.chunk_bytes) if any_large else None,
+            chunks.withColumn("text", text) if any_large else None,
         )
 
     def _sizes(self, wanted: DataFrame) -> DataFrame:

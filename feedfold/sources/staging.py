@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
-from feedfold.functions.csv_text import Dialect, cell_at, index_of, without_byte_order_mark
+from feedfold.functions.csv_text import Dialect, cell_at, index_of
 from feedfold.functions.values import is_number, key_identity, key_kind
 from feedfold.operators.frames import broadcast_if_small, stack
 from feedfold.sources.csv_objects import csv_objects, parse_objects, with_keys
@@ -52,8 +52,7 @@ def stage_files(contents: Contents, registry: FeedRegistry) -> DataFrame:
 def _in_pieces(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Stage large files. What can be seen within one row for a small file is aggregated over its pieces here."""
     chunks = chunks.selectExpr("*", "bucket_name || '/' || object_key AS table")
-    text = f"IF(position = 0, {without_byte_order_mark('text')}, text) AS text"
-    texts = whole_records(chunks.selectExpr("table AS file_path", "size_bytes AS file_size", "position", text), dialect)
+    texts = whole_records(chunks.selectExpr("table AS file_path", "size_bytes AS file_size", "position", "text"), dialect)
     pieces = to_pieces(texts, dialect, table="file_path")
 
     files = chunks.where("position = 0").drop("text").join(table_shapes(pieces).drop("size_bytes"), "table", "left")

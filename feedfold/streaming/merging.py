@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedfold.operators.merge_counts import counts_per_upload
 from feedfold.operators.upsert import UPLOAD_ID, upsert, upsert_into_unique
 from feedfold.plans.service import MergeService
+from feedfold.session import concurrently
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.streaming.job import StreamJob
 
@@ -58,9 +59,10 @@ class MasterStream(StreamJob):
         with self.folder.commit(batch_id) as version:
             master = self.master()
             merge = upsert if version.number == 1 else upsert_into_unique
-            self.folder.write("master", version, merge(master, uploads, self.keys))
+            steps = [lambda: self.folder.write("master", version, merge(master, uploads, self.keys))]
             if self.audited:
-                self.folder.write("audit", version, counts_per_upload(master, uploads, self.keys))
+                steps.append(lambda: self.folder.write("audit", version, counts_per_upload(master, uploads, self.keys)))
+            concurrently(uploads.sparkSession, *steps)
 
     def master(self) -> DataFrame:
         """Return the master as last published."""

@@ -90,6 +90,12 @@ def test_a_broken_master_never_passes_as_empty(spark, tmp_path, contents, fault)
         read_csv_or_empty(spark, str(tmp_path), "a")
 
 
+@pytest.mark.parametrize("name", ["_draft.csv", ".hidden", "at 12:30.csv"])
+def test_names_that_spark_shuns_are_read_too(spark, tmp_path, name):
+    table = read_csv(spark, put(tmp_path, f"my shop/100%/user/{name}", '\N{BYTE ORDER MARK}k,v\n1,"a\nb"\n'))
+    assert (table.columns, table.to_frame().collect()) == (["k", "v"], [(1, "1", "a\nb")])
+
+
 def test_an_absent_master_is_empty_even_if_a_longer_name_exists(spark, tmp_path):
     put(tmp_path, "a.csv.bak", "k,v\n1,2\n")
     table = read_csv_or_empty(spark, f"{tmp_path}/a.csv", "k")

@@ -2,16 +2,17 @@
 
 import csv
 import io
+import re
 
 import pytest
 
 from feedfold import Backlog, Feed, FeedRegistry, MasterRebuild, MergeService, VersionedFolder
-from feedfold.sources.object_stores import FolderStore
+from feedfold.sources.object_stores import FolderStore, TableStore
 from feedfold.sources.tables import read_registry, read_table
 from tests.support.awkward_tables import announcement
 from tests.support.files import parts, put, read_parts
 from tests.support.one_at_a_time import Service
-from tests.support.results import assert_same_rows, frame
+from tests.support.results import assert_same_rows, frame, plan_of
 
 REGISTRY = FeedRegistry([
     Feed(0, "Parts", "user/parts*", "mstr/parts.csv", "No", ";", "'"),
@@ -43,10 +44,7 @@ def announce(spark, keys):
 
 
 def folders(service):
-    return {
-        row.master_key: f"{service.folder.root}/masters/version={row.held_in}/master_folder={row.master_folder}"
-        for row in service.masters.catalog().collect()
-    }
+    return {row.master_key: row.path for row in service.masters.catalog().collect()}
 
 
 def test_a_folder_store_is_served_across_runs_reruns_and_a_crash(spark, store, tmp_path, monkeypatch):
@@ -141,6 +139,13 @@ def test_files_read_in_chunks_merge_as_they_do_one_at_a_time(spark, awkward_dir,
     assert_same_rows(backlog.merges.merged().rows.select("master_key", "source_turn", "source_row", "cells"), expected)
 
 
+def test_a_few_wanted_objects_are_named_to_the_scan(spark, awkward_dir):
+    wanted = frame(spark, "bucket_name string, object_key string", [("busy", "stray.csv"), ("quiet", "it's gone")])
+    fetched = TableStore(read_table(spark, awkward_dir, "stored_objects")).fetch(wanted).whole
+    assert re.search(r"PushedFilters: .*In\(object_key", plan_of(fetched))
+    assert fetched.collect() == [("busy", "stray.csv", "Id\n1\n")]
+
+
 def test_a_store_that_is_not_there_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(Exception, match="cannot be reached"):
         Backlog(announce(spark, {1: "user/a"}), REGISTRY, f"{tmp_path}/unmounted").results().collect()
