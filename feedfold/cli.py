@@ -48,7 +48,9 @@ def named_queries() -> dict[str, Query]:
 
 def _parser() -> argparse.ArgumentParser:
     registry = argparse.ArgumentParser(add_help=False)
-    registry.add_argument("--feeds", help="the registry, as Parquet or as a .json array; without it all feeds are default")
+    registry.add_argument(
+        "--feeds", help="the registry, as Parquet or as a .json array; without it all feeds are default"
+    )
     publishing = argparse.ArgumentParser(add_help=False, parents=[registry])
     store = publishing.add_mutually_exclusive_group(required=True)
     store.add_argument("--store-folder", help="a folder with one subfolder of files per bucket")
@@ -59,8 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     serve = commands.add_parser("serve", parents=[publishing], help="merge the uploads that notifications announce")
-    serve.add_argument("--notifications", required=True, help="a Parquet table, or with --every a folder that files arrive in")
-    serve.add_argument("--every", type=float, metavar="SECONDS", help="keep running, and look for new notifications this often")
+    serve.add_argument(
+        "--notifications", required=True, help="a Parquet table, or with --every a folder that files arrive in"
+    )
+    serve.add_argument(
+        "--every", type=float, metavar="SECONDS", help="keep running, and look for new notifications this often"
+    )
     serve.add_argument("--idle-minutes", type=float, help="with --every: stop after this long without a notification")
     serve.set_defaults(run=_serve)
 
@@ -71,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (serve, merge):
         command.add_argument("--infer-types", action="store_true", help="respell values in their column's type")
 
-    commands.add_parser("rebuild", parents=[publishing], help="make all masters anew from the uploads").set_defaults(run=_rebuild)
+    rebuild = commands.add_parser("rebuild", parents=[publishing], help="make all masters anew from the uploads")
+    rebuild.set_defaults(run=_rebuild)
+
     commands.add_parser("list", help="name the ready-made jobs")
 
     query = commands.add_parser("query", help="run a ready-made job over a folder of tables")
@@ -83,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
-    merging = MergeService(spark, _registry(spark, options), _store(spark, options), options.output, options.infer_types)
+    registry, store = _registry(spark, options), _store(spark, options)
+    merging = MergeService(spark, registry, store, options.output, options.infer_types)
     if options.every:
         stream = read_inbox(spark, options.notifications, SCHEMAS["notifications"])
         _await_idle(MergeServiceStream(merging).start(stream, timedelta(seconds=options.every)), options.idle_minutes)
@@ -94,6 +103,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _await_idle(query: StreamingQuery, idle_minutes: float | None) -> None:
+    """Wait for the stream to end, and stop it between batches once it has been idle for the given time."""
     last_busy, last_offset = time.monotonic(), None
     while not query.awaitTermination(1):
         progress = query.lastProgress
@@ -137,8 +147,9 @@ def _registry(spark: SparkSession, options: argparse.Namespace) -> FeedRegistry:
     if not options.feeds:
         return FeedRegistry()
     reader = spark.read.schema(FEED_SCHEMA)
-    is_json = options.feeds.endswith(".json")
-    return FeedRegistry.from_table(reader.json(options.feeds, multiLine=True, mode="FAILFAST") if is_json else reader.parquet(options.feeds))
+    if options.feeds.endswith(".json"):
+        return FeedRegistry.from_table(reader.json(options.feeds, multiLine=True, mode="FAILFAST"))
+    return FeedRegistry.from_table(reader.parquet(options.feeds))
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame | str:

@@ -14,11 +14,11 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold.frames import computed_once
 from feedfold.functions.csv_text import Dialect
 from feedfold.functions.globs import matches_glob
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.text import without_prefix
-from feedfold.operators.frames import computed_once
 
 # The columns that identify a stored object and a master.
 OBJECT = ("bucket_name", "object_key")
@@ -98,11 +98,12 @@ class FeedRegistry:
 
     @classmethod
     def from_table(cls, feeds: DataFrame, layout: Layout = Layout()) -> FeedRegistry:
-        """Load the registry from a table with the fields of :class:`Feed`."""
+        """Load the registry from a table with the fields of :class:`Feed`. A null dialect is the default one."""
         rows = feeds.select(*[field.name for field in fields(Feed)]).take(MAX_FEEDS + 1)
         if len(rows) > MAX_FEEDS:
             raise ValueError(f"a registry holds at most {MAX_FEEDS} feeds")
-        return cls([Feed(**{name: value for name, value in row.asDict().items() if value is not None}) for row in rows], layout)
+        given = [{name: value for name, value in row.asDict().items() if value is not None} for row in rows]
+        return cls([Feed(**settings) for settings in given], layout)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Return the registry as a table."""
@@ -126,18 +127,11 @@ class FeedRegistry:
         feed, with a master of its own under the same name. The remaining keys have ``none`` and null in the
         feed's columns. ``priority`` is null unless the feed is registered.
         """
-        layout = self.layout
-        name = f"substr(object_key, {len(layout.landing_folder) + 1})"
-        default = f"""struct(
-            bigint(NULL) AS priority, {name} AS feed_name, object_key AS key_pattern,
-            {literal(layout.master_folder)} || {name} AS master_key, {literal(layout.default_key)} AS primary_key,
-            {literal(Dialect.delimiter)} AS field_delimiter, {literal(Dialect.quote)} AS text_qualifier)"""
-        cases = [f"WHEN {matches_glob('object_key', feed.key_pattern)} THEN {index}" for index, feed in enumerate(self.feeds)]
-        registered = f"get({self._entries()}, CASE {' '.join(cases)} END)" if cases else "NULL"
-        feed = f"coalesce({registered}, IF(startswith(object_key, {literal(layout.landing_folder)}), {default}, NULL))"
-        return computed_once(rows, _feed=feed).selectExpr(
+        return computed_once(rows, _feed=f"coalesce({self._registered_feed()}, {self._default_feed()})").selectExpr(
             "* EXCEPT (_feed)",
-            "CASE WHEN _feed IS NULL THEN 'none' WHEN _feed.priority IS NULL THEN 'default' ELSE 'registered' END AS route",
+            """CASE WHEN _feed IS NULL THEN 'none'
+                    WHEN _feed.priority IS NULL THEN 'default'
+                    ELSE 'registered' END AS route""",
             "_feed.* EXCEPT (key_pattern)",
         )
 
@@ -157,6 +151,24 @@ class FeedRegistry:
         """Name a master's key column: that of its first feed, or the default key if it has no feed."""
         return f"coalesce(get({self.feeds_of_master(master_key)}, 0).primary_key, {literal(self.layout.default_key)})"
 
+    def _registered_feed(self) -> Sql:
+        tests = [matches_glob("object_key", feed.key_pattern) for feed in self.feeds]
+        cases = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
+        return f"get({self._entries()}, CASE {cases} END)" if cases else "NULL"
+
+    def _default_feed(self) -> Sql:
+        layout = self.layout
+        name = f"substr(object_key, {len(layout.landing_folder) + 1})"
+        feed = f"""struct(
+            bigint(NULL) AS priority,
+            {name} AS feed_name,
+            object_key AS key_pattern,
+            {literal(layout.master_folder)} || {name} AS master_key,
+            {literal(layout.default_key)} AS primary_key,
+            {literal(Dialect.delimiter)} AS field_delimiter,
+            {literal(Dialect.quote)} AS text_qualifier)"""
+        return f"IF(startswith(object_key, {literal(layout.landing_folder)}), {feed}, NULL)"
+
     def _entries(self) -> Sql:
         return _constant([asdict(feed) for feed in self.feeds], _FEEDS_TYPE)
 

@@ -1,4 +1,4 @@
-"""Small DataFrame helpers that the other operators build on."""
+"""Small DataFrame helpers that the rest of the library builds on."""
 
 from __future__ import annotations
 
@@ -10,33 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedfold.functions.sql import Sql, identifier
-from feedfold.functions.text import column
 from feedfold.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
 
 
-def computed_once(rows: DataFrame, **columns: Column | Sql) -> DataFrame:
+def with_columns(rows: DataFrame, /, **columns: Column | Sql) -> DataFrame:
+    """Add or replace the named columns."""
+    return rows.withColumns({name: _as_column(value) for name, value in columns.items()})
+
+
+def computed_once(rows: DataFrame, /, **columns: Column | Sql) -> DataFrame:
     """Add costly columns in such a way that each is evaluated once per row.
 
     With ``withColumn`` Spark copies the expression into every filter that it pushes down, and into lambdas,
     where it then runs once per array element. It does not look through a generator.
     """
-    fields = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.select("*", F.inline(F.array(F.struct(*_named(columns)))))
+
+
+def aggregated(rows: DataFrame, by: Sequence[str], /, **aggregates: Column | Sql) -> DataFrame:
+    """Compute the named aggregates per value of the columns ``by``, or over all rows if there are none."""
+    return rows.groupBy(*map(identifier, by)).agg(*_named(aggregates))
 
 
-def aggregated(rows: DataFrame, by: Sequence[str], **aggregates: Sql) -> DataFrame:
-    """Group by the columns ``by`` and compute the named SQL aggregates."""
-    return rows.groupBy(*map(identifier, by)).agg(*[F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()])
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """Append DataFrames by column name, with null in the columns that one of them lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys`` so that null matches null. The left side's key columns are kept."""
     twins = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    matches = " AND ".join(f"{identifier(key)} <=> {twin}" for key, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -54,11 +62,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append DataFrames by column name, with null in the columns that one of them lacks."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return an empty table that the optimiser knows to be empty, so that work on it is planned away."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -71,6 +74,14 @@ def partition_count(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than that. A large input is left as it is."""
+    """Deal a scan out to all cores if it has too few splits to occupy them. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if partition_count(scan) >= cores else scan.repartition(cores)
+    return scan if partition_count(scan) > cores // 2 else scan.repartition(cores)
+
+
+def _as_column(value: Column | Sql) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def _named(columns: dict[str, Column | Sql]) -> list[Column]:
+    return [_as_column(value).alias(name) for name, value in columns.items()]

@@ -87,7 +87,9 @@ def column_names(header_fields: Sql) -> Sql:
     An empty one at index i reads ``Unnamed: i``, and an ``x`` that is taken reads as the first free one of
     ``x.1``, ``x.2`` and so on.
     """
-    first_free = "get(array_except(transform(sequence(1, size(_taken)), _number -> _name || '.' || _number), _taken), 0)"
+    first_free = (
+        "get(array_except(transform(sequence(1, size(_taken)), _number -> _name || '.' || _number), _taken), 0)"
+    )
     return f"""aggregate(
         transform({header_fields}, (_name, _index) -> IF(_name = '', 'Unnamed: ' || _index, _name)),
         CAST(array() AS array<string>),

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 Sql = str
 """The text of a Spark SQL expression, for ``selectExpr``, ``where`` or ``functions.expr``."""
 
@@ -23,6 +26,16 @@ def identifier(name: str) -> Sql:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column(name: str) -> Column:
+    """Refer to a column by its exact name, whatever characters that holds."""
+    return F.col(identifier(name))
+
+
+def total(value: Sql, where: Sql = "true") -> Sql:
+    """Sum a value over the rows that meet a condition, giving 0 rather than null if there is nothing to add."""
+    return f"coalesce(sum({value}) FILTER (WHERE {where}), 0)"
+
+
 def let(steps: dict[str, Sql], result: Sql) -> Sql:
     """Compute each named step once, for the later steps and the ``result`` to use."""
     for name, value in reversed(steps.items()):

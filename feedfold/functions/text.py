@@ -7,13 +7,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedfold.functions.sql import identifier
-
-
-def column(name: str) -> Column:
-    """Refer to a column by its exact name, even if that holds dots or backticks."""
-    return F.col(identifier(name))
-
 
 def regex_literal(character: str) -> str:
     """Spell a character so that it stands for itself in a Java regular expression, inside a set or outside."""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.frames import aggregated, computed_once
 from feedfold.functions.text import ascii_lower, text_shape
-from feedfold.operators.frames import aggregated, computed_once
 from feedfold.sources.csv_objects import file_columns, parse_objects, well_formed
 from feedfold.workspace import stored
 
@@ -29,14 +29,7 @@ def suggest_renames(objects: DataFrame, registry: FeedRegistry, min_score: float
     """
     parsed = well_formed(parse_objects(objects, registry))
     files = stored(parsed.select(*OBJECT, "master_key", "is_upload", "columns", "rows"), "parsed-files")
-    uploads, masters = files.where("is_upload"), files.where("NOT is_upload")
-    compared = uploads.join(masters.selectExpr(*MASTER, "columns AS held"), list(MASTER)).selectExpr(
-        *OBJECT, "master_key", "array_except(columns, held) AS added", "array_except(held, columns) AS omitted"
-    )
-    drifted = stored(compared.where("size(added) > 0 AND size(omitted) > 0"), "drifted-headers")
-    missed = aggregated(drifted.selectExpr(*MASTER, "explode(omitted) AS name"), MASTER, missed="collect_set(name)")
-    added = file_columns(uploads.join(drifted, [*OBJECT, "master_key"])).where("array_contains(added, column_name)")
-    omitted = file_columns(masters.join(missed, list(MASTER))).where("array_contains(missed, column_name)")
+    added, omitted = _differing_columns(files)
 
     new = _traits(added, "object_key", "omitted").withColumnRenamed("column_name", "upload_column")
     old = _traits(omitted).withColumnsRenamed({"column_name": "master_column", "share": "master_share"})
@@ -52,7 +45,21 @@ def suggest_renames(objects: DataFrame, registry: FeedRegistry, min_score: float
         return F.row_number().over(Window.partitionBy(*OBJECT, side).orderBy(F.desc("score"), other)) == 1
 
     is_mutual = is_best_for("upload_column", "master_column") & is_best_for("master_column", "upload_column")
-    return scored.where(F.col("score") > min_score).withColumn("is_mutual", is_mutual).where("is_mutual").drop("is_mutual")
+    candidates = scored.where(F.col("score") > min_score).withColumn("is_mutual", is_mutual)
+    return candidates.where("is_mutual").drop("is_mutual")
+
+
+def _differing_columns(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the values of the columns that uploads add while omitting others, and of the omitted master columns."""
+    uploads, masters = files.where("is_upload"), files.where("NOT is_upload")
+    compared = uploads.join(masters.selectExpr(*MASTER, "columns AS held"), list(MASTER)).selectExpr(
+        *OBJECT, "master_key", "array_except(columns, held) AS added", "array_except(held, columns) AS omitted"
+    )
+    drifted = stored(compared.where("size(added) > 0 AND size(omitted) > 0"), "drifted-headers")
+    missed = aggregated(drifted.selectExpr(*MASTER, "explode(omitted) AS name"), MASTER, missed="collect_set(name)")
+    added = file_columns(uploads.join(drifted, [*OBJECT, "master_key"])).where("array_contains(added, column_name)")
+    omitted = file_columns(masters.join(missed, list(MASTER))).where("array_contains(missed, column_name)")
+    return added, omitted
 
 
 def _traits(columns: DataFrame, *kept: str) -> DataFrame:

@@ -40,8 +40,8 @@ class FeedSuggester:
         priorities = sorted(row.priority for row in uploads.select("priority").distinct().take(MAX_FEEDS))
         if not priorities:
             return None
-        labelled = _with_features(uploads).withColumn("label", F.array_position(_as_array(priorities), F.col("priority")) - 1)
-        return cls(NaiveBayes(smoothing=0.01).fit(labelled), priorities)
+        label = F.array_position(_as_array(priorities), F.col("priority")) - 1
+        return cls(NaiveBayes(smoothing=0.01).fit(_with_features(uploads).withColumn("label", label)), priorities)
 
     def suggest(self, uploads: DataFrame) -> DataFrame:
         """Add ``suggested_priority`` and ``confidence`` to rows with ``terms``."""

@@ -41,10 +41,12 @@ class DurationModel:
             return None
         weighted = merges.withColumn("weight", 1 / F.greatest(F.abs("actual_seconds"), F.lit(0.1)))
         examples = VectorAssembler(inputCols=list(SIZES), outputCol="features").transform(weighted)
-        fitted = LinearRegression(labelCol="actual_seconds", weightCol="weight", solver="normal", regParam=1e-6).fit(examples)
+        learner = LinearRegression(labelCol="actual_seconds", weightCol="weight", solver="normal", regParam=1e-6)
+        fitted = learner.fit(examples)
         return cls(fitted.intercept, *map(float, fitted.coefficients))
 
     def predicted_seconds(self) -> Column:
         """Predict the duration of a merge from the row's two sizes."""
         upload_bytes, master_bytes = map(F.col, SIZES)
-        return F.greatest(upload_bytes * self.per_upload_byte + master_bytes * self.per_master_byte + self.fixed, F.lit(0.0))
+        seconds = self.fixed + upload_bytes * self.per_upload_byte + master_bytes * self.per_master_byte
+        return F.greatest(seconds, F.lit(0.0))

@@ -37,11 +37,17 @@ class FailureModel:
         Attempts that differ only in the digits of their names are one weighted example, so the iterations run
         over far fewer rows than the logs have.
         """
-        alike = ["bucket_name", name_family(F.col("object_key")).alias("object_key"), F.col("has_failed").cast("double").alias("label")]
+        alike = [
+            "bucket_name",
+            name_family(F.col("object_key")).alias("object_key"),
+            F.col("has_failed").cast("double").alias("label"),
+        ]
         examples = checkpointed(attempts.groupBy(*alike).agg(F.count("*").alias("weight")))
         if examples.isEmpty():
             return None
-        learner = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4)
+        learner = LogisticRegression(
+            weightCol="weight", family="binomial", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4
+        )
         return cls(learner.fit(_with_features(examples)))
 
     def score(self, uploads: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.text import column
-from feedfold.operators.frames import stack
-from feedfold.operators.merge_counts import total
+from feedfold.frames import aggregated, stack, with_columns
+from feedfold.functions.sql import column
 from feedfold.operators.ordered import first_after, last_before, total_before, with_running
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, UPLOAD_ID, data_columns, keep_last, union_by_name, upsert
 
@@ -25,29 +24,27 @@ def before_and_after(rows: DataFrame, keys: Sequence[str], is_change: Column) ->
     """
     row = F.struct(*[column(name) for name in rows.columns if name not in keys])
     place = F.struct(*ARRIVAL)
-    return rows.groupBy(*map(column, keys)).agg(
-        F.max_by(row, F.when(~is_change, place)).alias("old"), F.max_by(row, F.when(is_change, place)).alias("new")
-    )
+    old, new = F.max_by(row, F.when(~is_change, place)), F.max_by(row, F.when(is_change, place))
+    return aggregated(rows, keys, old=old, new=new)
 
 
 def change_feed(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys that the uploads insert or really change, with the columns that differ in the end."""
     rows = union_by_name(master, uploads)
+    pairs = before_and_after(rows, keys, F.col(UPLOAD_ID).isNotNull()).where("new IS NOT NULL")
     old, new = F.col("old"), F.col("new")
     differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in data_columns(rows, *keys)]
-    changes = before_and_after(rows, keys, F.col(UPLOAD_ID).isNotNull()).where(new.isNotNull()).select(
+    changes = pairs.select(
         *map(column, keys),
         F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
         F.array_compact(F.array(*differing)).cast("array<string>").alias("changed_columns"),
-        *[new[name].alias(name) for name in ARRIVAL],
+        *[f"new.{name}" for name in ARRIVAL],
     )
     return changes.where("change_type = 'insert' OR size(changed_columns) > 0")
 
 
 def column_changes(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count per master and column the values that replacing matched rows erases, fills, changes or leaves."""
-    rows = union_by_name(master, uploads)
-    pairs = before_and_after(rows, keys, F.col(UPLOAD_ID).isNotNull()).where("old IS NOT NULL AND new IS NOT NULL")
 
     def tally(name: str) -> Column:
         old, new = F.col("old")[name], F.col("new")[name]
@@ -59,9 +56,10 @@ def column_changes(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -
             F.count_if(old.eqNullSafe(new)).alias("same_count"),
         )
 
-    by = keys[:-1]
-    tallies = F.array(*[tally(name) for name in data_columns(rows, *keys)])
-    return pairs.groupBy(*by).agg(tallies.alias("tallies")).select(*by, F.inline("tallies"))
+    rows = union_by_name(master, uploads)
+    pairs = before_and_after(rows, keys, F.col(UPLOAD_ID).isNotNull()).where("old IS NOT NULL AND new IS NOT NULL")
+    tallies = F.array(*map(tally, data_columns(rows, *keys)))
+    return aggregated(pairs, keys[:-1], tallies=tallies).select(*keys[:-1], F.inline("tallies"))
 
 
 def key_versions(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,14 +69,14 @@ def key_versions(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) ->
     ``from_upload_id`` is null for the master's version and ``to_upload_id`` for the current one.
     """
     rows = union_by_name(master, uploads)
-    values = F.struct(*[column(name) for name in data_columns(rows, *keys)])
+    values = F.struct(*map(column, data_columns(rows, *keys)))
     states = keep_last(rows, [*keys, UPLOAD_ID], [LINE_NO]).drop(LINE_NO)
     compared = with_running(states, keys, [UPLOAD_ID], _earlier=last_before(values))
     openings = compared.where(~values.eqNullSafe(F.col("_earlier"))).drop("_earlier")
     versions = with_running(
         openings, keys, [UPLOAD_ID], version_no=total_before(F.lit(1)), to_upload_id=first_after(F.col(UPLOAD_ID))
     )
-    return versions.withColumn("version_no", F.col("version_no") + 1).withColumnRenamed(UPLOAD_ID, "from_upload_id")
+    return with_columns(versions, version_no="version_no + 1").withColumnRenamed(UPLOAD_ID, "from_upload_id")
 
 
 def master_as_of(
@@ -91,24 +89,27 @@ def master_as_of(
 
 def around_latest_upload(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key's row without (``old``) and in (``new``) the latest upload of its master."""
-    by = list(keys[:-1])
-    latest = uploads.groupBy(*by).agg(F.max(UPLOAD_ID).alias(UPLOAD_ID), F.lit(True).alias("_is_latest"))
-    rows = union_by_name(master, uploads.join(latest, [*by, UPLOAD_ID], "left"))
+    latest = aggregated(uploads, keys[:-1], upload_id=F.max(UPLOAD_ID), _is_latest="true")
+    rows = union_by_name(master, uploads.join(latest, [*keys[:-1], UPLOAD_ID], "left"))
     pairs = before_and_after(rows, keys, F.col("_is_latest").isNotNull())
     return pairs.withColumns({side: F.col(side).dropFields("_is_latest") for side in ("old", "new")})
 
 
 def late_overwrites(uploads: DataFrame, keys: Sequence[str], upload_files: DataFrame) -> DataFrame:
     """Find keys whose merged row comes from a file that was sent before another file with the same key."""
-    key_columns = [column(key) for key in keys]
-    dated = uploads.select(*key_columns, UPLOAD_ID).join(upload_files.select(UPLOAD_ID, "sent_at"), UPLOAD_ID, "left")
-    rivals = dated.groupBy(*key_columns).agg(
-        F.max(F.struct(UPLOAD_ID, "sent_at")).alias("winning"), F.max(F.struct("sent_at", UPLOAD_ID)).alias("newest")
+    sent = upload_files.select(UPLOAD_ID, "sent_at")
+    dated = uploads.select(*map(column, keys), UPLOAD_ID).join(sent, UPLOAD_ID, "left")
+    rivals = aggregated(
+        dated, keys, winning="max(struct(upload_id, sent_at))", newest="max(struct(sent_at, upload_id))"
     )
-    return rivals.where("newest.sent_at > winning.sent_at").select(
-        *key_columns,
-        *[F.col(side)[name].alias(f"{side}_{name}") for side in ("winning", "newest") for name in (UPLOAD_ID, "sent_at")],
+    overwritten = with_columns(
+        rivals.where("newest.sent_at > winning.sent_at"),
+        winning_upload_id="winning.upload_id",
+        winning_sent_at="winning.sent_at",
+        newest_upload_id="newest.upload_id",
+        newest_sent_at="newest.sent_at",
     )
+    return overwritten.drop("winning", "newest")
 
 
 def upload_survival(upload_files: DataFrame, feeds: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -118,11 +119,9 @@ def upload_survival(upload_files: DataFrame, feeds: Sequence[tuple[DataFrame, Se
     """
     tallies = []
     for uploads, keys in feeds:
-        winners = uploads.groupBy(*map(column, keys)).agg(F.max(UPLOAD_ID).alias(UPLOAD_ID))
-        tallies.append(winners.select(UPLOAD_ID, F.lit(1).alias("surviving")))
-        tallies.append(uploads.select(*ARRIVAL).distinct().select(UPLOAD_ID, F.lit(1).alias("delivered")))
-    counts = stack(tallies).groupBy(UPLOAD_ID).agg(
-        total("delivered").alias("row_count"), total("surviving").alias("surviving_count")
-    )
+        lines = uploads.select(*ARRIVAL).distinct()
+        survivors = aggregated(uploads, keys, upload_id=F.max(UPLOAD_ID))
+        tallies += [lines.selectExpr(UPLOAD_ID, "1 AS line"), survivors.selectExpr(UPLOAD_ID, "1 AS survivor")]
+    counts = aggregated(stack(tallies), [UPLOAD_ID], row_count="count(line)", surviving_count="count(survivor)")
     listed = upload_files.select(UPLOAD_ID).join(counts, UPLOAD_ID, "left").fillna(0, ["row_count", "surviving_count"])
-    return listed.withColumn("is_superseded", F.expr("row_count > 0 AND surviving_count = 0"))
+    return with_columns(listed, is_superseded="row_count > 0 AND surviving_count = 0")

@@ -34,7 +34,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for move in reversed(moves):
         onward = components.select("scope", F.col("node").alias("component"), F.col("component").alias("onward"))
         followed = move.join(onward, ["scope", "component"], "left")
-        components = checkpointed(followed.select("scope", "node", F.coalesce("onward", "component").alias("component")))
+        components = checkpointed(
+            followed.select("scope", "node", F.coalesce("onward", "component").alias("component"))
+        )
     return components
 
 
@@ -62,10 +64,12 @@ def _solve_scopes(links: DataFrame) -> DataFrame:
         for one, other in zip(scope["one"].to_pylist(), scope["other"].to_pylist()):
             parents[root(one)] = root(other)
         nodes, node_type = list(parents), scope["one"].type
-        return pa.table({
-            "scope": pa.repeat(scope["scope"][0], len(nodes)),
-            "node": pa.array(nodes, node_type),
-            "component": pa.array(map(root, nodes), node_type),
-        })
+        return pa.table(
+            {
+                "scope": pa.repeat(scope["scope"][0], len(nodes)),
+                "node": pa.array(nodes, node_type),
+                "component": pa.array(map(root, nodes), node_type),
+            }
+        )
 
     return links.groupBy("scope").applyInArrow(union_find, links.toDF("scope", "node", "component").schema.toNullable())

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
+from feedfold.frames import aggregated, computed_once, with_columns
 from feedfold.functions.clock import later_by, period_start, seconds_between, utc_date
 from feedfold.functions.text import form_decoded, hex_order
-from feedfold.operators.frames import computed_once
 from feedfold.operators.ordered import first_after, greatest_before, with_running
 from feedfold.sources.notifications import is_creation, named_objects, parse_notifications
 
+LATE_AFTER = timedelta(minutes=15)
+
 
 def routes(events: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Add each event's feed, the paths of its upload and master, and the names they are reported under."""
     layout, has_feed = registry.layout, F.col("master_key").isNotNull()
+    paths = {"upload_path": layout.path(), "master_path": layout.path("master_key")}
     names = {name: F.when(has_feed, value) for name, value in layout.display_names().items()}
-    return registry.route(events).withColumns({"upload_path": layout.path(), "master_path": layout.path("master_key"), **names})
+    return registry.route(events).withColumns(paths | names)
 
 
 def work_items(notifications: DataFrame, registry: FeedRegistry) -> DataFrame:
@@ -33,41 +36,48 @@ def work_items(notifications: DataFrame, registry: FeedRegistry) -> DataFrame:
         "seq",
         F.when(is_upload, "queued").when(~is_upload, "ignored").otherwise("rejected").alias("outcome"),
         *OBJECT,
-        *[F.when(is_upload, F.col(name)).alias(name) for name in ("master_key", "primary_key")],
+        F.when(is_upload, F.col("master_key")).alias("master_key"),
+        F.when(is_upload, F.col("primary_key")).alias("primary_key"),
     )
 
 
 def traffic_by_folder(events: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Count deliveries and objects per bucket and top folder, and mark those that may start a merge."""
-    top_folder = F.left("object_key", F.instr("object_key", "/")).alias("top_folder")
-    return events.groupBy("bucket_name", top_folder, layout.is_upload().alias("is_admitted")).agg(
-        F.count("*").alias("notification_count"), F.count_distinct("object_key").alias("object_count")
+    return aggregated(
+        with_columns(events, top_folder="left(object_key, instr(object_key, '/'))", is_admitted=layout.is_upload()),
+        ["bucket_name", "top_folder", "is_admitted"],
+        notification_count="count(*)",
+        object_count="count(DISTINCT object_key)",
     )
 
 
-def hourly_feed_traffic(events: DataFrame, registry: FeedRegistry, late_after: timedelta = timedelta(minutes=15)) -> DataFrame:
+def hourly_feed_traffic(events: DataFrame, registry: FeedRegistry, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Count announced uploads, their bytes and their late deliveries per hour of event time and feed.
 
     All default feeds share a null ``priority``. An event without a readable time counts when it was received.
+    Sizes are the senders' claims, so a sum beyond 64 bits gives null rather than stopping the job.
     """
     uploads = registry.route(events.where(is_creation() & registry.layout.is_upload()))
-    hour = period_start(F.coalesce("event_time", "received_at"), timedelta(hours=1))
-    return uploads.groupBy(hour.alias("hour_start"), "priority").agg(
-        F.count("*").alias("notification_count"),
-        F.try_sum(F.zeroifnull("object_size")).alias("announced_bytes"),
-        F.count_if(F.col("received_at") > later_by("event_time", late_after)).alias("late_count"),
+    return aggregated(
+        uploads.withColumn("hour_start", period_start(F.coalesce("event_time", "received_at"), timedelta(hours=1))),
+        ["hour_start", "priority"],
+        notification_count="count(*)",
+        announced_bytes="try_cast(sum(CAST(zeroifnull(object_size) AS DECIMAL(19))) AS BIGINT)",
+        late_count=F.count_if(F.col("received_at") > later_by("event_time", late_after)),
     )
 
 
 def delivery_lags(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate daily percentiles of the seconds from event to delivery, to within 0.05 percent in rank."""
     timed = computed_once(events, lag=seconds_between("event_time", "received_at")).where("lag IS NOT NULL")
-    daily = timed.groupBy(utc_date("received_at").alias("received_day")).agg(
-        F.count("*").alias("notification_count"),
-        F.approx_percentile("lag", [percent / 100 for percent in percents], 2_000).alias("lags"),
+    daily = aggregated(
+        timed.withColumn("received_day", utc_date("received_at")),
+        ["received_day"],
+        notification_count="count(*)",
+        lags=F.approx_percentile("lag", [percent / 100 for percent in percents], 2_000),
     )
-    named = {f"p{percent}_seconds": F.get("lags", index) for index, percent in enumerate(percents)}
-    return daily.withColumns(named).drop("lags")
+    percentiles = [f"lags[{index}] AS p{percent}_seconds" for index, percent in enumerate(percents)]
+    return daily.selectExpr("received_day", "notification_count", *percentiles)
 
 
 def check_against_store(events: DataFrame, listing: DataFrame) -> DataFrame:
@@ -86,14 +96,19 @@ def missed_uploads(events: DataFrame, listing: DataFrame, layout: Layout = Layou
     The ``reason`` is ``encoded_key`` if a first record names the file in form encoding, ``later_record`` if
     only a later record names it, and otherwise ``unannounced``.
     """
-    # The ways in which an upload can be named, the best first. The first leads to a merge.
-    ways = ("verbatim", "encoded_key", "later_record", "unannounced")
-    spellings = F.posexplode(F.array_distinct(F.array("key", form_decoded(F.col("key"))))).alias("spelling", "object_key")
-    way = F.when(F.col("place") == 0, F.col("spelling")).otherwise(ways.index("later_record"))
-    mentions = named_objects(events).select("bucket_name", "place", spellings).where(layout.is_upload()).groupBy(*OBJECT).agg(F.min(way).alias("way"))
-    uploads = listing.where(layout.is_upload()).select(*OBJECT).join(mentions, list(OBJECT), "left")
-    missed = uploads.fillna(ways.index("unannounced"), ["way"]).where(F.col("way") != ways.index("verbatim"))
-    return missed.select(*OBJECT, F.get(F.lit(list(ways)), "way").alias("reason"))
+    spellings = F.create_map(F.lit(True), "key", F.lit(False), form_decoded(F.col("key")))
+    named = named_objects(events).select("*", F.explode(spellings).alias("is_verbatim", "object_key"))
+    mentions = aggregated(
+        named.where(layout.is_upload()),
+        OBJECT,
+        is_merged="bool_or(place = 0 AND is_verbatim)",
+        in_first_record="bool_or(place = 0)",
+    )
+    uploads = listing.where(layout.is_upload()).join(mentions, list(OBJECT), "left")
+    reason = """CASE WHEN in_first_record THEN 'encoded_key'
+                     WHEN NOT in_first_record THEN 'later_record'
+                     ELSE 'unannounced' END AS reason"""
+    return uploads.where("is_merged IS NOT TRUE").selectExpr(*OBJECT, reason)
 
 
 def out_of_order_events(events: DataFrame) -> DataFrame:
@@ -101,18 +116,21 @@ def out_of_order_events(events: DataFrame) -> DataFrame:
 
     ``newer_seq`` is the first delivery of the newest event until then.
     """
-    ranked = computed_once(events, rank=hex_order(F.col("sequencer"))).where("rank IS NOT NULL").select("seq", *OBJECT, "rank")
-    claim = F.struct("rank", F.bitwise_not("seq").alias("earliness"), "seq")
-    compared = with_running(ranked, OBJECT, ["seq"], newest=greatest_before(claim))
-    return compared.where("newest.rank > rank").select("seq", *OBJECT, F.col("newest.seq").alias("newer_seq"))
+    ranked = computed_once(events, rank=hex_order(F.col("sequencer"))).where("rank IS NOT NULL")
+    newest_then_earliest = F.expr("struct(rank, ~seq AS earliness, seq)")
+    compared = with_running(
+        ranked.select("seq", *OBJECT, "rank"), OBJECT, ["seq"], newest=greatest_before(newest_then_earliest)
+    )
+    return compared.where("newest.rank > rank").selectExpr("seq", *OBJECT, "newest.seq AS newer_seq")
 
 
 def uploads_and_writes(events: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Reduce creation events to the master they concern, marked by ``is_upload`` as an upload or as its write."""
     layout = registry.layout
-    created = registry.route(events.where(is_creation() & (layout.is_upload() | layout.is_master())))
-    master_key = F.when(layout.is_upload(), F.col("master_key")).otherwise(F.col("object_key"))
-    return created.select("seq", "bucket_name", master_key.alias("master_key"), "received_at", layout.is_upload().alias("is_upload"))
+    created = events.where(is_creation() & (layout.is_upload() | layout.is_master()))
+    routed = registry.route(created).withColumn("is_upload", layout.is_upload())
+    master_key = "IF(is_upload, master_key, object_key) AS master_key"
+    return routed.selectExpr("seq", "bucket_name", master_key, "received_at", "is_upload")
 
 
 def write_confirmations(activity: DataFrame, within: timedelta) -> DataFrame:
@@ -121,7 +139,8 @@ def write_confirmations(activity: DataFrame, within: timedelta) -> DataFrame:
     ``write_seq`` and ``wait_seconds`` are null if none follows ``within`` the given time. This is one ordered
     pass per master; a range join would pair every upload with every write near it.
     """
-    write = F.when(~F.col("is_upload"), F.struct("received_at", "seq"))
+    write = F.expr("IF(is_upload, NULL, struct(received_at, seq))")
+    # At equal times the writes come first, so they do not confirm those uploads.
     followed = with_running(activity, MASTER, ["received_at", "is_upload", "seq"], write=first_after(write))
     is_in_time = F.col("write.received_at") <= later_by("received_at", within)
     return followed.where("is_upload").select(

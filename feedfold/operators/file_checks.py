@@ -5,14 +5,14 @@ Each function takes the table of stored objects and the feed registry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
-from feedfold.functions import csv_text
+from feedfold.frames import aggregated, computed_once, join_null_safe, with_columns
+from feedfold.functions.csv_text import index_of, without_byte_order_mark
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.text import ascii_lower
-from feedfold.operators.frames import computed_once, join_null_safe
 from feedfold.sources.csv_objects import csv_objects, parse_objects, well_formed, with_keys
 from feedfold.status import ERROR, KEY_ERROR, SUCCESS
 from feedfold.workspace import checkpointed
@@ -20,6 +20,8 @@ from feedfold.workspace import checkpointed
 # The delimiters that senders use, the most common first.
 USUAL_DELIMITERS = (",", ";", "\t", "|")
 
+_KEYED_MASTER = [*MASTER, "primary_key"]
+
 
 def csv_faults(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Give one row per reason why a file cannot be read, with the record it is found in (the header is 0).
@@ -44,13 +46,13 @@ def dialect_mismatches(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
         return f"length(line) - length(replace(line, {delimiter}))"
 
     usual = f"array({literal(*USUAL_DELIMITERS)})"
-    uploads = csv_objects(objects, registry).where("is_upload")
-    lines = computed_once(uploads, line=rf"regexp_extract({csv_text.without_byte_order_mark('file_text')}, '[^\r\n]+', 0)")
-    counted = computed_once(lines, counts=f"transform({usual}, delimiter -> {occurrences('delimiter')})")
+    first_line = rf"regexp_extract({without_byte_order_mark('file_text')}, '[^\r\n]+', 0)"
+    uploads = computed_once(csv_objects(objects, registry).where("is_upload"), line=first_line)
+    counted = computed_once(uploads, counts=f"transform({usual}, delimiter -> {occurrences('delimiter')})")
     return counted.where(f"array_max(counts) > {occurrences('field_delimiter')}").selectExpr(
         *OBJECT,
         "field_delimiter AS expected_delimiter",
-        f"get({usual}, {csv_text.index_of('counts', 'array_max(counts)')}) AS likely_delimiter",
+        f"get({usual}, {index_of('counts', 'array_max(counts)')}) AS likely_delimiter",
     )
 
 
@@ -60,17 +62,17 @@ def master_shapes(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     An absent master has no rows and just the key column. A malformed one has no shape: taking it for empty
     would let the next upload replace it.
     """
-    targets = csv_objects(objects, registry).where("is_upload").select(*MASTER, "primary_key").distinct()
-    masters = parse_objects(objects, registry).where("NOT is_upload").select(*MASTER, "is_malformed", "columns", "row_count")
-    is_absent, is_read = F.col("is_malformed").isNull(), ~F.col("is_malformed")
-    names = F.when(is_absent, F.array("primary_key")).when(is_read, F.col("columns"))
-    return targets.join(masters, list(MASTER), "left").select(
-        *MASTER,
-        "primary_key",
-        F.when(is_absent, "absent").when(is_read, "read").otherwise("malformed").alias("master_state"),
-        F.when(is_absent, 0).when(is_read, F.col("row_count")).alias("row_count"),
-        F.array_size(names).alias("column_count"),
-        names.alias("column_names"),
+    targets = csv_objects(objects, registry).where("is_upload").select(*_KEYED_MASTER).distinct()
+    masters = parse_objects(objects, registry).where("NOT is_upload")
+    shapes = masters.selectExpr(*MASTER, "IF(is_malformed, 'malformed', 'read') AS state", "columns", "row_count")
+    opened = targets.join(shapes, list(MASTER), "left").fillna({"state": "absent"})
+    names = "CASE state WHEN 'absent' THEN array(primary_key) WHEN 'read' THEN columns END"
+    return opened.selectExpr(
+        *_KEYED_MASTER,
+        "state AS master_state",
+        "CASE state WHEN 'absent' THEN 0 WHEN 'read' THEN row_count END AS row_count",
+        f"array_size({names}) AS column_count",
+        f"{names} AS column_names",
     )
 
 
@@ -80,78 +82,80 @@ def key_checks(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     ``near_miss`` is the upload's first column that would be the key but for case or outer spaces.
     """
     files = parse_objects(objects, registry)
-    masters = files.where("NOT is_upload").select(*MASTER, F.struct("is_malformed", "columns").alias("master"))
-    checked = well_formed(files).where("is_upload").join(masters, list(MASTER), "left").withColumns({
-        "upload_has_key": F.expr("array_contains(columns, primary_key)"),
-        "master_has_key": F.expr("IF(master.is_malformed, NULL, master IS NULL OR array_contains(master.columns, primary_key))"),
-    })
-    verdict = F.when(F.col("master.is_malformed"), ERROR).when(F.expr("upload_has_key AND master_has_key"), "OK").otherwise(KEY_ERROR)
-    alike = F.filter("columns", lambda name: ascii_lower(F.trim(name)) == ascii_lower(F.trim("primary_key")))
-    return checked.select(
+    masters = files.where("NOT is_upload").selectExpr(*MASTER, "struct(is_malformed, columns) AS master")
+    checked = with_columns(
+        well_formed(files).where("is_upload").join(masters, list(MASTER), "left"),
+        upload_has_key="array_contains(columns, primary_key)",
+        master_has_key="IF(master.is_malformed, NULL, master IS NULL OR array_contains(master.columns, primary_key))",
+        alike=F.filter("columns", lambda name: ascii_lower(F.trim(name)) == ascii_lower(F.trim("primary_key"))),
+    )
+    return checked.selectExpr(
         *OBJECT,
         "primary_key",
         "upload_has_key",
         "master_has_key",
-        verdict.alias("verdict"),
-        F.when(~F.col("upload_has_key"), F.get(alike, 0)).alias("near_miss"),
+        f"""CASE WHEN master.is_malformed THEN '{ERROR}'
+                 WHEN upload_has_key AND master_has_key THEN 'OK'
+                 ELSE '{KEY_ERROR}' END AS verdict""",
+        "IF(upload_has_key, NULL, get(alike, 0)) AS near_miss",
     )
 
 
 def master_key_health(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Count in each readable master the missing and repeated keys, and the rows that its next merge drops."""
-    masters = with_keys(well_formed(parse_objects(objects, registry)).where("NOT is_upload"))
-    in_order = F.col("in_order")
 
-    def is_second_copy(key: Column, index: Column) -> Column:
-        def equals_earlier(distance: int) -> Column:
-            return (index >= distance) & key.eqNullSafe(F.get(in_order, index - distance))
+    def repeats(distance: int) -> Sql:
+        return f"(index >= {distance} AND key <=> get(sorted_keys, index - {distance}))"
 
-        return equals_earlier(1) & ~equals_earlier(2)
-
-    return computed_once(masters, in_order=F.sort_array("keys")).select(
-        *MASTER,
-        "primary_key",
+    masters = with_keys(well_formed(parse_objects(objects, registry)).where("NOT is_upload"))
+    second_copies = f"filter(sorted_keys, (key, index) -> {repeats(1)} AND NOT {repeats(2)})"
+    return computed_once(masters, sorted_keys="sort_array(keys)").selectExpr(
+        *_KEYED_MASTER,
         "row_count",
-        (F.col("row_count") - F.array_size(F.array_compact(in_order))).alias("null_key_rows"),
-        F.array_size(F.filter(in_order, is_second_copy)).cast("bigint").alias("repeated_keys"),
-        (F.col("row_count") - F.array_size(F.array_distinct(in_order))).alias("rows_at_risk"),
+        "row_count - array_size(array_compact(keys)) AS null_key_rows",
+        f"bigint(array_size({second_copies})) AS repeated_keys",
+        "row_count - key_count AS rows_at_risk",
     )
 
 
 def merge_previews(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Try each upload alone against its stored master: its status and, on success, its row counts."""
-    # A master is tried under the key column of each feed that can lead to it, the default feed included.
-    master_keys = f"array_union({registry.feeds_of_master('master_key')}.primary_key, array({literal(registry.layout.default_key)}))"
-    key_names = F.expr(f"IF(is_upload, array(primary_key), {master_keys})")
-    keyed = with_keys(parse_objects(objects, registry).withColumn("primary_key", F.explode(key_names)))
-    target = [*MASTER, "primary_key"]
-    facts = F.struct("is_malformed", "key_index", "key_kind", "row_count", F.array_size(F.array_distinct("keys")).alias("key_count"))
-    files = checkpointed(keyed.select(*target, "object_key", "is_upload", "keys", facts.alias("facts")))
+    files = checkpointed(_keyed_files(objects, registry))
     uploads, masters = files.where("is_upload"), files.where("NOT is_upload")
-
-    held = masters.select(*target, F.explode("keys").alias("key")).groupBy(*target, "key").agg(F.count("*").alias("copies"))
-    sent = uploads.select(*target, "object_key", F.explode(F.array_distinct("keys")).alias("key"))
-    matches = join_null_safe(sent, held, [*target, "key"]).groupBy(*OBJECT).agg(
-        F.sum("copies").alias("matched_rows"), F.count("*").alias("matched_keys")
-    )
-    status = (
-        F.when(F.expr("upload.is_malformed OR master.is_malformed"), ERROR)
-        .when(F.expr("upload.key_index IS NULL OR (master IS NOT NULL AND master.key_index IS NULL)"), KEY_ERROR)
-        .when(F.expr("upload.key_kind != master.key_kind"), ERROR)
-        .otherwise(SUCCESS)
+    pairs = (
+        uploads.selectExpr(*_KEYED_MASTER, "object_key", "facts AS upload")
+        .join(masters.selectExpr(*_KEYED_MASTER, "facts AS master"), _KEYED_MASTER, "left")
+        .join(_matches(uploads, masters), list(OBJECT), "left")
+        .fillna({"matched_rows": 0, "matched_keys": 0})
     )
+    status = f"""CASE WHEN upload.is_malformed OR master.is_malformed THEN '{ERROR}'
+                      WHEN upload.lacks_key OR master.lacks_key THEN '{KEY_ERROR}'
+                      WHEN upload.key_kind != master.key_kind THEN '{ERROR}'
+                      ELSE '{SUCCESS}' END"""
     counts = {
         "stg_row_count": "upload.row_count",
         "stg_duplicates": "upload.row_count - upload.key_count",
-        "update_count": "zeroifnull(matched_rows)",
-        "new_record_count": "upload.key_count - zeroifnull(matched_keys)",
-        "mstr_new_row_count": "zeroifnull(master.key_count) + upload.key_count - zeroifnull(matched_keys)",
+        "update_count": "matched_rows",
+        "new_record_count": "upload.key_count - matched_keys",
+        "mstr_new_row_count": "zeroifnull(master.key_count) + upload.key_count - matched_keys",
     }
-    tried = (
-        uploads.select(*target, "object_key", F.col("facts").alias("upload"))
-        .join(masters.select(*target, F.col("facts").alias("master")), target, "left")
-        .join(matches, list(OBJECT), "left")
-        .withColumn("status", status)
-    )
-    succeeds = F.col("status") == SUCCESS
-    return tried.select(*OBJECT, "status", *[F.when(succeeds, F.expr(count)).alias(name) for name, count in counts.items()])
+    on_success = [f"IF(status = '{SUCCESS}', {count}, NULL) AS {name}" for name, count in counts.items()]
+    return with_columns(pairs, status=status).selectExpr(*OBJECT, "status", *on_success)
+
+
+def _keyed_files(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
+    """Reduce files to their keys. A master appears once for each key column that a feed may merge it on."""
+    feed_keys = f"{registry.feeds_of_master('master_key')}.primary_key"
+    master_keys = f"array_union({feed_keys}, array({literal(registry.layout.default_key)}))"
+    files = parse_objects(objects, registry)
+    files = with_columns(files, primary_key=f"explode(IF(is_upload, array(primary_key), {master_keys}))")
+    facts = "struct(is_malformed, key_index IS NULL AS lacks_key, key_kind, row_count, key_count) AS facts"
+    return with_keys(files).selectExpr(*_KEYED_MASTER, "object_key", "is_upload", "keys", facts)
+
+
+def _matches(uploads: DataFrame, masters: DataFrame) -> DataFrame:
+    """Count per upload the keys that its master has too, and the master's rows with those keys."""
+    key = [*_KEYED_MASTER, "key"]
+    held = aggregated(masters.selectExpr(*_KEYED_MASTER, "explode(keys) AS key"), key, copies="count(*)")
+    sent = uploads.selectExpr(*_KEYED_MASTER, "object_key", "explode(array_distinct(keys)) AS key")
+    return aggregated(join_null_safe(sent, held, key), OBJECT, matched_rows="sum(copies)", matched_keys="count(*)")

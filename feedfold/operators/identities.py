@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.text import column, normal_spelling
+from feedfold.frames import aggregated, stack
+from feedfold.functions.sql import column
+from feedfold.functions.text import normal_spelling
 from feedfold.operators.components import connected_components
-from feedfold.operators.frames import stack
 from feedfold.workspace import checkpointed
 
 
 def key_variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the keys of each master that differ only in case, outer spaces or Unicode form."""
-    *by, key = keys
-    spellings = rows.select(*by, column(key).alias("spelling")).where("spelling IS NOT NULL").distinct()
-    groups = spellings.withColumn("normal_key", normal_spelling(F.col("spelling"))).groupBy(*by, "normal_key").agg(
-        F.count("*").alias("variant_count"), F.sort_array(F.collect_list("spelling")).alias("variants")
+    *master, key = keys
+    spellings = rows.select(*master, column(key).alias("spelling")).where("spelling IS NOT NULL").distinct()
+    groups = aggregated(
+        spellings.withColumn("normal_key", normal_spelling(F.col("spelling"))),
+        [*master, "normal_key"],
+        variant_count="count(*)",
+        variants="sort_array(collect_list(spelling))",
     )
     return groups.where("variant_count > 1")
 
@@ -30,19 +34,17 @@ def identity_groups(rows: DataFrame, scope: str, key: str, shared: str) -> DataF
     the smallest key with the same value rather than to all of them, so links grow linearly even if one value
     is shared by very many keys.
     """
-    pairs = rows.select(column(scope).alias("scope"), column(key).alias("node"), column(shared).alias("value")).where("node IS NOT NULL")
-    holders = pairs.where("CAST(value AS STRING) != ''")
-    hubs = holders.groupBy("scope", "value").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other != last")
-    links = holders.join(hubs, ["scope", "value"]).select("scope", F.col("node").alias("one"), "other")
+    nodes = rows.select(*map(column, (scope, key, shared))).toDF("scope", "node", "value").where("node IS NOT NULL")
+    holders = nodes.where("string(value) != ''")
+    hubs = aggregated(holders, ["scope", "value"], hub="min(node)", is_shared="min(node) != max(node)")
+    links = holders.join(hubs.where("is_shared"), ["scope", "value"]).selectExpr("scope", "node AS one", "hub AS other")
+
     components = checkpointed(connected_components(links))
-    groups = components.groupBy("scope", "component").agg(F.min("node").alias("group_key"), F.count("*").alias("group_size"))
+    groups = aggregated(components, ["scope", "component"], group_key="min(node)", group_size="count(*)")
     members = components.join(groups, ["scope", "component"])
-    return pairs.select("scope", "node").distinct().join(members, ["scope", "node"], "left").select(
-        F.col("scope").alias(scope),
-        F.col("node").alias(key),
-        F.coalesce("group_key", "node").alias("group_key"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    everyone = nodes.select("scope", "node").distinct().join(members, ["scope", "node"], "left")
+    grouped = everyone.selectExpr("scope", "node", "coalesce(group_key, node)", "coalesce(group_size, 1)")
+    return grouped.toDF(scope, key, "group_key", "group_size")
 
 
 def dangling_rows(rows: DataFrame, foreign_key: str, targets: Sequence[DataFrame]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reports on what lies in the store and on how well the registry fits it. No file is parsed for them."""
+"""Reports on what lies in the store and on how well the registry fits it.
+
+No file is parsed for them. Except where texts are compared, ``objects`` may be a mere listing of the store.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.frames import aggregated, stack
 from feedfold.functions.clock import later_by, seconds_between
+from feedfold.functions.sql import total
 from feedfold.functions.text import name_family
-from feedfold.operators.frames import stack
-from feedfold.operators.merge_counts import total
 from feedfold.operators.ordered import last_before, with_running
 from feedfold.sources.csv_objects import csv_objects
 from feedfold.workspace import checkpointed
 
+STALE_AFTER = timedelta(days=7)
+
 
 def storage_by_master(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Give the bytes that each master and its uploads take, 0 where there are none."""
-    upload_bytes = F.expr("IF(is_upload, size_bytes, 0)")
-    return csv_objects(objects, registry).groupBy(*MASTER).agg(
-        F.sum(F.expr("IF(is_upload, 0, size_bytes)")).alias("master_bytes"),
-        F.count_if("is_upload").alias("upload_count"),
-        F.sum(upload_bytes).alias("upload_bytes"),
-        F.max(upload_bytes).alias("largest_upload_bytes"),
+    return aggregated(
+        csv_objects(objects, registry),
+        MASTER,
+        master_bytes=total("size_bytes", where="NOT is_upload"),
+        upload_count="count_if(is_upload)",
+        upload_bytes=total("size_bytes", where="is_upload"),
+        largest_upload_bytes="max(IF(is_upload, size_bytes, 0))",
     )
 
 
@@ -35,53 +41,61 @@ def repeated_uploads(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """
     uploads = csv_objects(objects, registry).where("is_upload AND size_bytes > 0")
     same_text = [*MASTER, "size_bytes", "digest"]
-    digests = checkpointed(uploads.withColumn("digest", F.sha2("file_text", 256)).select(*same_text, "modified_at", "object_key"))
-    originals = digests.groupBy(*same_text).agg(
-        F.min(F.struct("modified_at", "object_key"))["object_key"].alias("original_key"), F.count("*").alias("copies")
-    )
-    copies = digests.join(originals.where("copies > 1"), same_text).where("object_key != original_key")
+    digests = uploads.withColumn("digest", F.sha2("file_text", 256)).select(*same_text, "modified_at", "object_key")
+    digests = checkpointed(digests)
+
+    original = "min_by(object_key, struct(modified_at, object_key))"
+    repeated = aggregated(digests, same_text, original_key=original, copies="count(*)").where("copies > 1")
+    copies = digests.join(repeated, same_text).where("object_key != original_key")
     return copies.select(*OBJECT, "master_key", "original_key", "size_bytes")
 
 
 def feed_overlap(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Count for each feed the objects that its pattern matches and wins, and name the feeds that win the rest."""
-    contests = objects.groupBy(F.expr(registry.matching_priorities("object_key")).alias("rivals")).agg(F.count("*").alias("objects"))
-    matches = contests.select("objects", F.get("rivals", 0).alias("winner"), F.explode("rivals").alias("priority"))
-    wins = F.col("winner") == F.col("priority")
-    return registry.to_table(objects.sparkSession).join(matches, "priority", "left").groupBy("priority", "feed_name").agg(
-        total("objects").alias("matched_count"),
-        total(F.when(wins, F.col("objects"))).alias("won_count"),
-        F.sort_array(F.collect_set(F.when(~wins, F.col("winner")))).alias("shadowed_by"),
+    contested = objects.selectExpr(f"{registry.matching_priorities('object_key')} AS rivals")
+    contests = aggregated(contested, ["rivals"], objects="count(*)")
+    matches = contests.selectExpr("objects", "get(rivals, 0) AS winner", "explode(rivals) AS priority")
+    return aggregated(
+        registry.to_table(objects.sparkSession).join(matches, "priority", "left"),
+        ["priority", "feed_name"],
+        matched_count=total("objects"),
+        won_count=total("objects", where="winner = priority"),
+        shadowed_by="sort_array(collect_set(winner) FILTER (WHERE winner != priority))",
     )
 
 
 def unregistered_families(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     """Group the uploads that fall to the default feed by a pattern that could be registered for them."""
     strays = csv_objects(objects, registry).where("is_upload AND route = 'default'")
-    return strays.groupBy(name_family(F.col("object_key")).alias("family")).agg(
-        F.count("*").alias("upload_count"),
-        F.count_distinct("bucket_name").alias("bucket_count"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.min("object_key").alias("example_key"),
+    return aggregated(
+        strays.withColumn("family", name_family(F.col("object_key"))),
+        ["family"],
+        upload_count="count(*)",
+        bucket_count="count(DISTINCT bucket_name)",
+        total_bytes="sum(size_bytes)",
+        example_key="min(object_key)",
     )
 
 
-def feed_freshness(objects: DataFrame, registry: FeedRegistry, stale_after: timedelta = timedelta(days=7)) -> DataFrame:
+def feed_freshness(objects: DataFrame, registry: FeedRegistry, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """Tell per bucket and registered feed when uploads last came, their longest pause, and if they have stopped.
 
     A feed is listed where it has an upload or its master. Staleness is measured from the newest object in the
     store, so that the report does not depend on when it is run.
     """
-    routed = registry.route(objects.where(registry.layout.is_upload())).where("route = 'registered'")
     feed = ["bucket_name", "priority"]
-    uploads = with_running(routed.select(*feed, "modified_at"), feed, ["modified_at"], previous_at=last_before(F.col("modified_at")))
-    masters = objects.where(F.col("object_key").isin([entry.master_key for entry in registry.feeds])).select(
-        "bucket_name", F.explode(F.expr(registry.feeds_of_master("object_key"))["priority"]).alias("priority")
-    )
-    report = stack([uploads, masters]).groupBy(*feed).agg(
-        F.count("modified_at").alias("upload_count"),
-        F.max("modified_at").alias("last_upload_at"),
-        F.max(seconds_between("previous_at", "modified_at")).alias("longest_gap_seconds"),
+    routed = registry.route(objects.where(registry.layout.is_upload()))
+    uploads = routed.where("route = 'registered'").select(*feed, "modified_at")
+    uploads = with_running(uploads, feed, ["modified_at"], previous_at=last_before(F.col("modified_at")))
+
+    masters = objects.where(F.col("object_key").isin([entry.master_key for entry in registry.feeds]))
+    owners = f"explode({registry.feeds_of_master('object_key')}.priority) AS priority"
+    report = aggregated(
+        stack([uploads, masters.selectExpr("bucket_name", owners)]),
+        feed,
+        upload_count="count(modified_at)",
+        last_upload_at="max(modified_at)",
+        longest_gap_seconds=F.max(seconds_between("previous_at", "modified_at")),
     )
     now = objects.agg(F.max("modified_at")).scalar()
-    return report.withColumn("is_stale", F.coalesce(later_by("last_upload_at", stale_after) < now, F.lit(True)))
+    return report.withColumn("is_stale", (F.col("upload_count") == 0) | (later_by("last_upload_at", stale_after) < now))

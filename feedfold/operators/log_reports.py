@@ -5,46 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.frames import aggregated, stack
 from feedfold.functions.clock import MICROS_PER_SECOND, micros_between, utc_date
-from feedfold.operators.frames import stack
-from feedfold.operators.merge_counts import total
-from feedfold.operators.ordered import last_before, total_after, total_before, with_running
+from feedfold.functions.sql import total
+from feedfold.operators.ordered import last_before, medians, with_running
 from feedfold.sources.worker_logs import COMPLETED, merge_attempts
 from feedfold.status import SUCCESS
 from feedfold.workspace import checkpointed
 
 _ATTEMPT = ["run_id", "entry_no"]
 _LOGGED_MASTER = ["bucket_name", "mstr_file_name"]
+_SUCCEEDED = f"status = '{SUCCESS}'"
 
 
 def run_summaries(logs: DataFrame) -> DataFrame:
     """Give for each run of a worker its life, its attempts, the time spent on them, and if it ended in order."""
-    entries = logs.select("run_id", "logged_at", (F.col("entry_text") == COMPLETED).alias("completes"))
-    attempts = merge_attempts(logs).select("run_id", "entry_no", micros_between("started_at", "finished_at").alias("busy"))
-    return stack([entries, attempts]).groupBy("run_id").agg(
-        F.min("logged_at").alias("started_at"),
-        F.max("logged_at").alias("ended_at"),
-        F.count("entry_no").alias("attempt_count"),
-        (F.count("entry_no") - F.count("busy")).alias("unfinished_count"),
-        (total("busy") / MICROS_PER_SECOND).alias("busy_seconds"),
-        F.bool_or("completes").alias("is_completed"),
+    entries = logs.selectExpr("run_id", "logged_at", f"entry_text = '{COMPLETED}' AS completes")
+    attempts = merge_attempts(logs).select(*_ATTEMPT, micros_between("started_at", "finished_at").alias("busy"))
+    return aggregated(
+        stack([entries, attempts]),
+        ["run_id"],
+        started_at="min(logged_at)",
+        ended_at="max(logged_at)",
+        attempt_count="count(entry_no)",
+        unfinished_count="count(entry_no) - count(busy)",
+        busy_seconds=f"{total('busy')} / {MICROS_PER_SECOND}",
+        is_completed="bool_or(completes)",
     )
 
 
 def daily_report(logs: DataFrame) -> DataFrame:
     """Give per day and bucket the merges, the rows they changed, and the bytes written per byte uploaded."""
-    sums = {
-        "rows_updated": "update_count",
-        "rows_added": "new_record_count",
-        "bytes_uploaded": "stg_file_size",
-        "bytes_written": "mstr_new_file_size",
-    }
-    succeeded = F.col("status") == SUCCESS
-    report = merge_attempts(logs, *sums.values()).groupBy(utc_date("started_at").alias("merge_day"), "bucket_name").agg(
-        F.count("*").alias("attempt_count"),
-        F.count_if(succeeded).alias("success_count"),
-        F.count_if(~F.col("status").isin(SUCCESS, "")).alias("failure_count"),
-        *[total(F.when(succeeded, F.col(statistic))).alias(name) for name, statistic in sums.items()],
+    attempts = merge_attempts(logs, "update_count", "new_record_count", "stg_file_size", "mstr_new_file_size")
+    report = aggregated(
+        attempts.withColumn("merge_day", utc_date("started_at")),
+        ["merge_day", "bucket_name"],
+        attempt_count="count(*)",
+        success_count=f"count_if({_SUCCEEDED})",
+        failure_count=f"count_if(status NOT IN ('{SUCCESS}', ''))",
+        rows_updated=total("update_count", where=_SUCCEEDED),
+        rows_added=total("new_record_count", where=_SUCCEEDED),
+        bytes_uploaded=total("stg_file_size", where=_SUCCEEDED),
+        bytes_written=total("mstr_new_file_size", where=_SUCCEEDED),
     )
     return report.withColumn("write_amplification", F.try_divide("bytes_written", "bytes_uploaded"))
 
@@ -57,31 +59,24 @@ def lost_updates(logs: DataFrame) -> DataFrame:
     needed = ["mstr_file_name", "mstr_prev_row_count", "mstr_new_row_count"]
     merges = merge_attempts(logs, *needed).dropna(subset=needed).select(*_ATTEMPT, "bucket_name", "started_at", *needed)
     chained = with_running(
-        merges, _LOGGED_MASTER, ["started_at", *_ATTEMPT], expected_rows=last_before(F.col("mstr_new_row_count"))
-    )
-    found, expected = F.col("mstr_prev_row_count"), F.col("expected_rows")
-    finding = F.when(found == 0, "reset").when(found < expected, "shrunk").otherwise("grown")
-    return chained.where(found != expected).select(
-        *_ATTEMPT, *_LOGGED_MASTER, expected, found.alias("found_rows"), finding.alias("finding")
+        merges.withColumnRenamed("mstr_prev_row_count", "found_rows"),
+        _LOGGED_MASTER,
+        ["started_at", *_ATTEMPT],
+        expected_rows=last_before(F.col("mstr_new_row_count")),
     )
+    finding = "CASE WHEN found_rows = 0 THEN 'reset' WHEN found_rows < expected_rows THEN 'shrunk' ELSE 'grown' END"
+    breaks = chained.where("found_rows != expected_rows")
+    return breaks.selectExpr(*_ATTEMPT, *_LOGGED_MASTER, "expected_rows", "found_rows", f"{finding} AS finding")
 
 
 def volume_outliers(logs: DataFrame, factor: int = 10, min_merges: int = 5) -> DataFrame:
-    """Find merged uploads with under a ``factor``-th, or over ``factor`` times, their master's median rows.
-
-    The median is exact. It is read off cumulative counts, since Spark's own gathers each group in one task.
-    """
+    """Find merged uploads with under a ``factor``-th, or over ``factor`` times, their master's median rows."""
     needed = ["mstr_file_name", "stg_row_count"]
-    successes = merge_attempts(logs, *needed).where(F.col("status") == SUCCESS).dropna(subset=needed)
+    successes = merge_attempts(logs, *needed).where(_SUCCEEDED).dropna(subset=needed)
     merges = checkpointed(successes.select(*_ATTEMPT, "bucket_name", *needed))
-    sizes = merges.groupBy(*_LOGGED_MASTER, "stg_row_count").agg(F.count("*").alias("ties"))
-    ties = F.col("ties")
-    ranked = with_running(sizes, _LOGGED_MASTER, ["stg_row_count"], below=total_before(ties), above=total_after(ties))
-    middle = ranked.where(f"abs(below - above) <= ties AND below + ties + above >= {min_merges:d}")
-    rows = F.col("stg_row_count").cast("decimal(20,0)")
-    medians = middle.groupBy(*_LOGGED_MASTER).agg(((F.min(rows) + F.max(rows)) / 2).alias("median"))
-    median = F.col("median")
-    direction = F.when(rows * factor < median, "small").when(rows > median * factor, "large")
-    return merges.join(medians, _LOGGED_MASTER).where(direction.isNotNull()).select(
-        *_ATTEMPT, *_LOGGED_MASTER, "stg_row_count", median.cast("double").alias("median_rows"), direction.alias("direction")
-    )
+    usual = medians(merges, _LOGGED_MASTER, "stg_row_count").where(F.col("value_count") >= min_merges)
+
+    direction = f"""CASE WHEN CAST(stg_row_count AS DECIMAL(19)) * {factor} < median THEN 'small'
+                         WHEN stg_row_count > median * {factor} THEN 'large' END AS direction"""
+    judged = merges.join(usual, _LOGGED_MASTER).selectExpr(*merges.columns, "double(median) AS median_rows", direction)
+    return judged.where("direction IS NOT NULL")

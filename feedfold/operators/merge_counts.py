@@ -8,68 +8,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.text import column
-from feedfold.operators.frames import join_null_safe, stack
+from feedfold.frames import aggregated, join_null_safe, stack
+from feedfold.functions.sql import column, total
 from feedfold.operators.ordered import last_before, total_before, with_running
 from feedfold.operators.upsert import ARRIVAL, UPLOAD_ID, data_columns, require_keys
 
 
-def total(value: Column | str) -> Column:
-    """Sum a column, giving 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def uploaded_keys(uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys and the place of every upload row, with rows that were stored twice only once."""
-    require_keys(uploads, keys, "upload")
-    return uploads.select(*map(column, keys), *ARRIVAL).distinct()
-
-
 def update_count(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the master rows that the uploads replace."""
-    per_key = master.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    matched = join_null_safe(per_key, uploads.select(*map(column, keys)).distinct(), keys)
-    return matched.agg(total("_rows").alias("update_count"))
+    held = aggregated(_only_keys(master, keys, "master"), keys, _copies="count(*)")
+    sent = _only_keys(uploads, keys, "upload").distinct()
+    return aggregated(join_null_safe(held, sent, keys), [], update_count=total("_copies"))
 
 
 def insert_count(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the keys that the uploads add to the master."""
-    is_new = F.col("_master_rows") == 0
-    return _rows_per_key(master, uploads, keys).agg(F.count_if(is_new).alias("new_record_count"))
+    return aggregated(_rows_per_key(master, uploads, keys), [], new_record_count="count_if(_master_rows = 0)")
+
+
+def row_counts(per_key: DataFrame) -> DataFrame:
+    """Give the row counts of one merge, from the ``_master_rows`` and ``_upload_rows`` of each key."""
+    return aggregated(
+        per_key,
+        [],
+        stg_row_count=total("_upload_rows"),
+        stg_duplicates=total("_upload_rows - 1", where="_upload_rows > 0"),
+        stg_distinct_row_count="count_if(_upload_rows > 0)",
+        mstr_prev_row_count=total("_master_rows"),
+        mstr_new_row_count="count(*)",
+        update_count=total("_master_rows", where="_upload_rows > 0"),
+        new_record_count="count_if(_master_rows = 0)",
+    )
 
 
 def merge_statistics(master: DataFrame, uploads: DataFrame, key: str) -> DataFrame:
     """Give, in one row, the shapes, duplicates, updates and inserts of merging all uploads at once."""
-    upload_columns, master_columns = data_columns(uploads), data_columns(master)
-    is_uploaded = F.col("_upload_rows") > 0
-    return _rows_per_key(master, uploaded_keys(uploads, [key]), [key]).agg(
-        total("_upload_rows").alias("stg_row_count"),
-        F.lit(len(upload_columns)).cast("bigint").alias("stg_column_count"),
-        (total("_upload_rows") - F.count_if(is_uploaded)).alias("stg_duplicates"),
-        F.count_if(is_uploaded).alias("stg_distinct_row_count"),
-        total("_master_rows").alias("mstr_prev_row_count"),
-        F.lit(len(master_columns)).cast("bigint").alias("mstr_prev_column_count"),
-        F.count("*").alias("mstr_new_row_count"),
-        F.lit(len({*master_columns, *upload_columns})).cast("bigint").alias("mstr_new_column_count"),
-        total(F.when(is_uploaded, F.col("_master_rows"))).alias("update_count"),
-        F.count_if(F.col("_master_rows") == 0).alias("new_record_count"),
+    sent, held = data_columns(uploads), data_columns(master)
+    return row_counts(_rows_per_key(master, _lines(uploads, [key]), [key])).selectExpr(
+        "stg_row_count",
+        f"{len(sent)}L AS stg_column_count",
+        "stg_duplicates",
+        "stg_distinct_row_count",
+        "mstr_prev_row_count",
+        f"{len(held)}L AS mstr_prev_column_count",
+        "mstr_new_row_count",
+        f"{len({*held, *sent})}L AS mstr_new_column_count",
+        "update_count",
+        "new_record_count",
     )
 
 
 def table_shapes(master: DataFrame, uploads: DataFrame, key: str) -> DataFrame:
     """Give the rows and columns of the upload, the old master and the new master, one table per row."""
-    shapes = [
-        F.struct(
-            F.lit(role).alias("table_role"),
-            F.col(f"{prefix}_row_count").alias("row_count"),
-            F.col(f"{prefix}_column_count").alias("column_count"),
-        )
-        for role, prefix in {"upload": "stg", "old master": "mstr_prev", "new master": "mstr_new"}.items()
-    ]
-    return merge_statistics(master, uploads, key).select(F.inline(F.array(*shapes)))
+    return merge_statistics(master, uploads, key).selectExpr(
+        """stack(3, 'upload', stg_row_count, stg_column_count,
+                    'old master', mstr_prev_row_count, mstr_prev_column_count,
+                    'new master', mstr_new_row_count, mstr_new_column_count) AS (table_role, row_count, column_count)"""
+    )
 
 
 def duplicate_counts(uploads: DataFrame, key: str) -> DataFrame:
@@ -77,28 +75,24 @@ def duplicate_counts(uploads: DataFrame, key: str) -> DataFrame:
 
     ``top_key`` is the smallest of the keys with the most rows. Null keys are counted apart and never win.
     """
-    per_key = uploaded_keys(uploads, [key]).groupBy(UPLOAD_ID, column(key).alias("key")).agg(F.count("*").alias("rows"))
-    rows, has_key = F.col("rows"), F.col("key").isNotNull()
-    return per_key.groupBy(UPLOAD_ID).agg(
-        F.sum(rows).alias("stg_row_count"),
-        F.count("*").alias("stg_distinct_row_count"),
-        F.sum(rows - 1).alias("stg_duplicates"),
-        total(F.when(~has_key, rows)).alias("null_key_rows"),
-        F.min_by("key", F.when(has_key, F.struct(-rows, "key"))).alias("top_key"),
-        F.max(F.when(has_key, rows).otherwise(0)).alias("top_key_rows"),
+    lines = _lines(uploads, [key]).withColumnRenamed(key, "key")
+    return aggregated(
+        aggregated(lines, [UPLOAD_ID, "key"], copies="count(*)"),
+        [UPLOAD_ID],
+        stg_row_count="sum(copies)",
+        stg_distinct_row_count="count(*)",
+        stg_duplicates="sum(copies - 1)",
+        null_key_rows=total("copies", where="key IS NULL"),
+        top_key="min_by(key, struct(-copies, key)) FILTER (WHERE key IS NOT NULL)",
+        top_key_rows="max(IF(key IS NULL, 0, copies))",
     )
 
 
 def counts_per_upload(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tell what each upload does when the uploads are merged one after the other, in order of arrival."""
-    require_keys(master, keys, "master")
-    by, key_columns = list(keys[:-1]), [column(key) for key in keys]
-    staged = uploaded_keys(uploads, keys).groupBy(*key_columns, UPLOAD_ID).agg(F.count("*").alias("_rows"))
-    merges = staged.groupBy(*by, UPLOAD_ID).agg(
-        F.sum("_rows").alias("stg_row_count"), F.count("*").alias("stg_distinct_row_count")
-    )
-    rows = stack([master.select(*key_columns), uploads.select(*key_columns, UPLOAD_ID)])
-    return counts_in_turn(rows, merges, keys, UPLOAD_ID).drop("is_first_merge")
+    staged = aggregated(_lines(uploads, keys), [*keys, UPLOAD_ID], _copies="count(*)")
+    sizes = aggregated(staged, [*keys[:-1], UPLOAD_ID], stg_row_count="sum(_copies)", stg_distinct_row_count="count(*)")
+    return counts_in_turn(_stacked_keys(master, uploads, keys), sizes, keys, UPLOAD_ID).drop("is_first_merge")
 
 
 def counts_in_turn(
@@ -108,7 +102,7 @@ def counts_in_turn(
 
     A key is an insert for the first merge that brings it and an update for every later one, so it is enough
     to know each key's first turn. The size of the master is then a running total of the inserts. The first
-    merge differs only in that it still meets the master's repeated keys.
+    merge differs only in that it still meets the *surplus* rows of the master's repeated keys.
 
     :param rows: the ``keys`` of all master rows, with a null ``turn``, and of all upload rows, with the first
         turn at which their file is merged.
@@ -116,51 +110,59 @@ def counts_in_turn(
         Further columns are passed through.
     :param cumulative: columns of ``merges`` whose total over the earlier merges is added as ``<name>_before``.
     """
-    by = list(keys[:-1])
-    per_key = rows.groupBy(*map(column, keys)).agg(
-        F.count_if(F.col(turn).isNull()).alias("_copies"), F.min(turn).alias("_first_turn")
-    )
-    copies, first_turn = F.col("_copies"), F.col("_first_turn")
-    # A key counts once for the opening state, which has no turn, and once for the first merge that brings it.
-    is_opening = F.col("_is_opening")
-    effects = (
-        per_key.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_is_opening"))
-        .where(F.when(is_opening, copies > 0).otherwise(first_turn.isNotNull()))
-        .groupBy(*by, F.when(~is_opening, first_turn).alias(turn))
-        .agg(F.count_if(is_opening | (copies == 0)).alias("_added"), total(F.greatest(copies - 1, F.lit(0))).alias("_surplus"))
-    )
-    passed = [name for name in merges.columns if name not in (*by, turn)]
-    steps = stack([merges, effects]).groupBy(*by, turn).agg(
-        total("_added").alias("_added"), total("_surplus").alias("_surplus"), *[F.max(name).alias(name) for name in passed]
-    )
-    added, surplus = F.col("_added"), F.col("_surplus")
+    master = list(keys[:-1])
+    described = stack([merges, _arrivals(rows, keys, turn)])
+    facts = {name: f"max({name})" for name in merges.columns if name not in (*master, turn)}
+    steps = aggregated(described, [*master, turn], _added=total("_added"), _surplus=total("_surplus"), **facts)
+
+    totals = {f"{name}_before": total_before(F.col(name)) for name in cumulative}
     timeline = with_running(
         steps,
-        by,
+        master,
         [turn],
-        _keys_before=total_before(added),
+        _keys_before=total_before(F.col("_added")),
         _turn_before=last_before(F.col(turn)),
-        _opening_surplus=total_before(F.when(F.col(turn).isNull(), surplus)),
-        **{f"{name}_before": total_before(F.col(name)) for name in cumulative},
+        _opening_surplus=total_before(F.expr(f"IF({turn} IS NULL, _surplus, 0)")),
+        **totals,
     )
-    is_first, keys_before, kept = F.col("_turn_before").isNull(), F.col("_keys_before"), F.col("stg_distinct_row_count")
-    return timeline.where(F.col(turn).isNotNull()).select(
+    is_first = "_turn_before IS NULL"
+    return timeline.where(f"{turn} IS NOT NULL").selectExpr(
         *merges.columns,
-        *[f"{name}_before" for name in cumulative],
-        is_first.alias("is_first_merge"),
-        (F.col("stg_row_count") - kept).alias("stg_duplicates"),
-        (keys_before + F.when(is_first, F.col("_opening_surplus")).otherwise(0)).alias("mstr_prev_row_count"),
-        (kept - added + F.when(is_first, surplus).otherwise(0)).alias("update_count"),
-        added.alias("new_record_count"),
-        (keys_before + added).alias("mstr_new_row_count"),
+        *totals,
+        f"{is_first} AS is_first_merge",
+        "stg_row_count - stg_distinct_row_count AS stg_duplicates",
+        f"_keys_before + IF({is_first}, _opening_surplus, 0) AS mstr_prev_row_count",
+        f"stg_distinct_row_count - _added + IF({is_first}, _surplus, 0) AS update_count",
+        "_added AS new_record_count",
+        "_keys_before + _added AS mstr_new_row_count",
     )
 
 
+def _arrivals(rows: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+    """Count per turn the keys that it adds, and the surplus master rows of the keys that it brings first.
+
+    The master as it was counts as one more turn, null, which adds all its keys and has all its surplus rows.
+    """
+    per_key = aggregated(rows, keys, _held=f"count_if({turn} IS NULL)", _first_turn=f"min({turn})")
+    in_master = f"struct(NULL AS {turn}, _held > 0 AS _applies, true AS _adds)"
+    in_upload = f"struct(_first_turn AS {turn}, _first_turn IS NOT NULL AS _applies, _held = 0 AS _adds)"
+    events = per_key.selectExpr("*", f"inline(array({in_master}, {in_upload}))").where("_applies")
+    return aggregated(events, [*keys[:-1], turn], _added="count_if(_adds)", _surplus="sum(greatest(_held - 1, 0))")
+
+
+def _only_keys(table: DataFrame, keys: Sequence[str], role: str, *kept: str) -> DataFrame:
+    require_keys(table, keys, role)
+    return table.select(*map(column, keys), *kept)
+
+
+def _lines(uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _only_keys(uploads, keys, "upload", *ARRIVAL).distinct()
+
+
+def _stacked_keys(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stack([_only_keys(master, keys, "master"), _only_keys(uploads, keys, "upload", UPLOAD_ID)])
+
+
 def _rows_per_key(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    require_keys(master, keys, "master")
-    require_keys(uploads, keys, "upload")
-    key_columns = [column(key) for key in keys]
-    rows = stack([master.select(*key_columns), uploads.select(*key_columns, UPLOAD_ID)])
-    return rows.groupBy(*key_columns).agg(
-        F.count_if(F.col(UPLOAD_ID).isNull()).alias("_master_rows"), F.count(UPLOAD_ID).alias("_upload_rows")
-    )
+    rows = _stacked_keys(master, uploads, keys)
+    return aggregated(rows, keys, _master_rows=f"count_if({UPLOAD_ID} IS NULL)", _upload_rows=f"count({UPLOAD_ID})")

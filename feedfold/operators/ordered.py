@@ -1,9 +1,9 @@
-"""Row numbers and running values inside groups of any size.
+"""Row numbers, running values and medians inside groups of any size.
 
 A window function gives each group to a single task, which fails once one bucket, run or key holds a large
 share of a table. Here the rows are cut into *slices* instead: ranges of (group, order) of about equal size.
-A small group lies in one slice and a large one spans many. Each slice is worked on by itself, and one
-summary row per group and slice carries the state across the cuts.
+A small group lies in one slice and a large one spans many. Each slice is worked on by itself, and a few
+summary rows per slice carry the state across the cuts.
 
 The slices are checkpointed, because range boundaries come from a sample and both passes must see the same.
 """
@@ -16,8 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedfold.functions.text import column
-from feedfold.operators.frames import join_null_safe, partition_count
+from feedfold.frames import aggregated, join_null_safe, partition_count
+from feedfold.functions.sql import column, identifier
 from feedfold.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -36,16 +36,21 @@ class Running:
     """Joins the result within the slice to the result carried in from other slices."""
     looks_ahead: bool = False
 
-    def over(self, value: Column, groups: Sequence[Column], order: Sequence[Column]) -> Column:
+    def over(self, value: Column, by: Sequence[str], order: Sequence[str]) -> Column:
         """Evaluate the aggregate on ``value`` as a window function."""
-        direction = [place.desc() for place in order] if self.looks_ahead else order
-        frame = Window.partitionBy(*groups).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
-        return self.over_rows(value).over(frame)
+        direction = F.desc if self.looks_ahead else F.asc
+        window = Window.partitionBy(*map(identifier, by)).orderBy(*[direction(identifier(name)) for name in order])
+        return self.over_rows(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def total_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda own, _: F.sum(own), lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Running(
+        value,
+        over_rows=F.sum,
+        of_slice=lambda own, _: F.sum(own),
+        combine=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+    )
 
 
 def total_after(value: Column) -> Running:
@@ -55,33 +60,43 @@ def total_after(value: Column) -> Running:
 
 def greatest_before(value: Column) -> Running:
     """The greatest value among the earlier rows."""
-    return Running(value, F.max, lambda own, _: F.max(own), F.greatest)
+    return Running(value, over_rows=F.max, of_slice=lambda own, _: F.max(own), combine=F.greatest)
 
 
 def last_before(value: Column) -> Running:
     """The nearest value that is not null among the earlier rows."""
-    return Running(value, _nearest, lambda own, place: F.max_by(own, F.when(own.isNotNull(), place)), F.coalesce)
+    return Running(
+        value,
+        over_rows=lambda own: F.last(own, ignorenulls=True),
+        of_slice=lambda own, place: F.max_by(own, F.when(own.isNotNull(), place)),
+        combine=F.coalesce,
+    )
 
 
 def first_after(value: Column) -> Running:
     """The nearest value that is not null among the later rows."""
-    return Running(
-        value, _nearest, lambda own, place: F.min_by(own, F.when(own.isNotNull(), place)), F.coalesce, looks_ahead=True
+    return replace(
+        last_before(value),
+        of_slice=lambda own, place: F.min_by(own, F.when(own.isNotNull(), place)),
+        looks_ahead=True,
     )
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
+def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], /, **wanted: Running) -> DataFrame:
     """Add running values, computed per group ``by`` along ``order``. Rows that tie come in no fixed order."""
-    groups, places = [column(name) for name in by], [column(name) for name in order]
-    sliced = checkpointed(rows.repartitionByRange(*groups, *places).withColumn(_SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*map(identifier, [*by, *order]))
+    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    slice_count = partition_count(sliced)
+
     carried = dict.fromkeys(wanted, F.lit(None))
-    if (slice_count := partition_count(sliced)) > 1:
+    if slice_count > 1:
+        inherited = F.broadcast(_carried_in(sliced, by, order, wanted))
         # Each slice gets a task of its own again; hashing would give some tasks several.
-        inherited = F.broadcast(_carried_in(sliced, by, places, wanted))
         sliced = join_null_safe(sliced.repartitionById(slice_count, _SLICE), inherited, [*by, _SLICE], "left")
         carried = {name: F.col("_carried")[name] for name in wanted}
+
     results = {
-        name: running.combine(running.over(running.value, [*groups, F.col(_SLICE)], places), carried[name])
+        name: running.combine(running.over(running.value, [*by, _SLICE], order), carried[name])
         for name, running in wanted.items()
     }
     return sliced.withColumns(results).drop(_SLICE, "_carried")
@@ -93,20 +108,34 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return counted.withColumn(name, column(name) + 1)
 
 
-def _carried_in(sliced: DataFrame, by: Sequence[str], places: Sequence[Column], wanted: dict[str, Running]) -> DataFrame:
-    """Give what each slice inherits from the others, as the struct ``_carried``.
+def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Give the exact ``median``, as a decimal, and the ``value_count`` of an integer column without nulls.
 
-    Only the first and the last group of a slice can go on elsewhere, so there are two rows per partition at most.
+    Spark's own ``median`` gathers the values of a group in one task. Here the one or two middle values are
+    recognised by having about as many values below them as above.
     """
-    groups = [column(name) for name in by]
-    edge = F.struct(*groups, _SLICE)
-    edges = sliced.groupBy(_SLICE).agg(F.array(F.min(edge), F.max(edge)).alias("edges")).select(F.inline("edges"))
-    summaries = join_null_safe(sliced, F.broadcast(edges), [*by, _SLICE], "left_semi").groupBy(*groups, _SLICE).agg(
-        *[running.of_slice(running.value, F.struct(*places)).alias(name) for name, running in wanted.items()]
+    counts = aggregated(rows, [*by, value], _ties="count(*)")
+    ties = F.col("_ties")
+    ranked = with_running(counts, by, [value], _below=total_before(ties), _above=total_after(ties))
+    return aggregated(
+        ranked.where("abs(_below - _above) <= _ties"),
+        by,
+        median=f"avg(CAST({identifier(value)} AS DECIMAL(19)))",
+        value_count="max(_below + _ties + _above)",
     )
-    inherited = [running.over(F.col(name), groups, [F.col(_SLICE)]).alias(name) for name, running in wanted.items()]
-    return summaries.select(*groups, _SLICE, F.struct(*inherited).alias("_carried"))
 
 
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _carried_in(sliced: DataFrame, by: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
+    """Give what each slice inherits from the others, as the struct ``_carried``.
+
+    Only the first and the last group of a slice can go on elsewhere, so there are two rows per partition at most.
+    """
+    part = [*by, _SLICE]
+    group, place = F.struct(*map(identifier, part)), F.struct(*map(identifier, order))
+    edges = aggregated(sliced, [_SLICE], edges=F.array(F.min(group), F.max(group))).select(F.inline("edges"))
+    at_edges = join_null_safe(sliced, F.broadcast(edges), part, "left_semi")
+
+    summaries = {name: running.of_slice(running.value, place) for name, running in wanted.items()}
+    inherited = [running.over(column(name), by, [_SLICE]).alias(name) for name, running in wanted.items()]
+    summarised = aggregated(at_edges, part, **summaries)
+    return summarised.select(*map(identifier, part), F.struct(*inherited).alias("_carried"))

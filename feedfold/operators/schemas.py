@@ -5,12 +5,12 @@ Each function takes the table of stored objects and the feed registry. Malformed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.frames import aggregated, computed_once, with_columns
 from feedfold.functions.values import common_type, is_number, number_identity, value_classes
-from feedfold.operators.frames import computed_once
 from feedfold.sources.csv_objects import file_columns, parse_objects, well_formed
 
 
@@ -20,15 +20,13 @@ def column_types(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     Values are not trimmed, dates stay text, and a missing value does not turn integers into doubles. A column
     of nothing but missing values is ``double``, and the columns of a file without rows are ``string``.
     """
-    value_count = F.size("values").cast("bigint")
-    without_values = F.when(F.col("row_count") == 0, "string").otherwise("double")
-    return _classified_columns(well_formed(parse_objects(objects, registry))).select(
+    return _classified_columns(well_formed(parse_objects(objects, registry))).selectExpr(
         *OBJECT,
         "column_no",
         "column_name",
-        F.coalesce(F.expr(common_type("classes")), without_values).alias("inferred_type"),
-        value_count.alias("value_count"),
-        (F.col("row_count") - value_count).alias("null_count"),
+        f"coalesce({common_type('classes')}, IF(row_count = 0, 'string', 'double')) AS inferred_type",
+        "bigint(size(values)) AS value_count",
+        "row_count - size(values) AS null_count",
     )
 
 
@@ -54,28 +52,29 @@ def evolved_schemas(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     order of first appearance, except that a master made from nothing begins with its key.
     """
     files = well_formed(parse_objects(objects, registry)).where("NOT is_upload OR array_contains(columns, primary_key)")
-    appearance = F.struct(
-        F.struct("is_upload", "modified_at", "object_key").alias("file"),
-        "column_no",
-        F.expr("column_name = primary_key AS is_key"),
-    )
-    columns = _classified_columns(files).groupBy(*MASTER, "column_name").agg(
-        F.min(appearance).alias("debut"),
-        F.count("*").alias("file_count"),
-        F.bit_or("classes").alias("classes"),
-        F.bool_or("is_upload").alias("is_uploaded"),
+    file = "struct(is_upload, modified_at, object_key) AS file"
+    columns = aggregated(
+        _classified_columns(files),
+        [*MASTER, "column_name"],
+        debut=f"min(struct({file}, column_no, column_name = primary_key AS is_key))",
+        file_count="count(*)",
+        widened_type=common_type("bit_or(classes)"),
+        is_uploaded="bool_or(is_upload)",
     )
     # A window holds the columns of one master, however many files they come from.
-    header = Window.partitionBy(*MASTER)
-    leads = F.expr("debut.is_key AND debut.file.is_upload") & (F.col("debut.file") == F.min("debut.file").over(header))
-    placed = columns.withColumns({"leads": leads, "has_uploads": F.bool_or("is_uploaded").over(header)})
-    return placed.where("has_uploads").select(
+    header = "PARTITION BY bucket_name, master_key"
+    placed = with_columns(
+        columns,
+        leads=f"debut.is_key AND debut.file.is_upload AND debut.file = min(debut.file) OVER ({header})",
+        has_uploads=f"bool_or(is_uploaded) OVER ({header})",
+    )
+    return placed.where("has_uploads").selectExpr(
         *MASTER,
         "column_name",
-        F.row_number().over(header.orderBy(F.desc("leads"), "debut")).alias("column_no"),
-        F.col("debut.file.object_key").alias("first_object_key"),
+        f"row_number() OVER ({header} ORDER BY leads DESC, debut) AS column_no",
+        "debut.file.object_key AS first_object_key",
         "file_count",
-        F.expr(common_type("classes")).alias("widened_type"),
+        "widened_type",
     )
 
 
@@ -86,7 +85,8 @@ def inference_damage(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     spellings that fall together with another, as 007 and 7.0 do with 7.
     """
     columns = file_columns(well_formed(parse_objects(objects, registry)).where("is_upload"))
-    numeric = computed_once(columns.where(f"forall(values, value -> {is_number('value')})"), spellings="array_distinct(values)")
+    numeric = columns.where(f"forall(values, value -> {is_number('value')})")
+    numeric = computed_once(numeric, spellings="array_distinct(values)")
     numbers = f"array_distinct(transform(spellings, value -> {number_identity('value')}))"
     # Equal numbers are equal as doubles too, which is much quicker to rule out.
     may_collapse = "size(array_distinct(transform(spellings, value -> double(value) + 0))) < size(spellings)"

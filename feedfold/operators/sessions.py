@@ -10,13 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.clock import MICROS_PER_SECOND, later_by, micros, micros_between, period_start
+from feedfold.frames import aggregated, with_columns
+from feedfold.functions.clock import MICROS_PER_SECOND, later_by, micros, period_start
 
 IDLE_LIMIT = timedelta(minutes=15)
 
+_IN_ORDER = "PARTITION BY queue_name ORDER BY started_at"
+_JOINED = {
+    "started_at": "min(started_at)",
+    "last_message_at": "max(last_message_at)",
+    "message_count": "sum(message_count)",
+}
+
 
 def delivery_spans(notifications: DataFrame) -> DataFrame:
     """Treat every delivery, valid or not, as a span of one message."""
@@ -30,11 +38,11 @@ def sessions(spans: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
 
     ``session_no`` counts from 1 per queue. ``off_micros`` is how long the worker had been off before.
     """
-    in_order = Window.partitionBy("queue_name").orderBy("started_at")
-    off = F.col("pause") - micros(idle_limit)
-    starts_worker = F.coalesce(off >= 0, F.lit(True))
-    numbered = _with_pauses(spans, idle_limit).withColumn("session_no", F.count_if(starts_worker).over(in_order))
-    return numbered.groupBy("queue_name", "session_no").agg(*_joined(), F.max(F.when(starts_worker, off)).alias("off_micros"))
+    stopped = f"pause >= {micros(idle_limit)}"
+    session_no = f"1 + count_if({stopped}) OVER ({_IN_ORDER})"
+    numbered = with_columns(_with_pauses(spans, idle_limit), session_no=session_no)
+    off_micros = f"max(pause - {micros(idle_limit)}) FILTER (WHERE {stopped})"
+    return aggregated(numbered, ["queue_name", "session_no"], **_JOINED, off_micros=off_micros)
 
 
 def stop_events(ended: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
@@ -46,12 +54,14 @@ def stop_events(ended: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFra
 def idle_limit_costs(spans: DataFrame, limits_in_minutes: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
     """Give per queue and idle limit how often the worker would start and how long it would run."""
     paused = _with_pauses(spans, timedelta(minutes=min(limits_in_minutes)))
-    limit = F.col("limit_minutes").cast("bigint") * micros(timedelta(minutes=1))
+    limit = f"limit_minutes * {micros(timedelta(minutes=1))}L"
     # The first span has no pause before it, and is charged the wait after the last span instead.
-    running = micros_between("started_at", "last_message_at") + F.least("pause", limit)
-    return paused.withColumn("limit_minutes", F.explode(F.lit(list(limits_in_minutes)))).groupBy("queue_name", "limit_minutes").agg(
-        F.count_if(F.coalesce(F.col("pause") >= limit, F.lit(True))).alias("start_count"),
-        (F.sum(running) / MICROS_PER_SECOND).alias("running_seconds"),
+    running = f"unix_micros(last_message_at) - unix_micros(started_at) + least(pause, {limit})"
+    return aggregated(
+        paused.withColumn("limit_minutes", F.explode(F.lit(list(limits_in_minutes)))),
+        ["queue_name", "limit_minutes"],
+        start_count=f"1 + count_if(pause >= {limit})",
+        running_seconds=f"sum({running}) / {MICROS_PER_SECOND}",
     )
 
 
@@ -59,14 +69,7 @@ def _with_pauses(spans: DataFrame, period: timedelta) -> DataFrame:
     """Reduce spans to one per queue and period, each with the microseconds of silence before it."""
     if period <= timedelta(0):
         raise ValueError("the idle limit must be positive")
-    reduced = spans.groupBy("queue_name", period_start("started_at", period).alias("period")).agg(*_joined())
-    earlier = Window.partitionBy("queue_name").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
-    return reduced.withColumn("pause", micros_between(F.max("last_message_at").over(earlier), "started_at"))
-
-
-def _joined() -> list[Column]:
-    return [
-        F.min("started_at").alias("started_at"),
-        F.max("last_message_at").alias("last_message_at"),
-        F.sum("message_count").alias("message_count"),
-    ]
+    by_period = spans.withColumn("period", period_start("started_at", period))
+    reduced = aggregated(by_period, ["queue_name", "period"], **_JOINED)
+    heard_until = f"max(last_message_at) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return with_columns(reduced, pause=f"unix_micros(started_at) - unix_micros({heard_until})")

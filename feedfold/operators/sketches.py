@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions.clock import utc_date
-from feedfold.functions.text import column
-from feedfold.operators.frames import stack
+from feedfold.functions.sql import column
 from feedfold.operators.upsert import UPLOAD_ID
 
 # 2**14 registers give a standard error of 0.8 percent.
-_REGISTER_BITS = 14
+_SKETCH = "hll_sketch_agg(key_hash, 14)"
 # Sketches are merged in this many groups first, so that no task reads one sketch from every other task.
 _MERGE_GROUPS = 256
 
@@ -22,11 +22,12 @@ _MERGE_GROUPS = 256
 def distinct_keys_by_day(uploads: DataFrame, key: str, upload_files: DataFrame) -> DataFrame:
     """Estimate the distinct keys uploaded on each day, and on all days up to it."""
     days = upload_files.select(UPLOAD_ID, utc_date("received_at").alias("upload_day"))
-    daily = uploads.select(UPLOAD_ID, _key_hash(key)).join(days, UPLOAD_ID).groupBy("upload_day").agg(_sketch().alias("keys"))
+    hashed = uploads.select(UPLOAD_ID, _key_hash(key)).join(days, UPLOAD_ID)
     # The window holds one sketch per calendar day.
-    so_far = F.hll_union_agg("keys").over(Window.orderBy("upload_day"))
-    return daily.select(
-        "upload_day", F.hll_sketch_estimate("keys").alias("day_keys"), F.hll_sketch_estimate(so_far).alias("keys_so_far")
+    return aggregated(hashed, ["upload_day"], sketch=_SKETCH).selectExpr(
+        "upload_day",
+        "hll_sketch_estimate(sketch) AS day_keys",
+        "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY upload_day)) AS keys_so_far",
     )
 
 
@@ -38,38 +39,32 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     dealt = rows.select(column(key).alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-    partial = dealt.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count("*").alias("rows")
-    )
+    partial = aggregated(dealt, ["merge_group"], sketch=f"approx_top_k_accumulate(key, {tracked})", seen="count(*)")
     # Grouping by a constant gives no row for no input, where a combined sketch could not be built.
-    whole = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows")
-    )
-    frequent = whole.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-    is_hot = F.col("count") / F.col("rows") >= share
-    return frequent.where(is_hot).select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))
+    together = with_columns(partial, merge_group="0")
+    whole = aggregated(together, ["merge_group"], sketch=f"approx_top_k_combine(sketch, {tracked})", seen="sum(seen)")
+    frequent = whole.selectExpr("seen", f"inline(approx_top_k_estimate(sketch, {reported})) AS (key, estimated_rows)")
+    return frequent.where(f"estimated_rows / seen >= {share}D").select(F.col("key").alias(key), "estimated_rows")
 
 
 def merge_forecast(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate per master its keys after the merge, and how many uploaded keys are matched or new."""
-    *by, key = keys
+    *names, key = keys
     sides = {False: master, True: uploads}
-    hashed = stack(side.select(*by, _key_hash(key), F.lit(flag).alias("is_upload")) for flag, side in sides.items())
-    is_upload = F.col("is_upload")
-    sketches = hashed.groupBy(*by).agg(_sketch(~is_upload).alias("held"), _sketch(is_upload).alias("uploaded"))
-    held, uploaded = F.hll_sketch_estimate("held"), F.hll_sketch_estimate("uploaded")
-    union = F.hll_sketch_estimate(F.hll_union("held", "uploaded"))
-    merged = F.least(F.greatest(union, held, uploaded), held + uploaded)
-    return sketches.select(
-        *by, merged.alias("merged_keys"), (held + uploaded - merged).alias("matched_keys"), (merged - held).alias("new_keys")
+    hashed = stack(side.select(*names, _key_hash(key), F.lit(flag).alias("is_upload")) for flag, side in sides.items())
+    held, sent = f"{_SKETCH} FILTER (WHERE NOT is_upload)", f"{_SKETCH} FILTER (WHERE is_upload)"
+    estimates = aggregated(hashed, names, held=held, sent=sent).selectExpr(
+        *names,
+        "hll_sketch_estimate(held) AS held",
+        "hll_sketch_estimate(sent) AS sent",
+        "hll_sketch_estimate(hll_union(held, sent)) AS either",
+    )
+    consistent = with_columns(estimates, merged_keys="least(greatest(either, held, sent), held + sent)")
+    return consistent.selectExpr(
+        *names, "merged_keys", "held + sent - merged_keys AS matched_keys", "merged_keys - held AS new_keys"
     )
 
 
 def _key_hash(key: str) -> Column:
     """Hash a key first, because the sketch would pass over null and the empty text."""
     return F.xxhash64(column(key)).alias("key_hash")
-
-
-def _sketch(condition: Column | None = None) -> Column:
-    hashes = F.col("key_hash")
-    return F.hll_sketch_agg(hashes if condition is None else F.when(condition, hashes), _REGISTER_BITS)

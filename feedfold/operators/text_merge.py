@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT
+from feedfold.frames import aggregated, stack
 from feedfold.functions import values
 from feedfold.functions.csv_text import cell_at, index_of
 from feedfold.functions.sql import literal
-from feedfold.operators.frames import aggregated, stack
 from feedfold.operators.merge_counts import counts_in_turn
 from feedfold.operators.upsert import keep_last
 from feedfold.sources.csv_pieces import numbered_rows
@@ -159,7 +159,12 @@ class _Stretch:
         slots = f"transform(target, name -> {index_of('columns', 'name')}) AS slots"
         plans = self._merged_files().join(self._targets(), _ON_MASTER).selectExpr(*OBJECT, "last_turn", slots)
         rows = self._uploads.join(plans, _ON_OBJECT).selectExpr(
-            *MASTER, "last_turn", "first_row", "key_index", "slots", "posexplode(arrays_zip(rows, keys)) AS (place, row)"
+            *MASTER,
+            "last_turn",
+            "first_row",
+            "key_index",
+            "slots",
+            "posexplode(arrays_zip(rows, keys)) AS (place, row)",
         )
         uploaded = rows.selectExpr("*", "row.rows AS fields").selectExpr(
             *MASTER,
@@ -249,7 +254,9 @@ def _judge(masters: Masters, merges: DataFrame) -> DataFrame:
         is_serious=f"bool_or({_IS_MERGEABLE})",
         first_kind=f"min_by(key_kind, turn) FILTER (WHERE {_IS_MERGEABLE} AND key_kind IS NOT NULL)",
     )
-    held = masters.headers.selectExpr(*MASTER, "struct(columns, is_malformed, size_bytes, primary_key, key_kind) AS held")
+    held = masters.headers.selectExpr(
+        *MASTER, "struct(columns, is_malformed, size_bytes, primary_key, key_kind) AS held"
+    )
     claimed_keys = f"collect_set(IF(is_serious, primary_key, NULL)) OVER (PARTITION BY {', '.join(MASTER)})"
     openings = claims.join(held, _ON_MASTER, "left").selectExpr(
         *MASTER,
@@ -285,7 +292,9 @@ def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters,
     rivals = mergeable.join(reachable.selectExpr(*MASTER, "name AS primary_key", "since"), [*MASTER, "primary_key"])
     ends = aggregated(rivals.where("since IS NULL OR turn > since"), MASTER, ends_at="min(turn)")
     marked = checkpointed(pending.join(ends, _ON_MASTER, "left"))
-    due, later = (marked.where(test).drop("ends_at") for test in ("ends_at IS NULL OR turn < ends_at", "turn >= ends_at"))
+    due, later = (
+        marked.where(test).drop("ends_at") for test in ("ends_at IS NULL OR turn < ends_at", "turn >= ends_at")
+    )
     return _rekeyed(masters, leads.drop("held")), due, later
 
 

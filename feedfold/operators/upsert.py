@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NullType, NumericType, StringType
 
-from feedfold.functions.text import column
-from feedfold.operators.frames import BROADCAST_BYTES, estimated_bytes, join_null_safe, stack
+from feedfold.frames import BROADCAST_BYTES, estimated_bytes, join_null_safe, stack
+from feedfold.functions.sql import column
 from feedfold.workspace import checkpointed
 
 UPLOAD_ID = "upload_id"
@@ -28,12 +28,15 @@ ARRIVAL = (UPLOAD_ID, LINE_NO)
 class MissingKeyError(ValueError):
     """A table lacks the column that it is to be merged on."""
 
+    def __init__(self, role: str, key: str, columns: Sequence[str]) -> None:
+        super().__init__(f"the {role} has no key column {key!r}; its columns are {list(columns)}")
+
 
 def require_keys(table: DataFrame, keys: Sequence[str], role: str) -> None:
     """Refuse a table without the key columns. Unlike elsewhere in Spark, case matters."""
     for key in keys:
         if key not in table.columns:
-            raise MissingKeyError(f"the {role} has no key column {key!r}; its columns are {table.columns}")
+            raise MissingKeyError(role, key, table.columns)
 
 
 def data_columns(table: DataFrame, *left_out: str) -> list[str]:

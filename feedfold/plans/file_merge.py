@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from feedfold import status
 from feedfold.feeds import Feed, Layout
+from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions import values
 from feedfold.functions.sql import literal
-from feedfold.operators.frames import stack
-from feedfold.operators.merge_counts import total
+from feedfold.operators.merge_counts import row_counts
 from feedfold.operators.upsert import MissingKeyError
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
@@ -104,42 +104,26 @@ def merge_file(
 
 
 def _merge(master: CsvTable, upload: CsvTable, key: str, target: str, infer_types: bool) -> dict[str, int | str]:
-    columns = list(dict.fromkeys([*master.columns, *upload.columns]))
-    for role, table in {"upload": upload, "master": master}.items():
-        if key not in table.columns:
-            raise MissingKeyError(f"the {role} has no key column {key!r}; its columns are {table.columns}")
-    rows = stack(
-        table.rows.selectExpr("*", f"{is_upload} AS is_upload", f"{table.values(key)} AS key_text")
-        for is_upload, table in {False: master, True: upload}.items()
-    )
-    all_numbers = [f"bool_and({values.is_number('key_text')}) FILTER (WHERE is_upload = {side})" for side in (False, True)]
-    kinds = set(rows.selectExpr(*map(values.key_kind, all_numbers)).first()) - {None}
-    if len(kinds) > 1:
-        raise KeyKindError(f"the key column {key!r} is numeric in one file and textual in the other")
-
-    per_key = checkpointed(
-        rows.groupBy(F.expr(values.key_identity("key_text", literal(min(kinds, default=values.TEXTUAL))))).agg(
-            F.expr("max_by(struct(is_upload, line_no, fields), struct(is_upload, line_no)) AS kept"),
-            F.expr("count_if(is_upload) AS upload_rows"),
-            F.expr("count_if(NOT is_upload) AS master_rows"),
-        ).select("kept.*", "upload_rows", "master_rows")
+    """Write the merged master to ``target``, and return the numbers among the statistics."""
+    rows = stack([_keyed_rows(upload, key, is_upload=True), _keyed_rows(master, key, is_upload=False)])
+    per_key = aggregated(
+        with_columns(rows, key=values.key_identity("key_text", literal(_common_key_kind(rows)))),
+        ["key"],
+        kept="max_by(struct(is_upload, line_no, fields), struct(is_upload, line_no))",
+        _upload_rows="count_if(is_upload)",
+        _master_rows="count_if(NOT is_upload)",
     )
+    per_key = checkpointed(per_key.select("kept.*", "_upload_rows", "_master_rows"))
+
+    # Rows keep their own layout until here, so only those that stay are rearranged.
+    columns = list(dict.fromkeys([*master.columns, *upload.columns]))
     cells = [f"IF(is_upload, {upload.values(name)}, {master.values(name)})" for name in columns]
     if infer_types:
         cells = [values.spelled_as(cell, literal(name)) for cell, name in zip(cells, inferred_types(rows, cells))]
     write_csv(per_key, target, ["is_upload", "line_no"], dict(zip(columns, cells)))
 
-    counts = per_key.agg(
-        total("upload_rows").alias("stg_row_count"),
-        (total("upload_rows") - F.count_if("is_upload")).alias("stg_duplicates"),
-        F.count_if("is_upload").alias("stg_distinct_row_count"),
-        total("master_rows").alias("mstr_prev_row_count"),
-        F.count("*").alias("mstr_new_row_count"),
-        total(F.when(F.col("is_upload"), F.col("master_rows"))).alias("update_count"),
-        F.count_if(F.col("master_rows") == 0).alias("new_record_count"),
-    )
     return {
-        **counts.first().asDict(),
+        **row_counts(per_key).first().asDict(),
         "stg_column_count": len(upload.columns),
         "stg_file_size": upload.size_bytes,
         "mstr_prev_column_count": len(master.columns),
@@ -149,6 +133,21 @@ def _merge(master: CsvTable, upload: CsvTable, key: str, target: str, infer_type
     }
 
 
+def _keyed_rows(table: CsvTable, key: str, is_upload: bool) -> DataFrame:
+    if key not in table.columns:
+        raise MissingKeyError("upload" if is_upload else "master", key, table.columns)
+    return with_columns(table.rows, is_upload=F.lit(is_upload), key_text=table.values(key))
+
+
+def _common_key_kind(rows: DataFrame) -> str:
+    kind = values.key_kind(f"bool_and({values.is_number('key_text')})")
+    kinds = {side.kind for side in aggregated(rows, ["is_upload"], kind=kind).take(2) if side.kind}
+    if len(kinds) > 1:
+        raise KeyKindError("one key column is numeric and the other textual")
+    return kinds.pop() if kinds else values.TEXTUAL
+
+
 def _audit_record(spark: SparkSession, statistics: dict[str, int | str]) -> DataFrame:
-    fields = [F.lit(value).cast("string" if isinstance(value, str) else "bigint").alias(name) for name, value in statistics.items()]
-    return with_report(spark.range(1, numPartitions=1).select(*fields))
+    names = {name: F.lit(statistics[name]) for name in status.STATISTIC_NAMES}
+    counts = {name: F.lit(statistics[name]).cast("bigint") for name in status.STATISTIC_COUNTS}
+    return with_report(spark.range(1, numPartitions=1).withColumns(names | counts).drop("id"))

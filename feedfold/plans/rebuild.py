@@ -20,7 +20,9 @@ _TURN_TYPE = "struct<modified_at: timestamp, object_key: string>"
 class MasterRebuild:
     """Makes every master anew, without notifications or old masters, by merging its uploads oldest first."""
 
-    def __init__(self, spark: SparkSession, registry: FeedRegistry, store: ObjectStore | DataFrame | str, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, registry: FeedRegistry, store: ObjectStore | DataFrame | str, output: str
+    ) -> None:
         self.registry = registry
         self.store = open_store(spark, store)
         self.folder = VersionedFolder(spark, output)

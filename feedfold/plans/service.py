@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedfold import status
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
-from feedfold.operators.frames import stack
+from feedfold.frames import stack
 from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
@@ -37,8 +37,9 @@ class Backlog:
         store: ObjectStore | DataFrame | str,
         published: MergedMasters | None = None,
     ) -> None:
-        if strays := [feed.feed_name for feed in registry.feeds if not feed.master_key.startswith(registry.layout.master_folder)]:
-            raise ValueError(f"the masters of these feeds lie outside {registry.layout.master_folder}: {strays}")
+        folder = registry.layout.master_folder
+        if strays := [feed.feed_name for feed in registry.feeds if not feed.master_key.startswith(folder)]:
+            raise ValueError(f"the masters of these feeds lie outside {folder}: {strays}")
         self._registry = registry
         self._store = open_store(notifications.sparkSession, store)
         self._published = published
@@ -120,9 +121,11 @@ class MergeService:
         if first is None:
             return
         if overlapping := [version for version in self.folder.versions() if version.progress >= first]:
-            notifications = notifications.join(self.folder.read("results", RESULT_SCHEMA, overlapping), "seq", "left_anti")
+            done = self.folder.read("results", RESULT_SCHEMA, overlapping)
+            notifications = notifications.join(done, "seq", "left_anti")
             if notifications.isEmpty():
                 return
+
         with self.folder.commit(progress=last) as version:
             backlog = Backlog(notifications, self.registry, self.store, self.masters if version.number > 1 else None)
             merged = backlog.merges.merged_with_types() if self.infer_types else backlog.merges.merged()
@@ -133,7 +136,8 @@ class MergeService:
                 lambda: self.folder.write("results", version, backlog.results()),
                 lambda: self.folder.write("rejected", version, backlog.rejected()),
             )
-            self.folder.write("audit", version, _audit_records(statistics, self.masters.catalog(version), self.registry.layout))
+            records = _audit_records(statistics, self.masters.catalog(version), self.registry.layout)
+            self.folder.write("audit", version, records)
 
     def results(self) -> DataFrame:
         """Return how every notification so far has ended."""

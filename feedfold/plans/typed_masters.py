@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.text import column
+from feedfold.functions.sql import column
 from feedfold.operators.changes import around_latest_upload
 from feedfold.operators.merge_counts import counts_per_upload
 from feedfold.operators.upsert import LINE_NO, UPLOAD_ID, data_columns, require_keys, union_by_name, upsert

@@ -20,7 +20,8 @@ KEYS = [BUCKET, "email"]
 def upsert_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads into all buckets' masters at once, with each row's place in its new master."""
     merged = upsert(*_feed(spark, data_dir), KEYS)
-    return number_rows(merged, [BUCKET], ARRIVAL, "row_no").select(BUCKET, "row_no", origin(), *data_columns(merged, BUCKET))
+    numbered = number_rows(merged, [BUCKET], ARRIVAL, "row_no")
+    return numbered.select(BUCKET, "row_no", origin(), *data_columns(merged, BUCKET))
 
 
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def master_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each bucket's master as CSV, and return the records that the written files hold."""
-    return export_csv(read_table(spark, data_dir, "contact_master"), [BUCKET], new_folder(spark, "contact-csv")).records()
+    masters = read_table(spark, data_dir, "contact_master")
+    return export_csv(masters, [BUCKET], new_folder(spark, "contact-csv")).records()
 
 
 def column_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +65,17 @@ def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each contact or account file still lives in its master."""
-    feeds = [(read_table(spark, data_dir, "contact_uploads"), KEYS), (read_table(spark, data_dir, "account_uploads"), ["account_id"])]
+    feeds = [
+        (read_table(spark, data_dir, "contact_uploads"), KEYS),
+        (read_table(spark, data_dir, "account_uploads"), ["account_id"]),
+    ]
     return changes.upload_survival(read_table(spark, data_dir, "upload_files"), feeds)
 
 
 def email_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contacts that have several rows only because their address is spelled in several ways."""
-    return identities.key_variants(union_by_name(*_feed(spark, data_dir)), KEYS).withColumnRenamed("normal_key", "normal_email")
+    variants = identities.key_variants(union_by_name(*_feed(spark, data_dir)), KEYS)
+    return variants.withColumnRenamed("normal_key", "normal_email")
 
 
 def contact_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

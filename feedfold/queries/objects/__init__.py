@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
+from feedfold.frames import spread
 from feedfold.models.column_renames import suggest_renames
 from feedfold.models.feed_suggestion import FeedSuggester, content_terms
 from feedfold.operators import deliveries, file_checks, inventory, schemas
-from feedfold.operators.frames import spread
 from feedfold.sources.csv_objects import csv_objects, file_records, parse_objects, well_formed
 from feedfold.sources.tables import read_registry, read_table
 from feedfold.workspace import checkpointed
@@ -108,16 +108,22 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.feed_freshness(*_store(spark, data_dir))
 
 
-def feed_suggestion_model(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 22, tzinfo=UTC)) -> DataFrame:
+def feed_suggestion_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 22, tzinfo=UTC)
+) -> DataFrame:
     """Learn what each feed's files looked like before ``cutoff``, and suggest a feed for every other upload."""
     uploads = csv_objects(*_for_parsing(spark, data_dir)).where("is_upload AND size_bytes > 0")
     teaches = F.col("priority").isNotNull() & (F.col("modified_at") < F.lit(cutoff))
-    described = checkpointed(uploads.select(*OBJECT, "priority", "modified_at", content_terms(F.col("file_text")).alias("terms")))
+    described = checkpointed(
+        uploads.select(*OBJECT, "priority", "modified_at", content_terms(F.col("file_text")).alias("terms"))
+    )
     others = described.where(~teaches)
     if model := FeedSuggester.fit(described.where(teaches)):
         others = model.suggest(others)
     else:
-        others = others.selectExpr("*", "CAST(NULL AS BIGINT) AS suggested_priority", "CAST(NULL AS DOUBLE) AS confidence")
+        others = others.selectExpr(
+            "*", "CAST(NULL AS BIGINT) AS suggested_priority", "CAST(NULL AS DOUBLE) AS confidence"
+        )
     return others.select(*OBJECT, F.col("priority").alias("routed_priority"), "suggested_priority", "confidence")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, FeedRegistry
-from feedfold.operators.frames import spread
+from feedfold.frames import spread
 from feedfold.plans.rebuild import MasterRebuild
 from feedfold.plans.service import Backlog, MergeService
 from feedfold.sinks.versioned import append_new
@@ -35,7 +35,9 @@ def merge_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service on the notifications as a stream, and tell where each final master row came from."""
     service = _new_service(spark, data_dir)
     replay(MergeServiceStream(service), _notifications(spark, data_dir), "seq")
-    return service.masters.open().rows.select(*MASTER, "key_text", F.col("source_turn").alias("source_seq"), "source_row")
+    return service.masters.open().rows.select(
+        *MASTER, "key_text", F.col("source_turn").alias("source_seq"), "source_row"
+    )
 
 
 def merge_service_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def master_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all masters anew from the landing folder alone, and tell where each of their rows came from."""
     rebuild = MasterRebuild(spark, *_registry_and_store(spark, data_dir), new_folder(spark, "rebuilt-masters"))
     rebuild.run()
-    return rebuild.masters.open().rows.select(*MASTER, "key_text", F.col("source_turn.object_key").alias("source_key"), "source_row")
+    return rebuild.masters.open().rows.select(
+        *MASTER, "key_text", F.col("source_turn.object_key").alias("source_key"), "source_row"
+    )
 
 
 def _notifications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.status import STATISTIC_COUNTS, STATISTIC_NAMES, STATISTICS
+from feedfold.status import STATISTICS, STATISTIC_COUNTS, STATISTIC_NAMES
 
 AUDIT_SCHEMA = ", ".join(
     [*(f"{name} string" for name in STATISTIC_NAMES), *(f"{name} bigint" for name in STATISTIC_COUNTS), "report string"]

@@ -18,18 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER
+from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions.csv_text import Dialect, format_record
-from feedfold.functions.sql import literal
-from feedfold.functions.text import column
+from feedfold.functions.sql import column, literal
 from feedfold.functions.values import value_or_null
-from feedfold.operators.frames import stack
 from feedfold.operators.ordered import number_rows
 from feedfold.operators.text_merge import Masters
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, union_by_name
 from feedfold.session import concurrently, using_settings
 from feedfold.sinks.csv_files import FOLDER, USE_ALL_CORES, cell_text, write_csv, write_ragged_csv
 from feedfold.sinks.versioned import Version, VersionedFolder
-from feedfold.sources import filesystem
 from feedfold.sources.csv_files import read_texts
 from feedfold.sources.csv_pieces import numbered_rows, to_pieces
 from feedfold.workspace import checkpointed
@@ -79,7 +77,9 @@ class TableMasters(MasterCatalog):
             numbered = number_rows(rows, self.names, ARRIVAL, "_line_no")
         data = map(column, data_columns(rows, *self.names))
         laid_out = numbered.select(*data, F.col("_line_no").alias(LINE_NO), self._label().alias(FOLDER))
-        laid_out.sortWithinPartitions(FOLDER, LINE_NO).write.partitionBy(FOLDER).parquet(self.folder.path("masters", version))
+        writer = laid_out.sortWithinPartitions(FOLDER, LINE_NO).write.partitionBy(FOLDER)
+        writer.parquet(self.folder.path("masters", version))
+        # An empty table keeps the schema, which masters without rows have no file for.
         self.folder.write("columns", version, laid_out.limit(0))
         self._register(version, replaced.select(*self.names).distinct())
 
@@ -124,11 +124,12 @@ class CsvMasters(MasterCatalog):
         pieces = to_pieces(texts, Dialect(), folder_of_file, split_fields).join(current, "table")
         # Every part holds a row, so only a master's first part can begin at row 1.
         opens_master = "first_row = 1 AND header IS NOT NULL"
-        with_header = {
-            "rows": F.expr(f"IF({opens_master}, concat(array(header), rows), rows)"),
-            "first_row": F.expr(f"IF({opens_master}, 0, first_row)"),
-        }
-        return numbered_rows(pieces.withColumns(with_header), *self.names)
+        with_header = with_columns(
+            pieces,
+            rows=f"IF({opens_master}, concat(array(header), rows), rows)",
+            first_row=f"IF({opens_master}, 0, first_row)",
+        )
+        return numbered_rows(with_header, *self.names)
 
 
 class MergedMasters(CsvMasters):
@@ -167,22 +168,26 @@ class MergedMasters(CsvMasters):
 
         Only the files that hold them are read, unless these are too many to name.
         """
-        entries = self.catalog() if wanted is None else self.catalog().join(wanted, list(MASTER), "left_semi")
-        files = entries.select("held_in", F.explode("row_files")).distinct()
-        named = files.take(MAX_NAMED_FILES + 1) if wanted is not None else []
-        if 0 < len(named) <= MAX_NAMED_FILES:
-            paths = [f"{self.folder.path('rows', Version.named(held_in))}/{name}" for held_in, name in named]
-            reader = self.spark.read.format("parquet").schema(self._row_schema).option("basePath", f"{self.folder.root}/rows")
-            rows = filesystem.load(self.spark, reader, paths)
-        else:
-            rows = self.folder.read("rows", self._row_schema, self._holding_versions(entries))
-        current = rows.where("NOT is_header").withColumnRenamed("version", "held_in").join(entries, [*MASTER, "held_in"], "left_semi")
-        return Masters(entries.drop(FOLDER, "path", "held_in", "row_files"), current.drop("held_in", "is_header"))
+        entries, paths = self.catalog(), None
+        if wanted is not None:
+            entries = checkpointed(entries.join(wanted, list(MASTER), "left_semi"))
+            paths = self._row_files(entries)
+        if paths is None:
+            paths = [self.folder.path("rows", version) for version in self._holding_versions(entries)]
+
+        lines = self.folder.read_paths("rows", self._row_schema, paths).withColumnRenamed("version", "held_in")
+        rows = lines.where("NOT is_header").join(entries, [*MASTER, "held_in"], "left_semi")
+        return Masters(entries.drop(FOLDER, "path", "held_in", "row_files"), rows.drop("held_in", "is_header"))
+
+    def _row_files(self, entries: DataFrame) -> list[str] | None:
+        files = entries.selectExpr("held_in", "explode(row_files)").distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) > MAX_NAMED_FILES:
+            return None
+        return [f"{self.folder.path('rows', Version.named(held_in))}/{name}" for held_in, name in files]
 
     def _keep_rows(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
         measured = lines.selectExpr(f"* EXCEPT ({FOLDER})", f"octet_length({format_record('cells')}) + 1 AS line_bytes")
         self.folder.write("rows", version, measured)
-        written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version]).groupBy(*MASTER).agg(
-            F.expr("sum(line_bytes) AS size_bytes"), F.expr("collect_set(_metadata.file_name) AS row_files")
-        )
-        self._register(version, headers.drop("size_bytes").join(written, list(MASTER)))
+        written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version])
+        sizes = aggregated(written, MASTER, size_bytes="sum(line_bytes)", row_files="collect_set(_metadata.file_name)")
+        self._register(version, headers.drop("size_bytes").join(sizes, list(MASTER)))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedfold.operators.frames import join_null_safe, no_rows
+from feedfold.frames import join_null_safe, no_rows
 from feedfold.sources import filesystem
 
 
@@ -89,7 +89,11 @@ class VersionedFolder:
 
         If ``schema`` has a column ``version``, it is filled with the commit's name.
         """
-        paths = [self.path(table, version) for version in (self.versions() if versions is None else versions)]
+        chosen = self.versions() if versions is None else versions
+        return self.read_paths(table, schema, [self.path(table, version) for version in chosen])
+
+    def read_paths(self, table: str, schema: StructType | str, paths: list[str]) -> DataFrame:
+        """Like :meth:`read`, for chosen folders or files of the table."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not paths:
             return no_rows(self.spark, fields)

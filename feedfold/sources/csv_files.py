@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold.frames import no_rows, partition_count
 from feedfold.functions.csv_text import Dialect, cell_at, without_byte_order_mark
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.values import common_type, value_class
-from feedfold.operators.frames import no_rows, partition_count
 from feedfold.sources import filesystem
-from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_shapes, to_pieces, whole_records
+from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_summaries, to_pieces, whole_records
 from feedfold.sources.object_stores import FolderStore
 
 CHUNK_LINES = 32_768
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> Cs
     is_shunned = _SHUNNED_NAME.search(path) and filesystem.is_file(spark, path)
     texts = _read_as_object(spark, path, dialect) if is_shunned else read_texts(spark, [path], dialect)
     pieces = to_pieces(texts, dialect, table=literal(path))
-    shape = table_shapes(pieces).first()
+    shape = table_summaries(pieces).first()
     if shape is None or shape.fault:
         raise MalformedCsvError(f"{path} {shape.fault if shape else 'has no header'}")
     return CsvTable(shape.columns, numbered_rows(pieces).toDF("line_no", "fields"), shape.size_bytes)

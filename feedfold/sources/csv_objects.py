@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
+from feedfold.frames import computed_once, with_columns
 from feedfold.functions import csv_text
 from feedfold.functions.csv_text import Dialect, cell_at
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.values import is_number, key_identity, key_kind
-from feedfold.operators.frames import computed_once
 
 
 def csv_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
@@ -32,8 +31,9 @@ def csv_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
         "field_delimiter": literal(Dialect.delimiter),
         "text_qualifier": literal(Dialect.quote),
     }
-    files = with_sizes(objects).withColumn("is_upload", layout.is_upload()).where(F.col("is_upload") | layout.is_master())
-    return registry.route(files).withColumns({name: F.expr(f"IF(is_upload, {name}, {value})") for name, value in of_master.items()})
+    reading = {name: f"IF(is_upload, {name}, {value})" for name, value in of_master.items()}
+    files = with_sizes(objects).where(layout.is_upload() | layout.is_master())
+    return with_columns(registry.route(files.withColumn("is_upload", layout.is_upload())), **reading)
 
 
 def with_sizes(objects: DataFrame) -> DataFrame:
@@ -50,16 +50,10 @@ def parse_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
     ``has_open_quote`` and ``is_malformed``. A file is malformed if it has no header, a quote that never
     closes, or a row with more fields than the header.
     """
-
-    def in_own_dialect(split: Callable[[Dialect, Sql], Sql], source: Sql) -> Sql:
-        cases = [f"WHEN {literal(each.delimiter + each.quote)} THEN {split(each, source)}" for each in registry.dialects()]
-        return f"CASE field_delimiter || text_qualifier {' '.join(cases)} END"
-
-    files = csv_objects(objects, registry)
-    files = computed_once(files, _records=in_own_dialect(Dialect.split_records, csv_text.without_byte_order_mark("file_text")))
-    files = computed_once(
-        files, _table=in_own_dialect(Dialect.split_fields, "_records"), has_open_quote=csv_text.ends_in_open_quote("_records")
-    )
+    records = _in_own_dialect(registry, Dialect.split_records, csv_text.without_byte_order_mark("file_text"))
+    table = _in_own_dialect(registry, Dialect.split_fields, "_records")
+    files = computed_once(csv_objects(objects, registry), _records=records)
+    files = computed_once(files, _table=table, has_open_quote=csv_text.ends_in_open_quote("_records"))
     files = computed_once(
         files,
         columns=csv_text.column_names("get(_table, 0)"),
@@ -84,7 +78,9 @@ def file_records(files: DataFrame) -> DataFrame:
 def file_columns(files: DataFrame) -> DataFrame:
     """Give one row per column of parsed files: ``column_no`` from 1, ``column_name`` and its ``values``."""
     values = f"array_compact(transform(rows, fields -> {cell_at('fields', 'index')}))"
-    entries = f"transform(columns, (name, index) -> struct(index + 1 AS column_no, name AS column_name, {values} AS values))"
+    entries = (
+        f"transform(columns, (name, index) -> struct(index + 1 AS column_no, name AS column_name, {values} AS values))"
+    )
     return files.selectExpr("* EXCEPT (rows, columns)", f"inline({entries})")
 
 
@@ -92,10 +88,18 @@ def with_keys(files: DataFrame) -> DataFrame:
     """Add what a merge needs to know about the ``primary_key`` column of parsed files.
 
     ``key_index`` is null if there is no such column. ``key_kind`` is numeric, textual or, without values,
-    null. ``keys`` holds what each row's key is compared by, and is null if the file cannot be merged.
+    null. ``keys`` holds what each row's key is compared by, and ``key_count`` counts the distinct ones. Both
+    are null if the file cannot be merged.
     """
     files = computed_once(files, key_index=csv_text.index_of("columns", "primary_key"))
     mergeable_rows = "IF(key_index IS NULL OR is_malformed, NULL, rows)"
     files = computed_once(files, _texts=f"transform({mergeable_rows}, fields -> {cell_at('fields', 'key_index')})")
     files = computed_once(files, key_kind=key_kind(f"array_min(transform(_texts, text -> {is_number('text')}))"))
-    return computed_once(files, keys=f"transform(_texts, text -> {key_identity('text', 'key_kind')})").drop("_texts")
+    files = computed_once(files, keys=f"transform(_texts, text -> {key_identity('text', 'key_kind')})")
+    return with_columns(files, key_count="bigint(array_size(array_distinct(keys)))").drop("_texts")
+
+
+def _in_own_dialect(registry: FeedRegistry, split: Callable[[Dialect, Sql], Sql], source: Sql) -> Sql:
+    """Split ``source`` in the dialect of its row. Each dialect has a branch, so its patterns are compiled once."""
+    cases = [f"WHEN {literal(each.delimiter + each.quote)} THEN {split(each, source)}" for each in registry.dialects()]
+    return f"CASE field_delimiter || text_qualifier {' '.join(cases)} END"

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.frames import aggregated, broadcast_if_small, computed_once, with_columns
 from feedfold.functions.csv_text import Dialect, column_names, ends_in_open_quote, widest
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.text import natural_order
-from feedfold.operators.frames import broadcast_if_small, computed_once
 from feedfold.workspace import checkpointed
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -22,9 +22,6 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Move the rest of every record that crosses a chunk boundary to the chunk in which it begins.
 
-    Each chunk is read both ways, as if it began outside and inside quotes. It then either fixes the state at
-    its end, keeps the state or flips it. Following these few bits along the file tells how each chunk begins.
-
     :param chunks: rows of ``file_path``, ``file_size``, ``text`` and a sortable ``position`` in the file.
     :return: the same with a ``piece_no`` in place of the position.
     """
@@ -36,29 +33,13 @@ def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
         "length(resumed[0]) - 1 AS rest_length",
     )
     chunks = checkpointed(both_ways)
-
-    along = "OVER (PARTITION BY file_path ORDER BY position)"
-    fixed_state = "IF(open_from_outside = open_from_inside, open_from_inside != is_flipped, NULL)"
-    steps = {
-        "piece_no": f"row_number() {along}",
-        "is_flipped": f"count_if(open_from_outside AND NOT open_from_inside) {along} % 2 = 1",
-        "ends_open": f"coalesce(last({fixed_state}, true) {along}, false) != is_flipped",
-        "starts_open": f"lag(ends_open, 1, false) {along}",
-        "owner": f"max(IF(starts_open AND is_all_rest, NULL, piece_no)) {along}",
-        "rest_owner": f"lag(owner) {along}",
-        "ending": "max(struct(piece_no, ends_open, owner)) OVER (PARTITION BY file_path)",
-    }
-    states = chunks.drop("text")
-    for name, step in steps.items():
-        states = states.selectExpr("*", f"{step} AS {name}")
-    states = states.select("file_path", "position", "piece_no", "starts_open", "rest_owner", "ending")
-    placed = chunks.join(broadcast_if_small(states), ["file_path", "position"])
+    placed = chunks.join(broadcast_if_small(_quote_states(chunks.drop("text"))), ["file_path", "position"])
 
     # Behind a quote that never closes the rest of the file would be one record. It is not gathered: the file
     # is malformed, and the piece in which that quote opens still shows it.
     cut_off = placed.where("starts_open AND NOT (ending.ends_open AND ending.owner = rest_owner)")
     in_order = "sort_array(collect_list(struct(piece_no, left(text, rest_length) AS rest))).rest"
-    rests = cut_off.groupBy("file_path", "rest_owner").agg(F.expr(f"array_join({in_order}, '') AS rest"))
+    rests = aggregated(cut_off, ["file_path", "rest_owner"], rest=f"array_join({in_order}, '')")
     rests = broadcast_if_small(rests.withColumnRenamed("rest_owner", "piece_no"))
     text = "concat_ws('', IF(starts_open, substr(text, rest_length + 1), text), rest) AS text"
     return placed.join(rests, ["file_path", "piece_no"], "left").selectExpr("file_path", "file_size", "piece_no", text)
@@ -105,18 +86,48 @@ def to_pieces(texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool
     )
 
 
-def table_shapes(pieces: DataFrame) -> DataFrame:
+def table_summaries(pieces: DataFrame) -> DataFrame:
     """Give each table's ``columns``, ``row_count`` and ``size_bytes``, and its ``fault`` if it is malformed."""
     fault = f"""CASE WHEN bool_or(has_open_quote) THEN 'has a quote that never closes'
                      WHEN NOT bool_and(is_utf8) THEN 'is not UTF-8'
                      WHEN min(names) != max(names) THEN 'has parts with different headers'
                      WHEN max({widest("rows")}) > size(min(names)) THEN 'has a row with more fields than the header'
-                END AS fault"""
-    facts = ["min(names) AS columns", "sum(size(rows)) AS row_count", "sum(size_bytes) AS size_bytes", fault]
-    return pieces.selectExpr("*", f"{column_names('header')} AS names").groupBy("table").agg(*map(F.expr, facts))
+                END"""
+    return aggregated(
+        with_columns(pieces, names=column_names("header")),
+        ["table"],
+        columns="min(names)",
+        row_count="sum(size(rows))",
+        size_bytes="sum(size_bytes)",
+        fault=fault,
+    )
 
 
 def numbered_rows(pieces: DataFrame, *kept: str) -> DataFrame:
     """Give the ``kept`` columns, the ``row_no`` and the ``fields`` of every row of the pieces."""
     rows = pieces.selectExpr(*kept, "first_row", "posexplode(rows) AS (place, fields)")
     return rows.selectExpr(*kept, "first_row + place AS row_no", "fields")
+
+
+def _quote_states(chunks: DataFrame) -> DataFrame:
+    """Tell which chunks start inside quotes, and in which piece the record that they continue begins.
+
+    Each chunk has been read both ways, as if it began outside and inside quotes. If both readings end alike, the
+    chunk fixes the state at its end; otherwise it keeps the state or flips it. So the state after a chunk is
+    the last fixed one, flipped as often as chunks have flipped it since. A chunk's ``owner`` is the last piece
+    up to it in which a record begins.
+    """
+    along = "OVER (PARTITION BY file_path ORDER BY position)"
+    fixed_state = "IF(open_from_outside = open_from_inside, open_from_inside != is_flipped, NULL)"
+    steps = {
+        "piece_no": f"row_number() {along}",
+        "is_flipped": f"count_if(open_from_outside AND NOT open_from_inside) {along} % 2 = 1",
+        "ends_open": f"coalesce(last({fixed_state}, true) {along}, false) != is_flipped",
+        "starts_open": f"lag(ends_open, 1, false) {along}",
+        "owner": f"max(IF(starts_open AND is_all_rest, NULL, piece_no)) {along}",
+        "rest_owner": f"lag(owner) {along}",
+        "ending": "max(struct(piece_no, ends_open, owner)) OVER (PARTITION BY file_path)",
+    }
+    for name, step in steps.items():
+        chunks = chunks.selectExpr("*", f"{step} AS {name}")
+    return chunks.select("file_path", "position", "piece_no", "starts_open", "rest_owner", "ending")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.operators.frames import computed_once
+from feedfold.frames import computed_once
 
 VALID = "valid"
 
@@ -73,7 +73,9 @@ def is_creation() -> Column:
 def named_objects(events: DataFrame) -> DataFrame:
     """Give the ``bucket_name`` and ``key`` of every record of the events, with its ``place`` from 0."""
     return events.selectExpr("posexplode(records) AS (place, record)").selectExpr(
-        "place", _typed_value("record", f"${_BUCKET_PATH}") + " AS bucket_name", _typed_value("record", f"${_KEY_PATH}") + " AS key"
+        "place",
+        _typed_value("record", f"${_BUCKET_PATH}") + " AS bucket_name",
+        _typed_value("record", f"${_KEY_PATH}") + " AS key",
     )
 
 

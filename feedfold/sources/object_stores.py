@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT
+from feedfold.frames import stack
 from feedfold.functions.csv_text import without_byte_order_mark
 from feedfold.functions.sql import literal
-from feedfold.operators.frames import stack
 from feedfold.sources.csv_objects import with_sizes
 from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES
 from feedfold.workspace import checkpointed

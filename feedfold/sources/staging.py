@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
+from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
 from feedfold.functions.csv_text import Dialect, cell_at, index_of
 from feedfold.functions.values import is_number, key_identity, key_kind
-from feedfold.operators.frames import broadcast_if_small, stack
 from feedfold.sources.csv_objects import csv_objects, parse_objects, with_keys
-from feedfold.sources.csv_pieces import table_shapes, to_pieces, whole_records
+from feedfold.sources.csv_pieces import table_summaries, to_pieces, whole_records
 from feedfold.sources.object_stores import Contents
 from feedfold.workspace import checkpointed, stored
 
@@ -38,8 +38,7 @@ _PIECE = ("is_first_piece", "first_row", "rows", "keys")
 def stage_files(contents: Contents, registry: FeedRegistry) -> DataFrame:
     """Parse the uploads and stored masters among ``contents``, and write them to the shared folder."""
     whole = with_keys(parse_objects(contents.whole, registry))
-    key_count = "bigint(array_size(array_distinct(keys))) AS key_count"
-    parts = [whole.selectExpr("*", key_count, "true AS is_first_piece", "1L AS first_row")]
+    parts = [with_columns(whole, is_first_piece="true", first_row="1L")]
     if contents.chunks is not None:
         chunks = stored(csv_objects(contents.chunks.withColumnRenamed("file_size", "size_bytes"), registry), "chunks")
         for dialect in registry.dialects():
@@ -51,19 +50,30 @@ def stage_files(contents: Contents, registry: FeedRegistry) -> DataFrame:
 
 def _in_pieces(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Stage large files. What can be seen within one row for a small file is aggregated over its pieces here."""
-    chunks = chunks.selectExpr("*", "bucket_name || '/' || object_key AS table")
-    texts = whole_records(chunks.selectExpr("table AS file_path", "size_bytes AS file_size", "position", "text"), dialect)
-    pieces = to_pieces(texts, dialect, table="file_path")
+    chunks = with_columns(chunks, table="bucket_name || '/' || object_key")
+    texts = chunks.selectExpr("table AS file_path", "size_bytes AS file_size", "position", "text")
+    pieces = to_pieces(whole_records(texts, dialect), dialect, table="file_path")
 
-    files = chunks.where("position = 0").drop("text").join(table_shapes(pieces).drop("size_bytes"), "table", "left")
-    is_malformed = "columns IS NULL OR fault IS NOT NULL AS is_malformed"
-    files = checkpointed(files.selectExpr("*", is_malformed, f"{index_of('columns', 'primary_key')} AS key_index"))
+    files = with_columns(
+        chunks.where("position = 0").drop("text").join(table_summaries(pieces).drop("size_bytes"), "table", "left"),
+        is_malformed="columns IS NULL OR fault IS NOT NULL",
+        key_index=index_of("columns", "primary_key"),
+    )
+    files = checkpointed(files)
+    keyed = _with_piece_keys(pieces.join(broadcast_if_small(files.select("table", "key_index")), "table"))
+
+    distinct_keys = keyed.selectExpr("table", "explode(array_distinct(keys))").distinct()
+    counted = files.join(aggregated(distinct_keys, ["table"], key_count="count(*)"), "table", "left")
+    described = keyed.join(broadcast_if_small(counted.fillna({"key_count": 0})), "table")
+    without_pieces = with_columns(files.where("columns IS NULL"), is_first_piece="true")
+    return stack([described, without_pieces])
 
+
+def _with_piece_keys(pieces: DataFrame) -> DataFrame:
     key_texts = f"transform(rows, fields -> {cell_at('fields', 'key_index')})"
-    pieces = pieces.join(broadcast_if_small(files.select("table", "key_index")), "table")
     all_numbers = f"bool_and(array_min(transform({key_texts}, text -> {is_number('text')})))"
-    kinds = pieces.groupBy("table").agg(F.expr(f"{key_kind(all_numbers)} AS key_kind"))
-    keyed = pieces.join(broadcast_if_small(kinds), "table").selectExpr(
+    kinds = aggregated(pieces, ["table"], key_kind=key_kind(all_numbers))
+    return pieces.join(broadcast_if_small(kinds), "table").selectExpr(
         "table",
         "key_kind",
         "first_row",
@@ -71,7 +81,3 @@ def _in_pieces(chunks: DataFrame, dialect: Dialect) -> DataFrame:
         "header IS NOT NULL AS is_first_piece",
         f"transform({key_texts}, text -> {key_identity('text', 'key_kind')}) AS keys",
     )
-    distinct_keys = keyed.selectExpr("table", "explode(array_distinct(keys))").distinct()
-    counts = distinct_keys.groupBy("table").agg(F.count("*").alias("key_count"))
-    without_records = files.where("columns IS NULL").selectExpr("*", "true AS is_first_piece")
-    return stack([keyed.join(broadcast_if_small(files.join(counts, "table", "left").fillna({"key_count": 0})), "table"), without_records])

@@ -9,7 +9,7 @@ from feedfold.functions.sql import literal
 from feedfold.functions.text import without_prefix
 from feedfold.functions.values import integer_or_null
 from feedfold.operators.ordered import last_before, with_running
-from feedfold.status import STATISTIC_COUNTS, STATISTICS
+from feedfold.status import STATISTICS, STATISTIC_COUNTS
 
 # How the entries that matter begin, and the entry of a run that stops in good order.
 OPENING_PATTERN = r"(?s)\AProcessing the file: s3://([^/]*)/(.*)"

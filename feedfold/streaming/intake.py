@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedfold.feeds import FeedRegistry
+from feedfold.frames import aggregated, stack, with_columns
 from feedfold.operators.deliveries import work_items
-from feedfold.operators.frames import stack
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.tables import SCHEMAS
 from feedfold.streaming.job import StreamJob
 
+WORK_SCHEMA = "seq bigint, outcome string, bucket_name string, object_key string, master_key string, primary_key string"
+
 
 class WorkQueueStream(StreamJob):
     """Appends every notification, exactly once, to a table that says which merge it asks for."""
@@ -27,8 +28,7 @@ class WorkQueueStream(StreamJob):
 
     def work(self) -> DataFrame:
         """Return the work table."""
-        schema = "seq bigint, outcome string, bucket_name string, object_key string, master_key string, primary_key string"
-        return self.folder.spark.read.schema(schema).parquet(self.table_path)
+        return self.folder.spark.read.schema(WORK_SCHEMA).parquet(self.table_path)
 
 
 class FirstDeliveryStream(StreamJob):
@@ -40,9 +40,10 @@ class FirstDeliveryStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # The current timestamp is that of the batch, so a delivery that was passed on is never outranked later.
-        arrivals = stream.select("queue_name", "message_id", F.struct(F.current_timestamp().alias("batch"), "seq").alias("arrival"))
-        firsts = arrivals.groupBy("queue_name", "message_id").agg(F.min("arrival")["seq"].alias("seq"))
-        both = stack([stream.select("seq", F.struct("*").alias("delivery")), firsts.select("seq", F.lit(True).alias("is_first"))])
+        arrivals = with_columns(stream, arrival="struct(current_timestamp() AS batch, seq)")
+        firsts = aggregated(arrivals, ["queue_name", "message_id"], seq="min(arrival).seq", is_first="true")
+        # Each batch then holds its deliveries and, for their messages, the seq of the first delivery ever.
+        both = stack([stream.selectExpr("seq", "struct(*) AS delivery"), firsts.select("seq", "is_first")])
         return both.writeStream.outputMode("update").foreachBatch(self._pass_on)
 
     def messages(self) -> DataFrame:
@@ -54,6 +55,7 @@ class FirstDeliveryStream(StreamJob):
             # The state store catches up only if the batch is computed.
             batch.count()
             return
-        paired = batch.groupBy("seq").agg(F.max("delivery").alias("delivery"), F.bool_or("is_first").alias("is_first"))
+        paired = aggregated(batch, ["seq"], delivery="max(delivery)", is_first="bool_or(is_first)")
+        fresh = paired.where("is_first AND delivery IS NOT NULL").select("delivery.*")
         with self.folder.commit(batch_id) as version:
-            self.folder.write("messages", version, paired.where("is_first AND delivery IS NOT NULL").select("delivery.*"))
+            self.folder.write("messages", version, fresh)

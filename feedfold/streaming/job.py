@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from feedfold.sinks.versioned import VersionedFolder
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read the Parquet files that arrive in a folder as a stream, oldest first."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
@@ -22,7 +24,8 @@ class StreamJob(ABC):
     """A stream whose output and saved progress both live under one folder.
 
     The source is any streaming DataFrame with the right columns. Spark saves its progress only after a batch
-    has been written, so a crash in between replays the batch; every job recognises that and writes nothing.
+    has been written, so a crash in between replays the batch; every job takes care that this changes nothing.
+    Output and progress belong together: to start afresh, use a new folder.
     """
 
     def __init__(self, folder: VersionedFolder) -> None:
@@ -35,4 +38,5 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without ``every``, stop once what has arrived is worked off."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.folder.root}/progress").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder.root}/progress")
+        return writer.trigger(**trigger).start()

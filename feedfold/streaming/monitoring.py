@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedfold.feeds import FeedRegistry
+from feedfold.frames import stack
 from feedfold.functions.clock import later_by
 from feedfold.operators import deliveries, sessions
-from feedfold.operators.frames import stack
 from feedfold.operators.upsert import keep_last
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.notifications import object_events
@@ -115,7 +115,10 @@ class IdleStopStream(SettlingStream):
     clock = "last_message_at"
 
     def __init__(
-        self, folder: VersionedFolder, idle_limit: timedelta = sessions.IDLE_LIMIT, grace: timedelta = timedelta(minutes=1)
+        self,
+        folder: VersionedFolder,
+        idle_limit: timedelta = sessions.IDLE_LIMIT,
+        grace: timedelta = timedelta(minutes=1),
     ) -> None:
         super().__init__(folder, idle_limit, grace)
 
@@ -134,7 +137,8 @@ class WriteConfirmationStream(SettlingStream):
 
     open_schema = "seq bigint, bucket_name string, master_key string, received_at timestamp, is_upload boolean"
     settled_schema = (
-        "seq bigint, bucket_name string, master_key string, received_at timestamp, write_seq bigint, wait_seconds double"
+        "seq bigint, bucket_name string, master_key string, received_at timestamp, "
+        "write_seq bigint, wait_seconds double"
     )
     clock = "received_at"
 

@@ -60,7 +60,9 @@ def write_table(folder, name, rows):
         "timestamp": pa.timestamp("us", "UTC"),
     }
     schema = pa.schema([(column, types[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet"
+    )
 
 
 def announcement(bucket, key, **details):
@@ -88,8 +90,14 @@ def write_awkward_tables(folder, seed=1):
 
 
 def _csv_text(dice, key, delimiter=",", quote='"'):
-    names = [dice.choice([key] * 12 + [key.upper(), f" {key} "]), *dice.choices(["v", "V", "w", "", "v.1", "NA", 'q"`.', "z"], k=dice.randint(0, 4))]
-    pools = [dice.choice(["numbers", "numbers", "numbers", "words", "nothing"]), *dice.choices(list(COLUMN_POOLS), k=len(names) - 1)]
+    names = [
+        dice.choice([key] * 12 + [key.upper(), f" {key} "]),
+        *dice.choices(["v", "V", "w", "", "v.1", "NA", 'q"`.', "z"], k=dice.randint(0, 4)),
+    ]
+    pools = [
+        dice.choice(["numbers", "numbers", "numbers", "words", "nothing"]),
+        *dice.choices(list(COLUMN_POOLS), k=len(names) - 1),
+    ]
     order = dice.sample(range(len(names)), len(names))
 
     def line(cells):
@@ -120,7 +128,14 @@ def _stored_objects(dice):
     for bucket in dict.fromkeys(BUCKETS):
         for _, _, _, master_key, key, _, _ in dice.sample(FEEDS, 5):
             objects[bucket, master_key] = _csv_text(dice, key)
-        for stray in ("partner/drop.csv", "User/orders.csv", "user/", "user/inbox/", "stray.csv", "old/user/orders.csv"):
+        for stray in (
+            "partner/drop.csv",
+            "User/orders.csv",
+            "user/",
+            "user/inbox/",
+            "stray.csv",
+            "old/user/orders.csv",
+        ):
             objects[bucket, stray] = "" if stray.endswith("/") else "Id\n1\n"
     # One master that is merged on three different key columns.
     objects["busy", "mstr/people.csv"] = "E mail,No\na,1\nb,01\nc,2\n"
@@ -128,16 +143,37 @@ def _stored_objects(dice):
     objects["busy", "user/people.csv"] = "Id,E mail\nx,e\nz,e\n"
     objects["quiet", "user/people.csv"] = "Id,v\n1,a\n"
     hours = [0, 0, 1, 5, 100, 132, 200, 300]
-    return [(*name, START + timedelta(hours=dice.choice(hours), microseconds=dice.choice([0, 0, -1])), text) for name, text in objects.items()]
+    return [
+        (*name, START + timedelta(hours=dice.choice(hours), microseconds=dice.choice([0, 0, -1])), text)
+        for name, text in objects.items()
+    ]
 
 
 def _notifications(dice, objects):
     broken = [
-        None, "", " \t\r\n", "ping", "null", "[]", "{}", '"Records"', '{"Records": "x"}', '{"Records": []}', '{"records": [1]}',
-        '{"Records": {"0": 1}}', '{"Records": [null]}', '{"Records": [[]]}', announcement("busy", 5), announcement(None, "user/a"),
-        announcement("busy", "user/a")[:-2], announcement("busy", "user/a") + " x", announcement("busy", "user/a") * 2,
+        None,
+        "",
+        " \t\r\n",
+        "ping",
+        "null",
+        "[]",
+        "{}",
+        '"Records"',
+        '{"Records": "x"}',
+        '{"Records": []}',
+        '{"records": [1]}',
+        '{"Records": {"0": 1}}',
+        '{"Records": [null]}',
+        '{"Records": [[]]}',
+        announcement("busy", 5),
+        announcement(None, "user/a"),
+        announcement("busy", "user/a")[:-2],
+        announcement("busy", "user/a") + " x",
+        announcement("busy", "user/a") * 2,
+    ]
+    names = [row[:2] for row in objects] + [
+        ("busy", key) for key in ("", "user/gone.csv", "partner/gone.csv", "user/%", "user/%FF")
     ]
-    names = [row[:2] for row in objects] + [("busy", key) for key in ("", "user/gone.csv", "partner/gone.csv", "user/%", "user/%FF")]
     names += [("busy", "mstr/orders.csv"), ("busy", "mstr/stock.csv")] * 15
 
     def some_record(now):
@@ -148,7 +184,9 @@ def _notifications(dice, objects):
             bucket,
             dice.choice([key, key, key, encoded]),
             name=dice.choice(["ObjectCreated:Put"] * 6 + ["ObjectRemoved:Delete", "objectcreated:Put", 7, None]),
-            time=dice.choice([time] * 6 + ["2026-02-30T00:00:00.000Z", "2026-03-01T24:00:00.000Z", time[:19] + "Z", 5, None]),
+            time=dice.choice(
+                [time] * 6 + ["2026-02-30T00:00:00.000Z", "2026-03-01T24:00:00.000Z", time[:19] + "Z", 5, None]
+            ),
             size=dice.choice([0, 5, 5, -1, 2**40, 2**63, 5.0, "5", None]),
             sequencer=dice.choice(["0", "00A", "a", "0b", "FF", "1" + "0" * 40, "", "xyz", 12, None]),
         )
@@ -161,7 +199,9 @@ def _notifications(dice, objects):
             _, queue, message_id, _, body = dice.choice(rows)
         else:
             later = dice.choice([[]] * 6 + [[some_record(now)], [5, some_record(now), None]])
-            body = broken.pop() if broken and dice.random() < 0.2 else json.dumps({"Records": [some_record(now), *later]})
+            body = (
+                broken.pop() if broken and dice.random() < 0.2 else json.dumps({"Records": [some_record(now), *later]})
+            )
             queue, message_id = dice.choice(["main", "main", "Main", ""]), f"message-{dice.randrange(1000)}"
         rows.append((seq, queue, message_id, received_at, body))
     return rows
@@ -170,13 +210,29 @@ def _notifications(dice, objects):
 def _typed_feeds(dice):
     upload_ids = sorted(dice.sample(range(-5, 10**11), 16))
     files = [
-        (upload_id, "busy", "user/bulk/file.csv", dice.choice([None, *(START + timedelta(hours=hour) for hour in range(4))]),
-         START + timedelta(hours=dice.choice([-30, 0, 1, 1, 2]), microseconds=dice.choice([0, 0, 1])))
+        (
+            upload_id,
+            "busy",
+            "user/bulk/file.csv",
+            dice.choice([None, *(START + timedelta(hours=hour) for hour in range(4))]),
+            START + timedelta(hours=dice.choice([-30, 0, 1, 1, 2]), microseconds=dice.choice([0, 0, 1])),
+        )
         for upload_id in [*dice.sample(upload_ids, 13), 10**12]
     ]
     amounts = [None, 0.0, 0.1, 5.0, -1e300, 1.2345678e7, float("nan"), float("inf")]
-    emails = [None, "", " ", "NA", "ann@x.example", "Ann@x.example", " ann@x.example ", "ann@x.example\t", "É@x.example",
-              "e\u0301@x.example", *(f"person{number}@x.example" for number in range(40))]
+    emails = [
+        None,
+        "",
+        " ",
+        "NA",
+        "ann@x.example",
+        "Ann@x.example",
+        " ann@x.example ",
+        "ann@x.example\t",
+        "É@x.example",
+        "e\u0301@x.example",
+        *(f"person{number}@x.example" for number in range(40)),
+    ]
 
     def account():
         return dice.choice([None, 1, 1, 1, -1, 2**62, *range(2, 60, dice.choice([1, 7]))])
@@ -196,18 +252,48 @@ def _typed_feeds(dice):
     for upload_id in upload_ids:
         for line_no in lines(dice.choice([0, 1, 12, 25])):
             postal_code = dice.choice([None, "5", "005", "NA", "", "x"])
-            values = dice.choice(TEXTS), dice.choice(amounts), flag(), dice.choice(amounts), postal_code, *dice.choices(TEXTS, k=2)
+            values = (
+                dice.choice(TEXTS),
+                dice.choice(amounts),
+                flag(),
+                dice.choice(amounts),
+                postal_code,
+                *dice.choices(TEXTS, k=2),
+            )
             account_uploads.append((upload_id, line_no, account(), *dice.choice([values, values, [None] * 7])))
         for line_no in lines(dice.choice([0, 1, 20, 40])):
             email, name, *others = contact()
-            contact_uploads.append((upload_id, line_no, dice.choice([*BUCKETS, "new"]), name, email, *others, dice.choice([None, None, "fr"])))
+            contact_uploads.append(
+                (
+                    upload_id,
+                    line_no,
+                    dice.choice([*BUCKETS, "new"]),
+                    name,
+                    email,
+                    *others,
+                    dice.choice([None, None, "fr"]),
+                )
+            )
     account_uploads.append((upload_ids[0] - 1, 1, *[None] * 8))
     contact_uploads.append((upload_ids[0] - 1, 1, "once", *[None] * 6))
     account_master = [
-        (line_no, account(), *dice.choice([[None] * 7, [
-            *dice.choices(TEXTS, k=2), dice.choice(amounts), flag(), dice.choice([None, 5, 2**60 + 1]), dice.choice([None, 5, -12]),
-            dice.choice(TEXTS),
-        ]]))
+        (
+            line_no,
+            account(),
+            *dice.choice(
+                [
+                    [None] * 7,
+                    [
+                        *dice.choices(TEXTS, k=2),
+                        dice.choice(amounts),
+                        flag(),
+                        dice.choice([None, 5, 2**60 + 1]),
+                        dice.choice([None, 5, -12]),
+                        dice.choice(TEXTS),
+                    ],
+                ]
+            ),
+        )
         for line_no in lines(90)
     ]
     return {
@@ -221,19 +307,48 @@ def _typed_feeds(dice):
 
 def _worker_logs(dice):
     def statistics():
-        numbers = ["0", "1", "9", "10", "100", "100", "100 ", "100", "101", "1000", "1001", "+50000", "-3", "1.0", " 5", "", "9" * 20]
+        numbers = [
+            "0",
+            "1",
+            "9",
+            "10",
+            "100",
+            "100",
+            "100 ",
+            "100",
+            "101",
+            "1000",
+            "1001",
+            "+50000",
+            "-3",
+            "1.0",
+            " 5",
+            "",
+            "9" * 20,
+        ]
         lines = [f"mstr_file_name: {dice.choice(['a.csv', 'a.csv  ', 'b: c.csv'])}"]
         lines += [f"{name}: {dice.choice(numbers)}" for name in [*STATISTIC_COUNTS, "stg_row_count", "xupdate_count"]]
         return "\n".join([f"stg_file_name: {dice.choice(['', ' up.csv '])}", *dice.sample(lines, len(lines) - 1)])
 
     def opening():
-        return f"Processing the file: s3://{dice.choice(['busy', 'busy', 'quiet'])}/{dice.choice(['user/a b/1.csv ', '', TEXTS[13]])}"
+        bucket, key = dice.choice(["busy", "busy", "quiet"]), dice.choice(["user/a b/1.csv ", "", "two\nlines"])
+        return f"Processing the file: s3://{bucket}/{key}"
 
     def result():
         return "Merge Result: " + dice.choice(["Success"] * 6 + ["Error", "Key error", "", "Success ", "success"])
 
     def chatter():
-        return dice.choice(["", "Completed", "Completed ", "Merge Result:", "Processing the file: s3://nowhere", " " + opening(), "x\n" + result()])
+        return dice.choice(
+            [
+                "",
+                "Completed",
+                "Completed ",
+                "Merge Result:",
+                "Processing the file: s3://nowhere",
+                " " + opening(),
+                "x\n" + result(),
+            ]
+        )
 
     rows = []
     for run_id, length in [(-1, 220), (7, 40), (8, 1), (9, 0), (10**12, 40)]:

@@ -88,7 +88,9 @@ def read_text(text, delimiter=",", quote='"'):
         for number, fields in enumerate(records[1:], 1):
             if len(fields) > len(table.columns):
                 table.faults.append((number, "long_row", len(fields) - len(table.columns)))
-            table.rows.append(Row({name: text for name, text in zip(table.columns, fields) if text not in MISSING_TEXTS}, number))
+            table.rows.append(
+                Row({name: text for name, text in zip(table.columns, fields) if text not in MISSING_TEXTS}, number)
+            )
     return table
 
 
@@ -113,7 +115,9 @@ def merge(master, upload, key, source=None):
         return "Error", None, None
     master_keys, upload_keys = master.keys(key), upload.keys(key)
     kept = {}
-    for identity, row in zip(master_keys + upload_keys, master.rows + [Row(row.values, row.number, source) for row in upload.rows]):
+    for identity, row in zip(
+        master_keys + upload_keys, master.rows + [Row(row.values, row.number, source) for row in upload.rows]
+    ):
         kept.pop(identity, None)
         kept[identity] = row
     columns = master.columns + [name for name in upload.columns if name not in master.columns]
@@ -153,12 +157,16 @@ class Service:
         self.data_dir = data_dir
         self.feeds = sorted(load(data_dir, "feeds"), key=lambda feed: feed["priority"])
         self.objects = {(row["bucket_name"], row["object_key"]): row for row in load(data_dir, "stored_objects")}
-        self.masters = {name: read_text(row["file_text"]) for name, row in self.objects.items() if name[1].startswith("mstr/")}
+        self.masters = {
+            name: read_text(row["file_text"]) for name, row in self.objects.items() if name[1].startswith("mstr/")
+        }
         self.uploads = {}
         for name in sorted(self.objects, key=lambda name: (self.objects[name]["modified_at"], name[1])):
             if name[1].startswith("user/"):
                 feed = self.feed(name[1])
-                self.uploads[name] = read_text(self.objects[name]["file_text"], feed["field_delimiter"], feed["text_qualifier"])
+                self.uploads[name] = read_text(
+                    self.objects[name]["file_text"], feed["field_delimiter"], feed["text_qualifier"]
+                )
         self.results, self.audit = [], []
 
     def feed(self, key):

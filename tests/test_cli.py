@@ -12,7 +12,13 @@ from tests.support.files import put
 
 @pytest.fixture
 def site(tmp_path):
-    feed = {"priority": 1, "feed_name": "Parts", "key_pattern": "user/parts*", "master_key": "mstr/parts.csv", "primary_key": "No"}
+    feed = {
+        "priority": 1,
+        "feed_name": "Parts",
+        "key_pattern": "user/parts*",
+        "master_key": "mstr/parts.csv",
+        "primary_key": "No",
+    }
     put(tmp_path, "feeds.json", json.dumps([feed]))
     put(tmp_path, "store/shop/user/parts.csv", "No,v\n1,a\n1,b\n")
     (tmp_path / "inbox").mkdir()

@@ -27,12 +27,16 @@ def test_chains_stars_and_random_graphs(spark, links_per_task):
     links += [("random", *map(str, dice.sample(range(400), 2))) for _ in range(220)]
     links += [("tiny", "", "a\0b"), ("tiny", "a\0c", "d"), ("tiny", "d", "a\0c")]
     found = defaultdict(set)
-    for row in connected_components(frame(spark, "scope string, one string, other string", links), links_per_task).collect():
+    for row in connected_components(
+        frame(spark, "scope string, one string, other string", links), links_per_task
+    ).collect():
         found[row.scope, row.component].add((row.scope, row.node))
     assert set(map(frozenset, found.values())) == brute_force(links)
 
 
 def test_a_value_shared_by_very_many_keys_does_not_pair_them_all(spark):
-    rows = spark.range(60_000).selectExpr("'shop' AS bucket", "format_string('%05d', id) AS key", "'switchboard' AS phone")
+    rows = spark.range(60_000).selectExpr(
+        "'shop' AS bucket", "format_string('%05d', id) AS key", "'switchboard' AS phone"
+    )
     groups = identity_groups(rows, "bucket", "key", "phone").groupBy("group_key", "group_size").count()
     assert groups.collect() == [("00000", 60_000, 60_000)]

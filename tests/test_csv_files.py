@@ -21,7 +21,10 @@ from tests.support.results import assert_same_rows, frame
 
 def test_large_files_are_cut_between_records_wherever_the_splits_fall(spark, tmp_path):
     dice = random.Random(3)
-    texts = {f"garbled{number}": "".join(dice.choices(['"', '"', ",", "a", "é", "\n", "\n", "\r"], k=400)) for number in range(25)}
+    texts = {
+        f"garbled{number}": "".join(dice.choices(['"', '"', ",", "a", "é", "\n", "\n", "\r"], k=400))
+        for number in range(25)
+    }
     regular = io.StringIO()
     csv.writer(regular).writerows([dice.choices(TEXTS[1:], k=3) for _ in range(300)])
     texts["regular"] = "\N{BYTE ORDER MARK}" + "\n" * 20 + regular.getvalue()
@@ -40,8 +43,13 @@ def test_large_files_are_cut_between_records_wherever_the_splits_fall(spark, tmp
     assert 10 < len(closed) < len(texts)
     assert {row.table for row in pieces.where("has_open_quote").collect()} == texts.keys() - closed.keys()
     readable = pieces.where(pieces.table.isin(*closed))
-    assert_same_rows(readable.where("header IS NOT NULL").select("table", "header"), [(name, rows[0]) for name, rows in closed.items()])
-    expected = [(name, number, fields) for name, records in closed.items() for number, fields in enumerate(records[1:], 1)]
+    assert_same_rows(
+        readable.where("header IS NOT NULL").select("table", "header"),
+        [(name, rows[0]) for name, rows in closed.items()],
+    )
+    expected = [
+        (name, number, fields) for name, records in closed.items() for number, fields in enumerate(records[1:], 1)
+    ]
     assert_same_rows(numbered_rows(readable, "table"), expected)
     assert pieces.where("table = 'regular'").count() > 50
 
@@ -50,7 +58,12 @@ def test_text_survives_writing_in_many_parts_and_reading_back(spark, tmp_path):
     dice = random.Random(4)
     rows = [(number, *dice.choices(TEXTS, k=2)) for number in range(1, 2_000)]
     target = str(tmp_path / "report [1]*.csv")
-    write_csv(frame(spark, "place int, a string, b string", dice.sample(rows, len(rows))), target, ["place"], {"x,1": "a", "X,1": "b"})
+    write_csv(
+        frame(spark, "place int, a string, b string", dice.sample(rows, len(rows))),
+        target,
+        ["place"],
+        {"x,1": "a", "X,1": "b"},
+    )
 
     assert len(parts(target)) > 1
     assert read_parts(target) == [["x,1", "X,1"], *[[text or "" for text in row[1:]] for row in rows]]
@@ -60,7 +73,9 @@ def test_text_survives_writing_in_many_parts_and_reading_back(spark, tmp_path):
 
 
 def test_a_lone_missing_value_is_still_a_row(spark, tmp_path):
-    write_csv(frame(spark, "place int, key string", [(1, None), (2, "a")]), f"{tmp_path}/out", ["place"], {"key": "key"})
+    write_csv(
+        frame(spark, "place int, key string", [(1, None), (2, "a")]), f"{tmp_path}/out", ["place"], {"key": "key"}
+    )
     assert_same_rows(read_csv(spark, f"{tmp_path}/out").to_frame(), [(1, None), (2, "a")])
 
 

@@ -47,15 +47,39 @@ def test_column_names_are_filled_in_and_told_apart(spark):
 
 
 def test_records_are_quoted_only_where_needed(spark):
-    expected = {"a| b |\\": "a, b ,\\", 'x,y|say "z"|~': '"x,y","say ""z""",', "a\rb|c\nd": '"a\rb","c\nd"', "~": '""', "~|~": ","}
+    expected = {
+        "a| b |\\": "a, b ,\\",
+        'x,y|say "z"|~': '"x,y","say ""z""",',
+        "a\rb|c\nd": '"a\rb","c\nd"',
+        "~": '""',
+        "~|~": ",",
+    }
     cells = "transform(split(text, '[|]'), cell -> nullif(cell, '~'))"
     assert evaluate(spark, csv_text.format_record(cells), expected) == list(expected.values())
 
 
 def test_numbers_share_an_identity_exactly_if_they_are_equal(spark):
-    mantissas = ["0", "00", "0.", ".0", "7", "007", "7.0", "70", "0.07", ".7", "107", "1.07", "7" + "0" * 17, "7" + "0" * 18]
+    mantissas = [
+        "0",
+        "00",
+        "0.",
+        ".0",
+        "7",
+        "007",
+        "7.0",
+        "70",
+        "0.07",
+        ".7",
+        "107",
+        "1.07",
+        "7" + "0" * 17,
+        "7" + "0" * 18,
+    ]
     mantissas += ["9007199254740992", "9007199254740993", "1" * 50, "1" * 49 + "2", "0." + "0" * 60 + "7"]
-    numbers = ["".join(parts) for parts in product(["", "+", "-"], mantissas, ["", "e0", "E+1", "e-01", "e2", "e17", "e18", "e61", "e999"])]
+    numbers = [
+        "".join(parts)
+        for parts in product(["", "+", "-"], mantissas, ["", "e0", "E+1", "e-01", "e2", "e17", "e18", "e61", "e999"])
+    ]
     identities = evaluate(spark, values.number_identity("text"), numbers)
     assert len(set(identities)) == len(set(map(Decimal, numbers))) == len(set(zip(identities, map(Decimal, numbers))))
 
@@ -67,7 +91,19 @@ def test_what_counts_as_a_number(spark):
 
 
 def test_the_common_type_of_any_two_values(spark):
-    samples = ["1", "-" + "0" * 30 + "1", str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "9" * 50, "1.5", "true", "yes", "1 "]
+    samples = [
+        "1",
+        "-" + "0" * 30 + "1",
+        str(2**63 - 1),
+        str(2**63),
+        str(-(2**63)),
+        str(-(2**63) - 1),
+        "9" * 50,
+        "1.5",
+        "true",
+        "yes",
+        "1 ",
+    ]
     pairs = list(product(samples, repeat=2))
     found = evaluate(spark, values.common_type(values.value_classes("split(text, ',')")), map(",".join, pairs))
     assert found == [type_of(pair) for pair in pairs]
@@ -77,7 +113,10 @@ def test_the_common_type_of_any_two_values(spark):
     ("type_name", "spellings"),
     [
         ("bigint", {"007": "7", "+7": "7", "-0": "0", None: None}),
-        ("double", {"7": "7.0", "0": "0.0", "1.50": "1.5", "3.02e+02": "302.0", "12345678.9": "12345678.9", "1e999": "1e999"}),
+        (
+            "double",
+            {"7": "7.0", "0": "0.0", "1.50": "1.5", "3.02e+02": "302.0", "12345678.9": "12345678.9", "1e999": "1e999"},
+        ),
         ("double", {"9007199254740993": "9007199254740993", "0.1": "0.1", ".0001": "0.0001"}),
         ("boolean", {"TRUE": "True", "false": "False", None: None}),
         ("string", {"007": "007", "TRUE": "TRUE"}),

@@ -38,11 +38,15 @@ def test_hot_keys(spark, tables):
     copies = Counter(row["account_id"] for row in load(tables, "account_uploads"))
     rows, found = copies.total(), dict(accounts.approx_hot_keys(spark, tables).collect())
     assert found.keys() >= {key for key, count in copies.items() if count >= 0.001 * rows}
-    assert all(copies[key] >= 0.0005 * rows and abs(estimate - copies[key]) <= 0.0005 * rows for key, estimate in found.items())
+    assert all(
+        copies[key] >= 0.0005 * rows and abs(estimate - copies[key]) <= 0.0005 * rows for key, estimate in found.items()
+    )
 
 
 def test_a_key_right_at_the_mark_is_found_among_a_million_others(spark):
-    rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 1000 = 0 THEN NULL WHEN id % 2500 = 1 THEN -1 ELSE id END AS key")
+    rows = spark.range(1_000_000).selectExpr(
+        "CASE WHEN id % 1000 = 0 THEN NULL WHEN id % 2500 = 1 THEN -1 ELSE id END AS key"
+    )
     ((key, estimate),) = hot_keys(rows, "key").collect()
     assert key is None and 1_000 <= estimate <= 1_250
 
@@ -64,10 +68,14 @@ def test_merge_forecast(spark, tables):
 def test_delivery_lag(spark, tables):
     lags = defaultdict(list)
     events = f"({equivalent_sql(notifications.event_extract)}) JOIN notifications USING (seq)"
-    for row in run_sql(tables, f"SELECT received_at, event_time FROM {events} WHERE event_time IS NOT NULL").to_pylist():
+    for row in run_sql(
+        tables, f"SELECT received_at, event_time FROM {events} WHERE event_time IS NOT NULL"
+    ).to_pylist():
         lags[row["received_at"].astimezone(UTC).date()].append((row["received_at"] - row["event_time"]).total_seconds())
     found = notifications.approx_delivery_lag(spark, tables).collect()
-    assert {row.received_day: row.notification_count for row in found} == {day: len(values) for day, values in lags.items()}
+    assert {row.received_day: row.notification_count for row in found} == {
+        day: len(values) for day, values in lags.items()
+    }
     for day, count, *estimates in found:
         ranked = sorted(lags[day])
         assert estimates == sorted(estimates)

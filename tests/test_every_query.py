@@ -45,7 +45,10 @@ def test_routing_needs_no_shuffle_and_parses_each_body_once(spark, awkward_dir):
 
 
 def test_the_choice_of_folder_reaches_the_scan(spark, awkward_dir):
-    assert re.search(r"PushedFilters:.*, StringStartsWith\(object_key,mstr/\)|PushedFilters:.*Not\(StringStartsWith", plan_of(objects.master_key_health(spark, awkward_dir)))
+    assert re.search(
+        r"PushedFilters:.*, StringStartsWith\(object_key,mstr/\)|PushedFilters:.*Not\(StringStartsWith",
+        plan_of(objects.master_key_health(spark, awkward_dir)),
+    )
 
 
 def test_reports_on_names_do_not_read_the_texts(spark, awkward_dir):

@@ -21,10 +21,36 @@ def routed(spark, registry, keys):
 
 def test_globs_match_as_the_standard_library_matches_them(spark):
     dice = random.Random(5)
-    pieces = ["*", "*", "?", "a", "b", "/", ".", "[", "]", "!", "\\", "^", "$", "'", "[a-b]", "[!a]", "[]a]", "[b-a]", "[!]]", "[a-]", "[&&^]"]
+    pieces = [
+        "*",
+        "*",
+        "?",
+        "a",
+        "b",
+        "/",
+        ".",
+        "[",
+        "]",
+        "!",
+        "\\",
+        "^",
+        "$",
+        "'",
+        "[a-b]",
+        "[!a]",
+        "[]a]",
+        "[b-a]",
+        "[!]]",
+        "[a-]",
+        "[&&^]",
+    ]
     patterns = ["".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(250)]
     texts = ["".join(dice.choices("aabbA/.[]!-\\^&\n📦", k=dice.randrange(5))) for _ in range(600)]
-    found = evaluate(spark, f"transform(array(text), key -> array({', '.join(matches_glob('key', each) for each in patterns)}))[0]", texts)
+    found = evaluate(
+        spark,
+        f"transform(array(text), key -> array({', '.join(matches_glob('key', each) for each in patterns)}))[0]",
+        texts,
+    )
     assert found == [[fnmatchcase(text, pattern) for pattern in patterns] for text in texts]
 
 
@@ -52,11 +78,16 @@ def test_keys_get_the_first_matching_feed_or_a_default(spark):
 
 def test_the_layout_is_a_setting_and_the_registry_may_be_empty(spark):
     registry = FeedRegistry(layout=Layout("in/", "golden/", "code"))
-    assert routed(spark, registry, ["in/a", "user/a"]) == {"in/a": ("default", "a", "golden/a", "code"), "user/a": ("none", None, None, None)}
+    assert routed(spark, registry, ["in/a", "user/a"]) == {
+        "in/a": ("default", "a", "golden/a", "code"),
+        "user/a": ("none", None, None, None),
+    }
 
 
 def test_a_registry_of_a_thousand_feeds_routes(spark):
-    registry = FeedRegistry(Feed(number, f"feed {number}", f"user/f{number}_*", f"mstr/{number}", "Id") for number in range(1_000))
+    registry = FeedRegistry(
+        Feed(number, f"feed {number}", f"user/f{number}_*", f"mstr/{number}", "Id") for number in range(1_000)
+    )
     keys = spark.range(1_000).selectExpr("id", "'user/f' || id || '_x' AS object_key")
     assert registry.route(keys).where("priority = id").count() == 1_000
 

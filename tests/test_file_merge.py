@@ -40,7 +40,11 @@ def current_text(spark, bucket):
 )
 def test_successful_merges(spark, tmp_path, master, upload, merged, updates, inserts):
     result = merge(spark, tmp_path, master, upload)
-    assert (result.status, result.statistics["update_count"], result.statistics["new_record_count"]) == ("Success", updates, inserts)
+    assert (result.status, result.statistics["update_count"], result.statistics["new_record_count"]) == (
+        "Success",
+        updates,
+        inserts,
+    )
     assert current_text(spark, tmp_path) == merged
 
 

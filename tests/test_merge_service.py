@@ -40,7 +40,11 @@ def store(tmp_path):
 
 def announce(spark, keys):
     """Make notifications from a dictionary of seq to key; a key of None gives a made-up broken body."""
-    return frame(spark, "seq bigint, body string", [(seq, announcement("shop", key) if key else "{broken") for seq, key in keys.items()])
+    return frame(
+        spark,
+        "seq bigint, body string",
+        [(seq, announcement("shop", key) if key else "{broken") for seq, key in keys.items()],
+    )
 
 
 def folders(service):
@@ -70,7 +74,10 @@ def test_a_folder_store_is_served_across_runs_reruns_and_a_crash(spark, store, t
     assert service.rejected().collect() == [(1, "not_json", "{broken")]
     first = folders(service)
     merged = [["No", "title", "price"], ["1", "bolt, long", ""], ["02", "", "1;50"], ["3", "", "4"]]
-    assert {key: read_parts(folder) for key, folder in first.items()} == {"mstr/parts.csv": merged, "mstr/_März [1]:*.csv": [["Id"], [""]]}
+    assert {key: read_parts(folder) for key, folder in first.items()} == {
+        "mstr/parts.csv": merged,
+        "mstr/_März [1]:*.csv": [["Id"], [""]],
+    }
 
     service.process(announce(spark, backlog))
     assert len(service.folder.versions()) == 1
@@ -114,7 +121,9 @@ def test_a_large_master_is_written_by_many_tasks_in_row_order(spark, tmp_path, a
     (folder,) = folders(rebuild).values()
     assert len(parts(folder)) > 4
     assert read_parts(folder) == [["No"], *[[key] for key in keys]]
-    assert rebuild.left_out().collect() == [("shop", "user/parts unkeyed", "mstr/parts.csv", "Key error", "the upload lacks the key column")]
+    assert rebuild.left_out().collect() == [
+        ("shop", "user/parts unkeyed", "mstr/parts.csv", "Key error", "the upload lacks the key column")
+    ]
 
 
 def test_files_read_in_chunks_merge_as_they_do_one_at_a_time(spark, awkward_dir, tmp_path):
@@ -152,8 +161,13 @@ def test_a_store_that_is_not_there_is_an_error_rather_than_empty(spark, tmp_path
 
 
 def test_a_folder_store_lists_empty_and_hidden_files(spark, store):
-    expected = [("shop", key, len(content if isinstance(content, bytes) else content.encode())) for key, content in FILES.items()]
-    assert_same_rows(FolderStore(spark, store).listing().drop("modified_at"), [*expected, ("private", "user/payroll.csv", 5)])
+    expected = [
+        ("shop", key, len(content if isinstance(content, bytes) else content.encode()))
+        for key, content in FILES.items()
+    ]
+    assert_same_rows(
+        FolderStore(spark, store).listing().drop("modified_at"), [*expected, ("private", "user/payroll.csv", 5)]
+    )
 
 
 def test_a_master_outside_the_master_folder_is_refused(spark, store, tmp_path):

@@ -32,10 +32,15 @@ def test_predicted_durations_are_far_better_than_the_median(spark, tables):
     found = logs.merge_duration_model(spark, tables).collect()
     assert {(row.run_id, row.entry_no): row.actual_seconds for row in found} == later
     median = statistics.median(earlier.values())
-    assert sum(abs(row.predicted_seconds - row.actual_seconds) for row in found) < sum(abs(median - each) for each in later.values()) / 4
+    assert (
+        sum(abs(row.predicted_seconds - row.actual_seconds) for row in found)
+        < sum(abs(median - each) for each in later.values()) / 4
+    )
 
 
-@pytest.mark.parametrize("merges", [[(10, 0, 2.0)], [(10, 10, 2.0), (20, 20, 3.0)], [(10, 0, 2.0), (10, 0, 2.0), (10, 0, 2.01)]])
+@pytest.mark.parametrize(
+    "merges", [[(10, 0, 2.0)], [(10, 10, 2.0), (20, 20, 3.0)], [(10, 0, 2.0), (10, 0, 2.0), (10, 0, 2.01)]]
+)
 def test_durations_are_learned_from_too_few_or_too_alike_merges(spark, merges):
     rows = frame(spark, TIMED, merges)
     predicted = rows.select(DurationModel.fit(rows).predicted_seconds()).collect()
@@ -50,14 +55,21 @@ def test_failed_attempts_get_the_higher_risks(spark, tables):
 
 
 def test_unseen_names_get_a_risk_even_if_nothing_has_failed_yet(spark):
-    model = FailureModel.fit(frame(spark, "bucket_name string, object_key string, has_failed boolean", [("a", "user/1.csv", False)]))
+    model = FailureModel.fit(
+        frame(spark, "bucket_name string, object_key string, has_failed boolean", [("a", "user/1.csv", False)])
+    )
     (scored,) = model.score(frame(spark, "bucket_name string, object_key string", [("new", "")])).collect()
     assert 0 <= scored.failure_risk < 0.5
 
 
 def test_the_suggested_feed_is_the_routed_one(spark, tables):
     found = objects.feed_suggestion_model(spark, tables).collect()
-    assert statistics.mean(row.suggested_priority == row.routed_priority for row in found if row.routed_priority is not None) > 0.95
+    assert (
+        statistics.mean(
+            row.suggested_priority == row.routed_priority for row in found if row.routed_priority is not None
+        )
+        > 0.95
+    )
     assert any(row.routed_priority is None for row in found)
     stored = Service(tables).objects
     answers = {(stored[row[:2]]["file_text"], row.suggested_priority, row.confidence) for row in found}
@@ -65,7 +77,8 @@ def test_the_suggested_feed_is_the_routed_one(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "highest"), [(logs.merge_duration_model, math.inf), (logs.merge_failure_model, 1), (objects.feed_suggestion_model, 1)]
+    ("query", "highest"),
+    [(logs.merge_duration_model, math.inf), (logs.merge_failure_model, 1), (objects.feed_suggestion_model, 1)],
 )
 def test_odd_rows_get_sound_predictions_and_none_without_training(spark, awkward_dir, query, highest):
     predictions = [row[-1] for row in query(spark, awkward_dir).collect()]
@@ -77,13 +90,15 @@ def test_renames_are_found_by_name_or_by_values_but_not_by_place_alone(spark):
     files = {
         "mstr/parts.csv": "No,Colour,Supplier,Weight\n1,red,Acme Ltd,1.5\n2,blue,Bolt Co,2.5\n3,red,Acme Ltd,0.5\n",
         "user/parts by name": "No,Colour,Weight,supplier_name\n4,red,1.0,Cog Works\n",
-        "user/parts by values": "No,Supplier,Weight,Hue\n4,Cog Works,1.0,red\n5,Cog Works,1.0,blue\n6,Cog Works,1.0,red\n",
+        "user/parts by values": "No,Supplier,Weight,Hue\n4,Cog Co,1.0,red\n5,Cog Co,1.0,blue\n6,Cog Co,1.0,red\n",
         "user/parts two": "No,Color,Supplier,Weight kg\n4,green,Cog Works,7.5\n",
         "user/parts unrelated": "No,Colour,Supplier,Price\n4,red,Cog Works,9.9\n",
         "user/parts only added": "No,Colour,Supplier,Weight,Weight 2\n4,red,Cog Works,1.5,1.5\n",
         "user/parts broken": 'No,Color\n4,"red\n',
     }
-    store = frame(spark, "bucket_name string, object_key string, file_text string", [("shop", *file) for file in files.items()])
+    store = frame(
+        spark, "bucket_name string, object_key string, file_text string", [("shop", *file) for file in files.items()]
+    )
     found = suggest_renames(store, FeedRegistry([Feed(0, "Parts", "user/parts*", "mstr/parts.csv", "No")])).collect()
     assert {(row.object_key, row.upload_column, row.master_column) for row in found} == {
         ("user/parts by name", "supplier_name", "Supplier"),
@@ -104,5 +119,8 @@ def test_the_renames_in_the_store_are_found(spark, tables):
             omitted = {plain(column): column for column in master.columns if column not in upload.columns}
             added = [column for column in upload.columns if column not in master.columns]
             expected |= {(*name, column, omitted[plain(column)]) for column in added if plain(column) in omitted}
-    found = {(*row[:2], row.upload_column, row.master_column) for row in objects.column_rename_suggestions(spark, tables).collect()}
+    found = {
+        (*row[:2], row.upload_column, row.master_column)
+        for row in objects.column_rename_suggestions(spark, tables).collect()
+    }
     assert len(found & expected) >= 0.95 * max(len(found), len(expected)) > 0

@@ -21,19 +21,58 @@ def test_only_standard_json_with_a_named_object_is_valid(spark):
     verdicts = {
         "blank": [None, "", " \t\r\n"],
         "not_json": [
-            "\f", "NaN", "1 2", "1,2", GOOD + "]", GOOD + ",1]", GOOD + GOOD, GOOD[:-1], GOOD[:-1] + ",}", GOOD.replace('"', "'"),
-            "\N{BYTE ORDER MARK}" + GOOD, GOOD.replace("null", "NaN"), GOOD.replace("null", "01"), GOOD.replace('"k"', '"\t"'), GOOD + "//",
+            "\f",
+            "NaN",
+            "1 2",
+            "1,2",
+            GOOD + "]",
+            GOOD + ",1]",
+            GOOD + GOOD,
+            GOOD[:-1],
+            GOOD[:-1] + ",}",
+            GOOD.replace('"', "'"),
+            "\N{BYTE ORDER MARK}" + GOOD,
+            GOOD.replace("null", "NaN"),
+            GOOD.replace("null", "01"),
+            GOOD.replace('"k"', '"\t"'),
+            GOOD + "//",
+        ],
+        "no_records": [
+            "null",
+            "7",
+            f"[{GOOD}]",
+            "{}",
+            '{"Records": []}',
+            '{"Records": "[1]"}',
+            GOOD.lower(),
+            GOOD[:-1] + ', "Records": 1}',
+        ],
+        "no_object": [
+            '{"Records": [null]}',
+            GOOD.replace("[", "[{}, "),
+            GOOD.replace("key", "Key"),
+            announcement("b", 1),
+            announcement({}, "k"),
+        ],
+        "valid": [
+            GOOD,
+            f"\n {GOOD}\t",
+            announcement("", ""),
+            GOOD.replace("]", ", 5]"),
+            '{"Records": 1, ' + GOOD[1:],
+            GOOD.replace("null", "1e999"),
         ],
-        "no_records": ["null", "7", f"[{GOOD}]", "{}", '{"Records": []}', '{"Records": "[1]"}', GOOD.lower(), GOOD[:-1] + ', "Records": 1}'],
-        "no_object": ['{"Records": [null]}', GOOD.replace("[", "[{}, "), GOOD.replace("key", "Key"), announcement("b", 1), announcement({}, "k")],
-        "valid": [GOOD, f"\n {GOOD}\t", announcement("", ""), GOOD.replace("]", ", 5]"), '{"Records": 1, ' + GOOD[1:], GOOD.replace("null", "1e999")],
     }
     expected = {body: verdict for verdict, bodies in verdicts.items() for body in bodies}
     assert dict(zip(expected, parsed(spark, expected, "verdict"))) == expected
 
 
 def test_the_key_is_verbatim_and_the_last_of_a_repeated_name_counts(spark):
-    bodies = [announcement("b", " a+b%20ä📦 "), GOOD.replace('"key": "k"', '"key": "first", "key": "last"'), GOOD.replace("key", "k\\u0065y")]
+    bodies = [
+        announcement("b", " a+b%20ä📦 "),
+        GOOD.replace('"key": "k"', '"key": "first", "key": "last"'),
+        GOOD.replace("key", "k\\u0065y"),
+    ]
     assert parsed(spark, bodies, "object_key") == [" a+b%20ä📦 ", "last", "k"]
 
 
@@ -44,10 +83,19 @@ def test_a_size_is_a_json_integer_within_64_bits(spark):
 
 def test_an_event_time_is_a_real_instant_in_one_spelling(spark):
     unreadable = [
-        "2026-02-29T00:00:00.000Z", "2026-03-04T24:00:00.000Z", "2026-03-04T05:06:60.000Z", "2026-03-04T05:06:07Z",
-        "2026-03-04 05:06:07.089Z", "2026-03-04T05:06:07.089+00:00", "2026-03-04T05:06:07.089Z\n", "0000-03-04T05:06:07.089Z", 1772600767,
+        "2026-02-29T00:00:00.000Z",
+        "2026-03-04T24:00:00.000Z",
+        "2026-03-04T05:06:60.000Z",
+        "2026-03-04T05:06:07Z",
+        "2026-03-04 05:06:07.089Z",
+        "2026-03-04T05:06:07.089+00:00",
+        "2026-03-04T05:06:07.089Z\n",
+        "0000-03-04T05:06:07.089Z",
+        1772600767,
     ]
-    found = parsed(spark, [announcement("b", "k", time=time) for time in ["2026-03-04T05:06:07.089Z", *unreadable]], "event_time")
+    found = parsed(
+        spark, [announcement("b", "k", time=time) for time in ["2026-03-04T05:06:07.089Z", *unreadable]], "event_time"
+    )
     assert found == [datetime(2026, 3, 4, 5, 6, 7, 89_000, UTC)] + [None] * len(unreadable)
 
 

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedfold.operators.ordered import first_after, greatest_before, last_before, number_rows, total_before, with_running
+from feedfold.operators.ordered import (
+    first_after,
+    greatest_before,
+    last_before,
+    number_rows,
+    total_before,
+    with_running,
+)
 from tests.support.results import assert_same_rows
 
 ROWS = 6_000
@@ -32,10 +39,19 @@ def test_running_values(request, rows, slices):
         request.getfixturevalue("as_if_large")
     value = F.col("value")
     found = with_running(
-        rows, ["team"], ["place"], total=total_before(value), most=greatest_before(value), last=last_before(value), next=first_after(value)
+        rows,
+        ["team"],
+        ["place"],
+        total=total_before(value),
+        most=greatest_before(value),
+        last=last_before(value),
+        next=first_after(value),
     )
     in_order = Window.partitionBy("team").orderBy("place")
-    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    before, after = (
+        in_order.rowsBetween(Window.unboundedPreceding, -1),
+        in_order.rowsBetween(1, Window.unboundedFollowing),
+    )
     expected = rows.select(
         "*",
         F.zeroifnull(F.sum(value).over(before)).alias("total"),

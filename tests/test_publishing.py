@@ -67,10 +67,14 @@ def test_a_master_that_cannot_be_read_is_not_taken_for_absent(spark, folder):
 
 
 def test_backlogs_build_on_each_other_and_leave_other_masters_alone(spark, folder):
-    stored = frame(spark, MASTER, [(1, "north", "a", 1), (2, "north", "b", 2), (3, "idle", "a", 3), (4, "idle", "a", 4)])
+    stored = frame(
+        spark, MASTER, [(1, "north", "a", 1), (2, "north", "b", 2), (3, "idle", "a", 3), (4, "idle", "a", 4)]
+    )
     masters = TypedMasters(folder, KEYS)
     masters.merge(stored, frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "c")]))
-    wider = frame(spark, UPLOADS.replace("score int", "score double") + ", tag string", [(3, 1, "north", 0.5, "d", "new")])
+    wider = frame(
+        spark, UPLOADS.replace("score int", "score double") + ", tag string", [(3, 1, "north", 0.5, "d", "new")]
+    )
     results = masters.merge(stored, wider)
 
     assert results.select("upload_id", "mstr_prev_row_count", "mstr_new_row_count").collect() == [(3, 2, 3)]
@@ -85,13 +89,21 @@ def test_merging_in_sequence_writes_the_merged_masters(spark, folder, awkward_di
     stored, uploads = (read_table(spark, awkward_dir, name) for name in ("contact_master", "contact_uploads"))
     masters = TypedMasters(folder, KEYS)
     masters.merge(stored, uploads)
-    expected = contacts.upsert_text_keys(spark, awkward_dir).where("bucket_name != 'idle'").withColumnRenamed("row_no", "line_no")
+    expected = (
+        contacts.upsert_text_keys(spark, awkward_dir)
+        .where("bucket_name != 'idle'")
+        .withColumnRenamed("row_no", "line_no")
+    )
     assert_same_rows(masters.published(), expected.select(*masters.published().columns))
 
 
 def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
     stored = frame(spark, MASTER, [(1, "north", "a", 1)])
-    uploads = frame(spark, UPLOADS, [(1, 1, "north", 2, "b"), (2, 1, "north", 3, "a"), (2, 2, "north", 4, "c"), (3, 1, "south", 5, "d")])
+    uploads = frame(
+        spark,
+        UPLOADS,
+        [(1, 1, "north", 2, "b"), (2, 1, "north", 3, "a"), (2, 2, "north", 4, "c"), (3, 1, "south", 5, "d")],
+    )
     masters = TypedMasters(folder, KEYS)
     masters.merge(stored, uploads)
     masters.roll_back(stored, uploads)
@@ -101,11 +113,16 @@ def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
 def test_an_export_replaces_only_the_masters_that_it_has_rows_for(spark, folder):
     export_csv(frame(spark, MASTER, [(1, "north", "old", 1), (2, "south", "#kept", None)]), KEYS[:1], folder.root)
     records = export_csv(frame(spark, MASTER, [(1, "north", " new, ", 2)]), KEYS[:1], folder.root).records()
-    assert_same_rows(records, [("north", 0, "email,score"), ("north", 1, '" new, ",2'), ("south", 0, "email,score"), ("south", 1, "#kept,")])
+    assert_same_rows(
+        records,
+        [("north", 0, "email,score"), ("north", 1, '" new, ",2'), ("south", 0, "email,score"), ("south", 1, "#kept,")],
+    )
 
 
 def test_rejected_bodies_are_written_apart_and_unchanged(spark, folder, awkward_dir):
     triage_notifications(read_table(spark, awkward_dir, "notifications"), folder.root)
     (rejected,) = Path(folder.root).glob("notifications/*/outcome=rejected")
-    expected = [(row["seq"], row["body"]) for row in load(awkward_dir, "notifications") if not named_object(row["body"])]
+    expected = [
+        (row["seq"], row["body"]) for row in load(awkward_dir, "notifications") if not named_object(row["body"])
+    ]
     assert_same_rows(pq.read_table(rejected, columns=["seq", "body"]), expected)

@@ -18,12 +18,18 @@ def model(data_dir):
 
 def sources(model):
     return [
-        (*name, row.values.get(master.key), row.source, row.number) for name, master in model.merged().items() for row in master.rows
+        (*name, row.values.get(master.key), row.source, row.number)
+        for name, master in model.merged().items()
+        for row in master.rows
     ]
 
 
 def test_published_masters(spark, data_dir, model):
-    expected = [(*name, number, cells) for name, master in model.merged().items() for number, cells in enumerate(master.records())]
+    expected = [
+        (*name, number, cells)
+        for name, master in model.merged().items()
+        for number, cells in enumerate(master.records())
+    ]
     assert_same_rows(service.merge_service_batch(spark, data_dir), expected)
 
 
@@ -39,7 +45,10 @@ def test_audit_log(spark, data_dir, model):
     def report(record):
         return "".join(f"{name}: {'' if record[name] is None else record[name]}\n" for name in STATISTICS)
 
-    assert_same_rows(service.audit_log(spark, data_dir), [(record["seq"], record["bucket_name"], report(record)) for record in model.audit])
+    assert_same_rows(
+        service.audit_log(spark, data_dir),
+        [(record["seq"], record["bucket_name"], report(record)) for record in model.audit],
+    )
 
 
 def test_stream_with_restarts(spark, data_dir, model):
@@ -54,8 +63,13 @@ def test_typed_masters_keep_every_value_and_widen_over_all_merged_files(spark, d
     files = defaultdict(list, {name: [master] for name, master in Service(data_dir).masters.items()})
     for record in model.audit:
         bucket = record["bucket_name"]
-        files[bucket, f"mstr/{record['mstr_file_name']}"].append(model.uploads[bucket, f"user/{record['stg_file_name']}"])
-    written = {(row.bucket_name, row.master_key, row.row_no): row for row in service.merge_service_typed(spark, data_dir).collect()}
+        files[bucket, f"mstr/{record['mstr_file_name']}"].append(
+            model.uploads[bucket, f"user/{record['stg_file_name']}"]
+        )
+    written = {
+        (row.bucket_name, row.master_key, row.row_no): row
+        for row in service.merge_service_typed(spark, data_dir).collect()
+    }
 
     for name, master in model.merged().items():
         header, *rows = master.records()

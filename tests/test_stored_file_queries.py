@@ -67,7 +67,9 @@ def test_key_check(spark, data_dir, model):
         in_upload = key in upload.columns
         in_master = True if master is None else None if master.faults else key in master.columns
         verdict = "Error" if in_master is None else "OK" if in_upload and in_master else "Key error"
-        near_miss = None if in_upload else next((column for column in upload.columns if folded(column) == folded(key)), None)
+        near_miss = (
+            None if in_upload else next((column for column in upload.columns if folded(column) == folded(key)), None)
+        )
         expected.append((*name, key, in_upload, in_master, verdict, near_miss))
     assert_same_rows(objects.key_check(spark, data_dir), expected)
 
@@ -98,7 +100,10 @@ def test_schema_drift(spark, data_dir, model):
             continue
         sent, held = upload.columns, masters[target].columns
         is_reordered = [column for column in sent if column in held] != [column for column in held if column in sent]
-        added, omitted = [column for column in sent if column not in held], [column for column in held if column not in sent]
+        added, omitted = (
+            [column for column in sent if column not in held],
+            [column for column in held if column not in sent],
+        )
         expected.append((*name, target[1], added, omitted, is_reordered))
     assert_same_rows(objects.schema_drift(spark, data_dir), expected)
 

@@ -59,7 +59,11 @@ def messages(spark):
     numbers = count(1)
 
     def make(*rows):
-        return frame(spark, SCHEMAS["notifications"], [(next(numbers), queue, name, at(minutes), body) for queue, name, minutes, body in rows])
+        return frame(
+            spark,
+            SCHEMAS["notifications"],
+            [(next(numbers), queue, name, at(minutes), body) for queue, name, minutes, body in rows],
+        )
 
     return make
 
@@ -98,7 +102,9 @@ def test_an_alert_is_raised_while_the_stream_runs_and_a_later_batch_can_confirm(
     assert job.settled().select("seq", "write_seq").collect() == [(1, None)]
     deliver(job, messages(("q", "", 30, WRITE), ("q", "", 30, WRITE), ("q", "", 30, UPLOAD)))
     job.close()
-    assert_same_rows(job.settled().select("seq", "write_seq", "wait_seconds"), [(1, None, None), (3, 4, 600.0), (6, None, None)])
+    assert_same_rows(
+        job.settled().select("seq", "write_seq", "wait_seconds"), [(1, None, None), (3, 4, 600.0), (6, None, None)]
+    )
 
 
 def test_every_batch_publishes_a_whole_master_whatever_order_rows_come_in(spark, folder, deliver, awkward_dir):
@@ -121,6 +127,13 @@ def test_the_rehearsed_crash_really_replays_a_batch(spark, folder):
             super().merge_batch(uploads, batch_id)
 
     job = Watched(folder, frame(spark, "line_no bigint, key int", [(1, 1), (2, 1)]), "key", audited=True)
-    rehearse_crash(job, frame(spark, "upload_id bigint, line_no bigint, key int", [(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, None)]), batches=2)
+    rehearse_crash(
+        job,
+        frame(spark, "upload_id bigint, line_no bigint, key int", [(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, None)]),
+        batches=2,
+    )
     assert batches == [0, 0, 1]
-    assert_same_rows(job.audit().select("upload_id", "update_count", "new_record_count", "mstr_new_row_count"), [(1, 2, 1, 2), (2, 1, 1, 3)])
+    assert_same_rows(
+        job.audit().select("upload_id", "update_count", "new_record_count", "mstr_new_row_count"),
+        [(1, 2, 1, 2), (2, 1, 1, 3)],
+    )

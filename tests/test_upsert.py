@@ -18,7 +18,11 @@ def accounts(spark, awkward_dir):
 
 
 def test_rows_are_replaced_whole_and_move_to_the_end(spark):
-    master = frame(spark, "line_no int, sku int, title string, shelf string", [(1, 1, "bolt", "A"), (2, 2, "nut", "B"), (3, 3, "pin", "C")])
+    master = frame(
+        spark,
+        "line_no int, sku int, title string, shelf string",
+        [(1, 1, "bolt", "A"), (2, 2, "nut", "B"), (3, 3, "pin", "C")],
+    )
     uploads = frame(
         spark,
         "upload_id int, line_no int, price double, sku int, title string",
@@ -26,7 +30,12 @@ def test_rows_are_replaced_whole_and_move_to_the_end(spark):
     )
     merged = upsert(master, uploads, ["sku"]).orderBy(*ARRIVAL).drop(*ARRIVAL)
     assert merged.columns == ["sku", "title", "shelf", "price"]
-    assert merged.collect() == [(1, "bolt", "A", None), (3, "pin", "C", None), (4, "cog", None, 0.4), (2, None, None, 0.2)]
+    assert merged.collect() == [
+        (1, "bolt", "A", None),
+        (3, "pin", "C", None),
+        (4, "cog", None, 0.4),
+        (2, None, None, 0.2),
+    ]
 
 
 def test_types_widen_and_odd_names_survive(spark):
@@ -56,7 +65,9 @@ def test_merging_the_same_uploads_again_changes_nothing(accounts):
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "is_broadcast"), [(10**6, True), (100, False)])
-def test_keys_are_broadcast_only_below_the_limit_and_late_rows_lose(accounts, as_if_large, broadcast_bytes, is_broadcast):
+def test_keys_are_broadcast_only_below_the_limit_and_late_rows_lose(
+    accounts, as_if_large, broadcast_bytes, is_broadcast
+):
     master, uploads = accounts
     earlier = checkpointed(upsert(master, uploads.where("line_no % 2 = 0"), KEYS))
     merged = upsert_into_unique(earlier, uploads.where("line_no % 2 != 0"), KEYS, broadcast_bytes)
@@ -66,7 +77,9 @@ def test_keys_are_broadcast_only_below_the_limit_and_late_rows_lose(accounts, as
 
 def test_counts_over_no_rows_are_zero(accounts):
     master, uploads = accounts
-    assert merge_statistics(master.limit(0), uploads.limit(0), "account_id").collect() == [(0, 8, 0, 0, 0, 8, 0, 9, 0, 0)]
+    assert merge_statistics(master.limit(0), uploads.limit(0), "account_id").collect() == [
+        (0, 8, 0, 0, 0, 8, 0, 9, 0, 0)
+    ]
 
 
 def test_counts_per_upload_equal_those_of_merging_one_by_one(accounts, awkward_dir):
@@ -76,7 +89,9 @@ def test_counts_per_upload_equal_those_of_merging_one_by_one(accounts, awkward_d
     for upload_id in sorted({upload_id for upload_id, _ in lines}):
         sent = {key for (owner, _), key in lines.items() if owner == upload_id}
         merged = list(sent.union(held))
-        expected.append((upload_id, len(held), sum(key in sent for key in held), len(sent.difference(held)), len(merged)))
+        expected.append(
+            (upload_id, len(held), sum(key in sent for key in held), len(sent.difference(held)), len(merged))
+        )
         held = merged
     reported = ["upload_id", "mstr_prev_row_count", "update_count", "new_record_count", "mstr_new_row_count"]
     assert_same_rows(counts_per_upload(*accounts, KEYS).select(*reported), expected)
