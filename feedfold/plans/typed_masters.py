@@ -40,7 +40,7 @@ class TypedMasters:
         return union_by_name(store.read(), stored.join(store.catalog(), store.names, "left_anti"))
 
     def published(self) -> DataFrame:
-        """Return what the written masters hold, with each row's place in its master as ``line_no``."""
+        """Return what the written masters hold. Sorting by ``upload_id`` and ``line_no`` gives their order."""
         return self._store.read()
 
     def first_load(self, uploads: DataFrame) -> None:

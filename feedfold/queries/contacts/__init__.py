@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedfold.operators import changes, identities, sketches
 from feedfold.operators.ordered import number_rows
-from feedfold.operators.upsert import ARRIVAL, LINE_NO, UPLOAD_ID, data_columns, origin, union_by_name, upsert
+from feedfold.operators.upsert import ARRIVAL, UPLOAD_ID, data_columns, origin, union_by_name, upsert
 from feedfold.plans.typed_masters import TypedMasters, export_csv
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.tables import read_table
@@ -29,7 +28,7 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     masters = _new_masters(spark)
     masters.first_load(read_table(spark, data_dir, "contact_uploads"))
     written = masters.published()
-    return written.select(BUCKET, F.col(LINE_NO).alias("row_no"), *data_columns(written, BUCKET))
+    return number_rows(written, [BUCKET], ARRIVAL, "row_no").select(BUCKET, "row_no", *data_columns(written, BUCKET))
 
 
 def merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

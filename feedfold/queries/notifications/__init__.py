@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, Layout
+from feedfold.frames import partition_count
 from feedfold.operators import deliveries, sessions
 from feedfold.plans.triage import triage_notifications
 from feedfold.sinks.versioned import VersionedFolder
@@ -90,8 +91,10 @@ def notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each message of the stream on once, however late it is delivered again."""
-    job = FirstDeliveryStream(_folder(spark, "first-deliveries"))
-    replay(job, _notifications(spark, data_dir), "seq")
+    history = _notifications(spark, data_dir)
+    state_partitions = max(partition_count(history), spark.sparkContext.defaultParallelism)
+    job = FirstDeliveryStream(_folder(spark, "first-deliveries"), state_partitions)
+    replay(job, history, "seq")
     return job.messages().select("queue_name", "message_id", "seq", "received_at", "body")
 
 

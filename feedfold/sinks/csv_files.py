@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
+from feedfold.frames import aggregated
 from feedfold.functions.csv_text import format_record
 from feedfold.functions.sql import Sql, identifier
 from feedfold.functions.values import boolean_text
@@ -48,19 +49,23 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[s
 def write_ragged_csv(lines: DataFrame, path: str) -> None:
     """Write many masters with different columns in one job, each to the subfolder named in :data:`FOLDER`.
 
-    :param lines: a checkpoint with ``cells`` and ``is_header``, sorted throughout by folder and then in row
-        order, each master's header first.
+    :param lines: a checkpoint with ``cells`` and ``is_header`` in which the lines of each master stand together
+        and in order, the header first.
     """
-    placed = lines.select(FOLDER, "is_header", "cells", F.monotonically_increasing_id().alias("place"))
+    placed = lines.selectExpr(FOLDER, "is_header", "cells", "monotonically_increasing_id() AS place")
     # The lower 33 bits of the id count the rows of a partition.
-    continues_master = (F.col("place") % 2**33 == 0) & ~F.col("is_header")
-    marks = placed.where(continues_master | F.col("is_header")).groupBy(FOLDER).agg(
-        F.max(F.when(F.col("is_header"), F.col("cells"))).alias("header"), F.count("*").alias("parts")
+    opens_later_part = f"place % {2**33} = 0 AND NOT is_header"
+    parts = aggregated(
+        placed.where(f"is_header OR {opens_later_part}"),
+        [FOLDER],
+        names="max(cells) FILTER (WHERE is_header)",
+        part_count="count(*)",
     )
     # At most one master per partition goes on from the partition before.
-    continued = F.broadcast(marks.where("parts > 1").select(FOLDER, F.expr(format_record("header")).alias("header")))
-    text = F.concat_ws("\n", F.when(continues_master, F.col("header")), F.expr(format_record("cells")))
-    records = placed.join(continued, FOLDER, "left").select(FOLDER, "place", text.alias("text"))
+    continued = F.broadcast(parts.where("part_count > 1").selectExpr(FOLDER, f"{format_record('names')} AS header"))
+
+    text = f"concat_ws(chr(10), IF({opens_later_part}, header, NULL), {format_record('cells')}) AS text"
+    records = placed.join(continued, FOLDER, "left").selectExpr(FOLDER, "place", text)
     records.sortWithinPartitions(FOLDER, "place").drop("place").write.partitionBy(FOLDER).text(path, lineSep="\n")
 
 

@@ -22,7 +22,6 @@ from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions.csv_text import Dialect, format_record
 from feedfold.functions.sql import column, literal
 from feedfold.functions.values import value_or_null
-from feedfold.operators.ordered import number_rows
 from feedfold.operators.text_merge import Masters
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, union_by_name
 from feedfold.session import concurrently, using_settings
@@ -69,19 +68,24 @@ class MasterCatalog:
 
 
 class TableMasters(MasterCatalog):
-    """Typed masters, kept as Parquet so that types, nulls and empty texts all survive."""
+    """Typed masters, kept as Parquet so that types, nulls and empty texts all survive.
+
+    The files hold the data columns, and after them the upload and the line that each row came from.
+    """
 
     def publish(self, version: Version, rows: DataFrame, replaced: DataFrame) -> None:
-        """Replace the masters named in ``replaced`` by their merged ``rows``, which get a new ``line_no``."""
+        """Replace the masters named in ``replaced`` by their merged ``rows``, of which there may be none."""
+        ranges = rows.repartitionByRange(*self.names, *ARRIVAL).withColumn(FOLDER, self._label())
+        laid_out = ranges.select(*map(column, data_columns(rows, *self.names)), *ARRIVAL, FOLDER)
+        writer = laid_out.sortWithinPartitions(FOLDER, *ARRIVAL).write.partitionBy(FOLDER)
         with using_settings(rows.sparkSession, USE_ALL_CORES):
-            numbered = number_rows(rows, self.names, ARRIVAL, "_line_no")
-        data = map(column, data_columns(rows, *self.names))
-        laid_out = numbered.select(*data, F.col("_line_no").alias(LINE_NO), self._label().alias(FOLDER))
-        writer = laid_out.sortWithinPartitions(FOLDER, LINE_NO).write.partitionBy(FOLDER)
-        writer.parquet(self.folder.path("masters", version))
-        # An empty table keeps the schema, which masters without rows have no file for.
-        self.folder.write("columns", version, laid_out.limit(0))
-        self._register(version, replaced.select(*self.names).distinct())
+            concurrently(
+                rows.sparkSession,
+                lambda: writer.parquet(self.folder.path("masters", version)),
+                lambda: self._register(version, replaced.select(*self.names).distinct()),
+                # An empty table keeps the schema, which masters without rows have no file for.
+                lambda: self.folder.write("columns", version, laid_out.limit(0)),
+            )
 
     def read(self) -> DataFrame:
         """Return the current rows of all masters. Those written with fewer or narrower columns are widened."""
@@ -122,12 +126,10 @@ class CsvMasters(MasterCatalog):
         current = catalog.selectExpr(*self.names, "substring_index(path, '/', -2) AS table")
         texts = read_texts(self.spark, paths, Dialect())
         pieces = to_pieces(texts, Dialect(), folder_of_file, split_fields).join(current, "table")
-        # Every part holds a row, so only a master's first part can begin at row 1.
-        opens_master = "first_row = 1 AND header IS NOT NULL"
         with_header = with_columns(
             pieces,
-            rows=f"IF({opens_master}, concat(array(header), rows), rows)",
-            first_row=f"IF({opens_master}, 0, first_row)",
+            rows="IF(is_first_piece, concat(array(header), rows), rows)",
+            first_row="IF(is_first_piece, 0, first_row)",
         )
         return numbered_rows(with_header, *self.names)
 
@@ -151,15 +153,14 @@ class MergedMasters(CsvMasters):
 
     def publish(self, version: Version, masters: Masters) -> None:
         """Replace the given masters. ``size_bytes`` in the catalog is the size of each as one file."""
-        header_lines = masters.headers.select(*MASTER, F.col("columns").alias("cells"))
-        marks = {FOLDER: self._label(), "is_header": F.col("source_row").isNull()}
-        order = [FOLDER, "source_turn", "source_row"]
-        lines = stack([masters.rows, header_lines]).withColumns(marks)
+        header_lines = masters.headers.selectExpr(*MASTER, "columns AS cells")
+        lines = with_columns(stack([masters.rows, header_lines]), is_header="source_row IS NULL")
+        order = [*MASTER, "source_turn", "source_row"]
         with using_settings(lines.sparkSession, USE_ALL_CORES):
             lines = checkpointed(lines.repartitionByRange(*order).sortWithinPartitions(*order))
         concurrently(
             lines.sparkSession,
-            lambda: write_ragged_csv(lines, self.folder.path("masters", version)),
+            lambda: write_ragged_csv(lines.withColumn(FOLDER, self._label()), self.folder.path("masters", version)),
             lambda: self._keep_rows(version, lines, masters.headers),
         )
 
@@ -186,7 +187,7 @@ class MergedMasters(CsvMasters):
         return [f"{self.folder.path('rows', Version.named(held_in))}/{name}" for held_in, name in files]
 
     def _keep_rows(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
-        measured = lines.selectExpr(f"* EXCEPT ({FOLDER})", f"octet_length({format_record('cells')}) + 1 AS line_bytes")
+        measured = lines.selectExpr("*", f"octet_length({format_record('cells')}) + 1 AS line_bytes")
         self.folder.write("rows", version, measured)
         written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version])
         sizes = aggregated(written, MASTER, size_bytes="sum(line_bytes)", row_files="collect_set(_metadata.file_name)")

@@ -48,8 +48,9 @@ def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
 def to_pieces(texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool = True) -> DataFrame:
     """Split texts of whole records, and number their rows through the files of each table in name order.
 
-    A piece has its ``rows``, and ``first_row``, the number of the first within its ``table``. ``header`` and
-    ``size_bytes`` are set on the first piece of each file only. ``has_open_quote`` and ``is_utf8`` report faults.
+    A piece has its ``rows``, and ``first_row``, the number of the first within its ``table``. ``is_first_piece``
+    marks one per table. ``header`` and ``size_bytes`` are set on the first piece of each file only.
+    ``has_open_quote`` and ``is_utf8`` report faults.
 
     :param texts: rows of ``file_path``, ``file_size``, ``piece_no`` and ``text``.
     :param table: says from ``file_path`` which table a file belongs to.
@@ -65,19 +66,10 @@ def to_pieces(texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool
             f"{dialect.split_fields('records') if split_fields else 'records'} AS records",
         )
     )
-    # The windows see one short row per file or chunk, which is of the order of Spark's own list of splits.
-    counts = pieces.selectExpr("table", "file_path", "piece_no", "size(records) AS record_count").repartition("table")
-    opens_file = "piece_no = min(piece_no) OVER (PARTITION BY table, file_path) AS opens_file"
-    row_count = "(record_count - int(opens_file))"
-    rows_so_far = f"sum({row_count}) OVER (PARTITION BY table ORDER BY name_order, file_path, piece_no)"
-    places = (
-        counts.withColumn("name_order", natural_order(F.col("file_path")))
-        .selectExpr("*", opens_file)
-        .selectExpr("file_path", "piece_no", "opens_file", f"{rows_so_far} - {row_count} + 1 AS first_row")
-    )
-    return pieces.join(broadcast_if_small(places), ["file_path", "piece_no"]).selectExpr(
+    return pieces.join(broadcast_if_small(_places(pieces)), ["file_path", "piece_no"]).selectExpr(
         "table",
         "first_row",
+        "is_first_piece",
         "is_utf8",
         "has_open_quote",
         "IF(opens_file, records[0], NULL) AS header",
@@ -109,6 +101,28 @@ def numbered_rows(pieces: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*kept, "first_row + place AS row_no", "fields")
 
 
+def _places(pieces: DataFrame) -> DataFrame:
+    """Tell where each piece stands in its file and its table.
+
+    The windows see one short row per file or chunk, which is of the order of Spark's own list of splits.
+    """
+    counts = pieces.selectExpr("table", "file_path", "piece_no", "size(records) AS record_count")
+    counts = with_columns(
+        counts.repartition("table"),
+        name_order=natural_order(F.col("file_path")),
+        opens_file="piece_no = min(piece_no) OVER (PARTITION BY table, file_path)",
+    )
+    along = "OVER (PARTITION BY table ORDER BY name_order, file_path, piece_no)"
+    row_count = "(record_count - int(opens_file))"
+    return counts.selectExpr(
+        "file_path",
+        "piece_no",
+        "opens_file",
+        f"row_number() {along} = 1 AS is_first_piece",
+        f"sum({row_count}) {along} - {row_count} + 1 AS first_row",
+    )
+
+
 def _quote_states(chunks: DataFrame) -> DataFrame:
     """Tell which chunks start inside quotes, and in which piece the record that they continue begins.
 

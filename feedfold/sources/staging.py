@@ -78,6 +78,6 @@ def _with_piece_keys(pieces: DataFrame) -> DataFrame:
         "key_kind",
         "first_row",
         "rows",
-        "header IS NOT NULL AS is_first_piece",
+        "is_first_piece",
         f"transform({key_texts}, text -> {key_identity('text', 'key_kind')}) AS keys",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedfold.session import using_settings
 from feedfold.sinks.versioned import VersionedFolder
 
 
@@ -26,10 +27,14 @@ class StreamJob(ABC):
     The source is any streaming DataFrame with the right columns. Spark saves its progress only after a batch
     has been written, so a crash in between replays the batch; every job takes care that this changes nothing.
     Output and progress belong together: to start afresh, use a new folder.
+
+    :param state_partitions: into how many parts Spark's state store is divided, by default as many as the
+        session shuffles into. Every part is written in every batch, and the number is fixed at the first start.
     """
 
-    def __init__(self, folder: VersionedFolder) -> None:
+    def __init__(self, folder: VersionedFolder, state_partitions: int | None = None) -> None:
         self.folder = folder
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -39,4 +44,6 @@ class StreamJob(ABC):
         """Resume from the saved progress. Without ``every``, stop once what has arrived is worked off."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder.root}/progress")
-        return writer.trigger(**trigger).start()
+        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with using_settings(stream.sparkSession, sizing):
+            return writer.trigger(**trigger).start()

@@ -24,11 +24,11 @@ class FeedTrafficStream(StreamJob):
     """Keeps hourly counts of announced uploads per feed.
 
     There is no watermark, so a delivery that is days late still counts in its own hour. The state is one row
-    per hour and feed, and each batch writes only the rows that it changed.
+    per hour and feed, however busy the queue is, and each batch writes only the rows that it changed.
     """
 
     def __init__(self, folder: VersionedFolder, registry: FeedRegistry) -> None:
-        super().__init__(folder)
+        super().__init__(folder, state_partitions=4)
         self.registry = registry
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

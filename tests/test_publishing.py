@@ -7,12 +7,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from feedfold import VersionedFolder
+from feedfold.operators.ordered import number_rows
+from feedfold.operators.text_merge import Masters
+from feedfold.operators.upsert import ARRIVAL
 from feedfold.plans.triage import triage_notifications
 from feedfold.plans.typed_masters import TypedMasters, export_csv
 from feedfold.queries import contacts
+from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import ConcurrentWriteError, append_new
 from feedfold.sources.tables import read_table
 from feedfold.workspace import new_folder, shared_folder
+from tests.support.files import parts
 from tests.support.one_at_a_time import named_object
 from tests.support.results import assert_same_rows, frame, load
 
@@ -26,6 +31,11 @@ def folder(spark, tmp_path):
     return VersionedFolder(spark, f"{tmp_path}/out [1]")
 
 
+def in_order(masters):
+    """Replace the order columns by each row's place in its master."""
+    return number_rows(masters, ["bucket_name"], ARRIVAL, "row_no").drop(*ARRIVAL)
+
+
 def test_a_commit_is_visible_only_once_it_has_finished(spark, folder):
     with folder.commit() as version:
         folder.write("numbers", version, spark.range(2))
@@ -56,7 +66,7 @@ def test_a_first_load_writes_one_master_per_bucket_with_the_key_first(spark, fol
     TypedMasters(folder, KEYS).first_load(frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "")]))
     files = list(Path(folder.root).glob("masters/*/*/*.parquet"))
     assert len({file.parent for file in files}) == 2
-    assert {tuple(pq.read_schema(file).names) for file in files} == {("email", "score", "line_no")}
+    assert {tuple(pq.read_schema(file).names) for file in files} == {("email", "score", "upload_id", "line_no")}
 
 
 def test_a_master_that_cannot_be_read_is_not_taken_for_absent(spark, folder):
@@ -80,21 +90,17 @@ def test_backlogs_build_on_each_other_and_leave_other_masters_alone(spark, folde
     assert results.select("upload_id", "mstr_prev_row_count", "mstr_new_row_count").collect() == [(3, 2, 3)]
     expected = [
         ("north", "b", 2, 1, None), ("north", "a", 5, 2, None), ("north", "d", 0.5, 3, "new"),
-        ("south", "c", 6, 1, None), ("idle", "a", 3, 3, None), ("idle", "a", 4, 4, None),
+        ("south", "c", 6, 1, None), ("idle", "a", 3, 1, None), ("idle", "a", 4, 2, None),
     ]
-    assert_same_rows(masters.current(stored).select(*KEYS, "score", "line_no", "tag"), expected)
+    assert_same_rows(in_order(masters.current(stored)).select(*KEYS, "score", "row_no", "tag"), expected)
 
 
 def test_merging_in_sequence_writes_the_merged_masters(spark, folder, awkward_dir):
     stored, uploads = (read_table(spark, awkward_dir, name) for name in ("contact_master", "contact_uploads"))
     masters = TypedMasters(folder, KEYS)
     masters.merge(stored, uploads)
-    expected = (
-        contacts.upsert_text_keys(spark, awkward_dir)
-        .where("bucket_name != 'idle'")
-        .withColumnRenamed("row_no", "line_no")
-    )
-    assert_same_rows(masters.published(), expected.select(*masters.published().columns))
+    expected = contacts.upsert_text_keys(spark, awkward_dir).where("bucket_name != 'idle'").drop("origin")
+    assert_same_rows(in_order(masters.published()).select(*expected.columns), expected)
 
 
 def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
@@ -107,7 +113,7 @@ def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
     masters = TypedMasters(folder, KEYS)
     masters.merge(stored, uploads)
     masters.roll_back(stored, uploads)
-    assert_same_rows(masters.published(), [("north", "a", 1, 1), ("north", "b", 2, 2)])
+    assert_same_rows(in_order(masters.published()), [("north", "a", 1, 1), ("north", "b", 2, 2)])
 
 
 def test_an_export_replaces_only_the_masters_that_it_has_rows_for(spark, folder):
@@ -119,6 +125,21 @@ def test_an_export_replaces_only_the_masters_that_it_has_rows_for(spark, folder)
     )
 
 
+def test_a_master_whose_first_part_is_only_the_header_reads_back_with_one_header(spark, folder, as_if_large):
+    name = "bucket_name string, master_key string"
+    headers = frame(spark, f"{name}, columns array<string>", [("shop", "mstr/a", ["k"])])
+    rows = frame(
+        spark,
+        f"{name}, source_turn bigint, source_row bigint, cells array<string>",
+        [("shop", "mstr/a", None, number, [str(number)]) for number in (1, 2)],
+    )
+    masters = MergedMasters(folder)
+    with folder.commit() as version:
+        masters.publish(version, Masters(headers, rows))
+    assert [part.read_text() for part in parts(masters.catalog().first().path)] == ["k\n", "k\n1\n", "k\n2\n"]
+    assert_same_rows(masters.cells().select("row_no", "cells"), [(0, ["k"]), (1, ["1"]), (2, ["2"])])
+
+
 def test_rejected_bodies_are_written_apart_and_unchanged(spark, folder, awkward_dir):
     triage_notifications(read_table(spark, awkward_dir, "notifications"), folder.root)
     (rejected,) = Path(folder.root).glob("notifications/*/outcome=rejected")
