@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import threading
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from feedfold.session import using_settings
@@ -14,25 +15,25 @@ _LISTING = threading.Lock()
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at exactly ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a file rather than a folder or nothing."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` as an absolute URI."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return str(system.makeQualified(location))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in ``folder``. An absent folder is empty; any other failure is raised."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     # All paths are fetched as one text, "{a,b}", since a call into the JVM for each would take too long.
@@ -43,13 +44,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of all files in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears in one step on every kind of storage."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
 
 
@@ -63,6 +64,7 @@ def load(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> Data
         return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -34,10 +34,3 @@ def column(name: str) -> Column:
 def total(value: Sql, where: Sql = "true") -> Sql:
     """Sum a value over the rows that meet a condition, giving 0 rather than null if there is nothing to add."""
     return f"coalesce(sum({value}) FILTER (WHERE {where}), 0)"
-
-
-def let(steps: dict[str, Sql], result: Sql) -> Sql:
-    """Compute each named step once, for the later steps and the ``result`` to use."""
-    for name, value in reversed(steps.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedfold.functions.sql import Sql, let, literal
+from feedfold.functions.sql import Sql, literal
 
 # Cell texts that stand for a missing value.
 MISSING_TEXTS = (
@@ -41,21 +41,19 @@ def is_number(text: Sql) -> Sql:
 def number_identity(number: Sql) -> Sql:
     """Return a text that two numbers share exactly if their values are equal, such as 007, 7.0 and 0.7e1.
 
-    A whole number of up to 18 digits is spelled plainly, as most keys are already. Any other number is given as
-    its significant digits and the place of the decimal point, so no digit is ever lost.
+    It consists of the sign, the significant digits and the place of the decimal point, so no digit is ever lost.
+    Plain positive integers, which most keys are, take a short cut to the same text.
     """
-    steps = {
-        "_sign": f"IF({number} LIKE '-%', '-', '')",
-        "_mantissa": f"regexp_extract({number}, '[0-9.]+', 0)",
-        "_exponent": f"IF({number} RLIKE '[eE]', regexp_extract({number}, '[eE](.+)'), '0')",
-        "_digits": "trim(BOTH '0' FROM replace(_mantissa, '.'))",
-        "_shift": "instr(_mantissa || '.', '.') - instr(replace(_mantissa, '.'), _digits)",
-        "_point": "try_cast(_exponent AS DECIMAL(37)) + _shift",
-    }
-    spelling = """CASE WHEN _digits = '' THEN '0'
-                       WHEN _point >= length(_digits) AND _point <= 18 THEN _sign || rpad(_digits, int(_point), '0')
-                       ELSE _sign || _digits || 'e' || coalesce(string(_point), _shift || 'e' || _exponent) END"""
-    return rf"IF({number} RLIKE r'\A-?[1-9][0-9]{{0,17}}\z', {number}, {let(steps, spelling)})"
+    sign = f"IF({number} LIKE '-%', '-', '')"
+    digits = f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
+    whole_digits = f"length(regexp_extract({number}, '^[+-]?0*([0-9]*)'))"
+    zeros_after_point = f"length(regexp_extract({number}, '^[+-]?0*[.](0*)'))"
+    exponent = f"regexp_extract({number} || 'e0', '[eE]([+-]?[0-9]+)')"
+    point = f"string(try_cast({exponent} AS DECIMAL(36)) + {whole_digits} - {zeros_after_point})"
+    return rf"""CASE WHEN {number} RLIKE r'\A[1-9][0-9]*\z'
+                         THEN trim(TRAILING '0' FROM {number}) || 'e' || length({number})
+                     WHEN {number} NOT RLIKE '^[^eE]*[1-9]' THEN '0'
+                     ELSE coalesce({sign} || {digits} || 'e' || {point}, {number}) END"""
 
 
 def key_kind(all_numbers: Sql) -> Sql:

@@ -25,7 +25,7 @@ def suggest_renames(objects: DataFrame, registry: FeedRegistry, min_score: float
 
     A pair is given if each is the other's best match and its ``score``, between 0 and 1, exceeds
     ``min_score``. By default, values of the same shape in the same place are not enough by themselves. The
-    parts of the score are returned too, so that a person can judge the suggestion.
+    parts of the score are returned too, so that a person can check the suggestion.
     """
     parsed = well_formed(parse_objects(objects, registry))
     files = stored(parsed.select(*OBJECT, "master_key", "is_upload", "columns", "rows"), "parsed-files")

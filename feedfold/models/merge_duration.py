@@ -46,7 +46,7 @@ class DurationModel:
         return cls(fitted.intercept, *map(float, fitted.coefficients))
 
     def predicted_seconds(self) -> Column:
-        """Predict the duration of a merge from the row's two sizes."""
+        """Predict the duration of a merge from the row's two sizes, to the millisecond."""
         upload_bytes, master_bytes = map(F.col, SIZES)
         seconds = self.fixed + upload_bytes * self.per_upload_byte + master_bytes * self.per_master_byte
-        return F.greatest(seconds, F.lit(0.0))
+        return F.round(F.greatest(seconds, F.lit(0.0)), 3)

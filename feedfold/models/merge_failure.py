@@ -53,7 +53,9 @@ class FailureModel:
     def score(self, uploads: DataFrame) -> DataFrame:
         """Add ``failure_risk``, between 0 and 1, to rows with a ``bucket_name`` and an ``object_key``."""
         scored = self.regression.transform(_with_features(uploads))
-        return scored.select(*uploads.columns, vector_to_array(F.col("probability"))[1].alias("failure_risk"))
+        # The last digits would depend on the order in which the examples happened to be added up.
+        risk = F.round(vector_to_array(F.col("probability"))[1], 6)
+        return scored.select(*uploads.columns, risk.alias("failure_risk"))
 
 
 def _with_features(uploads: DataFrame) -> DataFrame:

@@ -93,15 +93,15 @@ class MergeRun:
     def __init__(self, masters: Masters, files: DataFrame, requests: DataFrame) -> None:
         uploads = files.where("is_upload")
         merges = requests.select("turn", *OBJECT).join(uploads.where("is_first_piece").select(*FILE_FACTS), _ON_OBJECT)
-        judged = _judge(masters, merges)
-        self._stretches = [_Stretch(masters, uploads, judged.where("NOT has_rival_keys"))]
+        assessed = _assess(masters, merges)
+        self._stretches = [_Stretch(masters, uploads, assessed.where("NOT has_rival_keys"))]
 
-        pending = judged.where("has_rival_keys").select(*merges.columns)
+        pending = assessed.where("has_rival_keys").select(*merges.columns)
         while not pending.isEmpty():
             masters = masters.only(pending.select(*MASTER).distinct())
             masters = Masters(checkpointed(masters.headers), checkpointed(masters.rows))
             masters, due, pending = _split_at_key_change(masters, pending)
-            self._stretches.append(_Stretch(masters, uploads, _judge(masters, due)))
+            self._stretches.append(_Stretch(masters, uploads, _assess(masters, due)))
             merged = self._stretches[-1].merged()
             masters = merged.plus(masters.without(merged.headers))
 
@@ -145,7 +145,7 @@ class MergeRun:
 
 
 class _Stretch:
-    """Judged merges in which every master is matched on one key column throughout."""
+    """Assessed merges in which every master is matched on one key column throughout."""
 
     def __init__(self, masters: Masters, uploads: DataFrame, outcomes: DataFrame) -> None:
         self.outcomes = outcomes
@@ -243,7 +243,7 @@ class _Stretch:
         )
 
 
-def _judge(masters: Masters, merges: DataFrame) -> DataFrame:
+def _assess(masters: Masters, merges: DataFrame) -> DataFrame:
     """Give each merge its status, and the state in which the stretch finds its master.
 
     The status holds only if the master is not claimed under two key columns, which ``has_rival_keys`` tells.
@@ -270,7 +270,7 @@ def _judge(masters: Masters, merges: DataFrame) -> DataFrame:
     statuses = " ".join(f"WHEN {test} THEN {literal(status)}" for test, status, _ in _FAILURES)
     reasons = " ".join(f"WHEN {test} THEN {literal(reason)}" for test, _, reason in _FAILURES)
     verdict = [f"CASE {statuses} ELSE {literal(SUCCESS)} END AS status", f"CASE {reasons} END AS reason"]
-    return checkpointed(merges.join(openings, [*MASTER, "primary_key"]).selectExpr("*", *verdict))
+    return stored(merges.join(openings, [*MASTER, "primary_key"]).selectExpr("*", *verdict), "assessed-merges")
 
 
 def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters, DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedfold import status
+from feedfold import filesystem, status
 from feedfold.feeds import Feed, Layout
 from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions import values
@@ -21,7 +21,6 @@ from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
 from feedfold.sinks.csv_files import write_csv
 from feedfold.sinks.versioned import VersionedFolder
-from feedfold.sources import filesystem
 from feedfold.sources.csv_files import CsvTable, MalformedCsvError, inferred_types, read_csv, read_csv_or_empty
 from feedfold.workspace import checkpointed
 

@@ -12,7 +12,7 @@ from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.object_stores import ObjectStore, open_store
 from feedfold.sources.staging import stage_files
 from feedfold.status import SUCCESS
-from feedfold.workspace import stored
+from feedfold.workspace import own_scratch_folder, stored
 
 _TURN_TYPE = "struct<modified_at: timestamp, object_key: string>"
 
@@ -31,10 +31,10 @@ class MasterRebuild:
     def run(self) -> None:
         """Publish the rebuilt masters as CSV, together with the list of uploads that could not be merged."""
         uploads = self.store.listing().where(self.registry.layout.is_upload())
-        requests = stored(uploads.select(*OBJECT, F.struct("modified_at", "object_key").alias("turn")), "landed")
-        files = stage_files(self.store.fetch(requests), self.registry)
-        merges = MergeRun(Masters.staged(files.limit(0), _TURN_TYPE), files, requests)
-        with self.folder.commit() as version:
+        with own_scratch_folder(self.folder.spark), self.folder.commit() as version:
+            requests = stored(uploads.selectExpr(*OBJECT, "struct(modified_at, object_key) AS turn"), "landed")
+            files = stage_files(self.store.fetch(requests), self.registry)
+            merges = MergeRun(Masters.staged(files.limit(0), _TURN_TYPE), files, requests)
             self.masters.publish(version, merges.merged())
             self.folder.write("left_out", version, merges.outcomes().where(F.col("status") != SUCCESS).drop("turn"))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedfold import status
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
-from feedfold.frames import stack
 from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
@@ -18,7 +17,7 @@ from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.notifications import VALID, parse_notifications
 from feedfold.sources.object_stores import ObjectStore, open_store
 from feedfold.sources.staging import stage_files
-from feedfold.workspace import stored
+from feedfold.workspace import own_scratch_folder, stored
 
 RESULT_SCHEMA = "seq bigint, bucket_name string, object_key string, status string, reason string"
 REJECTED_SCHEMA = "seq bigint, verdict string, body string"
@@ -51,11 +50,10 @@ class Backlog:
     def merges(self) -> MergeRun:
         """The merges of the announced uploads that exist. Only they and their masters are read."""
         requests = self._announced.where(self._registry.layout.is_upload())
-        targets = requests.select(*MASTER).distinct()
-        current = self._published.open(targets) if self._published else None
+        wanted = requests.selectExpr("bucket_name", "explode(array(object_key, master_key)) AS object_key").distinct()
+        current = self._published.open(requests.select(*MASTER).distinct()) if self._published else None
         if current:
-            targets = targets.join(current.headers, list(MASTER), "left_anti")
-        wanted = stack([requests.select(*OBJECT), targets.toDF(*OBJECT)]).distinct()
+            wanted = wanted.join(current.headers.select(*MASTER).toDF(*OBJECT), list(OBJECT), "left_anti")
         files = stage_files(self._store.fetch(wanted), self._registry)
         masters = Masters.staged(files, "bigint")
         return MergeRun(masters.plus(current) if current else masters, files, requests.withColumnRenamed("seq", "turn"))
@@ -126,7 +124,7 @@ class MergeService:
             if notifications.isEmpty():
                 return
 
-        with self.folder.commit(progress=last) as version:
+        with own_scratch_folder(notifications.sparkSession), self.folder.commit(progress=last) as version:
             backlog = Backlog(notifications, self.registry, self.store, self.masters if version.number > 1 else None)
             merged = backlog.merges.merged_with_types() if self.infer_types else backlog.merges.merged()
             statistics, *_ = concurrently(

@@ -32,12 +32,12 @@ class TypedMasters:
     def _store(self) -> TableMasters:
         return TableMasters(self.folder, self.keys[:-1])
 
-    def current(self, stored: DataFrame) -> DataFrame:
-        """Return the published masters, and from ``stored`` those that have never been published."""
+    def current(self, initial: DataFrame) -> DataFrame:
+        """Return the published masters, and from ``initial`` those that have never been published."""
         store = self._store
         if self.folder.latest() is None:
-            return stored
-        return union_by_name(store.read(), stored.join(store.catalog(), store.names, "left_anti"))
+            return initial
+        return union_by_name(store.read(), initial.join(store.catalog(), store.names, "left_anti"))
 
     def published(self) -> DataFrame:
         """Return what the written masters hold. Sorting by ``upload_id`` and ``line_no`` gives their order."""
@@ -50,13 +50,13 @@ class TypedMasters:
         with self.folder.commit() as version:
             self._store.publish(version, upsert(self._touched(absent, uploads), uploads, self.keys), uploads)
 
-    def merge(self, stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    def merge(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         """Merge uploads in order of arrival, and return the written table of what each of them did.
 
         Each master with uploads is written once. The others are left as they are.
         """
         with self.folder.commit() as version:
-            touched = self._touched(stored, uploads)
+            touched = self._touched(initial, uploads)
             results, _ = concurrently(
                 self.folder.spark,
                 lambda: counts_per_upload(touched, uploads, self.keys),
@@ -65,15 +65,15 @@ class TypedMasters:
             self.folder.write("results", version, results)
         return self.folder.read("results", results.schema, [version])
 
-    def roll_back(self, stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    def roll_back(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         """Publish the masters as merged without the latest upload of each, and return what that undoes.
 
         For every key of an undone upload the ``action`` is to ``restore`` its earlier row or, if there is none,
         to ``delete`` it.
         """
-        pairs = checkpointed(around_latest_upload(stored, uploads, self.keys))
+        pairs = checkpointed(around_latest_upload(initial, uploads, self.keys))
         key_columns = [column(key) for key in self.keys]
-        layout = union_by_name(stored, uploads)
+        layout = union_by_name(initial, uploads)
         remaining = pairs.where("old IS NOT NULL").select(*key_columns, "old.*").select(*map(column, layout.columns))
         with self.folder.commit() as version:
             self._store.publish(version, remaining, pairs)
@@ -85,9 +85,9 @@ class TypedMasters:
             *[F.col("old")[name].alias(name) for name in data_columns(layout, *self.keys)],
         )
 
-    def _touched(self, stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    def _touched(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         names = self._store.names
-        return self.current(stored).join(uploads.select(*names).distinct(), names, "left_semi")
+        return self.current(initial).join(uploads.select(*names).distinct(), names, "left_semi")
 
 
 def export_csv(masters: DataFrame, names: Sequence[str], output: str) -> CsvMasters:

@@ -20,8 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedfold import filesystem
 from feedfold.frames import join_null_safe, no_rows
-from feedfold.sources import filesystem
 
 
 class ConcurrentWriteError(RuntimeError):

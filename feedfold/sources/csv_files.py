@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold import filesystem
 from feedfold.frames import no_rows, partition_count
 from feedfold.functions.csv_text import Dialect, cell_at, without_byte_order_mark
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.values import common_type, value_class
-from feedfold.sources import filesystem
 from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_summaries, to_pieces, whole_records
 from feedfold.sources.object_stores import FolderStore
 

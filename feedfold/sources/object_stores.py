@@ -72,12 +72,15 @@ class TableStore:
         """Pick the wanted rows. A few, as in one batch of a stream, are named to the scan so that it can skip."""
         objects = self.objects.select(*OBJECT, "file_text")
         few = wanted.select(*OBJECT).take(MAX_NAMED_OBJECTS + 1)
+        if len(few) > MAX_NAMED_OBJECTS:
+            return Contents(objects.join(wanted, list(OBJECT), "left_semi"))
         if not few:
             return Contents(objects.limit(0))
-        if len(few) <= MAX_NAMED_OBJECTS:
-            buckets, keys = (literal(*set(names)) for names in zip(*few))
-            objects = objects.where(f"bucket_name IN ({buckets}) AND object_key IN ({keys})")
-        return Contents(objects.join(wanted, list(OBJECT), "left_semi"))
+        # Only conditions on single columns reach the scan; the pairs then make the choice exact.
+        buckets, keys = (literal(*set(names)) for names in zip(*few))
+        pairs = ", ".join(f"array({literal(*name)})" for name in few)
+        narrowed = objects.where(f"bucket_name IN ({buckets}) AND object_key IN ({keys})")
+        return Contents(narrowed.where(f"array(bucket_name, object_key) IN ({pairs})"))
 
 
 class FolderStore:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ def deliveries(history: DataFrame, order: str, inbox: str, batches: int = 3) ->
     """
     position = F.col(order).cast("bigint")
     shares = [number / batches for number in range(1, batches + 1)]
-    ends = history.agg(F.approx_percentile(position, shares, 1_000)).first()[0] or [0]
-    remaining = history
-    for end in sorted(set(ends)):
-        remaining.where(position <= end).write.mode("append").parquet(inbox)
-        remaining = history.where(position > end)
+    ends = history.agg(F.approx_percentile(position, shares, 1_000)).first()[0] or []
+    # The ends are estimates, so the last part takes whatever remains.
+    cuts = sorted(set(ends))[:-1]
+    for after, until in pairwise([None, *cuts, None]):
+        part = history if after is None else history.where(position > after)
+        part = part if until is None else part.where(position <= until)
+        part.write.mode("append").parquet(inbox)
         yield read_inbox(history.sparkSession, inbox, history.schema)

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedfold import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure that checkpoints go there.
@@ -18,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="feedfold-")
     if context.getCheckpointDir() is None:
@@ -43,7 +50,24 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Unlike with a checkpoint, later steps read only the columns they use, and Spark knows the real size
     when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    spark, scratch = rows.sparkSession, _scratch_folder.get()
+    folder = f"{scratch}/{label}-{uuid.uuid4().hex}" if scratch else new_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return filesystem.load(spark, spark.read.format("parquet").schema(rows.schema), [folder])
+
+
+@contextmanager
+def own_scratch_folder(spark: SparkSession) -> Iterator[None]:
+    """Put the tables :func:`stored` within a ``with`` block into a new folder, and remove that folder afterwards.
+
+    Without this, a service that runs for months would leave a copy of every batch behind.
+    """
+    folder = new_folder(spark, "scratch")
+    system, location = filesystem.resolve(spark, folder)
+    system.mkdirs(location)
+    earlier = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(earlier)
+        system.delete(location, True)

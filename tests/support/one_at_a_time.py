@@ -183,6 +183,14 @@ class Service:
     def merged(self):
         return {name: master for name, master in self.masters.items() if master.key}
 
+    def merged_rows(self):
+        """List every row of the merged masters, with the turn and the row that it came from."""
+        return [
+            (*name, row.source, row.number, cells)
+            for name, master in self.merged().items()
+            for row, cells in zip(master.rows, master.records()[1:])
+        ]
+
     def apply(self, name, source):
         if name is None:
             return "Invalid message"

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from feedfold import Backlog, Feed, FeedRegistry, MasterRebuild, MergeService, VersionedFolder
+from feedfold.feeds import MASTER
 from feedfold.sources.object_stores import FolderStore, TableStore
 from feedfold.sources.tables import read_registry, read_table
 from tests.support.awkward_tables import announcement
@@ -140,12 +141,8 @@ def test_files_read_in_chunks_merge_as_they_do_one_at_a_time(spark, awkward_dir,
     backlog = Backlog(read_table(spark, awkward_dir, "notifications"), read_registry(spark, awkward_dir), store)
     assert_same_rows(backlog.results().drop("reason"), model.results)
     assert_same_rows(backlog.audit().drop("report"), model.audit)
-    expected = [
-        (name[1], row.source, row.number, cells)
-        for name, master in model.merged().items()
-        for row, cells in zip(master.rows, master.records()[1:])
-    ]
-    assert_same_rows(backlog.merges.merged().rows.select("master_key", "source_turn", "source_row", "cells"), expected)
+    rows = backlog.merges.merged().rows
+    assert_same_rows(rows.select(*MASTER, "source_turn", "source_row", "cells"), model.merged_rows())
 
 
 def test_a_few_wanted_objects_are_named_to_the_scan(spark, awkward_dir):

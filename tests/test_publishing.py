@@ -1,22 +1,24 @@
 """Commits, and the jobs that publish typed masters and tables. The contacts are made up for these tests."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from feedfold import VersionedFolder
+from feedfold import VersionedFolder, filesystem
 from feedfold.operators.ordered import number_rows
 from feedfold.operators.text_merge import Masters
 from feedfold.operators.upsert import ARRIVAL
 from feedfold.plans.triage import triage_notifications
 from feedfold.plans.typed_masters import TypedMasters, export_csv
 from feedfold.queries import contacts
+from feedfold.session import concurrently
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import ConcurrentWriteError, append_new
 from feedfold.sources.tables import read_table
-from feedfold.workspace import new_folder, shared_folder
+from feedfold.workspace import new_folder, own_scratch_folder, shared_folder, stored
 from tests.support.files import parts
 from tests.support.one_at_a_time import named_object
 from tests.support.results import assert_same_rows, frame, load
@@ -62,6 +64,21 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "a") != new_folder(spark, "a")
 
 
+def test_only_the_tables_stored_within_a_scratch_block_are_removed(spark):
+    kept = stored(spark.range(3), "kept")
+    with own_scratch_folder(spark):
+        (passing,) = concurrently(spark, lambda: stored(spark.range(2), "passing"))
+        assert passing.count() == 2
+    assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
+    assert kept.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_first_load_writes_one_master_per_bucket_with_the_key_first(spark, folder):
     TypedMasters(folder, KEYS).first_load(frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "")]))
     files = list(Path(folder.root).glob("masters/*/*/*.parquet"))
@@ -77,42 +94,42 @@ def test_a_master_that_cannot_be_read_is_not_taken_for_absent(spark, folder):
 
 
 def test_backlogs_build_on_each_other_and_leave_other_masters_alone(spark, folder):
-    stored = frame(
+    initial = frame(
         spark, MASTER, [(1, "north", "a", 1), (2, "north", "b", 2), (3, "idle", "a", 3), (4, "idle", "a", 4)]
     )
     masters = TypedMasters(folder, KEYS)
-    masters.merge(stored, frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "c")]))
+    masters.merge(initial, frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "c")]))
     wider = frame(
         spark, UPLOADS.replace("score int", "score double") + ", tag string", [(3, 1, "north", 0.5, "d", "new")]
     )
-    results = masters.merge(stored, wider)
+    results = masters.merge(initial, wider)
 
     assert results.select("upload_id", "mstr_prev_row_count", "mstr_new_row_count").collect() == [(3, 2, 3)]
     expected = [
         ("north", "b", 2, 1, None), ("north", "a", 5, 2, None), ("north", "d", 0.5, 3, "new"),
         ("south", "c", 6, 1, None), ("idle", "a", 3, 1, None), ("idle", "a", 4, 2, None),
     ]
-    assert_same_rows(in_order(masters.current(stored)).select(*KEYS, "score", "row_no", "tag"), expected)
+    assert_same_rows(in_order(masters.current(initial)).select(*KEYS, "score", "row_no", "tag"), expected)
 
 
 def test_merging_in_sequence_writes_the_merged_masters(spark, folder, awkward_dir):
-    stored, uploads = (read_table(spark, awkward_dir, name) for name in ("contact_master", "contact_uploads"))
+    initial, uploads = (read_table(spark, awkward_dir, name) for name in ("contact_master", "contact_uploads"))
     masters = TypedMasters(folder, KEYS)
-    masters.merge(stored, uploads)
+    masters.merge(initial, uploads)
     expected = contacts.upsert_text_keys(spark, awkward_dir).where("bucket_name != 'idle'").drop("origin")
     assert_same_rows(in_order(masters.published()).select(*expected.columns), expected)
 
 
 def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
-    stored = frame(spark, MASTER, [(1, "north", "a", 1)])
+    initial = frame(spark, MASTER, [(1, "north", "a", 1)])
     uploads = frame(
         spark,
         UPLOADS,
         [(1, 1, "north", 2, "b"), (2, 1, "north", 3, "a"), (2, 2, "north", 4, "c"), (3, 1, "south", 5, "d")],
     )
     masters = TypedMasters(folder, KEYS)
-    masters.merge(stored, uploads)
-    masters.roll_back(stored, uploads)
+    masters.merge(initial, uploads)
+    masters.roll_back(initial, uploads)
     assert_same_rows(in_order(masters.published()), [("north", "a", 1, 1), ("north", "b", 2, 2)])
 
 

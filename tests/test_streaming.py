@@ -6,14 +6,14 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedfold import FeedRegistry, VersionedFolder, upsert
-from feedfold.sources import filesystem
+from feedfold import FeedRegistry, VersionedFolder, filesystem, upsert
 from feedfold.sources.tables import SCHEMAS, read_table
 from feedfold.streaming.intake import FirstDeliveryStream
 from feedfold.streaming.job import read_inbox
 from feedfold.streaming.merging import MasterStream
 from feedfold.streaming.monitoring import FeedTrafficStream, IdleStopStream, WriteConfirmationStream
 from feedfold.streaming.recovery import rehearse_crash
+from feedfold.streaming.replay import deliveries
 from tests.support.awkward_tables import announcement
 from tests.support.results import assert_same_rows, frame
 
@@ -118,6 +118,12 @@ def test_every_batch_publishes_a_whole_master_whatever_order_rows_come_in(spark,
     assert len(folder.versions()) == 2
 
 
+def test_a_replay_loses_no_row_whose_position_a_double_cannot_hold(spark, tmp_path):
+    history = spark.range(9).selectExpr(f"{2**62} + id * 100000 + 1 AS seq")
+    assert len(list(deliveries(history, "seq", f"{tmp_path}/inbox"))) == 3
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/inbox"), history)
+
+
 def test_the_rehearsed_crash_really_replays_a_batch(spark, folder):
     batches = []
 
