@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedfold import status
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
+from feedfold.frames import stack
 from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
@@ -65,20 +66,16 @@ class Backlog:
     def results(self) -> DataFrame:
         """Return one ``status`` for every notification and, where that leaves it open, the ``reason``."""
         outside = self._announced.where(F.col("master_key").isNotNull() & ~self._registry.layout.is_upload())
-        misplaced = self._store.existing(outside.select(*OBJECT).distinct()).withColumn("is_misplaced", F.lit(True))
-        outcomes = self.merges.outcomes().select(F.col("turn").alias("seq"), "status", "reason")
-        is_invalid = F.col("verdict") != VALID
-        unmerged = (
-            F.when(is_invalid, status.INVALID_MESSAGE)
-            .when(F.col("master_key").isNull(), status.SKIPPED)
-            .when(F.col("is_misplaced"), status.OUTSIDE_LANDING)
-            .otherwise(status.FILE_NOT_FOUND)
-        )
-        return self._announced.join(misplaced, list(OBJECT), "left").join(outcomes, "seq", "left").select(
+        misplaced = outside.join(self._store.existing(outside.select(*OBJECT).distinct()), list(OBJECT))
+        refused = misplaced.select("seq", F.lit(status.OUTSIDE_LANDING).alias("status"))
+        attempted = self.merges.outcomes().selectExpr("turn AS seq", "status", "reason")
+        return self._announced.join(stack([attempted, refused]), "seq", "left").selectExpr(
             "seq",
             *OBJECT,
-            F.coalesce("status", unmerged).alias("status"),
-            F.when(is_invalid, F.col("verdict")).otherwise(F.col("reason")).alias("reason"),
+            f"""CASE WHEN verdict != '{VALID}' THEN '{status.INVALID_MESSAGE}'
+                     WHEN master_key IS NULL THEN '{status.SKIPPED}'
+                     ELSE coalesce(status, '{status.FILE_NOT_FOUND}') END AS status""",
+            f"IF(verdict = '{VALID}', reason, verdict) AS reason",
         )
 
     def audit(self) -> DataFrame:
