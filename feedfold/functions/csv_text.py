@@ -87,13 +87,14 @@ def column_names(header_fields: Sql) -> Sql:
     An empty one at index i reads ``Unnamed: i``, and an ``x`` that is taken reads as the first free one of
     ``x.1``, ``x.2`` and so on.
     """
-    first_free = (
-        "get(array_except(transform(sequence(1, size(_taken)), _number -> _name || '.' || _number), _taken), 0)"
-    )
-    return f"""aggregate(
+    numbered = "transform(sequence(1, size(_taken)), _number -> _name || '.' || _number)"
+    free_name = f"IF(array_contains(_taken, _name), get(array_except({numbered}, _taken), 0), _name)"
+    renamed = f"""aggregate(
         transform({header_fields}, (_name, _index) -> IF(_name = '', 'Unnamed: ' || _index, _name)),
         CAST(array() AS array<string>),
-        (_taken, _name) -> concat(_taken, array(IF(array_contains(_taken, _name), {first_free}, _name))))"""
+        (_taken, _name) -> concat(_taken, array({free_name})))"""
+    are_usable = f"size(array_except({header_fields}, array(''))) = size({header_fields})"
+    return f"IF({are_usable}, {header_fields}, {renamed})"
 
 
 def format_record(cells: Sql) -> Sql:

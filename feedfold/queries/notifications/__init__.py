@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,9 +107,9 @@ def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.traffic()
 
 
-def stream_idle_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a stop event whenever a queue of the stream has been silent for fifteen minutes."""
-    job = IdleStopStream(_folder(spark, "idle-stops"))
+def stream_idle_stop(spark: SparkSession, data_dir: str, idle_limit: timedelta = sessions.IDLE_LIMIT) -> DataFrame:
+    """Emit a stop event whenever a queue of the stream has been silent for the idle limit, by default 15 minutes."""
+    job = IdleStopStream(_folder(spark, "idle-stops"), idle_limit)
     replay(job, _notifications(spark, data_dir).drop("body"), "received_at")
     job.close()
     return job.settled()

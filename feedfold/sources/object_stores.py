@@ -26,6 +26,9 @@ MAX_NAMED_OBJECTS = 1_000
 CHUNK_BYTES = 4 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
+# Stands in for content that cannot be opened. It is not UTF-8, so that file fails and the others go on.
+_NOT_TEXT = b"\xff"
+
 
 class Contents(NamedTuple):
     """The texts of some objects, each under its ``bucket_name`` and ``object_key``."""
@@ -193,7 +196,11 @@ class FolderStore:
                     return content if content[-1:] in (b"", b"\n") else content + source.readline()
 
             for row in (row for batch in batches for row in batch.to_pylist()):
-                yield pa.RecordBatch.from_pylist([{**row, "content": lines(**row) if row["file_size"] else b""}])
+                try:
+                    content = lines(**row) if row["file_size"] else b""
+                except (FileNotFoundError, PermissionError):
+                    content = _NOT_TEXT
+                yield pa.RecordBatch.from_pylist([{**row, "content": content}])
 
         schema = "bucket_name string, object_key string, file_size bigint, position bigint, content binary"
         return ranges.mapInArrow(read_lines, schema).selectExpr("* EXCEPT (content)", "string(content) AS text")

@@ -3,12 +3,14 @@
 import csv
 import io
 import re
+from pathlib import Path
 
 import pytest
 
 from feedfold import Backlog, Feed, FeedRegistry, MasterRebuild, MergeService, VersionedFolder
 from feedfold.feeds import MASTER
 from feedfold.sources.object_stores import FolderStore, TableStore
+from feedfold.sources.staging import stage_files
 from feedfold.sources.tables import read_registry, read_table
 from tests.support.awkward_tables import announcement
 from tests.support.files import parts, put, read_parts
@@ -152,6 +154,14 @@ def test_a_few_wanted_objects_are_named_to_the_scan(spark, awkward_dir):
     assert fetched.collect() == [("busy", "stray.csv", "Id\n1\n")]
 
 
+def test_a_file_that_vanishes_before_it_is_read_counts_as_malformed(spark, store):
+    wanted = frame(spark, "bucket_name string, object_key string", [("shop", "user/parts 1"), ("shop", "user/parts 2")])
+    contents = FolderStore(spark, store).fetch(wanted)
+    Path(store, "shop/user/parts 1").unlink()
+    files = stage_files(contents, REGISTRY).select("object_key", "is_malformed")
+    assert_same_rows(files, [("user/parts 1", True), ("user/parts 2", False)])
+
+
 def test_a_store_that_is_not_there_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(Exception, match="cannot be reached"):
         Backlog(announce(spark, {1: "user/a"}), REGISTRY, f"{tmp_path}/unmounted").results().collect()
