@@ -56,7 +56,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure one side of a join, and mark it for broadcast only if it is small enough.
 
     Left to itself, Spark finds out that a derived side is small only after it has shuffled the other side. A
-    side that is too large is joined through a shuffle as usual.
+    side that is too large is joined through a shuffle. It has to be computed apart for that too: adaptive
+    execution does not split the hot keys of a join if one side comes straight out of an aggregation on them.
     """
     rows = checkpointed(rows)
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows

@@ -28,11 +28,6 @@ def value_or_null(text: Sql) -> Sql:
     return f"IF({text} IN ({literal(*MISSING_TEXTS)}), NULL, {text})"
 
 
-def integer_or_null(text: Sql) -> Sql:
-    """Read a plain decimal integer within 64 bits; anything else gives null."""
-    return f"try_cast(regexp_extract({text}, r'{_INTEGER_PATTERN}', 0) AS BIGINT)"
-
-
 def is_number(text: Sql) -> Sql:
     """Tell whether the text is a decimal number, with an optional sign and exponent and no spaces."""
     return f"({text} RLIKE r'{_NUMBER_PATTERN}')"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, stack
+from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.sql import column
 from feedfold.functions.text import normal_spelling
 from feedfold.operators.components import connected_components
@@ -37,11 +37,12 @@ def identity_groups(rows: DataFrame, scope: str, key: str, shared: str) -> DataF
     nodes = rows.select(*map(column, (scope, key, shared))).toDF("scope", "node", "value").where("node IS NOT NULL")
     holders = nodes.where("string(value) != ''")
     hubs = aggregated(holders, ["scope", "value"], hub="min(node)", is_shared="min(node) != max(node)")
-    links = holders.join(hubs.where("is_shared"), ["scope", "value"]).selectExpr("scope", "node AS one", "hub AS other")
+    sharing = holders.join(broadcast_if_small(hubs.where("is_shared")), ["scope", "value"])
+    links = sharing.selectExpr("scope", "node AS one", "hub AS other")
 
     components = checkpointed(connected_components(links))
     groups = aggregated(components, ["scope", "component"], group_key="min(node)", group_size="count(*)")
-    members = components.join(groups, ["scope", "component"])
+    members = components.join(broadcast_if_small(groups), ["scope", "component"])
     everyone = nodes.select("scope", "node").distinct().join(members, ["scope", "node"], "left")
     grouped = everyone.selectExpr("scope", "node", "coalesce(group_key, node)", "coalesce(group_size, 1)")
     return grouped.toDF(scope, key, "group_key", "group_size")
@@ -50,4 +51,4 @@ def identity_groups(rows: DataFrame, scope: str, key: str, shared: str) -> DataF
 def dangling_rows(rows: DataFrame, foreign_key: str, targets: Sequence[DataFrame]) -> DataFrame:
     """Keep the rows whose ``foreign_key`` is set but occurs in none of the ``targets``."""
     known = stack(target.select(column(foreign_key)) for target in targets).distinct()
-    return rows.where(column(foreign_key).isNotNull()).join(known, foreign_key, "left_anti")
+    return rows.where(column(foreign_key).isNotNull()).join(broadcast_if_small(known), foreign_key, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry
-from feedfold.frames import aggregated, stack
+from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.clock import later_by, seconds_between
 from feedfold.functions.sql import total
 from feedfold.functions.text import name_family
@@ -46,7 +46,7 @@ def repeated_uploads(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
 
     original = "min_by(object_key, struct(modified_at, object_key))"
     repeated = aggregated(digests, same_text, original_key=original, copies="count(*)").where("copies > 1")
-    copies = digests.join(repeated, same_text).where("object_key != original_key")
+    copies = digests.join(broadcast_if_small(repeated), same_text).where("object_key != original_key")
     return copies.select(*OBJECT, "master_key", "original_key", "size_bytes")
 
 

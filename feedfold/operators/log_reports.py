@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, stack
+from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.clock import MICROS_PER_SECOND, micros_between, utc_date
 from feedfold.functions.sql import total
 from feedfold.operators.ordered import last_before, medians, with_running
@@ -78,5 +78,6 @@ def volume_outliers(logs: DataFrame, factor: int = 10, min_merges: int = 5) -> D
 
     direction = f"""CASE WHEN CAST(stg_row_count AS DECIMAL(19)) * {factor} < median THEN 'small'
                          WHEN stg_row_count > median * {factor} THEN 'large' END AS direction"""
-    judged = merges.join(usual, _LOGGED_MASTER).selectExpr(*merges.columns, "double(median) AS median_rows", direction)
-    return judged.where("direction IS NOT NULL")
+    compared = merges.join(broadcast_if_small(usual), _LOGGED_MASTER)
+    flagged = compared.selectExpr(*merges.columns, "double(median) AS median_rows", direction)
+    return flagged.where("direction IS NOT NULL")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT
-from feedfold.frames import aggregated, stack
+from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions import values
 from feedfold.functions.csv_text import cell_at, index_of
 from feedfold.functions.sql import literal
@@ -98,7 +98,7 @@ class MergeRun:
 
         pending = assessed.where("has_rival_keys").select(*merges.columns)
         while not pending.isEmpty():
-            masters = masters.only(pending.select(*MASTER).distinct())
+            masters = masters.only(broadcast_if_small(pending.select(*MASTER).distinct()))
             masters = Masters(checkpointed(masters.headers), checkpointed(masters.rows))
             masters, due, pending = _split_at_key_change(masters, pending)
             self._stretches.append(_Stretch(masters, uploads, _assess(masters, due)))
@@ -291,7 +291,7 @@ def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters,
     reachable = stack([brought, leads.selectExpr("*", "explode(held) AS name")]).where("name != primary_key")
     rivals = mergeable.join(reachable.selectExpr(*MASTER, "name AS primary_key", "since"), [*MASTER, "primary_key"])
     ends = aggregated(rivals.where("since IS NULL OR turn > since"), MASTER, ends_at="min(turn)")
-    marked = checkpointed(pending.join(ends, _ON_MASTER, "left"))
+    marked = checkpointed(pending.join(broadcast_if_small(ends), _ON_MASTER, "left"))
     due, later = (
         marked.where(test).drop("ends_at") for test in ("ends_at IS NULL OR turn < ends_at", "turn >= ends_at")
     )

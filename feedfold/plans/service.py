@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedfold import status
 from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
-from feedfold.frames import stack
+from feedfold.frames import broadcast_if_small, stack
 from feedfold.operators.text_merge import Masters, MergeRun
 from feedfold.session import concurrently
 from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
@@ -66,8 +66,8 @@ class Backlog:
     def results(self) -> DataFrame:
         """Return one ``status`` for every notification and, where that leaves it open, the ``reason``."""
         outside = self._announced.where(F.col("master_key").isNotNull() & ~self._registry.layout.is_upload())
-        misplaced = outside.join(self._store.existing(outside.select(*OBJECT).distinct()), list(OBJECT))
-        refused = misplaced.select("seq", F.lit(status.OUTSIDE_LANDING).alias("status"))
+        misplaced = broadcast_if_small(self._store.existing(outside.select(*OBJECT).distinct()))
+        refused = outside.join(misplaced, list(OBJECT)).select("seq", F.lit(status.OUTSIDE_LANDING).alias("status"))
         attempted = self.merges.outcomes().selectExpr("turn AS seq", "status", "reason")
         return self._announced.join(stack([attempted, refused]), "seq", "left").selectExpr(
             "seq",

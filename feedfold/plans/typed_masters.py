@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.frames import broadcast_if_small
 from feedfold.functions.sql import column
 from feedfold.operators.changes import around_latest_upload
 from feedfold.operators.merge_counts import counts_per_upload
@@ -87,7 +88,7 @@ class TypedMasters:
 
     def _touched(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         names = self._store.names
-        return self.current(initial).join(uploads.select(*names).distinct(), names, "left_semi")
+        return self.current(initial).join(broadcast_if_small(uploads.select(*names).distinct()), names, "left_semi")
 
 
 def export_csv(masters: DataFrame, names: Sequence[str], output: str) -> CsvMasters:

@@ -6,7 +6,8 @@ WITH old AS (
            unnest(['full_name', 'phone', 'account_id', 'opt_in', 'locale']) AS column_name,
            unnest([o.full_name, o.phone, o.account_id::VARCHAR, o.opt_in::VARCHAR, NULL]) AS was,
            unnest([n.full_name, n.phone, n.account_id::VARCHAR, n.opt_in::VARCHAR, n.locale]) AS becomes
-    FROM {{contacts/merged_contacts}} n JOIN old o ON n.bucket_name = o.bucket_name AND n.email IS NOT DISTINCT FROM o.email
+    FROM {{contacts/merged_contacts}} n JOIN old o
+        ON n.bucket_name = o.bucket_name AND n.email IS NOT DISTINCT FROM o.email
     WHERE n.upload_id IS NOT NULL
 )
 SELECT bucket_name, column_name,

@@ -11,7 +11,8 @@ WITH held AS (
     GROUP BY bucket_name, upload_id, email
 ), counts AS (
     SELECT s.bucket_name, upload_id, is_first_upload, sum(lines)::BIGINT AS lines, count(*) AS keys,
-           sum(CASE WHEN is_first_of_key AND copies IS NULL THEN 0 WHEN is_first_upload THEN copies ELSE 1 END) AS updated,
+           sum(CASE WHEN is_first_of_key AND copies IS NULL THEN 0 WHEN is_first_upload THEN copies ELSE 1 END)
+               AS updated,
            count(*) FILTER (is_first_of_key AND copies IS NULL) AS added
     FROM sent s LEFT JOIN held h ON s.bucket_name = h.bucket_name AND s.email IS NOT DISTINCT FROM h.email
     GROUP BY ALL

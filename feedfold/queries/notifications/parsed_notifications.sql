@@ -2,7 +2,8 @@
 WITH documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM notifications
 ), firsts AS (
-    SELECT *, CASE WHEN json_type(document, '$.Records') = 'ARRAY' THEN json_extract(document, '$.Records[*]') END AS records,
+    SELECT *, CASE WHEN json_type(document, '$.Records') = 'ARRAY'
+               THEN json_extract(document, '$.Records[*]') END AS records,
            records[1] AS record
     FROM documents
 )
@@ -10,7 +11,8 @@ SELECT seq, queue_name, received_at, records,
        CASE WHEN body IS NULL OR regexp_full_match(body, '[ \t\r\n]*') THEN 'blank'
             WHEN NOT json_valid(body) THEN 'not_json'
             WHEN coalesce(len(records), 0) = 0 THEN 'no_records'
-            WHEN json_type(record, '$.s3.bucket.name') = 'VARCHAR' AND json_type(record, '$.s3.object.key') = 'VARCHAR' THEN 'valid'
+            WHEN json_type(record, '$.s3.bucket.name') = 'VARCHAR'
+             AND json_type(record, '$.s3.object.key') = 'VARCHAR' THEN 'valid'
             ELSE 'no_object' END AS verdict,
        if(verdict = 'valid', record ->> '$.s3.bucket.name', NULL) AS bucket_name,
        if(verdict = 'valid', record ->> '$.s3.object.key', NULL) AS object_key,

@@ -1,7 +1,8 @@
 -- When the uploads of every registered feed last came to each bucket.
 WITH sightings AS (
     SELECT bucket_name, priority, modified_at,
-           epoch_us(modified_at) - lag(epoch_us(modified_at)) OVER (PARTITION BY bucket_name, priority ORDER BY modified_at) AS gap
+           epoch_us(modified_at) - lag(epoch_us(modified_at))
+               OVER (PARTITION BY bucket_name, priority ORDER BY modified_at) AS gap
     FROM {{objects/routed_objects}}
     WHERE is_upload AND priority IS NOT NULL
     UNION ALL

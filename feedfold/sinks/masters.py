@@ -70,13 +70,13 @@ class MasterCatalog:
 class TableMasters(MasterCatalog):
     """Typed masters, kept as Parquet so that types, nulls and empty texts all survive.
 
-    The files hold the data columns, and after them the upload and the line that each row came from.
+    The files hold the data columns, and after them the master's name and the upload and line of each row.
     """
 
     def publish(self, version: Version, rows: DataFrame, replaced: DataFrame) -> None:
         """Replace the masters named in ``replaced`` by their merged ``rows``, of which there may be none."""
         ranges = rows.repartitionByRange(*self.names, *ARRIVAL).withColumn(FOLDER, self._label())
-        laid_out = ranges.select(*map(column, data_columns(rows, *self.names)), *ARRIVAL, FOLDER)
+        laid_out = ranges.select(*map(column, data_columns(rows, *self.names)), *self.names, *ARRIVAL, FOLDER)
         writer = laid_out.sortWithinPartitions(FOLDER, *ARRIVAL).write.partitionBy(FOLDER)
         with using_settings(rows.sparkSession, USE_ALL_CORES):
             concurrently(
@@ -95,8 +95,9 @@ class TableMasters(MasterCatalog):
 
         def held_in(version: Version) -> DataFrame:
             rows = self.folder.read("masters", self.folder.schema_of("columns", version), [version])
-            entries = catalog.where(F.col("held_in") == version.name).select(*self.names, FOLDER)
-            return entries.join(rows, FOLDER).drop(FOLDER)
+            if version != latest:
+                rows = rows.join(catalog.where(F.col("held_in") == version.name), self.names, "left_semi")
+            return rows.select(*self.names, *map(column, data_columns(rows, *self.names, FOLDER)), *ARRIVAL)
 
         return reduce(union_by_name, map(held_in, sorted({latest, *self._holding_versions(catalog)})))
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.functions.sql import literal
-from feedfold.functions.text import without_prefix
-from feedfold.functions.values import integer_or_null
+from feedfold.frames import aggregated
+from feedfold.functions.sql import Sql, literal
 from feedfold.operators.ordered import last_before, with_running
-from feedfold.status import STATISTICS, STATISTIC_COUNTS
+from feedfold.status import STATISTIC_COUNTS, STATISTICS
 
 # How the entries that matter begin, and the entry of a run that stops in good order.
 OPENING_PATTERN = r"(?s)\AProcessing the file: s3://([^/]*)/(.*)"
@@ -26,39 +27,49 @@ def merge_attempts(logs: DataFrame, *statistics: str) -> DataFrame:
     one. The named ``statistics`` come from its first statistics entry; unreadable ones are null. Entries that
     were shipped twice change nothing.
 
-    Chatter is filtered out in the scan and the statistics are read before the shuffle, so that log text is
+    Chatter is dropped and the statistics are read before the shuffle, so that log text is
     not moved between executors.
     """
     if unknown := set(statistics) - set(STATISTICS):
         raise ValueError(f"unknown statistics: {sorted(unknown)}")
-    text, entry_no = F.col("entry_text"), F.col("entry_no")
-    result = F.struct(F.col("logged_at").alias("finished_at"), without_prefix(text, RESULT_PREFIX).alias("status"))
-    opening = F.struct(
-        F.regexp_extract(text, OPENING_PATTERN, 1).alias("bucket_name"),
-        F.regexp_extract(text, OPENING_PATTERN, 2).alias("object_key"),
-        F.col("logged_at").alias("started_at"),
-    )
-    parts = {"opening": (text.rlike(OPENING_PATTERN), opening), "result": (text.startswith(RESULT_PREFIX), result)}
-    if statistics:
-        parts["statistics"] = (text.startswith(STATISTICS_PREFIX), F.struct(*[_statistic(name) for name in statistics]))
+    kinds = _entry_kinds(statistics)
+    wanted = logs.where(" OR ".join(test for test, _ in kinds.values()))
+    contents = [f"IF({test}, struct({fields}), NULL) AS {kind}" for kind, (test, fields) in kinds.items()]
+    entries = wanted.selectExpr("run_id", "entry_no", *contents).distinct()
+
+    opened_here = F.expr("IF(opening IS NULL, NULL, entry_no)")
+    placed = with_running(entries, ["run_id"], ["entry_no"], opened_before=last_before(opened_here))
+    assigned = placed.withColumn("attempt", F.coalesce(opened_here, "opened_before")).where("attempt IS NOT NULL")
 
-    is_wanted = F.greatest(*[condition for condition, _ in parts.values()])
-    entries = logs.where(is_wanted).select(
-        "run_id", "entry_no", *[F.when(condition, value).alias(name) for name, (condition, value) in parts.items()]
-    )
-    opened_here = F.when(F.col("opening").isNotNull(), entry_no)
-    placed = with_running(entries.distinct(), ["run_id"], ["entry_no"], opened_before=last_before(opened_here))
-    return (
-        placed.withColumn("attempt", F.coalesce(opened_here, "opened_before"))
-        .where("attempt IS NOT NULL")
-        .groupBy("run_id", "attempt")
-        .agg(*[F.min_by(name, F.when(F.col(name).isNotNull(), entry_no)).alias(name) for name in parts])
-        .select("run_id", F.col("attempt").alias("entry_no"), *[f"{name}.*" for name in parts])
-    )
+    firsts = {kind: f"min_by({kind}, entry_no) FILTER (WHERE {kind} IS NOT NULL)" for kind in kinds}
+    attempts = aggregated(assigned, ["run_id", "attempt"], **firsts)
+    return attempts.selectExpr("run_id", "attempt AS entry_no", *[f"{kind}.*" for kind in kinds])
+
+
+def _entry_kinds(statistics: Sequence[str]) -> dict[str, tuple[Sql, Sql]]:
+    """Give for each kind of entry how it is recognised and which fields are read from it."""
+    pattern = literal(OPENING_PATTERN)
+    bucket, key = (f"regexp_extract(entry_text, {pattern}, {group})" for group in (1, 2))
+    kinds = {
+        "opening": (
+            f"entry_text RLIKE {pattern}",
+            f"{bucket} AS bucket_name, {key} AS object_key, logged_at AS started_at",
+        ),
+        "result": (
+            f"startswith(entry_text, {literal(RESULT_PREFIX)})",
+            f"logged_at AS finished_at, substr(entry_text, {len(RESULT_PREFIX) + 1}) AS status",
+        ),
+    }
+    if statistics:
+        fields = ", ".join(f"{_statistic(name)} AS {name}" for name in statistics)
+        kinds["statistics"] = (f"startswith(entry_text, {literal(STATISTICS_PREFIX)})", fields)
+    return kinds
 
 
-def _statistic(name: str) -> Column:
+def _statistic(name: str) -> Sql:
+    if name in STATISTIC_COUNTS:
+        # The number is optional, so that an unreadable first line is not passed over for a later one.
+        line = rf"\n{name}: (?:([+-]?[0-9]+) *(?:\n|\z))?"
+        return f"try_cast(regexp_extract(entry_text, {literal(line)}) AS BIGINT)"
     label = f"\n{name}: "
-    line = f"regexp_substr(chr(10) || entry_text, {literal(f'(?d){label}.*')})"
-    value = f"rtrim(substr({line}, {len(label) + 1}))"
-    return F.expr(f"{integer_or_null(value) if name in STATISTIC_COUNTS else value} AS {name}")
+    return f"rtrim(substr(regexp_substr(chr(10) || entry_text, {literal(f'(?d){label}.*')}), {len(label) + 1}))"

@@ -83,7 +83,7 @@ def test_a_first_load_writes_one_master_per_bucket_with_the_key_first(spark, fol
     TypedMasters(folder, KEYS).first_load(frame(spark, UPLOADS, [(1, 1, "north", 5, "a"), (2, 1, "south", 6, "")]))
     files = list(Path(folder.root).glob("masters/*/*/*.parquet"))
     assert len({file.parent for file in files}) == 2
-    assert {tuple(pq.read_schema(file).names) for file in files} == {("email", "score", "upload_id", "line_no")}
+    assert {tuple(pq.read_schema(file).names) for file in files} == {("email", "score", "bucket_name", *ARRIVAL)}
 
 
 def test_a_master_that_cannot_be_read_is_not_taken_for_absent(spark, folder):
