@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,15 +44,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def stored(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with ``options``.
 
     Unlike with a checkpoint, later steps read only the columns they use, and Spark knows the real size
     when it chooses a join strategy.
     """
     spark, scratch = rows.sparkSession, _scratch_folder.get()
     folder = f"{scratch}/{label}-{uuid.uuid4().hex}" if scratch else new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return filesystem.load(spark, spark.read.format("parquet").schema(rows.schema), [folder])
 
 
