@@ -62,6 +62,12 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Return the bytes of the values between each two offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split texts at ASCII white space. Return each word's text and code, and the words that the codes stand for."""
     parts = pc.ascii_split_whitespace(texts)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedfold.frames import aggregated, computed_once, join_null_safe, stack
 from feedfold.llm import anchors, bwt
-from feedfold.llm.arrays import MEGABYTE, changes, joined_bytes, lists, offsets_of
+from feedfold.llm.arrays import MEGABYTE, byte_strings, changes, joined_bytes, lists, offsets_of
 from feedfold.llm.tables import boxed, salted_join, shuffle_partitions, stored_bulk, total, unboxed
 from feedfold.workspace import checkpointed, own_scratch_folder
 
@@ -204,7 +204,7 @@ def _cut(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.Str
     lengths = np.diff(np.concatenate([[0], np.column_stack([start, end]).ravel(), [len(data)]]))
     kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
     kept_offsets = offsets - offsets_of(np.bincount(owner, end - start, len(texts)).astype(np.int64))
-    kept_bytes = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, (kept_offsets, kept))])
+    kept_bytes = byte_strings(kept, kept_offsets)
     bounds = [(bound - offsets[owner]).astype(np.int32) for bound in (start, end)]
     removed = lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), np.bincount(owner, minlength=len(texts)))
     return pa.StructArray.from_arrays([removed, kept_bytes.cast(texts.type)], ["removed", "kept_bytes"])

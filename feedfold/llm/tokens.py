@@ -6,6 +6,8 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from feedfold.llm.arrays import MEGABYTE, blocks, joined_bytes, lists, offsets_of, ranges
+from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, joined_bytes, offsets_of, ranges
 
-_BLOCK_BYTES = 8 * MEGABYTE
-_BYTES_PER_CALL = 1 << 15
+_BLOCK_BYTES = 10 * MEGABYTE
+_BYTES_PER_CALL = 1 << 16
+_WORDS_PER_STRING = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,84 +32,103 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def token_pieces(documents: DataFrame, tokenizer: Path | str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut what is longer than ``max_tokens``. Nothing is shuffled.
 
-    All pieces of a document but the first are full. An empty text is one piece of one token, and repeated rows
-    give repeated pieces. Other columns than ``doc_id`` are not passed on.
+    All pieces of a document but the first are full. A null or empty text is one piece of one token, and repeated
+    rows give repeated pieces. Other columns than ``doc_id`` are not passed on.
 
     :param tokenizer: a file of the ``tokenizers`` library. Only the process that calls this needs to have it.
     :return: per piece, ``doc_id``; ``piece``, from 0; ``start``, the document's ids before it; ``length``; and
         ``ids``, as little-endian unsigned 32-bit numbers.
     """
     definition = Path(tokenizer).read_bytes()
-    by_word, packed_definition = _splits_before_spaces(json.loads(definition)), zlib.compress(definition, 1)
+    token_bytes, packed_definition = _bytes_per_token(json.loads(definition)), zlib.compress(definition, 1)
+    encode = _encode_whole if token_bytes is None else partial(_encode_by_word, token_bytes=token_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
         for some in (batch[block] for batch in batches for block in blocks(batch["text"], _BLOCK_BYTES)):
             model = model or _load(zlib.decompress(packed_definition))
-            yield _pieces(some["doc_id"], *_encode(model, some["text"], by_word, end_id), max_tokens)
+            ids, bounds = encode(model, some["text"])
+            yield _pieces(some["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _load(definition: bytes) -> Tokenizer:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_buffer(definition)
     model.no_truncation()
     model.no_padding()
     return model
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Tell whether the tokenizer is sure to begin afresh wherever white space follows something else."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """Give each id its length in bytes, if this is a plain byte-level tokenizer.
+
+    Such a tokenizer covers every byte once, and begins afresh wherever white space follows something else.
+    """
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    plain = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and all(
-            [token["content"]] == token["content"].split() and not token["rstrip"]
-            for token in definition.get("added_tokens", [])
-        )
+        and "merges" in model
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(it["content"].split() == [it["content"]] and not (it["lstrip"] or it["rstrip"]) for it in added)
     )
+    if not plain:
+        return None
+    lengths = {index: len(token) for token, index in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(index, 0) for index in range(max(lengths) + 1)], np.uint16)
+
+
+def _encode_whole(model: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the ids of all texts end to end, and the offsets that separate them."""
+    ids, counts = [np.empty(0, "<u4")], []
+    for block in blocks(texts, _BYTES_PER_CALL):
+        some = [(text or b"").decode(errors="replace") for text in texts[block].to_pylist()]
+        encoded = [encoding.ids for encoding in model.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+        counts.extend(map(len, encoded))
+    return np.concatenate(ids), offsets_of(counts)
+
+
+def _encode_by_word(model: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the same result in a fraction of the time, by tokenising each distinct word only once."""
+    data, offsets = joined_bytes(texts)
+    cuts = _marked(len(data), _word_ends(data), offsets).nonzero()[0]
+    words = byte_strings(data, cuts).dictionary_encode()
 
+    # Distinct words are tokenised end to end, wherever that leaves them apart, and then told apart by their bytes.
+    data, word_offsets = joined_bytes(words.dictionary)
+    breaks = ~_marked(len(data), _word_ends(data))[word_offsets]
+    breaks[::_WORDS_PER_STRING] = True
+    ids, _ = _encode_whole(model, byte_strings(data, word_offsets[breaks]))
+    by_word = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), word_offsets), ids)
 
-def _encode(model: Tokenizer, texts: pa.Array, by_word: bool, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of all texts end to end, and how many each text has.
-
-    Where the tokenizer allows it, texts are cut into words with their leading white space, and each distinct
-    word is tokenised once. The ids are the same, for a fraction of the time.
-    """
-    data, offsets = joined_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    if by_word:
-        is_cut[_word_ends(data)] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    coded = words.dictionary_encode()
-    ids = _encode_each(model, coded.dictionary).take(coded.indices)
-    bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-    return np.insert(ids.flatten().to_numpy(), bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
+    spelled = by_word.take(words.indices)
+    return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Find the spaces and line feeds after a character that is certainly no white space."""
-    places = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    ends = (data[1:] == 0x20) | (data[1:] == 0x0A)
+    ends &= data[:-1] > 0x20
     # All white space beyond ASCII begins with one of these bytes.
-    doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return places[(last > 0x20) & ~doubtful]
+    ends[1:] &= data[:-2] != 0xC2
+    ends[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return np.flatnonzero(ends) + 1
 
 
-def _encode_each(model: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for block in blocks(words, _BYTES_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[block].to_numpy(zero_copy_only=False)]
-        encoding = model.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return lists(np.concatenate(ids), np.concatenate(counts))
+def _marked(last: int, *places: np.ndarray) -> np.ndarray:
+    marks = np.zeros(last + 1, bool)
+    for some in places:
+        marks[some] = True
+    return marks
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -113,13 +136,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     end = sizes[owner] - (counts[owner] - 1 - piece) * max_tokens
     start = np.maximum(end - max_tokens, 0)
-    buffers = [None, pa.py_buffer(offsets_of(end - start) * ids.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary()),
+            "ids": byte_strings(ids, offsets_of(end - start)).cast(pa.binary()),
         }
     )
