@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.frames import spread
-from feedfold.llm import host_quality, mixing, packing, repeats, simhash, tokens
+from feedfold.llm import embeddings, host_quality, licenses, lm_scoring, mixing, packing, repeats, simhash, tokens
+from feedfold.llm.line_quality import LineQualityModel
+from feedfold.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 
 SOURCE_WEIGHTS = mixing.cycling_weights([5, 2, 1])
 TOKENIZER = "byte_bpe_50k.json"
+GOOD_FROM_SCORE = 0.7
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +35,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings by links of cosine 0.9 or more, and keep the first of each group."""
+    vectors = _read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return embeddings.group_near_vectors(vectors, min_cosine=0.9).drop("embedding")
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that break no rule and whose source does not fail too often."""
     measured = host_quality.with_measures(_read(spark, data_dir, "documents", "doc_id", "source", "text"))
@@ -33,6 +49,11 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "rule_failed", "host_failure_rate", "host_blocked")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL."""
+    return judge_urls(_read(spark, data_dir, "pages", "page_id", "url"), rule_table(spark, URL_RULES)).drop("url")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint, in hexadecimal, and its group of near copies."""
     fingerprinted = simhash.with_fingerprints(_read(spark, data_dir, "documents", "doc_id", "text"))
@@ -40,6 +61,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the licenses that each document speaks of, with the labels joined by commas."""
+    scanned = licenses.scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined).drop("text", "detections")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn line quality from the labels of three quarters of the ids, and score every document."""
+    documents, held_out = _read(spark, data_dir, "documents", "doc_id", "text"), _held_out(folds=4)
+    model = LineQualityModel.fit(documents, _read(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and score every document."""
+    return lm_scoring.score_documents(_read(spark, data_dir, "documents", "doc_id", "text"), _held_out(folds=7))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights 5, 2, 1, and report how many words the mix takes from each document."""
     documents = _read(spark, data_dir, "documents", "doc_id", "source", "text")
@@ -59,5 +100,10 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def _held_out(folds: int) -> Column:
+    """Hold one fold of the ids out of training. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns))
