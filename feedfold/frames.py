@@ -14,6 +14,7 @@ from feedfold.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
+_BYTES_PER_SHUFFLED_ROW = 512
 
 
 def with_columns(rows: DataFrame, /, **columns: Column | Sql) -> DataFrame:
@@ -74,6 +75,13 @@ def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+def rows_per_task(spark: SparkSession, count: int) -> int:
+    """Return a task's even share of ``count`` shuffled rows, or the rows that fill a partition of the advised size."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    filling = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised) // _BYTES_PER_SHUFFLED_ROW
+    return max(count // int(spark.conf.get("spark.sql.shuffle.partitions")), filling, 1)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits to occupy them. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

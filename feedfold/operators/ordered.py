@@ -1,11 +1,9 @@
 """Row numbers, running values and medians inside groups of any size.
 
 A window function gives each group to a single task, which fails once one bucket, run or key holds a large
-share of a table. Here the rows are cut into *slices* instead: ranges of (group, order) of about equal size.
-A small group lies in one slice and a large one spans many. Each slice is worked on by itself, and a few
-summary rows per slice carry the state across the cuts.
-
-The slices are checkpointed, because range boundaries come from a sample and both passes must see the same.
+share of a table. Here a sample shows which groups are large and where to cut them into *slices* of about equal
+size. Each slice is worked on by itself, and one summary row per slice carries the state across the cuts.
+The rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -16,10 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, join_null_safe, partition_count
+from feedfold.frames import aggregated, join_null_safe, rows_per_task
 from feedfold.functions.sql import column, identifier
 from feedfold.workspace import checkpointed
 
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 
 
@@ -84,15 +84,12 @@ def first_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], /, **wanted: Running) -> DataFrame:
     """Add running values, computed per group ``by`` along ``order``. Rows that tie come in no fixed order."""
-    ranges = rows.repartitionByRange(*map(identifier, [*by, *order]))
-    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    slice_count = partition_count(sliced)
-
-    carried = dict.fromkeys(wanted, F.lit(None))
-    if slice_count > 1:
-        inherited = F.broadcast(_carried_in(sliced, by, order, wanted))
-        # Each slice gets a task of its own again; hashing would give some tasks several.
-        sliced = join_null_safe(sliced.repartitionById(slice_count, _SLICE), inherited, [*by, _SLICE], "left")
+    sliced = checkpointed(rows).withColumn(_SLICE, F.lit(0))
+    count, carried = sliced.count(), dict.fromkeys(wanted, F.lit(None))
+    if count > (share := rows_per_task(rows.sparkSession, count)):
+        sliced = _sliced(sliced, by, order, count, max(1, share // _SLICES_PER_TASK))
+        inherited = F.broadcast(_carried_in(sliced.where(F.col(_SLICE).isNotNull()), by, order, wanted))
+        sliced = join_null_safe(sliced, inherited, [*by, _SLICE], "left")
         carried = {name: F.col("_carried")[name] for name in wanted}
 
     results = {
@@ -125,17 +122,30 @@ def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _carried_in(sliced: DataFrame, by: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
-    """Give what each slice inherits from the others, as the struct ``_carried``.
+def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, size: int) -> DataFrame:
+    """Number the slices of about ``size`` rows within each group. A group that needs no cut gets null.
 
-    Only the first and the last group of a slice can go on elsewhere, so there are two rows per partition at most.
+    All groups together have a few cuts per partition, so these can be broadcast.
     """
-    part = [*by, _SLICE]
-    group, place = F.struct(*map(identifier, part)), F.struct(*map(identifier, order))
-    edges = aggregated(sliced, [_SLICE], edges=F.array(F.min(group), F.max(group))).select(F.inline("edges"))
-    at_edges = join_null_safe(sliced, F.broadcast(edges), part, "left_semi")
+    place = F.struct(*map(identifier, order))
+    # The constant field lets a table without groups be joined like any other.
+    grouped = rows.withColumn("_group", F.struct(*map(identifier, by), F.xxhash64(place).bitwiseAND(0).alias("_any")))
+    step = min(size, _SAMPLES_PER_SLICE)
+    sample = grouped.select("_group", place.alias("cut")).sample(step / size, seed=0)
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_group").orderBy("cut")))
+    cuts = aggregated(ranked.where(f"rank % {step} = 0"), ["_group"], _cuts="sort_array(collect_list(cut))")
+
+    def bisect(passed: Column, jump: Column) -> Column:
+        return F.when(F.get("_cuts", passed + jump - 1) < place, passed + jump).otherwise(passed)
 
+    jumps = F.lit([1 << power for power in range((count // size).bit_length(), -1, -1)])
+    number = F.when(F.col("_cuts").isNotNull(), F.aggregate(jumps, F.lit(0), bisect))
+    return grouped.join(F.broadcast(cuts), "_group", "left").withColumn(_SLICE, number).drop("_group", "_cuts")
+
+
+def _carried_in(sliced: DataFrame, by: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
+    """Give what each slice inherits from the other slices of its group, as the struct ``_carried``."""
+    part, place = [*by, _SLICE], F.struct(*map(identifier, order))
     summaries = {name: running.of_slice(running.value, place) for name, running in wanted.items()}
     inherited = [running.over(column(name), by, [_SLICE]).alias(name) for name, running in wanted.items()]
-    summarised = aggregated(at_edges, part, **summaries)
-    return summarised.select(*map(identifier, part), F.struct(*inherited).alias("_carried"))
+    return aggregated(sliced, part, **summaries).select(*map(identifier, part), F.struct(*inherited).alias("_carried"))

@@ -28,7 +28,7 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each key's place in the merged master: untouched rows first, then uploaded ones as they last came."""
-    merged = merging.upsert(*_feed(spark, data_dir), KEYS)
+    merged = merging.upsert(*_feed(spark, data_dir), KEYS).select(KEY, *ARRIVAL)
     return number_rows(merged, [], ARRIVAL, "row_no").select("row_no", KEY, origin(), *ARRIVAL)
 
 

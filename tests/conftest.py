@@ -10,7 +10,11 @@ from feedfold.session import using_settings
 from tests.support.awkward_tables import write_awkward_tables
 
 # Makes small data behave like large data: it stays in many partitions, and no join side is broadcast unasked.
-AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def pytest_addoption(parser):
