@@ -27,6 +27,8 @@ _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 _RATE_UNITS = 1 << 24
 _CLASSES_PER_TASK = 500_000
+# The row id decides only between identical rows, of which there can be too many for one task.
+_ROUNDING_ORDER = ["size", "draw", "row_id"]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -157,7 +159,7 @@ def _exact_sum(value: Column) -> Column:
 def _round_to_copies(rated: DataFrame) -> DataFrame:
     """Round systematically along the sizes: what one document gains or loses, the next of like size makes up for."""
     rated = rated.withColumn("units", F.round(F.col("rate") * _RATE_UNITS).cast("long"))
-    summed = with_running(rated, ["source"], ["size", "draw"], before=total_before(F.col("units") % _RATE_UNITS))
+    summed = with_running(rated, ["source"], _ROUNDING_ORDER, before=total_before(F.col("units") % _RATE_UNITS))
     return with_columns(summed, copies=f"((before + {_RATE_UNITS // 2}) % {_RATE_UNITS} + units) div {_RATE_UNITS}")
 
 
@@ -169,5 +171,5 @@ def _close_gaps(rounded: DataFrame) -> DataFrame:
         salted_join(rounded, checkpointed(gaps), ["source"], "documents"),
         move="CASE WHEN gap > 0 AND copies < rate THEN 1 WHEN gap < 0 AND copies > rate THEN -1 ELSE 0 END",
     )
-    summed = with_running(movable, ["source"], ["size", "draw"], closed=total_before(F.expr("abs(move) * size")))
+    summed = with_running(movable, ["source"], _ROUNDING_ORDER, closed=total_before(F.expr("abs(move) * size")))
     return with_columns(summed, copies="copies + if(closed + size / 2 < abs(gap), move, 0)")

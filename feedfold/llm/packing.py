@@ -49,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_pool: int = PIECES_
     # Dealing by turns in order of length gives all pools the same mix, so none lacks short pieces to fill up with.
     pools = count // pieces_per_pool + 1
     tasks = max(min(pools, pieces.sparkSession.sparkContext.defaultParallelism * 4), pools // _POOLS_PER_TASK)
-    ranked = number_rows(rows.drop("row"), [], ["length", "draw"], "turn")
+    ranked = number_rows(rows.drop("row"), [], ["length", "draw", "row_id"], "turn")
     dealt = ranked.select((F.col("turn") % pools).cast("int").alias("pool"), "turn", "row_id", "length")
 
     def pack_pool(pool: pa.Table) -> pa.Table:

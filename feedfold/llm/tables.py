@@ -27,11 +27,6 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*[F.col("row").getField(name).alias(name) for name in own], *results)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of partitions that the session deals a shuffle into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

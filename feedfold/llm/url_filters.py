@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.frames import aggregated, stack, with_columns
-from feedfold.llm.tables import ascii_lower, boxed, salted_join, shuffle_partitions, unboxed
+from feedfold.functions.text import ascii_lower
+from feedfold.llm.tables import boxed, salted_join, shuffle_partitions, unboxed
 from feedfold.workspace import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
