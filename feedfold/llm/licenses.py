@@ -14,7 +14,6 @@ from importlib import resources
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import computed_once, with_columns
 from feedfold.functions.sql import Sql, literal
 from feedfold.llm.tables import boxed, unboxed
 
@@ -32,7 +31,6 @@ KINDS = {
 }
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_KELVIN_SIGN = "K"
 
 
 @dataclass(frozen=True)
@@ -75,31 +73,37 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
         raise ValueError("there must be at least one rule")
     keywords = literal(*sorted({keyword for rule in rules for keyword in rule.keywords}))
     # The Kelvin sign is the only character beyond ASCII that would turn into an ASCII letter alone.
-    lowered = F.lower(F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit(_KELVIN_SIGN), F.lit("�")))
-
-    rows = computed_once(boxed(documents, text=lowered), words=F.array_remove(F.split("text", _SEPARATORS), ""))
-    rows = computed_once(rows, keywords=f"array_intersect(words, array({keywords}))", n_words="bigint(size(words))")
-    # Every word is followed by its number, so that a match says by itself where it lies.
-    numbered = "array_join(transform(words, (word, place) -> concat(' ', word, '@', place)), '')"
-    rows = computed_once(rows, numbered=f"if(size(keywords) > 0, {numbered}, NULL)")
-    rows = computed_once(rows, found=f"if(numbered IS NULL, array(), sort_array(flatten({_matches(rules)})))")
-    rows = computed_once(
-        rows,
-        base="filter(found, it -> it.base)",
+    masked = literal("\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}")
+    steps = {
+        "words": f"array_remove(split(lower(replace(coalesce(text, ''), {masked})), r'{_SEPARATORS}'), '')",
+        "keywords": f"array_intersect(words, array({keywords}))",
+        # Every word is followed by its number, so that a match says by itself where it lies.
+        "numbered": "IF(size(keywords) > 0, array_join(transform(words, (it, at) -> ' ' || it || '@' || at), ''), NULL)",
+        "found": f"IF(numbered IS NULL, array(), sort_array(flatten({_matches(rules)})))",
+        "base": "filter(found, it -> it.base)",
         # A rule starts at most one match per word, so all that overlaps a match lies this near it in the list.
-        reach="size(array_distinct(found.rule)) * array_max(transform(found, it -> it.last - it.first + 1))",
-    )
-    rows = computed_once(rows, detections=_unsuppressed())
+        "reach": "size(array_distinct(found.rule)) * array_max(transform(found, it -> it.last - it.first + 1))",
+        "standing": _unsuppressed(),
+    }
     results = {
+        "n_words": "bigint(size(words))",
         "n_base": "bigint(size(base))",
         "first_word": "bigint(array_min(base.first))",
         "last_word": "bigint(array_max(base.first))",
         "base_labels": "sort_array(array_distinct(base.label))",
-        "detections": "transform(detections, it -> struct(it.label, it.first, it.last, it.confidence))",
-        "labels": "sort_array(array_union(base.label, detections.label))",
-        "score": "coalesce(array_max(detections.confidence), 0D)",
+        "detections": "transform(standing, it -> struct(it.label, it.first, it.last, it.confidence))",
+        "labels": "sort_array(array_union(base.label, standing.label))",
+        "score": "coalesce(array_max(standing.confidence), 0D)",
     }
-    return unboxed(with_columns(rows, **results), "n_words", *results)
+    scan = _step_by_step(steps, f"struct({', '.join(f'{value} AS {name}' for name, value in results.items())})")
+    return unboxed(boxed(documents, scan=F.expr(scan)).select("row", "scan.*"), *results)
+
+
+def _step_by_step(steps: dict[str, Sql], result: Sql) -> Sql:
+    """Bind each step's value to its name, so that it is computed once per text however often it is used."""
+    for name, value in reversed(steps.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
 
 
 def _matches(rules: Sequence[Rule]) -> Sql:
@@ -115,7 +119,7 @@ def _matches(rules: Sequence[Rule]) -> Sql:
 
 def _as_struct(index: int, rule: Rule) -> Sql:
     priority, confidence = KINDS[rule.kind]
-    pattern = f" (?:{rule.pattern.replace(' ', '@[0-9]+ ')})@[0-9]+"
+    pattern = f" (?:{rule.pattern.replace(' ', '(?:@[0-9]+ )')})@[0-9]+"
     return (
         f"struct({index} AS index, {priority} AS priority, {confidence}D AS confidence, {rule.kind == 'base'} AS base,"
         f" {literal(rule.label)} AS label, array({literal(*rule.keywords)}) AS keywords, {literal(pattern)} AS pattern)"
@@ -126,6 +130,7 @@ def _unsuppressed() -> Sql:
     overlaps = "rival.first <= it.last AND it.first <= rival.last"
     contains = "rival.first <= it.first AND it.last <= rival.last"
     goes_first = "rival.last - rival.first > it.last - it.first OR rival.rule < it.rule"
-    wins = f"rival.priority > it.priority AND {overlaps} OR rival.priority = it.priority AND {contains} AND ({goes_first})"
+    outranks = f"rival.priority > it.priority AND {overlaps}"
+    wins = f"{outranks} OR rival.priority = it.priority AND {contains} AND ({goes_first})"
     rivals = "slice(found, greatest(place + 1 - reach, 1), 2 * reach + 1)"
     return f"filter(found, (it, place) -> it.label != {literal(NO_LABEL)} AND NOT exists({rivals}, rival -> {wins}))"
