@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -19,7 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, joined_bytes, offsets_of, ranges
 
-_BLOCK_BYTES = 10 * MEGABYTE
+_BLOCK_BYTES = 7 * MEGABYTE
+_REMEMBERED_BYTES = 16 * MEGABYTE
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_STRING = 100
 
@@ -41,32 +42,31 @@ def token_pieces(documents: DataFrame, tokenizer: Path | str, max_tokens: int =
     """
     definition = Path(tokenizer).read_bytes()
     token_bytes, packed_definition = _bytes_per_token(json.loads(definition)), zlib.compress(definition, 1)
-    encode = _encode_whole if token_bytes is None else partial(_encode_by_word, token_bytes=token_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = None
+        encode = None
         for some in (batch[block] for batch in batches for block in blocks(batch["text"], _BLOCK_BYTES)):
-            model = model or _load(zlib.decompress(packed_definition))
-            ids, bounds = encode(model, some["text"])
+            encode = encode or _encoder(zlib.decompress(packed_definition), token_bytes)
+            ids, bounds = encode(some["text"])
             yield _pieces(some["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _load(definition: bytes) -> Tokenizer:
+def _encoder(definition: bytes, token_bytes: np.ndarray | None) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_buffer(definition)
     model.no_truncation()
     model.no_padding()
-    return model
+    return partial(_encode_whole, model) if token_bytes is None else _WordEncoder(model, token_bytes).encode
 
 
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
     """Give each id its length in bytes, if this is a plain byte-level tokenizer.
 
-    Such a tokenizer covers every byte once, and begins afresh wherever white space follows something else.
+    Such a tokenizer covers every byte once, and begins afresh at each of the :func:`_word_ends`.
     """
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     plain = (
@@ -97,37 +97,44 @@ def _encode_whole(model: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return np.concatenate(ids), offsets_of(counts)
 
 
-def _encode_by_word(model: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give the same result in a fraction of the time, by tokenising each distinct word only once."""
-    data, offsets = joined_bytes(texts)
-    cuts = _marked(len(data), _word_ends(data), offsets).nonzero()[0]
-    words = byte_strings(data, cuts).dictionary_encode()
+class _WordEncoder:
+    """Gives the same result in a fraction of the time, by remembering the ids of the words that a task has met."""
 
-    # Distinct words are tokenised end to end, wherever that leaves them apart, and then told apart by their bytes.
-    data, word_offsets = joined_bytes(words.dictionary)
-    breaks = ~_marked(len(data), _word_ends(data))[word_offsets]
-    breaks[::_WORDS_PER_STRING] = True
-    ids, _ = _encode_whole(model, byte_strings(data, word_offsets[breaks]))
-    by_word = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), word_offsets), ids)
+    def __init__(self, model: Tokenizer, token_bytes: np.ndarray) -> None:
+        self._model, self._token_bytes = model, token_bytes
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
-    spelled = by_word.take(words.indices)
-    return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = joined_bytes(texts)
+        is_cut = _word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        known = len(self._words) if self._words.nbytes <= _REMEMBERED_BYTES else 0
+        coded = pa.concat_arrays([self._words[:known], byte_strings(data, cuts)]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_each(self._words[known:])])
+        spelled = self._ids.take(coded.indices[known:])
+        return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
+        """Tokenise words end to end, wherever that leaves them apart, and then tell them apart by their bytes."""
+        data, offsets = joined_bytes(words)
+        breaks = ~_word_ends(data)[offsets]
+        breaks[::_WORDS_PER_STRING] = True
+        ids, _ = _encode_whole(self._model, byte_strings(data, offsets[breaks]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Find the spaces and line feeds after a character that is certainly no white space."""
-    ends = (data[1:] == 0x20) | (data[1:] == 0x0A)
-    ends &= data[:-1] > 0x20
+    """Mark places that no token spans: white space after something else, and a comma or full stop after a letter."""
+    marks, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    ends = marks[1:-1]
+    ends |= ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     # All white space beyond ASCII begins with one of these bytes.
     ends[1:] &= data[:-2] != 0xC2
     ends[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return np.flatnonzero(ends) + 1
-
-
-def _marked(last: int, *places: np.ndarray) -> np.ndarray:
-    marks = np.zeros(last + 1, bool)
-    for some in places:
-        marks[some] = True
+    ends |= ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     return marks
 
 
