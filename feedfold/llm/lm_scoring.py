@@ -20,10 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedfold.frames import aggregated, partition_count
+from feedfold.functions.sql import literal
 from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, coded_words, joined_bytes, lists, offsets_of
 from feedfold.llm.log_bilinear import LogBilinear
 from feedfold.llm.tables import stored_bulk
@@ -32,8 +34,8 @@ from feedfold.workspace import checkpointed, own_scratch_folder
 END = "\n"
 """The token that closes a text. Being white space, it is no word."""
 
-_BLOCK_BYTES = 14 * MEGABYTE
-_SYMBOL_BYTES_AT_ONCE = 4 * MEGABYTE
+_BLOCK_BYTES = 10 * MEGABYTE
+_SYMBOL_BYTES_AT_ONCE = 3 * MEGABYTE
 _ENDING_CHARACTERS = 2
 
 
@@ -63,12 +65,21 @@ class _Symbols:
     """The add-one counts of each symbol's tokens, summed."""
     train_tokens: int
 
-    def of(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        other = len(self.masses) - 1
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_CHARACTERS), pa.array(self.endings, words.type))
-        own = pc.index_in(words, pa.array(self.tokens, words.type))
-        symbols = pc.coalesce(own, pc.add(ending, len(self.tokens)), other).to_numpy()
-        return np.where(counts > 0, symbols, other).astype(np.uint16)
+    @property
+    def other(self) -> int:
+        return len(self.masses) - 1
+
+    def assign(self, words: DataFrame) -> DataFrame:
+        """Add the ``symbol`` of each ``word`` that was seen in training."""
+
+        def numbered(texts: list[str], name: str) -> DataFrame:
+            listed = F.expr(f"CAST(array({literal(*texts)}) AS array<string>)")
+            table = words.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed))
+            return F.broadcast(table.toDF(f"{name}_no", name))
+
+        looked_up = words.withColumn("ending", _ending()).join(numbered(self.tokens, "word"), "word", "left")
+        symbol = F.expr(f"coalesce(word_no, {len(self.tokens)} + ending_no, {self.other})")
+        return looked_up.join(numbered(self.endings, "ending"), "ending", "left").withColumn("symbol", symbol)
 
 
 def score_documents(documents: DataFrame, held_out: Column, settings: LmSettings = LmSettings()) -> DataFrame:
@@ -121,23 +132,17 @@ def _as_symbols(texts: DataFrame, settings: LmSettings) -> tuple[DataFrame, _Sym
         ).withColumn("block", F.monotonically_increasing_id()),
         "coded",
     )
-    entries = coded.select("block", F.posexplode("vocabulary").alias("code", "entry")).select("block", "code", "entry.*")
+    entries = coded.select("block", F.posexplode("vocabulary").alias("code", "it")).select("block", "code", "it.*")
     everywhere = Window.partitionBy("word")
-    counted = stored_bulk(
-        entries.select(
-            "block",
-            "code",
-            F.sum("count").over(everywhere).alias("count"),
-            F.when(F.col("block") == F.min("block").over(everywhere), F.col("word")).alias("word"),
-        ).where("count > 0"),
-        "counted",
-    )
-    symbols = _choose_symbols(counted.where("word IS NOT NULL").select("word", "count"), settings)
+    totals = {"count": F.sum("count").over(everywhere), "is_first": F.col("block") == F.min("block").over(everywhere)}
+    counted = stored_bulk(entries.withColumns(totals).where("count > 0"), "counted")
+    symbols = _choose_symbols(counted.where("is_first").select("word", "count"), settings)
+    known, other = symbols.assign(counted).select("block", "code", "count", "symbol"), symbols.other
 
-    def spell(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _spell_block(block, counts, symbols)
+    def spell(block: pa.Table, words: pa.Table) -> pa.Table:
+        return _spell_block(block, words, other)
 
-    together = coded.groupBy("block").cogroup(counted.drop("word").groupBy("block"))
+    together = coded.drop("vocabulary").groupBy("block").cogroup(known.groupBy("block"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, symbols binary"
     return checkpointed(together.applyInArrow(spell, schema)), symbols
 
@@ -154,33 +159,38 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "documents": lists(documents, [len(documents)]),
-                "codes": [codes.tobytes()],
+                "codes": [zstandard.compress(codes, 1)],
                 "vocabulary": lists(pa.StructArray.from_arrays([words, counts], ["word", "count"]), [len(words)]),
             }
         )
 
 
+def _ending() -> Column:
+    return F.right("word", F.lit(_ENDING_CHARACTERS))
+
+
 def _choose_symbols(vocabulary: DataFrame, settings: LmSettings) -> _Symbols:
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     weighed = vocabulary.selectExpr("word", "count + 1 AS mass")
     frequent = dict(weighed.orderBy(F.desc("mass"), "word").take(settings.frequent_tokens))
-    rare = weighed.where(~F.col("word").isin(*frequent)).withColumn("word", F.right("word", F.lit(_ENDING_CHARACTERS)))
+    rare = weighed.where(f"word NOT IN ({literal('', *frequent)})").withColumn("word", _ending())
     endings = dict(aggregated(rare, ["word"], mass="sum(mass)").orderBy(F.desc("mass"), "word").take(settings.endings))
     masses = [*frequent.values(), *endings.values()]
     other = train_tokens + distinct + 1 - sum(masses)
     return _Symbols(list(frequent), list(endings), np.array([*masses, other]), train_tokens)
 
 
-def _spell_block(block: pa.Table, known: pa.Table, symbols: _Symbols) -> pa.Table:
+def _spell_block(block: pa.Table, known: pa.Table, other: int) -> pa.Table:
     documents = pa.Table.from_struct_array(block["documents"][0].values)
-    words, codes = block["vocabulary"][0].values.field("word"), np.frombuffer(block["codes"][0].as_buffer(), np.int32)
-    counts = np.zeros(len(words), np.int64)
-    counts[known["code"].to_numpy()] = known["count"].to_numpy()
+    codes = np.frombuffer(zstandard.decompress(block["codes"][0].as_buffer()), np.int32)
+    counts, symbols = np.zeros(codes.max() + 1, np.int64), np.full(codes.max() + 1, other, np.uint16)
+    seen = known["code"].to_numpy()
+    counts[seen], symbols[seen] = known["count"].to_numpy(), known["symbol"].to_numpy()
     offsets = offsets_of(documents["n_tokens"].to_numpy())
     return (
         documents.append_column("n_known", [np.add.reduceat((counts > 0)[codes], offsets[:-1], dtype=np.int64)])
         .append_column("log_counts", [np.add.reduceat(np.log10(counts + 1)[codes], offsets[:-1])])
-        .append_column("symbols", byte_strings(symbols.of(words, counts)[codes], offsets).cast(pa.binary()))
+        .append_column("symbols", byte_strings(symbols[codes], offsets).cast(pa.binary()))
     )
 
 
