@@ -8,10 +8,3 @@ Unless its docstring says otherwise, every operator here
 
 Intermediate results go to ``spark.checkpoint.dir``, so losing an executor loses nothing.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,6 +21,22 @@ URL_RULES = [
     (BLOCK, "net", "/fr/"),
 ]
 
+# The result of url_verdicts in DuckDB's dialect, by trying every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}), places AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           row_number() OVER () AS place
+    FROM pages
+)
+SELECT page_id, places.host, places.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM places
+LEFT JOIN rules ON ends_with('.' || places.host, '.' || rules.host) AND starts_with(places.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1
+"""
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per document what goes when every 100-byte string is kept only where it first occurs."""
