@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from feedfold.llm.arrays import changes, offsets_of
+from feedfold.llm.arrays import changes, offsets_of, ranges
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
@@ -99,30 +99,29 @@ def _refine_interleave(
     interleave = np.concatenate([empty, longer[rows]])
     opens = np.concatenate([np.ones(len(empty), bool), changes(symbols[rows])])
     common = np.where(opens, 0, depth)
-    places = np.arange(len(symbols), dtype=np.int32)
-    block_of = np.empty_like(places)
-    rows, block = interleave.copy(), np.maximum.accumulate(places * opens)
+    rows, block = interleave.copy(), np.maximum.accumulate(np.arange(len(symbols), dtype=np.int32) * opens)
+    block_of = np.empty_like(block)
     block_of[rows] = block
 
     for known in range(1, depth):
-        extended = longer[rows]
-        dealt = np.argsort(symbols[rows], kind="stable")
-        dealt = dealt[(extended >= 0)[dealt]]
+        extended, dealt = longer.take(rows), np.argsort(symbols.take(rows), kind="stable")
+        dealt = dealt.compress((extended >= 0).take(dealt))
         if not len(dealt):
             break
-        rows, index = extended[dealt], places[: len(dealt)]
-        old_block = block_of[rows]
-        opens = changes(old_block)
-        splits = changes(block[dealt]) & ~opens
-        opener = np.maximum.accumulate(index * opens)
-        slots = old_block + index - opener
-        interleave[slots], common[slots[splits]] = rows, known
-
-        has_split = np.zeros(len(rows), bool)
-        has_split[opener[splits]] = True
-        active = np.flatnonzero(has_split[opener])
-        rows, block = rows[active], np.maximum.accumulate(slots * (opens | splits))[active]
-        block_of[rows] = block
+        rows = extended.take(dealt)
+        old_block = block_of.take(rows)
+
+        # A block is named by its first place. Rows stay together if they come from the same block.
+        starts = np.flatnonzero(changes(old_block) | changes(block.take(dealt)))
+        sizes, opens = np.diff(starts, append=len(rows)), changes(old_block.take(starts))
+        new_block = old_block.take(starts) + starts - np.maximum.accumulate(starts * opens)
+        common[new_block.compress(~opens)] = known
+
+        has_split = ~(opens & np.append(opens[1:], True))
+        rows = rows.compress(np.repeat(has_split, sizes))
+        new_block, sizes = new_block.compress(has_split), sizes.compress(has_split)
+        block = np.repeat(new_block.astype(np.int32), sizes)
+        interleave[ranges(new_block, sizes)], block_of[rows] = rows, block
     return interleave, common
 
 

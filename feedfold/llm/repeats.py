@@ -93,7 +93,7 @@ def _repeated_spans(texts: DataFrame, width: int, limit: int) -> DataFrame:
         indexed.append(fragments.where("NOT crowded"))
 
     merged = _merge_lanes(stack(part.select(*_SPAN, "anchor", "text") for part in indexed), width)
-    return stored_bulk(stack(part.select(_SPAN) for part in [merged, *known]), "spans")
+    return stack(part.select(_SPAN) for part in [stored_bulk(merged, "spans"), *known])
 
 
 def _anchors_over(fragments: DataFrame, count: int) -> DataFrame:
