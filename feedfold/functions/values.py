@@ -33,6 +33,16 @@ def is_number(text: Sql) -> Sql:
     return f"({text} RLIKE r'{_NUMBER_PATTERN}')"
 
 
+def is_boolean(text: Sql) -> Sql:
+    """Tell whether the text is one of the spellings of true and false."""
+    return f"({text} IN ({literal(*TRUE_TEXTS, *FALSE_TEXTS)}))"
+
+
+def standard_boolean(text: Sql) -> Sql:
+    """Rewrite any spelling of true or false in the one that masters hold. Other texts stay."""
+    return f"""IF({is_boolean(text)}, {boolean_text(f"{text} IN ({literal(*TRUE_TEXTS)})")}, {text})"""
+
+
 def number_identity(number: Sql) -> Sql:
     """Return a text that two numbers share exactly if their values are equal, such as 007, 7.0 and 0.7e1.
 
@@ -68,7 +78,7 @@ def value_class(value: Sql) -> Sql:
                     WHEN {value} RLIKE r'{_INTEGER_PATTERN}'
                         THEN IF(octet_length({value}) < 19 OR {fits}, {_INTEGER}, {_HUGE_INTEGER})
                     WHEN {is_number(value)} THEN {_FRACTION}
-                    WHEN {value} IN ({literal(*TRUE_TEXTS, *FALSE_TEXTS)}) THEN {_BOOLEAN}
+                    WHEN {is_boolean(value)} THEN {_BOOLEAN}
                     ELSE {_TEXT} END"""
 
 
@@ -91,17 +101,26 @@ def common_type(classes: Sql) -> Sql:
 def spelled_as(value: Sql, type_name: Sql) -> Sql:
     """Rewrite a value in the standard spelling of its column's type: ``007`` as ``7``, ``TRUE`` as ``True``.
 
-    A number that a double might not hold exactly keeps its spelling, so distinct keys stay distinct.
+    Nothing is lost: a fraction is respelled as text, without passing through a double.
     """
-    number = f"try_cast({value} AS DOUBLE)"
-    plain = rf"regexp_replace(string(try_cast({value} AS DECIMAL(38, 20))), r'(\.[0-9]+?)0*\z', '$1')"
-    is_exact = rf"{value} NOT RLIKE r'(?:[0-9]\.?){{16}}|[eE][+-]?[0-9]{{3}}' AND abs({number}) < 1e15"
-    return f"""CASE WHEN {type_name} = 'bigint' THEN string(try_cast({value} AS BIGINT))
-                    WHEN {type_name} = 'double' AND {is_exact} THEN IF(abs({number}) < 1e-4, string({number}), {plain})
-                    WHEN {type_name} = 'boolean' THEN {boolean_text(f"{value} IN ({literal(*TRUE_TEXTS)})")}
-                    ELSE {value} END"""
+    return f"""CASE {type_name} WHEN 'bigint' THEN string(try_cast({value} AS BIGINT))
+                                WHEN 'double' THEN {_standard_fraction(value)}
+                                WHEN 'boolean' THEN {standard_boolean(value)}
+                                ELSE {value} END"""
 
 
 def boolean_text(flag: Sql) -> Sql:
     """Spell a boolean the way masters hold it."""
     return f"elt(int({flag}) + 1, 'False', 'True')"
+
+
+def _standard_fraction(number: Sql) -> Sql:
+    """Drop plus signs and spare zeros, and put a digit on each side of the point. An exponent stays one."""
+    steps = [
+        (r"\A\+?(-?)([0-9]*)\.?([0-9]*)", r"$1\0$2.$3\0"),
+        (r"\A(-?)0*([0-9]+\.[0-9](?:[0-9]*[1-9])?)0*", "$1$2"),
+        (r"[eE]\+?(-?)0*([0-9])", "e$1$2"),
+    ]
+    for pattern, replacement in steps:
+        number = f"regexp_replace({number}, r'{pattern}', r'{replacement}')"
+    return number

@@ -37,7 +37,9 @@ class FeedSuggester:
     @classmethod
     def fit(cls, uploads: DataFrame) -> FeedSuggester | None:
         """Learn from rows with ``terms`` and the ``priority`` of their feed, or return None if there are none."""
-        priorities = sorted(row.priority for row in uploads.select("priority").distinct().take(MAX_FEEDS))
+        priorities = sorted(row.priority for row in uploads.select("priority").distinct().take(MAX_FEEDS + 1))
+        if len(priorities) > MAX_FEEDS:
+            raise ValueError(f"the model tells at most {MAX_FEEDS} feeds apart")
         if not priorities:
             return None
         label = F.array_position(_as_array(priorities), F.col("priority")) - 1

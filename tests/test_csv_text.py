@@ -115,9 +115,10 @@ def test_the_common_type_of_any_two_values(spark):
         ("bigint", {"007": "7", "+7": "7", "-0": "0", None: None}),
         (
             "double",
-            {"7": "7.0", "0": "0.0", "1.50": "1.5", "3.02e+02": "302.0", "12345678.9": "12345678.9", "1e999": "1e999"},
+            {"7": "7.0", "0": "0.0", "1.50": "1.5", "-0100.": "-100.0", "12345678.9": "12345678.9", "+.0": "0.0"},
         ),
-        ("double", {"9007199254740993": "9007199254740993", "0.1": "0.1", ".0001": "0.0001"}),
+        ("double", {"3.02e+02": "3.02e2", "1e999": "1.0e999", "10E-00": "10.0e-0", "0.50e10": "0.5e10"}),
+        ("double", {"09007199254740993": "9007199254740993.0", "0.1": "0.1", ".000001": "0.000001"}),
         ("boolean", {"TRUE": "True", "false": "False", None: None}),
         ("string", {"007": "007", "TRUE": "TRUE"}),
     ],
