@@ -1,20 +1,25 @@
 """Keep master tables current from incoming CSV files, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from feedfold.feeds import Feed, FeedRegistry, Layout
 from feedfold.operators.upsert import MissingKeyError, keep_last, union_by_name, upsert
-from feedfold.plans.file_merge import CsvMaster, MergeResult, merge_file
+from feedfold.plans.file_merge import MergeResult, merge_file
 from feedfold.plans.rebuild import MasterRebuild
 from feedfold.plans.service import Backlog, MergeService
 from feedfold.session import build_session
+from feedfold.sinks.ledger import Ledger
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.csv_files import MalformedCsvError, read_csv
 
 __all__ = [
     "Backlog",
-    "CsvMaster",
     "Feed",
     "FeedRegistry",
     "Layout",
+    "Ledger",
     "MalformedCsvError",
     "MasterRebuild",
     "MergeResult",
@@ -28,3 +33,6 @@ __all__ = [
     "union_by_name",
     "upsert",
 ]
+
+# Tasks carry the code that they need with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import socket
 import sys
-import time
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from feedfold import status
 from feedfold.feeds import FEED_SCHEMA, FeedRegistry
@@ -19,9 +18,10 @@ from feedfold.plans.rebuild import MasterRebuild
 from feedfold.plans.service import MergeService
 from feedfold.queries import Query, accounts, contacts, logs, notifications, objects, service
 from feedfold.session import build_session
+from feedfold.sinks.ledger import Ledger
 from feedfold.sources.tables import SCHEMAS
 from feedfold.streaming.job import read_inbox
-from feedfold.streaming.merging import MergeServiceStream
+from feedfold.streaming.worker import Worker
 
 SUBJECTS = (service, accounts, contacts, notifications, objects, logs)
 
@@ -51,11 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     registry.add_argument(
         "--feeds", help="the registry, as Parquet or as a .json array; without it all feeds are default"
     )
+    registry.add_argument("--output", required=True, help="where masters, results and progress are kept")
     publishing = argparse.ArgumentParser(add_help=False, parents=[registry])
     store = publishing.add_mutually_exclusive_group(required=True)
     store.add_argument("--store-folder", help="a folder with one subfolder of files per bucket")
     store.add_argument("--store-table", help="a Parquet table of stored objects")
-    publishing.add_argument("--output", required=True, help="where masters, results and progress are kept")
 
     parser = argparse.ArgumentParser(prog="feedfold", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,7 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument(
         "--every", type=float, metavar="SECONDS", help="keep running, and look for new notifications this often"
     )
-    serve.add_argument("--idle-minutes", type=float, help="with --every: stop after this long without a notification")
+    serve.add_argument(
+        "--idle-minutes",
+        type=float,
+        default=15,
+        help="with --every: write a stop event and exit after this long without a notification; 0 for never",
+    )
+    serve.add_argument("--instance-id", default=socket.gethostname(), help="the machine that the stop event names")
     serve.set_defaults(run=_serve)
 
     merge = commands.add_parser("merge-file", parents=[registry], help="merge one upload of any size into its master")
@@ -80,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = commands.add_parser("rebuild", parents=[publishing], help="make all masters anew from the uploads")
     rebuild.set_defaults(run=_rebuild)
 
+    locate = commands.add_parser("locate", help="print the folder that holds a master's current CSV parts")
+    locate.add_argument("--output", required=True, help="where the masters are kept")
+    locate.add_argument("bucket_name")
+    locate.add_argument("master_key")
+    locate.set_defaults(run=_locate)
+
     commands.add_parser("list", help="name the ready-made jobs")
 
     query = commands.add_parser("query", help="run a ready-made job over a folder of tables")
@@ -95,23 +107,18 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
     merging = MergeService(spark, registry, store, options.output, options.infer_types)
     if options.every:
         stream = read_inbox(spark, options.notifications, SCHEMAS["notifications"])
-        _await_idle(MergeServiceStream(merging).start(stream, timedelta(seconds=options.every)), options.idle_minutes)
+        worker = Worker(merging, options.instance_id, timedelta(minutes=options.idle_minutes) or None)
+        worker.serve(stream, timedelta(seconds=options.every))
     else:
         merging.process(spark.read.schema(SCHEMAS["notifications"]).parquet(options.notifications))
     merging.results().groupBy("status").count().orderBy("status").show(truncate=False)
     return 0
 
 
-def _await_idle(query: StreamingQuery, idle_minutes: float | None) -> None:
-    """Wait for the stream to end, and stop it between batches once it has been idle for the given time."""
-    last_busy, last_offset = time.monotonic(), None
-    while not query.awaitTermination(1):
-        progress = query.lastProgress
-        offset = progress.sources[0].endOffset if progress else None
-        if progress is None or offset != last_offset or query.status["isDataAvailable"]:
-            last_busy, last_offset = time.monotonic(), offset
-        elif idle_minutes is not None and time.monotonic() - last_busy >= idle_minutes * 60:
-            query.stop()
+def _locate(spark: SparkSession, options: argparse.Namespace) -> int:
+    folder = Ledger(spark, options.output).masters.locate(options.bucket_name, options.master_key)
+    print(folder or f"{options.master_key} has not been published", file=sys.stdout if folder else sys.stderr)
+    return 0 if folder else 1
 
 
 def _merge_file(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -119,7 +126,7 @@ def _merge_file(spark: SparkSession, options: argparse.Namespace) -> int:
     if feed is None:
         print(f"{status.SKIPPED}: {options.key} has no feed", file=sys.stderr)
         return 1
-    result = merge_file(spark, options.bucket, options.key, feed, infer_types=options.infer_types)
+    result = merge_file(spark, options.bucket, options.key, feed, options.output, options.infer_types)
     if result.status != status.SUCCESS:
         print(f"{result.status}: {result.reason}", file=sys.stderr)
         return 1

@@ -4,13 +4,28 @@ from __future__ import annotations
 
 import re
 import threading
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, TypeVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from feedfold.session import using_settings
 
+T = TypeVar("T")
+
 _LISTING = threading.Lock()
+_REQUESTS = ThreadPoolExecutor(8, thread_name_prefix="feedfold-files")
+
+
+class Stamp(NamedTuple):
+    """What tells one version of a file from the next."""
+
+    size: int
+    modified_millis: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,10 +57,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Return the size of a file, or of all files in a folder."""
+def files_under(spark: SparkSession, folder: str) -> list[str]:
+    """List the paths of all data files below a folder, through Spark's own listing."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return [unquote(uri) for uri in load(spark, reader, [folder]).inputFiles()]
+
+
+def stamp(spark: SparkSession, path: str) -> Stamp | None:
+    """Return the stamp of a file, or None if it is gone."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return None
+    entry = system.getFileStatus(location)
+    return Stamp(entry.getLen(), entry.getModificationTime())
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Return the beginning of a file."""
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    source = system.open(location)
+    try:
+        return bytes(source.readNBytes(count))
+    finally:
+        source.close()
+
+
+def for_each(request: Callable[[str], T], paths: Collection[str]) -> list[T]:
+    """Make one request per path, several at a time, since on remote storage each mostly waits."""
+    return list(_REQUESTS.map(request, paths))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -66,5 +105,16 @@ def load(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> Data
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path``, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def resolve_in_task(path: str, systems: dict[str, tuple[fs.FileSystem, str]]) -> tuple[fs.FileSystem, str]:
+    """Do the same for a qualified path with Arrow's file systems. ``systems`` keeps those that were opened."""
+    storage, location = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
+    if storage.startswith("file:"):
+        return fs.LocalFileSystem(), location
+    if storage not in systems:
+        systems[storage] = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", storage))
+    system, base = systems[storage]
+    return system, base.rstrip("/") + location

@@ -22,6 +22,11 @@ def with_columns(rows: DataFrame, /, **columns: Column | Sql) -> DataFrame:
     return rows.withColumns({name: _as_column(value) for name, value in columns.items()})
 
 
+def with_constants(rows: DataFrame, /, **values: object) -> DataFrame:
+    """Add or replace columns that have the same value in every row."""
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
 def computed_once(rows: DataFrame, /, **columns: Column | Sql) -> DataFrame:
     """Add costly columns in such a way that each is evaluated once per row.
 
@@ -70,6 +75,23 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def one_row(spark: SparkSession, schema: str, /, **values: object) -> DataFrame:
+    """Return a table of one row, with null in the columns that are not given."""
+    return shaped_as(with_constants(spark.range(1, numPartitions=1).drop("id"), **values), schema)
+
+
+def shaped_as(rows: DataFrame, schema: str) -> DataFrame:
+    """Select exactly the columns of ``schema``, in its types, with null in those that ``rows`` lack."""
+    present, types = rows.columns, {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    return rows.selectExpr(*[f"CAST({name if name in present else 'NULL'} AS {types[name]}) {name}" for name in types])
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Make all passes over a file scan use the same splits. Spark would size them anew when executors come or go."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def partition_count(scan: DataFrame) -> int:
     """Return the number of tasks that read a file scan or a checkpoint. No data is read for this."""
     return scan.rdd.getNumPartitions()

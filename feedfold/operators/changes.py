@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, stack, with_columns
+from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
 from feedfold.functions.sql import column
 from feedfold.operators.ordered import first_after, last_before, total_before, with_running
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, UPLOAD_ID, data_columns, keep_last, union_by_name, upsert
@@ -90,7 +90,7 @@ def master_as_of(
 def around_latest_upload(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key's row without (``old``) and in (``new``) the latest upload of its master."""
     latest = aggregated(uploads, keys[:-1], upload_id=F.max(UPLOAD_ID), _is_latest="true")
-    rows = union_by_name(master, uploads.join(latest, [*keys[:-1], UPLOAD_ID], "left"))
+    rows = union_by_name(master, uploads.join(broadcast_if_small(latest), [*keys[:-1], UPLOAD_ID], "left"))
     pairs = before_and_after(rows, keys, F.col("_is_latest").isNotNull())
     return pairs.withColumns({side: F.col(side).dropFields("_is_latest") for side in ("old", "new")})
 

@@ -15,7 +15,7 @@ from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
 from feedfold.frames import aggregated, computed_once, with_columns
 from feedfold.functions.clock import later_by, period_start, seconds_between, utc_date
 from feedfold.functions.text import form_decoded, hex_order
-from feedfold.operators.ordered import first_after, greatest_before, with_running
+from feedfold.operators.ordered import greatest_before, with_running
 from feedfold.sources.notifications import is_creation, named_objects, parse_notifications
 
 LATE_AFTER = timedelta(minutes=15)
@@ -136,14 +136,25 @@ def uploads_and_writes(events: DataFrame, registry: FeedRegistry) -> DataFrame:
 def write_confirmations(activity: DataFrame, within: timedelta) -> DataFrame:
     """Pair each upload among :func:`uploads_and_writes` with the first strictly later write of its master.
 
-    ``write_seq`` and ``wait_seconds`` are null if none follows ``within`` the given time. This is one ordered
-    pass per master; a range join would pair every upload with every write near it.
+    ``write_seq`` and ``wait_seconds`` are null if none follows ``within`` the given time. Such a write lies in the
+    upload's period of that length or in the next, so this is an aggregate per master and period, which works on a
+    stream too. Each upload finds its write by bisection; a range join would pair it with every write near it.
     """
-    write = F.expr("IF(is_upload, NULL, struct(received_at, seq))")
-    # At equal times the writes come first, so they do not confirm those uploads.
-    followed = with_running(activity, MASTER, ["received_at", "is_upload", "seq"], write=first_after(write))
+    period = period_start("received_at", within)
+    periods = F.when(F.col("is_upload"), F.array(period)).otherwise(F.array(period, later_by(period, -within)))
+    event = "struct(received_at, seq)"
+    grouped = aggregated(
+        activity.withColumn("period", F.explode(periods)),
+        [*MASTER, "period"],
+        uploads=f"collect_set(IF(is_upload, {event}, NULL))",
+        writes=f"sort_array(collect_set(IF(is_upload, NULL, {event})))",
+    )
+    jumps = "transform(sequence(int(log2(size(writes) + 1)), 0), power -> shiftleft(1, power))"
+    passed = "IF(get(writes, passed + jump - 1).received_at <= upload.received_at, passed + jump, passed)"
+    next_write = f"get(writes, aggregate({jumps}, 0, (passed, jump) -> {passed}))"
+    pairs = f"transform(uploads, upload -> struct(upload.seq, upload.received_at, {next_write} AS write))"
     is_in_time = F.col("write.received_at") <= later_by("received_at", within)
-    return followed.where("is_upload").select(
+    return grouped.selectExpr(*MASTER, f"inline({pairs})").select(
         "seq",
         *MASTER,
         "received_at",

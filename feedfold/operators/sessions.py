@@ -17,6 +17,7 @@ from feedfold.frames import aggregated, with_columns
 from feedfold.functions.clock import MICROS_PER_SECOND, later_by, micros, period_start
 
 IDLE_LIMIT = timedelta(minutes=15)
+STOP = "stop"
 
 _IN_ORDER = "PARTITION BY queue_name ORDER BY started_at"
 _JOINED = {
@@ -33,6 +34,14 @@ def delivery_spans(notifications: DataFrame) -> DataFrame:
     )
 
 
+def spans_by_period(spans: DataFrame, period: timedelta) -> DataFrame:
+    """Reduce spans to one per queue and ``period``. This works on a stream too."""
+    if period <= timedelta(0):
+        raise ValueError("the idle limit must be positive")
+    by_period = spans.withColumn("period", period_start("started_at", period))
+    return aggregated(by_period, ["queue_name", "period"], **_JOINED)
+
+
 def sessions(spans: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Join spans, which may be earlier sessions too, into the sessions of each queue.
 
@@ -48,7 +57,7 @@ def sessions(spans: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
 def stop_events(ended: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Give the event that stops the worker after each of the ``ended`` sessions."""
     stop_at = later_by("last_message_at", idle_limit).alias("stop_at")
-    return ended.select("queue_name", stop_at, "message_count", F.lit("stop").alias("action"))
+    return ended.select("queue_name", stop_at, "message_count", F.lit(STOP).alias("action"))
 
 
 def idle_limit_costs(spans: DataFrame, limits_in_minutes: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
@@ -67,9 +76,6 @@ def idle_limit_costs(spans: DataFrame, limits_in_minutes: Sequence[int] = (5, 15
 
 def _with_pauses(spans: DataFrame, period: timedelta) -> DataFrame:
     """Reduce spans to one per queue and period, each with the microseconds of silence before it."""
-    if period <= timedelta(0):
-        raise ValueError("the idle limit must be positive")
-    by_period = spans.withColumn("period", period_start("started_at", period))
-    reduced = aggregated(by_period, ["queue_name", "period"], **_JOINED)
+    reduced = spans_by_period(spans, period)
     heard_until = f"max(last_message_at) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return with_columns(reduced, pause=f"unix_micros(started_at) - unix_micros({heard_until})")

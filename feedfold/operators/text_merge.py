@@ -14,77 +14,35 @@ by key. A file that is announced many times is still read once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import MASTER, OBJECT
-from feedfold.frames import aggregated, broadcast_if_small, stack
+from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
 from feedfold.functions import values
 from feedfold.functions.csv_text import cell_at, index_of
-from feedfold.functions.sql import literal
+from feedfold.operators.master_state import ROW_ORDER, UNPUBLISHED, Masters, with_verdict
 from feedfold.operators.merge_counts import counts_in_turn
+from feedfold.operators.rival_keys import ReplayedMerges
 from feedfold.operators.upsert import keep_last
-from feedfold.sources.csv_pieces import numbered_rows
 from feedfold.sources.staging import FILE_FACTS
-from feedfold.status import ERROR, KEY_ERROR, SUCCESS
+from feedfold.status import SUCCESS
 from feedfold.workspace import checkpointed, stored
 
+REPLAYED_ROWS_PER_TASK = 500_000
+
 _ON_MASTER, _ON_OBJECT = list(MASTER), list(OBJECT)
 _IS_MERGEABLE = "NOT is_malformed AND key_index IS NOT NULL"
 
-# Why a merge fails, in the order in which this is checked.
-_FAILURES = (
-    ("is_malformed", ERROR, "the upload is malformed"),
-    ("master_is_malformed", ERROR, "the master is malformed"),
-    ("key_index IS NULL", KEY_ERROR, "the upload lacks the key column"),
-    ("NOT array_contains(opening_columns, primary_key)", KEY_ERROR, "the master lacks the key column"),
-    ("key_kind != master_kind", ERROR, "one key column is numeric and the other textual"),
-)
-
-
-@dataclass(frozen=True)
-class Masters:
-    """The state of any number of masters."""
-
-    headers: DataFrame
-    """One row per master: ``columns``, ``is_malformed``, ``size_bytes``, its ``primary_key`` and ``key_kind``."""
-    rows: DataFrame
-    """Their rows: ``cells`` in header order, ``source_turn`` (null if never uploaded) and ``source_row``."""
-
-    @classmethod
-    def staged(cls, files: DataFrame, turn_type: str) -> Masters:
-        """Return the stored masters among the staged files."""
-        masters = files.where("NOT is_upload")
-        facts = ["columns", "is_malformed", "size_bytes", "primary_key", "key_kind"]
-        rows = numbered_rows(masters.where("NOT is_malformed"), *MASTER).selectExpr(
-            *MASTER,
-            f"CAST(NULL AS {turn_type}) AS source_turn",
-            "row_no AS source_row",
-            f"transform(fields, text -> {values.value_or_null('text')}) AS cells",
-        )
-        return cls(masters.where("is_first_piece").select(*MASTER, *facts), rows)
-
-    def plus(self, others: Masters) -> Masters:
-        """Add masters that are not among these."""
-        return Masters(stack([self.headers, others.headers]), stack([self.rows, others.rows]))
-
-    def only(self, names: DataFrame) -> Masters:
-        """Keep the masters that ``names`` has a row for."""
-        return Masters(*(part.join(names, _ON_MASTER, "left_semi") for part in (self.headers, self.rows)))
-
-    def without(self, names: DataFrame) -> Masters:
-        """Drop the masters that ``names`` has a row for."""
-        return Masters(*(part.join(names, _ON_MASTER, "left_anti") for part in (self.headers, self.rows)))
-
 
 class MergeRun:
     """The outcome of merging staged uploads into their masters.
 
-    Two feeds with different key columns can share a master. The merges of such a master are done in
-    *stretches*, each under one key column. All other masters are done together in the first stretch.
+    Two feeds with different key columns can share a master. The merges of such a master are replayed by one task
+    (:mod:`feedfold.operators.rival_keys`). If it has too many rows for that, they are done in *stretches*, each
+    under one key column and spread over the cluster. All other masters are done together in a single stretch.
 
     :param requests: one row per merge, with ``bucket_name``, ``object_key`` and a ``turn`` of any sortable
         type that is unique per master. Requests for files that were not staged are passed over.
@@ -94,9 +52,16 @@ class MergeRun:
         uploads = files.where("is_upload")
         merges = requests.select("turn", *OBJECT).join(uploads.where("is_first_piece").select(*FILE_FACTS), _ON_OBJECT)
         assessed = _assess(masters, merges)
-        self._stretches = [_Stretch(masters, uploads, assessed.where("NOT has_rival_keys"))]
+        self._opening = masters
+        self._apart = [_Stretch(masters, uploads, assessed.where("NOT has_rival_keys"))]
+        self._stretches = []
 
         pending = assessed.where("has_rival_keys").select(*merges.columns)
+        if pending.isEmpty():
+            return
+        small = broadcast_if_small(_fitting_one_task(masters, pending))
+        self._apart.append(ReplayedMerges(masters.only(small), uploads, pending.join(small, _ON_MASTER, "left_semi")))
+        pending = pending.join(small, _ON_MASTER, "left_anti")
         while not pending.isEmpty():
             masters = masters.only(broadcast_if_small(pending.select(*MASTER).distinct()))
             masters = Masters(checkpointed(masters.headers), checkpointed(masters.rows))
@@ -107,41 +72,51 @@ class MergeRun:
 
     def outcomes(self) -> DataFrame:
         """Return the ``status`` of every merge and, for a failed one, the ``reason``."""
-        outcomes = stack(stretch.outcomes for stretch in self._stretches)
-        return outcomes.select("turn", *OBJECT, "master_key", "status", "reason")
+        columns = ["turn", *OBJECT, "master_key", "status", "reason"]
+        return stack(part.outcomes.select(*columns) for part in self._apart + self._stretches)
 
     def statistics(self) -> DataFrame:
         """Return the counts of every successful merge. A size is known only for a master that was on file."""
-        return stack(stretch.statistics() for stretch in self._stretches)
+        return stack(part.statistics() for part in self._apart + self._stretches)
 
     def merged(self) -> Masters:
         """Return the final state of the masters with a successful merge. Rows also have their ``key_text``."""
-        first, *later = [stretch.merged() for stretch in self._stretches]
-        if not later:
-            return first
+        settled = reduce(Masters.plus, (part.merged() for part in self._apart))
+        if not (later := [stretch.merged() for stretch in self._stretches]):
+            return settled
         headers = stack(state.headers.withColumn("stretch", F.lit(number)) for number, state in enumerate(later))
         rows = stack(state.rows.withColumn("stretch", F.lit(number)) for number, state in enumerate(later))
         final_headers = keep_last(headers, MASTER, ["stretch"])
         final_rows = rows.join(final_headers, [*MASTER, "stretch"], "left_semi")
-        return first.plus(Masters(final_headers.drop("stretch"), final_rows.drop("stretch")))
+        return settled.plus(Masters(final_headers.drop("stretch"), final_rows.drop("stretch")))
 
     def merged_with_types(self) -> Masters:
-        """Return :meth:`merged` with each value respelled in its column's type, given in ``column_types``.
+        """Return :meth:`merged`, completed by :func:`with_column_types`.
 
-        A column's type is the narrowest that holds every value that went into the merges, replaced ones too.
+        A column's type is the narrowest that holds every value that ever went into the master, replaced ones too.
+        What earlier commits saw is remembered in ``column_classes``, so it does not matter where batches begin.
         """
         masters = self.merged()
-        inputs = stack(stretch.inputs for stretch in self._stretches)
-        cells = inputs.selectExpr(*MASTER, "posexplode(cells) AS (slot, cell)")
-        columns = aggregated(cells, [*MASTER, "slot"], classes=f"bit_or({values.value_class('cell')})")
-        by_slot = f"sort_array(collect_list(struct(slot, {values.common_type('classes')} AS name))).name"
-        typed = masters.headers.join(aggregated(columns, MASTER, types=by_slot), _ON_MASTER, "left")
-        column_types = "transform(columns, (_, slot) -> get(types, slot)) AS column_types"
-        headers = stored(typed.selectExpr("* EXCEPT (types)", column_types), "typed-headers")
+        inputs = stack(part.inputs.select(*MASTER, "cells") for part in self._apart + self._stretches)
+        seen = inputs.selectExpr(*MASTER, "posexplode(cells) AS (slot, cell)")
+        remembered = self._opening.headers.selectExpr(*MASTER, "posexplode(column_classes) AS (slot, classes)")
+        cells = stack([with_columns(seen, classes=values.value_class("cell")), remembered])
+        columns = aggregated(cells, [*MASTER, "slot"], classes="bit_or(classes)")
+        by_slot = aggregated(columns, MASTER, classes="map_from_entries(collect_list(struct(slot, classes)))")
+        headers = with_columns(
+            masters.headers.join(by_slot, _ON_MASTER, "left"),
+            column_classes="transform(columns, (_, slot) -> coalesce(try_element_at(classes, slot), 0))",
+        )
+        return with_column_types(Masters(stored(headers.drop("classes"), "typed-headers"), masters.rows))
+
 
-        respelled = f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')}) AS cells"
-        rows = masters.rows.join(headers.select(*MASTER, "column_types"), _ON_MASTER)
-        return Masters(headers, rows.selectExpr("* EXCEPT (cells, column_types)", respelled))
+def with_column_types(masters: Masters) -> Masters:
+    """Name the ``column_types`` that the ``column_classes`` imply, and give each row its cells ``spelled`` in them."""
+    types = f"transform(column_classes, classes -> {values.common_type('classes')})"
+    headers = with_columns(masters.headers, column_types=types)
+    spelled = f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')})"
+    rows = masters.rows.join(broadcast_if_small(headers.select(*MASTER, "column_types")), _ON_MASTER)
+    return Masters(headers, with_columns(rows, spelled=spelled).drop("column_types"))
 
 
 class _Stretch:
@@ -169,6 +144,7 @@ class _Stretch:
         uploaded = rows.selectExpr("*", "row.rows AS fields").selectExpr(
             *MASTER,
             "row.keys AS key",
+            f"{UNPUBLISHED} AS source_commit",
             "last_turn AS source_turn",
             "first_row + place AS source_row",
             f"{cell_at('fields', 'key_index')} AS key_text",
@@ -177,7 +153,7 @@ class _Stretch:
         return stack([uploaded, self._held()])
 
     def merged(self) -> Masters:
-        rows = keep_last(self.inputs, [*MASTER, "key"], ["source_turn", "source_row"])
+        rows = keep_last(self.inputs, [*MASTER, "key"], ROW_ORDER)
         return Masters(self._headers, rows.drop("key"))
 
     def statistics(self) -> DataFrame:
@@ -236,8 +212,7 @@ class _Stretch:
         return self._masters.rows.join(self._targets(), _ON_MASTER).selectExpr(
             *MASTER,
             f"{values.key_identity('get(cells, key_slot)', 'key_kind')} AS key",
-            "source_turn",
-            "source_row",
+            *ROW_ORDER,
             "get(cells, key_slot) AS key_text",
             "zip_with(cells, target, (cell, _) -> cell) AS cells",
         )
@@ -255,22 +230,29 @@ def _assess(masters: Masters, merges: DataFrame) -> DataFrame:
         first_kind=f"min_by(key_kind, turn) FILTER (WHERE {_IS_MERGEABLE} AND key_kind IS NOT NULL)",
     )
     held = masters.headers.selectExpr(
-        *MASTER, "struct(columns, is_malformed, size_bytes, primary_key, key_kind) AS held"
+        *MASTER, "struct(columns, is_malformed, read_error, size_bytes, primary_key, key_kind) AS held"
     )
     claimed_keys = f"collect_set(IF(is_serious, primary_key, NULL)) OVER (PARTITION BY {', '.join(MASTER)})"
     openings = claims.join(held, _ON_MASTER, "left").selectExpr(
         *MASTER,
         "primary_key",
         "held.is_malformed AS master_is_malformed",
+        "held.read_error AS master_read_error",
+        "coalesce(array_contains(held.columns, primary_key), true) AS master_has_key",
         "coalesce(held.columns, array(primary_key)) AS opening_columns",
         "IF(held IS NULL, 0, held.size_bytes) AS opening_bytes",
         "coalesce(held.key_kind, first_kind) AS master_kind",
         f"size(array_compact(array_union({claimed_keys}, array(held.primary_key)))) > 1 AS has_rival_keys",
     )
-    statuses = " ".join(f"WHEN {test} THEN {literal(status)}" for test, status, _ in _FAILURES)
-    reasons = " ".join(f"WHEN {test} THEN {literal(reason)}" for test, _, reason in _FAILURES)
-    verdict = [f"CASE {statuses} ELSE {literal(SUCCESS)} END AS status", f"CASE {reasons} END AS reason"]
-    return stored(merges.join(openings, [*MASTER, "primary_key"]).selectExpr("*", *verdict), "assessed-merges")
+    return stored(with_verdict(merges.join(openings, [*MASTER, "primary_key"])), "assessed-merges")
+
+
+def _fitting_one_task(masters: Masters, merges: DataFrame) -> DataFrame:
+    """Name those masters of the merges whose rows, uploaded rows and merges together are few enough to replay."""
+    held = masters.only(broadcast_if_small(merges.select(*MASTER).distinct())).rows.selectExpr(*MASTER, "1L AS load")
+    files = aggregated(merges, [*MASTER, "object_key"], load="zeroifnull(max(row_count)) + count(*)")
+    loads = aggregated(stack([held, files]), MASTER, load="sum(load)")
+    return loads.where(F.col("load") <= REPLAYED_ROWS_PER_TASK).select(*MASTER)
 
 
 def _split_at_key_change(masters: Masters, pending: DataFrame) -> tuple[Masters, DataFrame, DataFrame]:

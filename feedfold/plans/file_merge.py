@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from itertools import zip_longest
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,21 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold import filesystem, status
-from feedfold.feeds import Feed, Layout
-from feedfold.frames import aggregated, stack, with_columns
+from feedfold.feeds import MASTER, Feed, Layout
+from feedfold.frames import aggregated, one_row, stack, with_columns, with_constants
 from feedfold.functions import values
 from feedfold.functions.sql import literal
+from feedfold.operators.master_state import ROW_ORDER, UNPUBLISHED, Masters
 from feedfold.operators.merge_counts import row_counts
+from feedfold.operators.text_merge import with_column_types
 from feedfold.operators.upsert import MissingKeyError
 from feedfold.session import concurrently
-from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
-from feedfold.sinks.csv_files import write_csv
-from feedfold.sinks.versioned import VersionedFolder
-from feedfold.sources.csv_files import CsvTable, MalformedCsvError, inferred_types, read_csv, read_csv_or_empty
-from feedfold.workspace import checkpointed
+from feedfold.sinks.ledger import SCHEMAS, Ledger
+from feedfold.sinks.versioned import Version
+from feedfold.sources.csv_files import CsvTable, MalformedCsvError, read_csv, read_csv_or_empty
+from feedfold.sources.files import FileChangedError
+from feedfold.workspace import checkpointed, own_scratch_folder
 
 logger = logging.getLogger(__name__)
 
+_TURN = 1
+_HEADER_SCHEMA = (
+    "bucket_name string, master_key string, columns array<string>, column_classes array<int>, primary_key string, "
+    "key_kind string, is_malformed boolean, last_turn bigint"
+)
+
 
 class KeyKindError(ValueError):
     """One key column is numeric and the other textual, so they cannot be matched."""
@@ -40,113 +50,151 @@ class MergeResult:
     statistics: dict[str, int | str] | None = None
 
 
-class CsvMaster:
-    """A master that starts as the CSV at ``path``, if there is one. Merges add versions in ``<path>.versions``."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self.folder = VersionedFolder(spark, f"{self.path}.versions")
-
-    def current_path(self) -> str:
-        """Return where the master's current CSV lies."""
-        latest = self.folder.latest()
-        return self.folder.path("master", latest) if latest else self.path
-
-    def audit(self) -> DataFrame:
-        """Return the statistics of every merge into this master, by ``version``."""
-        return self.folder.read("audit", f"{AUDIT_SCHEMA}, version string")
-
-
 def merge_file(
     spark: SparkSession,
     bucket: str,
     upload_key: str,
     feed: Feed,
-    master: CsvMaster | None = None,
+    output: str,
     infer_types: bool = False,
     layout: Layout = Layout(),
 ) -> MergeResult:
-    """Merge the upload ``<bucket>/<upload_key>`` into ``master``, by default the feed's master in that bucket.
+    """Merge the upload ``<bucket>/<upload_key>`` into the feed's master, and publish that under ``output``.
 
-    Of each key the row that stands last in the files is kept. A failure is reported rather than raised, and
-    leaves the master as it was.
+    The master is the one last published there, by this function or by the service, and before that the file in the
+    bucket. Of each key the row that stands last is kept. A failure is recorded and reported rather than raised,
+    and leaves the master as it was.
 
-    :param infer_types: respell values in their column's type (``007`` as ``7``) instead of keeping the text.
+    :param bucket: the bucket's folder, whose last part is its name.
+    :param infer_types: write values in their column's type (``007`` as ``7``) instead of as they were delivered.
     """
-    upload_path = f"{bucket.rstrip('/')}/{upload_key}"
-    master = master or CsvMaster(spark, f"{bucket.rstrip('/')}/{feed.master_key}")
-    if not filesystem.exists(spark, upload_path):
-        return MergeResult(status.FILE_NOT_FOUND, f"{upload_path} does not exist")
-    if not upload_key.startswith(layout.landing_folder) or ".." in upload_key.split("/"):
-        return MergeResult(status.OUTSIDE_LANDING, f"{upload_key} does not lie under {layout.landing_folder}")
+    bucket = filesystem.qualified(spark, bucket).rstrip("/")
+    merge = _FileMerge(Ledger(spark, output, layout), bucket, upload_key, feed, infer_types)
     try:
-        with master.folder.commit() as version:
-            upload, earlier = concurrently(
-                spark,
-                lambda: read_csv(spark, upload_path, feed.dialect),
-                lambda: read_csv_or_empty(spark, master.current_path(), feed.primary_key),
-            )
-            found = _merge(earlier, upload, feed.primary_key, master.folder.path("master", version), infer_types)
-            found["stg_file_name"] = upload_key.removeprefix(layout.landing_folder)
-            found["mstr_file_name"] = feed.master_key.removeprefix(layout.master_folder)
-            statistics = {name: found[name] for name in status.STATISTICS}
-            master.folder.write("audit", version, _audit_record(spark, statistics))
+        result = merge.refusal() or merge.run()
     except MissingKeyError as error:
-        return MergeResult(status.KEY_ERROR, str(error))
-    except (MalformedCsvError, KeyKindError) as error:
-        return MergeResult(status.ERROR, str(error))
+        result = MergeResult(status.KEY_ERROR, str(error))
+    except (MalformedCsvError, KeyKindError, FileChangedError) as error:
+        result = merge.refusal() or MergeResult(status.ERROR, str(error))
     except (PySparkException, Py4JJavaError) as error:
-        logger.exception("merging %s failed", upload_path)
-        return MergeResult(status.ERROR, str(error))
-    logger.info("merged %s: %s", upload_path, statistics)
-    return MergeResult(status.SUCCESS, statistics=statistics)
-
-
-def _merge(master: CsvTable, upload: CsvTable, key: str, target: str, infer_types: bool) -> dict[str, int | str]:
-    """Write the merged master to ``target``, and return the numbers among the statistics."""
-    rows = stack([_keyed_rows(upload, key, is_upload=True), _keyed_rows(master, key, is_upload=False)])
-    per_key = aggregated(
-        with_columns(rows, key=values.key_identity("key_text", literal(_common_key_kind(rows)))),
-        ["key"],
-        kept="max_by(struct(is_upload, line_no, fields), struct(is_upload, line_no))",
-        _upload_rows="count_if(is_upload)",
-        _master_rows="count_if(NOT is_upload)",
-    )
-    per_key = checkpointed(per_key.select("kept.*", "_upload_rows", "_master_rows"))
-
-    # Rows keep their own layout until here, so only those that stay are rearranged.
-    columns = list(dict.fromkeys([*master.columns, *upload.columns]))
-    cells = [f"IF(is_upload, {upload.values(name)}, {master.values(name)})" for name in columns]
-    if infer_types:
-        cells = [values.spelled_as(cell, literal(name)) for cell, name in zip(cells, inferred_types(rows, cells))]
-    write_csv(per_key, target, ["is_upload", "line_no"], dict(zip(columns, cells)))
-
-    return {
-        **row_counts(per_key).first().asDict(),
-        "stg_column_count": len(upload.columns),
-        "stg_file_size": upload.size_bytes,
-        "mstr_prev_column_count": len(master.columns),
-        "mstr_prev_file_size": master.size_bytes,
-        "mstr_new_column_count": len(columns),
-        "mstr_new_file_size": filesystem.size_bytes(rows.sparkSession, target),
-    }
-
-
-def _keyed_rows(table: CsvTable, key: str, is_upload: bool) -> DataFrame:
-    if key not in table.columns:
-        raise MissingKeyError("upload" if is_upload else "master", key, table.columns)
-    return with_columns(table.rows, is_upload=F.lit(is_upload), key_text=table.values(key))
-
-
-def _common_key_kind(rows: DataFrame) -> str:
-    kind = values.key_kind(f"bool_and({values.is_number('key_text')})")
-    kinds = {side.kind for side in aggregated(rows, ["is_upload"], kind=kind).take(2) if side.kind}
+        logger.exception("merging %s failed", merge.upload_path)
+        result = merge.refusal() or MergeResult(status.ERROR, str(error))
+    if result.status != status.SUCCESS:
+        merge.record_failure(result)
+    logger.info("merging %s: %s", merge.upload_path, result)
+    return result
+
+
+class _FileMerge:
+    def __init__(self, ledger: Ledger, bucket: str, upload_key: str, feed: Feed, infer_types: bool) -> None:
+        self.spark, self.ledger, self.feed, self.infer_types = ledger.spark, ledger, feed, infer_types
+        self.bucket, self.upload_key, self.upload_path = bucket, upload_key, f"{bucket}/{upload_key}"
+        self.master = dict(zip(MASTER, [bucket.rpartition("/")[2], feed.master_key]))
+        self.request = self.master | {"object_key": upload_key, "turn": _TURN}
+        self.started_at = datetime.now(UTC)
+
+    def refusal(self) -> MergeResult | None:
+        landing = self.ledger.layout.landing_folder
+        if not filesystem.exists(self.spark, self.upload_path):
+            return MergeResult(status.FILE_NOT_FOUND, f"{self.upload_path} does not exist")
+        if not self.upload_key.startswith(landing) or ".." in self.upload_key.split("/"):
+            return MergeResult(status.OUTSIDE_LANDING, f"{self.upload_key} does not lie under {landing}")
+        return None
+
+    def run(self) -> MergeResult:
+        with own_scratch_folder(self.spark), self.ledger.folder.commit() as version:
+            upload, (master, known_classes) = concurrently(self.spark, self._read_upload, self._read_master)
+            merged, statistics = self._merge(master, upload, known_classes)
+            _, statistics = concurrently(
+                self.spark, lambda: self.ledger.masters.publish(version, merged), lambda: checkpointed(statistics)
+            )
+            self._record(version, MergeResult(status.SUCCESS), statistics)
+            record = self.ledger.audit(version).select(*status.STATISTICS).first()
+        return MergeResult(status.SUCCESS, statistics=record.asDict())
+
+    def record_failure(self, result: MergeResult) -> None:
+        with self.ledger.folder.commit() as version:
+            self.ledger.masters.publish_nothing(version)
+            self._record(version, result)
+
+    def _record(self, version: Version, result: MergeResult, statistics: DataFrame | None = None) -> None:
+        outcome = one_row(self.spark, SCHEMAS["results"], **self.request, status=result.status, reason=result.reason)
+        self.ledger.record(version, self.started_at, outcome, statistics)
+
+    def _read_upload(self) -> CsvTable:
+        return _with_origin(read_csv(self.spark, self.upload_path, self.feed.dialect), UNPUBLISHED, _TURN)
+
+    def _read_master(self) -> tuple[CsvTable, list[int]]:
+        """Return the current master, and the classes of value that its columns are known to have had."""
+        entry = self.ledger.masters.entry(*self.master.values())
+        if entry is None:
+            stored = read_csv_or_empty(self.spark, f"{self.bucket}/{self.feed.master_key}", self.feed.primary_key)
+            return _with_origin(stored, 0, None), []
+        rows = self.ledger.masters.open(one_row(self.spark, _HEADER_SCHEMA, **self.master)).rows
+        published = CsvTable(entry.columns, rows.selectExpr(*ROW_ORDER, "cells AS fields"), entry.size_bytes)
+        return published, entry.column_classes or []
+
+    def _merge(self, master: CsvTable, upload: CsvTable, known_classes: list[int]) -> tuple[Masters, DataFrame]:
+        """Return the merged master, and one row of statistics."""
+        key, order = self.feed.primary_key, ", ".join(ROW_ORDER)
+        rows, kind = _comparable_rows(master, upload, key, self.infer_types)
+        per_key = aggregated(
+            with_columns(rows, key=values.key_identity("key_text", literal(kind or values.TEXTUAL))),
+            ["key"],
+            kept=f"max_by(struct(is_upload, {order}, key_text, fields), struct({order}))",
+            _upload_rows="count_if(is_upload)",
+            _master_rows="count_if(NOT is_upload)",
+        )
+        per_key = checkpointed(per_key.select("kept.*", "_upload_rows", "_master_rows"))
+
+        # Rows keep their own layout until here, so only those that stay are rearranged.
+        columns = list(dict.fromkeys([*master.columns, *upload.columns]))
+        cells = [f"IF(is_upload, {upload.values(name)}, {master.values(name)})" for name in columns]
+        cells[columns.index(key)] = "key_text"
+        kept = with_columns(with_constants(per_key, **self.master), cells=f"array({', '.join(cells)})")
+        facts = {"columns": columns, "primary_key": key, "key_kind": kind, "is_malformed": False, "last_turn": _TURN}
+        if self.infer_types:
+            found = rows.selectExpr(*[f"zeroifnull(bit_or({values.value_class(cell)}))" for cell in cells]).first()
+            facts["column_classes"] = [new | old for new, old in zip_longest(found, known_classes, fillvalue=0)]
+        header = one_row(self.spark, _HEADER_SCHEMA, **self.master, **facts)
+        merged = Masters(header, kept.select(*MASTER, *ROW_ORDER, "key_text", "cells"))
+
+        statistics = with_constants(
+            row_counts(per_key),
+            **self.request,
+            stg_column_count=len(upload.columns),
+            stg_file_size=upload.size_bytes,
+            mstr_prev_column_count=len(master.columns),
+            mstr_prev_file_size=master.size_bytes,
+            mstr_new_column_count=len(columns),
+        )
+        return with_column_types(merged) if self.infer_types else merged, statistics
+
+
+def _with_origin(table: CsvTable, commit: int, turn: int | None) -> CsvTable:
+    origin = dict(zip(ROW_ORDER, [F.lit(commit), F.lit(turn).cast("bigint"), F.col("line_no")]))
+    return replace(table, rows=table.rows.withColumns(origin).drop("line_no"))
+
+
+def _comparable_rows(master: CsvTable, upload: CsvTable, key: str, typed_keys: bool) -> tuple[DataFrame, str | None]:
+    """Stack both tables with their ``key_text``, and return the kind of key that they have in common."""
+    sides = []
+    for role, table in {"upload": upload, "master": master}.items():
+        if key not in table.columns:
+            raise MissingKeyError(role, key, table.columns)
+        sides.append(with_columns(table.rows, is_upload=F.lit(table is upload), key_text=table.values(key)))
+    rows = stack(sides)
+    facts = aggregated(
+        rows,
+        ["is_upload"],
+        kind=values.key_kind(f"bool_and({values.is_number('key_text')})"),
+        is_boolean=f"bool_and({values.is_boolean('key_text')})",
+    ).collect()
+    kinds = {side.kind for side in facts if side.kind}
     if len(kinds) > 1:
         raise KeyKindError("one key column is numeric and the other textual")
-    return kinds.pop() if kinds else values.TEXTUAL
-
-
-def _audit_record(spark: SparkSession, statistics: dict[str, int | str]) -> DataFrame:
-    names = {name: F.lit(statistics[name]) for name in status.STATISTIC_NAMES}
-    counts = {name: F.lit(statistics[name]).cast("bigint") for name in status.STATISTIC_COUNTS}
-    return with_report(spark.range(1, numPartitions=1).withColumns(names | counts).drop("id"))
+    for side in facts:
+        if typed_keys and side.is_boolean:
+            delivered = f"is_upload = {side.is_upload} AND source_commit IN (0, {UNPUBLISHED})"
+            rows = with_columns(rows, key_text=f"IF({delivered}, {values.standard_boolean('key_text')}, key_text)")
+    return rows, next(iter(kinds), None)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
-from feedfold.operators.text_merge import Masters, MergeRun
+from feedfold.operators.master_state import Masters
+from feedfold.operators.text_merge import MergeRun
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.object_stores import ObjectStore, open_store
@@ -33,7 +34,7 @@ class MasterRebuild:
         uploads = self.store.listing().where(self.registry.layout.is_upload())
         with own_scratch_folder(self.folder.spark), self.folder.commit() as version:
             requests = stored(uploads.selectExpr(*OBJECT, "struct(modified_at, object_key) AS turn"), "landed")
-            files = stage_files(self.store.fetch(requests), self.registry)
+            files = stage_files(self.store.fetch_folder(self.registry.layout.landing_folder), self.registry)
             merges = MergeRun(Masters.staged(files.limit(0), _TURN_TYPE), files, requests)
             self.masters.publish(version, merges.merged())
             self.folder.write("left_out", version, merges.outcomes().where(F.col("status") != SUCCESS).drop("turn"))

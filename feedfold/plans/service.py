@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold import status
-from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
-from feedfold.frames import broadcast_if_small, stack
-from feedfold.operators.text_merge import Masters, MergeRun
+from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.frames import broadcast_if_small, shaped_as, stack, with_columns
+from feedfold.operators.master_state import Masters
+from feedfold.operators.ordered import number_rows
+from feedfold.operators.text_merge import MergeRun
 from feedfold.session import concurrently
-from feedfold.sinks.audit import AUDIT_SCHEMA, with_report
+from feedfold.sinks.audit import with_report
+from feedfold.sinks.ledger import Ledger
 from feedfold.sinks.masters import MergedMasters
-from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.notifications import VALID, parse_notifications
 from feedfold.sources.object_stores import ObjectStore, open_store
 from feedfold.sources.staging import stage_files
 from feedfold.workspace import own_scratch_folder, stored
 
-RESULT_SCHEMA = "seq bigint, bucket_name string, object_key string, status string, reason string"
-REJECTED_SCHEMA = "seq bigint, verdict string, body string"
+_REQUEST_SCHEMA = (
+    "seq bigint, turn bigint, queue_name string, verdict string, body string, bucket_name string, object_key string, "
+    "master_key string"
+)
 
 
 class Backlog:
     """What merging a set of notifications, in ``seq`` order, comes to. Nothing is published by this class.
 
     :param published: masters that earlier merges wrote. They take the place of those in the store.
+    :param typed_keys: in a file whose key column holds only booleans, compare these by value.
     """
 
+    _seq_of_turn = "turn"
+
     def __init__(
         self,
         notifications: DataFrame,
         registry: FeedRegistry,
         store: ObjectStore | DataFrame | str,
         published: MergedMasters | None = None,
+        typed_keys: bool = False,
     ) -> None:
         folder = registry.layout.master_folder
         if strays := [feed.feed_name for feed in registry.feeds if not feed.master_key.startswith(folder)]:
@@ -43,9 +53,8 @@ class Backlog:
         self._registry = registry
         self._store = open_store(notifications.sparkSession, store)
         self._published = published
-        rejected_body = F.when(F.col("verdict") != VALID, F.col("body")).alias("body")
-        routed = registry.route(parse_notifications(notifications))
-        self._announced = stored(routed.select("seq", "verdict", rejected_body, *OBJECT, "master_key"), "announced")
+        self._typed_keys = typed_keys
+        self._announced = stored(shaped_as(registry.route(self._requests(notifications)), _REQUEST_SCHEMA), "announced")
 
     @cached_property
     def merges(self) -> MergeRun:
@@ -55,42 +64,66 @@ class Backlog:
         current = self._published.open(requests.select(*MASTER).distinct()) if self._published else None
         if current:
             wanted = wanted.join(current.headers.select(*MASTER).toDF(*OBJECT), list(OBJECT), "left_anti")
-        files = stage_files(self._store.fetch(wanted), self._registry)
+        files = stage_files(self._store.fetch(wanted), self._registry, self._typed_keys)
         masters = Masters.staged(files, "bigint")
-        return MergeRun(masters.plus(current) if current else masters, files, requests.withColumnRenamed("seq", "turn"))
+        return MergeRun(masters.plus(current) if current else masters, files, requests)
 
     def rejected(self) -> DataFrame:
         """Return the invalid notifications, each with its verdict and its body unchanged."""
         return self._announced.where(F.col("verdict") != VALID).select("seq", "verdict", "body")
 
-    def results(self) -> DataFrame:
-        """Return one ``status`` for every notification and, where that leaves it open, the ``reason``."""
+    def results(self, *further: str) -> DataFrame:
+        """Return one ``status`` for every notification and, where that leaves it open, the ``reason``.
+
+        :param further: any of ``turn``, ``queue_name`` and ``master_key`` to return as well.
+        """
         outside = self._announced.where(F.col("master_key").isNotNull() & ~self._registry.layout.is_upload())
         misplaced = broadcast_if_small(self._store.existing(outside.select(*OBJECT).distinct()))
-        refused = outside.join(misplaced, list(OBJECT)).select("seq", F.lit(status.OUTSIDE_LANDING).alias("status"))
-        attempted = self.merges.outcomes().selectExpr("turn AS seq", "status", "reason")
-        return self._announced.join(stack([attempted, refused]), "seq", "left").selectExpr(
+        refused = outside.join(misplaced, list(OBJECT)).select("turn", F.lit(status.OUTSIDE_LANDING).alias("status"))
+        attempted = self.merges.outcomes().select("turn", "status", "reason")
+        return self._announced.join(stack([attempted, refused]), "turn", "left").selectExpr(
             "seq",
             *OBJECT,
             f"""CASE WHEN verdict != '{VALID}' THEN '{status.INVALID_MESSAGE}'
                      WHEN master_key IS NULL THEN '{status.SKIPPED}'
                      ELSE coalesce(status, '{status.FILE_NOT_FOUND}') END AS status""",
             f"IF(verdict = '{VALID}', reason, verdict) AS reason",
+            *further,
         )
 
+    def statistics(self) -> DataFrame:
+        """Return the counts of every successful merge, with its ``seq`` and ``turn``."""
+        return with_columns(self.merges.statistics(), seq=self._seq_of_turn)
+
     def audit(self) -> DataFrame:
         """Return the statistics record of every successful merge. The merged masters have no size as yet."""
-        return _audit_records(self.merges.statistics(), None, self._registry.layout)
+        names = self._registry.layout.display_names()
+        records = with_columns(self.statistics(), **names, mstr_new_file_size="bigint(NULL)")
+        return with_report(records.select("seq", "bucket_name", *status.STATISTICS))
+
+    @staticmethod
+    def _requests(notifications: DataFrame) -> DataFrame:
+        return with_columns(parse_notifications(notifications), turn="seq", body=f"IF(verdict = '{VALID}', NULL, body)")
+
+
+class _DirectRequests(Backlog):
+    """A backlog of objects that are named outright, each with its ``turn``."""
+
+    _seq_of_turn = "bigint(NULL)"
 
+    @staticmethod
+    def _requests(notifications: DataFrame) -> DataFrame:
+        return notifications.select(*OBJECT, "turn", F.lit(VALID).alias("verdict"))
 
-class MergeService:
+
+class MergeService(Ledger):
     """Keeps the CSV masters under ``output`` current.
 
     The store is only read. A master starts from its stored object, if there is one, and lives under ``output``
-    from its first merge on.
+    from its first merge on. :func:`feedfold.merge_file` with the same output works on the same masters.
 
     :param store: a table of stored objects, or the path of a folder with one subfolder of files per bucket.
-    :param infer_types: respell values in their column's type (``007`` as ``7``) instead of keeping the text.
+    :param infer_types: write values in their column's type (``007`` as ``7``) instead of as they were delivered.
     """
 
     def __init__(
@@ -101,11 +134,10 @@ class MergeService:
         output: str,
         infer_types: bool = False,
     ) -> None:
+        super().__init__(spark, output, registry.layout)
         self.registry = registry
         self.store = open_store(spark, store)
         self.infer_types = infer_types
-        self.folder = VersionedFolder(spark, output)
-        self.masters = MergedMasters(self.folder)
 
     def process(self, notifications: DataFrame) -> None:
         """Merge what ``notifications`` announce, and publish masters, results and audit records in one commit.
@@ -115,44 +147,28 @@ class MergeService:
         first, last = notifications.agg(F.min("seq"), F.max("seq")).first()
         if first is None:
             return
-        if overlapping := [version for version in self.folder.versions() if version.progress >= first]:
-            done = self.folder.read("results", RESULT_SCHEMA, overlapping)
+        if self.folder.has_reached(first):
+            done = self.results().where(F.col("seq").between(first, last))
             notifications = notifications.join(done, "seq", "left_anti")
             if notifications.isEmpty():
                 return
-
-        with own_scratch_folder(notifications.sparkSession), self.folder.commit(progress=last) as version:
-            backlog = Backlog(notifications, self.registry, self.store, self.masters if version.number > 1 else None)
+        self._merge(Backlog, notifications, progress=last)
+
+    def merge_now(self, uploads: DataFrame, order: Sequence[str] = ("modified_at", "object_key")) -> None:
+        """Merge uploads that no notification announced, such as rows of the store's listing, in one commit."""
+        columns = list(dict.fromkeys([*order, *OBJECT]))
+        self._merge(_DirectRequests, number_rows(uploads.select(*columns), [], columns, "turn"), progress=0)
+
+    def _merge(self, kind: type[Backlog], requests: DataFrame, progress: int) -> None:
+        started_at = datetime.now(UTC)
+        with own_scratch_folder(self.spark), self.folder.commit(progress) as version:
+            published = self.masters if version.number > 1 else None
+            backlog = kind(requests, self.registry, self.store, published, self.infer_types)
             merged = backlog.merges.merged_with_types() if self.infer_types else backlog.merges.merged()
-            statistics, *_ = concurrently(
-                notifications.sparkSession,
-                backlog.merges.statistics,
+            _, results, statistics = concurrently(
+                requests.sparkSession,
                 lambda: self.masters.publish(version, merged),
-                lambda: self.folder.write("results", version, backlog.results()),
-                lambda: self.folder.write("rejected", version, backlog.rejected()),
+                lambda: backlog.results("turn", "queue_name", "master_key"),
+                backlog.statistics,
             )
-            records = _audit_records(statistics, self.masters.catalog(version), self.registry.layout)
-            self.folder.write("audit", version, records)
-
-    def results(self) -> DataFrame:
-        """Return how every notification so far has ended."""
-        return self.folder.read("results", RESULT_SCHEMA)
-
-    def audit(self) -> DataFrame:
-        """Return the statistics of every successful merge so far."""
-        return self.folder.read("audit", f"seq bigint, bucket_name string, {AUDIT_SCHEMA}")
-
-    def rejected(self) -> DataFrame:
-        """Return the invalid notifications that were set aside."""
-        return self.folder.read("rejected", REJECTED_SCHEMA)
-
-
-def _audit_records(statistics: DataFrame, catalog: DataFrame | None, layout: Layout) -> DataFrame:
-    """Complete the statistics. A master is written once per backlog, so only its last state has a size."""
-    records = statistics.withColumns(layout.display_names())
-    if catalog is None:
-        records = records.selectExpr("*", "bigint(NULL) AS mstr_new_file_size")
-    else:
-        sizes = catalog.selectExpr(*MASTER, "last_turn AS turn", "size_bytes AS mstr_new_file_size")
-        records = records.join(sizes, [*MASTER, "turn"], "left")
-    return with_report(records.selectExpr("turn AS seq", "bucket_name", *status.STATISTICS))
+            self.record(version, started_at, results, statistics, backlog.rejected())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import broadcast_if_small
+from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.sql import column
 from feedfold.operators.changes import around_latest_upload
 from feedfold.operators.merge_counts import counts_per_upload
@@ -21,6 +21,13 @@ from feedfold.sinks.masters import CsvMasters, TableMasters
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.workspace import checkpointed
 
+# How a published state came about: the state that it was built on, null for the initial one, and the uploads since.
+_LINEAGE = "built_on string, first_upload bigint, last_upload bigint, upload_count bigint"
+
+
+class IncompleteHistoryError(ValueError):
+    """The given uploads are not those that a published master was last built from."""
+
 
 @dataclass(frozen=True)
 class TypedMasters:
@@ -31,7 +38,7 @@ class TypedMasters:
 
     @property
     def _store(self) -> TableMasters:
-        return TableMasters(self.folder, self.keys[:-1])
+        return TableMasters(self.folder, self.keys[:-1], [_LINEAGE])
 
     def current(self, initial: DataFrame) -> DataFrame:
         """Return the published masters, and from ``initial`` those that have never been published."""
@@ -49,7 +56,8 @@ class TypedMasters:
         require_keys(uploads, self.keys, "upload")
         absent = uploads.select(*map(column, self.keys), LINE_NO).limit(0)
         with self.folder.commit() as version:
-            self._store.publish(version, upsert(self._touched(absent, uploads), uploads, self.keys), uploads)
+            merged = upsert(self._touched(absent, uploads), uploads, self.keys)
+            self._store.publish(version, merged, self._lineage(uploads))
 
     def merge(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         """Merge uploads in order of arrival, and return the written table of what each of them did.
@@ -61,23 +69,34 @@ class TypedMasters:
             results, _ = concurrently(
                 self.folder.spark,
                 lambda: counts_per_upload(touched, uploads, self.keys),
-                lambda: self._store.publish(version, upsert(touched, uploads, self.keys), uploads),
+                lambda: self._store.publish(version, upsert(touched, uploads, self.keys), self._lineage(uploads)),
             )
             self.folder.write("results", version, results)
         return self.folder.read("results", results.schema, [version])
 
     def roll_back(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
-        """Publish the masters as merged without the latest upload of each, and return what that undoes.
+        """Undo the latest of the ``uploads`` of each master that they concern, and return what that undoes.
+
+        Such a master is merged anew from the published state before its last merge, or from ``initial`` if there is
+        none. So ``uploads`` must hold all uploads of that merge and no later one, or :class:`IncompleteHistoryError`
+        is raised; earlier ones are ignored. Other masters keep their version.
 
         For every key of an undone upload the ``action`` is to ``restore`` its earlier row or, if there is none,
         to ``delete`` it.
         """
-        pairs = checkpointed(around_latest_upload(initial, uploads, self.keys))
-        key_columns = [column(key) for key in self.keys]
-        layout = union_by_name(initial, uploads)
-        remaining = pairs.where("old IS NOT NULL").select(*key_columns, "old.*").select(*map(column, layout.columns))
+        store, key_columns = self._store, [column(key) for key in self.keys]
         with self.folder.commit() as version:
-            self._store.publish(version, remaining, pairs)
+            plans = broadcast_if_small(self._rollback_plans(uploads))
+            earlier = plans.where("built_on IS NOT NULL").selectExpr(*store.names, "built_on AS held_in")
+            base = initial.join(plans.where("built_on IS NULL"), store.names, "left_semi")
+            if version.number > 1:
+                base = union_by_name(base, store.read(earlier))
+            since = uploads.join(plans.selectExpr(*store.names, "first_upload AS _first"), store.names)
+            recent = since.where(f"{UPLOAD_ID} >= _first").select(*map(column, uploads.columns))
+
+            pairs, layout = checkpointed(around_latest_upload(base, recent, self.keys)), union_by_name(base, recent)
+            remaining = pairs.where("old IS NOT NULL").select(*key_columns, "old.*")
+            store.publish(version, remaining.select(*map(column, layout.columns)), self._rolled_back(plans, earlier))
         return pairs.where("new IS NOT NULL").select(
             *key_columns[:-1],
             F.col("new")[UPLOAD_ID].alias("undone_upload_id"),
@@ -86,6 +105,39 @@ class TypedMasters:
             *[F.col("old")[name].alias(name) for name in data_columns(layout, *self.keys)],
         )
 
+    def _lineage(self, uploads: DataFrame) -> DataFrame:
+        """Give the catalog entries of merging ``uploads`` into the current masters."""
+        names = self._store.names
+        current = self._store.catalog().selectExpr(*names, "held_in AS built_on")
+        return _spans(uploads.select(*names, UPLOAD_ID).distinct(), names).join(current, names, "left")
+
+    def _rollback_plans(self, uploads: DataFrame) -> DataFrame:
+        """Give each master of the uploads the lineage of its last merge, and the last of its uploads that stays."""
+        names = self._store.names
+        published = self._store.catalog().selectExpr(
+            *names, "built_on", "struct(first_upload, last_upload, upload_count) AS published"
+        )
+        given = uploads.select(*names, UPLOAD_ID).distinct().join(published, names, "left")
+        # Earlier uploads are blanked rather than dropped, so that a master with nothing else is still refused.
+        blanked = F.expr(f"IF({UPLOAD_ID} < published.first_upload, NULL, {UPLOAD_ID})")
+        recent = checkpointed(given.withColumn(UPLOAD_ID, blanked))
+        plans = checkpointed(_spans(recent, [*names, "built_on", "published"]))
+        if gap := plans.where("published != struct(first_upload, last_upload, upload_count)").first():
+            master = [gap[name] for name in names]
+            raise IncompleteHistoryError(f"{master} was last built from {gap.published.asDict()}")
+        staying = recent.select(*names, UPLOAD_ID).join(plans, names).where(f"{UPLOAD_ID} < last_upload")
+        return plans.join(aggregated(staying, names, last_staying=f"max({UPLOAD_ID})"), names, "left")
+
+    def _rolled_back(self, plans: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Give the catalog entries after a rollback. Where a whole merge is undone, the one before is last again."""
+        store, is_emptied = self._store, "upload_count = 1 AND built_on IS NOT NULL"
+        shortened = plans.where(f"NOT ({is_emptied})").selectExpr(
+            *store.names, "built_on", "first_upload", "last_staying AS last_upload", "upload_count - 1 AS upload_count"
+        )
+        reverted = earlier.join(plans.where(is_emptied), store.names, "left_semi")
+        entries = store.written_by(*store.holding_versions(reverted))
+        return stack([shortened, entries.join(reverted, [*store.names, "held_in"], "left_semi")])
+
     def _touched(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         names = self._store.names
         return self.current(initial).join(broadcast_if_small(uploads.select(*names).distinct()), names, "left_semi")
@@ -97,3 +149,8 @@ def export_csv(masters: DataFrame, names: Sequence[str], output: str) -> CsvMast
     with published.folder.commit() as version:
         published.publish_table(version, masters)
     return published
+
+
+def _spans(upload_ids: DataFrame, by: Sequence[str]) -> DataFrame:
+    first, last, count = (f"{function}({UPLOAD_ID})" for function in ("min", "max", "count"))
+    return aggregated(upload_ids, by, first_upload=first, last_upload=last, upload_count=count)

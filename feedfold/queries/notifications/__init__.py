@@ -94,8 +94,7 @@ def notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each message of the stream on once, however late it is delivered again."""
     history = _notifications(spark, data_dir)
-    state_partitions = max(partition_count(history), spark.sparkContext.defaultParallelism)
-    job = FirstDeliveryStream(_folder(spark, "first-deliveries"), state_partitions)
+    job = FirstDeliveryStream(_folder(spark, "first-deliveries"), _state_partitions(history))
     replay(job, history, "seq")
     return job.messages().select("queue_name", "message_id", "seq", "received_at", "body")
 
@@ -104,23 +103,29 @@ def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stream's announced uploads and bytes per feed and hour of event time."""
     job = FeedTrafficStream(_folder(spark, "feed-traffic"), read_registry(spark, data_dir))
     replay(job, _notifications(spark, data_dir), "seq")
-    return job.traffic()
+    return job.current()
 
 
 def stream_idle_stop(spark: SparkSession, data_dir: str, idle_limit: timedelta = sessions.IDLE_LIMIT) -> DataFrame:
     """Emit a stop event whenever a queue of the stream has been silent for the idle limit, by default 15 minutes."""
-    job = IdleStopStream(_folder(spark, "idle-stops"), idle_limit)
-    replay(job, _notifications(spark, data_dir).drop("body"), "received_at")
+    history = _notifications(spark, data_dir).drop("body")
+    job = IdleStopStream(_folder(spark, "idle-stops"), idle_limit, state_partitions=_state_partitions(history))
+    replay(job, history, "seq")
     job.close()
-    return job.settled()
+    return job.stops()
 
 
 def stream_write_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each upload of the stream with a write of its master within ten minutes; none is an alert."""
-    job = WriteConfirmationStream(_folder(spark, "write-confirmations"), read_registry(spark, data_dir))
-    replay(job, _notifications(spark, data_dir), "received_at")
-    job.close()
-    return job.settled().drop("received_at")
+    history, registry = _notifications(spark, data_dir), read_registry(spark, data_dir)
+    folder = _folder(spark, "write-confirmations")
+    job = WriteConfirmationStream(folder, registry, state_partitions=_state_partitions(history))
+    replay(job, history, "seq")
+    return job.current().drop("received_at")
+
+
+def _state_partitions(history: DataFrame) -> int:
+    return max(partition_count(history), 4)
 
 
 def _notifications(spark: SparkSession, data_dir: str) -> DataFrame:

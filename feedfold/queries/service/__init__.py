@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedfold.feeds import MASTER, FeedRegistry
-from feedfold.frames import spread
+from feedfold import status
+from feedfold.feeds import MASTER, OBJECT, FeedRegistry
+from feedfold.frames import spread, stack
 from feedfold.plans.rebuild import MasterRebuild
 from feedfold.plans.service import Backlog, MergeService
 from feedfold.sinks.versioned import append_new
+from feedfold.sources.notifications import object_events
 from feedfold.sources.tables import read_registry, read_table
 from feedfold.streaming.merging import MergeServiceStream
-from feedfold.streaming.replay import replay
+from feedfold.streaming.replay import deliveries, replay
+from feedfold.streaming.worker import Worker
 from feedfold.workspace import new_folder
 
+CATCH_UP_AT = datetime(2026, 3, 15, tzinfo=UTC)
+
 
 def merge_service_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the whole backlog, and return the records of the CSV masters that were published."""
@@ -48,12 +55,52 @@ def merge_service_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_service_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fifteen statistics of every successful merge to an audit table."""
-    return _audit_table(spark, data_dir).drop("report")
+    records = _backlog(spark, data_dir).audit()
+    return append_new(spark, new_folder(spark, "merge-audit"), records, ["seq"]).drop("report")
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the statistics of every successful merge as they are logged, in ``name: value`` lines."""
-    return _audit_table(spark, data_dir).select("seq", "bucket_name", "report")
+    """Work off the backlog, and give the statistics of every merge as they are logged, in ``name: value`` lines.
+
+    A master is written once per backlog, so its size stands in the record of its last merge.
+    """
+    service = _new_service(spark, data_dir)
+    service.process(_notifications(spark, data_dir))
+    return service.audit().select("seq", "bucket_name", "report")
+
+
+def master_catch_up(spark: SparkSession, data_dir: str, moment: datetime = CATCH_UP_AT) -> DataFrame:
+    """Merge the uploads that the queue never announces on direct request, between two backlogs of the service.
+
+    Returns the records that a consumer then reads from the published masters.
+    """
+    service, notifications = _new_service(spark, data_dir), _notifications(spark, data_dir)
+    is_early, uploads = F.col("received_at") < F.lit(moment), service.store.listing().where(service.layout.is_upload())
+    service.process(notifications.where(is_early))
+    service.merge_now(uploads.join(object_events(notifications).select(*OBJECT).distinct(), list(OBJECT), "left_anti"))
+    service.process(notifications.where(~is_early))
+    return service.masters.cells()
+
+
+def service_run_log(
+    spark: SparkSession, data_dir: str, instance_id: str = "replay", idle_limit: timedelta = timedelta(seconds=1)
+) -> DataFrame:
+    """Serve the queue as a stream until it falls idle, and return the timed merges and the stop events."""
+    service = _new_service(spark, data_dir)
+    streams = deliveries(_notifications(spark, data_dir), "seq", f"{service.folder.root}/inbox", batches=2)
+    MergeServiceStream(service).start(first := next(streams)).awaitTermination()
+    worker = Worker(service, instance_id, idle_limit)
+    worker.serve(next(streams, first), every=timedelta(milliseconds=200))
+
+    merges = service.results().where(F.col("status") != status.INVALID_MESSAGE)
+    outcome = f"IF(status = '{status.SKIPPED}', '', status) AS status"
+    stops = worker.outgoing().where("queue_name IS NOT NULL")
+    return stack(
+        [
+            merges.selectExpr("queue_name", "seq", "'merge' AS action", *OBJECT, outcome, "started_at", "finished_at"),
+            stops.selectExpr("queue_name", "action", "sent_at AS started_at", "sent_at AS finished_at"),
+        ]
+    )
 
 
 def master_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +126,3 @@ def _new_service(spark: SparkSession, data_dir: str, infer_types: bool = False)
 
 def _backlog(spark: SparkSession, data_dir: str) -> Backlog:
     return Backlog(_notifications(spark, data_dir), *_registry_and_store(spark, data_dir))
-
-
-def _audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return append_new(spark, new_folder(spark, "merge-audit"), _backlog(spark, data_dir).audit(), ["seq"])

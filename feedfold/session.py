@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -46,9 +47,25 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [step.result() for step in running]
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Return ``rows`` in a copy of their session that has other ``settings``, which no other work sees."""
+    spark, view = rows.sparkSession, f"feedfold_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a ``with`` block, then put the earlier values back."""
+    """Apply SQL settings for the duration of a ``with`` block, then put the earlier values back.
+
+    Other threads of the session see them meanwhile, so this is only for settings that cannot change a result.
+    """
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -6,17 +6,20 @@ with the header, so that any CSV reader can take one part or the whole folder.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
-from feedfold.frames import aggregated
-from feedfold.functions.csv_text import format_record
+from feedfold.compression import compressing
+from feedfold.filesystem import files_under, for_each, qualified, resolve, resolve_in_task
 from feedfold.functions.sql import Sql, identifier
 from feedfold.functions.values import boolean_text
-from feedfold.session import using_settings
+from feedfold.session import in_own_session, using_settings
 
 FOLDER = "master_folder"
 
@@ -30,8 +33,10 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[s
     If the rows have the column :data:`FOLDER`, each value of that gets a subfolder.
     """
     folders = [FOLDER] if FOLDER in rows.columns else []
+    if len({name.lower() for name in cells}) < len(cells):
+        rows = in_own_session(rows, {"spark.sql.caseSensitive": "true"})
     data = [F.expr(f"coalesce({text}, '')").alias(name) for name, text in cells.items()]
-    with using_settings(rows.sparkSession, {**USE_ALL_CORES, "spark.sql.caseSensitive": "true"}):
+    with using_settings(rows.sparkSession, USE_ALL_CORES):
         ordered = rows.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
         writer = ordered.select(*folders, *data).write.partitionBy(*folders)
         # The writer quotes a first field that starts with the comment character; a comma needs that anyway.
@@ -46,30 +51,56 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[s
         )
 
 
-def write_ragged_csv(lines: DataFrame, path: str) -> None:
-    """Write many masters with different columns in one job, each to the subfolder named in :data:`FOLDER`.
+def write_parts(records: DataFrame, path: str) -> None:
+    """Write the finished records of many masters in one job, as ``<FOLDER>/part-<part>.csv``.
 
-    :param lines: a checkpoint with ``cells`` and ``is_header`` in which the lines of each master stand together
-        and in order, the header first.
+    Spark's CSV writer needs the same columns in all rows, so this goes through its text writer. The files are
+    then given their names, as its commit protocol has just done once before.
+
+    :param records: rows of :data:`FOLDER`, ``part``, ``place`` and ``text``. Each part lies in one partition.
     """
-    placed = lines.selectExpr(FOLDER, "is_header", "cells", "monotonically_increasing_id() AS place")
-    # The lower 33 bits of the id count the rows of a partition.
-    opens_later_part = f"place % {2**33} = 0 AND NOT is_header"
-    parts = aggregated(
-        placed.where(f"is_header OR {opens_later_part}"),
-        [FOLDER],
-        names="max(cells) FILTER (WHERE is_header)",
-        part_count="count(*)",
-    )
-    # At most one master per partition goes on from the partition before.
-    continued = F.broadcast(parts.where("part_count > 1").selectExpr(FOLDER, f"{format_record('names')} AS header"))
-
-    text = f"concat_ws(chr(10), IF({opens_later_part}, header, NULL), {format_record('cells')}) AS text"
-    records = placed.join(continued, FOLDER, "left").selectExpr(FOLDER, "place", text)
-    records.sortWithinPartitions(FOLDER, "place").drop("place").write.partitionBy(FOLDER).text(path, lineSep="\n")
+    spark = records.sparkSession
+    apart = records.selectExpr(f"concat_ws('+', {FOLDER}, nullif(part, 0)) AS {FOLDER}", "place", "text")
+    writer = apart.sortWithinPartitions(FOLDER, "place").drop("place").write.partitionBy(FOLDER)
+    writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    system, as_path = resolve(spark, path)[0], getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def give_name(file: str) -> None:
+        root, folder, _ = file.rsplit("/", 2)
+        label, is_later, part = folder.partition("+")
+        if not system.rename(as_path(file), as_path(f"{root}/{label}/{_part_name(int(part or 0))}")):
+            raise OSError(f"{file} could not be renamed")
+        if is_later:
+            # The folder was made by the write above, for this part alone, and is empty now.
+            system.delete(as_path(f"{root}/{folder}"), False)
+
+    for_each(give_name, files_under(spark, path))
+
+
+def write_compressed_parts(records: DataFrame, path: str) -> None:
+    """Like :func:`write_parts`, in the format that each record's ``ending`` names."""
+    ordered = records.sortWithinPartitions(FOLDER, "place").select(FOLDER, "part", "ending", "text")
+    ordered.mapInArrow(partial(_compress_parts, root=qualified(records.sparkSession, path)), "none boolean").collect()
 
 
 def cell_text(field: StructField) -> Sql:
     """Spell the values of a typed column the way masters hold them."""
     value = identifier(field.name)
     return boolean_text(value) if isinstance(field.dataType, BooleanType) else f"string({value})"
+
+
+def _part_name(part: int) -> str:
+    return f"part-{part:019d}.csv"
+
+
+def _compress_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's parts. Their names depend on their rows alone, so a repeated task replaces its own files."""
+    system, base = resolve_in_task(root, {})
+    records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+    for (label, part, ending), lines in groupby(records, key=lambda record: record[:3]):
+        folder = f"{base}/{FOLDER}={label}"
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/{_part_name(part)}{ending}", compression=None) as file:
+            with compressing(file, ending) as content:
+                content.writelines(f"{text}\n".encode() for *_, text in lines)
+    yield from ()

@@ -3,7 +3,7 @@
 ::
 
     <root>/masters/version=<name>/master_folder=<label>/part-...
-    <root>/catalog/version=<name>/...    for every master, the version that holds its current state
+    <root>/catalog/version=<name>/...    an entry for each master that the commit wrote; the newest counts
 
 The masters are part of a :class:`VersionedFolder`, so they are replaced together with the results and
 audit records that describe the change, and the earlier state stays readable.
@@ -14,22 +14,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedfold.compression import compression_ending
 from feedfold.feeds import MASTER
-from feedfold.frames import aggregated, stack, with_columns
+from feedfold.frames import aggregated, broadcast_if_small, no_rows, shaped_as, stack, with_columns
 from feedfold.functions.csv_text import Dialect, format_record
 from feedfold.functions.sql import column, literal
 from feedfold.functions.values import value_or_null
-from feedfold.operators.text_merge import Masters
-from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, union_by_name
+from feedfold.operators.master_state import ROW_ORDER, Masters
+from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, keep_last, union_by_name
 from feedfold.session import concurrently, using_settings
-from feedfold.sinks.csv_files import FOLDER, USE_ALL_CORES, cell_text, write_csv, write_ragged_csv
+from feedfold.sinks.csv_files import FOLDER, USE_ALL_CORES, cell_text, write_compressed_parts, write_csv, write_parts
 from feedfold.sinks.versioned import Version, VersionedFolder
-from feedfold.sources.csv_files import read_texts
+from feedfold.sources.csv_files import record_texts
 from feedfold.sources.csv_pieces import numbered_rows, to_pieces
-from feedfold.workspace import checkpointed
+from feedfold.sources.files import ReadSizes, read_files
 
 MAX_NAMED_FILES = 10_000
 
@@ -41,13 +42,37 @@ class MasterCatalog:
         self.spark = folder.spark
         self.folder = folder
         self.names = list(names)
-        self._schema = ", ".join([*(f"{name} string" for name in (*names, FOLDER, "held_in")), *facts])
+        texts = [f"{name} string" for name in (*names, FOLDER, "held_in")]
+        self._schema = ", ".join([*texts, "commit_no int", *facts])
 
-    def catalog(self, version: Version | None = None) -> DataFrame:
-        """Return one row per master, with the version that it is ``held_in`` and the ``path`` of its folder."""
-        entries = self.folder.read("catalog", self._schema, [version] if version else self.folder.versions()[-1:])
+    def catalog(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Return one row per master, or per ``wanted`` master, with the version it is ``held_in`` and its ``path``."""
+        parts = self.folder.parts()
+        entries = self.folder.read("catalog", self._schema, parts)
+        if wanted is not None:
+            entries = entries.join(wanted, self.names, "left_semi")
         masters = literal(f"{self.folder.root}/masters")
-        return entries.selectExpr("*", f"{masters} || '/version=' || held_in || '/{FOLDER}=' || {FOLDER} AS path")
+        path = f"{masters} || '/version=' || held_in || '/{FOLDER}=' || {FOLDER} AS path"
+        return (self._newest(entries) if len(parts) > 1 else entries).selectExpr("*", path)
+
+    def entry(self, *name: str) -> Row | None:
+        """Return the catalog's row for one master, if that has been published."""
+        tests = [f"{part} = {literal(value)}" for part, value in zip(self.names, name, strict=True)]
+        return self.catalog().where(" AND ".join(tests)).first()
+
+    def locate(self, *name: str) -> str | None:
+        """Return the folder that holds a master's current parts, from its name alone."""
+        entry = self.entry(*name)
+        return entry.path if entry else None
+
+    def written_by(self, *versions: Version) -> DataFrame:
+        """Return the entries that these commits made, whether or not they are current or even finished."""
+        entries = self.folder.read("catalog", f"{self._schema}, version string", versions)
+        return entries.where("held_in = version").drop("version")
+
+    def holding_versions(self, entries: DataFrame) -> list[Version]:
+        """List the commits that hold any of the entries' masters, each of which is a path to read."""
+        return sorted(Version.named(name) for (name,) in entries.select("held_in").distinct().collect())
 
     def _label(self) -> Column:
         """Name a master's folder. Object keys can be too long or too odd for that, so a digest tells them apart."""
@@ -55,16 +80,12 @@ class MasterCatalog:
         digest = F.sha2(F.concat_ws("/", *map(F.length, self.names), *self.names), 256)
         return F.concat_ws("~", readable, F.substring(digest, 1, 24))
 
-    def _register(self, version: Version, written: DataFrame) -> None:
-        unchanged = self.catalog().drop("path").join(written, self.names, "left_anti")
-        entries = written.withColumns({FOLDER: self._label(), "held_in": F.lit(version.name)})
-        self.folder.write("catalog", version, stack([unchanged, entries]))
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return keep_last(entries, self.names, ["commit_no"])
 
-    def _holding_versions(self, entries: DataFrame) -> list[Version]:
-        versions = self.folder.versions()
-        if len(versions) <= 1:
-            return versions
-        return [Version.named(row.held_in) for row in entries.select("held_in").distinct().take(len(versions))]
+    def _register(self, version: Version, written: DataFrame) -> None:
+        place = {FOLDER: self._label(), "held_in": F.lit(version.name), "commit_no": F.lit(version.number)}
+        self.folder.append("catalog", version, shaped_as(written.withColumns(place), self._schema), self._newest)
 
 
 class TableMasters(MasterCatalog):
@@ -74,7 +95,7 @@ class TableMasters(MasterCatalog):
     """
 
     def publish(self, version: Version, rows: DataFrame, replaced: DataFrame) -> None:
-        """Replace the masters named in ``replaced`` by their merged ``rows``, of which there may be none."""
+        """Replace the masters that ``replaced`` has an entry for by their merged ``rows``, which may be none."""
         ranges = rows.repartitionByRange(*self.names, *ARRIVAL).withColumn(FOLDER, self._label())
         laid_out = ranges.select(*map(column, data_columns(rows, *self.names)), *self.names, *ARRIVAL, FOLDER)
         writer = laid_out.sortWithinPartitions(FOLDER, *ARRIVAL).write.partitionBy(FOLDER)
@@ -82,24 +103,30 @@ class TableMasters(MasterCatalog):
             concurrently(
                 rows.sparkSession,
                 lambda: writer.parquet(self.folder.path("masters", version)),
-                lambda: self._register(version, replaced.select(*self.names).distinct()),
+                lambda: self._register(version, replaced),
                 # An empty table keeps the schema, which masters without rows have no file for.
                 lambda: self.folder.write("columns", version, laid_out.limit(0)),
             )
 
-    def read(self) -> DataFrame:
-        """Return the current rows of all masters. Those written with fewer or narrower columns are widened."""
-        latest, catalog = self.folder.latest(), self.catalog()
-        if latest is None:
+    def read(self, entries: DataFrame | None = None) -> DataFrame:
+        """Return the rows of the masters' states that ``entries`` name, by default the current ones of all.
+
+        Those written with fewer or narrower columns are widened.
+        """
+        if (latest := self.folder.latest()) is None:
             raise FileNotFoundError(f"no master has been published under {self.folder.root}")
+        if entries is None and latest.number == 1:
+            return self._rows_of(latest)
+        entries = broadcast_if_small((self.catalog() if entries is None else entries).select(*self.names, "held_in"))
 
         def held_in(version: Version) -> DataFrame:
-            rows = self.folder.read("masters", self.folder.schema_of("columns", version), [version])
-            if version != latest:
-                rows = rows.join(catalog.where(F.col("held_in") == version.name), self.names, "left_semi")
-            return rows.select(*self.names, *map(column, data_columns(rows, *self.names, FOLDER)), *ARRIVAL)
+            return self._rows_of(version).join(entries.where(F.col("held_in") == version.name), self.names, "left_semi")
 
-        return reduce(union_by_name, map(held_in, sorted({latest, *self._holding_versions(catalog)})))
+        return reduce(union_by_name, map(held_in, sorted({latest, *self.holding_versions(entries)})))
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        rows = self.folder.read("masters", self.folder.schema_of("columns", version), [version])
+        return rows.select(*self.names, *map(column, data_columns(rows, *self.names, FOLDER)), *ARRIVAL)
 
 
 class CsvMasters(MasterCatalog):
@@ -122,10 +149,10 @@ class CsvMasters(MasterCatalog):
 
     def _read_back(self, split_fields: bool) -> DataFrame:
         catalog = self.catalog()
-        paths = [self.folder.path("masters", version) for version in self._holding_versions(catalog)]
+        paths = [self.folder.path("masters", version) for version in self.holding_versions(catalog)]
         folder_of_file = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$')"
         current = catalog.selectExpr(*self.names, "substring_index(path, '/', -2) AS table")
-        texts = read_texts(self.spark, paths, Dialect())
+        texts = record_texts(read_files(self.spark, paths, ReadSizes()), Dialect())
         pieces = to_pieces(texts, Dialect(), folder_of_file, split_fields).join(current, "table")
         with_header = with_columns(
             pieces,
@@ -138,58 +165,82 @@ class CsvMasters(MasterCatalog):
 class MergedMasters(CsvMasters):
     """CSV masters that each have their own columns, and that later merges continue from.
 
-    Beside the CSV, the rows are kept as Parquet together with the turn and the row that each came from.
+    The rows are kept as Parquet, as they were delivered and with the commit, turn and row that each came from.
+    The CSV is made from that. A master whose key ends in ``.gz``, ``.bz2``, ``.xz`` or ``.zip`` is compressed so.
     """
 
     def __init__(self, folder: VersionedFolder, turn_type: str = "bigint") -> None:
         facts = (
-            "columns array<string>", "column_types array<string>", "primary_key string", "key_kind string",
-            "is_malformed boolean", f"last_turn {turn_type}", "size_bytes bigint", "row_files array<string>",
+            "columns array<string>, column_types array<string>, column_classes array<int>, primary_key string, "
+            f"key_kind string, is_malformed boolean, last_turn {turn_type}, size_bytes bigint, row_files array<string>"
         )
-        super().__init__(folder, MASTER, facts)
+        super().__init__(folder, MASTER, [facts])
         self._row_schema = (
-            f"bucket_name string, master_key string, key_text string, source_turn {turn_type}, source_row bigint, "
-            "cells array<string>, is_header boolean, version string"
+            f"bucket_name string, master_key string, key_text string, source_commit int, source_turn {turn_type}, "
+            "source_row bigint, cells array<string>"
         )
 
     def publish(self, version: Version, masters: Masters) -> None:
-        """Replace the given masters. ``size_bytes`` in the catalog is the size of each as one file."""
-        header_lines = masters.headers.selectExpr(*MASTER, "columns AS cells")
-        lines = with_columns(stack([masters.rows, header_lines]), is_header="source_row IS NULL")
-        order = [*MASTER, "source_turn", "source_row"]
-        with using_settings(lines.sparkSession, USE_ALL_CORES):
-            lines = checkpointed(lines.repartitionByRange(*order).sortWithinPartitions(*order))
+        """Replace the given masters. ``size_bytes`` in the catalog is the size of each as one plain file."""
+        lines = self._write_rows(version, masters)
+        sizes = aggregated(lines, MASTER, size_bytes="sum(line_bytes)", row_files="collect_set(file_name)")
         concurrently(
-            lines.sparkSession,
-            lambda: write_ragged_csv(lines.withColumn(FOLDER, self._label()), self.folder.path("masters", version)),
-            lambda: self._keep_rows(version, lines, masters.headers),
+            self.spark,
+            lambda: self._write_csv(version, lines, masters.headers),
+            lambda: self._register(version, masters.headers.drop("size_bytes").join(sizes, list(MASTER))),
         )
 
+    def publish_nothing(self, version: Version) -> None:
+        """Note that a commit leaves all masters as they are."""
+        self._register(version, no_rows(self.spark, self._schema))
+
     def open(self, wanted: DataFrame | None = None) -> Masters:
         """Return the current state of the ``wanted`` masters that have been published, by default of all.
 
         Only the files that hold them are read, unless these are too many to name.
         """
-        entries, paths = self.catalog(), None
-        if wanted is not None:
-            entries = checkpointed(entries.join(wanted, list(MASTER), "left_semi"))
-            paths = self._row_files(entries)
-        if paths is None:
-            paths = [self.folder.path("rows", version) for version in self._holding_versions(entries)]
-
-        lines = self.folder.read_paths("rows", self._row_schema, paths).withColumnRenamed("version", "held_in")
-        rows = lines.where("NOT is_header").join(entries, [*MASTER, "held_in"], "left_semi")
-        return Masters(entries.drop(FOLDER, "path", "held_in", "row_files"), rows.drop("held_in", "is_header"))
-
-    def _row_files(self, entries: DataFrame) -> list[str] | None:
+        entries = broadcast_if_small(self.catalog(wanted))
         files = entries.selectExpr("held_in", "explode(row_files)").distinct().take(MAX_NAMED_FILES + 1)
         if len(files) > MAX_NAMED_FILES:
-            return None
-        return [f"{self.folder.path('rows', Version.named(held_in))}/{name}" for held_in, name in files]
-
-    def _keep_rows(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
-        measured = lines.selectExpr("*", f"octet_length({format_record('cells')}) + 1 AS line_bytes")
-        self.folder.write("rows", version, measured)
-        written = self.folder.read("rows", f"{self._row_schema}, line_bytes int", [version])
-        sizes = aggregated(written, MASTER, size_bytes="sum(line_bytes)", row_files="collect_set(_metadata.file_name)")
-        self._register(version, headers.drop("size_bytes").join(sizes, list(MASTER)))
+            paths = [self.folder.path("rows", version) for version in self.holding_versions(entries)]
+        else:
+            paths = [f"{self.folder.path('rows', Version.named(held_in))}/{name}" for held_in, name in files]
+
+        lines = self.folder.read_paths("rows", f"{self._row_schema}, version string", paths)
+        rows = lines.where("source_row IS NOT NULL").withColumnRenamed("version", "held_in")
+        current = rows.join(entries, [*MASTER, "held_in"], "left_semi").drop("held_in")
+        return Masters(entries.drop(FOLDER, "path", "held_in", "commit_no", "row_files"), current)
+
+    def _write_rows(self, version: Version, masters: Masters) -> DataFrame:
+        """Store the masters' lines in order, each header before its rows, and return what was stored."""
+        schema, order = f"{self._row_schema}, spelled array<string>", [*MASTER, *ROW_ORDER]
+        rows = with_columns(masters.rows, source_commit=f"least(source_commit, {version.number})")
+        lines = shaped_as(stack([rows, masters.headers.selectExpr(*MASTER, "columns AS cells")]), schema)
+        measured = with_columns(
+            lines.repartitionByRange(*order).sortWithinPartitions(*order),
+            place="monotonically_increasing_id()",
+            line_bytes=f"octet_length({format_record('coalesce(spelled, cells)')}) + 1",
+        )
+        with using_settings(lines.sparkSession, USE_ALL_CORES):
+            self.folder.write("rows", version, measured)
+        written = self.folder.read("rows", f"{schema}, place bigint, line_bytes int, version string", [version])
+        return written.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split_start")
+
+    def _write_csv(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
+        """Each split of the stored lines is read by one task, and becomes one part of each master that it holds."""
+        path, ending = self.folder.path("masters", version), compression_ending("master_key")
+        part = [*MASTER, "file_name", "split_start"]
+        parts = aggregated(lines, part, first_place="min(place)", has_header="bool_or(source_row IS NULL)")
+        names = headers.selectExpr(*MASTER, f"{format_record('columns')} AS header")
+        # At most one master per split goes on from the split before.
+        continued = F.broadcast(parts.where("NOT has_header").join(names, list(MASTER)))
+        record = format_record("coalesce(spelled, cells)")
+        records = with_columns(
+            lines.join(continued, part, "left").withColumn(FOLDER, self._label()),
+            part="zeroifnull(first_place)",
+            ending=ending,
+            text=f"concat_ws(chr(10), IF(place = first_place, header, NULL), {record})",
+        )
+        write_parts(records.where("ending = ''"), path)
+        if not headers.where(f"{ending} != ''").isEmpty():
+            write_compressed_parts(records.where("ending != ''"), path)

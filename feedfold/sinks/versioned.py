@@ -3,17 +3,20 @@
 ::
 
     <root>/<table>/version=<name>/...    what one commit wrote
-    <root>/commits/<name>                an empty file, created last
+    <root>/commits/<shelf>/<name>        an empty file, created last
 
-Readers go by the markers, so a job that dies half-way leaves only files that nobody reads. Nothing is ever
-overwritten or renamed, which also makes this safe on object storage. One writer per root is assumed; a
+Readers go by the markers, so a job that dies half-way leaves only files that nobody reads. Nothing that was
+committed is ever overwritten, which also makes this safe on object storage. One writer per root is assumed; a
 second one is detected unless both finish in the same instant.
+
+A commit costs the same however many came before it: only the newest shelf of markers is listed, and a table that
+grows is compacted on the way, so that it is read from a few folders.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,6 +26,10 @@ from pyspark.sql.types import StructType
 from feedfold import filesystem
 from feedfold.frames import join_null_safe, no_rows
 
+_COMMITS_PER_SHELF = 256
+# A commit whose number is a multiple of one of these also holds what that many commits up to it appended.
+_SPANS = (4096, 256, 16, 1)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed while this one was working, so this one's result is out of date."""
@@ -52,14 +59,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def versions(self) -> list[Version]:
-        """List the finished commits, oldest first."""
-        return sorted(map(Version.named, filesystem.child_names(self.spark, f"{self.root}/commits")))
+        self._open_shelf: int | None = None
 
     def latest(self) -> Version | None:
         """Return the newest finished commit, if there is one."""
-        return max(self.versions(), default=None)
+        if (shelf := self._open_shelf) is None:
+            # A crash can leave the last shelf empty, so the search starts one before it.
+            shelf = max([1, *map(int, filesystem.child_names(self.spark, f"{self.root}/commits"))]) - 1
+        newest = max(self._shelf(shelf), default=None)
+        while newest and newest.number % _COMMITS_PER_SHELF == 0 and (newer := self._shelf(shelf + 1)):
+            newest, shelf = max(newer), shelf + 1
+        self._open_shelf = shelf
+        return newest
 
     def has_reached(self, progress: int) -> bool:
         """Tell whether input up to this mark has been committed, as it has when a stream replays a batch."""
@@ -68,13 +79,17 @@ class VersionedFolder:
 
     @contextmanager
     def commit(self, progress: int = 0) -> Iterator[Version]:
-        """Hand out a new version, and make it visible if the ``with`` block ends without an error."""
+        """Hand out a new version, and make it visible if the ``with`` block ends without an error.
+
+        Progress never goes back.
+        """
         base = self.latest()
-        version = Version(base.number + 1 if base else 1, progress, uuid.uuid4().hex[:12])
+        number, progress = (base.number + 1, max(progress, base.progress)) if base else (1, progress)
+        version = Version(number, progress, uuid.uuid4().hex[:12])
         yield version
         if self.latest() != base:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer")
-        filesystem.create_marker(self.spark, f"{self.root}/commits/{version.name}")
+        filesystem.create_marker(self.spark, f"{self.root}/commits/{_shelf_of(number)}/{version.name}")
 
     def path(self, table: str, version: Version) -> str:
         """Return where a commit keeps its part of ``table``."""
@@ -84,12 +99,29 @@ class VersionedFolder:
         """Write a commit's part of a Parquet table."""
         rows.write.parquet(self.path(table, version))
 
+    def append(
+        self, table: str, version: Version, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to a Parquet table that every commit adds to.
+
+        :param condense: drops the rows that later ones supersede, when earlier parts are compacted into this one.
+        """
+        if earlier := self._parts(version.number - 1, after=version.number - _span(version.number)):
+            both = rows.unionByName(self.read(table, rows.schema, earlier))
+            rows = condense(both) if condense else both.hint("rebalance")
+        self.write(table, version, rows)
+
+    def parts(self, until: Version | None = None) -> list[Version]:
+        """List the commits that together hold all that was appended, by default until the latest."""
+        until = until or self.latest()
+        return [*self._parts(until.number - _span(until.number)), until] if until else []
+
     def read(self, table: str, schema: StructType | str, versions: Sequence[Version] | None = None) -> DataFrame:
-        """Read what the given commits, by default all of them, wrote to a Parquet table.
+        """Read the parts of a Parquet table that the given commits wrote, by default all that was appended.
 
         If ``schema`` has a column ``version``, it is filled with the commit's name.
         """
-        chosen = self.versions() if versions is None else versions
+        chosen = self.parts() if versions is None else versions
         return self.read_paths(table, schema, [self.path(table, version) for version in chosen])
 
     def read_paths(self, table: str, schema: StructType | str, paths: list[str]) -> DataFrame:
@@ -101,14 +133,28 @@ class VersionedFolder:
         rows = filesystem.load(self.spark, reader, paths)
         return rows if "version" in fields.names else rows.drop("version")
 
-    def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
-        """Read a Parquet table that every commit writes in full."""
-        return self.read(table, schema, self.versions()[-1:])
+    def read_latest(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a Parquet table that every commit writes in full, by default with the schema it was written with."""
+        latest = self.latest()
+        if latest is None and schema is None:
+            raise FileNotFoundError(f"nothing has been published under {self.root}")
+        return self.read(table, schema or self.schema_of(table, latest), [latest] if latest else [])
 
     def schema_of(self, table: str, version: Version) -> StructType:
         """Return the schema that a commit wrote a Parquet table with."""
         return filesystem.load(self.spark, self.spark.read.format("parquet"), [self.path(table, version)]).schema
 
+    def _shelf(self, shelf: int) -> list[Version]:
+        return [Version.named(name) for name in filesystem.child_names(self.spark, f"{self.root}/commits/{shelf}")]
+
+    def _parts(self, number: int, after: int = 0) -> list[Version]:
+        numbers = set()
+        while number > after:
+            numbers.add(number)
+            number -= _span(number)
+        shelves = map(self._shelf, set(map(_shelf_of, numbers)))
+        return sorted(version for shelf in shelves for version in shelf if version.number in numbers)
+
 
 def append_new(spark: SparkSession, root: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append to the table at ``root`` the rows whose ``keys`` it lacks, and return the whole table.
@@ -118,5 +164,13 @@ def append_new(spark: SparkSession, root: str, rows: DataFrame, keys: Sequence[s
     folder = VersionedFolder(spark, root)
     with folder.commit() as version:
         known = folder.read("rows", rows.schema).select(*keys)
-        folder.write("rows", version, join_null_safe(rows, known, keys, "left_anti"))
+        folder.append("rows", version, join_null_safe(rows, known, keys, "left_anti"))
     return folder.read("rows", rows.schema)
+
+
+def _shelf_of(number: int) -> int:
+    return (number - 1) // _COMMITS_PER_SHELF
+
+
+def _span(number: int) -> int:
+    return next(span for span in _SPANS if number % span == 0)

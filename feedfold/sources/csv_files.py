@@ -8,25 +8,18 @@ A *table* is one file, or a folder of part files in name order that each start w
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedfold import filesystem
-from feedfold.frames import no_rows, partition_count
+from feedfold.frames import no_rows, one_row, stack
 from feedfold.functions.csv_text import Dialect, cell_at, without_byte_order_mark
 from feedfold.functions.sql import Sql, literal
 from feedfold.functions.values import common_type, value_class
-from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES, numbered_rows, table_summaries, to_pieces, whole_records
-from feedfold.sources.object_stores import FolderStore
-
-CHUNK_LINES = 32_768
-
-# File names that Spark's sources pass over or cannot open.
-_SHUNNED_NAME = re.compile(r"/(?:[_.]|[^/]*:)[^/]*$")
+from feedfold.sources.csv_pieces import numbered_rows, table_summaries, to_pieces, whole_records
+from feedfold.sources.files import SHUNNED_NAME, Contents, ReadSizes, read_files, read_one_by_one
 
 
 class MalformedCsvError(ValueError):
@@ -53,11 +46,17 @@ class CsvTable:
         return self.rows.selectExpr("line_no", *cells).toDF("line_no", *self.columns)
 
 
-def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvTable:
+def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect(), sizes: ReadSizes = ReadSizes()) -> CsvTable:
     """Read and check the table at ``path``. Raises :class:`MalformedCsvError` if any part of it is broken."""
-    is_shunned = _SHUNNED_NAME.search(path) and filesystem.is_file(spark, path)
-    texts = _read_as_object(spark, path, dialect) if is_shunned else read_texts(spark, [path], dialect)
-    pieces = to_pieces(texts, dialect, table=literal(path))
+    if SHUNNED_NAME.search(path) and filesystem.is_file(spark, path):
+        file = one_row(spark, "file_path string, content binary", file_path=filesystem.qualified(spark, path))
+        contents = read_one_by_one(file, sizes)
+    else:
+        contents = read_files(spark, [path], sizes)
+    if unreadable := contents.whole.where("read_error IS NOT NULL").select("read_error").first():
+        raise MalformedCsvError(f"{path} cannot be read: {unreadable.read_error}")
+    pieces = to_pieces(record_texts(contents, dialect), dialect, table=literal(path))
+    contents.confirm_unchanged()
     shape = table_summaries(pieces).first()
     if shape is None or shape.fault:
         raise MalformedCsvError(f"{path} {shape.fault if shape else 'has no header'}")
@@ -77,38 +76,8 @@ def inferred_types(rows: DataFrame, cells: Sequence[Sql]) -> list[str]:
     return [name or "string" for name in types]
 
 
-def read_texts(
-    spark: SparkSession,
-    paths: list[str],
-    dialect: Dialect,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    chunk_lines: int = CHUNK_LINES,
-) -> DataFrame:
-    """Read all files under ``paths`` as texts of whole records: one for a small file, many for a large one."""
-    file_facts = ["_metadata.file_path", "_metadata.file_size"]
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-
-    def scan(**options: str) -> DataFrame:
-        return filesystem.load(spark, spark.read.format("text").options(recursiveFileLookup=True, **options), paths)
-
-    files = scan(wholetext="true")
-    text = f"{without_byte_order_mark('value')} AS text"
-    small = files.where(f"NOT {is_large}").selectExpr(*file_facts, "1 AS piece_no", text)
-    if not partition_count(files.where(is_large)):
-        return small
-
-    # Ids rise along the lines of a split, but splits are dealt to tasks in any order.
-    place = ["_metadata.file_block_start", "monotonically_increasing_id() AS line_id"]
-    lines = scan(lineSep="\n").where(is_large).selectExpr(*file_facts, *place, "value")
-    position = F.expr(f"struct(file_block_start, line_id DIV {chunk_lines}) AS position")
-    joined = F.expr("array_join(sort_array(collect_list(struct(line_id, value))).value, chr(10)) || chr(10) AS text")
-    return small.unionByName(whole_records(lines.groupBy("file_path", "file_size", position).agg(joined), dialect))
-
-
-def _read_as_object(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    root, folder, name = filesystem.qualified(spark, path).rsplit("/", 2)
-    wanted = spark.sql(f"SELECT {literal(folder)} AS bucket_name, {literal(name)} AS object_key")
-    chunks = FolderStore(spark, root, whole_file_bytes=0).fetch(wanted).chunks
-    if chunks is None:
-        raise MalformedCsvError(f"{path} has no header")
-    return whole_records(chunks.selectExpr("object_key AS file_path", "file_size", "position", "text"), dialect)
+def record_texts(contents: Contents, dialect: Dialect) -> DataFrame:
+    """Give files as texts of whole records: one for a small file, many for a large one. An unreadable one fails."""
+    text = f"IF(read_error IS NULL, {without_byte_order_mark('file_text')}, raise_error(read_error)) AS text"
+    small = contents.whole.selectExpr("file_path", "size_bytes AS file_size", "1 AS piece_no", text)
+    return small if contents.chunks is None else stack([small, whole_records(contents.chunks, dialect)])

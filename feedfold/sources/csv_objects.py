@@ -37,10 +37,11 @@ def csv_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:
 
 
 def with_sizes(objects: DataFrame) -> DataFrame:
-    """Add ``size_bytes`` from the text, unless the objects come from a listing that has it."""
+    """Add ``size_bytes`` from the content, unless the objects come from a listing that has it."""
     if "size_bytes" in objects.columns:
         return objects
-    return objects.selectExpr("*", "CAST(octet_length(file_text) AS BIGINT) AS size_bytes")
+    sizes = [f"octet_length({name})" for name in ("file_bytes", "file_text") if name in objects.columns]
+    return objects.selectExpr("*", f"bigint(coalesce({', '.join(sizes)})) AS size_bytes")
 
 
 def parse_objects(objects: DataFrame, registry: FeedRegistry) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turning CSV text that was read in parts into *pieces*: runs of whole records that know their row numbers.
 
-A large file is read as *chunks* that end at line feeds. Since a quoted field may span lines, a chunk can begin
+A large file is read as *chunks* that end at line ends. Since a quoted field may span lines, a chunk can begin
 in the middle of a record, and nothing in the chunk itself says so. :func:`whole_records` works that out in
 parallel. Only a few numbers per chunk are shuffled for it, and the ends of the records that were cut.
 """
@@ -16,24 +16,27 @@ from feedfold.functions.sql import Sql, literal
 from feedfold.functions.text import natural_order
 from feedfold.workspace import checkpointed
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 
 def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Move the rest of every record that crosses a chunk boundary to the chunk in which it begins.
 
-    :param chunks: rows of ``file_path``, ``file_size``, ``text`` and a sortable ``position`` in the file.
+    No text is saved: the first pass keeps a few facts per chunk, and the chunks are then read again.
+
+    :param chunks: rows of ``file_path``, ``file_size``, ``text`` and a sortable ``position`` in the file, the same
+        in every pass.
     :return: the same with a ``piece_no`` in place of the position.
     """
-    both_ways = computed_once(chunks, resumed=dialect.split_records(f"{literal(dialect.quote)} || text")).selectExpr(
-        "* EXCEPT (resumed)",
-        f"{ends_in_open_quote(dialect.split_records('text'))} AS open_from_outside",
-        f"{ends_in_open_quote('resumed')} AS open_from_inside",
-        f"size(resumed) = 1 AND {ends_in_open_quote('resumed')} AS is_all_rest",
-        "length(resumed[0]) - 1 AS rest_length",
+    quote = literal(dialect.quote)
+    resumed = f"IF(contains(text, {quote}), {dialect.split_records(f'{quote} || text')}, NULL)"
+    facts = computed_once(chunks, resumed=resumed).selectExpr(
+        "file_path",
+        "position",
+        f"resumed IS NOT NULL AND {ends_in_open_quote(dialect.split_records('text'))} AS open_from_outside",
+        f"resumed IS NULL OR {ends_in_open_quote('resumed')} AS open_from_inside",
+        f"resumed IS NULL OR (size(resumed) = 1 AND {ends_in_open_quote('resumed')}) AS is_all_rest",
+        "coalesce(length(resumed[0]) - 1, length(text)) AS rest_length",
     )
-    chunks = checkpointed(both_ways)
-    placed = chunks.join(broadcast_if_small(_quote_states(chunks.drop("text"))), ["file_path", "position"])
+    placed = chunks.join(broadcast_if_small(_quote_states(facts)), ["file_path", "position"])
 
     # Behind a quote that never closes the rest of the file would be one record. It is not gathered: the file
     # is malformed, and the piece in which that quote opens still shows it.
@@ -144,4 +147,4 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     }
     for name, step in steps.items():
         chunks = chunks.selectExpr("*", f"{step} AS {name}")
-    return chunks.select("file_path", "position", "piece_no", "starts_open", "rest_owner", "ending")
+    return chunks.select("file_path", "position", "piece_no", "starts_open", "rest_length", "rest_owner", "ending")

@@ -2,41 +2,26 @@
 
 from __future__ import annotations
 
-import io
-import os
-import re
 from collections.abc import Iterator
-from typing import NamedTuple, Protocol
-from urllib.parse import quote, urlparse
+from functools import partial
+from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold import filesystem
 from feedfold.feeds import OBJECT
-from feedfold.frames import stack
-from feedfold.functions.csv_text import without_byte_order_mark
+from feedfold.filesystem import resolve_in_task
+from feedfold.frames import broadcast_if_small, stack, with_columns
 from feedfold.functions.sql import literal
 from feedfold.sources.csv_objects import with_sizes
-from feedfold.sources.csv_pieces import WHOLE_FILE_BYTES
+from feedfold.sources.files import SHUNNED_NAME, Contents, ReadSizes, read_files, read_one_by_one
 from feedfold.workspace import checkpointed
 
 MAX_NAMED_OBJECTS = 1_000
-CHUNK_BYTES = 4 * 1024 * 1024
-_BYTES_PER_TASK = 128 * 1024 * 1024
-
-# Stands in for content that cannot be opened. It is not UTF-8, so that file fails and the others go on.
-_NOT_TEXT = b"\xff"
-
-
-class Contents(NamedTuple):
-    """The texts of some objects, each under its ``bucket_name`` and ``object_key``."""
-
-    whole: DataFrame
-    """One row per object, with its ``file_text``."""
-    chunks: DataFrame | None = None
-    """The objects too large for that, if there are any: ``file_size``, and whole lines as ``text`` by ``position``."""
+MAX_NAMED_FILES = 20_000
 
 
 class ObjectStore(Protocol):
@@ -51,6 +36,9 @@ class ObjectStore(Protocol):
     def fetch(self, wanted: DataFrame) -> Contents:
         """Return the contents of the wanted objects that exist."""
 
+    def fetch_folder(self, prefix: str) -> Contents:
+        """Return the contents of all objects whose key starts with ``prefix``."""
+
 
 def open_store(spark: SparkSession, store: ObjectStore | DataFrame | str) -> ObjectStore:
     """Accept a store, a table of objects, or the path of a folder that has one subfolder per bucket."""
@@ -60,151 +48,116 @@ def open_store(spark: SparkSession, store: ObjectStore | DataFrame | str) -> Obj
 
 
 class TableStore:
-    """Objects as rows of ``bucket_name``, ``object_key``, ``modified_at`` and ``file_text``."""
+    """Objects as rows of ``bucket_name``, ``object_key``, ``modified_at`` and ``file_text``.
+
+    An object that is no text, such as a compressed one, has its content in a further column, ``file_bytes``.
+    """
 
-    def __init__(self, objects: DataFrame) -> None:
-        self.objects = objects
+    def __init__(self, objects: DataFrame, sizes: ReadSizes = ReadSizes()) -> None:
+        self.objects = with_sizes(objects)
+        self.sizes = sizes
 
     def listing(self) -> DataFrame:
-        return with_sizes(self.objects).select(*OBJECT, "modified_at", "size_bytes")
+        return self.objects.select(*OBJECT, "modified_at", "size_bytes")
 
     def existing(self, wanted: DataFrame) -> DataFrame:
         return self.objects.select(*OBJECT).join(wanted, list(OBJECT), "left_semi")
 
     def fetch(self, wanted: DataFrame) -> Contents:
         """Pick the wanted rows. A few, as in one batch of a stream, are named to the scan so that it can skip."""
-        objects = self.objects.select(*OBJECT, "file_text")
         few = wanted.select(*OBJECT).take(MAX_NAMED_OBJECTS + 1)
         if len(few) > MAX_NAMED_OBJECTS:
-            return Contents(objects.join(wanted, list(OBJECT), "left_semi"))
+            return self._contents(self.objects.join(broadcast_if_small(wanted), list(OBJECT), "left_semi"))
         if not few:
-            return Contents(objects.limit(0))
+            return self._contents(self.objects.limit(0))
         # Only conditions on single columns reach the scan; the pairs then make the choice exact.
         buckets, keys = (literal(*set(names)) for names in zip(*few))
         pairs = ", ".join(f"array({literal(*name)})" for name in few)
-        narrowed = objects.where(f"bucket_name IN ({buckets}) AND object_key IN ({keys})")
-        return Contents(narrowed.where(f"array(bucket_name, object_key) IN ({pairs})"))
+        narrowed = self.objects.where(f"bucket_name IN ({buckets}) AND object_key IN ({keys})")
+        return self._contents(narrowed.where(f"array(bucket_name, object_key) IN ({pairs})"))
+
+    def fetch_folder(self, prefix: str) -> Contents:
+        return self._contents(self.objects.where(F.col("object_key").startswith(prefix)))
+
+    def _contents(self, objects: DataFrame) -> Contents:
+        as_text = [*OBJECT, "size_bytes", "file_text", "string(NULL) AS read_error"]
+        if "file_bytes" not in objects.columns:
+            return Contents(objects.selectExpr(*as_text))
+        path = "concat_ws('/', url_encode(bucket_name), object_key) AS file_path"
+        packed = objects.where("file_bytes IS NOT NULL").selectExpr(*OBJECT, path, "file_bytes AS content")
+        texts = Contents(objects.where("file_bytes IS NULL").selectExpr(*as_text))
+        return texts.plus(read_one_by_one(packed, self.sizes))
 
 
 class FolderStore:
-    """Objects as the files ``<root>/<bucket_name>/<object_key>``, listed and read by the executors.
+    """Objects as the files ``<root>/<bucket_name>/<object_key>``, read by :mod:`feedfold.sources.files`.
 
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which are
-    legitimate objects. So this store uses Arrow's file systems, and ``root`` is a path or a URI that they know
-    (``s3://``, ``gs://``, ``hdfs://``). A file beyond ``whole_file_bytes`` is read in chunks, by many tasks.
+    Spark passes over empty files and names that start with ``_`` or ``.``, all of which are legitimate objects.
+    These are found through Arrow's file systems, so ``root`` must be a path or a URI that both know.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES, chunk_bytes: int = CHUNK_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, sizes: ReadSizes = ReadSizes()) -> None:
         self.spark = spark
-        uri = root if urlparse(root).scheme else f"file://{os.path.abspath(root)}"
-        self.root = quote(re.sub("^s3a:", "s3:", uri.rstrip("/")), safe="/:@")
-        self.whole_file_bytes = whole_file_bytes
-        self.chunk_bytes = chunk_bytes
+        self.root = filesystem.qualified(spark, root).rstrip("/")
+        self.sizes = sizes
 
     def listing(self) -> DataFrame:
         """Walk the folders level by level, with one job per level."""
-        root = self.root
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(root)
-            for folder in (name for batch in batches for name in batch["path"].to_pylist()):
-                entries = system.get_file_info(fs.FileSelector(base + folder))
-                columns = {
-                    "path": pa.array([f"{folder}/{entry.base_name}" for entry in entries], pa.string()),
-                    "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-                    "modified_nanos": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
-                    "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                }
-                yield pa.record_batch(columns)
-
         schema = "path string, is_file boolean, modified_nanos bigint, size_bytes bigint"
         levels, folders = [], self.spark.sql("SELECT '' AS path")
         while not folders.isEmpty():
-            levels.append(checkpointed(self._dealt(folders).mapInArrow(list_folders, schema)))
+            dealt = folders.repartition(self.spark.sparkContext.defaultParallelism)
+            levels.append(checkpointed(dealt.mapInArrow(partial(_list_folders, root=self.root), schema)))
             folders = levels[-1].where("NOT is_file").select("path")
         files = stack(levels).withColumn("parts", F.split("path", "/", 3)).where("is_file AND size(parts) = 3")
         return files.selectExpr(
-            "parts[1] AS bucket_name",
-            "parts[2] AS object_key",
+            "get(parts, 1) AS bucket_name",
+            "get(parts, 2) AS object_key",
             "timestamp_micros(modified_nanos DIV 1000) AS modified_at",
             "size_bytes",
         )
 
     def existing(self, wanted: DataFrame) -> DataFrame:
-        return self._sizes(wanted).select(*OBJECT)
+        return wanted.select(*OBJECT) if wanted.isEmpty() else self.fetch(wanted).names(*OBJECT)
 
     def fetch(self, wanted: DataFrame) -> Contents:
-        """Read the files. A small one that is not UTF-8 is given no text, so that it counts as malformed."""
-        found = checkpointed(self._sizes(wanted))
-        is_large = f"file_size > {self.whole_file_bytes}"
-        total_bytes, any_large = found.selectExpr("zeroifnull(sum(file_size))", f"bool_or({is_large})").first()
-
-        def read(files: DataFrame, span: int) -> DataFrame:
-            ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(file_size - 1, 0), {span}L)) AS position")
-            return self._read(self._dealt(ranges, total_bytes // _BYTES_PER_TASK), span)
-
-        whole = read(found.where(f"NOT {is_large}"), self.whole_file_bytes + 1)
-        chunks = read(found.where(is_large), self.chunk_bytes)
-        text = F.expr(f"IF(position = 0, {without_byte_order_mark('text')}, text)")
-        return Contents(
-            whole.selectExpr(*OBJECT, "coalesce(try_validate_utf8(text), '') AS file_text"),
-            chunks.withColumn("text", text) if any_large else None,
-        )
-
-    def _sizes(self, wanted: DataFrame) -> DataFrame:
-        root = self.root
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(root)
-            if system.get_file_info(base).type != fs.FileType.Directory:
-                raise FileNotFoundError(f"the store {root} cannot be reached")
-
-            def size(bucket_name: str, object_key: str) -> int | None:
-                entry = system.get_file_info(f"{base}/{bucket_name}/{object_key.rstrip('/')}")
-                # A key that ends in a slash is a folder marker, an object without content.
-                if object_key.endswith("/"):
-                    return 0 if entry.type == fs.FileType.Directory else None
-                return entry.size if entry.is_file else None
-
-            for batch in batches:
-                yield batch.append_column("file_size", pa.array([size(**row) for row in batch.to_pylist()], pa.int64()))
-
-        # Keys come from messages. One that would lead out of its bucket, or that no file can have, names nothing.
-        path = "concat_ws('/', '', bucket_name, object_key)"
-        is_impossible = rf"""
-            contains(bucket_name, '/') OR {path} RLIKE r'//|/\.\.?(?:/|\z)|\x00'
-            OR octet_length({path}) > 2048 OR exists(split({path}, '/'), name -> octet_length(name) > 255)"""
-        names = self._dealt(wanted.where(f"NOT ({is_impossible})").select(*OBJECT))
-        sizes = names.mapInArrow(look_up, "bucket_name string, object_key string, file_size bigint")
-        return sizes.where("file_size IS NOT NULL")
-
-    def _read(self, ranges: DataFrame, span: int) -> DataFrame:
-        """Add as ``text`` the lines that begin within ``span`` bytes of each ``position``."""
-        root = self.root
-
-        def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(root)
-
-            def lines(bucket_name: str, object_key: str, file_size: int, position: int) -> bytes:
-                with io.BufferedReader(system.open_input_file(f"{base}/{bucket_name}/{object_key}")) as source:
-                    if position:
-                        source.seek(position - 1)
-                        source.readline(span + 1)
-                    content = source.read(max(min(position + span, file_size) - source.tell(), 0))
-                    return content if content[-1:] in (b"", b"\n") else content + source.readline()
-
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                try:
-                    content = lines(**row) if row["file_size"] else b""
-                except (FileNotFoundError, PermissionError):
-                    content = _NOT_TEXT
-                yield pa.RecordBatch.from_pylist([{**row, "content": content}])
-
-        schema = "bucket_name string, object_key string, file_size bigint, position bigint, content binary"
-        return ranges.mapInArrow(read_lines, schema).selectExpr("* EXCEPT (content)", "string(content) AS text")
-
-    def _dealt(self, names: DataFrame, tasks: int = 0) -> DataFrame:
-        """Spread names over all cores. They are small, so Spark would otherwise give them all to one task."""
-        return names.repartition(max(tasks, self.spark.sparkContext.defaultParallelism))
+        """Read the files. They are named to Spark one by one, or if they are too many, it lists the whole store."""
+        if not filesystem.exists(self.spark, f"{self.root}/"):
+            raise FileNotFoundError(f"the store {self.root} cannot be reached")
+        files = checkpointed(with_file_paths(wanted, self.root))
+        few = files.select("file_path").take(MAX_NAMED_FILES + 1)
+        if len(few) > MAX_NAMED_FILES:
+            return read_files(self.spark, [f"{self.root}/"], self.sizes, files)
+        paths = [path for (path,) in few if not SHUNNED_NAME.search(path)]
+        present = filesystem.for_each(partial(filesystem.is_file, self.spark), paths)
+        return read_files(self.spark, [path for path, is_file in zip(paths, present) if is_file], self.sizes, files)
+
+    def fetch_folder(self, prefix: str) -> Contents:
+        return self.fetch(self.listing().where(F.col("object_key").startswith(prefix)))
+
+
+def with_file_paths(objects: DataFrame, root: str) -> DataFrame:
+    """Give the objects' names with their ``file_path`` under a qualified ``root``.
+
+    Keys come from messages. One that would lead out of its bucket names nothing, and neither does one that no local
+    file can have, if the root is local.
+    """
+    path = "concat_ws('/', '', bucket_name, object_key)"
+    impossible = rf"bucket_name = '' OR contains(bucket_name, '/') OR {path} RLIKE r'/\.\.?(?:/|\z)|\x00'"
+    if root.startswith("file:"):
+        impossible += f""" OR contains({path}, '//') OR octet_length({path}) >= {4096 - len(root.encode())}
+                           OR exists(split({path}, '/'), name -> octet_length(name) > 255)"""
+    return with_columns(objects.where(f"NOT ({impossible})").select(*OBJECT), file_path=f"{literal(root)} || {path}")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = resolve_in_task(root, {})
+    for folder in (name for batch in batches for name in batch["path"].to_pylist()):
+        entries = system.get_file_info(fs.FileSelector(base + folder))
+        columns = {
+            "path": pa.array([f"{folder}/{entry.base_name}" for entry in entries], pa.string()),
+            "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
+            "modified_nanos": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
+            "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+        }
+        yield pa.record_batch(columns)

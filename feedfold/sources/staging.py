@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedfold.feeds import OBJECT, FeedRegistry
-from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
+from feedfold.frames import aggregated, broadcast_if_small, computed_once, stack, with_columns
 from feedfold.functions.csv_text import Dialect, cell_at, index_of
-from feedfold.functions.values import is_number, key_identity, key_kind
+from feedfold.functions.sql import Sql, literal
+from feedfold.functions.values import is_boolean, is_number, key_identity, key_kind, standard_boolean
 from feedfold.sources.csv_objects import csv_objects, parse_objects, with_keys
 from feedfold.sources.csv_pieces import table_summaries, to_pieces, whole_records
-from feedfold.sources.object_stores import Contents
+from feedfold.sources.files import Contents
 from feedfold.workspace import checkpointed, stored
 
 FILE_FACTS = (
@@ -25,6 +26,7 @@ FILE_FACTS = (
     "master_key",
     "primary_key",
     "size_bytes",
+    "read_error",
     "is_malformed",
     "columns",
     "row_count",
@@ -35,32 +37,64 @@ FILE_FACTS = (
 _PIECE = ("is_first_piece", "first_row", "rows", "keys")
 
 
-def stage_files(contents: Contents, registry: FeedRegistry) -> DataFrame:
-    """Parse the uploads and stored masters among ``contents``, and write them to the shared folder."""
-    whole = with_keys(parse_objects(contents.whole, registry))
-    parts = [with_columns(whole, is_first_piece="true", first_row="1L")]
-    if contents.chunks is not None:
-        chunks = stored(csv_objects(contents.chunks.withColumnRenamed("file_size", "size_bytes"), registry), "chunks")
+def stage_files(contents: Contents, registry: FeedRegistry, typed_keys: bool = False) -> DataFrame:
+    """Parse the uploads and stored masters among ``contents``, and write them to the shared folder.
+
+    A file that is not UTF-8 counts as malformed.
+
+    :param typed_keys: where a file has only booleans in a column that can be its master's key, give them their
+        standard spelling, so that they compare by value. This depends on no other file.
+    """
+    feeds = registry.feeds_of_master("master_key")
+    key_names = f"array_append({feeds}.primary_key, {literal(registry.layout.default_key)})" if typed_keys else None
+    texts = with_columns(contents.whole, file_text="coalesce(try_validate_utf8(file_text), '')")
+    whole = parse_objects(texts, registry)
+    if typed_keys:
+        whole = _with_standard_booleans(computed_once(whole, boolean_slots=_boolean_slots(key_names)))
+    parts = [with_columns(with_keys(whole), is_first_piece="true", first_row="1L")]
+    if contents.large is not None:
+        large = checkpointed(csv_objects(contents.large, registry))
         for dialect in registry.dialects():
-            own = chunks.where(F.concat("field_delimiter", "text_qualifier") == dialect.delimiter + dialect.quote)
+            own = large.where(F.concat("field_delimiter", "text_qualifier") == dialect.delimiter + dialect.quote)
             if not own.isEmpty():
-                parts.append(_in_pieces(own, dialect))
-    return stored(stack(part.select(*FILE_FACTS, *_PIECE) for part in parts), "staged-files")
+                parts.append(_in_pieces(own, contents.chunks, dialect, key_names))
+    staged = stored(stack(part.select(*FILE_FACTS, *_PIECE) for part in parts), "staged-files")
+    contents.confirm_unchanged()
+    return staged
+
+
+def _boolean_slots(names: Sql) -> Sql:
+    """List the indices of those of the named columns in which ``rows`` hold nothing but booleans."""
+    slots = f"array_compact(transform({names}, name -> {index_of('columns', 'name')}))"
+    return f"filter({slots}, slot -> forall(rows, fields -> {is_boolean(cell_at('fields', 'slot'))} IS NOT FALSE))"
+
+
+def _with_standard_booleans(pieces: DataFrame) -> DataFrame:
+    field = f"IF(array_contains(boolean_slots, slot), {standard_boolean('text')}, text)"
+    respelled = f"transform(rows, fields -> transform(fields, (text, slot) -> {field}))"
+    changed = computed_once(pieces, respelled=f"IF(size(boolean_slots) > 0, {respelled}, rows)")
+    return changed.drop("rows", "boolean_slots").withColumnRenamed("respelled", "rows")
 
 
-def _in_pieces(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+def _in_pieces(files: DataFrame, chunks: DataFrame, dialect: Dialect, key_names: Sql | None) -> DataFrame:
     """Stage large files. What can be seen within one row for a small file is aggregated over its pieces here."""
-    chunks = with_columns(chunks, table="bucket_name || '/' || object_key")
-    texts = chunks.selectExpr("table AS file_path", "size_bytes AS file_size", "position", "text")
-    pieces = to_pieces(whole_records(texts, dialect), dialect, table="file_path")
+    own_chunks = chunks.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
+    pieces = to_pieces(whole_records(own_chunks, dialect), dialect, table="file_path")
 
     files = with_columns(
-        chunks.where("position = 0").drop("text").join(table_summaries(pieces).drop("size_bytes"), "table", "left"),
+        files.withColumnRenamed("file_path", "table").join(table_summaries(pieces).drop("size_bytes"), "table", "left"),
+        read_error="string(NULL)",
         is_malformed="columns IS NULL OR fault IS NOT NULL",
         key_index=index_of("columns", "primary_key"),
     )
     files = checkpointed(files)
-    keyed = _with_piece_keys(pieces.join(broadcast_if_small(files.select("table", "key_index")), "table"))
+    pieces = pieces.join(broadcast_if_small(files.select("table", "master_key", "columns", "key_index")), "table")
+    if key_names:
+        per_piece = aggregated(pieces, ["table"], slots=f"collect_set({_boolean_slots(key_names)})")
+        in_all = "aggregate(slots, get(slots, 0), (common, own) -> array_intersect(common, own)) AS boolean_slots"
+        per_file = broadcast_if_small(per_piece.selectExpr("table", in_all))
+        pieces = _with_standard_booleans(pieces.join(per_file, "table"))
+    keyed = _with_piece_keys(pieces)
 
     distinct_keys = keyed.selectExpr("table", "explode(array_distinct(keys))").distinct()
     counted = files.join(aggregated(distinct_keys, ["table"], key_count="count(*)"), "table", "left")

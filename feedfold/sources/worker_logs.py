@@ -13,7 +13,8 @@ from feedfold.operators.ordered import last_before, with_running
 from feedfold.status import STATISTIC_COUNTS, STATISTICS
 
 # How the entries that matter begin, and the entry of a run that stops in good order.
-OPENING_PATTERN = r"(?s)\AProcessing the file: s3://([^/]*)/(.*)"
+OPENING_PREFIX = "Processing the file: s3://"
+OPENING_PATTERN = rf"(?s)\A{OPENING_PREFIX}([^/]*)/(.*)"
 RESULT_PREFIX = "Merge Result: "
 STATISTICS_PREFIX = "stg_file_name: "
 COMPLETED = "Completed"

@@ -10,7 +10,7 @@ from feedfold.frames import aggregated, stack, with_columns
 from feedfold.operators.deliveries import work_items
 from feedfold.sinks.versioned import VersionedFolder
 from feedfold.sources.tables import SCHEMAS
-from feedfold.streaming.job import StreamJob
+from feedfold.streaming.job import STATE_ON_DISK, StreamJob
 
 WORK_SCHEMA = "seq bigint, outcome string, bucket_name string, object_key string, master_key string, primary_key string"
 
@@ -38,6 +38,8 @@ class FirstDeliveryStream(StreamJob):
     ``dropDuplicates`` would not do: within a batch it keeps any delivery, not the first.
     """
 
+    settings = STATE_ON_DISK
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # The current timestamp is that of the batch, so a delivery that was passed on is never outranked later.
         arrivals = with_columns(stream, arrival="struct(current_timestamp() AS batch, seq)")
@@ -58,4 +60,4 @@ class FirstDeliveryStream(StreamJob):
         paired = aggregated(batch, ["seq"], delivery="max(delivery)", is_first="bool_or(is_first)")
         fresh = paired.where("is_first AND delivery IS NOT NULL").select("delivery.*")
         with self.folder.commit(batch_id) as version:
-            self.folder.write("messages", version, fresh)
+            self.folder.append("messages", version, fresh)

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedfold.session import using_settings
+from feedfold.session import in_own_session
 from feedfold.sinks.versioned import VersionedFolder
 
+# For state that grows without limit: it stays off the heap, and a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
@@ -32,6 +41,9 @@ class StreamJob(ABC):
         session shuffles into. Every part is written in every batch, and the number is fixed at the first start.
     """
 
+    settings: Mapping[str, str] = {}
+    """What this job needs of its session. It runs in a copy, so no other work sees them."""
+
     def __init__(self, folder: VersionedFolder, state_partitions: int | None = None) -> None:
         self.folder = folder
         self.state_partitions = state_partitions
@@ -43,7 +55,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without ``every``, stop once what has arrived is worked off."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder.root}/progress")
         sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with using_settings(stream.sparkSession, sizing):
-            return writer.trigger(**trigger).start()
+        if settings := {**self.settings, **sizing}:
+            stream = in_own_session(stream, settings)
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder.root}/progress")
+        return writer.trigger(**trigger).start()

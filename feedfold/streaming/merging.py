@@ -29,7 +29,8 @@ class MergeServiceStream(StreamJob):
         self.service = service
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("seq", "body").writeStream.foreachBatch(lambda batch, _: self.service.process(batch))
+        needed = [name for name in stream.columns if name in ("seq", "queue_name", "body")]
+        return stream.select(*needed).writeStream.foreachBatch(lambda batch, _: self.service.process(batch))
 
 
 class MasterStream(StreamJob):
@@ -61,13 +62,14 @@ class MasterStream(StreamJob):
             merge = upsert if version.number == 1 else upsert_into_unique
             steps = [lambda: self.folder.write("master", version, merge(master, uploads, self.keys))]
             if self.audited:
-                steps.append(lambda: self.folder.write("audit", version, counts_per_upload(master, uploads, self.keys)))
+                steps.append(
+                    lambda: self.folder.append("audit", version, counts_per_upload(master, uploads, self.keys))
+                )
             concurrently(uploads.sparkSession, *steps)
 
     def master(self) -> DataFrame:
         """Return the master as last published."""
-        latest = self.folder.latest()
-        return self.folder.read("master", self.folder.schema_of("master", latest), [latest]) if latest else self.initial
+        return self.folder.read_latest("master") if self.folder.latest() else self.initial
 
     def audit(self) -> DataFrame:
         """Return one row of counts per merged upload."""

@@ -1,159 +1,156 @@
-"""Streams that watch the queue: its traffic, its silences, and uploads that no master write follows."""
+"""Streams that watch the queue: its traffic, its silences, and uploads that no master write follows.
+
+None of them has a watermark, which would drop late deliveries and never release the last rows. Spark's state
+store keeps totals per period that any delivery can still add to, and each batch writes the rows that it revises.
+So the results do not depend on where batches begin, or on the order of arrival.
+"""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedfold.feeds import FeedRegistry
-from feedfold.frames import stack
 from feedfold.functions.clock import later_by
 from feedfold.operators import deliveries, sessions
 from feedfold.operators.upsert import keep_last
-from feedfold.sinks.versioned import VersionedFolder
+from feedfold.sinks.versioned import VersionedFolder, append_new
 from feedfold.sources.notifications import object_events
-from feedfold.streaming.job import StreamJob
-from feedfold.workspace import checkpointed
+from feedfold.streaming.job import STATE_ON_DISK, StreamJob
 
 
-class FeedTrafficStream(StreamJob):
-    """Keeps hourly counts of announced uploads per feed.
+class RevisingStream(StreamJob):
+    """A streaming aggregate, published as a table in which a row's latest ``revision`` counts."""
 
-    There is no watermark, so a delivery that is days late still counts in its own hour. The state is one row
-    per hour and feed, however busy the queue is, and each batch writes only the rows that it changed.
-    """
+    schema: str
+    keys: tuple[str, ...]
 
-    def __init__(self, folder: VersionedFolder, registry: FeedRegistry) -> None:
-        super().__init__(folder, state_partitions=4)
-        self.registry = registry
+    @abstractmethod
+    def revisions(self, notifications: DataFrame) -> DataFrame:
+        """Describe the table's rows as a streaming aggregate."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hourly = deliveries.hourly_feed_traffic(object_events(stream), self.registry)
-        return hourly.writeStream.outputMode("update").foreachBatch(self._record)
+        return self.revisions(stream).writeStream.outputMode("update").foreachBatch(self._record)
+
+    def current(self) -> DataFrame:
+        """Return the latest revision of every row."""
+        return self._newest(self._written()).drop("revision")
+
+    def _written(self) -> DataFrame:
+        return self.folder.read("revisions", f"{self.schema}, revision int")
 
-    def traffic(self) -> DataFrame:
-        """Return the latest counts of every hour and feed."""
-        schema = (
-            "hour_start timestamp, priority bigint, notification_count bigint, announced_bytes bigint, "
-            "late_count bigint, revision int"
-        )
-        return keep_last(self.folder.read("traffic", schema), ["hour_start", "priority"], ["revision"]).drop("revision")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self.keys, ["revision"])
 
     def _record(self, changed: DataFrame, batch_id: int) -> None:
         """Write totals, not increments, so that a replayed batch does no harm."""
         with self.folder.commit(batch_id) as version:
-            self.folder.write("traffic", version, changed.withColumn("revision", F.lit(version.number)))
-
-
-class SettlingStream(StreamJob):
-    """A job that reports on something *not* happening, which is known only once enough time has passed.
-
-    Each batch is added to the rows that are still open. Those whose deadline lies more than ``grace`` before
-    the newest delivery are settled and written out once; the rest are saved for the next batch, in the same
-    commit. Time is what the deliveries record, never the wall clock.
-
-    A watermark would drop late deliveries and would never release the last rows. Here a delivery that is
-    later than ``grace`` still counts, though it cannot alter what is settled, and :meth:`close` ends the wait.
-    """
-
-    open_schema: str
-    settled_schema: str
-    clock: str
-    """The column of the open rows that holds their latest delivery time."""
-
-    def __init__(self, folder: VersionedFolder, wait: timedelta, grace: timedelta) -> None:
-        super().__init__(folder)
-        self.wait = wait
-        self.grace = grace
-
-    @abstractmethod
-    def observe(self, notifications: DataFrame) -> DataFrame:
-        """Turn notifications into open rows."""
+            revised = changed.withColumn("revision", F.lit(version.number))
+            self.folder.append("revisions", version, revised, condense=self._newest)
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        """Combine open rows that belong together."""
-        return rows
 
-    @abstractmethod
-    def settle(self, rows: DataFrame, is_due: Column) -> DataFrame:
-        """Return the output for those of the open rows that are due."""
+class FeedTrafficStream(RevisingStream):
+    """Keeps hourly counts of announced uploads per feed. A delivery that is days late counts in its own hour."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.observe(stream).writeStream.foreachBatch(self._advance)
+    schema = (
+        "hour_start timestamp, priority bigint, notification_count bigint, announced_bytes bigint, late_count bigint"
+    )
+    keys = ("hour_start", "priority")
 
-    def close(self) -> None:
-        """Settle everything that is open. Call this when the stream has been stopped for good."""
-        if latest := self.folder.latest():
-            self._commit(self.folder.read_latest("open", self.open_schema), F.lit(True), latest.progress)
+    def __init__(self, folder: VersionedFolder, registry: FeedRegistry) -> None:
+        super().__init__(folder, state_partitions=4)
+        self.registry = registry
 
-    def settled(self) -> DataFrame:
-        """Return the output so far."""
-        return self.folder.read("settled", self.settled_schema)
+    def revisions(self, notifications: DataFrame) -> DataFrame:
+        return deliveries.hourly_feed_traffic(object_events(notifications), self.registry)
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if self.folder.has_reached(batch_id):
-            return
-        rows = checkpointed(self.condense(stack([batch, self.folder.read_latest("open", self.open_schema)])))
-        newest = rows.agg(F.unix_micros(F.max(self.clock))).first()[0] or 0
-        self._commit(rows, F.unix_micros(later_by(self.clock, self.wait + self.grace)) < newest, batch_id)
 
-    def _commit(self, rows: DataFrame, is_due: Column, progress: int) -> None:
-        with self.folder.commit(progress) as version:
-            self.folder.write("settled", version, self.settle(rows, is_due))
-            self.folder.write("open", version, rows.where(~is_due))
+class IdleStopStream(RevisingStream):
+    """Writes a stop event for a queue's worker whenever the queue has been silent for ``idle_limit``.
 
+    The state is one span of deliveries per queue and period, from which the sessions follow. Time is what the
+    deliveries record, never the wall clock. A stop is written once and cannot be taken back, so by default all
+    wait for :meth:`close`.
 
-class IdleStopStream(SettlingStream):
-    """Writes a stop event for a queue's worker whenever the queue has been silent for ``idle_limit``."""
+    :param lateness: write a stop as soon as its own queue has a delivery this long after it. A delivery that is
+        later still is counted, but the session that it prolongs then has two stops.
+    """
 
-    open_schema = "queue_name string, started_at timestamp, last_message_at timestamp, message_count bigint"
-    settled_schema = "queue_name string, stop_at timestamp, message_count bigint, action string"
-    clock = "last_message_at"
+    schema = (
+        "queue_name string, period timestamp, started_at timestamp, last_message_at timestamp, message_count bigint"
+    )
+    keys = ("queue_name", "period")
+    settings = STATE_ON_DISK
 
     def __init__(
         self,
         folder: VersionedFolder,
         idle_limit: timedelta = sessions.IDLE_LIMIT,
-        grace: timedelta = timedelta(minutes=1),
+        lateness: timedelta | None = None,
+        state_partitions: int | None = None,
     ) -> None:
-        super().__init__(folder, idle_limit, grace)
+        super().__init__(folder, state_partitions)
+        self.idle_limit = idle_limit
+        self.lateness = lateness
+        self._outgoing = VersionedFolder(folder.spark, f"{folder.root}/outgoing")
+
+    def revisions(self, notifications: DataFrame) -> DataFrame:
+        return sessions.spans_by_period(sessions.delivery_spans(notifications), self.idle_limit)
+
+    def close(self) -> None:
+        """Write the stops of all sessions that have none yet. Call this when the stream has been stopped for good."""
+        self._send(sessions.sessions(self.current(), self.idle_limit))
+
+    def stops(self) -> DataFrame:
+        """Return the outgoing table."""
+        return self._outgoing.read("rows", "queue_name string, stop_at timestamp, message_count bigint, action string")
 
-    def observe(self, notifications: DataFrame) -> DataFrame:
-        return sessions.delivery_spans(notifications)
+    def _record(self, changed: DataFrame, batch_id: int) -> None:
+        super()._record(changed, batch_id)
+        if self.lateness is not None:
+            spans = self._written()
+            heard = spans.where(F.col("revision") == self.folder.latest().number).select("queue_name")
+            known = sessions.sessions(self._newest(spans.join(heard, "queue_name", "left_semi")), self.idle_limit)
+            timed = known.withColumn("newest", F.max("last_message_at").over(Window.partitionBy("queue_name")))
+            self._send(timed.where(later_by("last_message_at", self.idle_limit + self.lateness) <= F.col("newest")))
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return sessions.sessions(rows, self.wait).drop("session_no", "off_micros")
+    def _send(self, ended: DataFrame) -> None:
+        events = sessions.stop_events(ended, self.idle_limit)
+        append_new(self._outgoing.spark, self._outgoing.root, events, ["queue_name", "stop_at"])
 
-    def settle(self, rows: DataFrame, is_due: Column) -> DataFrame:
-        return sessions.stop_events(rows.where(is_due), self.wait)
 
+class WriteConfirmationStream(RevisingStream):
+    """Gives every announced upload the master write that followed ``within`` a time; none is an alert.
 
-class WriteConfirmationStream(SettlingStream):
-    """Writes for every announced upload the master write that followed ``within`` a time; none is an alert."""
+    An upload is written as soon as it is known, and revised when its write turns up, however late.
+    """
 
-    open_schema = "seq bigint, bucket_name string, master_key string, received_at timestamp, is_upload boolean"
-    settled_schema = (
+    schema = (
         "seq bigint, bucket_name string, master_key string, received_at timestamp, "
         "write_seq bigint, wait_seconds double"
     )
-    clock = "received_at"
+    keys = ("seq",)
+    settings = STATE_ON_DISK
 
     def __init__(
         self,
         folder: VersionedFolder,
         registry: FeedRegistry,
         within: timedelta = timedelta(minutes=10),
-        grace: timedelta = timedelta(minutes=1),
+        state_partitions: int | None = None,
     ) -> None:
-        super().__init__(folder, within, grace)
+        super().__init__(folder, state_partitions)
         self.registry = registry
+        self.within = within
 
-    def observe(self, notifications: DataFrame) -> DataFrame:
-        return deliveries.uploads_and_writes(object_events(notifications), self.registry)
+    def revisions(self, notifications: DataFrame) -> DataFrame:
+        activity = deliveries.uploads_and_writes(object_events(notifications), self.registry)
+        return deliveries.write_confirmations(activity, self.within)
 
-    def settle(self, rows: DataFrame, is_due: Column) -> DataFrame:
-        return deliveries.write_confirmations(rows, self.wait).where(is_due)
+    def alerts(self, now: datetime) -> DataFrame:
+        """Return the uploads whose time is up at ``now`` and for which no write is known."""
+        return self.current().where(F.isnull("write_seq") & (later_by("received_at", self.within) < F.lit(now)))

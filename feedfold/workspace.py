@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,7 +22,7 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure that checkpoints go there.
 
-    A temporary folder stands in only for a local session that names none.
+    A temporary folder stands in only for a local session that names none. It is removed when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="feedfold-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

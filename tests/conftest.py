@@ -8,6 +8,7 @@ import pytest
 from feedfold import build_session
 from feedfold.session import using_settings
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.recording import recorded
 
 # Makes small data behave like large data: it stays in many partitions, and no join side is broadcast unasked.
 AS_IF_LARGE = {
@@ -34,6 +35,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC and not a whole hour away from it, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -52,6 +54,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,8 +67,12 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def data_dir(request):
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-        return request.getfixturevalue("awkward_dir")
-    return str(request.getfixturevalue("test_data") / request.param)
+def data_dir(request, spark):
+    """A folder of tables. On the invented ones, every plan that the test really runs must also be able to scale."""
+    if request.param != "awkward":
+        yield str(request.getfixturevalue("test_data") / request.param)
+        return
+    request.getfixturevalue("as_if_large")
+    with recorded(spark) as work:
+        yield request.getfixturevalue("awkward_dir")
+    work.assert_sound(python_allowed=True)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedfold.sources.tables import SCHEMAS
+from tests.support.results import frame
 from feedfold.status import STATISTIC_COUNTS
 
 START = datetime(2026, 3, 14, 23, tzinfo=UTC)
@@ -53,6 +54,12 @@ COLUMN_POOLS = {
 }
 
 
+def announce(spark, keys):
+    """Make notifications for the bucket ``shop`` from a dictionary of seq to key. None gives a made-up broken body."""
+    bodies = [(seq, announcement("shop", key) if key else "{broken") for seq, key in keys.items()]
+    return frame(spark, "seq bigint, body string", bodies)
+
+
 def write_table(folder, name, rows):
     """Write tuples as one of the input tables."""
     types = {

@@ -7,7 +7,7 @@ import pytest
 
 from feedfold.cli import main
 from tests.support.awkward_tables import START, announcement, write_table
-from tests.support.files import put
+from tests.support.files import put, read_parts
 
 
 @pytest.fixture
@@ -32,13 +32,17 @@ def publishing(site):
 
 def test_serve_stops_when_idle_and_a_batch_run_finds_nothing_left(spark, site, capsys):
     serve = ["serve", "--notifications", f"{site}/inbox", *publishing(site)]
-    for arguments in ([*serve, "--every", "0.2", "--idle-minutes", "0.01"], serve):
+    for arguments in ([*serve, "--every", "0.2", "--idle-minutes", "0.01", "--instance-id", "box"], serve):
         assert main(arguments, spark) == 0
         assert "|Success|1 " in capsys.readouterr().out
+    stops = pq.read_table(site / "out/runs/outgoing", columns=["queue_name", "message", "instance_id", "action"])
+    assert [list(stop.values()) for stop in stops.to_pylist()] == [["q", "Stop Instance", "box", "stop"]]
+    assert main(["locate", "--output", f"{site}/out", "shop", "mstr/parts.csv"], spark) == 0
+    assert read_parts(capsys.readouterr().out.strip()) == [["No", "v"], ["1", "b"]]
 
 
 def test_merge_file_reports_its_status_in_the_exit_code(spark, site, capsys):
-    merge = ["merge-file", "--feeds", f"{site}/feeds.json", f"{site}/store/shop"]
+    merge = ["merge-file", "--feeds", f"{site}/feeds.json", "--output", f"{site}/out", f"{site}/store/shop"]
     assert [main([*merge, key], spark) for key in ("user/parts.csv", "user/gone.csv", "stray.csv")] == [0, 1, 1]
     printed = capsys.readouterr()
     assert "stg_duplicates: 1\n" in printed.out

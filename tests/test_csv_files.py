@@ -11,8 +11,9 @@ from feedfold.functions.csv_text import Dialect
 from feedfold.functions.values import MISSING_TEXTS
 from feedfold.session import using_settings
 from feedfold.sinks.csv_files import write_csv
-from feedfold.sources.csv_files import read_csv_or_empty, read_texts
+from feedfold.sources.csv_files import read_csv_or_empty, record_texts
 from feedfold.sources.csv_pieces import numbered_rows, to_pieces
+from feedfold.sources.files import ReadSizes, read_files
 from tests.support.awkward_tables import TEXTS
 from tests.support.files import parts, put, read_parts
 from tests.support.one_at_a_time import split_text
@@ -35,8 +36,8 @@ def test_large_files_are_cut_between_records_wherever_the_splits_fall(spark, tmp
         put(tmp_path, name, text)
 
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
-        mended = read_texts(spark, [str(tmp_path)], Dialect(), whole_file_bytes=50, chunk_lines=4)
-    pieces = to_pieces(mended, Dialect(), table="substring_index(file_path, '/', -1)")
+        contents = read_files(spark, [str(tmp_path)], ReadSizes(whole_file_bytes=50, chunk_bytes=16))
+    pieces = to_pieces(record_texts(contents, Dialect()), Dialect(), table="substring_index(file_path, '/', -1)")
 
     models = {name: split_text(text) for name, text in texts.items()}
     closed = {name: records for name, (records, is_open) in models.items() if not is_open}

@@ -1,13 +1,16 @@
-"""What holds for every ready-made job: it copes with empty tables, and its plan has nothing that cannot scale."""
+"""What holds for every ready-made job: it copes with empty tables. And how much work the central ones do."""
 
 import re
 
 import pytest
 
+from feedfold import FeedRegistry, MasterRebuild
 from feedfold.cli import named_queries
-from feedfold.queries import accounts, notifications, objects
-from feedfold.sources.tables import SCHEMAS
+from feedfold.queries import accounts, contacts, notifications, objects
+from feedfold.sources.tables import SCHEMAS, read_table
+from feedfold.workspace import checkpointed, new_folder
 from tests.support.awkward_tables import write_table
+from tests.support.recording import below, recorded
 from tests.support.results import plan_of
 
 TOTALS = {"update_count": 1, "insert_count": 1, "merge_stats": 1, "table_shape": 3}
@@ -22,10 +25,36 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_and_sound_plan(spark, empty_dir, name):
-    result = named_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert len(result.collect()) == TOTALS.get(name, 0)
+def test_empty_tables(spark, empty_dir, name):
+    assert len(named_queries()[name](spark, empty_dir).collect()) == TOTALS.get(name, 0)
+
+
+def test_the_check_on_plans_sees_work_that_a_checkpoint_hides(spark):
+    with recorded(spark) as work:
+        checkpointed(spark.range(3).crossJoin(spark.range(3).toDF("other"))).collect()
+    with pytest.raises(AssertionError, match="Join|Cartesian"):
+        work.assert_sound()
+
+
+def test_a_history_of_keys_shuffles_three_times(spark, awkward_dir):
+    with recorded(spark) as work:
+        contacts.key_history(spark, awkward_dir).collect()
+    assert len(work.nodes("^Exchange")) == 3
+
+
+def test_the_order_of_a_merge_reads_only_keys_and_order_columns(spark, awkward_dir):
+    with recorded(spark) as work:
+        accounts.merge_order(spark, awkward_dir).collect()
+    read = " ".join(scan["metadata"]["ReadSchema"] for scan in work.nodes("Scan parquet"))
+    assert set(re.findall(r"(\w+):", read)) == {"account_id", "upload_id", "line_no"}
+
+
+def test_a_rebuild_joins_and_shuffles_no_file_text(spark, awkward_dir):
+    store = read_table(spark, awkward_dir, "stored_objects")
+    with recorded(spark) as work:
+        MasterRebuild(spark, FeedRegistry(), store, new_folder(spark, "rebuilt")).run()
+    moved = [node for step in work.nodes("Join|Exchange") for node in below(step)]
+    assert moved and not any("file_text" in node["metadata"].get("ReadSchema", "") for node in moved)
 
 
 def test_an_upsert_shuffles_once_and_thins_out_hot_keys_before_that(spark, awkward_dir):

@@ -2,9 +2,9 @@
 
 import pytest
 
-from feedfold import CsvMaster, Feed, merge_file
+from feedfold import Feed, Ledger, merge_file
 from feedfold.status import STATISTICS
-from tests.support.files import parts, put, read_parts
+from tests.support.files import put, read_parts
 
 FEED = Feed(0, "Parts", "user/parts*.csv", "mstr/parts.csv", "No")
 UPLOAD = "user/parts [1].csv"
@@ -14,15 +14,19 @@ def merge(spark, bucket, master, upload, feed=FEED, **options):
     for key, text in {feed.master_key: master, UPLOAD: upload}.items():
         if text is not None:
             put(bucket, key, text.replace("/", "\n"))
-    return merge_file(spark, str(bucket), UPLOAD, feed, **options)
+    return merge_file(spark, str(bucket), UPLOAD, feed, f"{bucket}/out", **options)
 
 
-def master_in(spark, bucket):
-    return CsvMaster(spark, f"{bucket}/{FEED.master_key}")
+def ledger_of(spark, bucket):
+    return Ledger(spark, f"{bucket}/out")
+
+
+def published(spark, bucket):
+    return ledger_of(spark, bucket).masters.locate(bucket.name, FEED.master_key)
 
 
 def current_text(spark, bucket):
-    return "/".join(map(",".join, read_parts(master_in(spark, bucket).current_path())))
+    return "/".join(map(",".join, read_parts(published(spark, bucket))))
 
 
 @pytest.mark.parametrize(
@@ -63,27 +67,28 @@ def test_successful_merges(spark, tmp_path, master, upload, merged, updates, ins
 def test_a_failure_leaves_the_master_as_it_was(spark, tmp_path, master, upload, status):
     result = merge(spark, tmp_path, master, upload)
     assert (result.status, result.statistics) == (status, None)
-    assert master_in(spark, tmp_path).current_path() == f"{tmp_path}/{FEED.master_key}"
+    assert published(spark, tmp_path) is None
+    assert ledger_of(spark, tmp_path).results().select("object_key", "status").collect() == [(UPLOAD, status)]
     assert (tmp_path / FEED.master_key).read_text() == master.replace("/", "\n")
 
 
 @pytest.mark.parametrize("key", ["partner/parts.csv", "user/../partner/parts.csv"])
 def test_a_file_outside_the_landing_folder_is_refused(spark, tmp_path, key):
     put(tmp_path, "partner/parts.csv", "No\n1\n")
-    assert merge_file(spark, str(tmp_path), key, FEED).status == "User object error"
+    assert merge_file(spark, str(tmp_path), key, FEED, f"{tmp_path}/out").status == "User object error"
 
 
 def test_merges_build_on_each_other_and_are_audited(spark, tmp_path):
     master, upload = "No,title/1,bolt/2,nut/3,pin/", "No;price/2;'1'/4;2.50/02;3/"
     feed = Feed(0, "Parts", "user/parts*.csv", FEED.master_key, "No", ";", "'")
     first = merge(spark, tmp_path, master, upload, feed)
-    size = sum(part.stat().st_size for part in parts(master_in(spark, tmp_path).current_path()))
+    size = len(current_text(spark, tmp_path)) + 1
     expected = ["parts [1].csv", "parts.csv", 3, 2, len(upload), 1, 2, 3, 2, len(master), 4, 3, size, 1, 1]
     assert first.statistics == dict(zip(STATISTICS, expected))
 
     second = merge(spark, tmp_path, None, "No,sold/+5,TRUE", infer_types=True)
     assert second.statistics["mstr_prev_file_size"] == size
     assert current_text(spark, tmp_path) == "No,title,price,sold/1,bolt,,/3,pin,,/4,,2.5,/2,,3.0,/5,,,True"
-    audit = master_in(spark, tmp_path).audit().orderBy("version").collect()
+    audit = ledger_of(spark, tmp_path).audit().orderBy("commit_no").collect()
     assert [{name: row[name] for name in STATISTICS} for row in audit] == [first.statistics, second.statistics]
     assert audit[0].report.splitlines() == [f"{name}: {value}" for name, value in first.statistics.items()]

@@ -3,16 +3,15 @@
 import csv
 import io
 import re
-from pathlib import Path
 
 import pytest
 
-from feedfold import Backlog, Feed, FeedRegistry, MasterRebuild, MergeService, VersionedFolder
+from feedfold import Backlog, Feed, FeedRegistry, MasterRebuild, MergeService, VersionedFolder, merge_file
 from feedfold.feeds import MASTER
+from feedfold.sources.files import ReadSizes
 from feedfold.sources.object_stores import FolderStore, TableStore
-from feedfold.sources.staging import stage_files
 from feedfold.sources.tables import read_registry, read_table
-from tests.support.awkward_tables import announcement
+from tests.support.awkward_tables import announce
 from tests.support.files import parts, put, read_parts
 from tests.support.one_at_a_time import Service
 from tests.support.results import assert_same_rows, frame, plan_of
@@ -41,15 +40,6 @@ def store(tmp_path):
     return f"{tmp_path}/store"
 
 
-def announce(spark, keys):
-    """Make notifications from a dictionary of seq to key; a key of None gives a made-up broken body."""
-    return frame(
-        spark,
-        "seq bigint, body string",
-        [(seq, announcement("shop", key) if key else "{broken") for seq, key in keys.items()],
-    )
-
-
 def folders(service):
     return {row.master_key: row.path for row in service.masters.catalog().collect()}
 
@@ -83,7 +73,7 @@ def test_a_folder_store_is_served_across_runs_reruns_and_a_crash(spark, store, t
     }
 
     service.process(announce(spark, backlog))
-    assert len(service.folder.versions()) == 1
+    assert service.folder.latest().number == 1
 
     backlog[50] = "user/parts 2"
     write = VersionedFolder.write
@@ -122,7 +112,7 @@ def test_a_large_master_is_written_by_many_tasks_in_row_order(spark, tmp_path, a
     rebuild = MasterRebuild(spark, REGISTRY, f"{tmp_path}/store", f"{tmp_path}/out")
     rebuild.run()
     (folder,) = folders(rebuild).values()
-    assert len(parts(folder)) > 4
+    assert len(parts(folder)) > 4 and {part.suffix for part in parts(folder)} == {".csv"}
     assert read_parts(folder) == [["No"], *[[key] for key in keys]]
     assert rebuild.left_out().collect() == [
         ("shop", "user/parts unkeyed", "mstr/parts.csv", "Key error", "the upload lacks the key column")
@@ -139,7 +129,7 @@ def test_files_read_in_chunks_merge_as_they_do_one_at_a_time(spark, awkward_dir,
     model.objects = {name: row for name, row in model.objects.items() if name[0] == "busy"}
     model.work_off_queue()
 
-    store = FolderStore(spark, str(tmp_path), whole_file_bytes=2, chunk_bytes=16)
+    store = FolderStore(spark, str(tmp_path), ReadSizes(whole_file_bytes=2, chunk_bytes=16))
     backlog = Backlog(read_table(spark, awkward_dir, "notifications"), read_registry(spark, awkward_dir), store)
     assert_same_rows(backlog.results().drop("reason"), model.results)
     assert_same_rows(backlog.audit().drop("report"), model.audit)
@@ -154,14 +144,6 @@ def test_a_few_wanted_objects_are_named_to_the_scan(spark, awkward_dir):
     assert fetched.collect() == [("busy", "stray.csv", "Id\n1\n")]
 
 
-def test_a_file_that_vanishes_before_it_is_read_counts_as_malformed(spark, store):
-    wanted = frame(spark, "bucket_name string, object_key string", [("shop", "user/parts 1"), ("shop", "user/parts 2")])
-    contents = FolderStore(spark, store).fetch(wanted)
-    Path(store, "shop/user/parts 1").unlink()
-    files = stage_files(contents, REGISTRY).select("object_key", "is_malformed")
-    assert_same_rows(files, [("user/parts 1", True), ("user/parts 2", False)])
-
-
 def test_a_store_that_is_not_there_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(Exception, match="cannot be reached"):
         Backlog(announce(spark, {1: "user/a"}), REGISTRY, f"{tmp_path}/unmounted").results().collect()
@@ -181,3 +163,41 @@ def test_a_master_outside_the_master_folder_is_refused(spark, store, tmp_path):
     registry = FeedRegistry([Feed(0, "Loop", "user/*", "user/all.csv", "Id")])
     with pytest.raises(ValueError, match="Loop"):
         MergeService(spark, registry, store, f"{tmp_path}/out").process(announce(spark, {1: "user/a"}))
+
+
+def test_the_service_and_the_file_merge_continue_from_each_other(spark, store, tmp_path):
+    output = f"{tmp_path}/out"
+    service = MergeService(spark, REGISTRY, store, output)
+    put(store, "shop/user/parts 3", "No;price\n1;9\n")
+    service.process(announce(spark, {7: "user/parts 1"}))
+    direct = merge_file(spark, f"{store}/shop", "user/parts 2", REGISTRY.feeds[0], output)
+    service.process(announce(spark, {3: "user/parts 3"}))
+
+    assert (direct.statistics["mstr_prev_row_count"], direct.statistics["update_count"]) == (3, 1)
+    merged = [["No", "title", "price"], ["02", "", "1;50"], ["3.0", 'said "pin"', ""], ["1", "", "9"]]
+    assert read_parts(service.masters.locate("shop", "mstr/parts.csv")) == merged
+    for table in (service.results(), service.audit()):
+        rows = table.orderBy("commit_no").collect()
+        times = [time for row in rows for time in (row.started_at, row.finished_at)]
+        assert ([row.seq for row in rows], times) == ([7, None, 3], sorted(set(times)))
+
+
+@pytest.mark.parametrize("batches", [[[1, 2]], [[1], [2]]], ids=["one batch", "two batches"])
+def test_typed_masters_have_unique_keys_wherever_batches_begin(spark, tmp_path, batches):
+    texts = ["No;zip;load\nTRUE;1;0.5\ntrue;2;1\nTrue;007;2\n", "No;zip;load\nFALSE;AB1;03\n"]
+    rows = [("shop", f"user/parts {number}", text) for number, text in enumerate(texts, 1)]
+    store = frame(spark, "bucket_name string, object_key string, file_text string", rows)
+    service = MergeService(spark, REGISTRY, store, f"{tmp_path}/out", infer_types=True)
+    for batch in batches:
+        service.process(announce(spark, {seq: f"user/parts {seq}" for seq in batch}))
+    merged = [["No", "zip", "load"], ["True", "007", "2.0"], ["False", "AB1", "3.0"]]
+    assert read_parts(service.masters.locate("shop", "mstr/parts.csv")) == merged
+
+
+def test_boolean_keys_are_judged_over_all_pieces_of_a_large_file(spark, tmp_path):
+    put(tmp_path, "shop/user/flags", "Id\n" + "TRUE\ntrue\nfalse\n" * 9)
+    put(tmp_path, "shop/user/words", "Id\n" + "TRUE\ntrue\n" * 9 + "maybe\n")
+    store = FolderStore(spark, str(tmp_path), ReadSizes(whole_file_bytes=2, chunk_bytes=16))
+    backlog = Backlog(announce(spark, {1: "user/flags", 2: "user/words"}), FeedRegistry(), store, typed_keys=True)
+    keys = [(1, "True"), (1, "False"), (2, "TRUE"), (2, "true"), (2, "maybe")]
+    assert_same_rows(backlog.merges.merged().rows.select("source_turn", "key_text"), keys)

@@ -8,18 +8,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from feedfold import VersionedFolder, filesystem
+from feedfold.operators.master_state import Masters
 from feedfold.operators.ordered import number_rows
-from feedfold.operators.text_merge import Masters
 from feedfold.operators.upsert import ARRIVAL
 from feedfold.plans.triage import triage_notifications
-from feedfold.plans.typed_masters import TypedMasters, export_csv
+from feedfold.plans.typed_masters import IncompleteHistoryError, TypedMasters, export_csv
 from feedfold.queries import contacts
 from feedfold.session import concurrently
+from feedfold.sinks import versioned
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import ConcurrentWriteError, append_new
 from feedfold.sources.tables import read_table
 from feedfold.workspace import new_folder, own_scratch_folder, shared_folder, stored
-from tests.support.files import parts
+from tests.support.files import parts, put
 from tests.support.one_at_a_time import named_object
 from tests.support.results import assert_same_rows, frame, load
 
@@ -51,7 +52,29 @@ def test_a_commit_is_visible_only_once_it_has_finished(spark, folder):
 def test_the_slower_of_two_writers_is_refused(folder):
     with pytest.raises(ConcurrentWriteError), folder.commit(progress=1), folder.commit(progress=-2):
         pass
-    assert [version.progress for version in folder.versions()] == [-2]
+    assert [version.progress for version in folder.parts()] == [-2]
+
+
+def test_appended_rows_survive_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "_SPANS", (4, 2, 1))
+    monkeypatch.setattr(versioned, "_COMMITS_PER_SHELF", 3)
+    for number in range(1, 8):
+        with folder.commit() as version:
+            folder.append("numbers", version, spark.range(number - 1, number, numPartitions=1))
+    reopened = VersionedFolder(spark, folder.root)
+    assert [version.number for version in reopened.parts()] == [4, 6, 7]
+    assert_same_rows(reopened.read("numbers", "id bigint"), spark.range(7))
+
+
+def test_a_long_history_adds_little_to_what_a_commit_lists_and_reads(folder, monkeypatch):
+    for number in range(1, 5_001):
+        put(folder.root, f"commits/{(number - 1) // 256}/{number:06d}_0_a", "")
+    listed, child_names = [], filesystem.child_names
+    monkeypatch.setattr(filesystem, "child_names", lambda *where: listed.append(child_names(*where)) or listed[-1])
+    with folder.commit() as version:
+        assert version.number == 5_001
+    assert sum(map(len, listed)) < 1_000
+    assert len(folder.parts()) < 25
 
 
 def test_appending_the_same_rows_again_adds_nothing(spark, folder):
@@ -133,6 +156,25 @@ def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
     assert_same_rows(in_order(masters.published()), [("north", "a", 1, 1), ("north", "b", 2, 2)])
 
 
+def test_a_rollback_returns_to_what_was_published_before_and_leaves_other_masters_alone(spark, folder):
+    initial, masters = frame(spark, MASTER, [(1, "north", "a", 1)]), TypedMasters(folder, KEYS)
+    first = frame(spark, UPLOADS, [(1, 1, "north", 2, "b"), (2, 1, "south", 3, "c")])
+    second = frame(spark, UPLOADS, [(3, 1, "north", 4, "b"), (3, 2, "north", 5, "d")])
+    masters.merge(initial, first)
+    after_first = masters.published().collect()
+    masters.merge(initial, second)
+    with pytest.raises(IncompleteHistoryError, match="north"):
+        masters.roll_back(initial, first)
+
+    undone = masters.roll_back(initial, second)
+    assert_same_rows(undone, [("north", 3, "restore", "b", 2), ("north", 3, "delete", "d", None)])
+    assert_same_rows(masters.published().select(*after_first[0].asDict()), after_first)
+    assert len(list(Path(folder.root).glob("masters/*/master_folder=south*"))) == 1
+
+    masters.roll_back(initial, first.where("bucket_name = 'north'"))
+    assert_same_rows(masters.published().select(*KEYS, "score"), [("north", "a", 1), ("south", "c", 3)])
+
+
 def test_an_export_replaces_only_the_masters_that_it_has_rows_for(spark, folder):
     export_csv(frame(spark, MASTER, [(1, "north", "old", 1), (2, "south", "#kept", None)]), KEYS[:1], folder.root)
     records = export_csv(frame(spark, MASTER, [(1, "north", " new, ", 2)]), KEYS[:1], folder.root).records()
@@ -147,8 +189,8 @@ def test_a_master_whose_first_part_is_only_the_header_reads_back_with_one_header
     headers = frame(spark, f"{name}, columns array<string>", [("shop", "mstr/a", ["k"])])
     rows = frame(
         spark,
-        f"{name}, source_turn bigint, source_row bigint, cells array<string>",
-        [("shop", "mstr/a", None, number, [str(number)]) for number in (1, 2)],
+        f"{name}, source_commit int, source_turn bigint, source_row bigint, cells array<string>",
+        [("shop", "mstr/a", 0, None, number, [str(number)]) for number in (1, 2)],
     )
     masters = MergedMasters(folder)
     with folder.commit() as version:

@@ -1,14 +1,17 @@
 """Merging a whole backlog at once gives what merging its files one at a time gives."""
 
+import csv
+import io
 from collections import defaultdict
+from datetime import UTC
 from decimal import Decimal
 
 import pytest
 
 from feedfold.queries import service
 from feedfold.status import STATISTICS
-from tests.support.one_at_a_time import Service, type_of
-from tests.support.results import assert_same_rows
+from tests.support.one_at_a_time import Service, named_object, type_of
+from tests.support.results import assert_same_rows, load
 
 
 @pytest.fixture
@@ -24,13 +27,16 @@ def sources(model):
     ]
 
 
-def test_published_masters(spark, data_dir, model):
-    expected = [
+def records(model):
+    return [
         (*name, number, cells)
         for name, master in model.merged().items()
         for number, cells in enumerate(master.records())
     ]
-    assert_same_rows(service.merge_service_batch(spark, data_dir), expected)
+
+
+def test_published_masters(spark, data_dir, model):
+    assert_same_rows(service.merge_service_batch(spark, data_dir), records(model))
 
 
 def test_results(spark, data_dir, model):
@@ -45,6 +51,11 @@ def test_audit_log(spark, data_dir, model):
     def report(record):
         return "".join(f"{name}: {'' if record[name] is None else record[name]}\n" for name in STATISTICS)
 
+    last_merges = {(record["bucket_name"], f"mstr/{record['mstr_file_name']}"): record for record in model.audit}
+    for name, record in last_merges.items():
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows(model.masters[name].records())
+        record["mstr_new_file_size"] = len(text.getvalue().encode())
     assert_same_rows(
         service.audit_log(spark, data_dir),
         [(record["seq"], record["bucket_name"], report(record)) for record in model.audit],
@@ -55,6 +66,35 @@ def test_stream_with_restarts(spark, data_dir, model):
     assert_same_rows(service.merge_service_stream(spark, data_dir), sources(model))
 
 
+def test_missed_uploads_are_merged_between_two_backlogs(spark, data_dir):
+    model, queue = Service(data_dir), sorted(load(data_dir, "notifications"), key=lambda row: row["seq"])
+    turns = {True: [], False: []}
+    for row in queue:
+        turns[row["received_at"].replace(tzinfo=UTC) < service.CATCH_UP_AT].append(named_object(row["body"]))
+    announced = {*turns[True], *turns[False]}
+    for name in [*turns[True], *(name for name in model.uploads if name not in announced), *turns[False]]:
+        model.apply(name, None)
+    assert_same_rows(service.master_catch_up(spark, data_dir), records(model))
+
+
+def test_a_run_logs_its_merges_in_time_and_then_stops_every_queue(spark, data_dir, model):
+    rows = service.service_run_log(spark, data_dir).collect()
+    queues = {row["seq"]: row["queue_name"] for row in load(data_dir, "notifications")}
+    merges = [
+        (queues[seq], seq, "merge", bucket, key, "" if status == "Skipped" else status)
+        for seq, bucket, key, status in model.results
+        if status != "Invalid message"
+    ]
+    stops = [(queue, None, "stop", None, None, None) for queue in set(queues.values())]
+    assert_same_rows([row[:6] for row in rows], merges + stops)
+
+    in_order = sorted(rows, key=lambda row: (row.seq is None, row.seq or 0))
+    for times in zip(*[row[6:] for row in in_order]):
+        assert list(times) == sorted(times)
+    assert all(row.started_at <= row.finished_at for row in rows)
+    assert in_order[len(merges) - 1].finished_at < in_order[len(merges)].started_at
+
+
 def test_rebuild(spark, data_dir):
     assert_same_rows(service.master_rebuild(spark, data_dir), sources(Service(data_dir).rebuild()))
 

@@ -2,12 +2,16 @@
 
 import random
 
-from feedfold import Backlog
+import pytest
+
+from feedfold import Backlog, Feed, FeedRegistry
 from feedfold.feeds import MASTER
+from feedfold.operators import text_merge
 from feedfold.sources.tables import read_registry, read_table
-from tests.support.awkward_tables import START, announcement, write_table
+from tests.support.awkward_tables import START, announce, announcement, write_table
 from tests.support.one_at_a_time import Service
-from tests.support.results import assert_same_rows
+from tests.support.recording import recorded
+from tests.support.results import assert_same_rows, frame
 
 KEY_COLUMNS = ["a", "b", "c"]
 
@@ -32,7 +36,9 @@ def write_tables(folder, seed):
     write_table(folder, "notifications", [(seq, "queue", str(seq), START, body) for seq, body in enumerate(bodies)])
 
 
-def test_changing_key_columns_gives_what_merging_one_at_a_time_gives(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_task", [1_000, 12], ids=["all replayed", "larger ones in stretches"])
+def test_changing_key_columns_gives_what_merging_one_at_a_time_gives(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(text_merge, "REPLAYED_ROWS_PER_TASK", rows_per_task)
     write_tables(tmp_path, seed=8)
     model = Service(tmp_path).work_off_queue()
     notifications, store = (read_table(spark, tmp_path, name) for name in ("notifications", "stored_objects"))
@@ -44,3 +50,15 @@ def test_changing_key_columns_gives_what_merging_one_at_a_time_gives(spark, tmp_
     headers = [(bucket, master.columns) for (bucket, _), master in model.merged().items()]
     assert_same_rows(merged.headers.select("bucket_name", "columns"), headers)
     assert_same_rows(merged.rows.select(*MASTER, "source_turn", "source_row", "cells"), model.merged_rows())
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_changes_of_key_column(spark):
+    registry = FeedRegistry([Feed(0, "Parts", "user/parts", "mstr/m", "No")])
+    objects = [("shop", "user/parts", "No,Id\n1,5\n"), ("shop", "user/m", "Id,No\n6,2\n")]
+    store, jobs = frame(spark, "bucket_name string, object_key string, file_text string", objects), []
+    for count in (2, 200):
+        with recorded(spark) as work:
+            backlog = Backlog(announce(spark, {seq: objects[seq % 2][1] for seq in range(count)}), registry, store)
+            assert_same_rows(backlog.merges.merged().rows.select("source_turn"), [(count - 2,), (count - 1,)])
+        jobs.append(work.jobs)
+    assert jobs[1] < 1.2 * jobs[0]

@@ -2,18 +2,21 @@
 
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedfold import FeedRegistry, VersionedFolder, filesystem, upsert
+from feedfold import FeedRegistry, MergeService, VersionedFolder, filesystem, upsert
+from feedfold.operators.log_reports import run_summaries
 from feedfold.sources.tables import SCHEMAS, read_table
 from feedfold.streaming.intake import FirstDeliveryStream
 from feedfold.streaming.job import read_inbox
 from feedfold.streaming.merging import MasterStream
 from feedfold.streaming.monitoring import FeedTrafficStream, IdleStopStream, WriteConfirmationStream
 from feedfold.streaming.recovery import rehearse_crash
-from feedfold.streaming.replay import deliveries
+from feedfold.streaming.replay import deliveries, replay
+from feedfold.streaming.worker import Worker
 from tests.support.awkward_tables import announcement
 from tests.support.results import assert_same_rows, frame
 
@@ -74,39 +77,71 @@ def test_a_message_is_passed_on_once_across_a_crash(folder, deliver, messages):
     deliver(job, messages(("q", "m1", 1, None), ("q", "m1", 2, None), ("other", "m1", 3, "x")), crash=True)
     deliver(job, messages(("q", "m1", 10**6, None), ("q", "m2", 10**6, None)).union(straggler))
     assert_same_rows(job.messages().select("seq", "body"), [(2, None), (4, "x"), (6, None)])
+    assert any(Path(folder.root).glob("progress/state/**/*.changelog"))
+    assert "RocksDB" not in folder.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_late_traffic_counts_in_its_own_hour_and_a_replay_counts_once(folder, deliver, messages):
     job = FeedTrafficStream(folder, FeedRegistry())
     deliver(job, messages(("q", "m1", 5, UPLOAD), ("q", "m2", 6_000, UPLOAD)), crash=True)
     deliver(job, messages(("q", "m3", 9_000, announcement("shop", "user/b", size=5, time="2026-03-02T12:59:59.999Z"))))
-    assert_same_rows(job.traffic(), [(NOON, None, 2, 15, 1), (at(6_000), None, 1, 10, 0)])
+    assert_same_rows(job.current(), [(NOON, None, 2, 15, 1), (at(6_000), None, 1, 10, 0)])
 
 
-def test_stop_events_come_once_and_open_sessions_survive_restarts(folder, deliver, messages):
+@pytest.mark.parametrize("batches", [1, 3, 5])
+def test_stop_events_do_not_depend_on_batches_when_time_runs_against_arrival(folder, messages, batches):
+    arrivals = [("q", 0), ("other", 17), ("q", 14), ("other", -10), ("other", 3)]
+    job = IdleStopStream(folder, state_partitions=1)
+    replay(job, messages(*[(queue, "", minute, None) for queue, minute in arrivals]), "seq", batches)
+    job.close()
+    assert_same_rows(job.stops(), [("q", at(29), 2, "stop"), ("other", at(32), 3, "stop")])
+
+
+def test_early_stop_events_go_by_their_own_queue_come_once_and_survive_restarts(folder, deliver, messages):
     def job():
-        return IdleStopStream(folder, idle_limit=timedelta(minutes=5))
+        return IdleStopStream(folder, timedelta(minutes=5), lateness=timedelta(minutes=1), state_partitions=1)
 
-    deliver(job(), messages(("early", "", 0, None), ("q", "", 3, None), ("q", "", 7, None)), crash=True)
-    assert_same_rows(job().settled(), [("early", at(5), 1, "stop")])
-    deliver(job(), messages(("q", "", 11, None), ("q", "", 16, None), ("far behind", "", -500, None)))
+    deliver(job(), messages(("slow", "", 0, None), ("q", "", 0, None), ("q", "", 7, None)), crash=True)
+    assert_same_rows(job().stops(), [("q", at(5), 1, "stop")])
+    deliver(job(), messages(("q", "", 11, None), ("q", "", 16, None), ("slow", "", 4, None)))
     job().close()
     job().close()
-    stops = [("early", at(5), 1), ("q", at(16), 3), ("q", at(21), 1), ("far behind", at(-495), 1)]
-    assert_same_rows(job().settled().drop("action"), stops)
+    stops = [("q", at(5), 1), ("q", at(16), 2), ("q", at(21), 1), ("slow", at(9), 2)]
+    assert_same_rows(job().stops().drop("action"), stops)
+
+
+@pytest.mark.parametrize("batches", [1, 3, 5])
+def test_confirmations_do_not_depend_on_batches_when_time_runs_against_arrival(folder, messages, batches):
+    arrivals = [(0, UPLOAD), (12, announcement("other", "mstr/a.csv")), (9, WRITE), (21, WRITE), (11, UPLOAD)]
+    job = WriteConfirmationStream(folder, FeedRegistry(), state_partitions=1)
+    replay(job, messages(*[("q", "", *arrival) for arrival in arrivals]), "seq", batches)
+    assert_same_rows(job.current().select("seq", "write_seq", "wait_seconds"), [(1, 3, 540.0), (5, 4, 600.0)])
 
 
-def test_an_alert_is_raised_while_the_stream_runs_and_a_later_batch_can_confirm(folder, deliver, messages):
-    job = WriteConfirmationStream(folder, FeedRegistry())
+def test_an_alert_is_raised_while_the_stream_runs_and_a_late_write_withdraws_it(folder, deliver, messages):
+    job = WriteConfirmationStream(folder, FeedRegistry(), state_partitions=1)
     deliver(job, messages(("q", "", 0, UPLOAD), ("q", "", 0, WRITE), ("q", "", 20, UPLOAD)), crash=True)
-    assert job.settled().select("seq", "write_seq").collect() == [(1, None)]
-    deliver(job, messages(("q", "", 30, WRITE), ("q", "", 30, WRITE), ("q", "", 30, UPLOAD)))
-    job.close()
+    assert job.alerts(now=at(20)).select("seq").collect() == [(1,)]
+    deliver(job, messages(("q", "", 30, WRITE), ("q", "", 30, WRITE), ("q", "", 30, UPLOAD), ("q", "", 1, WRITE)))
     assert_same_rows(
-        job.settled().select("seq", "write_seq", "wait_seconds"), [(1, None, None), (3, 4, 600.0), (6, None, None)]
+        job.current().select("seq", "write_seq", "wait_seconds"), [(1, 7, 60.0), (3, 4, 600.0), (6, None, None)]
     )
 
 
+def test_a_worker_logs_each_merge_once_and_reports_on_its_own_log(spark, tmp_path, messages):
+    store = frame(spark, "bucket_name string, object_key string, file_text string", [("shop", "user/a.csv", "Id\n1\n")])
+    worker = Worker(MergeService(spark, FeedRegistry(), store, f"{tmp_path}/out"), "box", timedelta(seconds=0.2))
+    messages(("q", "", 0, UPLOAD), ("q", "", 1, WRITE), ("q", "", 2, UPLOAD)).write.parquet(f"{tmp_path}/inbox")
+    for _ in range(2):
+        worker.serve(read_inbox(spark, f"{tmp_path}/inbox", SCHEMAS["notifications"]), timedelta(seconds=0.1))
+
+    assert_same_rows(worker.outgoing().select("queue_name", "instance_id"), [("q", "box"), (None, "box")])
+    assert_same_rows(run_summaries(worker.log()).select("attempt_count", "is_completed"), [(3, True), (0, True)])
+    figures = ["attempt_count", "success_count", "rows_updated", "rows_added", "bytes_written"]
+    assert worker.daily_report().select(*figures).collect() == [(3, 2, 1, 1, 5)]
+    assert worker.lost_updates().collect() == []
+
+
 def test_every_batch_publishes_a_whole_master_whatever_order_rows_come_in(spark, folder, deliver, awkward_dir):
     master, uploads = (read_table(spark, awkward_dir, name) for name in ("account_master", "account_uploads"))
     job = MasterStream(folder, master, "account_id")
@@ -115,7 +150,7 @@ def test_every_batch_publishes_a_whole_master_whatever_order_rows_come_in(spark,
     assert_same_rows(job.master(), upsert(master, some, ["account_id"]))
     deliver(job, uploads.where("line_no % 6 != 0"))
     assert_same_rows(job.master(), upsert(master, uploads, ["account_id"]))
-    assert len(folder.versions()) == 2
+    assert folder.latest().number == 2
 
 
 def test_a_replay_loses_no_row_whose_position_a_double_cannot_hold(spark, tmp_path):
