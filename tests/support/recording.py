@@ -22,9 +22,9 @@ class Work:
         return [node for plan in self.plans.values() for node in below(plan) if re.search(pattern, node["nodeName"])]
 
     def assert_sound(self, python_allowed=False):
-        assert self.plans
+        assert self.plans, "nothing was run"
         unwanted = self.nodes(_CANNOT_SCALE if python_allowed else f"{_CANNOT_SCALE}|{_PYTHON}")
-        assert [node["simpleString"] for node in unwanted] == []
+        assert not unwanted, [node["simpleString"] for node in unwanted]
 
 
 def below(node):

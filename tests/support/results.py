@@ -4,6 +4,7 @@ import io
 import math
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedfold.sources.tables import SCHEMAS
-
 
 def frame(spark, schema, rows):
     """Make a DataFrame from tuples."""
@@ -45,8 +44,8 @@ def load(data_dir, name):
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

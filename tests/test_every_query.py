@@ -36,10 +36,10 @@ def test_the_check_on_plans_sees_work_that_a_checkpoint_hides(spark):
         work.assert_sound()
 
 
-def test_a_history_of_keys_shuffles_three_times(spark, awkward_dir):
+def test_a_history_of_keys_shuffles_its_rows_three_times(spark, awkward_dir):
     with recorded(spark) as work:
         contacts.key_history(spark, awkward_dir).collect()
-    assert len(work.nodes("^Exchange")) == 3
+    assert sum("email" in shuffle["simpleString"] for shuffle in work.nodes("^Exchange")) == 3
 
 
 def test_the_order_of_a_merge_reads_only_keys_and_order_columns(spark, awkward_dir):

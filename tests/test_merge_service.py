@@ -141,7 +141,7 @@ def test_a_few_wanted_objects_are_named_to_the_scan(spark, awkward_dir):
     wanted = frame(spark, "bucket_name string, object_key string", [("busy", "stray.csv"), ("quiet", "it's gone")])
     fetched = TableStore(read_table(spark, awkward_dir, "stored_objects")).fetch(wanted).whole
     assert re.search(r"PushedFilters: .*In\(object_key", plan_of(fetched))
-    assert fetched.collect() == [("busy", "stray.csv", "Id\n1\n")]
+    assert fetched.collect() == [("busy", "stray.csv", 5, "Id\n1\n", None)]
 
 
 def test_a_store_that_is_not_there_is_an_error_rather_than_empty(spark, tmp_path):
