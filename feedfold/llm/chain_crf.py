@@ -35,7 +35,8 @@ def loss_and_gradient(
     agreements = np.count_nonzero(labels[inner] == labels[inner + 1])
     expected_agreements = _sigmoid(bonus + np.logaddexp(0, left + right) - np.logaddexp(left, right)).sum()
     by_feature = (_sigmoid(evidence + forward + backward) - labels) @ features
-    return log_partition - evidence @ labels - bonus * agreements, np.append(by_feature, expected_agreements - agreements)
+    loss = log_partition - evidence @ labels - bonus * agreements
+    return loss, np.append(by_feature, expected_agreements - agreements)
 
 
 def fit(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float, steps: int) -> np.ndarray:

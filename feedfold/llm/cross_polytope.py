@@ -84,7 +84,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 def _nearest(nearness: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take the ``count`` greatest entries out of each row. Give their places, and how far each falls short of the top."""
+    """Take the ``count`` greatest entries out of each row. Give their places, and their gaps to the greatest."""
     rows, places, values = np.arange(len(nearness)), [], []
     for _ in range(count):
         places.append(nearness.argmax(axis=1))

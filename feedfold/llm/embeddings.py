@@ -38,7 +38,8 @@ def group_near_vectors(
     Adds ``n_links``, the other rows linked directly; ``component_id``, the smallest ``vec_id`` reachable; and
     ``kept``, where that is the row's own. No link is false. A vector that is null, empty or zero, or that holds a
     null or non-finite number, links with nothing, and neither do vectors of different lengths. Repeated rows link
-    with each other. A group whose ids are all null has a null ``component_id``, and its rows are kept.
+    with each other. A group whose ids are all null has a null ``component_id``, and its rows are kept. Further
+    columns pass through, unless they are named like a result. No rows give no rows.
 
     :param recall: the chance to find a pair at exactly ``min_cosine``, at any size; nearer pairs fare better.
     :param block_size: the vectors that one side of a task's comparison is meant to hold.
@@ -76,7 +77,8 @@ def _verify_buckets(nodes: DataFrame, family: CrossPolytopes, min_cosine: float,
     )
     crowded = broadcast_if_small(aggregated(entries, _BUCKET, size="count(*)").where(F.col("size") > block_size))
     blocks = f"coalesce(ceil(size / {block_size}), 1)"
-    dealt = with_columns(salted_join(entries, crowded, _BUCKET, "size", "left"), block=f"pmod(xxhash64(node), {blocks})")
+    sized = salted_join(entries, crowded, _BUCKET, "size", "left")
+    dealt = with_columns(sized, block=f"pmod(xxhash64(node), {blocks})")
     tiled = with_columns(
         dealt.withColumn("against", F.explode(F.expr(f"sequence(0, {blocks} - 1)"))),
         low="least(block, against)",

@@ -43,7 +43,8 @@ def with_measures(documents: DataFrame, window_words: int = 8) -> DataFrame:
 
     Adds ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters among
     :data:`SYMBOLS`; ``n_lines``, the lines with a word; ``n_dup_lines``, those equal to an earlier one; and
-    ``n_repeat_words``, the words in any window of ``window_words`` that the text has more than once.
+    ``n_repeat_words``, the words in any window of ``window_words`` that the text has more than once. All are 0
+    for a null or empty text, and a text of any length is measured whole.
     """
     if window_words < 2:
         raise ValueError("a window needs at least two words")
@@ -57,6 +58,8 @@ def judge_by_host(measured: DataFrame, host: str = "source", rules: QualityRules
     Adds ``base_failed``; ``rule_failed``, for any rule; ``host_failure_rate``, the posterior mean; ``host_blocked``;
     and ``kept``, for a document that breaks no rule on a host that is not blocked. Documents with a null host have
     nothing in common: they get the prior's rate and are judged by the rules alone. Repeated rows each count.
+    A rate exactly at the limit does not block. Further columns pass through, unless they are named like a result.
+    No rows give no rows.
     """
     base = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     further = (

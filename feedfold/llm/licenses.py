@@ -66,19 +66,19 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     Adds ``n_words``; ``n_base``, the number of base matches; ``first_word`` and ``last_word``, where the first and
     the last of those start, or null; ``base_labels``; ``detections``, those not suppressed, with their first and last
     word from 0; ``labels``, of both; and ``score``, the greatest confidence. A text without a match, a null one too,
-    has empty arrays and the score 0.
+    has empty arrays and the score 0. Every row is scanned by itself and whole, in time linear in its length. Further
+    columns pass through, unless they are named like a result. No rows give no rows.
     """
     rules = standard_rules() if rules is None else rules
     if not rules:
         raise ValueError("there must be at least one rule")
     keywords = literal(*sorted({keyword for rule in rules for keyword in rule.keywords}))
-    # The Kelvin sign is the only character beyond ASCII that would turn into an ASCII letter alone.
-    masked = literal("\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}")
+    # Every word is followed by its number, so that a match says by itself where it lies.
+    numbered = "array_join(transform(words, (word, place) -> ' ' || word || '@' || place), '')"
     steps = {
-        "words": f"array_remove(split(lower(replace(coalesce(text, ''), {masked})), r'{_SEPARATORS}'), '')",
+        "words": f"array_remove(split({_lowered('text')}, r'{_SEPARATORS}'), '')",
         "keywords": f"array_intersect(words, array({keywords}))",
-        # Every word is followed by its number, so that a match says by itself where it lies.
-        "numbered": "IF(size(keywords) > 0, array_join(transform(words, (it, at) -> ' ' || it || '@' || at), ''), NULL)",
+        "numbered": f"IF(size(keywords) > 0, {numbered}, NULL)",
         "found": f"IF(numbered IS NULL, array(), sort_array(flatten({_matches(rules)})))",
         "base": "filter(found, it -> it.base)",
         # A rule starts at most one match per word, so all that overlaps a match lies this near it in the list.
@@ -99,6 +99,14 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     return unboxed(boxed(documents, scan=F.expr(scan)).select("row", "scan.*"), *results)
 
 
+def _lowered(text: Sql) -> Sql:
+    """Lower-case a text so that, in any locale, letters of ASCII stay within it and no others enter it."""
+    masked = dict.fromkeys("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}")
+    for letter, stand_in in {"I": "i", **masked}.items():
+        text = f"replace({text}, {literal(letter, stand_in)})"
+    return f"coalesce(lower({text}), '')"
+
+
 def _step_by_step(steps: dict[str, Sql], result: Sql) -> Sql:
     """Bind each step's value to its name, so that it is computed once per text however often it is used."""
     for name, value in reversed(steps.items()):

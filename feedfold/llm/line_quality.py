@@ -74,7 +74,8 @@ class LineQualityModel:
         """Add ``line_scores`` and ``score``, from ``text`` alone and without a shuffle.
 
         The first gives each line that has a word its probability of being good. The second is their mean, weighted
-        by the lines' lengths, and 0 for a text without words.
+        by the lines' lengths, and 0 for a text that is null or without words. Every row is scored by itself and whole.
+        Further columns pass through, unless they are named like a result. No rows give no rows.
         """
         scored = on_texts(partial(_score, weights=np.array(self.weights)), "line_scores array<double>, score double")
         return unboxed(boxed(documents, scored=scored).select("row", "scored.*"), "line_scores", "score")
@@ -140,5 +141,6 @@ def _score(texts: pa.Array, weights: np.ndarray) -> pa.StructArray:
     owner, characters, features = line_features(texts)
     counts = np.bincount(owner, minlength=len(texts))
     good = chain_crf.marginals(weights, features, counts)
-    score = np.bincount(owner, good * characters, len(texts)) / np.maximum(np.bincount(owner, characters, len(texts)), 1)
+    in_good_lines, in_all = (np.bincount(owner, weight, len(texts)) for weight in (good * characters, characters))
+    score = in_good_lines / np.maximum(in_all, 1)
     return pa.StructArray.from_arrays([lists(good, counts), score], ["line_scores", "score"])

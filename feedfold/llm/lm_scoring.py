@@ -88,7 +88,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: LmSettings
     A text's tokens are its words, split at ASCII white space and with A to Z lower-cased, and one end token. So a
     null or empty text has one token. Repeated rows are counted and scored each. Without training documents every
     token is the unknown one, and all scores are 0. Other columns than ``doc_id`` are not passed on. The counts are
-    exact; the trained model differs slightly with the partitioning.
+    exact; the trained model differs slightly with the partitioning. No rows give no rows.
 
     :return: ``doc_id``; ``held_out``; ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``; and the
         text's log10 probability under add-one unigrams, ``base_score``, and under the model, ``score``.

@@ -24,7 +24,7 @@ class LogBilinear:
     def __init__(self, frequencies: np.ndarray, context: int, dimensions: int, seed: int = 0) -> None:
         symbols = len(frequencies)
         self.frequencies, self.context = frequencies, context
-        self._shapes = [(symbols + 1, dimensions), (context * dimensions, dimensions), (symbols, dimensions), (symbols,)]
+        self._shapes = [(rows, dimensions) for rows in (symbols + 1, context * dimensions, symbols)] + [(symbols,)]
         self._bounds = offsets_of([math.prod(shape) for shape in self._shapes]).tolist()
         self.state = np.full((2, self._bounds[-1]), 1e-2, np.float32)
         """All parameters, and the running sums of their squared gradients."""

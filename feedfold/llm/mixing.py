@@ -61,7 +61,8 @@ def balance(sized: DataFrame, weights: Weights, budget: float = 1.0, max_copies:
     by half a document at most. The null source is a source like any other. A null or negative size counts as 0; such
     a row has the rate 1, or 0 in a source whose target is 0. Results do not depend on partitioning or on the run.
 
-    Also adds ``source_size``, the source's ``target`` and the ``rate`` before rounding.
+    Also adds ``source_size``, the source's ``target`` and the ``rate`` before rounding. Repeated rows are rounded
+    each. Further columns pass through, unless they are named like a result. No rows give no rows.
 
     :param sized: rows with ``source`` and ``size``, the number of tokens.
     """

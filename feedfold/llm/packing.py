@@ -36,8 +36,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_pool: int = PIECES_
     """Give each row a ``sequence_id`` and its ``offset`` there, such that sequences are gapless from 0.
 
     Every row is packed, repeated ones each. A null or negative ``length`` takes no room, and one beyond
-    ``capacity`` is an error. Results do not depend on partitioning or on the run. All columns are saved once and
-    shuffled once, so drop unused ones.
+    ``capacity`` is an error. Results do not depend on partitioning or on the run, and no rows give no rows. Further
+    columns pass through, unless they are named like a result; they are saved once and shuffled once, so drop unused
+    ones.
     """
     length = F.greatest(F.col("length"), F.lit(0)).cast("long")
     keyed = boxed(pieces, length=length, row_id=F.monotonically_increasing_id())

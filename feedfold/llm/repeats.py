@@ -48,7 +48,8 @@ def remove_repeats(
 
     Earlier means in a document of smaller ``doc_id``, or further up in the same one; occurrences may overlap but
     never cross documents. Null ids come last, and different texts under one id are ordered by their hash. Rows
-    that agree in id and text are one document and get the same result.
+    that agree in id and text are one document and get the same result. A null text is empty, and one of any length
+    is searched whole. Further columns pass through, unless they are named like a result. No rows give no rows.
 
     Adds ``removed``, the maximal removed spans as byte offsets ``start`` and ``end``, and ``kept_bytes``.
 

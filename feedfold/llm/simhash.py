@@ -38,8 +38,8 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
     """Add the 64-bit ``fingerprint`` of each ``text``, as a bigint.
 
     A to Z are lower-cased, and every run of ``shingle_words`` words is joined by spaces and hashed with XXH64.
-    A bit is set if it is set in more than half of these hashes. A shorter text is one shingle, and a text without
-    words has the fingerprint zero.
+    A bit is set if it is set in more than half of these hashes. A shorter text is one shingle, and a text that is
+    null or without words has the fingerprint zero. A text of any length is hashed whole.
     """
 
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -51,7 +51,9 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
 def group_near_copies(fingerprinted: DataFrame, max_distance: int = 4, tree_size: int = TREE_SIZE) -> DataFrame:
     """Add ``component_id``, the smallest ``doc_id`` reachable by steps of at most ``max_distance`` differing bits.
 
-    It is null only if the whole group has null ids. All columns are saved once, so drop unused ones.
+    It is null only if the whole group has null ids. A null fingerprint is zero, repeated rows are each returned, and
+    no rows give no rows. Further columns pass through, unless they are named like the result; they are saved once,
+    so drop unused ones.
 
     :param tree_size: the fingerprints that a tree is meant to hold. Results do not depend on it.
     """

@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule fits its host and all subdomains if the path starts with the rule's. The longest rule wins, then that
     with the longer host, then the one that blocks. Without one, ``rule`` is null and the verdict is ``default``.
     Hosts have A to Z lower-cased and are otherwise taken as written. A URL that is null or lacks ``://`` has an
-    empty host and path. All columns are saved once and shuffled once, so drop unused ones.
+    empty host and path. Repeated rows are judged each, and no rows give no rows. Further columns pass through,
+    unless they are named like a result; they are saved once and shuffled once, so drop unused ones.
 
     :param rules: rows of ``verdict``, ``host`` and ``path``. A null path fits every path. Rules without a verdict, and
         those whose host or path no URL can have, are ignored.
@@ -63,7 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         rule="best.rule",
         verdict=F.coalesce("best.verdict", F.lit(default)),
     )
-    return unboxed(salted_join(rows, checkpointed(judged), ["host", "path"], "pages"), "host", "path", "rule", "verdict")
+    joined = salted_join(rows, checkpointed(judged), ["host", "path"], "pages")
+    return unboxed(joined, "host", "path", "rule", "verdict")
 
 
 def _labels(host: str) -> Column:

@@ -1,37 +1,8 @@
-"""Small corpora in which odd rows are the rule. All their texts are made up for these tests."""
-
-import random
+"""A corpus in which odd rows are the rule. Its texts are made up for these tests."""
 
 import pytest
 
-from tests.support.results import frame
-
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-
-# Names that the operators use inside, and one that needs quoting.
-CLASHING = ["row", "row_id", "node", "digest", "draw", "key", "words", "spans", "documents", "_salt", "_slice", "a.`b"]
-
-
-def prose(seed, words):
-    dice = random.Random(seed)
-    syllables = ["ka", "lo", "mi", "Ren", "tü", "é", "sa", "中", "vo", "ne", "📦"]
-    spaces = [" "] * 12 + [".\n", ", ", "\t"]
-    return "".join("".join(dice.choices(syllables, k=3)) + dice.choice(spaces) for _ in range(words))
-
-
-def documents(spark, rows):
-    """Make documents from (doc_id, text) or (doc_id, text, source)."""
-    return frame(spark, SCHEMA, [(doc_id, text, None, *(source or ["s"]), None) for doc_id, text, *source in rows])
-
-
-def with_clashes(rows, *results):
-    """Add columns named like the operators' own, and like some of their ``results``."""
-    return rows.withColumns({name: rows[rows.columns[0]].cast("string") for name in [*CLASHING, *results]})
-
-
-def assert_clashes_untouched(result_rows, key="doc_id"):
-    for row in result_rows:
-        assert {row[name] for name in CLASHING} == {None if row[key] is None else str(row[key])}
+from tests.llm.corpora import prose
 
 
 @pytest.fixture(scope="session")

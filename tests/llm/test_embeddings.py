@@ -8,7 +8,7 @@ import pytest
 from feedfold.llm import cross_polytope
 from feedfold.llm.embeddings import group_near_vectors
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame
 

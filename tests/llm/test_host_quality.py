@@ -7,7 +7,7 @@ import pytest
 
 from feedfold.llm.host_quality import MEASURES, beta_prior, judge_by_host, with_measures
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, prose, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, prose, with_clashes
 from tests.support.results import frame
 
 
@@ -25,7 +25,8 @@ def test_measures_and_base_rules_on_odd_and_repetitive_texts(spark, odd_rows):
 
 
 def test_a_host_is_blocked_only_on_enough_evidence(spark, as_if_large):
-    hosts = {f"usual{number}": (40, number % 8) for number in range(40)} | {"spam": (60, 45), "new": (4, 3), None: (60, 50)}
+    hosts = {f"usual{number}": (40, number % 8) for number in range(40)}
+    hosts |= {"spam": (60, 45), "new": (4, 3), None: (60, 50)}
     rows = [
         (number, "too short" if number < failures else prose(number, 30), host)
         for host, (count, failures) in hosts.items()

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from feedfold.llm.licenses import KINDS, scan_licenses, standard_rules
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support.recording import recorded
 
 BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -22,15 +22,15 @@ NOTICES = {
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
     "Copyright (c) 2020 Someone. All rights reserved. GPLv3": ["all-rights-reserved", "copyright", "gpl-3"],
     "Apache License, Version 2.0; apache license version 20": ["apache", "apache-2"],
-    "Er kam mit dem Zug, without a driver's license; cc by ncé; thunder the mit": [],
+    "Er kam mit dem Zug, without a fishing license; cc by ncé; under the MİT license": [],
 }
 
 
 def base_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", by_hand.lowered(text))
     phrases = [(phrase.split(), label) for phrase, label in BASE.items()]
-    starts = range(len(words))
-    return len(words), [(at, label) for at in starts for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    tried = ((at, phrase, label) for at in range(len(words)) for phrase, label in phrases)
+    return len(words), [(at, label) for at, phrase, label in tried if words[at : at + len(phrase)] == phrase]
 
 
 def test_base_places_on_odd_rows_without_python_or_a_shuffle(spark, odd_rows):

@@ -8,7 +8,7 @@ import pytest
 
 from feedfold.llm import chain_crf, queries
 from feedfold.llm.line_quality import LineQualityModel
-from tests.llm.conftest import assert_clashes_untouched, documents, prose, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, prose, with_clashes
 from tests.support.results import frame, load
 
 LABELS = "doc_id bigint, quality int"
@@ -39,7 +39,8 @@ def test_marginals_loss_and_gradient():
 def test_lines_of_one_document_get_their_own_labels_and_odd_rows_a_score(spark, odd_rows):
     examples = [(100 + number, (junk, prose)[number % 2](number, 80)) for number in range(200)]
     labels = [(doc_id, doc_id % 2) for doc_id, _ in examples] + [(None, 1), (1, 1), (5, None), (101, 1), (999, 0)]
-    model = LineQualityModel.fit(with_clashes(documents(spark, examples + odd_rows), "label"), frame(spark, LABELS, labels))
+    corpus = with_clashes(documents(spark, examples + odd_rows), "label")
+    model = LineQualityModel.fit(corpus, frame(spark, LABELS, labels))
 
     good, bad = prose("good", 300), junk("bad", 100)
     found = model.score(with_clashes(documents(spark, [*odd_rows, (50, f"{good}\n{bad}")]), "score")).collect()

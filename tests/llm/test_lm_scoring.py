@@ -12,7 +12,7 @@ from feedfold.llm import queries
 from feedfold.llm.lm_scoring import END, LmSettings, score_documents
 from feedfold.llm.log_bilinear import LogBilinear
 from tests.llm import by_hand
-from tests.llm.conftest import documents, with_clashes
+from tests.llm.corpora import documents, with_clashes
 from tests.support.recording import recorded
 
 
@@ -34,14 +34,15 @@ def test_the_model_is_normalised_and_learns_from_noise_contrast():
 def test_counts_and_base_scores_on_odd_rows(spark, odd_rows):
     counts = Counter(token for doc_id, text, _ in odd_rows if doc_id not in (6, 11) for token in tokens(text))
     total, texts = counts.total(), {doc_id: tokens(text) for doc_id, text, _ in odd_rows}
+    corpus, mass = with_clashes(documents(spark, odd_rows), "score"), total + len(counts) + 1
     with recorded(spark) as work:
-        found = score_documents(with_clashes(documents(spark, odd_rows), "score"), F.col("doc_id").isin(6, 11)).collect()
+        found = score_documents(corpus, F.col("doc_id").isin(6, 11)).collect()
     work.assert_sound(python_allowed=True)
     assert len(found) == len(odd_rows)
     for row in found:
         own = [counts[token] for token in texts[row.doc_id]]
         assert row[1:5] == (row.doc_id in (6, 11), len(own), sum(count > 0 for count in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own))
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / mass) for count in own))
         assert -math.inf < row.score < 0
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedfold.llm import mixing
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame
 

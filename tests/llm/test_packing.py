@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from feedfold.llm import packing
 from feedfold.llm.tokens import token_pieces, tokenizer_file
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support.results import assert_same_rows, frame
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no folder of tokenizers is named")
@@ -33,7 +33,7 @@ def test_local_search_keeps_all_pieces_and_leaves_no_improving_exchange(lengths)
     assert all(sum(pieces) <= 30 for pieces in bins)
     for taker, giver in permutations(bins, 2):
         for counts in [(0, 1), (1, 1), (1, 2), (2, 1)]:
-            shifts = {sum(got) - sum(lost) for lost in combinations(taker, counts[0]) for got in combinations(giver, counts[1])}
+            shifts = {sum(got) - sum(lost) for lost, got in product(*map(combinations, (taker, giver), counts))}
             assert not any(shift > 0 and sum(giver) < sum(taker) + shift <= 30 for shift in shifts)
 
 
@@ -44,10 +44,11 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, odd_rows, name):
     parts = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u0085", "\u3000", "\x1c"]
     parts += ["'s", "it", "é", "中", "7", "!", ".", ",", "<|endoftext|>"]
     rows = [*odd_rows, *((100 + number, "".join(dice.choices(parts, k=dice.randrange(40)))) for number in range(500))]
+    encoded = [(doc_id, model.encode(text or "", add_special_tokens=False).ids) for doc_id, text, *_ in rows]
     expected = [
         (doc_id, piece, start, len(ids), np.array(ids, "<u4").tobytes())
-        for doc_id, text, *_ in rows
-        for piece, (start, ids) in enumerate(by_hand.pieces([*model.encode(text or "", add_special_tokens=False).ids, 0], 32))
+        for doc_id, own in encoded
+        for piece, (start, ids) in enumerate(by_hand.pieces([*own, 0], 32))
     ]
     assert_same_rows(token_pieces(with_clashes(documents(spark, rows), "ids"), tokenizer_file(name), 32), expected)
 

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from feedfold.workspace import stored
-from tests.llm.conftest import documents, prose, with_clashes
+from tests.llm.corpora import documents, prose, with_clashes
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no folder of tokenizers is named")
 

@@ -1,7 +1,7 @@
 """Removing repeated passages gives what remembering every window gives."""
 
-import hashlib
 import random
+from hashlib import sha256
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from feedfold.llm import bwt, queries, repeats
 from feedfold.llm.arrays import joined_bytes
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, load
 
@@ -69,7 +69,7 @@ def test_an_empty_table_and_a_senseless_length(spark):
 def test_the_query_on_the_sample_tables(spark, test_data):
     rows = sorted(load(test_data / "sf0.001", "documents"), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, by_hand.without_repeats([row["text"] for row in rows], 100))
     ]
     assert_same_rows(queries.repeated_passages(spark, str(test_data / "sf0.001")), expected)

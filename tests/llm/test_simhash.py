@@ -8,7 +8,7 @@ import pytest
 
 from feedfold.llm import bk_trees, queries, simhash
 from tests.llm import by_hand
-from tests.llm.conftest import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame, load
 

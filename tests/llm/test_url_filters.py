@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from feedfold.llm import queries
 from feedfold.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
-from tests.llm.conftest import assert_clashes_untouched, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame
 
