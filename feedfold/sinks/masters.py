@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedfold import filesystem
 from feedfold.compression import compression_ending
 from feedfold.feeds import MASTER
 from feedfold.frames import aggregated, broadcast_if_small, no_rows, shaped_as, stack, with_columns
@@ -149,7 +150,10 @@ class CsvMasters(MasterCatalog):
 
     def _read_back(self, split_fields: bool) -> DataFrame:
         catalog = self.catalog()
-        paths = [self.folder.path("masters", version) for version in self.holding_versions(catalog)]
+        latest = self.folder.latest()
+        is_only = latest and latest.number == 1 and filesystem.exists(self.spark, self.folder.path("masters", latest))
+        versions = [latest] if is_only else self.holding_versions(catalog)
+        paths = [self.folder.path("masters", version) for version in versions]
         folder_of_file = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$')"
         current = catalog.selectExpr(*self.names, "substring_index(path, '/', -2) AS table")
         texts = record_texts(read_files(self.spark, paths, ReadSizes()), Dialect())

@@ -85,14 +85,18 @@ def read_files(spark: SparkSession, paths: list[str], sizes: ReadSizes, wanted:
     listed = filesystem.load(spark, reader, paths).where("NOT contains(_metadata.file_name, ':')")
     names = None if wanted is None else broadcast_if_small(wanted)
 
-    def those(test: Sql, *columns: Sql) -> DataFrame | None:
-        if not partition_count(listed.where(test)):
-            return None
+    def described(test: Sql, *columns: Sql) -> DataFrame:
         files = listed.where(test).selectExpr("path AS file_path", "length AS size_bytes", *columns)
         return files if names is None else files.join(names, "file_path")
 
+    def those(test: Sql, *columns: Sql) -> DataFrame | None:
+        return described(test, *columns) if partition_count(listed.where(test)) else None
+
     is_small = f"_metadata.file_size <= {sizes.whole_file_bytes}"
     is_plain = f"{compression_ending('_metadata.file_name')} = ''"
+    if wanted is None and those(f"NOT ({is_small} AND {is_plain})") is None:
+        return _as_texts(described("true", "content"))
+
     parts = [_as_texts(no_rows(spark, "file_path string, size_bytes bigint, content binary"))]
     if (small := those(f"{is_small} AND {is_plain}", "content")) is not None:
         parts.append(_as_texts(small if wanted is None else stored(small, "small-files")))

@@ -41,8 +41,9 @@ def recorded(spark):
         settings = context.getConf()
         for option in ("compress", "rolling.enabled"):
             settings.set(f"spark.eventLog.{option}", "false")
+        place = jvm.java.net.URI(Path(folder).as_uri())
         listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-            "work", jvm.scala.Option.empty(), jvm.java.net.URI(f"file:{folder}"), settings, context.hadoopConfiguration()
+            "work", jvm.scala.Option.empty(), place, settings, context.hadoopConfiguration()
         )
         context.listenerBus().waitUntilEmpty()
         listener.start()
