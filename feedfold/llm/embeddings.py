@@ -4,19 +4,25 @@ Equal vectors are hashed once and stand for all their rows. Pairs never leave th
 returns counts per vector and a spanning forest. A pair that meets in several tables is counted in the first only,
 which a task can tell because each vector carries its probes. A crowded bucket is cut into blocks, and each two
 blocks make a task of their own, so nothing is capped and no task grows with the data.
+
+That would still be quadratic for a flood of near copies. But vectors within half the linking angle of one point,
+a *clump*, are all linked by the triangle inequality. A sample shows where such floods lie, and their members are
+compared only with the vectors outside their clump.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, broadcast_if_small, with_columns
+from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
 from feedfold.llm.arrays import lists
 from feedfold.llm.cross_polytope import CrossPolytopes, meet, visits
 from feedfold.llm.links import spanning_links, with_leaders
@@ -28,6 +34,9 @@ BLOCK_SIZE = 512
 _USABLE = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
 _BUCKET = ["dimensions", "table", "bucket"]
 _VALUES_AT_ONCE = 1 << 17
+_SAMPLED_VECTORS = 2048
+_MIN_CLUMP_SAMPLES = 4
+_MIN_CLUMP_BLOCKS = 8
 
 
 def group_near_vectors(
@@ -53,7 +62,12 @@ def group_near_vectors(
     usable = nodes.where("vector IS NOT NULL").select("node", "copies", "vector")
     count, dimensions = usable.selectExpr("count(*)", "coalesce(mode(cardinality(vector), true), 1)").first()
     family = CrossPolytopes.fit(3 * count * probes // (2 * block_size), dimensions, min_cosine, recall, probes)
-    found = checkpointed(_verify_buckets(usable, family, min_cosine, block_size))
+    # The margin keeps rounding errors from linking two members that lie just too far apart.
+    clump_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    centres = _clump_centres(usable, count, dimensions, clump_cosine, _MIN_CLUMP_BLOCKS * block_size)
+    hashing = partial(_hash, family=family, centres=centres, clump_cosine=clump_cosine)
+    hashed = checkpointed(usable.mapInArrow(hashing, f"{usable.schema.toDDL()}, probes array<long>, clump long"))
+    found = stack([checkpointed(_verify_buckets(hashed, family, min_cosine, block_size)), _within_clumps(hashed)])
 
     led = with_leaders(nodes.select("node", "first_id"), found.where("other IS NOT NULL"))
     degrees = aggregated(found.withColumnRenamed("one", "node"), ["node"], links="sum(links)")
@@ -66,40 +80,86 @@ def group_near_vectors(
     return unboxed(with_columns(grouped, kept="vec_id <=> component_id"), "n_links", "component_id", "kept")
 
 
-def _verify_buckets(nodes: DataFrame, family: CrossPolytopes, min_cosine: float, block_size: int) -> DataFrame:
-    """Return rows that add ``links`` to the node ``one``, and rows that connect it to ``other``."""
-    schema = nodes.withColumn("probes", F.lit(None).cast("array<long>")).schema
-    hashed = checkpointed(nodes.mapInArrow(partial(_hash, family=family), schema))
+def _clump_centres(nodes: DataFrame, count: int, dimensions: int, clump_cosine: float, min_size: int) -> np.ndarray:
+    """Find unit vectors around which about ``min_size`` nodes or more lie. They only save work."""
+    centres, stride = [np.empty((0, dimensions))], count // _SAMPLED_VECTORS + 1
+    drawn = nodes.where(f"cardinality(vector) = {dimensions} AND xxhash64(vector) % {stride} = 0")
+    if count >= min_size and (sample := drawn.select("vector").limit(2 * _SAMPLED_VECTORS).toArrow()):
+        units = _unit(_matrix(sample["vector"].combine_chunks()))
+        near, enough = units @ units.T >= clump_cosine, max(_MIN_CLUMP_SAMPLES, min_size * len(units) / count)
+        while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= enough:
+            centres.append(_unit(units[members].mean(axis=0, keepdims=True)))
+            near[:, members] = False
+    return np.concatenate(centres)
+
+
+def _hash(
+    batches: Iterator[pa.RecordBatch], family: CrossPolytopes, centres: np.ndarray, clump_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``probes`` and its ``clump``, if it has one. Clumps have negative numbers, unlike nodes."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths).tolist():
+            alike, step = batch.filter(lengths == length), _VALUES_AT_ONCE // length + 1
+            for some in (alike[low : low + step] for low in range(0, len(alike), step)):
+                units, clump = _unit(_matrix(some["vector"])), np.zeros(len(some), np.int64)
+                if centres.size and length == centres.shape[1]:
+                    inside = units @ centres.T >= clump_cosine
+                    clump = np.where(inside.any(axis=1), -1 - inside.argmax(axis=1), 0)
+                buckets = family.buckets(units).reshape(len(some), -1)
+                probed = some.append_column("probes", lists(buckets.ravel(), np.full(len(some), buckets.shape[1])))
+                yield probed.append_column("clump", pa.array(clump, mask=clump == 0))
+
+
+def _within_clumps(hashed: DataFrame) -> DataFrame:
+    """Link each member of a clump to all others, in the form of :func:`_verify_buckets`."""
+    members = hashed.where("clump IS NOT NULL")
+    sized = members.join(F.broadcast(aggregated(members, ["clump"], rows="sum(copies)")), "clump")
+    return sized.selectExpr("node AS one", "clump AS other", "rows - copies AS links")
+
+
+def _verify_buckets(hashed: DataFrame, family: CrossPolytopes, min_cosine: float, block_size: int) -> DataFrame:
+    """Return rows that add ``links`` to the node ``one``, and that connect it to ``other`` unless that is null."""
     entries = with_columns(
         hashed.select("*", F.posexplode("probes").alias("table", "bucket")),
         table=f"table div {family.probes}",
         dimensions="cardinality(vector)",
     )
-    crowded = broadcast_if_small(aggregated(entries, _BUCKET, size="count(*)").where(F.col("size") > block_size))
-    blocks = f"coalesce(ceil(size / {block_size}), 1)"
-    sized = salted_join(entries, crowded, _BUCKET, "size", "left")
-    dealt = with_columns(sized, block=f"pmod(xxhash64(node), {blocks})")
-    tiled = with_columns(
-        dealt.withColumn("against", F.explode(F.expr(f"sequence(0, {blocks} - 1)"))),
-        low="least(block, against)",
-        high="greatest(block, against)",
-    )
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, family, min_cosine)
 
-    tiles = tiled.drop("size", "against").groupBy(*_BUCKET, "low", "high")
+    tiles = _tiled(entries, block_size).groupBy(*_BUCKET, "low", "high")
     return tiles.applyInArrow(verify, "one long, other long, links long")
 
 
-def _hash(batches: Iterator[pa.RecordBatch], family: CrossPolytopes) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["vector"].value_lengths().to_numpy()
-        for length in np.unique(lengths).tolist():
-            alike, step = batch.filter(lengths == length), _VALUES_AT_ONCE // length + 1
-            for some in (alike[low : low + step] for low in range(0, len(alike), step)):
-                buckets = family.buckets(_matrix(some["vector"])).reshape(len(some), -1)
-                yield some.append_column("probes", lists(buckets.ravel(), np.full(len(some), buckets.shape[1])))
+def _tiled(entries: DataFrame, block_size: int) -> DataFrame:
+    """Give each entry its ``block`` in the bucket, and repeat it for each pair of blocks that it is needed in.
+
+    The largest clump of a crowded bucket has the last blocks to itself, and these are not paired with each other.
+    """
+    buckets = aggregated(
+        aggregated(entries, [*_BUCKET, "clump"], size="count(*)"),
+        _BUCKET,
+        largest="max(struct(size, clump)) FILTER (WHERE clump IS NOT NULL)",
+        size="sum(size)",
+    )
+    crowded = with_columns(
+        buckets.where(F.col("size") > block_size),
+        loose=f"ceil((size - zeroifnull(largest.size)) / {block_size})",
+        clumped=f"ceil(zeroifnull(largest.size) / {block_size})",
+    )
+    sized = salted_join(entries, broadcast_if_small(crowded), _BUCKET, "size", "left")
+    paired = sized.fillna({"loose": 1, "clumped": 0}).selectExpr(
+        *entries.columns,
+        "IF(clump = largest.clump, loose + pmod(xxhash64(node), clumped), pmod(xxhash64(node), loose)) AS block",
+        "explode(IF(loose > 0, sequence(0, IF(clump = largest.clump, loose, loose + clumped) - 1), NULL)) AS against",
+    )
+    return with_columns(paired, low="least(block, against)", high="greatest(block, against)").drop("against")
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -117,6 +177,8 @@ def _verify_tile(tile: pa.Table, family: CrossPolytopes, min_cosine: float) -> p
 
     hosts = np.flatnonzero(probes[:, table, 0] == bucket)
     near = vectors[hosts] @ vectors.T / np.outer(norms[hosts], norms) >= min_cosine
+    apart = pc.coalesce(tile["clump"], tile["node"]).to_numpy()
+    near &= apart[hosts, None] != apart
     host, guest = np.nonzero(near if low == high else near & (block[hosts, None] != block))
     host = hosts[host]
     # Two vectors that visit each other are counted where the one of the smaller node is the host.

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from feedfold.llm import cross_polytope
+from feedfold.llm import cross_polytope, embeddings
 from feedfold.llm.embeddings import group_near_vectors
 from tests.llm import by_hand
 from tests.llm.corpora import assert_clashes_untouched, with_clashes
@@ -32,9 +32,12 @@ def test_recall_at_the_threshold_holds_at_every_size(buckets, dimensions):
     assert cross_polytope.meet(family.buckets(one), family.buckets(other)).any(axis=1).mean() > 0.96
 
 
-def test_links_are_counted_once_in_crowded_buckets_and_none_is_false(spark):
-    dice = np.random.default_rng(1)
-    crowd = dice.normal(size=24) + 0.05 * dice.normal(size=(120, 24))
+@pytest.mark.parametrize(("block_size", "clumps"), [(40, 0), (8, 1)], ids=["in blocks", "as a clump"])
+def test_links_are_counted_once_in_crowded_buckets_and_none_is_false(spark, monkeypatch, block_size, clumps):
+    dice, centres, find_centres = np.random.default_rng(1), [], embeddings._clump_centres
+    monkeypatch.setattr(embeddings, "_clump_centres", lambda *given: centres.append(find_centres(*given)) or centres[0])
+    # The last two of the crowd lie outside the clump, but are linked to all of it.
+    crowd = np.eye(24)[0] + np.concatenate([0.008 * dice.normal(size=(120, 24)), 0.25 * np.eye(24)[1:3]])
     plane, _ = np.linalg.qr(dice.normal(size=(24, 2)))
     chain = [plane @ [math.cos(angle), math.sin(angle)] for angle in np.arange(10) * 0.24]
     vectors = dice.permutation(np.concatenate([crowd, crowd[:9], chain, dice.normal(size=(150, 24))]))
@@ -42,10 +45,11 @@ def test_links_are_counted_once_in_crowded_buckets_and_none_is_false(spark):
     leaders = by_hand.smallest_reachable(len(vectors), np.argwhere(near).tolist())
 
     with recorded(spark) as work:
-        found = group_near_vectors(frame(spark, SCHEMA, enumerate(vectors.tolist())), block_size=40).drop("embedding")
+        found = group_near_vectors(frame(spark, SCHEMA, enumerate(vectors.tolist())), block_size=block_size)
         expected = [(number, near[number].sum() - 1, leader, number == leader) for number, leader in enumerate(leaders)]
-        assert_same_rows(found, expected)
+        assert_same_rows(found.drop("embedding"), expected)
     work.assert_sound(python_allowed=True)
+    assert len(centres[0]) == clumps
 
 
 def test_odd_rows(spark):
