@@ -16,8 +16,10 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedfold import filesystem
 from feedfold.compression import DamagedArchiveError, compression_ending, decompressing
@@ -81,7 +83,8 @@ def read_files(spark: SparkSession, paths: list[str], sizes: ReadSizes, wanted:
     :param wanted: a checkpoint with qualified ``file_path``. If it is given, only those files are returned, and those
         that Spark does not deliver are looked for one by one. One that is not there is left out.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=wanted is not None)
+    passing_over = dict.fromkeys(["ignoreMissingFiles", "ignoreCorruptFiles"], wanted is not None)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **passing_over)
     listed = filesystem.load(spark, reader, paths).where("NOT contains(_metadata.file_name, ':')")
     names = None if wanted is None else broadcast_if_small(wanted)
 
@@ -108,8 +111,10 @@ def read_files(spark: SparkSession, paths: list[str], sizes: ReadSizes, wanted:
     found = reduce(Contents.plus, parts)
     if wanted is not None:
         rest = wanted.join(found.names("file_path"), "file_path", "left_anti")
-    elif (rest := those(f"NOT {is_small} AND NOT {is_plain}")) is None:
+    elif (rest := those(f"NOT {is_small}")) is None:
         return found
+    elif found.large is not None:
+        rest = rest.join(found.large, "file_path", "left_anti")
     dealt = rest.repartition(spark.sparkContext.defaultParallelism).selectExpr("*", "binary(NULL) AS content")
     return found.plus(read_one_by_one(dealt, sizes))
 
@@ -144,12 +149,16 @@ def _as_texts(files: DataFrame) -> Contents:
 def _read_in_splits(large: DataFrame, sizes: ReadSizes) -> Iterator[Contents]:
     """Read large files as lines, each cut at the line end that its beginning has more of, CR or LF.
 
-    Their names are fetched, which Spark's own listing has done before.
+    Their names are fetched, which Spark's own listing has done before. One that cannot be opened is left out.
     """
-    spark, ids = large.sparkSession, dict(large.select("file_path", "file_id").collect())
-
-    def usual_line_end(path: str) -> str:
-        head = filesystem.first_bytes(spark, path, _SNIFFED_BYTES)
+    spark, ids, stamps = large.sparkSession, dict(large.select("file_path", "file_id").collect()), {}
+
+    def usual_line_end(path: str) -> str | None:
+        try:
+            stamps[path] = filesystem.stamp(spark, path)
+            head = filesystem.first_bytes(spark, path, _SNIFFED_BYTES)
+        except Py4JJavaError:
+            return None
         return max("\n\r", key=lambda line_end: head.count(ord(line_end)))
 
     def confirm(path: str) -> None:
@@ -168,11 +177,12 @@ def _read_in_splits(large: DataFrame, sizes: ReadSizes) -> Iterator[Contents]:
         joining = partial(_join_lines, files=files, line_end=line_end.encode(), chunk_bytes=sizes.chunk_bytes)
         return with_fixed_splits(lines.mapInArrow(joining, _CHUNK_SCHEMA)).selectExpr(*_AS_CHUNK)
 
-    stamps = dict(zip(ids, filesystem.for_each(partial(filesystem.stamp, spark), ids)))
     line_ends = dict(zip(ids, filesystem.for_each(usual_line_end, ids)))
-    if ids:
-        chunks, checks = stack(map(chunks_of, set(line_ends.values()))), (partial(filesystem.for_each, confirm, ids),)
-        yield Contents(no_rows(spark, "file_path string"), large.drop("file_id"), chunks, checks)
+    if opened := [path for path in ids if line_ends[path]]:
+        files = large.where(~F.col("file_path").isin(*ids.keys() - opened)).drop("file_id")
+        chunks = stack(map(chunks_of, set(map(line_ends.get, opened))))
+        check = partial(filesystem.for_each, confirm, opened)
+        yield Contents(no_rows(spark, "file_path string"), files, chunks, (check,))
 
 
 def _join_lines(

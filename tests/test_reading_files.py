@@ -67,6 +67,12 @@ def test_a_large_file_that_is_overwritten_is_never_merged_in_part(spark, tmp_pat
         stage_files(contents, FeedRegistry())
 
 
+def test_a_large_file_that_vanishes_before_it_is_opened_is_left_out(spark, tmp_path, monkeypatch):
+    gone, stamp = Path(put(tmp_path, "shop/user/a", TABLE)), filesystem.stamp
+    monkeypatch.setattr(filesystem, "stamp", lambda *where: gone.unlink() or stamp(*where))
+    assert FolderStore(spark, str(tmp_path), SMALL).existing(wanted(spark, "user/a")).collect() == []
+
+
 def test_a_file_with_carriage_returns_only_is_read_by_many_tasks_and_never_shuffled(spark, tmp_path):
     path = put(tmp_path, "old.csv", TABLE.replace("\n", "\r"))
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}):
