@@ -19,7 +19,7 @@ from feedfold.functions.sql import column, identifier
 from feedfold.workspace import checkpointed
 
 _SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 12
 _SLICE = "_slice"
 
 
@@ -132,8 +132,8 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int
     grouped = rows.withColumn("_group", F.struct(*map(identifier, by), F.xxhash64(place).bitwiseAND(0).alias("_any")))
     step = min(size, _SAMPLES_PER_SLICE)
     sample = grouped.select("_group", place.alias("cut")).sample(step / size, seed=0)
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_group").orderBy("cut")))
-    cuts = aggregated(ranked.where(f"rank % {step} = 0"), ["_group"], _cuts="sort_array(collect_list(cut))")
+    evenly = f"filter(sort_array(collect_list(cut)), (_, rank) -> (rank + 1) % {step} = 0)"
+    cuts = aggregated(sample, ["_group"], _cuts=evenly).where("size(_cuts) > 0")
 
     def bisect(passed: Column, jump: Column) -> Column:
         return F.when(F.get("_cuts", passed + jump - 1) < place, passed + jump).otherwise(passed)
