@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,8 @@ from feedfold.functions.sql import Sql, identifier
 from feedfold.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_HASHED_ROW = 64
+# A generous measure of the memory that a row takes in the hash table of a join.
+_HASHED_BYTES = "octet_length(to_json(struct(*))) + 64"
 _BYTES_PER_SHUFFLED_ROW = 512
 
 
@@ -55,7 +56,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Measure, generously, the memory that ``rows`` would take as the hash table of a join."""
-    return rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0] or 0
+    return rows.selectExpr(f"sum({_HASHED_BYTES})").first()[0] or 0
+
+
+def checkpointed_with_total(rows: DataFrame, value: Sql = "1") -> tuple[DataFrame, int]:
+    """Compute ``rows`` once, and sum a ``value`` on the way instead of in a pass of its own. The default counts."""
+    observation = Observation()
+    watched = rows.selectExpr("*", f"{value} AS _summed").observe(observation, F.expr("sum(_summed) AS total"))
+    return checkpointed(watched.drop("_summed")), observation.get.get("total") or 0
+
+
+def sized_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Return the result of :func:`broadcast_if_small`, and whether that is marked for broadcast."""
+    rows, size = checkpointed_with_total(rows, _HASHED_BYTES)
+    return (F.broadcast(rows), True) if size <= BROADCAST_BYTES else (rows, False)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -65,8 +79,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     side that is too large is joined through a shuffle. It has to be computed apart for that too: adaptive
     execution does not split the hot keys of a join if one side comes straight out of an aggregation on them.
     """
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return sized_for_join(rows)[0]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -14,9 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, join_null_safe, rows_per_task
+from feedfold.frames import aggregated, checkpointed_with_total, join_null_safe, rows_per_task
 from feedfold.functions.sql import column, identifier
-from feedfold.workspace import checkpointed
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 12
@@ -84,8 +83,8 @@ def first_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], /, **wanted: Running) -> DataFrame:
     """Add running values, computed per group ``by`` along ``order``. Rows that tie come in no fixed order."""
-    sliced = checkpointed(rows).withColumn(_SLICE, F.lit(0))
-    count, carried = sliced.count(), dict.fromkeys(wanted, F.lit(None))
+    rows, count = checkpointed_with_total(rows)
+    sliced, carried = rows.withColumn(_SLICE, F.lit(0)), dict.fromkeys(wanted, F.lit(None))
     if count > (share := rows_per_task(rows.sparkSession, count)):
         sliced = _sliced(sliced, by, order, count, max(1, share // _SLICES_PER_TASK))
         inherited = F.broadcast(_carried_in(sliced.where(F.col(_SLICE).isNotNull()), by, order, wanted))

@@ -136,8 +136,12 @@ class CsvMasters(MasterCatalog):
     def publish_table(self, version: Version, rows: DataFrame) -> None:
         """Replace the masters that a typed table has rows for. The rows are written in ``line_no`` order."""
         cells = {name: cell_text(rows.schema[name]) for name in data_columns(rows, *self.names)}
-        write_csv(rows.withColumn(FOLDER, self._label()), self.folder.path("masters", version), [LINE_NO], cells)
-        self._register(version, rows.select(*self.names).distinct())
+        labelled = rows.withColumn(FOLDER, self._label())
+        concurrently(
+            self.spark,
+            lambda: write_csv(labelled, self.folder.path("masters", version), [LINE_NO], cells),
+            lambda: self._register(version, rows.select(*self.names).distinct()),
+        )
 
     def records(self) -> DataFrame:
         """Read the current files back as ``record_text``, with the header at ``row_no`` 0."""
