@@ -67,9 +67,9 @@ def checkpointed_with_total(rows: DataFrame, value: Sql = "1") -> tuple[DataFram
 
 
 def sized_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Return the result of :func:`broadcast_if_small`, and whether that is marked for broadcast."""
+    """Compute one side of a join once, and tell whether it is small enough to be broadcast."""
     rows, size = checkpointed_with_total(rows, _HASHED_BYTES)
-    return (F.broadcast(rows), True) if size <= BROADCAST_BYTES else (rows, False)
+    return rows, size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     side that is too large is joined through a shuffle. It has to be computed apart for that too: adaptive
     execution does not split the hot keys of a join if one side comes straight out of an aggregation on them.
     """
-    return sized_for_join(rows)[0]
+    rows, is_small = sized_for_join(rows)
+    return F.broadcast(rows) if is_small else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

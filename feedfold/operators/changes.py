@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
+from feedfold.frames import aggregated, stack, with_columns
 from feedfold.functions.sql import column
+from feedfold.joins import GroupFacts
 from feedfold.operators.ordered import first_after, last_before, total_before, with_running
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, UPLOAD_ID, data_columns, keep_last, union_by_name, upsert
 
@@ -84,21 +85,21 @@ def master_as_of(
 ) -> DataFrame:
     """Merge only the uploads that ``upload_files`` lists as received at or before ``moment``."""
     received = upload_files.where(F.col("received_at") <= F.lit(moment)).select(UPLOAD_ID)
-    return upsert(master, uploads.join(received, UPLOAD_ID, "left_semi"), keys)
+    return upsert(master, GroupFacts(received, [UPLOAD_ID]).join(uploads, [LINE_NO], "left_semi"), keys)
 
 
 def around_latest_upload(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key's row without (``old``) and in (``new``) the latest upload of its master."""
     latest = aggregated(uploads, keys[:-1], upload_id=F.max(UPLOAD_ID), _is_latest="true")
-    rows = union_by_name(master, uploads.join(broadcast_if_small(latest), [*keys[:-1], UPLOAD_ID], "left"))
+    rows = union_by_name(master, GroupFacts(latest, [*keys[:-1], UPLOAD_ID]).join(uploads, [LINE_NO], "left"))
     pairs = before_and_after(rows, keys, F.col("_is_latest").isNotNull())
     return pairs.withColumns({side: F.col(side).dropFields("_is_latest") for side in ("old", "new")})
 
 
 def late_overwrites(uploads: DataFrame, keys: Sequence[str], upload_files: DataFrame) -> DataFrame:
     """Find keys whose merged row comes from a file that was sent before another file with the same key."""
-    sent = upload_files.select(UPLOAD_ID, "sent_at")
-    dated = uploads.select(*map(column, keys), UPLOAD_ID).join(sent, UPLOAD_ID, "left")
+    sent = GroupFacts(upload_files.select(UPLOAD_ID, "sent_at"), [UPLOAD_ID])
+    dated = sent.join(uploads.select(*map(column, keys), *ARRIVAL), [LINE_NO], "left")
     rivals = aggregated(
         dated, keys, winning="max(struct(upload_id, sent_at))", newest="max(struct(sent_at, upload_id))"
     )

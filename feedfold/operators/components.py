@@ -3,7 +3,8 @@
 Most scopes have few links and are solved by one task each. While any scope has more than a set number, the
 graph is first shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020): every node moves to the neighbour with the smallest hash. A pass removes a constant share
-of the nodes whatever the shape of the graph, so even a long chain takes only logarithmically many.
+of the nodes whatever the shape of the graph, so even a long chain takes only logarithmically many. The links of
+a hub and the nodes of a giant component are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.frames import checkpointed_with_total
+from feedfold.joins import GroupFacts
 from feedfold.workspace import checkpointed
 
 LINKS_PER_TASK = 200_000
@@ -22,33 +25,38 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     :param links: rows of ``scope``, ``one`` and ``other``, none of them null.
     """
-    links, moves = _simplified(links), []
-    while not links.groupBy("scope").count().where(F.col("count") > links_per_task).isEmpty():
+    (links, count), moves = _simplified(links), []
+    while count > links_per_task and _has_scope_over(links, links_per_task):
         moves.append(_moves(links, seed=len(moves)))
+        links = links.withColumn("draw", F.xxhash64("one", "other"))
         for end in ("one", "other"):
-            moved = links.withColumnRenamed(end, "node").join(moves[-1], ["scope", "node"])
+            moved = moves[-1].join(links.withColumnRenamed(end, "node"), spread_by=["draw"])
             links = moved.drop("node").withColumnRenamed("component", end)
-        links = _simplified(links)
+        links, count = _simplified(links)
 
     components = _solve_scopes(links)
     for move in reversed(moves):
         onward = components.select("scope", F.col("node").alias("component"), F.col("component").alias("onward"))
-        followed = move.join(onward, ["scope", "component"], "left")
+        followed = GroupFacts(onward, ["scope", "component"]).join(move.table, ["node"], "left")
         components = checkpointed(
             followed.select("scope", "node", F.coalesce("onward", "component").alias("component"))
         )
     return components
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def _has_scope_over(links: DataFrame, count: int) -> bool:
+    return not links.groupBy("scope").count().where(F.col("count") > count).isEmpty()
+
+
+def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
-    return checkpointed(links.where("one != other").select("scope", *ends).distinct())
+    return checkpointed_with_total(links.where("one != other").select("scope", *ends).distinct())
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
+def _moves(links: DataFrame, seed: int) -> GroupFacts:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("one", "other")]
     offers = links.select("scope", F.least(*draws).alias("draw"), F.explode(F.array("one", "other")).alias("node"))
-    return checkpointed(offers.groupBy("scope", "node").agg(F.min("draw")["node"].alias("component")))
+    return GroupFacts(offers.groupBy("scope", "node").agg(F.min("draw")["node"].alias("component")), ["scope", "node"])
 
 
 def _solve_scopes(links: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from feedfold.feeds import MASTER, OBJECT, FeedRegistry, Layout
 from feedfold.frames import aggregated, computed_once, with_columns
 from feedfold.functions.clock import later_by, period_start, seconds_between, utc_date
 from feedfold.functions.text import form_decoded, hex_order
+from feedfold.joins import GroupFacts
 from feedfold.operators.ordered import greatest_before, with_running
 from feedfold.sources.notifications import is_creation, named_objects, parse_notifications
 
@@ -82,7 +83,8 @@ def delivery_lags(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 def check_against_store(events: DataFrame, listing: DataFrame) -> DataFrame:
     """Tell for each event whether exactly its object exists, and whether its size has changed since."""
-    return events.join(listing.select(*OBJECT, "size_bytes"), list(OBJECT), "left").selectExpr(
+    sizes = GroupFacts(listing.select(*OBJECT, "size_bytes"), OBJECT)
+    return sizes.join(events, ["seq"], "left").selectExpr(
         "seq",
         "size_bytes IS NOT NULL AS is_stored",
         "zeroifnull(size_bytes) AS stored_bytes",

@@ -23,6 +23,7 @@ from feedfold.feeds import MASTER, OBJECT
 from feedfold.frames import aggregated, broadcast_if_small, stack, with_columns
 from feedfold.functions import values
 from feedfold.functions.csv_text import cell_at, index_of
+from feedfold.joins import GroupFacts
 from feedfold.operators.master_state import ROW_ORDER, UNPUBLISHED, Masters, with_verdict
 from feedfold.operators.merge_counts import counts_in_turn
 from feedfold.operators.rival_keys import ReplayedMerges
@@ -115,7 +116,7 @@ def with_column_types(masters: Masters) -> Masters:
     types = f"transform(column_classes, classes -> {values.common_type('classes')})"
     headers = with_columns(masters.headers, column_types=types)
     spelled = f"zip_with(cells, column_types, (cell, name) -> {values.spelled_as('cell', 'name')})"
-    rows = masters.rows.join(broadcast_if_small(headers.select(*MASTER, "column_types")), _ON_MASTER)
+    rows = GroupFacts(headers.select(*MASTER, "column_types"), MASTER).join(masters.rows, ROW_ORDER)
     return Masters(headers, with_columns(rows, spelled=spelled).drop("column_types"))
 
 
@@ -131,9 +132,7 @@ class _Stretch:
     @cached_property
     def inputs(self) -> DataFrame:
         """All master and upload rows that take part, under the new header and with a comparable ``key``."""
-        slots = f"transform(target, name -> {index_of('columns', 'name')}) AS slots"
-        plans = self._merged_files().join(self._targets(), _ON_MASTER).selectExpr(*OBJECT, "last_turn", slots)
-        rows = self._uploads.join(plans, _ON_OBJECT).selectExpr(
+        rows = self._pieces.selectExpr(
             *MASTER,
             "last_turn",
             "first_row",
@@ -150,11 +149,11 @@ class _Stretch:
             f"{cell_at('fields', 'key_index')} AS key_text",
             f"transform(slots, slot -> {cell_at('fields', 'slot')}) AS cells",
         )
-        return stack([uploaded, self._held()])
+        return stack([uploaded, self._held])
 
     def merged(self) -> Masters:
         rows = keep_last(self.inputs, [*MASTER, "key"], ROW_ORDER)
-        return Masters(self._headers, rows.drop("key"))
+        return Masters(self._headers.table.drop("key_slot"), rows.drop("key"))
 
     def statistics(self) -> DataFrame:
         merges = self._successes.selectExpr(
@@ -169,9 +168,8 @@ class _Stretch:
             "size_bytes AS stg_file_size",
         )
         widenings = aggregated(self._debuts().selectExpr("*", "debut.turn"), [*MASTER, "turn"], added="count(name)")
-        pieces = self._uploads.join(self._merged_files().select(*OBJECT, "first_turn"), _ON_OBJECT)
-        uploaded = pieces.selectExpr(*MASTER, "first_turn AS turn", "explode(keys) AS key")
-        keys = stack([uploaded, self._held().select(*MASTER, "key")])
+        uploaded = self._pieces.selectExpr(*MASTER, "first_turn AS turn", "explode(keys) AS key")
+        keys = stack([uploaded, self._held.select(*MASTER, "key")])
         counts = counts_in_turn(keys, stack([merges, widenings]), [*MASTER, "key"], "turn", cumulative=["added"])
         return counts.selectExpr(
             "* EXCEPT (opening_bytes, opening_width, added, added_before, is_first_merge)",
@@ -180,11 +178,6 @@ class _Stretch:
             "IF(is_first_merge, opening_bytes, NULL) AS mstr_prev_file_size",
         )
 
-    def _merged_files(self) -> DataFrame:
-        """Of the merges of one file, the first decides which keys are new and the last where its rows stand."""
-        file = [*OBJECT, "master_key", "columns"]
-        return aggregated(self._successes, file, first_turn="min(turn)", last_turn="max(turn)")
-
     def _debuts(self) -> DataFrame:
         """Find where each new column first appears. A row without a name stands for the merges that bring none."""
         master = [*MASTER, "opening_columns", "primary_key", "master_kind"]
@@ -193,7 +186,7 @@ class _Stretch:
         return aggregated(names, [*master, "name"], debut="min(struct(turn, place))", last_turn="max(turn)")
 
     @cached_property
-    def _headers(self) -> DataFrame:
+    def _headers(self) -> GroupFacts:
         headers = aggregated(
             self._debuts().withColumnRenamed("master_kind", "key_kind"),
             [*MASTER, "opening_columns", "primary_key", "key_kind"],
@@ -202,19 +195,30 @@ class _Stretch:
             is_malformed="false",
             size_bytes="bigint(NULL)",
         )
-        return stored(headers.drop("opening_columns"), "merged-headers")
+        slotted = with_columns(headers.drop("opening_columns"), key_slot=index_of("columns", "primary_key"))
+        return GroupFacts(slotted, MASTER)
 
-    def _targets(self) -> DataFrame:
-        key_slot = index_of("columns", "primary_key")
-        return self._headers.selectExpr(*MASTER, "key_kind", "columns AS target", f"{key_slot} AS key_slot")
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        """The pieces of the merged files, with the ``slots`` that their master's columns have in them.
 
+        Of the merges of one file, the first decides which keys are new and the last where its rows stand.
+        """
+        file = [*OBJECT, "master_key", "columns"]
+        files = aggregated(self._successes, file, first_turn="min(turn)", last_turn="max(turn)")
+        targets = self._headers.table.selectExpr(*MASTER, "columns AS target")
+        slots = f"transform(target, name -> {index_of('columns', 'name')}) AS slots"
+        plans = files.join(targets, _ON_MASTER).selectExpr(*OBJECT, "first_turn", "last_turn", slots)
+        return GroupFacts(plans, OBJECT).join(self._uploads, spread_by=["first_row"])
+
+    @cached_property
     def _held(self) -> DataFrame:
-        return self._masters.rows.join(self._targets(), _ON_MASTER).selectExpr(
+        return self._headers.join(self._masters.rows, spread_by=ROW_ORDER).selectExpr(
             *MASTER,
             f"{values.key_identity('get(cells, key_slot)', 'key_kind')} AS key",
             *ROW_ORDER,
             "get(cells, key_slot) AS key_text",
-            "zip_with(cells, target, (cell, _) -> cell) AS cells",
+            "zip_with(cells, columns, (cell, _) -> cell) AS cells",
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.sql import column
+from feedfold.joins import GroupFacts
 from feedfold.operators.changes import around_latest_upload
 from feedfold.operators.merge_counts import counts_per_upload
 from feedfold.operators.upsert import LINE_NO, UPLOAD_ID, data_columns, require_keys, union_by_name, upsert
@@ -45,7 +46,8 @@ class TypedMasters:
         store = self._store
         if self.folder.latest() is None:
             return initial
-        return union_by_name(store.read(), initial.join(store.catalog(), store.names, "left_anti"))
+        published = GroupFacts(store.catalog().select(*store.names), store.names)
+        return union_by_name(store.read(), published.join(initial, [LINE_NO], "left_anti"))
 
     def published(self) -> DataFrame:
         """Return what the written masters hold. Sorting by ``upload_id`` and ``line_no`` gives their order."""
@@ -140,7 +142,7 @@ class TypedMasters:
 
     def _touched(self, initial: DataFrame, uploads: DataFrame) -> DataFrame:
         names = self._store.names
-        return self.current(initial).join(broadcast_if_small(uploads.select(*names).distinct()), names, "left_semi")
+        return GroupFacts(uploads.select(*names).distinct(), names).join(self.current(initial), [LINE_NO], "left_semi")
 
 
 def export_csv(masters: DataFrame, names: Sequence[str], output: str) -> CsvMasters:

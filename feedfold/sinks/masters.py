@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from feedfold import filesystem
 from feedfold.compression import compression_ending
 from feedfold.feeds import MASTER
-from feedfold.frames import aggregated, broadcast_if_small, no_rows, shaped_as, stack, with_columns
+from feedfold.frames import aggregated, no_rows, shaped_as, stack, with_columns, with_constants
 from feedfold.functions.csv_text import Dialect, format_record
 from feedfold.functions.sql import column, literal
 from feedfold.functions.values import value_or_null
+from feedfold.joins import GroupFacts
 from feedfold.operators.master_state import ROW_ORDER, Masters
 from feedfold.operators.upsert import ARRIVAL, LINE_NO, data_columns, keep_last, union_by_name
 from feedfold.session import concurrently, using_settings
@@ -118,12 +119,11 @@ class TableMasters(MasterCatalog):
             raise FileNotFoundError(f"no master has been published under {self.folder.root}")
         if entries is None and latest.number == 1:
             return self._rows_of(latest)
-        entries = broadcast_if_small((self.catalog() if entries is None else entries).select(*self.names, "held_in"))
-
-        def held_in(version: Version) -> DataFrame:
-            return self._rows_of(version).join(entries.where(F.col("held_in") == version.name), self.names, "left_semi")
-
-        return reduce(union_by_name, map(held_in, sorted({latest, *self.holding_versions(entries)})))
+        states = (self.catalog() if entries is None else entries).selectExpr(*self.names, "held_in AS _version")
+        wanted = GroupFacts(states, states.columns)
+        versions = sorted({latest, *self.holding_versions(wanted.table.selectExpr("_version AS held_in"))})
+        parts = [with_constants(self._rows_of(version), _version=version.name) for version in versions]
+        return wanted.join(reduce(union_by_name, parts), ARRIVAL, "left_semi").drop("_version")
 
     def _rows_of(self, version: Version) -> DataFrame:
         rows = self.folder.read("masters", self.folder.schema_of("columns", version), [version])
@@ -207,7 +207,8 @@ class MergedMasters(CsvMasters):
 
         Only the files that hold them are read, unless these are too many to name.
         """
-        entries = broadcast_if_small(self.catalog(wanted))
+        states = GroupFacts(self.catalog(wanted), [*MASTER, "held_in"])
+        entries = states.table
         files = entries.selectExpr("held_in", "explode(row_files)").distinct().take(MAX_NAMED_FILES + 1)
         if len(files) > MAX_NAMED_FILES:
             paths = [self.folder.path("rows", version) for version in self.holding_versions(entries)]
@@ -216,7 +217,7 @@ class MergedMasters(CsvMasters):
 
         lines = self.folder.read_paths("rows", f"{self._row_schema}, version string", paths)
         rows = lines.where("source_row IS NOT NULL").withColumnRenamed("version", "held_in")
-        current = rows.join(entries, [*MASTER, "held_in"], "left_semi").drop("held_in")
+        current = states.join(rows, ROW_ORDER, "left_semi").drop("held_in")
         return Masters(entries.drop(FOLDER, "path", "held_in", "commit_no", "row_files"), current)
 
     def _write_rows(self, version: Version, masters: Masters) -> DataFrame:

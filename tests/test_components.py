@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from feedfold import frames
 from feedfold.operators.components import connected_components
 from feedfold.operators.identities import identity_groups
 from tests.support.results import frame
@@ -34,6 +35,15 @@ def test_chains_stars_and_random_graphs(spark, links_per_task):
     assert set(map(frozenset, found.values())) == brute_force(links)
 
 
+def test_a_hub_and_a_giant_component_when_no_side_can_be_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    links = [("one", 0, number) for number in range(1, 300)] + [("one", 400, 401), ("two", 0, 1)]
+    found = defaultdict(set)
+    for row in connected_components(frame(spark, "scope string, one long, other long", links), 100).collect():
+        found[row.scope, row.component].add((row.scope, row.node))
+    assert set(map(frozenset, found.values())) == brute_force(links)
+
+
 def test_a_value_shared_by_very_many_keys_does_not_pair_them_all(spark):
     rows = spark.range(60_000).selectExpr(
         "'shop' AS bucket", "format_string('%05d', id) AS key", "'switchboard' AS phone"

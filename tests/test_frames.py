@@ -4,6 +4,7 @@ import pytest
 
 from feedfold import frames
 from feedfold.session import using_settings
+from tests.support.recording import recorded
 from tests.support.results import plan_of
 
 # Lets a few thousand rows count as a skewed partition.
@@ -24,3 +25,15 @@ def test_facts_are_broadcast_up_to_the_limit_and_the_hot_group_is_split_beyond_i
         joined = rows.join(frames.broadcast_if_small(frames.aggregated(rows, ["team"], size="count(*)")), "team")
         assert len(joined.collect()) == 20_000
     assert join in plan_of(joined)
+
+
+def test_a_checkpoint_is_measured_in_the_job_that_writes_it(spark):
+    with recorded(spark) as work:
+        rows, total = frames.checkpointed_with_total(spark.range(100), "id")
+    assert (work.jobs, total, rows.columns, rows.count()) == (1, 4950, ["id"], 100)
+
+
+def test_a_total_is_zero_however_a_table_comes_to_be_empty(spark):
+    found_empty = spark.range(9).where("hash(id) = 0").repartition(3).distinct()
+    for rows in (frames.no_rows(spark, "id bigint"), spark.range(0), found_empty):
+        assert frames.checkpointed_with_total(rows)[1] == 0
