@@ -24,7 +24,8 @@ class DamagedArchiveError(ValueError):
 
 def compression_ending(name: Sql) -> Sql:
     """Return the ending that marks a name as compressed, in lower case, or the empty text."""
-    return rf"lower(regexp_extract({name}, r'(?i)\.(?:gz|bz2|xz|zip)\z', 0))"
+    # Spark's lower() would load its Unicode tables, which takes seconds in every JVM.
+    return rf"translate(regexp_extract({name}, r'(?i)\.(?:gz|bz2|xz|zip)\z', 0), 'BGIPXZ', 'bgipxz')"
 
 
 @contextmanager

@@ -250,6 +250,10 @@ class MergedMasters(CsvMasters):
             ending=ending,
             text=f"concat_ws(chr(10), IF(place = first_place, header, NULL), {record})",
         )
-        write_parts(records.where("ending = ''"), path)
-        if not headers.where(f"{ending} != ''").isEmpty():
+        _, all_plain = concurrently(
+            self.spark,
+            lambda: write_parts(records.where("ending = ''"), path),
+            headers.where(f"{ending} != ''").isEmpty,
+        )
+        if not all_plain:
             write_compressed_parts(records.where("ending != ''"), path)
