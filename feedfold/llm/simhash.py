@@ -23,7 +23,7 @@ from feedfold.frames import aggregated, broadcast_if_small
 from feedfold.llm import bk_trees
 from feedfold.llm.arrays import lists, on_texts
 from feedfold.llm.links import spanning_links, with_leaders
-from feedfold.llm.tables import boxed, salted_join, unboxed
+from feedfold.llm.tables import boxed, salted_join, stored_bulk, unboxed
 from feedfold.workspace import checkpointed
 
 SEED = 42
@@ -103,7 +103,8 @@ def _grouped(fingerprinted: DataFrame, max_distance: int, tree_size: int) -> tup
     """Return the rows, and their distinct fingerprints with the leader of each."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    rows = checkpointed(boxed(fingerprinted, doc_id=F.col("doc_id"), node=F.zeroifnull(F.col("fingerprint"))))
+    # The rows may hold whole texts. Saved by column, these are compressed, and the search does not read them.
+    rows = stored_bulk(boxed(fingerprinted, doc_id=F.col("doc_id"), node=F.zeroifnull("fingerprint")), "fingerprinted")
     nodes = checkpointed(aggregated(rows, ["node"], first_id="min(doc_id)", copies="count(*)"))
     trees = _shard_trees(nodes, bucket_masks(nodes.count(), max_distance, tree_size), tree_size)
 

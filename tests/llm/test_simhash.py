@@ -67,6 +67,15 @@ def test_odd_rows(spark, odd_rows):
     assert_same_rows(simhash.drop_near_copies(fingerprinted).select("doc_id"), {(leader,) for _, leader in expected})
 
 
+def test_the_search_does_not_read_the_saved_texts(spark, odd_rows):
+    fingerprinted = simhash.with_fingerprints(documents(spark, odd_rows).selectExpr("*", "NULL AS untyped"))
+    with recorded(spark) as work:
+        kept = simhash.drop_near_copies(fingerprinted)
+    schemas = {node["metadata"]["ReadSchema"] for node in work.nodes("Scan parquet")}
+    assert schemas == {"struct<doc_id:bigint,node:bigint>"}
+    assert set(kept.collect()) < set(fingerprinted.collect())
+
+
 def test_an_empty_table(spark):
     assert simhash.group_near_copies(simhash.with_fingerprints(documents(spark, []))).collect() == []
 
