@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.functions.text import name_family
@@ -48,7 +48,7 @@ class FailureModel:
         learner = LogisticRegression(
             weightCol="weight", family="binomial", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4
         )
-        return cls(learner.fit(_with_features(examples)))
+        return cls(_without_summary(learner.fit(_with_features(examples)), attempts.sparkSession))
 
     def score(self, uploads: DataFrame) -> DataFrame:
         """Add ``failure_risk``, between 0 and 1, to rows with a ``bucket_name`` and an ``object_key``."""
@@ -58,6 +58,12 @@ class FailureModel:
         return scored.select(*uploads.columns, risk.alias("failure_risk"))
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Drop the training summary. It holds the session, which cannot be sent to tasks once it has observed a metric."""
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 def _with_features(uploads: DataFrame) -> DataFrame:
     family = name_family(F.col("object_key"))
     terms = {

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from feedfold import Feed, FeedRegistry
+from feedfold.frames import checkpointed_with_total
 from feedfold.models.column_renames import suggest_renames
 from feedfold.models.merge_duration import DurationModel
 from feedfold.models.merge_failure import FailureModel
@@ -62,6 +63,14 @@ def test_unseen_names_get_a_risk_even_if_nothing_has_failed_yet(spark):
     assert 0 <= scored.failure_risk < 0.5
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_a_metric(spark):
+    rows = [("a", "user/1.csv", False), ("b", "user/1.txt", True)]
+    attempts = frame(spark, "bucket_name string, object_key string, has_failed boolean", rows)
+    checkpointed_with_total(attempts)
+    risks = {row.has_failed: row.failure_risk for row in FailureModel.fit(attempts).score(attempts).collect()}
+    assert risks[False] < 0.5 < risks[True]
+
+
 def test_the_suggested_feed_is_the_routed_one(spark, tables):
     found = objects.feed_suggestion_model(spark, tables).collect()
     assert (
