@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.llm.arrays import MEGABYTE, blocks, changes, joined_bytes
+from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, changes, joined_bytes
+from feedfold.llm.tables import bucket_count
 
 _BLOCK_BYTES = 8 * MEGABYTE
 _WINDOWS_AT_ONCE = 1 << 16
@@ -24,7 +25,14 @@ _PLACE_MASK = (1 << 24) - 1
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 # What a task knows about an anchor from its own block of texts.
-_ALONE, _FIRST_OF_SEVERAL, _LATER = range(3)
+_ALONE, _FIRST_OF_SEVERAL, _LATER, _PERIODIC = range(4)
+
+_FRAGMENT = np.dtype(
+    {
+        "names": ["doc_id", "digest", "start", "end", "anchor", "lead", "seen", "lacks_id"],
+        "formats": ["<i8", "<i8", "<i4", "<i4", "<i8", "<i4", "i1", "?"],
+    }
+)
 
 
 def shared_fragments(texts: DataFrame, width: int) -> DataFrame:
@@ -33,16 +41,17 @@ def shared_fragments(texts: DataFrame, width: int) -> DataFrame:
     A stretch like ``ha ha ha`` would make a fragment per period. From its second period on it is given as one
     row with a null anchor instead, and all windows of such a row are repeats.
 
+    There is a fragment for every few words, and most are unique. So they do not travel as rows of their own: a
+    block of texts sends one row to each bucket of anchors.
+
     :param texts: rows of ``doc_id``, ``digest`` and ``text``.
     :return: ``doc_id``, ``digest``, the byte offsets ``start`` and ``end``, the hash ``anchor``, and ``lead``,
         the anchor's offset in the fragment.
     """
-    schema = "doc_id long, digest long, start int, end int, anchor long, lead int, seen byte"
-    fragments = texts.mapInArrow(partial(_fragments_of, width=width), schema)
-    # Of the fragments with one anchor, only a block's first needs to meet the others; the rest are spread out.
-    meeting = Window.partitionBy("anchor", F.when(F.col("seen") == _LATER, F.hash("doc_id", "digest")))
-    counted = fragments.withColumn("met", F.count("*").over(meeting))
-    return counted.where(f"met > 1 OR seen != {_ALONE}").drop("met", "seen")
+    deal = partial(_deal_fragments, width=width, buckets=bucket_count(texts))
+    dealt = texts.mapInArrow(deal, "bucket long, fragments binary")
+    schema = "doc_id long, digest long, start int, end int, anchor long, lead int"
+    return dealt.groupBy("bucket").applyInArrow(_shared_in_bucket, schema)
 
 
 def anchor_places(width: int) -> int:
@@ -50,6 +59,19 @@ def anchor_places(width: int) -> int:
     return width - max(1, width // 3) + 1
 
 
+def flanks(width: int) -> list[Column]:
+    """Hash the ``text`` just before a fragment's anchor, and that just after it; null where there is too little.
+
+    Every window holds at least one of the two in full, so fragments that agree in neither have no window in common.
+    """
+    places = anchor_places(width)
+    reach, size = places // 2, F.col("end") - F.col("start")
+    return [
+        F.when((first >= 0) & (first + reach <= size), F.xxhash64(F.substring("text", first + 1, reach)))
+        for first in (F.col("lead") - reach, F.col("lead") + width - places + 1)
+    ]
+
+
 def recut(fragments: DataFrame, width: int, places: int) -> DataFrame:
     """Cut fragments with their ``text`` into ones of at most ``places`` windows, under longer and so rarer anchors.
 
@@ -71,7 +93,7 @@ def recut(fragments: DataFrame, width: int, places: int) -> DataFrame:
     )
 
 
-def _fragments_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _deal_fragments(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for texts in (batch[block] for batch in batches for block in blocks(batch["text"], _BLOCK_BYTES)):
         data, offsets = joined_bytes(texts["text"])
         if np.diff(offsets).max() < width:
@@ -82,20 +104,29 @@ def _fragments_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 
         plain = np.flatnonzero(~periodic)
         _, first, count = np.unique(anchor[plain], return_index=True, return_counts=True)
-        seen = np.full(len(start), _LATER, np.int8)
+        seen = np.where(periodic, _PERIODIC, _LATER)
         seen[plain[first]] = np.where(count > 1, _FIRST_OF_SEVERAL, _ALONE)
         owner = np.searchsorted(offsets, start, side="right") - 1
-        yield pa.record_batch(
-            {
-                "doc_id": texts["doc_id"].take(owner),
-                "digest": texts["digest"].take(owner),
-                "start": (start - offsets[owner]).astype(np.int32),
-                "end": (end - offsets[owner]).astype(np.int32),
-                "anchor": pa.array(anchor, mask=periodic),
-                "lead": (place - start).astype(np.int32),
-                "seen": seen,
-            }
-        )
+        ids, base = texts["doc_id"].take(owner), offsets[owner]
+        document = ids.fill_null(0).to_numpy(), texts["digest"].to_numpy()[owner]
+        lacks_id = ids.is_null().to_numpy(zero_copy_only=False)
+        fields = [*document, start - base, end - base, anchor, place - start, seen, lacks_id]
+
+        # Of the fragments with one anchor, only a block's first needs to meet the others; the rest are spread out.
+        key = np.where(seen < _LATER, anchor, np.arange(len(anchor)) ^ document[0] ^ document[1])
+        bucket = (key.view(np.uint64) * np.uint64(_MULTIPLIER) >> np.uint64(32)).view(np.int64) % buckets
+        order = np.argsort(bucket)
+        firsts = np.flatnonzero(changes(bucket[order]))
+        packed = byte_strings(np.rec.fromarrays(fields, _FRAGMENT).take(order), np.append(firsts, len(order)))
+        yield pa.record_batch({"bucket": bucket[order[firsts]], "fragments": packed.cast(pa.binary())})
+
+
+def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
+    fragments = joined_bytes(bucket["fragments"].combine_chunks())[0].view(_FRAGMENT)
+    codes = pa.array(fragments["anchor"].copy()).dictionary_encode().indices.to_numpy()
+    shared = fragments.compress((np.bincount(codes)[codes] > 1) | (fragments["seen"] != _ALONE))
+    missing = {"doc_id": shared["lacks_id"].copy(), "anchor": shared["seen"] == _PERIODIC}
+    return pa.table({name: pa.array(shared[name].copy(), mask=missing.get(name)) for name in _FRAGMENT.names[:-2]})
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, low: int, width: int) -> tuple[np.ndarray, ...]:

@@ -4,7 +4,8 @@ Repeats are intervals of a suffix array in which neighbours share a long prefix.
 corpus would need a shuffle for each byte of that prefix, so the work is first split into independent *lanes*:
 
 1. Texts are cut into fragments such that equal windows have equal anchors (:mod:`feedfold.llm.anchors`).
-   Fragments with a unique anchor are left out, and the anchor chooses the lane of the others.
+   Identical fragments are one string, which stands at the earliest of them. Strings that cannot share a window
+   with another are left out, and the anchor chooses the lane of the others.
 2. Each lane has a few shards. Every shard is turned into a Burrows-Wheeler transform by itself, and only these
    transforms travel on.
 3. A lane's transforms are merged by interleave refinement (:mod:`feedfold.llm.bwt`), which also gives the common
@@ -15,17 +16,18 @@ Hashes only decide where bytes go; what is removed is always found by comparing
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, computed_once, join_null_safe, stack
+from feedfold.frames import aggregated, computed_once, join_null_safe, stack, with_columns
 from feedfold.llm import anchors, bwt
-from feedfold.llm.arrays import MEGABYTE, byte_strings, changes, joined_bytes, lists, offsets_of
+from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, changes, joined_bytes, lists, offsets_of
 from feedfold.llm.tables import boxed, salted_join, shuffle_partitions, stored_bulk, total, unboxed
 from feedfold.workspace import checkpointed, own_scratch_folder
 
@@ -76,7 +78,8 @@ def _repeated_spans(texts: DataFrame, width: int, limit: int) -> DataFrame:
     """Return spans, which may overlap, that together cover exactly the repeated windows."""
     located = stored_bulk(anchors.shared_fragments(texts, width), "located")
     fragments = stored_bulk(_with_text(_mark_crowded(located, limit), texts), "fragments")
-    known, indexed = [fragments.where("anchor IS NULL")], [fragments.where("anchor IS NOT NULL AND NOT crowded")]
+    sifted = stored_bulk(_sift(fragments.where("anchor IS NOT NULL AND NOT crowded"), width), "sifted")
+    known, indexed = [fragments.where("anchor IS NULL"), sifted.where("is_copy")], [sifted.where("NOT is_copy")]
 
     # Boilerplate can put one anchor into most documents. Its identical fragments are reduced to the earliest,
     # and those that differ are spread by cutting them finer, at the finest into single windows.
@@ -109,14 +112,41 @@ def _mark_crowded(fragments: DataFrame, limit: int) -> DataFrame:
 
 def _with_text(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = aggregated(fragments, _DOCUMENT, wanted="collect_set(struct(start, end, anchor, lead, crowded))")
-    cut = "transform(wanted, it -> struct(it AS fragment, substring(text, it.start + 1, it.end - it.start) AS text))"
-    joined = join_null_safe(texts, wanted, _DOCUMENT)
-    return joined.select(*_DOCUMENT, F.inline(F.expr(cut))).select(*_DOCUMENT, "fragment.*", "text")
+    schema = f"struct<{_SPAN_FIELDS}, anchor: long, lead: int, crowded: boolean, text: binary>"
+    return join_null_safe(texts, wanted, _DOCUMENT).mapInArrow(_cut_out_wanted, schema)
+
+
+def _cut_out_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's ``substring`` would copy the whole binary text for each fragment, which is quadratic in its length."""
+    for texts in (batch[block] for batch in batches for block in blocks(batch["text"], MEGABYTE)):
+        (data, offsets), wanted = joined_bytes(texts["text"]), texts["wanted"]
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(wanted).to_numpy())
+        fragments, content = pa.RecordBatch.from_struct_array(wanted.flatten()), data.tobytes()
+        bounds = [(offsets[owner] + fragments[name].to_numpy()).tolist() for name in ("start", "end")]
+        cut = pa.array([content[start:end] for start, end in zip(*bounds)], texts["text"].type)
+        columns = [*texts.select(_DOCUMENT).take(owner).columns, *fragments.columns, cut]
+        yield pa.record_batch(columns, names=[*_DOCUMENT, *fragments.column_names, "text"])
+
+
+def _equals_in_order() -> WindowSpec:
+    return Window.partitionBy("anchor", "text").orderBy(F.asc_nulls_last("doc_id"), "digest", "start")
 
 
 def _earliest_of_equals(fragments: DataFrame) -> DataFrame:
-    equals = Window.partitionBy("anchor", "text").orderBy(F.asc_nulls_last("doc_id"), "digest", "start")
-    return fragments.withColumn("turn", F.row_number().over(equals)).where("turn = 1").drop("turn")
+    return fragments.withColumn("turn", F.row_number().over(_equals_in_order())).where("turn = 1").drop("turn")
+
+
+def _sift(fragments: DataFrame, width: int) -> DataFrame:
+    """Mark each later one of identical fragments as ``is_copy``, and drop the strings in which a lane finds nothing.
+
+    The larger a corpus, the more anchors are shared by chance. Without this, the lanes would grow faster than it.
+    """
+    # Repeated rows of one document tie in rank, and so are no copies of each other.
+    marked = fragments.repartition("anchor").withColumn("is_copy", F.rank().over(_equals_in_order()) > 1)
+    before, after = (F.when(~F.col("is_copy"), flank) for flank in anchors.flanks(width))
+    strings = with_columns(marked, before=before, after=after, text="IF(is_copy, NULL, text)")
+    alike = F.greatest(*[F.count(flank).over(Window.partitionBy("anchor", flank)) for flank in ("before", "after")])
+    return strings.withColumn("alike", alike).where("is_copy OR alike > 1").select(*_SPAN, "anchor", "text", "is_copy")
 
 
 def _merge_lanes(fragments: DataFrame, width: int) -> DataFrame:

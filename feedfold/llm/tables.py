@@ -14,6 +14,8 @@ from feedfold.workspace import stored
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Small row groups, measured after every row: a single row can hold megabytes.
 _BULK_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+_TEXT_BYTES_PER_BUCKET = 16 << 20
+_BUCKETS_PER_PARTITION = 2
 
 
 def boxed(rows: DataFrame, /, **working: Column) -> DataFrame:
@@ -37,6 +39,12 @@ def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Return into how many buckets to hash the keys found in ``text``, so that each bucket fits a task's memory."""
+    needed = total(texts, F.octet_length("text")) // _TEXT_BYTES_PER_BUCKET + 1
+    return max(needed, _BUCKETS_PER_PARTITION * shuffle_partitions(texts))
+
+
 def stored_bulk(rows: DataFrame, label: str) -> DataFrame:
     """Store a table of about the corpus's size, and give back at once the disk that its shuffles took.
 

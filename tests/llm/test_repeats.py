@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from feedfold.llm import bwt, queries, repeats
 from feedfold.llm.arrays import joined_bytes
 from tests.llm import by_hand
-from tests.llm.corpora import assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpora import assert_clashes_untouched, documents, prose, with_clashes
 from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, load
 
@@ -73,3 +73,38 @@ def test_the_query_on_the_sample_tables(spark, test_data):
         for row, (spans, kept) in zip(rows, by_hand.without_repeats([row["text"] for row in rows], 100))
     ]
     assert_same_rows(queries.repeated_passages(spark, str(test_data / "sf0.001")), expected)
+
+
+def test_strings_that_share_only_a_short_phrase_stay_out_of_the_lanes(spark, monkeypatch):
+    # The texts are made up: all have one phrase that is too short to be cut, and the last repeats a passage.
+    phrase = "a phrase that every one of these texts has"
+    texts = [f"{prose(number, 40)}{phrase}{prose(1_000 + number, 40)}" for number in range(200)]
+    texts.append(f"{prose('own', 40)}{texts[0][10:160]}{prose('end', 40)}")
+    merge_lanes, indexed = repeats._merge_lanes, []
+
+    def counting(fragments, width):
+        indexed.append(fragments.count())
+        return merge_lanes(fragments, width)
+
+    monkeypatch.setattr(repeats, "_merge_lanes", counting)
+    found = repeats.remove_repeats(documents(spark, enumerate(texts))).collect()
+    expected = [(number, *result) for number, result in enumerate(by_hand.without_repeats(texts, 100))]
+    assert_same_rows(outcomes(found), expected)
+    assert 0 < indexed[0] < 20
+
+
+def test_fragments_are_not_shuffled_one_by_one(spark):
+    texts = documents(spark, [(number, prose(number, 5_000)) for number in range(20)])
+    with recorded(spark) as work:
+        found = repeats.remove_repeats(texts).collect()
+    assert not any(row.removed for row in found)
+    assert work.shuffled_rows < 1_000
+
+
+@pytest.mark.parametrize("min_bytes", [1, 2, 7])
+def test_short_windows_lose_no_repeat(spark, min_bytes):
+    dice = random.Random(min_bytes)
+    texts = ["".join(dice.choices("abcd", k=dice.randrange(60))) for _ in range(40)]
+    found = repeats.remove_repeats(documents(spark, enumerate(texts)), min_bytes)
+    expected = [(number, *result) for number, result in enumerate(by_hand.without_repeats(texts, min_bytes))]
+    assert_same_rows(outcomes(found.collect()), expected)

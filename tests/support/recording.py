@@ -14,6 +14,7 @@ _PYTHON = "Python|Pandas|Arrow"
 @dataclass
 class Work:
     jobs: int = 0
+    shuffled_rows: int = 0
     plans: dict = field(default_factory=dict)
     """The final plan of every query that ran, writes and checkpoints included."""
 
@@ -57,5 +58,7 @@ def recorded(spark):
         with Path(folder, "work").open(encoding="utf-8") as events:
             for event in map(json.loads, events):
                 work.jobs += event["Event"] == "SparkListenerJobStart"
+                if "Task Metrics" in event:
+                    work.shuffled_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
                 if "sparkPlanInfo" in event:
                     work.plans[event["executionId"]] = event["sparkPlanInfo"]
