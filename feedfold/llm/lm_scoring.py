@@ -5,8 +5,9 @@ Every token of the training texts is counted exactly, and the model is trained o
 probability is that of its symbol, times its share of the symbol's add-one counts. So probabilities sum to one
 over the whole vocabulary and the unknown token, while the model's size stays fixed.
 
-The vocabulary never leaves the cluster. Texts are dictionary-coded in blocks, and only one row per block and
-distinct word is shuffled to learn the word's count, so the most frequent word weighs no more than any common one.
+The vocabulary never leaves the cluster. Texts are dictionary-coded in blocks, so the most frequent word weighs no
+more than any common one. Words are hashed into buckets. A block sends each bucket one row, a *parcel* of its distinct
+words, and gets one back with their counts over the whole corpus and their symbols.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.frames import aggregated, partition_count
 from feedfold.functions.sql import literal
 from feedfold.llm.arrays import MEGABYTE, blocks, byte_strings, coded_words, joined_bytes, lists, offsets_of
 from feedfold.llm.log_bilinear import LogBilinear
-from feedfold.llm.tables import stored_bulk
+from feedfold.llm.tables import bucket_count, stored_bulk
+from feedfold.session import using_settings
 from feedfold.workspace import checkpointed, own_scratch_folder
 
 END = "\n"
@@ -37,6 +40,9 @@ END = "\n"
 _BLOCK_BYTES = 10 * MEGABYTE
 _SYMBOL_BYTES_AT_ONCE = 3 * MEGABYTE
 _ENDING_CHARACTERS = 2
+_MAX_TABULATED_CONTEXTS = 1 << 21
+# Packed blocks take about half the bytes of rows, so half of Spark's least partition is worth a training task.
+_TRAINING_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k"}
 
 
 @dataclass(frozen=True)
@@ -69,17 +75,11 @@ class _Symbols:
     def other(self) -> int:
         return len(self.masses) - 1
 
-    def assign(self, words: DataFrame) -> DataFrame:
-        """Add the ``symbol`` of each ``word`` that was seen in training."""
-
-        def numbered(texts: list[str], name: str) -> DataFrame:
-            listed = F.expr(f"CAST(array({literal(*texts)}) AS array<string>)")
-            table = words.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed))
-            return F.broadcast(table.toDF(f"{name}_no", name))
-
-        looked_up = words.withColumn("ending", _ending()).join(numbered(self.tokens, "word"), "word", "left")
-        symbol = F.expr(f"coalesce(word_no, {len(self.tokens)} + ending_no, {self.other})")
-        return looked_up.join(numbered(self.endings, "ending"), "ending", "left").withColumn("symbol", symbol)
+    def assign(self, words: pa.Array, endings: pa.Array) -> np.ndarray:
+        """Give words that were seen in training their symbols."""
+        frequent = pc.index_in(words, pa.array(self.tokens, words.type))
+        classed = pc.add(pc.index_in(endings, pa.array(self.endings, endings.type)), len(self.tokens))
+        return pc.coalesce(frequent, classed).fill_null(self.other).to_numpy().astype(np.uint16)
 
 
 def score_documents(documents: DataFrame, held_out: Column, settings: LmSettings = LmSettings()) -> DataFrame:
@@ -105,11 +105,13 @@ def score_documents(documents: DataFrame, held_out: Column, settings: LmSettings
     mass = float(symbols.masses.sum())
     model = LogBilinear(symbols.masses / mass, settings.context, settings.dimensions)
     _train(model, spelled, settings)
+    is_worth_a_table = model.context_count <= min(symbols.train_tokens, _MAX_TABULATED_CONTEXTS)
+    table = _tabulate_totals(documents.sparkSession, model) if is_worth_a_table else None
 
     @F.arrow_udf("double")
     def by_model(texts: pa.Array) -> pa.Array:
-        scores = [_score(model, symbols.masses, texts[block]) for block in blocks(texts, _SYMBOL_BYTES_AT_ONCE)]
-        return pa.array(np.concatenate(scores))
+        score = partial(_score, model, symbols.masses, table.value if table else None)
+        return pa.array(np.concatenate([score(texts[block]) for block in blocks(texts, _SYMBOL_BYTES_AT_ONCE)]))
 
     return spelled.select(
         "doc_id",
@@ -126,28 +128,28 @@ def _as_symbols(texts: DataFrame, settings: LmSettings) -> tuple[DataFrame, _Sym
     """Count the training tokens, choose the symbols, and spell every document in them."""
     coded = stored_bulk(
         texts.mapInArrow(
-            _code_blocks,
-            "documents array<struct<doc_id: long, held_out: boolean, n_tokens: long>>, codes binary,"
-            " vocabulary array<struct<word: string, count: long>>",
+            partial(_code_blocks, buckets=bucket_count(texts)),
+            "documents array<struct<doc_id: long, held_out: boolean, n_tokens: long>>, codes binary, buckets binary,"
+            " parcels array<struct<bucket: int, words: string, counts: binary>>",
         ).withColumn("block", F.monotonically_increasing_id()),
         "coded",
     )
-    entries = coded.select("block", F.posexplode("vocabulary").alias("code", "it")).select("block", "code", "it.*")
-    everywhere = Window.partitionBy("word")
-    totals = {"count": F.sum("count").over(everywhere), "is_first": F.col("block") == F.min("block").over(everywhere)}
-    counted = stored_bulk(entries.withColumns(totals).where("count > 0"), "counted")
-    symbols = _choose_symbols(counted.where("is_first").select("word", "count"), settings)
-    known, other = symbols.assign(counted).select("block", "code", "count", "symbol"), symbols.other
-
-    def spell(block: pa.Table, words: pa.Table) -> pa.Table:
-        return _spell_block(block, words, other)
-
-    together = coded.drop("vocabulary").groupBy("block").cogroup(known.groupBy("block"))
+    by_bucket = coded.select("block", F.inline("parcels")).groupBy("bucket")
+    schema = "bucket int, words array<string>, counts array<long>, parcels array<struct<block: long, places: binary>>"
+    counted = stored_bulk(by_bucket.applyInArrow(_count_bucket, schema), "counted")
+    vocabulary = counted.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
+    symbols = _choose_symbols(vocabulary, settings)
+    with_endings = counted.withColumn("endings", F.transform("words", _ending))
+    schema = "block long, bucket int, counts binary, symbols binary"
+    known = with_endings.mapInArrow(partial(_answer_parcels, symbols=symbols), schema)
+
+    together = coded.drop("parcels").groupBy("block").cogroup(known.groupBy("block"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, symbols binary"
-    return checkpointed(together.applyInArrow(spell, schema)), symbols
+    with using_settings(texts.sparkSession, _TRAINING_TASKS):
+        return checkpointed(together.applyInArrow(_spell_block, schema)), symbols
 
 
-def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for texts in (batch[block] for batch in batches for block in blocks(batch["text"], _BLOCK_BYTES)):
         owner, codes, words = coded_words(pc.ascii_lower(texts["text"].fill_null("")))
         n_words = np.bincount(owner, minlength=len(texts))
@@ -156,36 +158,80 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         training = np.repeat(~texts["held_out"].to_numpy(zero_copy_only=False), n_words + 1)
         counts = np.bincount(codes[training], minlength=len(words))
         documents = texts.drop_columns("text").append_column("n_tokens", pa.array(n_words + 1)).to_struct_array()
+        hashes = map(zlib.crc32, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        bucket_of = (np.fromiter(hashes, np.int64, len(words)) % buckets).astype(np.int32)
+        parcels = _parcels(words, counts, bucket_of)
         yield pa.record_batch(
             {
                 "documents": lists(documents, [len(documents)]),
                 "codes": [zstandard.compress(codes, 1)],
-                "vocabulary": lists(pa.StructArray.from_arrays([words, counts], ["word", "count"]), [len(words)]),
+                "buckets": [zstandard.compress(bucket_of, 1)],
+                "parcels": lists(parcels, [len(parcels)]),
             }
         )
 
 
-def _ending() -> Column:
-    return F.right("word", F.lit(_ENDING_CHARACTERS))
+def _parcels(words: pa.Array, counts: np.ndarray, bucket_of: np.ndarray) -> pa.StructArray:
+    """Pack each bucket's words, joined by spaces and in the order of their codes, with their counts."""
+    order, (buckets, sizes) = np.argsort(bucket_of, kind="stable"), np.unique(bucket_of, return_counts=True)
+    joined = pc.binary_join(lists(words.take(order), sizes), pa.scalar(" ", words.type))
+    packed = byte_strings(counts[order].astype(np.int32), offsets_of(sizes)).cast(pa.binary())
+    return pa.StructArray.from_arrays([buckets, joined, packed], ["bucket", "words", "counts"])
+
+
+def _count_bucket(parcels: pa.Table) -> pa.Table:
+    """Count a bucket's training words, and give each parcel's words their places among them, from 1; else 0."""
+    listed = pc.split_pattern(parcels["words"].combine_chunks(), " ")
+    coded = listed.flatten().dictionary_encode()
+    codes, own_counts = coded.indices.to_numpy(), joined_bytes(parcels["counts"].combine_chunks())[0].view(np.int32)
+    counts = np.bincount(codes, own_counts).astype(np.int64)
+    seen = counts > 0
+    places = byte_strings((np.cumsum(seen, dtype=np.int32) * seen)[codes], listed.offsets.to_numpy()).cast(pa.binary())
+    placed = pa.StructArray.from_arrays([parcels["block"].combine_chunks(), places], ["block", "places"])
+    columns = {"words": coded.dictionary.filter(seen), "counts": counts[seen], "parcels": placed}
+    return pa.table({"bucket": parcels["bucket"][:1], **{name: lists(it, [len(it)]) for name, it in columns.items()}})
+
+
+def _answer_parcels(batches: Iterator[pa.RecordBatch], symbols: _Symbols) -> Iterator[pa.RecordBatch]:
+    for bucket in (row for batch in batches for row in batch.to_struct_array()):
+        counts = np.insert(bucket["counts"].values.to_numpy(), 0, 0)
+        assigned = np.insert(symbols.assign(bucket["words"].values, bucket["endings"].values), 0, symbols.other)
+        senders, packed = bucket["parcels"].values.flatten()
+        data, offsets = joined_bytes(packed)
+        places, offsets = data.view(np.int32), offsets // 4
+        yield pa.record_batch(
+            {
+                "block": senders,
+                "bucket": pa.repeat(bucket["bucket"], len(senders)),
+                "counts": byte_strings(counts[places], offsets).cast(pa.binary()),
+                "symbols": byte_strings(assigned[places], offsets).cast(pa.binary()),
+            }
+        )
+
+
+def _ending(word: Column) -> Column:
+    return F.right(word, F.lit(_ENDING_CHARACTERS))
 
 
 def _choose_symbols(vocabulary: DataFrame, settings: LmSettings) -> _Symbols:
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     weighed = vocabulary.selectExpr("word", "count + 1 AS mass")
     frequent = dict(weighed.orderBy(F.desc("mass"), "word").take(settings.frequent_tokens))
-    rare = weighed.where(f"word NOT IN ({literal('', *frequent)})").withColumn("word", _ending())
+    rare = weighed.where(f"word NOT IN ({literal('', *frequent)})").withColumn("word", _ending(F.col("word")))
     endings = dict(aggregated(rare, ["word"], mass="sum(mass)").orderBy(F.desc("mass"), "word").take(settings.endings))
     masses = [*frequent.values(), *endings.values()]
     other = train_tokens + distinct + 1 - sum(masses)
     return _Symbols(list(frequent), list(endings), np.array([*masses, other]), train_tokens)
 
 
-def _spell_block(block: pa.Table, known: pa.Table, other: int) -> pa.Table:
+def _spell_block(block: pa.Table, answers: pa.Table) -> pa.Table:
     documents = pa.Table.from_struct_array(block["documents"][0].values)
     codes = np.frombuffer(zstandard.decompress(block["codes"][0].as_buffer()), np.int32)
-    counts, symbols = np.zeros(codes.max() + 1, np.int64), np.full(codes.max() + 1, other, np.uint16)
-    seen = known["code"].to_numpy()
-    counts[seen], symbols[seen] = known["count"].to_numpy(), known["symbol"].to_numpy()
+    order = np.argsort(np.frombuffer(zstandard.decompress(block["buckets"][0].as_buffer()), np.int32), kind="stable")
+    counts, symbols = np.empty(len(order), np.int64), np.empty(len(order), np.uint16)
+    answers = answers.sort_by("bucket")
+    counts[order] = joined_bytes(answers["counts"].combine_chunks())[0].view(np.int64)
+    symbols[order] = joined_bytes(answers["symbols"].combine_chunks())[0].view(np.uint16)
     offsets = offsets_of(documents["n_tokens"].to_numpy())
     return (
         documents.append_column("n_known", [np.add.reduceat((counts > 0)[codes], offsets[:-1], dtype=np.int64)])
@@ -236,8 +282,19 @@ def _symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint16), offsets // 2
 
 
-def _score(model: LogBilinear, masses: np.ndarray, texts: pa.Array) -> np.ndarray:
+def _tabulate_totals(spark: SparkSession, model: LogBilinear) -> Broadcast:
+    """Normalise every context once for the corpus instead of once per block. The table's size is set by the model."""
+
+    @F.arrow_udf("double")
+    def log_total(numbers: pa.Array) -> pa.Array:
+        return pa.array(model.log_totals(numbers.to_numpy()))
+
+    totals = spark.range(model.context_count).withColumn("total", log_total("id")).toArrow()
+    return spark.sparkContext.broadcast(totals.sort_by("id")["total"].to_numpy())
+
+
+def _score(model: LogBilinear, masses: np.ndarray, log_totals: np.ndarray | None, texts: pa.Array) -> np.ndarray:
     """Sum per text the log10 of each symbol's probability over its mass. The tokens' own counts are added later."""
     targets, offsets = _symbols_of(texts)
-    logs = model.log_probabilities(model.contexts_of(targets, offsets), targets) - np.log(masses)[targets]
+    logs = model.log_probabilities(model.contexts_of(targets, offsets), targets, log_totals) - np.log(masses)[targets]
     return np.add.reduceat(logs, offsets[:-1]) / math.log(10)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from feedfold.llm.arrays import offsets_of
 
 _CONTEXTS_AT_ONCE = 128
-_TOKENS_AT_ONCE = 1 << 14
+_TOKENS_AT_ONCE = 1 << 12
 
 
 class LogBilinear:
@@ -24,6 +24,8 @@ class LogBilinear:
     def __init__(self, frequencies: np.ndarray, context: int, dimensions: int, seed: int = 0) -> None:
         symbols = len(frequencies)
         self.frequencies, self.context = frequencies, context
+        self.context_count = (symbols + 1) ** context
+        self._grid = (symbols + 1,) * context
         self._shapes = [(rows, dimensions) for rows in (symbols + 1, context * dimensions, symbols)] + [(symbols,)]
         self._bounds = offsets_of([math.prod(shape) for shape in self._shapes]).tolist()
         self.state = np.full((2, self._bounds[-1]), 1e-2, np.float32)
@@ -64,29 +66,42 @@ class LogBilinear:
         self.state[1] += gradient * gradient
         self.state[0] -= learning_rate * gradient / np.sqrt(self.state[1])
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Give each target its natural log probability, normalised over all symbols once per distinct context."""
-        context_vectors, mixing, target_vectors, biases = self._parameters()
-        grid = (len(context_vectors),) * self.context
-        coded = pa.array(np.ravel_multi_index(contexts.T, grid)).dictionary_encode()
-        distinct, codes = np.column_stack(np.unravel_index(coded.dictionary.to_numpy(), grid)), coded.indices.to_numpy()
-        priors = biases + np.log(self.frequencies).astype(np.float32)
+    def log_probabilities(
+        self, contexts: np.ndarray, targets: np.ndarray, log_totals: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Give each target its natural log probability, normalised over all symbols once per distinct context.
+
+        :param log_totals: the :meth:`log_totals` of all contexts in order, if they are at hand.
+        """
+        codes = np.ravel_multi_index(contexts.T, self._grid)
+        if log_totals is None:
+            coded = pa.array(codes).dictionary_encode()
+            log_totals, codes = self.log_totals(coded.dictionary.to_numpy()), coded.indices.to_numpy()
 
-        predicted, log_totals = np.empty((len(distinct), mixing.shape[1]), np.float32), np.empty(len(distinct))
-        for low in range(0, len(distinct), _CONTEXTS_AT_ONCE):
+        context_vectors, mixing, target_vectors, _ = self._parameters()
+        result = self._priors()[targets] - log_totals[codes]
+        for low in range(0, len(targets), _TOKENS_AT_ONCE):
+            some = slice(low, low + _TOKENS_AT_ONCE)
+            predicted = context_vectors.take(contexts[some], 0).reshape(-1, len(mixing)) @ mixing
+            result[some] += np.einsum("ij,ij->i", predicted, target_vectors.take(targets[some], 0))
+        return result
+
+    def log_totals(self, numbers: np.ndarray) -> np.ndarray:
+        """Give contexts, numbered from 0 up to ``context_count``, the log of the sum that normalises their scores."""
+        context_vectors, mixing, target_vectors, _ = self._parameters()
+        contexts, priors = np.column_stack(np.unravel_index(numbers, self._grid)), self._priors()
+        log_totals = np.empty(len(contexts))
+        for low in range(0, len(contexts), _CONTEXTS_AT_ONCE):
             some = slice(low, low + _CONTEXTS_AT_ONCE)
-            predicted[some] = context_vectors[distinct[some]].reshape(-1, len(mixing)) @ mixing
-            scores = predicted[some] @ target_vectors.T
+            scores = context_vectors[contexts[some]].reshape(-1, len(mixing)) @ mixing @ target_vectors.T
             scores += priors
             highest = scores.max(axis=1)
             scores -= highest[:, None]
             log_totals[some] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
+        return log_totals
 
-        result = priors[targets] - log_totals[codes]
-        for low in range(0, len(targets), _TOKENS_AT_ONCE):
-            some = slice(low, low + _TOKENS_AT_ONCE)
-            result[some] += np.einsum("ij,ij->i", predicted.take(codes[some], 0), target_vectors.take(targets[some], 0))
-        return result
+    def _priors(self) -> np.ndarray:
+        return self._parameters()[-1] + np.log(self.frequencies).astype(np.float32)
 
     def _parameters(self) -> list[np.ndarray]:
         spans = zip(self._bounds, self._bounds[1:], self._shapes)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedfold.llm import queries
+from feedfold.llm import lm_scoring, queries
 from feedfold.llm.lm_scoring import END, LmSettings, score_documents
 from feedfold.llm.log_bilinear import LogBilinear
 from tests.llm import by_hand
@@ -68,3 +68,22 @@ def test_without_training_documents(spark, rows):
 def test_the_model_beats_unigrams_on_held_out_sample_documents(spark, test_data):
     held_out = queries.language_model_scores(spark, str(test_data / "sf0.01")).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.03
+
+
+def test_a_large_vocabulary_is_counted_without_a_shuffled_row_per_word(spark):
+    rows = [(number, " ".join(f"w{number % 5}_{word}" for word in range(4_000))) for number in range(10)]
+    with recorded(spark) as work:
+        found = score_documents(documents(spark, rows).repartition(4), F.col("doc_id").isin(0, 5)).collect()
+    assert sorted(row[:5] for row in found) == [
+        (number, number % 5 == 0, 4_001, 4_001 if number % 5 else 1, 32_008) for number in range(10)
+    ]
+    assert work.shuffled_rows < 4_000
+
+
+def test_contexts_normalised_once_for_the_corpus_give_the_same_probabilities(spark):
+    dice, model = np.random.default_rng(3), LogBilinear(np.full(20, 0.05), context=2, dimensions=8)
+    contexts, targets = dice.integers(0, 21, (500, 2)), dice.integers(0, 20, 500)
+    model.step(model.nce_gradient(contexts, targets, dice.integers(0, 20, 10)), learning_rate=0.5)
+    table = lm_scoring._tabulate_totals(spark, model).value
+    expected = model.log_probabilities(contexts, targets)
+    assert model.log_probabilities(contexts, targets, table) == pytest.approx(expected, abs=1e-5)
