@@ -6,11 +6,14 @@ with the header, so that any CSV reader can take one part or the whole folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
@@ -54,12 +57,18 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], cells: Mapping[s
 def write_parts(records: DataFrame, path: str) -> None:
     """Write the finished records of many masters in one job, as ``<FOLDER>/part-<part>.csv``.
 
-    Spark's CSV writer needs the same columns in all rows, so this goes through its text writer. The files are
-    then given their names, as its commit protocol has just done once before.
+    On a mounted file system, each task writes and names its own files. Spark's writers would start processes for
+    every file there, and then move the files one after the other, which takes longer than the merge itself.
+
+    Other storage may be known to Hadoop alone. Spark's CSV writer needs the same columns in all rows, so that goes
+    through its text writer, and the files are given their names afterwards.
 
     :param records: rows of :data:`FOLDER`, ``part``, ``place`` and ``text``. Each part lies in one partition.
     """
     spark = records.sparkSession
+    if qualified(spark, path).startswith("file:"):
+        _write_in_tasks(records.withColumn("ending", F.lit("")), path)
+        return
     apart = records.selectExpr(f"concat_ws('+', {FOLDER}, nullif(part, 0)) AS {FOLDER}", "place", "text")
     writer = apart.sortWithinPartitions(FOLDER, "place").drop("place").write.partitionBy(FOLDER)
     writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
@@ -79,8 +88,7 @@ def write_parts(records: DataFrame, path: str) -> None:
 
 def write_compressed_parts(records: DataFrame, path: str) -> None:
     """Like :func:`write_parts`, in the format that each record's ``ending`` names."""
-    ordered = records.sortWithinPartitions(FOLDER, "place").select(FOLDER, "part", "ending", "text")
-    ordered.mapInArrow(partial(_compress_parts, root=qualified(records.sparkSession, path)), "none boolean").collect()
+    _write_in_tasks(records, path)
 
 
 def cell_text(field: StructField) -> Sql:
@@ -93,14 +101,32 @@ def _part_name(part: int) -> str:
     return f"part-{part:019d}.csv"
 
 
-def _compress_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write a task's parts. Their names depend on their rows alone, so a repeated task replaces its own files."""
-    system, base = resolve_in_task(root, {})
-    records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-    for (label, part, ending), lines in groupby(records, key=lambda record: record[:3]):
+def _write_in_tasks(records: DataFrame, path: str) -> None:
+    ordered = records.sortWithinPartitions(FOLDER, "place").select(FOLDER, "part", "ending", "text")
+    ordered.mapInArrow(partial(_write_own_parts, root=qualified(records.sparkSession, path)), "none boolean").collect()
+
+
+def _write_own_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's parts. Their names depend on their rows alone, so a repeated task replaces its own files.
+
+    A part is hidden until it is whole, so that an attempt which is cut short cannot damage what another finished.
+    """
+    (system, base), attempt = resolve_in_task(root, {}), uuid.uuid4().hex
+    for (label, part, ending), runs in groupby(_runs_of_lines(batches), key=lambda run: run[:3]):
         folder = f"{base}/{FOLDER}={label}"
         system.create_dir(folder)
-        with system.open_output_stream(f"{folder}/{_part_name(part)}{ending}", compression=None) as file:
-            with compressing(file, ending) as content:
-                content.writelines(f"{text}\n".encode() for *_, text in lines)
+        with system.open_output_stream(f"{folder}/.{attempt}", compression=None) as file:
+            with compressing(file, ending) if ending else nullcontext(file) as content:
+                content.writelines(text for *_, text in runs)
+        system.move(f"{folder}/.{attempt}", f"{folder}/{_part_name(part)}{ending}")
     yield from ()
+
+
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str, bytes]]:
+    """Join the lines that a batch has of each part, and give them with the part's folder, number and ending."""
+    for batch in filter(len, batches):
+        ends = {end for name in (FOLDER, "part") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        bounds = [0, *sorted(ends)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary())), b"\n")
+        names = batch.drop_columns("text").take(bounds[:-1]).to_pydict().values()
+        yield from zip(*names, (text + b"\n" for text in texts.to_pylist()))

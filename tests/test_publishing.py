@@ -14,8 +14,8 @@ from feedfold.operators.upsert import ARRIVAL
 from feedfold.plans.triage import triage_notifications
 from feedfold.plans.typed_masters import IncompleteHistoryError, TypedMasters, export_csv
 from feedfold.queries import contacts
-from feedfold.session import concurrently
-from feedfold.sinks import versioned
+from feedfold.session import concurrently, using_settings
+from feedfold.sinks import csv_files, versioned
 from feedfold.sinks.masters import MergedMasters
 from feedfold.sinks.versioned import ConcurrentWriteError, append_new
 from feedfold.sources.tables import read_table
@@ -206,3 +206,30 @@ def test_rejected_bodies_are_written_apart_and_unchanged(spark, folder, awkward_
         (row["seq"], row["body"]) for row in load(awkward_dir, "notifications") if not named_object(row["body"])
     ]
     assert_same_rows(pq.read_table(rejected, columns=["seq", "body"]), expected)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_parts_are_named_centrally_only_on_storage_that_is_not_mounted(spark, tmp_path, monkeypatch, is_mounted):
+    renamed = []
+
+    def counting(request, paths):
+        renamed.extend(filesystem.for_each(request, paths))
+
+    monkeypatch.setattr(csv_files, "for_each", counting)
+    if not is_mounted:
+        monkeypatch.setattr(csv_files, "qualified", lambda _, path: f"hdfs://elsewhere{path}")
+    records = spark.range(60, numPartitions=2).selectExpr(
+        f"'m' || id DIV 20 AS {csv_files.FOLDER}", "id % 20 DIV 10 AS part", "id AS place", "'é' || id AS text"
+    )
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        csv_files.write_parts(records, f"{tmp_path}/masters")
+    files = sorted(tmp_path.glob("masters/*/part-*.csv"))
+    assert [(file.parent.name, file.name, file.read_text("utf-8")) for file in files] == [
+        (
+            f"{csv_files.FOLDER}=m{number // 2}",
+            f"part-{number % 2:019d}.csv",
+            "".join(f"é{10 * number + line}\n" for line in range(10)),
+        )
+        for number in range(6)
+    ]
+    assert len(renamed) == (0 if is_mounted else 6)
