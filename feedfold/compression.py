@@ -16,6 +16,7 @@ from feedfold.functions.sql import Sql
 _STREAM_FORMATS = {".gz": gzip, ".bz2": bz2, ".xz": lzma}
 _DAMAGE = (EOFError, gzip.BadGzipFile, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
 _ZIP_MEMBER = "part.csv"
+_LEAST_XZ_WINDOW, _USUAL_XZ_WINDOW = 256 << 10, 8 << 20
 
 
 class DamagedArchiveError(ValueError):
@@ -48,12 +49,20 @@ def decompressing(source: BinaryIO, ending: str) -> Iterator[BinaryIO]:
 
 
 @contextmanager
-def compressing(target: BinaryIO, ending: str) -> Iterator[BinaryIO]:
-    """Write into ``target`` in the format that ``ending`` names."""
+def compressing(target: BinaryIO, ending: str, size: int | None = None) -> Iterator[BinaryIO]:
+    """Write into ``target`` in the format that ``ending`` names.
+
+    :param size: the bytes that will be written, if known. For a small file, xz then sets up a small window; the
+        usual one takes longer to set up than the file takes to compress.
+    """
     if ending == ".zip":
         with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
             with archive.open(_ZIP_MEMBER, "w", force_zip64=True) as member:
                 yield member
+    elif ending == ".xz" and size is not None and size < _USUAL_XZ_WINDOW:
+        fitted = {"id": lzma.FILTER_LZMA2, "preset": lzma.PRESET_DEFAULT, "dict_size": max(size, _LEAST_XZ_WINDOW)}
+        with lzma.open(target, "wb", filters=[fitted]) as content:
+            yield content
     else:
         with _STREAM_FORMATS[ending].open(target, "wb") as content:
             yield content

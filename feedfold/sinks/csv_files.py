@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -115,9 +115,12 @@ def _write_own_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[p
     for (label, part, ending), runs in groupby(_runs_of_lines(batches), key=lambda run: run[:3]):
         folder = f"{base}/{FOLDER}={label}"
         system.create_dir(folder)
+        texts = (text for *_, text in runs)
+        head = list(islice(texts, 2))
+        size = len(head[0]) if len(head) == 1 else None
         with system.open_output_stream(f"{folder}/.{attempt}", compression=None) as file:
-            with compressing(file, ending) if ending else nullcontext(file) as content:
-                content.writelines(text for *_, text in runs)
+            with compressing(file, ending, size) if ending else nullcontext(file) as content:
+                content.writelines(chain(head, texts))
         system.move(f"{folder}/.{attempt}", f"{folder}/{_part_name(part)}{ending}")
     yield from ()
 
