@@ -33,8 +33,10 @@ from feedfold.sinks.versioned import Version, VersionedFolder
 from feedfold.sources.csv_files import record_texts
 from feedfold.sources.csv_pieces import numbered_rows, to_pieces
 from feedfold.sources.files import ReadSizes, read_files
+from feedfold.workspace import checkpointed
 
 MAX_NAMED_FILES = 10_000
+_PART = [*MASTER, "file_name", "split_start"]
 
 
 class MasterCatalog:
@@ -191,10 +193,13 @@ class MergedMasters(CsvMasters):
     def publish(self, version: Version, masters: Masters) -> None:
         """Replace the given masters. ``size_bytes`` in the catalog is the size of each as one plain file."""
         lines = self._write_rows(version, masters)
-        sizes = aggregated(lines, MASTER, size_bytes="sum(line_bytes)", row_files="collect_set(file_name)")
+        facts = {"first_place": "min(place)", "has_header": "bool_or(source_row IS NULL)", "bytes": "sum(line_bytes)"}
+        # One pass over the stored lines serves both the CSV writer and the catalog.
+        parts = checkpointed(aggregated(lines, _PART, **facts))
+        sizes = aggregated(parts, MASTER, size_bytes="sum(bytes)", row_files="collect_set(file_name)")
         concurrently(
             self.spark,
-            lambda: self._write_csv(version, lines, masters.headers),
+            lambda: self._write_csv(version, lines, parts, masters.headers),
             lambda: self._register(version, masters.headers.drop("size_bytes").join(sizes, list(MASTER))),
         )
 
@@ -235,17 +240,15 @@ class MergedMasters(CsvMasters):
         written = self.folder.read("rows", f"{schema}, place bigint, line_bytes int, version string", [version])
         return written.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split_start")
 
-    def _write_csv(self, version: Version, lines: DataFrame, headers: DataFrame) -> None:
+    def _write_csv(self, version: Version, lines: DataFrame, parts: DataFrame, headers: DataFrame) -> None:
         """Each split of the stored lines is read by one task, and becomes one part of each master that it holds."""
         path, ending = self.folder.path("masters", version), compression_ending("master_key")
-        part = [*MASTER, "file_name", "split_start"]
-        parts = aggregated(lines, part, first_place="min(place)", has_header="bool_or(source_row IS NULL)")
         names = headers.selectExpr(*MASTER, f"{format_record('columns')} AS header")
         # At most one master per split goes on from the split before.
         continued = F.broadcast(parts.where("NOT has_header").join(names, list(MASTER)))
         record = format_record("coalesce(spelled, cells)")
         records = with_columns(
-            lines.join(continued, part, "left").withColumn(FOLDER, self._label()),
+            lines.join(continued, _PART, "left").withColumn(FOLDER, self._label()),
             part="zeroifnull(first_place)",
             ending=ending,
             text=f"concat_ws(chr(10), IF(place = first_place, header, NULL), {record})",

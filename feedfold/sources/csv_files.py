@@ -55,9 +55,9 @@ def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect(), sizes
         contents = read_files(spark, [path], sizes)
     if unreadable := contents.whole.where("read_error IS NOT NULL").select("read_error").first():
         raise MalformedCsvError(f"{path} cannot be read: {unreadable.read_error}")
-    pieces = to_pieces(record_texts(contents, dialect), dialect, table=literal(path))
+    pieces, outline = to_pieces(record_texts(contents, dialect), dialect, table=literal(path), with_outline=True)
     contents.confirm_unchanged()
-    shape = table_summaries(pieces).first()
+    shape = table_summaries(outline).first()
     if shape is None or shape.fault:
         raise MalformedCsvError(f"{path} {shape.fault if shape else 'has no header'}")
     return CsvTable(shape.columns, numbered_rows(pieces).toDF("line_no", "fields"), shape.size_bytes)
@@ -79,5 +79,6 @@ def inferred_types(rows: DataFrame, cells: Sequence[Sql]) -> list[str]:
 def record_texts(contents: Contents, dialect: Dialect) -> DataFrame:
     """Give files as texts of whole records: one for a small file, many for a large one. An unreadable one fails."""
     text = f"IF(read_error IS NULL, {without_byte_order_mark('file_text')}, raise_error(read_error)) AS text"
-    small = contents.whole.selectExpr("file_path", "size_bytes AS file_size", "1 AS piece_no", text)
+    place = ["1 AS piece_no", "true AS opens_file"]
+    small = contents.whole.selectExpr("file_path", "size_bytes AS file_size", *place, text)
     return small if contents.chunks is None else stack([small, whole_records(contents.chunks, dialect)])

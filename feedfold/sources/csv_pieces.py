@@ -24,13 +24,14 @@ def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
 
     :param chunks: rows of ``file_path``, ``file_size``, ``text`` and a sortable ``position`` in the file, the same
         in every pass.
-    :return: the same with a ``piece_no`` in place of the position.
+    :return: the same with a ``piece_no`` in place of the position, and ``opens_file`` for the first with a record.
     """
     quote = literal(dialect.quote)
     resumed = f"IF(contains(text, {quote}), {dialect.split_records(f'{quote} || text')}, NULL)"
     facts = computed_once(chunks, resumed=resumed).selectExpr(
         "file_path",
         "position",
+        r"text RLIKE r'[^\r\n]' AS has_text",
         f"resumed IS NOT NULL AND {ends_in_open_quote(dialect.split_records('text'))} AS open_from_outside",
         f"resumed IS NULL OR {ends_in_open_quote('resumed')} AS open_from_inside",
         f"resumed IS NULL OR (size(resumed) = 1 AND {ends_in_open_quote('resumed')}) AS is_all_rest",
@@ -45,19 +46,24 @@ def whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     rests = aggregated(cut_off, ["file_path", "rest_owner"], rest=f"array_join({in_order}, '')")
     rests = broadcast_if_small(rests.withColumnRenamed("rest_owner", "piece_no"))
     text = "concat_ws('', IF(starts_open, substr(text, rest_length + 1), text), rest) AS text"
-    return placed.join(rests, ["file_path", "piece_no"], "left").selectExpr("file_path", "file_size", "piece_no", text)
+    mended = placed.join(rests, ["file_path", "piece_no"], "left")
+    return mended.selectExpr("file_path", "file_size", "piece_no", "opens_file", text)
 
 
-def to_pieces(texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool = True) -> DataFrame:
+def to_pieces(
+    texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool = True, with_outline: bool = False
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Split texts of whole records, and number their rows through the files of each table in name order.
 
     A piece has its ``rows``, and ``first_row``, the number of the first within its ``table``. ``is_first_piece``
     marks one per table. ``header`` and ``size_bytes`` are set on the first piece of each file only.
     ``has_open_quote`` and ``is_utf8`` report faults.
 
-    :param texts: rows of ``file_path``, ``file_size``, ``piece_no`` and ``text``.
+    :param texts: rows of ``file_path``, ``file_size``, ``piece_no``, ``opens_file`` and ``text``.
     :param table: says from ``file_path`` which table a file belongs to.
     :param split_fields: give the header and the rows as arrays of fields rather than as their raw text.
+    :param with_outline: also return what :func:`table_summaries` needs to know of each piece with split fields. It
+        is noted in the pass that numbers the rows, so that checking a table does not read them again.
     """
     split = computed_once(texts, records=dialect.split_records("text")).where("size(records) > 0")
     pieces = checkpointed(
@@ -69,30 +75,37 @@ def to_pieces(texts: DataFrame, dialect: Dialect, table: Sql, split_fields: bool
             f"{dialect.split_fields('records') if split_fields else 'records'} AS records",
         )
     )
-    return pieces.join(broadcast_if_small(_places(pieces)), ["file_path", "piece_no"]).selectExpr(
-        "table",
-        "first_row",
-        "is_first_piece",
+    facts = [
         "is_utf8",
         "has_open_quote",
         "IF(opens_file, records[0], NULL) AS header",
         "IF(opens_file, file_size, NULL) AS size_bytes",
+    ]
+    noted = [*facts, f"{widest('records')} AS width"] if with_outline else []
+    outline = broadcast_if_small(_places(pieces, *noted))
+    places = outline.select("file_path", "piece_no", "first_row", "is_first_piece")
+    placed = pieces.join(places, ["file_path", "piece_no"]).selectExpr(
+        "table",
+        "first_row",
+        "is_first_piece",
+        *facts,
         "IF(opens_file, slice(records, 2, size(records)), records) AS rows",
     )
+    return (placed, outline) if with_outline else placed
 
 
-def table_summaries(pieces: DataFrame) -> DataFrame:
+def table_summaries(outline: DataFrame) -> DataFrame:
     """Give each table's ``columns``, ``row_count`` and ``size_bytes``, and its ``fault`` if it is malformed."""
-    fault = f"""CASE WHEN bool_or(has_open_quote) THEN 'has a quote that never closes'
-                     WHEN NOT bool_and(is_utf8) THEN 'is not UTF-8'
-                     WHEN min(names) != max(names) THEN 'has parts with different headers'
-                     WHEN max({widest("rows")}) > size(min(names)) THEN 'has a row with more fields than the header'
-                END"""
+    fault = """CASE WHEN bool_or(has_open_quote) THEN 'has a quote that never closes'
+                    WHEN NOT bool_and(is_utf8) THEN 'is not UTF-8'
+                    WHEN min(names) != max(names) THEN 'has parts with different headers'
+                    WHEN max(width) > size(min(names)) THEN 'has a row with more fields than the header'
+               END"""
     return aggregated(
-        with_columns(pieces, names=column_names("header")),
+        with_columns(outline, names=column_names("header")),
         ["table"],
         columns="min(names)",
-        row_count="sum(size(rows))",
+        row_count="sum(row_count)",
         size_bytes="sum(size_bytes)",
         fault=fault,
     )
@@ -104,25 +117,18 @@ def numbered_rows(pieces: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*kept, "first_row + place AS row_no", "fields")
 
 
-def _places(pieces: DataFrame) -> DataFrame:
-    """Tell where each piece stands in its file and its table.
+def _places(pieces: DataFrame, *noted: Sql) -> DataFrame:
+    """Tell where each piece stands in its table, along with its ``row_count`` and the ``noted`` facts.
 
     The windows see one short row per file or chunk, which is of the order of Spark's own list of splits.
     """
-    counts = pieces.selectExpr("table", "file_path", "piece_no", "size(records) AS record_count")
-    counts = with_columns(
-        counts.repartition("table"),
-        name_order=natural_order(F.col("file_path")),
-        opens_file="piece_no = min(piece_no) OVER (PARTITION BY table, file_path)",
-    )
+    counts = pieces.selectExpr("table", "file_path", "piece_no", "size(records) - int(opens_file) AS row_count", *noted)
+    counts = with_columns(counts.repartition("table"), name_order=natural_order(F.col("file_path")))
     along = "OVER (PARTITION BY table ORDER BY name_order, file_path, piece_no)"
-    row_count = "(record_count - int(opens_file))"
     return counts.selectExpr(
-        "file_path",
-        "piece_no",
-        "opens_file",
+        "* EXCEPT (name_order)",
         f"row_number() {along} = 1 AS is_first_piece",
-        f"sum({row_count}) {along} - {row_count} + 1 AS first_row",
+        f"sum(row_count) {along} - row_count + 1 AS first_row",
     )
 
 
@@ -138,6 +144,7 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     fixed_state = "IF(open_from_outside = open_from_inside, open_from_inside != is_flipped, NULL)"
     steps = {
         "piece_no": f"row_number() {along}",
+        "opens_file": f"has_text AND count_if(has_text) {along} = 1",
         "is_flipped": f"count_if(open_from_outside AND NOT open_from_inside) {along} % 2 = 1",
         "ends_open": f"coalesce(last({fixed_state}, true) {along}, false) != is_flipped",
         "starts_open": f"lag(ends_open, 1, false) {along}",
@@ -147,4 +154,6 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     }
     for name, step in steps.items():
         chunks = chunks.selectExpr("*", f"{step} AS {name}")
-    return chunks.select("file_path", "position", "piece_no", "starts_open", "rest_length", "rest_owner", "ending")
+    return chunks.select(
+        "file_path", "position", "piece_no", "opens_file", "starts_open", "rest_length", "rest_owner", "ending"
+    )

@@ -79,10 +79,11 @@ def _with_standard_booleans(pieces: DataFrame) -> DataFrame:
 def _in_pieces(files: DataFrame, chunks: DataFrame, dialect: Dialect, key_names: Sql | None) -> DataFrame:
     """Stage large files. What can be seen within one row for a small file is aggregated over its pieces here."""
     own_chunks = chunks.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
-    pieces = to_pieces(whole_records(own_chunks, dialect), dialect, table="file_path")
+    pieces, outline = to_pieces(whole_records(own_chunks, dialect), dialect, table="file_path", with_outline=True)
+    summaries = table_summaries(outline).drop("size_bytes")
 
     files = with_columns(
-        files.withColumnRenamed("file_path", "table").join(table_summaries(pieces).drop("size_bytes"), "table", "left"),
+        files.withColumnRenamed("file_path", "table").join(summaries, "table", "left"),
         read_error="string(NULL)",
         is_malformed="columns IS NULL OR fault IS NOT NULL",
         key_index=index_of("columns", "primary_key"),

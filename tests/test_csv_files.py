@@ -106,6 +106,17 @@ def test_a_broken_master_never_passes_as_empty(spark, tmp_path, contents, fault)
         read_csv_or_empty(spark, str(tmp_path), "a")
 
 
+def test_a_large_file_is_checked_against_a_header_that_follows_chunks_of_blank_lines(spark, tmp_path):
+    sizes, text = ReadSizes(whole_file_bytes=50, chunk_bytes=16), "\r\n" * 40 + "k,v\n" + "1,a\n,\n2\n" * 10
+    table = read_csv(spark, put(tmp_path, "whole.csv", text), sizes=sizes)
+    assert (table.columns, table.size_bytes) == (["k", "v"], len(text))
+    rows = [("1", "a"), (None, None), ("2", None)] * 10
+    assert_same_rows(table.to_frame(), [(number, *row) for number, row in enumerate(rows, 1)])
+    # The damage to the last row is made up for the test.
+    with pytest.raises(MalformedCsvError, match="more fields"):
+        read_csv(spark, put(tmp_path, "broken.csv", text + "3,b,c\n"), sizes=sizes)
+
+
 @pytest.mark.parametrize("name", ["_draft.csv", ".hidden", "at 12:30.csv"])
 def test_names_that_spark_shuns_are_read_too(spark, tmp_path, name):
     table = read_csv(spark, put(tmp_path, f"my shop/100%/user/{name}", '\N{BYTE ORDER MARK}k,v\n1,"a\nb"\n'))

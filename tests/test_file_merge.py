@@ -5,6 +5,7 @@ import pytest
 from feedfold import Feed, Ledger, merge_file
 from feedfold.status import STATISTICS
 from tests.support.files import put, read_parts
+from tests.support.recording import recorded
 
 FEED = Feed(0, "Parts", "user/parts*.csv", "mstr/parts.csv", "No")
 UPLOAD = "user/parts [1].csv"
@@ -78,6 +79,18 @@ def test_a_file_outside_the_landing_folder_is_refused(spark, tmp_path, key):
     assert merge_file(spark, str(tmp_path), key, FEED, f"{tmp_path}/out").status == "User object error"
 
 
+def test_checks_and_sizes_take_no_passes_of_their_own(spark, tmp_path):
+    with recorded(spark) as work:
+        result = merge(spark, tmp_path, "No,v/1,a/1,b/,c/2", "No,v//,d/3,/3,")
+    assert current_text(spark, tmp_path) == "No,v/1,b/2,/,d/3,"
+    assert result.statistics["mstr_new_file_size"] == len("No,v/1,b/2,/,d/3,/")
+    # Each of the two tables is read to number its rows, to find the kind of its key, and to be merged.
+    assert sum("records#" in scan["simpleString"] for scan in work.nodes("Scan ExistingRDD")) == 6
+    assert sum("place:" in scan["metadata"]["ReadSchema"] for scan in work.nodes("Scan parquet")) == 2
+    (measuring,) = [scan for scan in work.nodes("Scan parquet") if "line_bytes" in scan["metadata"]["ReadSchema"]]
+    assert "place:" in measuring["metadata"]["ReadSchema"]
+
+
 def test_merges_build_on_each_other_and_are_audited(spark, tmp_path):
     master, upload = "No,title/1,bolt/2,nut/3,pin/", "No;price/2;'1'/4;2.50/02;3/"
     feed = Feed(0, "Parts", "user/parts*.csv", FEED.master_key, "No", ";", "'")
