merge_sequence: shuffle the keys once to count what each upload does

Symptom: merge_sequence wrote 97 MB and read 126 MB of shuffle for 16 MB of input.
Evidence: The per-upload counts moved every key through three shuffles: 16.3 MB to drop copied lines, 16.7 MB to count distinct keys and 14.3 MB to find each key's first upload.
Fix: Count distinct keys in the shuffle that finds first uploads, and count lines with a hash of the key in place of its text. Hot keys are still thinned out before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 431 -> 478 s, shuffle 1.16 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.47 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 135 -> 136 MB; at 6 GB of input CPU 1413 -> 1333 s, shuffle 7.07 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.82 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 470 -> 277 MB; with hot keys, at 1 GB of input CPU 510 -> 462 s, shuffle 1.23 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedfold.frames import aggregated, join_null_safe, stack
+from feedfold.frames import aggregated, join_null_safe, stack, with_columns
 from feedfold.functions.sql import column, total
 from feedfold.operators.ordered import last_before, total_before, with_running
 from feedfold.operators.upsert import ARRIVAL, UPLOAD_ID, data_columns, require_keys
@@ -90,8 +90,10 @@ def duplicate_counts(uploads: DataFrame, key: str) -> DataFrame:
 
 def counts_per_upload(master: DataFrame, uploads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tell what each upload does when the uploads are merged one after the other, in order of arrival."""
-    staged = aggregated(_lines(uploads, keys), [*keys, UPLOAD_ID], _copies="count(*)")
-    sizes = aggregated(staged, [*keys[:-1], UPLOAD_ID], stg_row_count="sum(_copies)", stg_distinct_row_count="count(*)")
+    require_keys(uploads, keys, "upload")
+    # In counting lines, the key only tells apart rows that claim the same line, and its hash is enough for that.
+    lines = _lines(uploads.withColumn(keys[-1], F.xxhash64(column(keys[-1]))), keys)
+    sizes = aggregated(lines, [*keys[:-1], UPLOAD_ID], stg_row_count="count(*)")
     return counts_in_turn(_stacked_keys(master, uploads, keys), sizes, keys, UPLOAD_ID).drop("is_first_merge")
 
 
@@ -107,12 +109,14 @@ def counts_in_turn(
     :param rows: the ``keys`` of all master rows, with a null ``turn``, and of all upload rows, with the first
         turn at which their file is merged.
     :param merges: one row per master and ``turn``, with ``stg_row_count`` and ``stg_distinct_row_count``.
-        Further columns are passed through.
+        Further columns are passed through. If no file is merged twice, ``stg_distinct_row_count`` may be left out,
+        and is then counted in the shuffle that finds the first turns.
     :param cumulative: columns of ``merges`` whose total over the earlier merges is added as ``<name>_before``.
     """
-    master = list(keys[:-1])
-    described = stack([merges, _arrivals(rows, keys, turn)])
-    facts = {name: f"max({name})" for name in merges.columns if name not in (*master, turn)}
+    master, count_keys = list(keys[:-1]), "stg_distinct_row_count" not in merges.columns
+    known = [*merges.columns, "stg_distinct_row_count"] if count_keys else merges.columns
+    described = stack([merges, _arrivals(rows, keys, turn, count_keys)])
+    facts = {name: f"max({name})" for name in known if name not in (*master, turn)}
     steps = aggregated(described, [*master, turn], _added=total("_added"), _surplus=total("_surplus"), **facts)
 
     totals = {f"{name}_before": total_before(F.col(name)) for name in cumulative}
@@ -127,7 +131,7 @@ def counts_in_turn(
     )
     is_first = "_turn_before IS NULL"
     return timeline.where(f"{turn} IS NOT NULL").selectExpr(
-        *merges.columns,
+        *known,
         *totals,
         f"{is_first} AS is_first_merge",
         "stg_row_count - stg_distinct_row_count AS stg_duplicates",
@@ -138,16 +142,26 @@ def counts_in_turn(
     )
 
 
-def _arrivals(rows: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+def _arrivals(rows: DataFrame, keys: Sequence[str], turn: str, count_keys: bool) -> DataFrame:
     """Count per turn the keys that it adds, and the surplus master rows of the keys that it brings first.
 
     The master as it was counts as one more turn, null, which adds all its keys and has all its surplus rows.
+
+    :param count_keys: also count all keys of each turn. A key then keeps one value per merge that brings it, however
+        many rows it has, rather than its first turn alone.
     """
-    per_key = aggregated(rows, keys, _held=f"count_if({turn} IS NULL)", _first_turn=f"min({turn})")
-    in_master = f"struct(NULL AS {turn}, _held > 0 AS _applies, true AS _adds)"
-    in_upload = f"struct(_first_turn AS {turn}, _first_turn IS NOT NULL AS _applies, _held = 0 AS _adds)"
-    events = per_key.selectExpr("*", f"inline(array({in_master}, {in_upload}))").where("_applies")
-    return aggregated(events, [*keys[:-1], turn], _added="count_if(_adds)", _surplus="sum(greatest(_held - 1, 0))")
+    turns = f"collect_set({turn})" if count_keys else f"IF(min({turn}) IS NULL, array(), array(min({turn})))"
+    per_key = aggregated(rows, keys, _held=f"count_if({turn} IS NULL)", _turns=turns)
+    events = with_columns(per_key, _first_turn="array_min(_turns)").selectExpr(
+        "* EXCEPT (_turns)", f"explode(IF(_held > 0, concat(_turns, array(NULL)), _turns)) AS {turn}"
+    )
+    counts = {
+        "_added": f"count_if({turn} IS NULL OR ({turn} = _first_turn AND _held = 0))",
+        "_surplus": total("greatest(_held - 1, 0)", where=f"{turn} IS NULL OR {turn} = _first_turn"),
+    }
+    if count_keys:
+        counts["stg_distinct_row_count"] = "count(*)"
+    return aggregated(events, [*keys[:-1], turn], **counts)
 
 
 def _only_keys(table: DataFrame, keys: Sequence[str], role: str, *kept: str) -> DataFrame:

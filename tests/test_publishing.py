@@ -143,6 +143,16 @@ def test_merging_in_sequence_writes_the_merged_masters(spark, folder, awkward_di
     assert_same_rows(in_order(masters.published()).select(*expected.columns), expected)
 
 
+def test_a_backlog_counts_null_and_empty_keys_copies_and_rows_that_claim_one_line(spark, folder):
+    held = ["a", "a", None, None, "b", "b"]
+    initial = frame(spark, MASTER, [(line, "north", email, 0) for line, email in enumerate(held)])
+    sent = {1: [(1, "a"), (1, "a"), (2, None), (2, ""), (3, None)], 2: [(1, "b"), (None, ""), (None, "c")]}
+    north = [(upload, line, "north", 1, email) for upload, lines in sent.items() for line, email in lines]
+    results = TypedMasters(folder, KEYS).merge(initial, frame(spark, UPLOADS, [*north, (3, 1, "south", 1, None)]))
+    counts = ["stg_row_count", "stg_distinct_row_count", "mstr_prev_row_count", "update_count", "mstr_new_row_count"]
+    assert_same_rows(results.select("upload_id", *counts), [(1, 4, 3, 6, 4, 4), (2, 3, 3, 4, 2, 5), (3, 1, 1, 0, 0, 1)])
+
+
 def test_a_rollback_restores_rows_and_can_empty_a_master(spark, folder):
     initial = frame(spark, MASTER, [(1, "north", "a", 1)])
     uploads = frame(

@@ -7,6 +7,7 @@ from feedfold.operators.merge_counts import counts_per_upload, merge_statistics
 from feedfold.operators.upsert import ARRIVAL, upsert_into_unique
 from feedfold.sources.tables import read_table
 from feedfold.workspace import checkpointed
+from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame, load, plan_of
 
 KEYS = ["account_id"]
@@ -82,6 +83,16 @@ def test_counts_over_no_rows_are_zero(accounts):
     ]
 
 
+def test_counts_per_upload_shuffle_each_upload_row_at_most_twice(spark):
+    uploads = spark.range(1_000, numPartitions=2).selectExpr(
+        "id % 2 AS upload_id", "id DIV 2 AS line_no", "id * 7 AS account_id"
+    )
+    with recorded(spark) as work:
+        counts = counts_per_upload(uploads.drop("upload_id").limit(0), uploads, KEYS).collect()
+    assert [(row.stg_row_count, row.stg_distinct_row_count) for row in counts] == [(500, 500)] * 2
+    assert work.shuffled_rows < 2_100
+
+
 def test_counts_per_upload_equal_those_of_merging_one_by_one(accounts, awkward_dir):
     held = [row["account_id"] for row in load(awkward_dir, "account_master")]
     lines = {(row["upload_id"], row["line_no"]): row["account_id"] for row in load(awkward_dir, "account_uploads")}
