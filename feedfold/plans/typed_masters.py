merge_sequence: merge each small master in the task that writes it

Symptom: merge_sequence still wrote 73 MB and read 103 MB of shuffle for 16 MB of input.
Evidence: Whole rows were shuffled by key to be merged (29.5 MB), read twice because the writer samples its input, and shuffled again by master (17.3 MB).
Fix: Send each master that fits a task there whole, then merge and write it in place. Large masters keep both shuffles, which thin out hot keys and order their parts, and are merged once instead of twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 431 -> 478 s, shuffle 1.16 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.47 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 135 -> 136 MB; at 6 GB of input CPU 1413 -> 1333 s, shuffle 7.07 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.82 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 470 -> 277 MB; with hot keys, at 1 GB of input CPU 510 -> 462 s, shuffle 1.23 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -15,8 +15,9 @@ from feedfold.frames import aggregated, broadcast_if_small, stack
 from feedfold.functions.sql import column
 from feedfold.joins import GroupFacts
 from feedfold.operators.changes import around_latest_upload
+from feedfold.operators.gathering import MasterSizes
 from feedfold.operators.merge_counts import counts_per_upload
-from feedfold.operators.upsert import LINE_NO, UPLOAD_ID, data_columns, require_keys, union_by_name, upsert
+from feedfold.operators.upsert import LINE_NO, UPLOAD_ID, data_columns, keep_last, require_keys, union_by_name, upsert
 from feedfold.session import concurrently
 from feedfold.sinks.masters import CsvMasters, TableMasters
 from feedfold.sinks.versioned import VersionedFolder
@@ -67,11 +68,18 @@ class TypedMasters:
         Each master with uploads is written once. The others are left as they are.
         """
         with self.folder.commit() as version:
-            touched = self._touched(initial, uploads)
+            files = self._files(uploads)
+            touched = self._touched(initial, files)
+
+            def publish() -> None:
+                sizes = self._sizes(touched, files)
+                # These rows are sampled before they are written, which would otherwise merge them twice.
+                large = checkpointed(upsert(sizes.large(touched), sizes.large(uploads), self.keys))
+                small = keep_last(sizes.gathered(union_by_name(touched, uploads)), self.keys)
+                self._store.publish(version, large, self._lineage(files), gathered=small)
+
             results, _ = concurrently(
-                self.folder.spark,
-                lambda: counts_per_upload(touched, uploads, self.keys),
-                lambda: self._store.publish(version, upsert(touched, uploads, self.keys), self._lineage(uploads)),
+                self.folder.spark, lambda: counts_per_upload(touched, uploads, self.keys), publish
             )
             self.folder.write("results", version, results)
         return self.folder.read("results", results.schema, [version])
@@ -107,6 +115,13 @@ class TypedMasters:
             *[F.col("old")[name].alias(name) for name in data_columns(layout, *self.keys)],
         )
 
+    def _files(self, uploads: DataFrame) -> DataFrame:
+        """List each master's uploads with their ``row_count``, in one pass for all steps that need no more."""
+        return checkpointed(aggregated(uploads, [*self._store.names, UPLOAD_ID], row_count="count(*)"))
+
+    def _sizes(self, masters: DataFrame, files: DataFrame) -> MasterSizes:
+        return MasterSizes(stack([masters.selectExpr(*self._store.names, "1L AS row_count"), files]), self.keys)
+
     def _lineage(self, uploads: DataFrame) -> DataFrame:
         """Give the catalog entries of merging ``uploads`` into the current masters."""
         names = self._store.names

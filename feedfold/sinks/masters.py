@@ -98,10 +98,16 @@ class TableMasters(MasterCatalog):
     The files hold the data columns, and after them the master's name and the upload and line of each row.
     """
 
-    def publish(self, version: Version, rows: DataFrame, replaced: DataFrame) -> None:
-        """Replace the masters that ``replaced`` has an entry for by their merged ``rows``, which may be none."""
-        ranges = rows.repartitionByRange(*self.names, *ARRIVAL).withColumn(FOLDER, self._label())
-        laid_out = ranges.select(*map(column, data_columns(rows, *self.names)), *self.names, *ARRIVAL, FOLDER)
+    def publish(
+        self, version: Version, rows: DataFrame, replaced: DataFrame, gathered: DataFrame | None = None
+    ) -> None:
+        """Replace the masters that ``replaced`` has an entry for by their merged ``rows``, which may be none.
+
+        :param gathered: the rows of further masters that each lie in one partition, and are written from there.
+        """
+        ranges = rows.repartitionByRange(*self.names, *ARRIVAL)
+        labelled = (ranges if gathered is None else ranges.unionByName(gathered)).withColumn(FOLDER, self._label())
+        laid_out = labelled.select(*map(column, data_columns(rows, *self.names)), *self.names, *ARRIVAL, FOLDER)
         writer = laid_out.sortWithinPartitions(FOLDER, *ARRIVAL).write.partitionBy(FOLDER)
         with using_settings(rows.sparkSession, USE_ALL_CORES):
             concurrently(

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from feedfold import VersionedFolder, filesystem
 from feedfold.operators.master_state import Masters
 from feedfold.operators.ordered import number_rows
-from feedfold.operators.upsert import ARRIVAL
+from feedfold.operators.upsert import ARRIVAL, upsert
 from feedfold.plans.triage import triage_notifications
 from feedfold.plans.typed_masters import IncompleteHistoryError, TypedMasters, export_csv
 from feedfold.queries import contacts
@@ -22,6 +22,7 @@ from feedfold.sources.tables import read_table
 from feedfold.workspace import new_folder, own_scratch_folder, shared_folder, stored
 from tests.support.files import parts, put
 from tests.support.one_at_a_time import named_object
+from tests.support.recording import recorded
 from tests.support.results import assert_same_rows, frame, load
 
 KEYS = ["bucket_name", "email"]
@@ -143,6 +144,49 @@ def test_merging_in_sequence_writes_the_merged_masters(spark, folder, awkward_di
     assert_same_rows(in_order(masters.published()).select(*expected.columns), expected)
 
 
+@pytest.fixture
+def small_masters(spark):
+    """No master yet, and ten uploads for each of four, with 4,000 rows in all and no key twice."""
+    uploads = spark.range(4_000, numPartitions=2).selectExpr(
+        "id DIV 100 AS upload_id", "id AS line_no", "'b' || id DIV 1000 AS bucket_name", "1 AS score", "'k' || id email"
+    )
+    return frame(spark, MASTER, []), uploads
+
+
+@pytest.fixture
+def mixed_masters(spark, as_if_large):
+    """A large master with a hot null key, and small ones with copied rows, null and empty keys, and no name."""
+    odd = [(bucket, email) for bucket in ("north", "", None) for email in ("a", "a", None, "")]
+    lines = list(enumerate([*odd, *[("large", f"k{line}" if line % 3 else None) for line in range(600)]]))
+    sent = [(upload, line, bucket, upload, email) for upload in (2, 3) for line, (bucket, email) in lines[::upload]]
+    held = [(line, bucket, email, 0) for line, (bucket, email) in lines[:300]]
+    return frame(spark, MASTER, held), frame(spark, UPLOADS, [*sent, *sent[:9], (4, 1, "new", 4, None)])
+
+
+def assert_only_the_large_master_is_cut_into_ordered_parts(folder):
+    for master in Path(folder.root).glob("masters/*/master_folder=*"):
+        files = parts(master)
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        places = [(row["upload_id"] or 0, row["line_no"]) for row in rows]
+        assert places == sorted(places)
+        assert (len(files) > 1) == ("=large~" in master.name)
+
+
+def test_a_backlog_shuffles_small_masters_once_besides_counting(spark, folder, small_masters):
+    with recorded(spark) as work:
+        TypedMasters(folder, KEYS).merge(*small_masters)
+    # Two of the three shuffles carry only what is counted.
+    assert work.shuffled_rows < 3.5 * 4_000
+
+
+def test_small_and_large_masters_are_merged_alike(folder, mixed_masters):
+    (initial, uploads), masters = mixed_masters, TypedMasters(folder, KEYS)
+    masters.merge(initial, uploads)
+    expected = upsert(initial.where("bucket_name IS NOT NULL"), uploads, KEYS)
+    assert_same_rows(masters.published().select(*expected.columns), expected)
+    assert_only_the_large_master_is_cut_into_ordered_parts(folder)
+
+
 def test_a_backlog_counts_null_and_empty_keys_copies_and_rows_that_claim_one_line(spark, folder):
     held = ["a", "a", None, None, "b", "b"]
     initial = frame(spark, MASTER, [(line, "north", email, 0) for line, email in enumerate(held)])
